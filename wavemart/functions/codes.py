@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from wavemart.functions.sql import literal
 
 _INTEGER = r"r'\A *[+-]?[0-9]+ *\z'"
+_ONE = r"r'\A *\+?0*1 *\z'"
 _PLAIN_DECIMAL = r"r'\A *[0-9]+(\.[0-9]+)? *\z'"
 
 
@@ -20,9 +21,9 @@ def code(text: str) -> str:
     )
 
 
-def codes(*columns: str) -> list[str]:
-    """Each text column read as a code, under its own name."""
-    return [f"{code(column)} AS {column}" for column in columns]
+def says_yes(text: str) -> str:
+    """Whether the text is the code 1, for questions whose other answers do not matter."""
+    return f"IF(octet_length({text}) = 1, {text} = '1', {text} RLIKE {_ONE})"
 
 
 def strict_code(text: str) -> str:

@@ -4,11 +4,17 @@ from collections.abc import Mapping, Sequence
 
 from wavemart.functions.sql import literal
 
+LARGEST_INDEXED_CODE = 99
+
 
 def lookup(key: str, mapping: Mapping[int, str]) -> str:
-    """The label of a code, or null if the mapping lacks it."""
+    """The label of an integer code, or null if the mapping lacks it."""
     if not mapping:
         return "CAST(NULL AS STRING)"
+    if 0 <= min(mapping) and max(mapping) <= LARGEST_INDEXED_CODE:
+        # Spark searches a map entry by entry for every row, but an array it indexes.
+        labels = ", ".join(literal(mapping.get(code)) for code in range(max(mapping) + 1))
+        return f"get(array({labels}), {key})"
     entries = ", ".join(f"{literal(code)}, {literal(label)}" for code, label in mapping.items())
     return f"map({entries})[{key}]"
 

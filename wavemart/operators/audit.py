@@ -55,10 +55,9 @@ def malformed_values(
     raw: DataFrame, columns: Sequence[str], period: str, position: str
 ) -> DataFrame:
     """Each value of the columns that is not a code, with its count and first position by period."""
-    candidates = ", ".join(f"IF({is_malformed(column)}, {column}, NULL)" for column in columns)
     return (
-        raw.selectExpr(period, position, f"posexplode(array({candidates})) AS (place, value)")
-        .where("value IS NOT NULL")
+        raw.selectExpr(period, position, f"posexplode(array({', '.join(columns)})) AS (place, value)")
+        .where(is_malformed("value"))
         .groupBy(period, "place", "value")
         .agg(F.expr("count(*) AS occurrences"), F.expr(f"min({position}) AS first_{position}"))
         .selectExpr(

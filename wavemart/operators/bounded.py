@@ -5,7 +5,9 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
+
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
 
 def collect_if_small(table: DataFrame, max_rows: int) -> list[Row] | None:
@@ -22,6 +24,14 @@ def collect_small(table: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
+def fits_broadcast(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether a table of numbers and text takes no more than ``max_bytes`` as a hash table."""
+    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
+    # Each row is held once as a key and once as a value, at eight bytes a field plus its text.
+    row = " + ".join([f"{32 + 16 * len(table.columns)}L", *(f"2 * nvl(octet_length({name}), 0)" for name in texts)])
+    return table.selectExpr(f"coalesce(sum({row}), 0)").first()[0] <= max_bytes
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few local rows that is part of the plan and needs no Python worker."""
     schema = StructType.fromDDL(ddl)

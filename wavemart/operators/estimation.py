@@ -23,30 +23,39 @@ def stratified_rates(
 ) -> DataFrame:
     """Weighted percentages with Taylor-linearised errors for a stratified cluster sample.
 
-    One row per group and ``indicador``, with ``units``, ``pct`` and ``std_error``. A unit's
-    residual, y - p w, depends on the overall rate p, but its variance is a quadratic in p whose
-    coefficients do not. So one pass does, with no join back. A one-unit stratum adds no variance.
+    One row per group and ``indicador``, with ``units``, ``pct`` and ``std_error``. With weights
+    y and n for and against, a unit's residual is q y - p n, where p and q are the overall shares.
+    Its variance is a quadratic in those shares, so one pass does, with no join back. A stratum of
+    one unit adds no variance.
     """
-    units = rows.groupBy(*by, stratum, unit).agg(
-        F.expr(f"sum({weight}) AS w"),
-        *(F.expr(f"sum(IF({holds}, {weight}, 0)) AS y_{name}") for name, holds in conditions.items()),
-    )
-
-    def spread(left: str, right: str) -> str:
-        return f"IF(count(*) > 1, count(*) * covar_samp({left}, {right}), 0)"
-
-    sums = {"units": "count(*)", "w": "sum(w)", "ww": spread("w", "w")}
+    sides = {}
+    for name, condition in conditions.items():
+        sides[f"y_{name}"] = f"sum(IF({condition}, {weight}, 0))"
+        sides[f"n_{name}"] = f"sum(IF({condition}, 0, {weight}))"
+    sums = {"units": "count(*)", **{side: f"sum({side})" for side in sides}}
     for name in conditions:
-        y = f"y_{name}"
-        sums |= {y: f"sum({y})", f"w{y}": spread("w", y), f"y{y}": spread(y, y)}
-    strata = units.groupBy(*by, stratum).agg(
-        *(F.expr(f"{aggregate} AS {name}") for name, aggregate in sums.items())
+        for a, b in ("yy", "yn", "nn"):
+            covariance = f"covar_samp({a}_{name}, {b}_{name})"
+            sums[f"{a}{b}_{name}"] = f"IF(count(*) > 1, count(*) * {covariance}, 0)"
+    terms = ["y", "n", "yy", "yn", "nn"]
+    each = ([literal(name), *(f"{term}_{name}" for term in terms)] for name in conditions)
+    variance = "greatest(n * n * yy - 2 * y * n * yn + y * y * nn, 0)"
+    return (
+        rows.groupBy(*by, stratum, unit)
+        .agg(*(F.expr(f"{aggregate} AS {name}") for name, aggregate in sides.items()))
+        .groupBy(*by, stratum)
+        .agg(*(F.expr(f"{aggregate} AS {name}") for name, aggregate in sums.items()))
+        .groupBy(*by)
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in sums))
+        .selectExpr(*by, "units", stack(["indicador", *terms], each))
+        .selectExpr(
+            *by,
+            "indicador",
+            "units",
+            "100 * y / (y + n) AS pct",
+            f"100 * sqrt({variance}) / pow(y + n, 2) AS std_error",
+        )
     )
-    groups = strata.groupBy(*by).agg(*(F.expr(f"sum({name}) AS {name}") for name in sums))
-    each = ([literal(name), f"y_{name} / w", f"wy_{name}", f"yy_{name}"] for name in conditions)
-    long = groups.selectExpr(*by, "units", "w", "ww", stack(["indicador", "p", "wy", "yy"], each))
-    error = "100 * sqrt(greatest(yy - 2 * p * wy + p * p * ww, 0)) / w"
-    return long.selectExpr(*by, "indicador", "units", "100 * p AS pct", f"{error} AS std_error")
 
 
 def cluster_bootstrap(

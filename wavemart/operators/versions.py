@@ -1,10 +1,11 @@
-"""Choosing one version of each record. A key with any number of versions is safe in both."""
+"""Choosing one version of each record. A key may have any number of versions or copies."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wavemart.operators.bounded import MAX_BROADCAST_BYTES, fits_broadcast
 from wavemart.operators.ranking import head_per_group
 
 
@@ -16,6 +17,50 @@ def latest(rows: DataFrame, key: str, order: Sequence[str], *also: str) -> DataF
     return chosen.selectExpr(key, "_newest.*", *chosen.columns[2:])
 
 
-def latest_wide(rows: DataFrame, identity: Sequence[str], order: str) -> DataFrame:
-    """:func:`latest` for rows too wide to pack into an aggregate; ``identity`` may be computed."""
-    return head_per_group(rows, identity, [f"{order} DESC"], 1, "_place").drop("_place")
+def latest_records(stored: DataFrame, identity: Mapping[str, str], record: str) -> DataFrame:
+    """For each identity in a Parquet table, its highest ``record`` number and where that lies.
+
+    ``identity`` maps names to expressions. Rows with the same record number are copies.
+    ``source_rows`` counts an identity's rows, ``records`` their distinct numbers, and ``place``
+    singles out one copy of the latest.
+    """
+    keys = [F.expr(f"{value} AS {name}") for name, value in identity.items()]
+    return (
+        stored.groupBy(*keys, record)
+        .agg(F.expr("count(*) AS copies"), F.min(_place(stored)).alias("place"))
+        .groupBy(*identity)
+        .agg(
+            F.expr(f"max({record}) AS {record}"),
+            F.expr("sum(copies) AS source_rows"),
+            F.expr("count(*) AS records"),
+            F.expr(f"max_by(place, {record}) AS place"),
+        )
+    )
+
+
+def keep_latest(
+    stored: DataFrame,
+    chosen: DataFrame,
+    identity: Mapping[str, str],
+    record: str,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """The whole rows that :func:`latest_records` has ``chosen``, however wide they are.
+
+    Most identities have a single row. If the others are few enough to broadcast, the wide rows
+    are filtered where they lie. Otherwise each task's best row per identity is shuffled.
+    """
+    contested = chosen.where("source_rows > 1").selectExpr(
+        *(f"{name} AS _{name}" for name in identity), "place AS _place"
+    )
+    if not fits_broadcast(contested, max_broadcast_bytes):
+        best = head_per_group(stored, list(identity.values()), [f"{record} DESC"], 1, "_rank")
+        return best.drop("_rank")
+    same = F.expr(" AND ".join(f"{value} <=> _{name}" for name, value in identity.items()))
+    return stored.join(F.broadcast(contested), same & (_place(stored) != F.col("_place")), "anti")
+
+
+def _place(stored: DataFrame) -> Column:
+    """Tells apart the rows of a Parquet table, copies included, the same way in every scan."""
+    metadata = stored.metadataColumn("_metadata")
+    return F.xxhash64(metadata["file_path"], metadata["row_index"])

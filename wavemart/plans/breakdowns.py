@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavemart.functions.codes import bit_mask, code
+from wavemart.functions.codes import bit_mask, code, says_yes
 from wavemart.functions.rates import percentage
 from wavemart.functions.sql import literal, over, stack
 from wavemart.health import indicators as on
@@ -76,7 +76,7 @@ def conditional_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hospitalisation_by_chronic_disease(spark: SparkSession, data_dir: str) -> DataFrame:
     """Care and hospitalisation of the symptomatic by age band and 0, 1 or 2+ chronic diseases."""
-    chronic = bit_mask(f"{code(disease)} = 1" for disease in CHRONIC_DISEASES)
+    chronic = bit_mask(map(says_yes, CHRONIC_DISEASES))
     ill = Total(on.SYMPTOMATIC.count.name, PEOPLE.aggregate)
     outcomes = (on.SOUGHT_CARE, on.HOSPITALISED)
     return Survey(spark, data_dir).summary(
@@ -123,6 +123,7 @@ def symptom_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> D
 
 
 def _symptom_patterns(spark: SparkSession, data_dir: str, totals: list[Total]) -> DataFrame:
-    pattern = bit_mask(f"{code(symptom)} = 1" for symptom in ALL_SYMPTOMS)
-    survey = Survey(spark, data_dir)
-    return survey.summary(["pattern"], totals, keep=[f"{pattern} AS pattern"], where="pattern > 0")
+    pattern = f"{bit_mask(map(says_yes, ALL_SYMPTOMS))} AS pattern"
+    patterns = Survey(spark, data_dir).summary(["pattern"], totals, keep=[pattern])
+    # A condition on the pattern alone would be pushed into the scan and read all 13 answers twice.
+    return patterns.where("pattern * qtd > 0")

@@ -10,11 +10,11 @@ from wavemart.functions.codes import all_present, holds
 from wavemart.health.indicators import SYMPTOMATIC
 from wavemart.health.questionnaire import PERIOD, PERSON, PROFILE, RECORD
 from wavemart.health.tables import RECORD_FIELDS, SCHEMAS
-from wavemart.operators.bounded import collect_small, local_table
+from wavemart.operators.bounded import MAX_BROADCAST_BYTES, collect_small, local_table
 from wavemart.operators.compare import for_periods
 from wavemart.operators.conform import keep_valid, type_variables
 from wavemart.operators.union import union_by_name
-from wavemart.operators.versions import latest, latest_wide
+from wavemart.operators.versions import keep_latest, latest, latest_records
 from wavemart.plans.lake import Lake
 from wavemart.plans.layers import MAX_MONTHS
 from wavemart.plans.survey import Survey
@@ -31,28 +31,25 @@ IS_DELETE = "op = 'delete'"
 _UPDATES = SCHEMAS["survey_updates"]
 
 
-def deduplicate_interviews(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def deduplicate_interviews(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
     """Store one raw record per person and month, the one loaded last, and list what each replaced.
 
     A record with a gap in its person key cannot be matched, so it only absorbs its own copies.
     The kept records are stored as the raw layer of ``out``, which makes that a data folder.
     """
     survey = Survey(spark, data_dir)
+    path = derived_raw_path(survey, out)
     keys = [PERIOD, *PERSON]
-    identity = [*keys, f"IF({all_present(keys)}, NULL, {RECORD})"]
-    kept = latest_wide(survey.raw_as_stored(), identity, RECORD)
-    write_table(kept, derived_raw_path(survey, out), PERIOD)
-    return (
-        survey.raw.groupBy(RECORD, *keys)
-        .agg(F.expr("count(*) AS copies"))
-        .groupBy(*(F.expr(part) for part in identity))
-        .agg(
-            F.expr(f"max({RECORD}) AS {RECORD}"),
-            F.expr("sum(copies) AS source_rows"),
-            F.expr("count(*) AS interviews"),
-        )
-        .selectExpr(RECORD, *keys, "source_rows", "interviews")
-    )
+    identity = {key: key for key in keys} | {"unmatched": f"IF({all_present(keys)}, NULL, {RECORD})"}
+    raw = survey.raw_as_stored()
+    chosen = materialise(latest_records(raw, identity, RECORD), "chosen")
+    write_table(keep_latest(raw, chosen, identity, RECORD, max_broadcast_bytes), path, PERIOD)
+    return chosen.selectExpr(RECORD, *keys, "source_rows", "records AS interviews")
 
 
 def derived_raw_path(survey: Survey, out: str | None) -> str:

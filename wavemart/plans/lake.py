@@ -103,9 +103,7 @@ class Lake:
     def store_conformed(self, raw: DataFrame, codebook: Codebook, strict: bool = False) -> int:
         """Conform raw rows, replace their months in the layer and return the number rejected."""
         check = AgeCheck(raw, strict)
-        # The writer needs its rows sorted by month. Without their labels they are a third the size.
-        by_month = check.valid.sortWithinPartitions(PERIOD)
-        write_layer(finish(by_month, PROFILE, codebook), self.conformed_path, PERIOD)
+        write_layer(finish(check.valid, PROFILE, codebook), self.conformed_path, PERIOD)
         rejected = check.counts()["rejected"]
         logger.info("Rejected %d rows for their age", rejected)
         return rejected

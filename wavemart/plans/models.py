@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavemart.functions.codes import bit_mask, code, holds
+from wavemart.functions.codes import bit_mask, code, holds, says_yes
 from wavemart.functions.sql import literal
 from wavemart.health import indicators as on
 from wavemart.health.labels import DEFAULT_CODEBOOK
@@ -78,7 +78,7 @@ def hospitalisation_risk_scores(
     The scores are stored, with the model's quality on that month as their receipt.
     """
     answers = (*ALL_SYMPTOMS, *CHRONIC_DISEASES)
-    answered = bit_mask(f"{code(question)} = 1" for question in answers)
+    answered = bit_mask(map(says_yes, answers))
     records = (
         Survey(spark, data_dir)
         .people(keep=[RECORD, f"{answered} AS answers"])

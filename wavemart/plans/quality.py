@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavemart.functions.codes import any_of, code, holds, is_blank
+from wavemart.functions.codes import code, holds, is_blank, says_yes
 from wavemart.functions.rates import percentage
 from wavemart.functions.sql import literal, over, stack
 from wavemart.health import indicators as on
@@ -132,7 +132,7 @@ def mapping_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
         differs = Indicator(
             f"differs_{in_use.name}", f"{holds(in_use.condition)} <> {documented.condition}"
         )
-        keep.append(f"{holds(any_of(map(code, questions)))} AS {documented.condition}")
+        keep.append(f"{holds(' OR '.join(map(says_yes, questions)))} AS {documented.condition}")
         compared = [in_use.rate, documented.rate, differs.count]
         measures += compared
         rows.append([literal(in_use.name), *(measure.name for measure in compared)])

@@ -1,5 +1,7 @@
 """Starting a session and running independent jobs side by side."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,6 +14,9 @@ MAX_CONCURRENT_JOBS = 8
 
 Result = TypeVar("Result")
 
+_borrowing = threading.Lock()
+_borrowers = Counter()
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line and for tests. The library works with any session."""
@@ -37,12 +42,23 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has no value for, and take them back afterwards."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply the settings that the session has no value for, and take them back afterwards.
+
+    Concurrent jobs may ask for the same setting; it stays until the last of them is done.
+    """
+    with _borrowing:
+        lent = [
+            key for key in settings if _borrowers[spark, key] or spark.conf.get(key, None) is None
+        ]
+        for key in lent:
+            spark.conf.set(key, settings[key])
+            _borrowers[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _borrowing:
+            for key in lent:
+                _borrowers[spark, key] -= 1
+                if not _borrowers[spark, key]:
+                    del _borrowers[spark, key]
+                    spark.conf.unset(key)

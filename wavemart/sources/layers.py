@@ -7,8 +7,13 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wavemart.session import default_settings
 from wavemart.sources import files
 
+# A task keeps a file open for each of a few months. Otherwise it would first sort, and spill,
+# all its rows by month.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 # The characters that Spark escapes in the name of a partition folder.
 _ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
@@ -25,10 +30,7 @@ def write_layer(rows: DataFrame, path: str, *partition_by: str) -> None:
 
 
 def write_partition(rows: DataFrame, path: str, column: str, value: str) -> None:
-    """Replace one partition with the rows, even if there are none.
-
-    Unlike :func:`write_layer` this needs no sort, since every row goes to the same folder.
-    """
+    """Replace one partition with the rows, even if there are none."""
     write_table(rows.drop(column), partition_folder(path, column, value))
 
 
@@ -66,6 +68,6 @@ def stored_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
 
 
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str], overwrite: str) -> None:
-    rows.write.option("partitionOverwriteMode", overwrite).parquet(
-        path, mode="overwrite", partitionBy=list(partition_by) or None, compression="snappy"
-    )
+    writer = rows.write.options(partitionOverwriteMode=overwrite, compression="snappy")
+    with default_settings(rows.sparkSession, _OPEN_FILES if partition_by else {}):
+        writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)

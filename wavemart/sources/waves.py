@@ -62,7 +62,7 @@ class CsvWave:
 
     def version(self, spark: SparkSession) -> str | None:
         found = files.status(spark, self.path)
-        return found and f"{self.file_id}:{found.size}:{found.modified}"
+        return found and f"{self.file_id}:{self.path}:{found.size}:{found.modified}"
 
     def records(self, spark: SparkSession) -> DataFrame:
         rows = read_wave(spark, self.path, self.separator)

@@ -60,7 +60,7 @@ def start_wave_ingest(
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            valid = keep_valid(batch, PROFILE).sortWithinPartitions(PERIOD)
+            valid = keep_valid(batch, PROFILE)
             accepted = finish(valid, PROFILE, codebook, ["file_id", f"{batch_id}L AS batch_id"])
             write_layer(accepted, lake.path(ACCEPTED), PERIOD, "batch_id")
             invalid = batch.where(f"NOT {holds(PROFILE.valid)}")

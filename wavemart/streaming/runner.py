@@ -15,7 +15,7 @@ from wavemart.sources.layers import read_table, write_table
 FILES_PER_BATCH = 10_000
 
 # State has one entry per record, so it belongs on disk rather than on the executors' heap.
-_STATE_SETTINGS = {
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -44,7 +44,7 @@ def start(
     """Run at an interval such as ``"1 minute"``, or else until all that has arrived is stored."""
     writer = stream.writeStream.outputMode("update").foreachBatch(store_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with default_settings(stream.sparkSession, _STATE_SETTINGS):
+    with default_settings(stream.sparkSession, STATE_SETTINGS):
         return writer.start(checkpointLocation=checkpoint)
 
 
