@@ -1,4 +1,4 @@
-"""A made-up survey for tests. All people are invented, and their fields are corrupted on purpose."""
+"""A made-up survey for tests. All people are invented, and some fields corrupted on purpose."""
 
 import csv
 import io
@@ -9,15 +9,21 @@ from tests.support import DEFAULT_ROWS
 from wavemart.health.questionnaire import (
     ALL_SYMPTOMS,
     ANSWERS,
+    CARE_PLACES,
     CHRONIC_DISEASES,
     PERSON,
     QUESTIONS,
+    TEST_RESULTS,
+    TESTED,
     VARIABLES,
 )
 
 MONTHS = ("202006", "202007", "202009", "202010", "202011")
 DIRT = (None, "", " ", "x", "1.0", "1,0", "１", "\t1", " 1", "01 ", "+1", "-1", "7", "99999999999")
-_OTHER_ANSWERS = ("b007", "f001", "c013", "e0021", "e0022", "e0023", "e0024")
+_OTHER_ANSWERS = (
+    *("b007", "f001", "c013", "e0021", "e0022", "e0023", "e0024"),
+    *(TESTED, *TEST_RESULTS, *CARE_PLACES),
+)
 
 
 def messy_tables(seed=1):
@@ -59,6 +65,7 @@ def interview(chance):
         "a004": chance.choice("123459"),
         "a005": chance.choice([*"12345678", "7000"]),
         "c008": chance.choice(["020", "040", "000"]),
+        "c009": chance.choice(["000", "020", "044", "999"]),
         "c01012": f"{chance.choice([0, 1045, 1045, 1050, chance.randrange(90_000)]):08}",
         "c007c": chance.choice([None, "12", 'said "maybe", then left', "ção " * 40]),
     }
@@ -140,7 +147,8 @@ def _deliveries(chance):
     lines = [(5, "1,2,3"), (99, "1,2,3")]
     for file_id, month, names, rows in deliveries:
         header = ("\ufeff" if file_id == 3 else "") + ",".join(names).upper()
-        listed.append({"file_id": file_id, "ano_mes": month, "file_name": "a.csv", "header": header})
+        name = f"wave_{file_id}.csv"
+        listed.append({"file_id": file_id, "ano_mes": month, "file_name": name, "header": header})
         for row in rows:
             fields = [row.get(name) for name in names]
             fields = chance.choice([fields] * 8 + [fields[:30], [*fields, "1", None, "3"]])

@@ -29,8 +29,8 @@ DEFAULT_ROWS = {
         for code, label in labels.items()
     ],
     "population": [
-        {"uf": state["uf"], "sexo": sex, "faixa_etaria": band, "habitantes": 90 * state["uf"] + size}
-        for state in _STATE_ROWS
+        {"uf": row["uf"], "sexo": sex, "faixa_etaria": band, "habitantes": 90 * row["uf"] + size}
+        for row in _STATE_ROWS
         for sex in (1, 2)
         for size, band in zip(range(7000 + sex, 0, -1000), AGE_BANDS.labels)
     ],
@@ -39,7 +39,8 @@ DEFAULT_ROWS = {
 
 def record(record_no, ano_mes="202011", **answers):
     """A raw row of a 40-year-old man in São Paulo who answered nothing else, unless told so."""
-    return {"record_no": record_no, "ano_mes": ano_mes, "uf": "35", "a002": "040", "a003": "1"} | answers
+    usual = {"uf": "35", "a002": "040", "a003": "1"}
+    return {"record_no": record_no, "ano_mes": ano_mes, **usual, **answers}
 
 
 def records(*groups):
@@ -110,7 +111,9 @@ def assert_same_rows(actual, expected, in_order=False):
     """The same columns and rows. Doubles may differ in their last digits, as sums of them do."""
     actual, expected = (t if isinstance(t, pa.Table) else t.toArrow() for t in (actual, expected))
     assert actual.column_names == expected.column_names
-    left, right = (tuples(t) if in_order else sorted(tuples(t), key=_key) for t in (actual, expected))
+    left, right = tuples(actual), tuples(expected)
+    if not in_order:
+        left, right = sorted(left, key=_key), sorted(right, key=_key)
     assert len(left) == len(right)
     for found, wanted in zip(left, right):
         assert all(map(_close, found, wanted)), f"{found} != {wanted}"

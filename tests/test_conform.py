@@ -82,11 +82,13 @@ def test_the_layer_is_stored_by_month_with_previews_and_reruns_cleanly(spark, me
     assert f"Rejected {rejected} rows" in caplog.text
     assert f"{len(valid)} rows, 5 months, 42 columns" in caplog.text
     for month in {row["ano_mes"] for row in valid}:
-        assert list(Path(out, "survey_conformed.parquet", f"ano_mes={month}").glob("*.snappy.parquet"))
+        partition = Path(out, "survey_conformed.parquet", f"ano_mes={month}")
+        assert list(partition.glob("*.snappy.parquet"))
         header, *rows = read_export(Path(out, "previews", "sot_survey", f"mes={month}"))
         first = sorted((r for r in valid if r["ano_mes"] == month), key=lambda r: r["record_no"])
         assert header == PROFILE.schema.names
-        assert [int(row[header.index("idade")]) for row in rows] == [int(r["a002"]) for r in first[:100]]
+        ages = [int(row[header.index("idade")]) for row in rows]
+        assert ages == [int(row["a002"]) for row in first[:100]]
 
 
 def test_the_operators_serve_another_questionnaire(spark):
@@ -97,12 +99,16 @@ def test_the_operators_serve_another_questionnaire(spark):
     profile = Profile(
         "quarter",
         {"q1": "tenure", "q2": "rooms"},
-        [Label("tenure_name", "tenure", "q1", "other"), Bands("size", "rooms", [4], ["small", "large"])],
+        [
+            Label("tenure_name", "tenure", "q1", "other"),
+            Bands("size", "rooms", [4], ["small", "large"]),
+        ],
         valid="rooms > 0",
     )
     homes = conform(raw, profile, InlineCodebook({"q1": {1: "owned"}}))
     large = Indicator("large", "size = 'large'")
-    mart = Mart("homes", ["quarter", "tenure_name"], [PEOPLE, large.rate, Mean("mean_rooms", "rooms")])
+    measures = [PEOPLE, large.rate, Mean("mean_rooms", "rooms")]
+    mart = Mart("homes", ["quarter", "tenure_name"], measures)
     assert sorted(map(tuple, mart.build(homes).collect())) == [
         ("2024Q1", "other", 1, 100.0, 9.0),
         ("2024Q1", "owned", 2, 50.0, 3.5),

@@ -35,7 +35,8 @@ def test_the_kept_interviews_are_stored_whole_and_once(spark, messy, out, max_br
 
 def test_copies_in_different_files_are_kept_once(spark, tmp_path, out):
     for part in range(3):
-        write_rows(tmp_path / "survey_raw.parquet" / f"{part}.parquet", "survey_raw", [record(7)] * 2)
+        path = tmp_path / "survey_raw.parquet" / f"{part}.parquet"
+        write_rows(path, "survey_raw", [record(7)] * 2)
     assert corrections.deduplicate_interviews(spark, str(tmp_path), out).first().source_rows == 6
     assert Survey(spark, out).raw.count() == 1
 
@@ -51,7 +52,8 @@ def test_updates_may_come_in_any_batches_and_again(spark, messy, out, tmp_path):
     updates = read_rows(messy, "survey_updates")
     random.Random(3).shuffle(updates)
     for part in range(3):
-        write_rows(tmp_path / str(part) / "survey_updates.parquet", "survey_updates", updates[part::3])
+        path = tmp_path / str(part) / "survey_updates.parquet"
+        write_rows(path, "survey_updates", updates[part::3])
         store.apply(Survey(spark, tmp_path / str(part)).table("survey_updates"))
     expected = duck(messy, definition("merge_survey_updates"))
     assert_same_rows(store.read(), expected)
@@ -85,7 +87,11 @@ def test_refreshed_counts_drop_emptied_cells_and_do_not_change_twice(spark, fold
         survey_raw=[record(1, uf="12", b0011="1")] * 2 + [record(2, a002="x"), record(3, uf=None)],
         survey_updates=[update(1, 1, day=1, b0011="1"), update(2, 2, day=1)] * 2,
     )
-    expected = {("202011", 12, 1, 0, 1, 0), ("202011", 35, 0, 2, 0, 1), ("202011", None, 1, 1, 0, 0)}
+    expected = {
+        ("202011", 12, 1, 0, 1, 0),
+        ("202011", 35, 0, 2, 0, 1),
+        ("202011", None, 1, 1, 0, 0),
+    }
     for _ in range(2):
         assert set(tuples(corrections.refresh_state_counts(spark, folder, out))) == expected
         stored = spark.read.parquet(f"{out}/state_counts")

@@ -77,7 +77,8 @@ def test_percentages_equal_decimal_arithmetic(evaluate, digits):
 
 
 def test_a_zero_base_gives_what_the_caller_asks_for(evaluate):
-    rates = f"array({percentage('k', 'n')}, {percentage('k', 'n', on_zero=0)}, {percentage('k', 'n', None)})"
+    choices = [{}, {"on_zero": 0}, {"digits": None}]
+    rates = f"array({', '.join(percentage('k', 'n', **choice) for choice in choices)})"
     assert evaluate(rates, "k bigint, n bigint", [(1, 0)]) == [[None, 0.0, None]]
 
 
@@ -126,7 +127,8 @@ def test_composite_keys_do_not_run_together(evaluate):
 
 
 def test_fields_split_as_a_csv_reader_splits_them(evaluate):
-    fields = ["", "a", " ", '""', '"a"', '"a,b"', '","', '"a ""b"", c"', '"' + "long, " * 3000 + '"']
+    remark = '"' + "long, " * 3000 + '"'
+    fields = ["", "a", " ", '""', '"a"', '"a,b"', '","', '"a ""b"", c"', remark]
     lines = [",".join(each) for each in itertools.product(fields, repeat=3)] + ['a,"cut, short']
     expected = [next(csv.reader([line])) for line in lines]
     assert evaluate(split_fields("line"), "line string", lines) == expected

@@ -35,8 +35,8 @@ def are_linked(a, b):
     return equal("upa", "v1008", "a003") and same_person
 
 
-@pytest.mark.parametrize("max_local_edges", [50_000, 5])
-def test_linked_persons_are_those_of_comparing_all_records(spark, messy, max_local_edges):
+@pytest.mark.parametrize("limits", [{}, {"max_local_edges": 5, "max_broadcast_bytes": 0}])
+def test_linked_persons_are_those_of_comparing_all_records(spark, messy, limits):
     rows = {row["record_no"]: row for row in read_rows(messy, "survey_raw")}
     links = [(a, b) for a, b in combinations(rows, 2) if are_linked(rows[a], rows[b])]
     expected = [
@@ -44,14 +44,17 @@ def test_linked_persons_are_those_of_comparing_all_records(spark, messy, max_loc
         for person in groups_of(rows, links)
         for number in person
     ]
-    found = linkage.link_panel_persons(spark, messy, max_local_edges)
+    found = linkage.link_panel_persons(spark, messy, **limits)
     assert sorted(tuples(found)) == sorted(expected)
 
 
 def test_a_chain_of_hundreds_of_seats_is_one_person(spark, folder_of):
     home = {"upa": "1", "v1008": "1", "a001b1": "01", "a001b2": "01"}
     steps = [(seat, year) for seat in range(300) for year in (1000 + seat, 1001 + seat, 9999)]
-    rows = [record(n, a001=str(s), a001b3=str(y), **home) for n, (s, y) in enumerate(steps, start=5)]
+    rows = [
+        record(number, a001=str(seat), a001b3=str(year), **home)
+        for number, (seat, year) in enumerate(steps, start=5)
+    ]
     found = linkage.link_panel_persons(spark, folder_of(survey_raw=rows)).drop("record_no")
     assert Counter(tuples(found)) == {(5, 900, 1): 900}
 
@@ -69,7 +72,8 @@ def test_contraction_finds_chains_stars_and_scattered_components(spark):
 
 
 def test_a_salted_join_is_a_plain_join_with_its_hot_key_spread(spark):
-    rows = spark.range(9_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS key")
+    hot_unique_or_null = "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS key"
+    rows = spark.range(9_000).selectExpr("id", hot_unique_or_null)
     lookup = spark.range(0, 9_000).where("id % 2 = 1").selectExpr("id AS key", "-id AS value")
     for how in ("inner", "left"):
         salted = salted_join(rows, lookup, "key", how)
@@ -104,7 +108,8 @@ def test_distinct_estimates_are_within_five_percent(spark, request, data):
 def test_the_sample_is_a_tenth_of_whole_households_and_survives_a_new_month(
     spark, sample, out, tmp_path
 ):
-    rows = [row for row in read_rows(sample, "survey_raw") if None not in (row["upa"], row["v1008"])]
+    raw = read_rows(sample, "survey_raw")
+    rows = [row for row in raw if None not in (row["upa"], row["v1008"])]
     everyone = {(row["upa"], row["v1008"]) for row in rows}
     found = tuples(households.household_sample(spark, sample, out))
     drawn = {each[:2] for each in found}
@@ -117,5 +122,6 @@ def test_the_sample_is_a_tenth_of_whole_households_and_survives_a_new_month(
     assert sorted(stored, key=str) == sorted(theirs, key=str)
 
     earlier = [row for row in reversed(rows) if row["ano_mes"] != "202011"]
-    before = households.household_sample(spark, write_folder(tmp_path / "earlier", survey_raw=earlier))
+    folder = write_folder(tmp_path / "earlier", survey_raw=earlier)
+    before = households.household_sample(spark, folder)
     assert sorted(tuples(before)) == sorted(each for each in found if each[2] != "202011")

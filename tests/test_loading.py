@@ -8,6 +8,7 @@ from tests.support import assert_same_rows, data_files, read_export, tuples
 from wavemart import cli
 from wavemart.health.marts import MARTS, MONTHLY
 from wavemart.health.questionnaire import QUESTIONS
+from wavemart.operators.codebook import InlineCodebook
 from wavemart.plans import households, loading, reports
 from wavemart.plans.lake import Lake
 from wavemart.sources import files
@@ -92,7 +93,7 @@ def test_a_restart_keeps_finished_months_and_redoes_half_written_ones(spark, wav
     half_written = Path(lake.conformed_path, "ano_mes=202010")
     half_written.mkdir()
     (half_written / "part-0.parquet").write_text("made-up debris of a stopped task")
-    (half_written / files.RECEIPT).write_text('{"source": ')
+    (half_written / files.RECEIPT).write_text('{"version": ')
     for wave in listed:
         Path(wave.path).write_text("made-up garbage, to show that the file is not read again")
 
@@ -145,6 +146,20 @@ def test_files_applied_one_by_one_equal_a_fresh_load_of_those_in_force(spark, wa
         assert_same_rows(stepwise.mart(mart), fresh.mart(mart))
 
 
+def test_new_labels_reach_the_stored_layers_and_marts(spark, waves, out):
+    lake = Lake(spark, out)
+    loading.apply_deliveries(lake, waves(2))
+    loading.resume(lake, InlineCodebook({"ano_mes": {202010: "October"}}))
+    assert lake.conformed().first().mes_desc == lake.mart(MONTHLY).first().mes_desc == "October"
+
+
+def test_a_strict_run_stops_at_a_malformed_code_and_leaves_its_month_unfinished(spark, waves, out):
+    with pytest.raises(Exception, match="Malformed code in a002: x"):
+        loading.run(spark, waves(2), out, strict=True)
+    with pytest.raises(loading.UnfinishedMonthError):
+        loading.refresh_marts(Lake(spark, out))
+
+
 def test_a_month_name_cannot_lead_out_of_the_layer(spark, waves, out):
     lake = Lake(spark, out)
     loading.load_raw(lake, [CsvWave("../../20*", waves(2)[0].path)])
@@ -158,7 +173,8 @@ def test_the_command_line_runs_the_stages_one_at_a_time(spark, waves, out, capsy
     for stage in ("conform", "marts", "reports"):
         cli.main([stage, out])
     assert "state_hospital_ranking" in capsys.readouterr().out
-    assert read_export(Path(out, "reports", "loaded_periods"))[-1] == ["202011", "Novembro/2020", "3"]
+    months = read_export(Path(out, "reports", "loaded_periods"))
+    assert months[-1] == ["202011", "Novembro/2020", "3"]
 
     cli.main(["job", "top_states", out, "period=202009", "k=1", "--save", f"{out}/top"])
     assert tuples(spark.read.parquet(f"{out}/top")) == [(1, 35, "São Paulo", "Sudeste", 50.0)]

@@ -42,7 +42,9 @@ def test_each_export_is_the_whole_mart_in_order(built, job):
     stored = built.mart(mart).orderBy(*mart.order)
     assert header == stored.columns
     read_as = [{"string": str, "double": float}.get(kind, int) for _, kind in stored.dtypes]
-    parsed = [tuple(read(text) if text else None for read, text in zip(read_as, row)) for row in rows]
+    parsed = [
+        tuple(read(text) if text else None for read, text in zip(read_as, row)) for row in rows
+    ]
     assert parsed == tuples(stored)
     assert not list(Path(built.mart_path(mart)).glob("*=*"))
 
@@ -54,7 +56,7 @@ def test_a_large_table_is_exported_in_sorted_parts(spark, built, out, monkeypatc
     assert_same_rows(exports.read_export(spark, out, table.schema), table)
 
 
-def test_building_again_replaces_marts_and_reports_their_sizes(spark, messy, folder_of, out, caplog):
+def test_building_again_replaces_marts_and_logs_their_sizes(spark, messy, folder_of, out, caplog):
     jobs.build_marts(spark, messy, out)
     with caplog.at_level(logging.INFO, "wavemart"):
         result = jobs.build_marts(spark, folder_of(survey_raw=[record(1, c001="1")]), out)

@@ -18,7 +18,8 @@ def november_once(folder, keep):
 
 def with_other_november(folder_of, folder, **answers):
     rows = read_rows(folder, "survey_raw")
-    return folder_of(survey_raw=[row | answers if row["ano_mes"] == "202011" else row for row in rows])
+    changed = [row | answers if row["ano_mes"] == "202011" else row for row in rows]
+    return folder_of(survey_raw=changed)
 
 
 @pytest.mark.parametrize("data", ["messy", "sample"])
@@ -29,7 +30,8 @@ def test_care_odds_ratios_are_the_optimum_that_newton_finds(spark, request, data
     rows = list(filter(is_ill, valid_rows(folder)))
     x = np.array(
         [
-            [1, min(as_code(row["a002"]), 100) / 100, *(as_code(row[q]) == a for q, a in flags.values())]
+            [1, min(as_code(row["a002"]), 100) / 100]
+            + [as_code(row[question]) == answer for question, answer in flags.values()]
             for row in rows
         ]
     )
@@ -53,7 +55,8 @@ def test_care_model_is_empty_unless_both_outcomes_occur(spark, folder_of):
 
 def test_risk_scores_rank_and_match_the_held_out_month(spark, tables, out):
     scores = models.hospitalisation_risk_scores(spark, str(tables / "sf0.1"), out).toPandas()
-    hospitalised, others = (scores.risk[scores.internado == each].to_numpy() for each in (True, False))
+    hospitalised = scores.risk[scores.internado].to_numpy()
+    others = scores.risk[~scores.internado].to_numpy()
     auc = (np.sign(hospitalised[:, None] - others).mean() + 1) / 2
     assert auc >= 0.78
     assert scores.risk.mean() == pytest.approx(scores.internado.mean(), rel=0.25)
@@ -66,7 +69,8 @@ def test_risk_covers_each_ill_record_once_and_ignores_its_outcome(spark, messy,
     assert [each[:2] for each in scores] == [(n, as_code(ill[n]["b006"]) == 1) for n in sorted(ill)]
     assert all(0 < risk < 1 for _, _, risk in scores)
     changed = with_other_november(folder_of, messy, b006="1")
-    risks = [risk for _, _, risk in sorted(tuples(models.hospitalisation_risk_scores(spark, changed)))]
+    rescored = sorted(tuples(models.hospitalisation_risk_scores(spark, changed)))
+    risks = [risk for _, _, risk in rescored]
     assert risks == pytest.approx([risk for _, _, risk in scores], rel=1e-5)
 
 
@@ -133,7 +137,7 @@ def test_clusters_cover_all_patterns_and_explain_their_spread(spark, request, da
 
 @pytest.mark.parametrize("patterns", [1, 3, 4])
 def test_few_patterns_each_get_their_own_cluster(spark, folder_of, patterns):
-    groups = [(100 // (place + 1), {name: "1"}) for place, name in enumerate(ALL_SYMPTOMS[:patterns])]
+    groups = [(100 // (at + 1), {name: "1"}) for at, name in enumerate(ALL_SYMPTOMS[:patterns])]
     found = breakdowns.symptom_clusters(spark, folder_of(survey_raw=records(*groups)))
     assert [row.cluster for row in found.orderBy("qtd", ascending=False).collect()] == list(
         range(1, patterns + 1)

@@ -10,7 +10,9 @@ from wavemart.plans import layers, reports, suite
 from wavemart.plans.lake import Lake, Published, require_marts
 from wavemart.sources import catalog
 
-REPORTS = [name for name, job in all_jobs().items() if "source" in inspect.signature(job).parameters]
+REPORTS = [
+    name for name, job in all_jobs().items() if "source" in inspect.signature(job).parameters
+]
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +70,11 @@ def test_the_pack_saves_every_report_and_takes_own_sql(spark, messy, published):
     assert read_export(Path(published.root, "reports", "elderly"))[0] == ["people"]
 
 
+def test_a_report_name_cannot_lead_out_of_the_reports_folder(published):
+    with pytest.raises(ValueError, match="becomes a folder"):
+        suite.save_reports(published, Published("health"), {"../marts": "SELECT 1"})
+
+
 def test_the_suite_builds_what_it_needs(spark, messy):
     index = suite.run_report_suite(spark, messy).collect()
     assert [row.relatorio for row in index] == [report.__name__ for report in suite.REPORT_PACK]

@@ -17,7 +17,8 @@ def write(path, *lines):
 
 
 def test_fields_stay_text_and_odd_lines_are_tolerated(spark, tmp_path):
-    path = write(tmp_path / "a.csv", "\ufeffUF,Age", "011, 36", "", '"1,0",""', "7", "1,2,3", "a\\,b")
+    lines = ["011, 36", "", '"1,0",""', "7", "1,2,3", "a\\,b"]
+    path = write(tmp_path / "a.csv", "﻿UF,Age", *lines)
     wave = read_wave(spark, path)
     assert wave.columns == ["uf", "age"]
     assert tuples(wave) == [("011", " 36"), ("1,0", None), ("7", None), ("1", "2"), ("a\\", "b")]

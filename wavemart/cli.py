@@ -34,8 +34,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    waves, codebook = _waves(arguments), _codebook(spark, arguments)
-    return loading.run(spark, waves, arguments.lake, codebook, arguments.database, arguments.missing)
+    return loading.run(
+        spark,
+        _waves(arguments),
+        arguments.lake,
+        _codebook(spark, arguments),
+        arguments.database,
+        arguments.missing,
+        arguments.strict,
+    )
 
 
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -43,7 +50,8 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _conform(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    loading.conform_months(Lake(spark, arguments.lake), _codebook(spark, arguments))
+    lake = Lake(spark, arguments.lake)
+    loading.conform_months(lake, _codebook(spark, arguments), strict=arguments.strict)
 
 
 def _marts(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -103,7 +111,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = lake_command("run", _run, "take CSV files through all layers, or finish a stopped run")
     ingest = lake_command("ingest", _ingest, "store CSV files as the raw layer")
-    lake_command("conform", _conform, "conform the raw months that need it")
+    conform = lake_command("conform", _conform, "conform the raw months that need it")
     lake_command("marts", _marts, "bring the six marts up to date")
     reports = lake_command("reports", _reports, "register the tables and save the report pack")
     reports.add_argument("--sql", nargs="*", type=Path, default=[], help="files with more reports")
@@ -111,6 +119,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("files", nargs="*", type=_pair, metavar="MONTH=CSV")
         command.add_argument("--separator", default=",")
         command.add_argument("--missing", choices=["skip", "fail"], default="skip")
+    for command in (run, conform):
+        command.add_argument("--strict", action="store_true", help="stop at a malformed code")
     for command in (run, reports):
         command.add_argument("--database", help="default: a name derived from the lake's path")
 

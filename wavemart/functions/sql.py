@@ -49,5 +49,5 @@ def composite_key(*columns: str) -> str:
 
     Each part carries its length, so different values never give the same key.
     """
-    parts = ", ".join(f"length({column}), ':', {column}" for column in columns)
+    parts = ", ".join(f"octet_length({column}), ':', {column}" for column in columns)
     return f"concat({parts})"

@@ -28,6 +28,9 @@ WORKING_SYMPTOMATIC = Indicator(
     "sintomatico_trabalhando", all_of(any_of(["sintoma_febre", "sintoma_tosse"]), WORKED.condition)
 )
 
+# What digests and population estimates lead with.
+HEADLINE = (SYMPTOMATIC, WORKED, EMERGENCY_AID)
+
 MEAN_AGE = Mean("idade_media", "idade")
 
 # These two divide everyone who gave the answer, inside the base or not, so they can pass 100.

@@ -9,6 +9,9 @@ RECORD = "record_no"
 HOUSEHOLD = ("upa", "v1008")
 PERSON = (*HOUSEHOLD, "a001")
 
+# A bound on anything that has one row per month: a thousand years.
+MAX_MONTHS = 12_000
+
 # The quarter that the standing reports cover.
 SEPTEMBER, OCTOBER, NOVEMBER = "202009", "202010", "202011"
 
@@ -42,9 +45,24 @@ WEEK = "v1012"
 STRATUM = "estrato"
 FINAL_WEIGHT = "v1032"
 WEEKLY_HOURS = "c008"
+HOURS_LAST_WEEK = "c009"
 EARNINGS = "c01012"
 BIRTH_DATE = ("a001b1", "a001b2", "a001b3")
 UNKNOWN_BIRTH_YEAR = "9999"
+TESTED = "b008"
+
+# The results of swab, finger-prick and vein tests: 1 is positive, 2 negative, others are open.
+TEST_RESULTS = ("b009b", "b009d", "b009f")
+
+# Where someone who sought care went; several answers may be yes.
+CARE_PLACES = {
+    "b0041": "Posto de saúde",
+    "b0042": "Pronto-socorro público",
+    "b0043": "Hospital público",
+    "b0044": "Consultório privado",
+    "b0045": "Pronto-socorro privado",
+    "b0046": "Hospital privado",
+}
 
 # Conformed names of the raw columns: who the person is, then what they answered.
 TRAITS = {

@@ -17,6 +17,11 @@ _TEXT, _INT, _LONG, _TIME = StringType(), IntegerType(), LongType(), TimestampTy
 # What a correction restates of a record.
 RECORD_FIELDS = (PERIOD, *PERSON, *VARIABLES)
 
+# Of two updates to a record the later revision wins, and then the higher id. Any operation but
+# a delete adds the record or replaces it whole.
+UPDATE_ORDER = ("revised_at", "update_id")
+IS_DELETE = "(op = 'delete')"
+
 
 def _schema(columns: dict[str, DataType]) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])

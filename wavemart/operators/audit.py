@@ -55,8 +55,9 @@ def malformed_values(
     raw: DataFrame, columns: Sequence[str], period: str, position: str
 ) -> DataFrame:
     """Each value of the columns that is not a code, with its count and first position by period."""
+    values = f"posexplode(array({', '.join(columns)})) AS (place, value)"
     return (
-        raw.selectExpr(period, position, f"posexplode(array({', '.join(columns)})) AS (place, value)")
+        raw.selectExpr(period, position, values)
         .where(is_malformed("value"))
         .groupBy(period, "place", "value")
         .agg(F.expr("count(*) AS occurrences"), F.expr(f"min({position}) AS first_{position}"))
@@ -86,17 +87,14 @@ def profile_columns(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFra
     Values are counted before they are shuffled, so a column of few answers costs next to nothing
     and one of many spreads over all tasks.
     """
-    slices = [columns[at : at + COLUMNS_PER_SCAN] for at in range(0, len(columns), COLUMNS_PER_SCAN)]
-    counts = [
-        value_counts(rows, by, {column.lower(): identifier(column) for column in part})
-        for part in slices
-    ]
+    starts = range(0, len(columns), COLUMNS_PER_SCAN)
+    slices = (_filled_values(rows, by, columns[at : at + COLUMNS_PER_SCAN]) for at in starts)
     return (
-        union_by_name(counts)
-        .groupBy(by, F.expr("name AS column_name"))
+        union_by_name(slices)
+        .groupBy(by, "column_name")
         .agg(
-            F.expr("sum(occurrences) AS row_count"),
-            F.expr("sum(IF(value IS NULL, occurrences, 0)) AS null_count"),
+            F.expr("sum(IF(value IS NULL, occurrences, 0)) AS row_count"),
+            F.expr("sum(IF(value IS NULL, occurrences, -occurrences)) AS null_count"),
             F.expr("count(value) AS distinct_values"),
             F.expr("min(value) AS min_value"),
             F.expr("max(value) AS max_value"),
@@ -105,5 +103,28 @@ def profile_columns(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFra
     )
 
 
+def _filled_values(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
+    """The counts of each column's values, and under a null value the count of all rows.
+
+    Most questions are skipped by most people, so nulls are not counted one by one. A constant
+    after the last column counts the rows instead.
+    """
+    names = f"array({', '.join(literal(column.lower()) for column in columns)})"
+    values = ", ".join([*map(identifier, columns), "''"])
+    is_column = f"place < {len(columns)}"
+    return (
+        rows.selectExpr(by, f"posexplode(array({values})) AS (place, value)")
+        .where("value IS NOT NULL")
+        .groupBy(by, "place", "value")
+        .agg(F.expr("count(*) AS occurrences"))
+        .selectExpr(
+            by,
+            f"explode(IF({is_column}, slice({names}, place + 1, 1), {names})) AS column_name",
+            f"IF({is_column}, value, NULL) AS value",
+            "occurrences",
+        )
+    )
+
+
 def _name_at(names: Sequence[str]) -> str:
     return f"array({', '.join(literal(name) for name in names)})[place]"

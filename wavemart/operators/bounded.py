@@ -28,7 +28,8 @@ def fits_broadcast(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bo
     """Whether a table of numbers and text takes no more than ``max_bytes`` as a hash table."""
     texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
     # Each row is held once as a key and once as a value, at eight bytes a field plus its text.
-    row = " + ".join([f"{32 + 16 * len(table.columns)}L", *(f"2 * nvl(octet_length({name}), 0)" for name in texts)])
+    fixed = f"{32 + 16 * len(table.columns)}L"
+    row = " + ".join([fixed, *(f"2 * coalesce(octet_length({name}), 0)" for name in texts)])
     return table.selectExpr(f"coalesce(sum({row}), 0)").first()[0] <= max_bytes
 
 

@@ -1,8 +1,11 @@
 """Labels for coded answers."""
 
+import hashlib
+import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -35,6 +38,10 @@ class Label:
 
 
 class Codebook(Protocol):
+    @property
+    def fingerprint(self) -> str:
+        """Changes whenever a label does."""
+
     def decode(self, rows: DataFrame, labels: Sequence[Label]) -> DataFrame:
         """The rows with one more column for each label."""
 
@@ -45,11 +52,15 @@ class InlineCodebook:
 
     entries: Mapping[str, Mapping[int, str]]
 
-    def label(self, label: Label) -> str:
-        return or_default(lookup(label.key, self.entries.get(label.variable, {})), label.default)
+    @cached_property
+    def fingerprint(self) -> str:
+        return hashlib.sha256(json.dumps(self.entries, sort_keys=True).encode()).hexdigest()
 
     def decode(self, rows: DataFrame, labels: Sequence[Label]) -> DataFrame:
-        return rows.selectExpr("*", *(f"{self.label(label)} AS {label.name}" for label in labels))
+        return rows.selectExpr("*", *(f"{self._sql(label)} AS {label.name}" for label in labels))
+
+    def _sql(self, label: Label) -> str:
+        return or_default(lookup(label.key, self.entries.get(label.variable, {})), label.default)
 
 
 @dataclass(frozen=True)
@@ -58,6 +69,10 @@ class JoinedCodebook:
 
     table: DataFrame
 
+    @cached_property
+    def fingerprint(self) -> str:
+        return self.table.selectExpr("hex(bit_xor(xxhash64(variable, code, label)))").first()[0]
+
     def decode(self, rows: DataFrame, labels: Sequence[Label]) -> DataFrame:
         for label in labels:
             entries = self.table.where(f"variable = {literal(label.variable)}").selectExpr(
@@ -77,6 +92,6 @@ def load_codebook(table: DataFrame, max_inline: int = MAX_INLINE_LABELS) -> Code
     if rows is None:
         return JoinedCodebook(table)
     entries = defaultdict(dict)
-    for row in sorted(rows, key=lambda row: row.code):
+    for row in rows:
         entries[row.variable][row.code] = row.label
     return InlineCodebook(dict(entries))

@@ -27,8 +27,10 @@ def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGE
     steps = []
     edges = _simplify(edges)
     while edges.count() > max_local_edges:
-        steps.append(_choose_leaders(edges, len(steps)))
-        edges = _simplify(_replace_end(materialise(_replace_end(edges, steps[-1]), "edges"), steps[-1]))
+        leaders = _choose_leaders(edges, len(steps))
+        half_done = materialise(_replace_end(edges, leaders), "edges")
+        edges = _simplify(_replace_end(half_done, leaders))
+        steps.append(leaders)
     roots = _union_find(edges.collect())
     components = local_table(edges.sparkSession, roots.items(), f"node {kind}, component {kind}")
     for leaders in reversed(steps):

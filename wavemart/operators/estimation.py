@@ -100,7 +100,8 @@ def cluster_bootstrap(
             ci_high=high,
         )
 
-    estimates = [StructField(name, DoubleType()) for name in ("pct", "std_error", "ci_low", "ci_high")]
+    names = ("pct", "std_error", "ci_low", "ci_high")
+    estimates = [StructField(name, DoubleType()) for name in names]
     schema = StructType([kinds.schema[name] for name in (*by, "units")] + estimates)
     return kinds.groupBy(*by).applyInPandas(resample, schema)
 

@@ -1,13 +1,26 @@
-"""A join that stays balanced when a few keys hold most of the rows."""
+"""Joins that stay balanced when a few keys hold most of the rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wavemart.functions.sql import is_in
+from wavemart.operators.bounded import MAX_BROADCAST_BYTES, fits_broadcast
+from wavemart.sources.scratch import materialise
 
 HOT_KEY_SHARE = 0.005
 SALTS = 256
 
 
+def look_up(
+    rows: DataFrame, lookup: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Left-join distinct rows to a lookup of unknown size: broadcast if it fits, else salted."""
+    lookup = materialise(lookup, "lookup")
+    if fits_broadcast(lookup, max_broadcast_bytes):
+        return rows.join(F.broadcast(lookup), key, "left")
+    return salted_join(materialise(rows, "rows"), lookup, key, "left")
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join distinct ``rows`` to a ``lookup`` with one row per key; ``how`` is inner or left.
 

@@ -28,7 +28,7 @@ class LinearModel:
     training_rows: int
 
     def score(self, features: Mapping[str, str]) -> str:
-        terms = (f"{literal(size)} * ({features[name]})" for name, size in self.coefficients.items())
+        terms = (f"{literal(by)} * ({features[name]})" for name, by in self.coefficients.items())
         return f"({' + '.join([literal(self.intercept), *terms])})"
 
     def probability(self, features: Mapping[str, str]) -> str:
@@ -67,7 +67,7 @@ def fit_logistic(
 def fit_linear(
     rows: DataFrame, features: Mapping[str, str], outcome: str, prior_precision: float = 1.0
 ) -> LinearModel:
-    """Fit a numeric column by ridge regression. ``rows`` holds only it and what the features read."""
+    """Fit a numeric column by ridge regression. ``rows`` holds only it and the inputs."""
     inputs = [column for column in rows.columns if column != outcome]
     means = rows.groupBy(*inputs).agg(
         F.expr("count(*) AS rows"), F.expr(f"avg({outcome}) AS {outcome}")

@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavemart.functions.codes import bit_mask, code, says_yes
+from wavemart.functions.codes import any_of, bit_mask, code, holds, says_yes
 from wavemart.functions.rates import percentage
 from wavemart.functions.sql import literal, over, stack
 from wavemart.health import indicators as on
-from wavemart.health.questionnaire import ALL_SYMPTOMS, CHRONIC_DISEASES, PERIOD, WEEK
-from wavemart.operators.measures import PEOPLE, Rate, Total, roll_up
+from wavemart.health.questionnaire import (
+    ALL_SYMPTOMS,
+    CARE_PLACES,
+    CHRONIC_DISEASES,
+    PERIOD,
+    TEST_RESULTS,
+    TESTED,
+    WEEK,
+)
+from wavemart.operators.measures import PEOPLE, Indicator, Rate, Total, roll_up, summarise
 from wavemart.operators.patterns import cluster_patterns, subset_totals
 from wavemart.plans.survey import Survey
 
@@ -91,6 +99,54 @@ def hospitalisation_by_chronic_disease(spark: SparkSession, data_dir: str) -> Da
     )
 
 
+def positivity_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By month and region: how many were tested, and what share of the results was positive.
+
+    The symptomatic rate cannot tell the epidemic from other illness. A person is positive if any
+    test was, and has a result if any test was positive or negative.
+    """
+    tested = Indicator("testados", "tested")
+    any_positive, any_negative = any_of(TEST_RESULTS, 1), any_of(TEST_RESULTS, 2)
+    known = Indicator("com_resultado", f"tested AND ({any_positive} OR {any_negative})")
+    positive = Indicator("positivos", f"tested AND {any_positive}")
+    return Survey(spark, data_dir).summary(
+        [PERIOD, "regiao"],
+        [
+            PEOPLE,
+            *(each.count for each in (tested, known, positive)),
+            tested.rate,
+            Rate("pct_positividade", positive.count, known.count),
+            Rate(
+                "pct_testados_entre_sintomaticos",
+                tested.among(on.SYMPTOMATIC, "testados_sintomaticos").count,
+                on.SYMPTOMATIC.count,
+            ),
+        ],
+        keep=[
+            f"{says_yes(TESTED)} AS tested",
+            *(f"{code(result)} AS {result}" for result in TEST_RESULTS),
+        ],
+    )
+
+
+def care_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where people who sought care went, by month and insurance, to size each service's demand.
+
+    ``base`` counts those who sought care. One person may have gone to several places.
+    """
+    places = {question: Indicator(question, question).count for question in CARE_PLACES}
+    seekers = (
+        Survey(spark, data_dir)
+        .people(keep=[f"{says_yes(question)} AS {question}" for question in CARE_PLACES])
+        .where(on.SOUGHT_CARE.condition)
+        .selectExpr("*", f"{holds(on.INSURED.condition)} AS com_plano")
+    )
+    visits = summarise(seekers, [PERIOD, "com_plano"], [PEOPLE, *places.values()])
+    rows = ([literal(CARE_PLACES[key]), PEOPLE.name, count.name] for key, count in places.items())
+    long = visits.selectExpr(PERIOD, "com_plano", stack(["local", "base", "qtd"], rows))
+    return long.selectExpr("*", f"{percentage('qtd', 'base')} AS pct")
+
+
 def symptom_combinations(spark: SparkSession, data_dir: str, min_percent: int = 1) -> DataFrame:
     """Sets of the 13 symptoms shared by ``min_percent`` of the ill, with their hospitalisations."""
     totals = [_ROWS, on.HOSPITALISED.count]

@@ -1,6 +1,7 @@
 """Repeated interviews, corrections, withdrawals and late interviews."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,28 +9,34 @@ from pyspark.sql.types import StructType
 
 from wavemart.functions.codes import all_present, holds
 from wavemart.health.indicators import SYMPTOMATIC
-from wavemart.health.questionnaire import PERIOD, PERSON, PROFILE, RECORD
-from wavemart.health.tables import RECORD_FIELDS, SCHEMAS
+from wavemart.health.questionnaire import MAX_MONTHS, PERIOD, PERSON, PROFILE, RECORD
+from wavemart.health.tables import IS_DELETE, RECORD_FIELDS, SCHEMAS, UPDATE_ORDER
 from wavemart.operators.bounded import MAX_BROADCAST_BYTES, collect_small, local_table
 from wavemart.operators.compare import for_periods
 from wavemart.operators.conform import keep_valid, type_variables
 from wavemart.operators.union import union_by_name
 from wavemart.operators.versions import keep_latest, latest, latest_records
-from wavemart.plans.lake import Lake
-from wavemart.plans.layers import MAX_MONTHS
+from wavemart.plans.lake import Lake, lake_apart_from
 from wavemart.plans.survey import Survey
 from wavemart.sources import files
-from wavemart.sources.layers import read_layer, read_table, write_layer, write_partition, write_table
+from wavemart.sources.layers import (
+    read_layer,
+    read_table,
+    write_layer,
+    write_partition,
+    write_table,
+)
 from wavemart.sources.scratch import materialise
 
 logger = logging.getLogger(__name__)
 
-# Of two updates to a record the later revision wins, and then the higher id.
-UPDATE_ORDER = ("revised_at", "update_id")
-IS_DELETE = "op = 'delete'"
-
 _UPDATES = SCHEMAS["survey_updates"]
 
+# The stored counts by month and state, and what one typed record adds to them.
+_COUNTS = {"total": "1L", "sintomaticos": f"IF({SYMPTOMATIC.condition}, 1L, 0L)"}
+_COUNTS_SCHEMA = f"{PERIOD} string, uf int, total bigint, sintomaticos bigint"
+_CONTRIBUTION = (RECORD, PERIOD, "uf", *(f"{sql} AS {name}" for name, sql in _COUNTS.items()))
+
 
 def deduplicate_interviews(
     spark: SparkSession,
@@ -37,32 +44,55 @@ def deduplicate_interviews(
     out: str | None = None,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Store one raw record per person and month, the one loaded last, and list what each replaced.
+    """Store one raw record per person and month, the one loaded last; list what each stands for.
 
     A record with a gap in its person key cannot be matched, so it only absorbs its own copies.
     The kept records are stored as the raw layer of ``out``, which makes that a data folder.
     """
     survey = Survey(spark, data_dir)
-    path = derived_raw_path(survey, out)
+    raw, path = survey.raw_as_stored(), lake_apart_from(survey, out).raw_path
     keys = [PERIOD, *PERSON]
-    identity = {key: key for key in keys} | {"unmatched": f"IF({all_present(keys)}, NULL, {RECORD})"}
-    raw = survey.raw_as_stored()
+    identity = {key: key for key in keys}
+    identity["unmatched"] = f"IF({all_present(keys)}, NULL, {RECORD})"
     chosen = materialise(latest_records(raw, identity, RECORD), "chosen")
     write_table(keep_latest(raw, chosen, identity, RECORD, max_broadcast_bytes), path, PERIOD)
     return chosen.selectExpr(RECORD, *keys, "source_rows", "records AS interviews")
 
 
-def derived_raw_path(survey: Survey, out: str | None) -> str:
-    """Where to store a raw table derived from the survey's own, which it must not replace."""
-    spark, path = survey.spark, Lake(survey.spark, out).raw_path
-    if files.qualified(spark, path) == files.qualified(spark, survey.path("survey_raw")):
-        raise ValueError("out must differ from the data folder, whose raw layer it would replace")
-    return path
+def merge_survey_updates(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The stored survey records after all corrections, withdrawals and late interviews."""
+    survey, store = Survey(spark, data_dir), RecordStore(Lake(spark, out))
+    store.initialise(survey.raw)
+    store.apply(survey.table("survey_updates"))
+    return store.read()
 
 
-def latest_updates(updates: DataFrame) -> DataFrame:
-    """The one update that counts for each record."""
-    return latest(updates.drop("received_at"), RECORD, UPDATE_ORDER)
+def refresh_state_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Bring the stored counts by month and state up to date, and show them before and after.
+
+    The counts of the uncorrected records are stored once. A refresh takes the corrected records
+    out of those and puts their latest versions in, so repeating it changes nothing.
+    """
+    survey, lake = Survey(spark, data_dir), Lake(spark, out)
+    paths = {"before": lake.path("state_counts_uncorrected"), "after": lake.path("state_counts")}
+    typed = type_variables(survey.raw, PROFILE, [RECORD])
+    records = keep_valid(typed, PROFILE).selectExpr(*_CONTRIBUTION).distinct()
+    if files.read_receipt(spark, paths["before"]) is None:
+        write_table(_add_up(records, list(_COUNTS)), paths["before"])
+        files.write_receipt(spark, paths["before"], {})
+
+    before = read_table(spark, paths["before"], _COUNTS_SCHEMA)
+    changes = _count_changes(records, survey.table("survey_updates"))
+    refreshed = _add_up(union_by_name([before, changes]), list(_COUNTS))
+    write_table(refreshed.where("total > 0"), paths["after"])
+
+    sides = union_by_name(
+        read_table(spark, path, _COUNTS_SCHEMA).withColumnsRenamed(
+            {name: f"{name}_{side}" for name in _COUNTS}
+        )
+        for side, path in paths.items()
+    )
+    return _add_up(sides, [f"{name}_{side}" for name in _COUNTS for side in paths])
 
 
 class RecordStore:
@@ -94,17 +124,19 @@ class RecordStore:
 
     def apply(self, updates: DataFrame) -> list[str]:
         """Merge the updates, rewriting only the months they touch. Returns those months."""
-        changes = materialise(self._not_yet_applied(latest_updates(updates)), "changes")
-        changed = changes.selectExpr(RECORD)
-        arrivals = changes.where(f"NOT ({IS_DELETE})").selectExpr(*self.SCHEMA.names)
+        newest = latest(updates.drop("received_at"), RECORD, UPDATE_ORDER)
+        changes = materialise(self._not_yet_applied(newest), "changes")
+        changed = changes.select(RECORD)
+        arrivals = changes.where(f"NOT {IS_DELETE}").selectExpr(*self.SCHEMA.names)
         months = self._touched_months(changed, arrivals)
         if months:
             staying = for_periods(self.read(), PERIOD, months).join(changed, RECORD, "left_anti")
             write_layer(staying.unionByName(arrivals), self.path, PERIOD)
         for month in (month for month, rows in months.items() if not rows):
-            write_partition(local_table(self.spark, [], self.SCHEMA.toDDL()), self.path, PERIOD, month)
+            nothing = local_table(self.spark, [], self.SCHEMA.toDDL())
+            write_partition(nothing, self.path, PERIOD, month)
         # Listed last: if the job stops before this, the same updates are simply merged again.
-        changes.selectExpr(*self._APPLIED.names).write.parquet(self.applied_path, mode="append")
+        changes.select(*self._APPLIED.names).write.parquet(self.applied_path, mode="append")
         logger.info("Updates changed the months %s", sorted(months))
         return sorted(months)
 
@@ -117,8 +149,8 @@ class RecordStore:
             .groupBy(RECORD)
             .agg(F.expr(f"max({version}) AS applied"))
         )
-        newer = updates.join(applied, RECORD, "left").where(f"applied IS NULL OR {version} > applied")
-        return newer.drop("applied")
+        compared = updates.join(applied, RECORD, "left")
+        return compared.where(f"applied IS NULL OR {version} > applied").drop("applied")
 
     def _touched_months(self, changed: DataFrame, arrivals: DataFrame) -> dict[str, int]:
         """The months that lose or gain a record, each with the rows it will hold afterwards."""
@@ -136,58 +168,17 @@ class RecordStore:
         return {row[PERIOD]: row.rows for row in collect_small(months, MAX_MONTHS, "months")}
 
 
-def merge_survey_updates(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """The stored survey records after all corrections, withdrawals and late interviews."""
-    survey, store = Survey(spark, data_dir), RecordStore(Lake(spark, out))
-    store.initialise(survey.raw)
-    store.apply(survey.table("survey_updates"))
-    return store.read()
-
-
-def refresh_state_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Bring the stored counts by month and state up to date, and show them before and after.
-
-    The counts of the uncorrected records are stored once. Each refresh takes the corrected
-    records out of those and puts their latest versions in, so only they are aggregated again, and
-    repeating a refresh changes nothing.
-    """
-    survey, lake = Survey(spark, data_dir), Lake(spark, out)
-    before_path, after_path = lake.path("state_counts_uncorrected"), lake.path("state_counts")
-    records = _counted(survey.raw)
-    counts = _add_up(records.distinct(), ["total", "sintomaticos"])
-    if files.read_receipt(spark, before_path) is None:
-        write_table(counts, before_path)
-        files.write_receipt(spark, before_path, {})
-    before = read_table(spark, before_path, counts.schema)
-
-    updates = survey.table("survey_updates")
-    withdrawn = records.join(updates.select(RECORD).distinct(), RECORD, "left_semi").distinct()
+def _count_changes(records: DataFrame, updates: DataFrame) -> DataFrame:
+    """Minus each updated record's original contribution, and plus that of its latest version."""
+    replaced = records.join(updates.select(RECORD).distinct(), RECORD, "left_semi")
     versions = type_variables(updates, PROFILE, [RECORD, "op", *UPDATE_ORDER]).selectExpr(
-        *_COUNTED, f"{holds(PROFILE.valid)} AND NOT ({IS_DELETE}) AS counts", *UPDATE_ORDER
-    )
-    parts = [
-        before,
-        withdrawn.selectExpr(PERIOD, "uf", "-total AS total", "-sintomaticos AS sintomaticos"),
-        latest(versions, RECORD, UPDATE_ORDER).where("counts"),
-    ]
-    refreshed = _add_up(union_by_name(parts), ["total", "sintomaticos"]).where("total > 0")
-    write_table(refreshed, after_path)
-
-    sides = {"before": before, "after": read_table(spark, after_path, counts.schema)}
-    both = union_by_name(
-        table.selectExpr(PERIOD, "uf", f"total AS total_{side}", f"sintomaticos AS sintomaticos_{side}")
-        for side, table in sides.items()
+        *_CONTRIBUTION, *UPDATE_ORDER, f"{holds(PROFILE.valid)} AND NOT {IS_DELETE} AS counts"
     )
-    return _add_up(both, [f"{name}_{side}" for name in ("total", "sintomaticos") for side in sides])
-
-
-_COUNTED = (RECORD, PERIOD, "uf", "1L AS total", f"IF({SYMPTOMATIC.condition}, 1L, 0L) AS sintomaticos")
-
-
-def _counted(raw: DataFrame) -> DataFrame:
-    return keep_valid(type_variables(raw, PROFILE, [RECORD]), PROFILE).selectExpr(*_COUNTED)
+    taken_out = replaced.selectExpr(PERIOD, "uf", *(f"-{name} AS {name}" for name in _COUNTS))
+    put_in = latest(versions, RECORD, UPDATE_ORDER).where("counts").select(*taken_out.columns)
+    return taken_out.unionByName(put_in)
 
 
-def _add_up(rows: DataFrame, columns: list[str]) -> DataFrame:
+def _add_up(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     sums = (F.expr(f"coalesce(sum({column}), 0) AS {column}") for column in columns)
     return rows.groupBy(PERIOD, "uf").agg(*sums)

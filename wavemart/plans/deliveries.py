@@ -58,7 +58,7 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*listed.columns)
         .agg(
             *(
-                F.expr(f"coalesce(sum(IF(status <> 'missing' AND {which}, {what}, 0)), 0) AS {name}")
+                F.expr(f"sum(IF(status <> 'missing' AND {which}, nvl({what}, 0), 0)) AS {name}")
                 for name, (which, what) in counts.items()
             )
         )
@@ -66,7 +66,7 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each delivered file and each column of any file: where it sits and how often it is filled."""
+    """Where each delivered file has each column of any file, and how often it is filled there."""
     survey = Survey(spark, data_dir)
     names = f"transform({split_fields(_HEADER)}, name -> lower(name))"
     columns = (
@@ -92,7 +92,12 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.expr("count(*) AS filled"))
     )
     return columns.join(filled, ["file_id", "position"], "left").selectExpr(
-        "file_id", PERIOD, "column_name", "position", "coalesce(filled, 0) AS filled", "in_all_files"
+        "file_id",
+        PERIOD,
+        "column_name",
+        "position",
+        "coalesce(filled, 0) AS filled",
+        "in_all_files",
     )
 
 

@@ -1,18 +1,20 @@
-"""What workers earn, how unequally, and whether benefits reach the poorest households."""
+"""What workers earn and how unequally, the hours they lose, and whom benefits reach."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavemart.functions.codes import code, holds
 from wavemart.functions.rates import percentage
-from wavemart.health.indicators import EMERGENCY_AID, FAMILY_BENEFIT, WORKED
-from wavemart.health.questionnaire import EARNINGS, HOUSEHOLD, PERIOD
+from wavemart.health.indicators import EMERGENCY_AID, FAMILY_BENEFIT, SYMPTOMATIC, WORKED
+from wavemart.health.questionnaire import EARNINGS, HOURS_LAST_WEEK, HOUSEHOLD, PERIOD, WEEKLY_HOURS
 from wavemart.operators.distribution import gini, histogram, mean_and_quantiles, with_ranks
+from wavemart.operators.measures import Rate, Total, summarise
 from wavemart.plans.households import household_members
 from wavemart.plans.survey import Survey
 from wavemart.sources.scratch import materialise
 
 DECILES = tuple(range(10, 100, 10))
+HOURS_IN_A_WEEK = 168
 
 # percentile_approx is off by at most one row in this many.
 QUANTILE_ACCURACY = 1_000
@@ -77,19 +79,51 @@ def aid_by_income_decile(spark: SparkSession, data_dir: str) -> DataFrame:
             *(F.expr(f"bool_or({name}) AS {name}") for name in benefits),
         )
         .groupBy(PERIOD, "income")
-        .agg(F.expr("count(*) AS rows"), *(F.expr(f"count_if({name}) AS {name}") for name in benefits))
+        .agg(
+            F.expr("count(*) AS rows"),
+            *(F.expr(f"count_if({name}) AS {name}") for name in benefits),
+        )
     )
+    shares = {name: percentage(f"sum({name})", "sum(rows)") for name in benefits}
     return (
         with_ranks(materialise(incomes, "incomes"), [PERIOD], "income")
         .groupBy(PERIOD, F.expr("CAST(1 + (10 * below) DIV size AS INT) AS decile"))
         .agg(
             F.expr("sum(rows) AS households"),
             F.expr("sum(income * rows) / sum(rows) AS mean_income"),
-            *(F.expr(f"{percentage(f'sum({name})', 'sum(rows)')} AS pct_{name}") for name in benefits),
+            *(F.expr(f"{share} AS pct_{name}") for name, share in shares.items()),
         )
     )
 
 
+def lost_work_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of usual working hours that was not worked, by month, schooling and illness.
+
+    Everyone with a job counts, at work last week or not, which the work rate cannot show.
+    Overtime offsets nobody's lost hours.
+    """
+    hours = [f"{code(WEEKLY_HOURS)} AS usual", f"{code(HOURS_LAST_WEEK)} AS worked"]
+    employed = (
+        Survey(spark, data_dir)
+        .people("escolaridade_desc", keep=hours)
+        .where(f"usual BETWEEN 1 AND {HOURS_IN_A_WEEK} AND worked BETWEEN 0 AND {HOURS_IN_A_WEEK}")
+        .selectExpr("*", f"{holds(SYMPTOMATIC.condition)} AS sintomatico")
+    )
+    usual = Total("horas_habituais", "sum(usual)")
+    lost = Total("horas_perdidas", "sum(greatest(usual - worked, 0))")
+    return summarise(
+        employed,
+        [PERIOD, "escolaridade_desc", "sintomatico"],
+        [
+            Total("ocupados", "count(*)"),
+            Total("afastados", "count_if(worked = 0)"),
+            usual,
+            lost,
+            Rate("pct_horas_perdidas", lost, usual),
+        ],
+    )
+
+
 def _earners(spark: SparkSession, data_dir: str, *descriptions: str) -> DataFrame:
     people = Survey(spark, data_dir).people(*descriptions, keep=[_EARNINGS])
     return people.where(f"{WORKED.condition} AND earnings > 0")

@@ -1,5 +1,7 @@
 """From the sample to the population: weights, standard errors and stabilised rates."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,24 +26,43 @@ RAKING_SWEEPS = 20
 POPULATION_CELL = ["uf", "sexo", "faixa_etaria"]
 
 _WEIGHT = f"{weight(FINAL_WEIGHT)} AS peso"
+_SAMPLE_ROWS = replace(PEOPLE, name="sample_rows")
+_EVERYONE = Total("est_pessoas", "sum(peso)")
 
 
 def weighted_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population totals and rates by month and state code, from the rows with a usable weight."""
-
-    def weighted(indicator: Indicator) -> Total:
-        return Total(f"est_{indicator.name}", f"sum(IF({indicator.condition}, peso, 0))")
-
-    everyone = Total("est_pessoas", "sum(peso)")
-    rates = [
-        Rate(indicator.rate.name, weighted(indicator), everyone, digits=None)
-        for indicator in (on.SYMPTOMATIC, on.WORKED, on.EMERGENCY_AID)
-    ]
-    measures = [Total("sample_rows", "count(*)"), everyone, weighted(on.SYMPTOMATIC), *rates]
+    rates = [_weighted_rate(each, each.rate.name) for each in on.HEADLINE]
+    measures = [_SAMPLE_ROWS, _EVERYONE, _weighted_count(on.SYMPTOMATIC), *rates]
     survey = Survey(spark, data_dir)
     return survey.summary([PERIOD, "uf"], measures, keep=[_WEIGHT], where="peso IS NOT NULL")
 
 
+def weighting_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the published, unweighted rates lie from weighted ones, by month and region.
+
+    Both rates are over the rows with a usable weight. ``effective_rows`` is Kish's effective
+    sample size: how many equally weighted rows would be as precise.
+    """
+    measures, rows = [_SAMPLE_ROWS, _EVERYONE, Total("squares", "sum(peso * peso)")], []
+    for each in on.HEADLINE:
+        both = [replace(each.rate, digits=None), _weighted_rate(each, f"weighted_{each.name}")]
+        measures += both
+        rows.append([literal(each.name), *(rate.name for rate in both)])
+    return (
+        Survey(spark, data_dir)
+        .summary([PERIOD, "regiao"], measures, keep=[_WEIGHT], where="peso IS NOT NULL")
+        .selectExpr(
+            PERIOD,
+            "regiao",
+            "sample_rows",
+            "try_divide(est_pessoas * est_pessoas, squares) AS effective_rows",
+            stack(["indicador", "pct_unweighted", "pct_weighted"], rows),
+        )
+        .selectExpr("*", "pct_unweighted - pct_weighted AS bias_pp")
+    )
+
+
 def design_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted monthly rates with errors that respect the strata and sampling units."""
     people = Survey(spark, data_dir).people(keep=[_WEIGHT, STRATUM, "upa"])
@@ -79,7 +100,8 @@ def age_standardised_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = [PERIOD, "uf", "nome_uf", "faixa_etaria"]
     bands = survey.summary(keys, [PEOPLE, on.SYMPTOMATIC.count]).where(LISTED_STATE)
     crude = percentage("sum(qtd_sintomaticos)", "sum(total_pessoas)", digits=None)
-    standardised = "try_divide(sum(100 * qtd_sintomaticos / total_pessoas * standard), sum(standard))"
+    band_rate = percentage("qtd_sintomaticos", "total_pessoas", digits=None)
+    standardised = f"try_divide(sum({band_rate} * standard), sum(standard))"
     return (
         bands.join(standard, "faixa_etaria", "left")
         .groupBy(PERIOD, "uf")
@@ -96,7 +118,7 @@ def raked_weights(spark: SparkSession, data_dir: str, sweeps: int = RAKING_SWEEP
     """Weights that bring each month's sample to the population by state, sex and age band."""
     cells = _population_grid(Survey(spark, data_dir), [PEOPLE])
     raked = rake(cells, [PERIOD], POPULATION_CELL, PEOPLE.name, "habitantes", sweeps)
-    return raked.selectExpr(PERIOD, "CAST(uf AS INT) AS uf", "sexo", "faixa_etaria", PEOPLE.name, "weight")
+    return raked.selectExpr(PERIOD, *POPULATION_CELL, PEOPLE.name, "weight")
 
 
 def small_area_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +135,7 @@ def small_area_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     places = PROFILE.describing(["nome_uf", "regiao"])
     cells = describe(grid, places, survey.codebook(places)).selectExpr(
         PERIOD,
-        "CAST(uf AS INT) AS uf",
+        "uf",
         "nome_uf",
         "regiao",
         "sexo",
@@ -141,6 +163,14 @@ def small_area_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _weighted_count(indicator: Indicator) -> Total:
+    return Total(f"est_{indicator.name}", f"sum(IF({indicator.condition}, peso, 0))")
+
+
+def _weighted_rate(indicator: Indicator, name: str) -> Rate:
+    return Rate(name, _weighted_count(indicator), _EVERYONE, digits=None)
+
+
 def _population_grid(survey: Survey, totals: list[Total]) -> DataFrame:
     """The totals for every surveyed month and inhabited population cell, 0 where nobody was asked.
 
@@ -158,7 +188,9 @@ def _population_grid(survey: Survey, totals: list[Total]) -> DataFrame:
         .selectExpr("*", f"explode(months) AS {PERIOD}")
         .selectExpr(
             PERIOD,
-            *POPULATION_CELL,
+            "CAST(uf AS INT) AS uf",
+            "sexo",
+            "faixa_etaria",
             "habitantes",
             *(f"coalesce(by_month[{PERIOD}].{name}, 0) AS {name}" for name in names),
         )

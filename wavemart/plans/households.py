@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from wavemart.functions.codes import all_present, bit_mask, code, holds
 from wavemart.functions.rates import percentage
 from wavemart.functions.sql import literal, over, stack
-from wavemart.health.indicators import EMERGENCY_AID, SYMPTOMATIC, WORKED
+from wavemart.health.indicators import HEADLINE, SYMPTOMATIC
 from wavemart.health.questionnaire import HOUSEHOLD, PERIOD, PERSON, RECORD
 from wavemart.operators.measures import Rate, Total, summarise
-from wavemart.plans.corrections import derived_raw_path
+from wavemart.plans.lake import lake_apart_from
 from wavemart.plans.survey import Survey
 from wavemart.sources.layers import read_table, write_table
 
@@ -52,15 +52,14 @@ def household_symptom_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How persons move into and out of illness, work and aid from one interview month to the next."""
-    followed = [SYMPTOMATIC, WORKED, EMERGENCY_AID]
+    """How persons move into and out of illness, work and aid from one interview to the next."""
     next_month = over(PERSON, [PERIOD])
     moves = (
         Survey(spark, data_dir)
         .people(keep=[RECORD, *PERSON])
         .where(all_present(PERSON))
         .groupBy(*PERSON, PERIOD)
-        .agg(F.expr(f"max_by({bit_mask(each.condition for each in followed)}, {RECORD}) AS states"))
+        .agg(F.expr(f"max_by({bit_mask(each.condition for each in HEADLINE)}, {RECORD}) AS states"))
         .selectExpr(
             f"{PERIOD} AS from_month",
             f"lead({PERIOD}) {next_month} AS to_month",
@@ -73,7 +72,7 @@ def panel_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rows = (
         [literal(each.name), f"getbit(from_states, {bit}) = 1", f"getbit(to_states, {bit}) = 1"]
-        for bit, each in enumerate(followed)
+        for bit, each in enumerate(HEADLINE)
     )
     start = ["indicador", "from_month", "to_month", "from_state"]
     return (
@@ -162,8 +161,9 @@ def household_sample(
     change it. The rows are stored as the raw layer of ``out``, which makes that a data folder.
     """
     survey = Survey(spark, data_dir)
-    raw, path = survey.raw_as_stored(), derived_raw_path(survey, out)
+    raw, path = survey.raw_as_stored(), lake_apart_from(survey, out).raw_path
     lot = f"shiftrightunsigned(xxhash64({seed}L, {', '.join(HOUSEHOLD)}), 11) / {2**53}D"
-    write_table(raw.where(f"{all_present(HOUSEHOLD)} AND {lot} < {literal(float(share))}"), path, PERIOD)
+    drawn = raw.where(f"{all_present(HOUSEHOLD)} AND {lot} < {literal(float(share))}")
+    write_table(drawn, path, PERIOD)
     stored = read_table(spark, path, raw.schema)
     return stored.groupBy(*HOUSEHOLD, PERIOD).agg(F.expr("count(*) AS row_count"))

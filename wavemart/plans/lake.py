@@ -27,6 +27,7 @@ from wavemart.operators.codebook import Codebook
 from wavemart.operators.conform import finish, keep_valid, require_columns, type_variables
 from wavemart.operators.measures import Mart
 from wavemart.operators.ranking import first_rows
+from wavemart.plans.survey import Survey
 from wavemart.session import concurrently
 from wavemart.sources import catalog, files
 from wavemart.sources.exports import export_previews, export_stored
@@ -71,6 +72,8 @@ class AgeCheck:
 
 
 class Lake:
+    """The folder at ``root``, or a new one in the shared folder."""
+
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root) if root else fresh_folder(spark, "lake")
@@ -84,6 +87,11 @@ class Lake:
     def mart_path(self, mart: Mart) -> str:
         return self.path("marts", mart.name)
 
+    def is_folder_of(self, survey: Survey) -> bool:
+        """Whether the survey is read from this lake's own raw layer."""
+        own, theirs = self.raw_path, survey.path("survey_raw")
+        return files.qualified(self.spark, own) == files.qualified(self.spark, theirs)
+
     def raw(self) -> DataFrame:
         return read_layer(self.spark, self.raw_path, RAW_SCHEMA)
 
@@ -170,6 +178,14 @@ class Lake:
         return Published(database)
 
 
+def lake_apart_from(survey: Survey, out: str | None) -> Lake:
+    """A lake for a raw table derived from the survey's own, which it must not replace."""
+    lake = Lake(survey.spark, out)
+    if lake.is_folder_of(survey):
+        raise ValueError("out must differ from the data folder, whose raw layer it would replace")
+    return lake
+
+
 def require_marts(spark: SparkSession, published: Published) -> list[str]:
     """The marts listed in the database. All six must be among them."""
     listed = catalog.list_tables(spark, published.database, MART_PREFIX)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wavemart.functions.sql import literal
 from wavemart.health.indicators import WORKING_SYMPTOMATIC
 from wavemart.health.marts import MARTS
-from wavemart.health.questionnaire import NOVEMBER, PERIOD, PROFILE, RECORD
+from wavemart.health.questionnaire import MAX_MONTHS, NOVEMBER, PERIOD, PROFILE, RECORD
 from wavemart.operators.audit import rows_per_period, table_counts
 from wavemart.operators.bounded import collect_small
 from wavemart.operators.compare import for_periods
@@ -17,13 +17,11 @@ from wavemart.operators.union import union_by_name
 from wavemart.plans.lake import CONFORMED_TABLE, PREVIEW_ROWS, RAW_TABLE, Lake, require_marts
 from wavemart.plans.survey import Survey
 from wavemart.session import concurrently
-from wavemart.sources import catalog, files
+from wavemart.sources import catalog
 from wavemart.sources.layers import stored_partitions
 
 logger = logging.getLogger(__name__)
 
-MAX_MONTHS = 12_000
-
 
 def conform_survey(
     spark: SparkSession, data_dir: str, out: str | None = None, strict: bool = False
@@ -107,8 +105,7 @@ def publish_catalog(
     raw = survey.raw
 
     def store_raw() -> None:
-        source = files.qualified(spark, survey.path("survey_raw"))
-        if source != files.qualified(spark, lake.raw_path):
+        if not lake.is_folder_of(survey):
             lake.store_raw(raw)
 
     def store_conformed_and_marts() -> None:

@@ -1,4 +1,4 @@
-"""One id per person across months, although household numbering shifts and birth dates go missing.
+"""One id per person across months, though household numbering shifts and birth dates go missing.
 
 Within a household and sex, two records are the same person if they share a known birth date, or
 if they share a seat (their number in the household) and one of them lacks a birth date.
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from wavemart.functions.sql import composite_key, literal
 from wavemart.health.questionnaire import BIRTH_DATE, HOUSEHOLD, PERIOD, RECORD, UNKNOWN_BIRTH_YEAR
+from wavemart.operators.bounded import MAX_BROADCAST_BYTES
 from wavemart.operators.components import MAX_LOCAL_EDGES, connected_components
-from wavemart.operators.joins import salted_join
+from wavemart.operators.joins import look_up, salted_join
 from wavemart.plans.survey import Survey
 from wavemart.sources.scratch import materialise
 
@@ -26,33 +27,39 @@ _BIRTH = (
 
 
 def link_panel_persons(
-    spark: SparkSession, data_dir: str, max_local_edges: int = MAX_LOCAL_EDGES
+    spark: SparkSession,
+    data_dir: str,
+    max_local_edges: int = MAX_LOCAL_EDGES,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Each record's ``person_id``, its person's lowest record number, with their records and months."""
-    records = Survey(spark, data_dir).raw.selectExpr(
+    """Each record's person: their lowest record number and their numbers of records and months."""
+    keyed = Survey(spark, data_dir).raw.selectExpr(
         RECORD, PERIOD, f"{_SEAT} AS seat", f"{_BIRTH} AS birth"
     )
+    records = keyed.selectExpr(
+        RECORD, PERIOD, f"coalesce(birth, seat, concat('#', {RECORD})) AS node"
+    ).distinct()
+    placed = look_up(records, _merged_nodes(keyed, max_local_edges), "node", max_broadcast_bytes)
     members = materialise(
-        records.selectExpr(RECORD, PERIOD, f"coalesce(birth, seat, concat('#', {RECORD})) AS node")
-        .distinct()
-        .join(_merged_nodes(records, max_local_edges), "node", "left")
-        .selectExpr(RECORD, PERIOD, "coalesce(person, node) AS person"),
-        "members",
+        placed.selectExpr(RECORD, PERIOD, "coalesce(person, node) AS person"), "members"
     )
     persons = members.groupBy("person").agg(
         F.expr(f"min({RECORD}) AS person_id"),
         F.expr("count(*) AS records"),
         F.expr(f"CAST(size(collect_set({PERIOD})) AS BIGINT) AS months"),
     )
-    linked = salted_join(members.drop(PERIOD), persons, "person")
-    return linked.selectExpr(RECORD, "person_id", "records", "months")
+    return salted_join(members.drop(PERIOD), persons, "person").drop("person")
 
 
-def _merged_nodes(records: DataFrame, max_local_edges: int) -> DataFrame:
-    """For each ``node`` that is tied to another, the seat that stands for their ``person``."""
-    open_seats = records.where("birth IS NULL AND seat IS NOT NULL").select("seat").distinct()
-    dated = records.where("birth IS NOT NULL").select("birth", "seat")
-    ties = materialise(dated.join(open_seats, "seat", "left_semi").distinct(), "ties")
+def _merged_nodes(keyed: DataFrame, max_local_edges: int) -> DataFrame:
+    """For each ``node`` that is tied to another, the seat that stands for their ``person``.
+
+    Nodes are made distinct before they are joined, so a key has at most a row for each date or
+    each seat of one household, however many records share them.
+    """
+    open_seats = keyed.where("birth IS NULL AND seat IS NOT NULL").select("seat").distinct()
+    dated = keyed.where("birth IS NOT NULL").select("birth", "seat").distinct()
+    ties = materialise(dated.join(open_seats, "seat", "left_semi"), "ties")
     homes = ties.groupBy("birth").agg(F.expr("min(seat) AS home"))
     bridges = ties.join(homes, "birth").selectExpr("home AS a", "seat AS b")
     seats = connected_components(bridges, max_local_edges)

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavemart.health.indicators import EMERGENCY_AID, SYMPTOMATIC, WORKED
+from wavemart.health.indicators import HEADLINE, SYMPTOMATIC, WORKED
 from wavemart.health.labels import DEFAULT_CODEBOOK
 from wavemart.health.marts import CELLS, MARTS, MONTHLY
 from wavemart.health.questionnaire import PERIOD, PROFILE, QUESTIONS
@@ -51,6 +51,7 @@ def run(
     codebook: Codebook = DEFAULT_CODEBOOK,
     database: str | None = None,
     on_missing: str = "skip",
+    strict: bool = False,
 ) -> DataFrame:
     """Take the listed files through all layers, previews and the catalog; return the digest.
 
@@ -58,7 +59,7 @@ def run(
     """
     lake = Lake(spark, out)
     load_raw(lake, waves, on_missing)
-    conform_months(lake, codebook)
+    conform_months(lake, codebook, strict=strict)
     concurrently(spark, [partial(refresh_marts, lake), partial(refresh_previews, lake, codebook)])
     lake.register(database)
     return monthly_digest(lake)
@@ -81,7 +82,7 @@ def apply_deliveries(
     arrived = delivered(lake.spark, waves)
     for wave in arrived:
         _load_wave(lake, wave)
-        _conform_month(lake, codebook, wave.period)
+        conform_months(lake, codebook, [wave.period])
     refresh_marts(lake)
     return arrived
 
@@ -108,10 +109,16 @@ def load_raw(lake: Lake, waves: Iterable[Wave], on_missing: str = "skip") -> Non
 
 
 def conform_months(
-    lake: Lake, codebook: Codebook = DEFAULT_CODEBOOK, periods: Sequence[str] | None = None
+    lake: Lake,
+    codebook: Codebook = DEFAULT_CODEBOOK,
+    periods: Sequence[str] | None = None,
+    strict: bool = False,
 ) -> None:
-    """Stage 2: conform the stored raw months, or the given ones, that are not conformed yet."""
-    _each_month(lake, partial(_conform_month, lake, codebook), periods)
+    """Stage 2: conform the stored raw months, or the given ones, whose file or labels changed.
+
+    A malformed code becomes null, or stops its month if ``strict``.
+    """
+    _each_month(lake, partial(_conform_month, lake, codebook, strict), periods)
 
 
 def refresh_marts(lake: Lake) -> None:
@@ -119,6 +126,7 @@ def refresh_marts(lake: Lake) -> None:
 
     A month's people are scanned once per delivery, however often the marts are rebuilt.
     """
+    # Layers without a single month must still be readable.
     for layer in (lake.raw_path, lake.conformed_path, lake.cells_path):
         files.make_folder(lake.spark, layer)
     sources = _each_month(lake, partial(_count_month, lake))
@@ -166,7 +174,7 @@ def monthly_digest(lake: Lake) -> DataFrame:
             "linhas_brutas",
             "linhas_brutas - total_pessoas AS rejeitadas",
             "total_pessoas",
-            *(indicator.rate.name for indicator in (SYMPTOMATIC, WORKED, EMERGENCY_AID)),
+            *(indicator.rate.name for indicator in HEADLINE),
         )
         .orderBy(PERIOD)
     )
@@ -194,28 +202,28 @@ def _load_wave(lake: Lake, wave: Wave) -> None:
         logger.info("%s already holds file %s", wave.period, stored["file_id"])
         return
     rows = raw_rows(lake.spark, wave, PERIOD, QUESTIONS)
-    _replace_month(lake, lake.raw_path, wave.period, rows, lambda: receipt)
+    write_partition(rows, lake.raw_path, PERIOD, wave.period)
+    _mark_finished(lake, lake.raw_path, wave.period, receipt)
     logger.info("Loaded file %s into %s", wave.file_id, wave.period)
 
 
-def _conform_month(lake: Lake, codebook: Codebook, period: str) -> None:
-    source = _raw_version(lake, period)
-    if (_receipt(lake, lake.conformed_path, period) or {}).get("source") == source:
+def _conform_month(lake: Lake, codebook: Codebook, strict: bool, period: str) -> None:
+    source = {"version": _raw_version(lake, period), "labels": codebook.fingerprint}
+    if source.items() <= (_receipt(lake, lake.conformed_path, period) or {}).items():
         return
-    check = AgeCheck(read_partition(lake.spark, lake.raw_path, RAW_SCHEMA, PERIOD, period))
-    rows = finish(check.valid, PROFILE, codebook)
-    _replace_month(
-        lake, lake.conformed_path, period, rows, lambda: {"source": source, **check.counts()}
-    )
+    check = AgeCheck(read_partition(lake.spark, lake.raw_path, RAW_SCHEMA, PERIOD, period), strict)
+    write_partition(finish(check.valid, PROFILE, codebook), lake.conformed_path, PERIOD, period)
     counts = check.counts()
-    logger.info("%s: %d rows conformed, %d rejected", period, counts["accepted"], counts["rejected"])
+    _mark_finished(lake, lake.conformed_path, period, source | counts)
+    logger.info("%s: %d rows accepted, %d rejected", period, counts["accepted"], counts["rejected"])
 
 
 def _count_month(lake: Lake, period: str) -> dict:
     source = _conformed_receipt(lake, period)
     if _receipt(lake, lake.cells_path, period) != source:
         people = read_partition(lake.spark, lake.conformed_path, PROFILE.schema, PERIOD, period)
-        _replace_month(lake, lake.cells_path, period, CELLS.build(people), lambda: source)
+        write_partition(CELLS.build(people), lake.cells_path, PERIOD, period)
+        _mark_finished(lake, lake.cells_path, period, source)
     return source
 
 
@@ -228,7 +236,7 @@ def _raw_version(lake: Lake, period: str) -> str:
 
 def _conformed_receipt(lake: Lake, period: str) -> dict:
     receipt = _receipt(lake, lake.conformed_path, period)
-    if receipt is None or receipt["source"] != _raw_version(lake, period):
+    if receipt is None or receipt["version"] != _raw_version(lake, period):
         raise UnfinishedMonthError(f"{period} has not been conformed since it was loaded")
     return receipt
 
@@ -237,11 +245,8 @@ def _receipt(lake: Lake, layer: str, period: str) -> dict | None:
     return files.read_receipt(lake.spark, partition_folder(layer, PERIOD, period))
 
 
-def _replace_month(
-    lake: Lake, layer: str, period: str, rows: DataFrame, receipt: Callable[[], dict]
-) -> None:
-    write_partition(rows, layer, PERIOD, period)
-    files.write_receipt(lake.spark, partition_folder(layer, PERIOD, period), receipt())
+def _mark_finished(lake: Lake, layer: str, period: str, receipt: dict) -> None:
+    files.write_receipt(lake.spark, partition_folder(layer, PERIOD, period), receipt)
 
 
 def _each_month(lake: Lake, step: Callable, periods: Sequence[str] | None = None) -> dict:

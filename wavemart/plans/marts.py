@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from wavemart.functions.sql import literal
 from wavemart.health import marts
-from wavemart.health.indicators import EMERGENCY_AID, SYMPTOMATIC, WORKED
-from wavemart.health.questionnaire import PERIOD
+from wavemart.health.indicators import HEADLINE, SYMPTOMATIC
+from wavemart.health.questionnaire import MAX_MONTHS, PERIOD
 from wavemart.operators.bounded import collect_small
 from wavemart.operators.measures import PEOPLE, Mart, Total
 from wavemart.operators.union import union_by_name
 from wavemart.plans.lake import Lake
-from wavemart.plans.layers import MAX_MONTHS
 from wavemart.plans.survey import Survey
 from wavemart.sources.scratch import materialise
 
@@ -107,7 +106,7 @@ def _check_and_log(reconciliation: DataFrame) -> None:
 
 
 def _log_digest(monthly: DataFrame) -> None:
-    rates = [indicator.rate.name for indicator in (SYMPTOMATIC, WORKED, EMERGENCY_AID)]
+    rates = [indicator.rate.name for indicator in HEADLINE]
     digest = monthly.selectExpr(*marts.MONTH, PEOPLE.name, *rates)
     for month in sorted(collect_small(digest, MAX_MONTHS, "months")):
         logger.info("%s %s: %d people, %.2f%% symptomatic, %.2f%% worked, %.2f%% on aid", *month)

@@ -58,7 +58,9 @@ def care_seeking_model(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     ill = Survey(spark, data_dir).people().where(on.SYMPTOMATIC.condition)
     rows = ill.selectExpr(
-        _AGE, f"{bit_mask(traits.values())} AS traits", f"{holds(on.SOUGHT_CARE.condition)} AS sought"
+        _AGE,
+        f"{bit_mask(traits.values())} AS traits",
+        f"{holds(on.SOUGHT_CARE.condition)} AS sought",
     )
     features = {"idade": _AGE_FEATURES["idade"], **_bits("traits", traits)}
     model = fit_logistic(rows, features, "sought", penalty=CARE_PENALTY)
@@ -152,7 +154,10 @@ def impute_earnings(
     training = earlier.where("reported IS NOT NULL").selectExpr("*", "ln(reported) AS log_earnings")
     model = fit_linear(training.drop("reported"), features, "log_earnings")
     filled = current.selectExpr(
-        RECORD, "reported", "reported IS NULL AS imputed", f"exp({model.score(features)}) AS predicted"
+        RECORD,
+        "reported",
+        "reported IS NULL AS imputed",
+        f"exp({model.score(features)}) AS predicted",
     ).selectExpr("*", "coalesce(CAST(reported AS DOUBLE), predicted) AS earnings")
 
     path = Lake(spark, out).path(EARNINGS_TABLE)

@@ -81,7 +81,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each code of each labelled question occurs per month; unlisted ones lack a label."""
+    """How often each code of each labelled question occurs per month, listed or not."""
     survey = Survey(spark, data_dir)
     labelled = {
         each.variable: each.column

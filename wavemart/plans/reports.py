@@ -184,8 +184,7 @@ def monthly_kpis(spark: SparkSession, source: Source) -> DataFrame:
 
 def run_digest(spark: SparkSession, source: Source) -> DataFrame:
     """The closing lines of a run: people and three headline rates, by month name in month order."""
-    rates = _rates(on.SYMPTOMATIC, on.WORKED, on.EMERGENCY_AID)
-    return _by_month(spark, source, [PEOPLE, *rates]).drop(PERIOD)
+    return _by_month(spark, source, [PEOPLE, *_rates(*on.HEADLINE)]).drop(PERIOD)
 
 
 def state_symptom_ranking(spark: SparkSession, source: Source, period: str = NOVEMBER) -> DataFrame:
@@ -222,7 +221,7 @@ def vulnerable_states(
 def state_aid_growth(
     spark: SparkSession, source: Source, first: str = SEPTEMBER, last: str = NOVEMBER
 ) -> DataFrame:
-    """Each listed state's emergency-aid rate in two months (``pct_set``, ``pct_nov``), by growth."""
+    """Each listed state's aid rate in two months (``pct_set``, ``pct_nov``), by largest growth."""
     states = _compare(spark, source, STATE, on.EMERGENCY_AID, {"pct_set": first, "pct_nov": last})
     return rank_by(states.where(LISTED_STATE), "delta_pp", ["uf"])
 

@@ -16,7 +16,8 @@ WITH RECURSIVE base AS (
     FROM (SELECT *, unnest(present) AS next FROM sets)
     WHERE next > coalesce(members[-1], '')
 )
-SELECT array_to_string(members, '+') AS symptoms, len(members)::INTEGER AS size, qtd, qtd_internados,
+SELECT array_to_string(members, '+') AS symptoms, len(members)::INTEGER AS size,
+       qtd, qtd_internados,
        (20000 * qtd + everyone) // (2 * everyone) / 100 AS pct_base,
        (20000 * qtd_internados + qtd) // (2 * qtd) / 100 AS pct_internados
 FROM (SELECT members, count(*) AS qtd, count(*) FILTER (b006 = 1) AS qtd_internados,

@@ -1,5 +1,6 @@
 """The monthly report pack: every standing report, answered from the registered marts and saved."""
 
+import re
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -55,6 +56,9 @@ def save_reports(
     each report's place in the pack, its name, its columns and the rows found in its saved file.
     """
     spark = lake.spark
+    for name in own_sql or ():
+        if not re.fullmatch(r"[\w-]+", name):
+            raise ValueError(f"A report's name becomes a folder, so it cannot be {name!r}")
     require_marts(spark, published)
     pack = {report.__name__: partial(report, spark, published) for report in REPORT_PACK}
     if own_sql:

@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 from wavemart.functions.codes import holds
 from wavemart.health.indicators import HOSPITALISED, SOUGHT_CARE, SYMPTOMATIC
 from wavemart.health.questionnaire import PERIOD, PROFILE, RECORD, REGION
+from wavemart.health.tables import IS_DELETE
 from wavemart.operators.codebook import Codebook
 from wavemart.operators.conform import describe, keep_valid, type_variables
 from wavemart.operators.measures import PEOPLE, Indicator, Total, roll_up, summarise
-from wavemart.plans.corrections import IS_DELETE
 from wavemart.plans.lake import Lake
 from wavemart.plans.survey import Survey
 from wavemart.sources import files
@@ -44,7 +44,7 @@ def stream_regional_indicators(
     out: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Count the raw records that arrived since the last run; return the table by month and region."""
+    """Count the raw records that arrived since the last run; return the regional table."""
     survey, lake = Survey(spark, data_dir), Lake(spark, out)
     raw = stream_table(survey, "survey_raw", files_per_batch)
     start_regional_indicators(raw, survey.codebook([REGION]), lake).awaitTermination()
@@ -101,8 +101,9 @@ def start_update_windows(
         f"CAST(({made} - pmod({made}, {day})) DIV {day} AS INT) AS day",
         f"{received} - {made} > {LATE_AFTER_HOURS * _MICROS_PER_HOUR} AS late",
     ]
-    events = type_variables(updates.where(f"NOT ({IS_DELETE})"), PROFILE, ["update_id", *times])
-    events = events.selectExpr("update_id", "day", "uf", "late", f"{holds(SYMPTOMATIC.condition)} AS ill")
+    events = type_variables(updates.where(f"NOT {IS_DELETE}"), PROFILE, ["update_id", *times])
+    ill = f"{holds(SYMPTOMATIC.condition)} AS ill"
+    events = events.selectExpr("update_id", "day", "uf", "late", ill)
     counts = [
         Total("updates", "count(*)"),
         Total(SYMPTOMATIC.count.name, "count_if(ill)"),

@@ -55,7 +55,8 @@ def start_wave_ingest(
     for table in (ACCEPTED, REJECTIONS):
         files.make_folder(lake.spark, lake.path(table))
     arrived = [wave for wave in waves if wave.header is not None]
-    typed = type_variables(parse_lines(lines, arrived, PERIOD, list(VARIABLES)), PROFILE, ["file_id"])
+    records = parse_lines(lines, arrived, PERIOD, list(VARIABLES))
+    typed = type_variables(records, PROFILE, ["file_id"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -81,7 +82,9 @@ def ingest_counts(lake: Lake) -> DataFrame:
     """Each file's records, split into rejected and accepted, and the symptomatic among those."""
     parts = [
         read_table(lake.spark, lake.path(REJECTIONS), REJECTIONS_SCHEMA),
-        accepted_records(lake).selectExpr(*_FILE, "1 AS accepted", f"{SYMPTOMATIC.condition} AS ill"),
+        accepted_records(lake).selectExpr(
+            *_FILE, "1 AS accepted", f"{SYMPTOMATIC.condition} AS ill"
+        ),
     ]
     return (
         union_by_name(parts)

@@ -7,9 +7,9 @@ from wavemart.functions.codes import holds
 from wavemart.functions.sql import is_in
 from wavemart.health.indicators import SYMPTOMATIC
 from wavemart.health.questionnaire import PERIOD, PROFILE, RECORD
+from wavemart.health.tables import IS_DELETE, UPDATE_ORDER
 from wavemart.operators.conform import type_variables
 from wavemart.operators.versions import latest
-from wavemart.plans.corrections import IS_DELETE, UPDATE_ORDER
 from wavemart.plans.lake import Lake
 from wavemart.plans.survey import Survey
 from wavemart.sources import files
@@ -27,6 +27,7 @@ VERSION_SCHEMA = (
     f"{RECORD} bigint, update_id bigint, revised_at timestamp, {PERIOD} string, deleted boolean, "
     "idade int, sintomatico boolean"
 )
+_HISTORY_SCHEMA = f"{VERSION_SCHEMA}, batch_id bigint, bucket int"
 
 # Records are stored in buckets of neighbouring numbers. Corrections mostly concern records that
 # were loaded together, so a batch touches few buckets, and there are never more than this many.
@@ -47,7 +48,9 @@ def stream_latest_updates(
     return current_versions(lake)
 
 
-def start_latest_updates(updates: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+def start_latest_updates(
+    updates: DataFrame, lake: Lake, every: str | None = None
+) -> StreamingQuery:
     """Upsert each batch into the table of current versions. A withdrawal stays as a version.
 
     The batch is first added to the update history. The buckets it touches are then replaced by
@@ -72,7 +75,7 @@ def start_latest_updates(updates: DataFrame, lake: Lake, every: str | None = Non
         touched = [int(bucket) for bucket in stored_partitions(lake.spark, folder, "bucket")]
         if not touched:
             return
-        history = read_table(lake.spark, history_path, f"{VERSION_SCHEMA}, batch_id bigint, bucket int")
+        history = read_table(lake.spark, history_path, _HISTORY_SCHEMA)
         distinct = history.where(is_in("bucket", touched)).drop("batch_id").distinct()
         current = latest(distinct, RECORD, UPDATE_ORDER, "count(*) AS versions")
         write_layer(current.hint("rebalance", "bucket"), lake.path(CURRENT_TABLE), "bucket")
