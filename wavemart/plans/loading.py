@@ -199,12 +199,12 @@ def _load_wave(lake: Lake, wave: Wave) -> None:
     receipt = {"file_id": wave.file_id, "version": wave.version(lake.spark)}
     stored = _receipt(lake, lake.raw_path, wave.period)
     if stored and (stored == receipt or stored["file_id"] > wave.file_id):
-        logger.info("%s already holds file %s", wave.period, stored["file_id"])
+        logger.info("Skipped %s: the month holds it or a later delivery", wave)
         return
     rows = raw_rows(lake.spark, wave, PERIOD, QUESTIONS)
     write_partition(rows, lake.raw_path, PERIOD, wave.period)
     _mark_finished(lake, lake.raw_path, wave.period, receipt)
-    logger.info("Loaded file %s into %s", wave.file_id, wave.period)
+    logger.info("Loaded %s", wave)
 
 
 def _conform_month(lake: Lake, codebook: Codebook, strict: bool, period: str) -> None:

@@ -60,6 +60,9 @@ class CsvWave:
     file_id: int = 0
     separator: str = ","
 
+    def __str__(self) -> str:
+        return f"{self.path} for {self.period}"
+
     def version(self, spark: SparkSession) -> str | None:
         found = files.status(spark, self.path)
         return found and f"{self.file_id}:{self.path}:{found.size}:{found.modified}"
@@ -78,6 +81,9 @@ class LandedWave:
     header: str | None
     lines: DataFrame
 
+    def __str__(self) -> str:
+        return f"file {self.file_id} for {self.period}"
+
     @property
     def columns(self) -> list[str]:
         return header_names(self.header)
@@ -144,9 +150,9 @@ def delivered(spark: SparkSession, waves: Iterable[Wave], on_missing: str = "ski
         if wave.version(spark) is not None:
             arrived.append(wave)
         elif on_missing == "fail":
-            raise FileNotFoundError(f"File {wave.file_id} of {wave.period} is missing")
+            raise FileNotFoundError(f"{wave} is missing")
         else:
-            logger.warning("File %s of %s is missing and was skipped", wave.file_id, wave.period)
+            logger.warning("%s is missing and was skipped", wave)
     return arrived
 
 
