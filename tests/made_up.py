@@ -19,6 +19,7 @@ from wavemart.health.questionnaire import (
 )
 
 MONTHS = ("202006", "202007", "202009", "202010", "202011")
+ODD_MONTHS = ("", "0202011", "2020/11 %2F*", "março")
 DIRT = (None, "", " ", "x", "1.0", "1,0", "１", "\t1", " 1", "01 ", "+1", "-1", "7", "99999999999")
 _OTHER_ANSWERS = (
     *("b007", "f001", "c013", "e0021", "e0022", "e0023", "e0024"),
@@ -93,6 +94,10 @@ def _raw(chance):
         for number, row in enumerate(rows[:200])
     ]
     rows.append({"record_no": 2**41, "ano_mes": "202012", "a002": "unknown"})
+    rows += [
+        row | {"record_no": 2**42 + number, "ano_mes": ODD_MONTHS[number % len(ODD_MONTHS)]}
+        for number, row in enumerate(rows[:40])
+    ]
     rows += chance.sample(rows, 60) + [rows[5]] * 300
     chance.shuffle(rows)
     return rows
@@ -116,7 +121,7 @@ def _updates(chance, raw):
                 "op": operation,
                 "revised_at": made,
                 "received_at": made + delay,
-                "ano_mes": chance.choice([*MONTHS, "202101"]),
+                "ano_mes": chance.choice([*MONTHS, "202101", ""]),
                 **{name: fields[name] for name in kept},
             }
         )
@@ -139,6 +144,8 @@ def _deliveries(chance):
         (7, "202008", [name for name in usual if name != "b011"], october[:20]),
         (8, "202007", usual, october[:5]),
         (9, "202007", usual, []),
+        (11, "", usual, october[20:30]),
+        (12, "2020/11 %2F*", usual, october[30:40]),
     ]
     listed = [
         {"file_id": 5, "ano_mes": "202012", "file_name": "never.csv", "header": None},

@@ -120,11 +120,11 @@ def assert_same_rows(actual, expected, in_order=False):
 
 
 def read_export(folder):
-    """The rows, header first, of an export that is one CSV file with a byte-order mark."""
+    """The rows, header first, of an export: one CSV file with a byte-order mark. Null is None."""
     (path,) = Path(folder).glob("*.csv")
     assert path.read_bytes().startswith(BYTE_ORDER_MARK)
     with path.open(encoding="utf-8-sig", newline="") as file:
-        return list(csv.reader(file))
+        return list(csv.reader(file, quoting=csv.QUOTE_NOTNULL))
 
 
 def data_files(folder):

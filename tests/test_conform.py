@@ -4,6 +4,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tests.made_up import MONTHS
 from tests.support import assert_same_rows, read_export, record, valid_rows
 from wavemart.health.labels import DEFAULT_CODEBOOK
 from wavemart.health.questionnaire import PROFILE
@@ -80,8 +81,8 @@ def test_the_layer_is_stored_by_month_with_previews_and_reruns_cleanly(spark, me
 
     rejected = pq.read_metadata(Path(messy, "survey_raw.parquet")).num_rows - len(valid)
     assert f"Rejected {rejected} rows" in caplog.text
-    assert f"{len(valid)} rows, 5 months, 42 columns" in caplog.text
-    for month in {row["ano_mes"] for row in valid}:
+    assert f"{len(valid)} rows, 9 months, 42 columns" in caplog.text
+    for month in MONTHS:
         partition = Path(out, "survey_conformed.parquet", f"ano_mes={month}")
         assert list(partition.glob("*.snappy.parquet"))
         header, *rows = read_export(Path(out, "previews", "sot_survey", f"mes={month}"))

@@ -41,9 +41,14 @@ def test_copies_in_different_files_are_kept_once(spark, tmp_path, out):
     assert Survey(spark, out).raw.count() == 1
 
 
-def test_a_derived_table_never_replaces_its_source(spark, messy):
-    with pytest.raises(ValueError, match="must differ"):
-        corrections.deduplicate_interviews(spark, messy, messy)
+def test_a_derived_raw_table_replaces_only_its_own_earlier_output(spark, folder_of, out):
+    folder = folder_of(survey_raw=[record(1)])
+    for _ in range(2):
+        corrections.deduplicate_interviews(spark, folder, out)
+    assert Survey(spark, out).raw.count() == 1
+    for source, target in [(folder, folder), (out, out), (out, folder)]:
+        with pytest.raises(FileExistsError, match="would replace the raw layer"):
+            corrections.deduplicate_interviews(spark, source, target)
 
 
 def test_updates_may_come_in_any_batches_and_again(spark, messy, out, tmp_path):

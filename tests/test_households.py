@@ -4,9 +4,12 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import as_code, read_rows, record, tuples, write_folder
+from wavemart.health.questionnaire import PERSON
 from wavemart.operators.bounded import local_table
 from wavemart.operators.components import connected_components
 from wavemart.operators.joins import salted_join
@@ -105,6 +108,20 @@ def test_distinct_estimates_are_within_five_percent(spark, request, data):
         assert row.households == pytest.approx(len({each[:2] for each in seen}), rel=0.05, abs=2)
 
 
+def test_distinct_estimates_do_not_depend_on_order_or_repeats(spark, tables, tmp_path):
+    source = tables / "sf0.1"
+    keys = pq.read_table(source / "survey_raw.parquet", columns=["uf", *PERSON])
+    (tmp_path / "survey_raw.parquet").mkdir()
+    for part in range(3):
+        shuffled = keys.take(np.random.default_rng(part).permutation(len(keys)))
+        pq.write_table(shuffled, tmp_path / "survey_raw.parquet" / f"{part}.parquet")
+    once, thrice = (
+        households.approx_distinct_respondents(spark, str(folder)).drop("row_count")
+        for folder in (source, tmp_path)
+    )
+    assert set(tuples(once)) == set(tuples(thrice))
+
+
 def test_the_sample_is_a_tenth_of_whole_households_and_survives_a_new_month(
     spark, sample, out, tmp_path
 ):

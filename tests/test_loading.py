@@ -4,14 +4,14 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, data_files, read_export, tuples
+from tests.support import assert_same_rows, data_files, read_export, record, tuples
 from wavemart import cli
 from wavemart.health.marts import MARTS, MONTHLY
 from wavemart.health.questionnaire import QUESTIONS
 from wavemart.operators.codebook import InlineCodebook
-from wavemart.plans import households, loading, reports
+from wavemart.plans import households, layers, loading, reports
 from wavemart.plans.lake import Lake
-from wavemart.sources import files
+from wavemart.sources import catalog, files
 from wavemart.sources.waves import CsvWave, NoWavesError
 
 # Made-up files. November has a mark and another column order; one age a month is invalid.
@@ -43,8 +43,8 @@ def waves(tmp_path):
 
 
 def month_files(lake, period):
-    layers = (lake.raw_path, lake.conformed_path, lake.cells_path)
-    return {path for layer in layers for path in data_files(Path(layer, f"ano_mes={period}"))}
+    stored = (lake.raw_path, lake.conformed_path, lake.cells_path)
+    return {path for layer in stored for path in data_files(Path(layer, f"ano_mes={period}"))}
 
 
 def test_one_run_fills_every_layer_and_a_second_touches_nothing(spark, waves, out):
@@ -60,7 +60,7 @@ def test_one_run_fills_every_layer_and_a_second_touches_nothing(spark, waves, ou
     assert all(len(read_export(Path(out, "exports", mart.name))) > 3 for mart in MARTS)
     header, *rows = read_export(Path(out, "previews", "sor_survey", "mes=202011"))
     assert header == ["ano_mes", *QUESTIONS]
-    assert [row[header.index("a002")] for row in rows] == ["030", "070", "5", ""]
+    assert [row[header.index("a002")] for row in rows] == ["030", "070", "5", None]
     assert len(read_export(Path(out, "previews", "sot_survey", "mes=202011"))) == 4
 
     before = data_files(out)
@@ -146,6 +146,13 @@ def test_files_applied_one_by_one_equal_a_fresh_load_of_those_in_force(spark, wa
         assert_same_rows(stepwise.mart(mart), fresh.mart(mart))
 
 
+def test_files_can_follow_a_raw_table_that_was_published_whole(spark, waves, folder_of, out):
+    layers.publish_catalog(spark, folder_of(survey_raw=[record(1, "202007")]), out)
+    catalog.use_database(spark, "default")
+    digest = loading.run(spark, waves(2), out).select("ano_mes", "total_pessoas")
+    assert tuples(digest) == [("202007", 1), ("202010", 1)]
+
+
 def test_new_labels_reach_the_stored_layers_and_marts(spark, waves, out):
     lake = Lake(spark, out)
     loading.apply_deliveries(lake, waves(2))

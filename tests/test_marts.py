@@ -43,7 +43,8 @@ def test_each_export_is_the_whole_mart_in_order(built, job):
     assert header == stored.columns
     read_as = [{"string": str, "double": float}.get(kind, int) for _, kind in stored.dtypes]
     parsed = [
-        tuple(read(text) if text else None for read, text in zip(read_as, row)) for row in rows
+        tuple(None if text is None else read(text) for read, text in zip(read_as, row))
+        for row in rows
     ]
     assert parsed == tuples(stored)
     assert not list(Path(built.mart_path(mart)).glob("*=*"))

@@ -5,6 +5,8 @@ import re
 
 import pytest
 
+from tests.support import assert_same_rows, data_files, duck
+from wavemart.definitions import definition
 from wavemart.health.labels import DEFAULT_CODEBOOK
 from wavemart.health.questionnaire import PROFILE, VARIABLES
 from wavemart.jobs import all_jobs
@@ -56,9 +58,12 @@ def test_reports_read_only_their_columns_and_push_their_month_down(spark, sample
 
 def test_the_extract_reads_one_partition_of_a_stored_layer(spark, messy, out):
     layers.conform_survey(spark, messy, out)
+    for path in data_files(f"{out}/survey_conformed.parquet"):
+        if path.parent.name != "ano_mes=202011":
+            path.write_text("made-up garbage, to show that this month is never opened")
     extract = layers.working_symptomatic_extract(spark, "no-such-folder", out)
-    assert re.search(r"PartitionFilters: .*ano_mes#\d+ = 202011", plan_of(extract))
-    assert extract.count() > 0
+    assert re.search(r"PartitionFilters: .*ano_mes.* = 202011", plan_of(extract))
+    assert_same_rows(extract, duck(messy, definition("working_symptomatic_extract")))
 
 
 def test_previews_cut_each_month_before_the_shuffle_and_bound_the_scan(spark, sample):

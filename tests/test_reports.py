@@ -43,7 +43,7 @@ def test_the_catalog_holds_eight_external_tables_and_registering_again_changes_n
     tables = spark.catalog.listTables("health")
     assert len(tables) == 8 and {table.tableType for table in tables} == {"EXTERNAL"}
     assert spark.table("health.sot_survey").count() == before > 0
-    assert spark.sql("SHOW PARTITIONS health.sor_survey").count() == 6
+    assert spark.sql("SHOW PARTITIONS health.sor_survey").count() == 10
     assert dict(spark.table("health.sor_survey").dtypes)["ano_mes"] == "string"
 
 

@@ -15,6 +15,7 @@ from wavemart.operators.conform import conform
 from wavemart.operators.union import union_by_name
 from wavemart.plans.lake import Lake
 from wavemart.plans.survey import Survey
+from wavemart.sources.layers import write_partition
 from wavemart.sources.waves import raw_rows
 from wavemart.streaming import indicators, ingest, runner, updates
 
@@ -71,6 +72,23 @@ def test_batches_restarts_and_a_crash_do_not_change_the_result(
     assert all(spark.conf.get(key, None) is None for key in runner.STATE_SETTINGS)
 
 
+def test_versions_lost_in_the_middle_of_a_write_come_back(spark, messy, tmp_path, out, monkeypatch):
+    folder, deliver = feed(messy, "survey_updates", tmp_path / "feed")
+    deliver(0)
+    updates.stream_latest_updates(spark, folder, out)
+
+    def empty_a_bucket_then_crash(rows, path, column):
+        write_partition(rows.limit(0), path, column, "0")
+        raise RuntimeError("made-up crash between removing a bucket and moving the new one in")
+
+    deliver(1)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        patch.setattr(updates, "write_layer", empty_a_bucket_then_crash)
+        updates.stream_latest_updates(spark, folder, out)
+    found = updates.stream_latest_updates(spark, folder, out)
+    assert_same_rows(found, duck(folder, definition("stream_latest_updates")))
+
+
 def test_streamed_records_are_those_that_the_batch_path_conforms(spark, messy, out):
     ingest.stream_wave_ingest(spark, messy, out)
     survey = Survey(spark, messy)
@@ -95,5 +113,7 @@ def test_a_stream_can_keep_running(spark, messy, tmp_path, out):
         query.processAllAvailable()
     finally:
         query.stop()
+    first_batch = Path(out, "checkpoints", indicators.REGIONAL_TABLE, "offsets", "0")
+    assert "RocksDB" in first_batch.read_text()
     stored = spark.read.parquet(lake.path(indicators.REGIONAL_TABLE))
     assert_same_rows(stored, duck(messy, definition("stream_regional_indicators")))

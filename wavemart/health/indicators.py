@@ -5,8 +5,10 @@ from wavemart.operators.measures import Indicator, Mean, Rate, levels
 
 _SYMPTOM_NAMES = ("febre", "tosse", "dor_garganta", "dificuldade_respirar", "perda_cheiro_sabor")
 
-SYMPTOMS = [Indicator(name, f"sintoma_{name} = 1") for name in _SYMPTOM_NAMES]
-FEVER, COUGH, SORE_THROAT, HARD_BREATHING, LOST_SMELL = SYMPTOMS
+FEVER, COUGH, SORE_THROAT, HARD_BREATHING, LOST_SMELL = (
+    Indicator(name, f"sintoma_{name} = 1") for name in _SYMPTOM_NAMES
+)
+SYMPTOMS = (FEVER, COUGH, SORE_THROAT, HARD_BREATHING, LOST_SMELL)
 SYMPTOMATIC = Indicator("sintomaticos", any_of(f"sintoma_{name}" for name in _SYMPTOM_NAMES))
 
 SOUGHT_CARE = Indicator("procurou_saude", "procurou_estabelecimento_saude = 1")

@@ -16,7 +16,7 @@ from wavemart.operators.compare import for_periods
 from wavemart.operators.conform import keep_valid, type_variables
 from wavemart.operators.union import union_by_name
 from wavemart.operators.versions import keep_latest, latest, latest_records
-from wavemart.plans.lake import Lake, lake_apart_from
+from wavemart.plans.lake import Lake, derived_raw_path
 from wavemart.plans.survey import Survey
 from wavemart.sources import files
 from wavemart.sources.layers import (
@@ -50,7 +50,7 @@ def deduplicate_interviews(
     The kept records are stored as the raw layer of ``out``, which makes that a data folder.
     """
     survey = Survey(spark, data_dir)
-    raw, path = survey.raw_as_stored(), lake_apart_from(survey, out).raw_path
+    raw, path = survey.raw_as_stored(), derived_raw_path(survey, out, "deduplicate_interviews")
     keys = [PERIOD, *PERSON]
     identity = {key: key for key in keys}
     identity["unmatched"] = f"IF({all_present(keys)}, NULL, {RECORD})"
@@ -111,7 +111,7 @@ class RecordStore:
         self.applied_path = lake.path("applied_updates")
 
     def read(self) -> DataFrame:
-        return read_layer(self.spark, self.path, self.SCHEMA)
+        return read_layer(self.spark, self.path, self.SCHEMA, PERIOD)
 
     def initialise(self, raw: DataFrame) -> None:
         """Store each raw record once, unless the store has been filled before."""

@@ -13,9 +13,9 @@ from wavemart.functions.sql import literal, over, stack
 from wavemart.health.indicators import HEADLINE, SYMPTOMATIC
 from wavemart.health.questionnaire import HOUSEHOLD, PERIOD, PERSON, RECORD
 from wavemart.operators.measures import Rate, Total, summarise
-from wavemart.plans.lake import lake_apart_from
+from wavemart.plans.lake import derived_raw_path
 from wavemart.plans.survey import Survey
-from wavemart.sources.layers import read_table, write_table
+from wavemart.sources.layers import read_layer, write_table
 
 LARGEST_SIZE_CLASS = 6
 
@@ -141,13 +141,13 @@ def approx_distinct_respondents(spark: SparkSession, data_dir: str) -> DataFrame
         "FALSE AS is_total",
         "uf",
         "row_count",
-        *(f"hll_sketch_estimate({name}) AS {name}" for name in counted),
+        *(f"{_estimate(name)} AS {name}" for name in counted),
     )
     overall = states.selectExpr(
         "TRUE AS is_total",
         "CAST(NULL AS INT) AS uf",
         "coalesce(sum(row_count), 0) AS row_count",
-        *(f"hll_sketch_estimate(hll_union_agg({name})) AS {name}" for name in counted),
+        *(f"{_estimate(f'hll_union_agg({name})')} AS {name}" for name in counted),
     )
     return each_state.unionByName(overall)
 
@@ -161,9 +161,15 @@ def household_sample(
     change it. The rows are stored as the raw layer of ``out``, which makes that a data folder.
     """
     survey = Survey(spark, data_dir)
-    raw, path = survey.raw_as_stored(), lake_apart_from(survey, out).raw_path
+    raw, path = survey.raw_as_stored(), derived_raw_path(survey, out, "household_sample")
     lot = f"shiftrightunsigned(xxhash64({seed}L, {', '.join(HOUSEHOLD)}), 11) / {2**53}D"
     drawn = raw.where(f"{all_present(HOUSEHOLD)} AND {lot} < {literal(float(share))}")
     write_table(drawn, path, PERIOD)
-    stored = read_table(spark, path, raw.schema)
+    stored = read_layer(spark, path, raw.schema, PERIOD)
     return stored.groupBy(*HOUSEHOLD, PERIOD).agg(F.expr("count(*) AS row_count"))
+
+
+def _estimate(sketch: str) -> str:
+    # A sketch that one task filled estimates from the order of its rows. Merged with itself it
+    # estimates from its buckets alone, so the order and the splits of the input do not matter.
+    return f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"

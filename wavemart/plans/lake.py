@@ -13,6 +13,7 @@ The raw layer has the name that jobs look for, so a lake is also a data folder f
 
 import hashlib
 import logging
+import uuid
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wavemart.health.marts import CELLS, MARTS
-from wavemart.health.questionnaire import PERIOD, PROFILE, RECORD
+from wavemart.health.questionnaire import MAX_MONTHS, PERIOD, PROFILE, RECORD
 from wavemart.health.tables import RAW_SCHEMA
+from wavemart.operators.bounded import collect_small
 from wavemart.operators.codebook import Codebook
 from wavemart.operators.conform import finish, keep_valid, require_columns, type_variables
 from wavemart.operators.measures import Mart
@@ -31,7 +33,13 @@ from wavemart.plans.survey import Survey
 from wavemart.session import concurrently
 from wavemart.sources import catalog, files
 from wavemart.sources.exports import export_previews, export_stored
-from wavemart.sources.layers import read_layer, read_table, write_layer, write_table
+from wavemart.sources.layers import (
+    partition_folder,
+    read_layer,
+    read_table,
+    write_layer,
+    write_table,
+)
 from wavemart.sources.scratch import fresh_folder
 
 logger = logging.getLogger(__name__)
@@ -93,20 +101,24 @@ class Lake:
         return files.qualified(self.spark, own) == files.qualified(self.spark, theirs)
 
     def raw(self) -> DataFrame:
-        return read_layer(self.spark, self.raw_path, RAW_SCHEMA)
+        return read_layer(self.spark, self.raw_path, RAW_SCHEMA, PERIOD)
 
     def conformed(self) -> DataFrame:
-        return read_layer(self.spark, self.conformed_path, PROFILE.schema)
+        return read_layer(self.spark, self.conformed_path, PROFILE.schema, PERIOD)
 
     def cells(self) -> DataFrame:
-        return read_layer(self.spark, self.cells_path, CELLS.schema(PROFILE.schema))
+        return read_layer(self.spark, self.cells_path, CELLS.schema(PROFILE.schema), PERIOD)
 
     def mart(self, mart: Mart) -> DataFrame:
         return read_table(self.spark, self.mart_path(mart), mart.schema(PROFILE.schema))
 
     def store_raw(self, raw: DataFrame) -> None:
-        """Replace the months of the raw layer that occur in the rows."""
+        """Replace the months of the raw layer that occur in the rows; later files may follow."""
+        months = collect_small(raw.select(PERIOD).distinct(), MAX_MONTHS, "months")
         write_layer(raw, self.raw_path, PERIOD)
+        receipt = {"file_id": 0, "version": uuid.uuid4().hex}
+        for (month,) in months:
+            files.write_receipt(self.spark, partition_folder(self.raw_path, PERIOD, month), receipt)
 
     def store_conformed(self, raw: DataFrame, codebook: Codebook, strict: bool = False) -> int:
         """Conform raw rows, replace their months in the layer and return the number rejected."""
@@ -175,15 +187,18 @@ class Lake:
                 for name, table in (layers | marts).items()
             ),
         )
+        logger.info("Registered %d tables in the database %s", len(layers | marts), database)
         return Published(database)
 
 
-def lake_apart_from(survey: Survey, out: str | None) -> Lake:
-    """A lake for a raw table derived from the survey's own, which it must not replace."""
-    lake = Lake(survey.spark, out)
-    if lake.is_folder_of(survey):
-        raise ValueError("out must differ from the data folder, whose raw layer it would replace")
-    return lake
+def derived_raw_path(survey: Survey, out: str | None, job: str) -> str:
+    """Where a job may store a raw table of its own: never over one that it did not write."""
+    lake, claim = Lake(survey.spark, out), {"raw_layer_by": job}
+    is_own = files.read_receipt(lake.spark, lake.root) == claim and not lake.is_folder_of(survey)
+    if files.exists(lake.spark, lake.raw_path) and not is_own:
+        raise FileExistsError(f"{job} would replace the raw layer at {lake.raw_path}")
+    files.write_receipt(lake.spark, lake.root, claim)
+    return lake.raw_path
 
 
 def require_marts(spark: SparkSession, published: Published) -> list[str]:

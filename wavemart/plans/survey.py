@@ -17,7 +17,7 @@ from wavemart.operators.conform import Bands, describe, keep_valid, type_variabl
 from wavemart.operators.measures import Measure, summarise
 from wavemart.operators.union import union_by_name
 from wavemart.sources import files
-from wavemart.sources.layers import read_table
+from wavemart.sources.layers import read_layer, read_table
 from wavemart.sources.waves import LandedWave
 
 MAX_LISTED_FILES = 50_000
@@ -42,16 +42,14 @@ class Survey:
     @cached_property
     def raw(self) -> DataFrame:
         """The raw layer. A question that its files lack reads as unanswered."""
-        return self.table("survey_raw")
+        return read_layer(self.spark, self.path("survey_raw"), RAW_SCHEMA, PERIOD)
 
     def raw_as_stored(self) -> DataFrame:
         """The raw layer with the columns its files really have, for jobs that check or copy it."""
-        found = self.spark.read.parquet(self.path("survey_raw"))
-        period = RAW_SCHEMA[PERIOD]
-        if PERIOD not in found.columns or found.schema[PERIOD].dataType == period.dataType:
-            return found
-        fields = [period if field.name == PERIOD else field for field in found.schema]
-        return read_table(self.spark, self.path("survey_raw"), StructType(fields))
+        path = self.path("survey_raw")
+        found = self.spark.read.parquet(path).schema
+        fields = [RAW_SCHEMA[PERIOD] if field.name == PERIOD else field for field in found]
+        return read_layer(self.spark, path, StructType(fields), PERIOD)
 
     def waves(self) -> list[LandedWave]:
         """The listed monthly files, delivered or not, in order of delivery."""

@@ -30,7 +30,8 @@ def export_stored(table: DataFrame, stored_at: str, path: str, order: Sequence[s
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """An export read back with the schema it was written from."""
-    return spark.read.csv(path, schema, header=True, escape='"', multiLine=True)
+    # With a null marker that no export holds, a quoted empty text stays apart from a null.
+    return spark.read.csv(path, schema, header=True, escape='"', multiLine=True, nullValue="\0")
 
 
 def export_previews(heads: DataFrame, path: str, period: str, columns: Sequence[str]) -> None:

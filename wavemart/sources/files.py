@@ -10,7 +10,6 @@ RECEIPT = "_receipt.json"
 
 @dataclass(frozen=True)
 class FileStatus:
-    is_folder: bool
     size: int
     modified: int
 
@@ -24,14 +23,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.isDirectory(location)
+
+
 def status(spark: SparkSession, path: str) -> FileStatus | None:
     """What lies at the path, if anything. A folder's size is that of all files in it."""
     system, location = _resolve(spark, path)
     if not system.exists(location):
         return None
-    found = system.getFileStatus(location)
     size = system.getContentSummary(location).getLength()
-    return FileStatus(found.isDirectory(), size, found.getModificationTime())
+    return FileStatus(size, system.getFileStatus(location).getModificationTime())
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wavemart.functions.sql import literal
 from wavemart.session import default_settings
 from wavemart.sources import files
 
@@ -14,8 +16,9 @@ from wavemart.sources import files
 # all its rows by month.
 _OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
-# The characters that Spark escapes in the name of a partition folder.
-_ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+# How Spark names partition folders: what it escapes, and what it calls empty text and null alike.
+_ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+_EMPTY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
@@ -35,36 +38,42 @@ def write_partition(rows: DataFrame, path: str, column: str, value: str) -> None
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """An unpartitioned table with a declared schema, which saves a pass over the file footers."""
+    """A table with a declared schema, which saves a pass over the file footers."""
     return spark.read.schema(schema).parquet(path)
 
 
-def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A partitioned table with its declared types and column order.
+def read_layer(spark: SparkSession, path: str, schema: StructType, period: str) -> DataFrame:
+    """A table that may be partitioned by its period, with its declared types and column order.
 
-    Without the schema Spark would read a period such as 202011 as a number and move it last.
+    Left to itself Spark would read a period such as 202011 as a number, read an empty one as
+    null, and move the column last.
     """
-    return read_table(spark, path, schema).selectExpr(*schema.names)
+    rows = read_table(spark, path, schema)
+    if not files.is_folder(spark, path):
+        return rows
+    if files.exists(spark, partition_folder(path, period, "")):
+        rows = rows.fillna("", [period])
+    return rows.to(schema)
 
 
 def read_partition(
     spark: SparkSession, path: str, schema: StructType, column: str, value: str
 ) -> DataFrame:
     """One partition of a layer, without listing the files of the others."""
-    reader = spark.read.schema(schema).option("basePath", path)
-    return reader.parquet(partition_folder(path, column, value))
+    rows = read_table(spark, partition_folder(path, column, value), schema)
+    return rows.withColumn(column, F.expr(literal(value)))
 
 
 def partition_folder(path: str, column: str, value: str) -> str:
-    escaped = _ESCAPED_IN_FOLDER_NAMES.sub(lambda match: f"%{ord(match[0]):02X}", value)
-    return files.join(path, f"{column}={escaped}")
+    escaped = _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", value)
+    return files.join(path, f"{column}={escaped or _EMPTY}")
 
 
 def stored_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values for which the layer has a folder, in ascending order."""
-    prefix = f"{column}="
-    names = files.names_in(spark, path)
-    return sorted(unquote(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+    pairs = (name.partition("=") for name in files.names_in(spark, path))
+    values = (value for name, _, value in pairs if name == column)
+    return sorted("" if value == _EMPTY else unquote(value) for value in values)
 
 
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str], overwrite: str) -> None:

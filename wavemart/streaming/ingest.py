@@ -75,7 +75,7 @@ def start_wave_ingest(
 
 def accepted_records(lake: Lake) -> DataFrame:
     """The conformed records stored so far, each with the file it came in."""
-    return read_layer(lake.spark, lake.path(ACCEPTED), ACCEPTED_SCHEMA)
+    return read_layer(lake.spark, lake.path(ACCEPTED), ACCEPTED_SCHEMA, PERIOD)
 
 
 def ingest_counts(lake: Lake) -> DataFrame:

@@ -27,8 +27,9 @@ STATE_SETTINGS = {
 def stream_table(survey: Survey, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The table's files as a stream with its declared schema. No file is too old to be read."""
     path = survey.path(name)
-    found = files.status(survey.spark, path)
-    if found and not found.is_folder:
+    if not files.exists(survey.spark, path):
+        raise FileNotFoundError(path)
+    if not files.is_folder(survey.spark, path):
         # The file source takes a folder or a pattern, but not a plain file.
         path = files.join(survey.data_dir, f"{{{name}.parquet}}")
     reader = survey.spark.readStream.schema(SCHEMAS[name])

@@ -1,5 +1,7 @@
 """The current version of every corrected record, from updates that arrive out of order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,6 +30,7 @@ VERSION_SCHEMA = (
     "idade int, sintomatico boolean"
 )
 _HISTORY_SCHEMA = f"{VERSION_SCHEMA}, batch_id bigint, bucket int"
+_CURRENT_SCHEMA = f"{VERSION_SCHEMA}, versions bigint, bucket int"
 
 # Records are stored in buckets of neighbouring numbers. Corrections mostly concern records that
 # were loaded together, so a batch touches few buckets, and there are never more than this many.
@@ -53,11 +56,9 @@ def start_latest_updates(
 ) -> StreamingQuery:
     """Upsert each batch into the table of current versions. A withdrawal stays as a version.
 
-    The batch is first added to the update history. The buckets it touches are then replaced by
-    the latest versions in their history, so neither arrival order, resent updates nor a stop in
-    the middle of a write can change the outcome.
+    The batch is first added to the update history, and each record in it is worked out afresh
+    from its own history, so neither arrival order nor resent updates can change the outcome.
     """
-    history_path = lake.path(HISTORY_TABLE)
     versions = type_variables(updates, PROFILE, [RECORD, "op", *UPDATE_ORDER]).selectExpr(
         RECORD,
         "update_id",
@@ -69,22 +70,40 @@ def start_latest_updates(
         _BUCKET,
     )
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        folder = partition_folder(history_path, "batch_id", str(batch_id))
-        write_table(batch.distinct().hint("rebalance", "bucket"), folder, "bucket")
-        touched = [int(bucket) for bucket in stored_partitions(lake.spark, folder, "bucket")]
-        if not touched:
-            return
-        history = read_table(lake.spark, history_path, _HISTORY_SCHEMA)
-        distinct = history.where(is_in("bucket", touched)).drop("batch_id").distinct()
-        current = latest(distinct, RECORD, UPDATE_ORDER, "count(*) AS versions")
-        write_layer(current.hint("rebalance", "bucket"), lake.path(CURRENT_TABLE), "bucket")
-
     files.make_folder(lake.spark, lake.path(CURRENT_TABLE))
-    return start(versions, lake.path("checkpoints", CURRENT_TABLE), store, every)
+    return start(versions, lake.path("checkpoints", CURRENT_TABLE), partial(_upsert, lake), every)
 
 
 def current_versions(lake: Lake) -> DataFrame:
     """Each record's latest update, and how many distinct updates it has had."""
-    schema = f"{VERSION_SCHEMA}, versions bigint"
-    return read_table(lake.spark, lake.path(CURRENT_TABLE), schema).drop("bucket")
+    return read_table(lake.spark, lake.path(CURRENT_TABLE), _CURRENT_SCHEMA).drop("bucket")
+
+
+def _upsert(lake: Lake, batch: DataFrame, batch_id: int) -> None:
+    spark, history_path = lake.spark, lake.path(HISTORY_TABLE)
+    attempt = {"last_started": batch_id}
+    is_retry = files.read_receipt(spark, history_path) == attempt
+    files.write_receipt(spark, history_path, attempt)
+
+    added = partition_folder(history_path, "batch_id", str(batch_id))
+    write_table(batch.distinct().hint("rebalance", "bucket"), added, "bucket")
+    buckets = [int(bucket) for bucket in stored_partitions(spark, added, "bucket")]
+    if not buckets:
+        return
+    touched = is_in("bucket", buckets)
+    history = read_table(spark, history_path, _HISTORY_SCHEMA).where(touched)
+    history = history.drop("batch_id").distinct()
+    if is_retry or batch_id == 0:
+        # A failed attempt may have left these buckets half replaced, so nothing in them is kept.
+        upserted = _newest(history)
+    else:
+        changed = read_table(spark, added, f"{RECORD} bigint").select(RECORD).distinct()
+        stored = read_table(spark, lake.path(CURRENT_TABLE), _CURRENT_SCHEMA).where(touched)
+        upserted = stored.join(changed, RECORD, "left_anti").unionByName(
+            _newest(history.join(changed, RECORD, "left_semi"))
+        )
+    write_layer(upserted.hint("rebalance", "bucket"), lake.path(CURRENT_TABLE), "bucket")
+
+
+def _newest(history: DataFrame) -> DataFrame:
+    return latest(history, RECORD, UPDATE_ORDER, "count(*) AS versions")
