@@ -6,7 +6,15 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from tests.support import as_code
-from wavemart.functions.codes import code, is_blank, is_malformed, says_yes, strict_code, weight
+from wavemart.functions.codes import (
+    code,
+    is_blank,
+    is_malformed,
+    long_code,
+    says_yes,
+    strict_code,
+    weight,
+)
 from wavemart.functions.fields import field_count, split_fields
 from wavemart.functions.labels import band, lookup
 from wavemart.functions.rates import delta_pp, percentage, relative_change, rounded_mean
@@ -35,8 +43,9 @@ TEXTS = [
 ] + [None, "2147483647", "2147483648", "-2147483648", "-2147483649", "0" * 30 + "1", "1e3", "1L"]
 
 
-def test_codes_follow_the_plain_rule(evaluate):
-    assert evaluate(code("t"), "t string", TEXTS) == [as_code(text) for text in TEXTS]
+@pytest.mark.parametrize("read", [code, long_code])
+def test_codes_follow_the_plain_rule(evaluate, read):
+    assert evaluate(read("t"), "t string", TEXTS) == [as_code(text) for text in TEXTS]
 
 
 def test_yes_is_any_spelling_of_the_code_one(evaluate):

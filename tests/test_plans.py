@@ -1,7 +1,9 @@
 """What the physical plans must look like for the jobs to scale."""
 
 import inspect
+import io
 import re
+from contextlib import redirect_stdout
 
 import pytest
 
@@ -26,8 +28,10 @@ LAZY = [
 WITH_PYTHON = {"raked_weights", "bootstrap_rate_errors", "symptom_clusters"}
 
 
-def plan_of(table):
-    return table._sc._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")
+def plan_of(table, mode="formatted"):
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain(mode)
+    return printed.getvalue()
 
 
 def columns_read(table):
@@ -42,6 +46,18 @@ def test_no_job_pairs_rows_or_sends_people_to_python(spark, sample, name):
     assert ("InPandas" in plan) == (name in WITH_PYTHON)
 
 
+@pytest.mark.parametrize("name", LAZY)
+def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, sample, name):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(JOBS[name](spark, sample), "codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    scans = [stage for stage in plan.split("== Subtree") if "ColumnarToRow" in stage]
+    assert scans
+    assert all(int(re.search(r"maxMethodCodeSize:(\d+)", stage)[1]) < 8_000 for stage in scans)
+
+
 def test_conforming_reads_21_columns_and_shuffles_nothing(spark, sample):
     conformed = conform(Survey(spark, sample).raw, PROFILE, DEFAULT_CODEBOOK)
     assert columns_read(conformed) == {"ano_mes", *VARIABLES}

@@ -7,7 +7,14 @@ from tests.support import assert_same_rows, read_rows, tuples
 from wavemart.health.questionnaire import QUESTIONS
 from wavemart.plans import deliveries
 from wavemart.plans.survey import Survey
-from wavemart.sources.waves import CsvWave, NoWavesError, csv_waves, ingest_waves, read_wave
+from wavemart.sources.waves import (
+    CsvWave,
+    NoWavesError,
+    csv_waves,
+    ingest_waves,
+    raw_rows,
+    read_wave,
+)
 
 
 def write(path, *lines):
@@ -41,7 +48,7 @@ def test_record_numbers_follow_the_file_across_splits(spark, tmp_path):
     path = write(tmp_path / "a.csv", "n", *map(str, range(5_000)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
     try:
-        numbered = CsvWave("202011", path).records(spark)
+        numbered = raw_rows(spark, CsvWave("202011", path), "ano_mes", [])
         assert numbered.rdd.getNumPartitions() > 4
         assert [int(row.n) for row in sorted(numbered.collect())] == list(range(5_000))
     finally:

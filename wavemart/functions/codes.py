@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from wavemart.functions.sql import literal
 
 _INTEGER = r"r'\A *[+-]?[0-9]+ *\z'"
+_DIGITS = "array('0', '1', '2', '3', '4', '5', '6', '7', '8', '9')"
 _ONE = r"r'\A *\+?0*1 *\z'"
 _PLAIN_DECIMAL = r"r'\A *[0-9]+(\.[0-9]+)? *\z'"
 
@@ -15,10 +16,16 @@ def code(text: str) -> str:
     A bare cast would also accept tabs and line breaks around the digits. Most answers are a
     single character, where that cannot happen, so they skip the pattern match.
     """
-    return (
-        f"CASE WHEN octet_length({text}) = 1 OR {text} RLIKE {_INTEGER} "
-        f"THEN try_cast({text} AS INT) END"
-    )
+    return _cast_where(f"octet_length({text}) = 1", text)
+
+
+def long_code(text: str) -> str:
+    """The same as :func:`code`, and faster for columns of several digits, such as ages.
+
+    Text that starts with a digit and ends with its number's last digit skips the pattern match.
+    """
+    last_digit = f"get({_DIGITS}, try_cast({text} AS INT) % 10)"
+    return _cast_where(f"{text} >= '0' AND {text} < ':' AND endswith({text}, {last_digit})", text)
 
 
 def says_yes(text: str) -> str:
@@ -71,3 +78,7 @@ def bit_mask(conditions: Iterable[str]) -> str:
     """An integer whose bit ``i`` is set where condition ``i`` holds."""
     bits = (f"IF({condition}, {1 << bit}, 0)" for bit, condition in enumerate(conditions))
     return "(" + " + ".join(bits) + ")"
+
+
+def _cast_where(is_plain: str, text: str) -> str:
+    return f"CASE WHEN ({is_plain}) OR {text} RLIKE {_INTEGER} THEN try_cast({text} AS INT) END"

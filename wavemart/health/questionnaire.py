@@ -1,6 +1,6 @@
 """The raw columns of the questionnaire and the 20 variables that are conformed."""
 
-from wavemart.functions.codes import code
+from wavemart.functions.codes import long_code
 from wavemart.operators.codebook import Label
 from wavemart.operators.conform import Bands, Profile
 
@@ -114,10 +114,11 @@ PROFILE = Profile(
         Label("escolaridade_desc", "escolaridade", "a005", NOT_STATED),
         Label("tipo_area_desc", "tipo_area", "v1022", NOT_STATED),
         AGE_BANDS,
-        Label("mes_desc", PERIOD, PERIOD, "Desconhecido", code=code(PERIOD)),
+        Label("mes_desc", PERIOD, PERIOD, "Desconhecido", code=long_code(PERIOD)),
         *(Label(f"{name}_desc", name, raw, "Não aplicável") for raw, name in ANSWERS.items()),
     ),
     valid="idade >= 0",
+    several_digits=("uf", "v1013", "a002"),
 )
 
 # Holds for rows whose state code is one of the listed states.

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from wavemart.functions.codes import code, strict_code
+from wavemart.functions.codes import code, long_code, strict_code
 from wavemart.functions.labels import band
 from wavemart.operators.codebook import Codebook, Label
 
@@ -35,13 +35,15 @@ class Profile:
     """What to take from a questionnaire and how to present it.
 
     ``variables`` maps raw columns to the names of their integer codes. ``descriptions`` are the
-    labels and bands derived from those, and ``valid`` is the condition a row must meet.
+    labels and bands derived from those, and ``valid`` is the condition a row must meet. Naming
+    the raw columns that hold ``several_digits`` only makes them quicker to read.
     """
 
     period: str
     variables: Mapping[str, str]
     descriptions: Sequence[Label | Bands]
     valid: str
+    several_digits: Sequence[str] = ()
 
     @property
     def schema(self) -> StructType:
@@ -71,7 +73,12 @@ def type_variables(
 
     Malformed text becomes null, or fails the job if ``strict``.
     """
-    read = strict_code if strict else code
+
+    def read(source: str) -> str:
+        if strict:
+            return strict_code(source)
+        return long_code(source) if source in profile.several_digits else code(source)
+
     codes = (f"{read(source)} AS {name}" for source, name in profile.variables.items())
     return raw.selectExpr(*codes, profile.period, *keep)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavemart.functions.codes import code, holds
+from wavemart.functions.codes import holds, long_code
 from wavemart.functions.rates import percentage
 from wavemart.health.indicators import EMERGENCY_AID, FAMILY_BENEFIT, SYMPTOMATIC, WORKED
 from wavemart.health.questionnaire import EARNINGS, HOURS_LAST_WEEK, HOUSEHOLD, PERIOD, WEEKLY_HOURS
@@ -19,7 +19,7 @@ HOURS_IN_A_WEEK = 168
 # percentile_approx is off by at most one row in this many.
 QUANTILE_ACCURACY = 1_000
 
-_EARNINGS = f"{code(EARNINGS)} AS earnings"
+_EARNINGS = f"{long_code(EARNINGS)} AS earnings"
 
 
 def earnings_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def lost_work_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     Everyone with a job counts, at work last week or not, which the work rate cannot show.
     Overtime offsets nobody's lost hours.
     """
-    hours = [f"{code(WEEKLY_HOURS)} AS usual", f"{code(HOURS_LAST_WEEK)} AS worked"]
+    hours = [f"{long_code(WEEKLY_HOURS)} AS usual", f"{long_code(HOURS_LAST_WEEK)} AS worked"]
     employed = (
         Survey(spark, data_dir)
         .people("escolaridade_desc", keep=hours)

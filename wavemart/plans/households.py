@@ -7,7 +7,7 @@ gather a household's or person's rows, so no such group is longer than the calen
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavemart.functions.codes import all_present, bit_mask, code, holds
+from wavemart.functions.codes import all_present, bit_mask, holds, long_code
 from wavemart.functions.rates import percentage
 from wavemart.functions.sql import literal, over, stack
 from wavemart.health.indicators import HEADLINE, SYMPTOMATIC
@@ -128,7 +128,7 @@ def approx_distinct_respondents(spark: SparkSession, data_dir: str) -> DataFrame
     states = (
         Survey(spark, data_dir)
         .raw.where(all_present(PERSON))
-        .groupBy(F.expr(f"{code('uf')} AS uf"))
+        .groupBy(F.expr(f"{long_code('uf')} AS uf"))
         .agg(
             F.expr("count(*) AS row_count"),
             *(

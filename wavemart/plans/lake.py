@@ -17,8 +17,7 @@ import uuid
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wavemart.health.marts import CELLS, MARTS
@@ -26,7 +25,7 @@ from wavemart.health.questionnaire import MAX_MONTHS, PERIOD, PROFILE, RECORD
 from wavemart.health.tables import RAW_SCHEMA
 from wavemart.operators.bounded import collect_small
 from wavemart.operators.codebook import Codebook
-from wavemart.operators.conform import finish, keep_valid, require_columns, type_variables
+from wavemart.operators.conform import conform, finish, keep_valid, type_variables
 from wavemart.operators.measures import Mart
 from wavemart.operators.ranking import first_rows
 from wavemart.plans.survey import Survey
@@ -60,25 +59,6 @@ class Published:
         return spark.table(catalog.table_name(self.database, mart.name))
 
 
-class AgeCheck:
-    """Counts the rows that pass the age rule while they are written, without a second scan."""
-
-    def __init__(self, raw: DataFrame, strict: bool = False):
-        require_columns(raw, [*PROFILE.variables, PERIOD])
-        self._observation = Observation()
-        typed = type_variables(raw, PROFILE, strict=strict).observe(
-            self._observation,
-            F.expr("count(*) AS rows"),
-            F.expr(f"count_if({PROFILE.valid}) AS accepted"),
-        )
-        self.valid = keep_valid(typed, PROFILE)
-
-    def counts(self) -> dict[str, int]:
-        """The numbers of rows accepted and rejected, once ``valid`` has been written."""
-        seen = self._observation.get
-        return {"accepted": seen["accepted"], "rejected": seen["rows"] - seen["accepted"]}
-
-
 class Lake:
     """The folder at ``root``, or a new one in the shared folder."""
 
@@ -120,13 +100,9 @@ class Lake:
         for (month,) in months:
             files.write_receipt(self.spark, partition_folder(self.raw_path, PERIOD, month), receipt)
 
-    def store_conformed(self, raw: DataFrame, codebook: Codebook, strict: bool = False) -> int:
-        """Conform raw rows, replace their months in the layer and return the number rejected."""
-        check = AgeCheck(raw, strict)
-        write_layer(finish(check.valid, PROFILE, codebook), self.conformed_path, PERIOD)
-        rejected = check.counts()["rejected"]
-        logger.info("Rejected %d rows for their age", rejected)
-        return rejected
+    def store_conformed(self, raw: DataFrame, codebook: Codebook, strict: bool = False) -> None:
+        """Conform raw rows and replace their months in the layer."""
+        write_layer(conform(raw, PROFILE, codebook, strict=strict), self.conformed_path, PERIOD)
 
     def store_mart(self, mart: Mart, table: DataFrame) -> DataFrame:
         """Replace a mart and its CSV export, and return the mart as stored."""

@@ -35,15 +35,22 @@ def conform_survey(
     raw = survey.raw_as_stored()
     require_columns(raw, [RECORD, PERIOD, *PROFILE.variables])
     codebook = survey.codebook()
-    concurrently(
+    _, _, raw_rows = concurrently(
         spark,
         [
             partial(lake.store_conformed, raw, codebook, strict),
             partial(lake.preview_conformed, raw, codebook),
+            partial(_rows_by_month, raw),
         ],
     )
     conformed = lake.conformed()
-    _log_layer(CONFORMED_TABLE, conformed)
+    stored = _rows_by_month(conformed)
+    rejected = sum(rows - stored.get(period, 0) for period, rows in raw_rows.items())
+    logger.info("Rejected %d rows for their age", rejected)
+    for period, rows in stored.items():
+        logger.info("%s: %d rows", period, rows)
+    shape = (sum(stored.values()), len(stored), len(conformed.columns))
+    logger.info("The conformed layer has %d rows, %d months, %d columns", *shape)
     return conformed
 
 
@@ -128,9 +135,5 @@ def publish_catalog(
     return union_by_name([*layers, marts.selectExpr("*", "0L AS particoes")])
 
 
-def _log_layer(name: str, layer: DataFrame) -> None:
-    months = sorted(collect_small(rows_per_period(layer, PERIOD), MAX_MONTHS, "months"))
-    for period, rows in months:
-        logger.info("%s %s: %d rows", name, period, rows)
-    total = sum(rows for _, rows in months)
-    logger.info("%s: %d rows, %d months, %d columns", name, total, len(months), len(layer.columns))
+def _rows_by_month(layer: DataFrame) -> dict[str, int]:
+    return dict(sorted(collect_small(rows_per_period(layer, PERIOD), MAX_MONTHS, "months")))

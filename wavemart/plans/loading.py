@@ -17,14 +17,14 @@ from wavemart.health.labels import DEFAULT_CODEBOOK
 from wavemart.health.marts import CELLS, MARTS, MONTHLY
 from wavemart.health.questionnaire import PERIOD, PROFILE, QUESTIONS
 from wavemart.health.tables import RAW_SCHEMA
-from wavemart.operators.audit import rows_per_period
+from wavemart.operators.audit import rows_per_period, table_counts
 from wavemart.operators.bounded import local_table
 from wavemart.operators.codebook import Codebook
 from wavemart.operators.compare import for_periods
-from wavemart.operators.conform import finish
+from wavemart.operators.conform import conform
 from wavemart.operators.measures import Mart
 from wavemart.operators.union import union_by_name
-from wavemart.plans.lake import CONFORMED_TABLE, RAW_TABLE, AgeCheck, Lake
+from wavemart.plans.lake import CONFORMED_TABLE, RAW_TABLE, Lake
 from wavemart.plans.survey import Survey
 from wavemart.session import concurrently
 from wavemart.sources import files
@@ -211,9 +211,13 @@ def _conform_month(lake: Lake, codebook: Codebook, strict: bool, period: str) ->
     source = {"version": _raw_version(lake, period), "labels": codebook.fingerprint}
     if source.items() <= (_receipt(lake, lake.conformed_path, period) or {}).items():
         return
-    check = AgeCheck(read_partition(lake.spark, lake.raw_path, RAW_SCHEMA, PERIOD, period), strict)
-    write_partition(finish(check.valid, PROFILE, codebook), lake.conformed_path, PERIOD, period)
-    counts = check.counts()
+    raw = read_partition(lake.spark, lake.raw_path, RAW_SCHEMA, PERIOD, period)
+    conformed = conform(raw, PROFILE, codebook, strict=strict)
+    write_partition(conformed, lake.conformed_path, PERIOD, period)
+    # Both counts come from Parquet footers.
+    stored = read_partition(lake.spark, lake.conformed_path, PROFILE.schema, PERIOD, period)
+    sizes = dict(table_counts({"raw": raw, "accepted": stored}).collect())
+    counts = {"accepted": sizes["accepted"], "rejected": sizes["raw"] - sizes["accepted"]}
     _mark_finished(lake, lake.conformed_path, period, source | counts)
     logger.info("%s: %d rows accepted, %d rejected", period, counts["accepted"], counts["rejected"])
 

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavemart.functions.codes import bit_mask, code, holds, says_yes
+from wavemart.functions.codes import bit_mask, holds, long_code, says_yes
 from wavemart.functions.sql import literal
 from wavemart.health import indicators as on
 from wavemart.health.labels import DEFAULT_CODEBOOK
@@ -126,7 +126,7 @@ def impute_earnings(
         "uf": "nome_uf",
         "tipo_area": "v1022",
     }
-    amounts = [f"{code(WEEKLY_HOURS)} AS hours", f"{code(EARNINGS)} AS reported"]
+    amounts = [f"{long_code(WEEKLY_HOURS)} AS hours", f"{long_code(EARNINGS)} AS reported"]
     workers = (
         Survey(spark, data_dir)
         .people(keep=[RECORD, *amounts])

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavemart.functions.codes import code, holds, is_blank, says_yes
+from wavemart.functions.codes import holds, is_blank, long_code, says_yes
 from wavemart.functions.rates import percentage
 from wavemart.functions.sql import literal, over, stack
 from wavemart.health import indicators as on
@@ -102,7 +102,7 @@ def answer_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and rule, the rows whose answers contradict each other, and the first of them."""
-    file_month = code(f"substr({PERIOD}, -2)")
+    file_month = long_code(f"substr({PERIOD}, -2)")
     rules = {
         "remote_without_work": f"{on.REMOTE.condition} AND NOT {holds(on.WORKED.condition)}",
         "hospital_without_symptoms": (

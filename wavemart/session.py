@@ -12,6 +12,10 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
+# The JVM never compiles a method of over 8,000 bytes, and typing and labelling twenty columns in
+# one fused loop makes a longer one. With this limit Spark splits such a stage into short methods.
+COMPILABLE_STAGES = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 Result = TypeVar("Result")
 
 _borrowing = threading.Lock()
@@ -24,6 +28,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
+        **COMPILABLE_STAGES,
     }
     builder = SparkSession.builder.appName("wavemart").config(map=defaults | dict(conf or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wavemart.functions.sql import literal
-from wavemart.session import default_settings
+from wavemart.session import COMPILABLE_STAGES, default_settings
 from wavemart.sources import files
 
 # A task keeps a file open for each of a few months. Otherwise it would first sort, and spill,
@@ -78,5 +78,5 @@ def stored_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
 
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str], overwrite: str) -> None:
     writer = rows.write.options(partitionOverwriteMode=overwrite, compression="snappy")
-    with default_settings(rows.sparkSession, _OPEN_FILES if partition_by else {}):
+    with default_settings(rows.sparkSession, COMPILABLE_STAGES | _OPEN_FILES):
         writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)

@@ -48,7 +48,11 @@ class Wave(Protocol):
         """What tells this delivery's content from any other; ``None`` if it never came."""
 
     def records(self, spark: SparkSession) -> DataFrame:
-        """``record_no`` and the wave's own columns as text, named in lower case."""
+        """The wave's own columns as text, named in lower case."""
+
+    @property
+    def position(self) -> str:
+        """An expression over the records that rises in load order and differs between waves."""
 
 
 @dataclass(frozen=True)
@@ -68,8 +72,16 @@ class CsvWave:
         return found and f"{self.file_id}:{self.path}:{found.size}:{found.modified}"
 
     def records(self, spark: SparkSession) -> DataFrame:
-        rows = read_wave(spark, self.path, self.separator)
-        return rows.selectExpr(f"{_load_position(self.period)} AS {POSITION}", "*")
+        return read_wave(spark, self.path, self.separator)
+
+    @property
+    def position(self) -> str:
+        # No shuffle is needed: the bits hold the period (13), the split (20) and its row (30).
+        number = int(self.period) if self.period.isdecimal() else zlib.crc32(self.period.encode())
+        return (
+            f"{number % 2**13 << 50}L + shiftleft(CAST(spark_partition_id() AS BIGINT), 30) "
+            f"+ (monotonically_increasing_id() & {2**33 - 1}L)"
+        )
 
 
 @dataclass(frozen=True, eq=False)
@@ -99,6 +111,10 @@ class LandedWave:
             .select(POSITION, "record.*")
         )
 
+    @property
+    def position(self) -> str:
+        return POSITION
+
 
 def header_names(header: str, separator: str = ",") -> list[str]:
     """The column names in a header line: lower case, without a byte-order mark."""
@@ -117,16 +133,13 @@ def read_wave(spark: SparkSession, path: str, separator: str = ",") -> DataFrame
     )
 
 
-def align_columns(rows: DataFrame, required: Sequence[str]) -> DataFrame:
-    """The required columns first, as null text where absent, then the other named ones."""
-    present = [column for column in rows.columns if not column.startswith(_UNNAMED)]
-    ordered = dict.fromkeys([*required, *present])
-    return rows.selectExpr(
-        *(
-            identifier(name) if name in present else f"CAST(NULL AS STRING) AS {identifier(name)}"
-            for name in ordered
-        )
-    )
+def align_columns(
+    rows: DataFrame, leading: Mapping[str, str], required: Sequence[str]
+) -> DataFrame:
+    """The ``leading`` expressions, the required columns (null where absent), then any others."""
+    own = {name: identifier(name) for name in rows.columns if not name.startswith(_UNNAMED)}
+    values = dict.fromkeys([*leading, *required], "CAST(NULL AS STRING)") | own | dict(leading)
+    return rows.selectExpr(*(f"{value} AS {identifier(name)}" for name, value in values.items()))
 
 
 def raw_rows(spark: SparkSession, wave: Wave, period: str, required: Sequence[str]) -> DataFrame:
@@ -134,8 +147,8 @@ def raw_rows(spark: SparkSession, wave: Wave, period: str, required: Sequence[st
 
     The period is the one the wave was listed under, whatever its records say.
     """
-    tagged = wave.records(spark).withColumn(period, F.expr(literal(wave.period)))
-    return align_columns(tagged, [POSITION, period, *required])
+    leading = {POSITION: wave.position, period: literal(wave.period)}
+    return align_columns(wave.records(spark), leading, required)
 
 
 def delivered(spark: SparkSession, waves: Iterable[Wave], on_missing: str = "skip") -> list[Wave]:
@@ -217,15 +230,3 @@ def _text_schema(names: Sequence[str]) -> StructType:
         fields.append(StructField(f"{_UNNAMED}{place}" if name in taken else name, StringType()))
         taken.add(name)
     return StructType(fields)
-
-
-def _load_position(period: str) -> str:
-    """A number that rises through a wave and differs between waves, without a shuffle.
-
-    Its bits hold the period (13), the input split (20) and the row within the split (30).
-    """
-    number = int(period) if period.isdecimal() else zlib.crc32(period.encode())
-    return (
-        f"{number % 2**13 << 50}L + shiftleft(CAST(spark_partition_id() AS BIGINT), 30) "
-        f"+ (monotonically_increasing_id() & {2**33 - 1}L)"
-    )
