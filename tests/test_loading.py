@@ -189,3 +189,10 @@ def test_the_command_line_runs_the_stages_one_at_a_time(spark, waves, out, capsy
         cli.main(["job", "top_states", out, "colour=red"])
     cli.main(["list"])
     assert "mart_monthly" in capsys.readouterr().out
+
+
+def test_the_command_line_refuses_a_month_listed_twice(spark, waves, out, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    with pytest.raises(SystemExit, match="202010 is listed more than once"):
+        cli.main(["ingest", out, *(f"202010={wave.path}" for wave in waves(1, 2))])
+    assert not Path(out, "survey_raw.parquet").exists()

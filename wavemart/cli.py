@@ -77,6 +77,10 @@ def _job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _waves(arguments: argparse.Namespace) -> list[CsvWave]:
+    months = [month for month, _ in arguments.files]
+    for month in months:
+        if months.count(month) > 1:
+            raise SystemExit(f"{month} is listed more than once; put a month's parts in one folder")
     return csv_waves(dict(arguments.files), arguments.separator)
 
 
