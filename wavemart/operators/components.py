@@ -1,74 +1,46 @@
-"""Connected components by randomised contraction.
+"""Connected components by hooking and shortcutting.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis"
-(ICDE 2020). Each step merges every node into the neighbour with the lowest hash, which shrinks
-the graph by a constant share whatever its shape, so even a long chain takes few steps.
+The method belongs to the family of Liu and Tarjan, "Simple concurrent labeling algorithms for
+connected components" (SOSA 2019). Every node points to its smallest neighbour. Each step moves
+the other edges to those parents and halves the way to the root, so even a long chain takes few
+steps. The graph ends as a set of stars, each around its smallest node.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavemart.operators.bounded import local_table
-from wavemart.operators.joins import salted_join
 from wavemart.sources.scratch import materialise
 
-MAX_LOCAL_EDGES = 50_000
-
 
-def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
-    """For each ``node`` on an edge (``a``, ``b``) to another, a node that names its ``component``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For each ``node`` on an edge (``a``, ``b``) to another, the smallest node it can reach.
 
-    Every step is stored in the shared folder. The last ``max_local_edges`` edges are joined up
-    locally, as further steps would be all overhead.
+    That node is the ``component``. Every step is stored in the shared folder. Both sides of each
+    join are stored tables, so Spark can split the edges of a hub over many tasks.
     """
-    kind = edges.schema["a"].dataType.simpleString()
-    steps = []
-    edges = _simplify(edges)
-    while edges.count() > max_local_edges:
-        leaders = _choose_leaders(edges, len(steps))
-        half_done = materialise(_replace_end(edges, leaders), "edges")
-        edges = _simplify(_replace_end(half_done, leaders))
-        steps.append(leaders)
-    roots = _union_find(edges.collect())
-    components = local_table(edges.sparkSession, roots.items(), f"node {kind}, component {kind}")
-    for leaders in reversed(steps):
-        known = components.withColumnRenamed("node", "leader")
-        merged = salted_join(leaders, known, "leader", "left")
-        components = materialise(
-            merged.selectExpr("node", "coalesce(component, leader) AS component"), "components"
-        )
-    return components
-
-
-def _simplify(edges: DataFrame) -> DataFrame:
-    undirected = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialise(undirected.distinct(), "edges")
-
-
-def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
-    neighbourhoods = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-    leader = F.expr(f"min_by(neighbour, xxhash64({step}, neighbour)) AS leader")
-    return materialise(neighbourhoods.groupBy("node").agg(leader), "leaders")
-
-
-def _replace_end(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Replace end ``a`` by its leader and turn the edge around; twice over replaces both ends."""
-    joined = salted_join(edges, leaders.withColumnRenamed("node", "a"), "a")
-    return joined.selectExpr("b AS a", "leader AS b").distinct()
-
-
-def _union_find(edges: Iterable[tuple]) -> dict:
-    parent = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for a, b in edges:
-        low, high = sorted((root(a), root(b)))
-        parent[high] = low
-    return {node: root(node) for node in list(parent)}
+    edges = materialise(_downwards(edges), "edges")
+    while True:
+        parents = materialise(edges.groupBy("a").agg(F.min("b").alias("parent")), "parents")
+        edges, moved = _step(edges, parents)
+        if not moved:
+            roots = parents.selectExpr("parent AS node", "parent AS component").distinct()
+            return parents.selectExpr("a AS node", "parent AS component").union(roots)
+
+
+def _downwards(edges: DataFrame) -> DataFrame:
+    """Each edge once, from its larger end ``a`` to its smaller end ``b``."""
+    return edges.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
+
+
+def _step(edges: DataFrame, parents: DataFrame) -> tuple[DataFrame, bool]:
+    """The edges after one step, and whether any of them moved."""
+    beyond = parents.selectExpr("a AS b", "parent AS beyond")
+    ends = edges.join(parents, "a").join(beyond, "b", "left")
+    hooked = ends.selectExpr(
+        "IF(b = parent, a, parent) AS a",
+        "coalesce(beyond, b) AS b",
+        "b <> parent OR beyond IS NOT NULL AS moved",
+    )
+    merged = hooked.groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    stored = materialise(merged.agg(F.bool_or("moved").alias("moved")), "edges")
+    return stored.where("a <> b").drop("moved"), not stored.where("moved").isEmpty()
