@@ -38,7 +38,7 @@ def are_linked(a, b):
     return equal("upa", "v1008", "a003") and same_person
 
 
-@pytest.mark.parametrize("limits", [{}, {"max_local_edges": 5, "max_broadcast_bytes": 0}])
+@pytest.mark.parametrize("limits", [{}, {"max_broadcast_bytes": 0}])
 def test_linked_persons_are_those_of_comparing_all_records(spark, messy, limits):
     rows = {row["record_no"]: row for row in read_rows(messy, "survey_raw")}
     links = [(a, b) for a, b in combinations(rows, 2) if are_linked(rows[a], rows[b])]
@@ -68,7 +68,7 @@ def test_contraction_finds_chains_stars_and_scattered_components(spark):
     edges += [(chance.randrange(2_000, 2_500), chance.randrange(2_000, 2_500)) for _ in range(250)]
     edges += [(5, 5), (3, 2)]
     found = defaultdict(set)
-    for row in connected_components(local_table(spark, edges, "a bigint, b bigint"), 60).collect():
+    for row in connected_components(local_table(spark, edges, "a bigint, b bigint")).collect():
         found[row.component].add(row.node)
     proper = [(a, b) for a, b in edges if a != b]
     assert set(map(frozenset, found.values())) == groups_of({n for e in proper for n in e}, proper)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wavemart.functions.sql import composite_key, literal
 from wavemart.health.questionnaire import BIRTH_DATE, HOUSEHOLD, PERIOD, RECORD, UNKNOWN_BIRTH_YEAR
 from wavemart.operators.bounded import MAX_BROADCAST_BYTES
-from wavemart.operators.components import MAX_LOCAL_EDGES, connected_components
+from wavemart.operators.components import connected_components
 from wavemart.operators.joins import look_up, salted_join
 from wavemart.plans.survey import Survey
 from wavemart.sources.scratch import materialise
@@ -29,7 +29,6 @@ _BIRTH = (
 def link_panel_persons(
     spark: SparkSession,
     data_dir: str,
-    max_local_edges: int = MAX_LOCAL_EDGES,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Each record's person: their lowest record number and their numbers of records and months."""
@@ -39,7 +38,7 @@ def link_panel_persons(
     records = keyed.selectExpr(
         RECORD, PERIOD, f"coalesce(birth, seat, concat('#', {RECORD})) AS node"
     ).distinct()
-    placed = look_up(records, _merged_nodes(keyed, max_local_edges), "node", max_broadcast_bytes)
+    placed = look_up(records, _merged_nodes(keyed), "node", max_broadcast_bytes)
     members = materialise(
         placed.selectExpr(RECORD, PERIOD, "coalesce(person, node) AS person"), "members"
     )
@@ -51,7 +50,7 @@ def link_panel_persons(
     return salted_join(members.drop(PERIOD), persons, "person").drop("person")
 
 
-def _merged_nodes(keyed: DataFrame, max_local_edges: int) -> DataFrame:
+def _merged_nodes(keyed: DataFrame) -> DataFrame:
     """For each ``node`` that is tied to another, the seat that stands for their ``person``.
 
     Nodes are made distinct before they are joined, so a key has at most a row for each date or
@@ -62,7 +61,7 @@ def _merged_nodes(keyed: DataFrame, max_local_edges: int) -> DataFrame:
     ties = materialise(dated.join(open_seats, "seat", "left_semi"), "ties")
     homes = ties.groupBy("birth").agg(F.expr("min(seat) AS home"))
     bridges = ties.join(homes, "birth").selectExpr("home AS a", "seat AS b")
-    seats = connected_components(bridges, max_local_edges)
+    seats = connected_components(bridges)
     births = homes.join(seats, F.expr("home = node"), "left").selectExpr(
         "birth AS node", "coalesce(component, home) AS person"
     )
