@@ -5,11 +5,26 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavemart.llm import bpe, jaccard, repeats
+from wavemart.llm import (
+    bpe,
+    jaccard,
+    line_dedup,
+    mixing,
+    personal_data,
+    quality,
+    repeats,
+    secret_scan,
+    top_k,
+    toxicity,
+)
+from wavemart.llm.spans import span_report
 from wavemart.sources import files
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# One document in five is kept away from toxicity training, to measure accuracy on.
+HELD_OUT = "crc32(CAST(CAST(doc_id AS STRING) AS BINARY)) % 5 = 0"
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(files.join(data_dir, f"{table}.parquet"))
@@ -20,6 +35,60 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.near_duplicate_components(read(spark, data_dir, "documents"), words=3, percent=90)
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether the fixed rules and the trained trees keep it."""
+    docs = read(spark, data_dir, "documents")
+    model = quality.train_quality_model(docs, read(spark, data_dir, "labels"))
+    return quality.judge_quality(docs, model)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data, with counts and a digest of the four certain kinds."""
+    spans = personal_data.find_personal_data(read(spark, data_dir, "documents"))
+    return span_report(spans, personal_data.CERTAIN_KINDS)
+
+
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest integer inner product."""
+    vectors = top_k.quantise(read(spark, data_dir, "embeddings"), scale=256)
+    return top_k.search(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's credentials, with counts and a digest of the three generic kinds."""
+    spans = secret_scan.find_secrets(read(spark, data_dir, "documents"))
+    return span_report(spans, [rule.kind for rule in secret_scan.GENERIC_RULES])
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix with weights 1, 2, 3 and at most three repeats takes of each document."""
+    plan = mixing.plan_mix(read(spark, data_dir, "documents"), weights=(1, 2, 3), max_repeats=3)
+    return plan.selectExpr(
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity under a model that never saw the held-out labels."""
+    docs = read(spark, data_dir, "documents")
+    score = toxicity.toxicity_score(F.col("text"), toxicity_model(spark, data_dir))
+    scored = docs.select("doc_id", F.expr(f"{HELD_OUT} AS held_out"), score.alias("score"))
+    return scored.selectExpr("*", "INT(score >= 0.5) AS predicted")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model that the folder's documents and its labels outside the held-out fifth give."""
+    labels = read(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
+    return toxicity.train_toxicity_model(read(spark, data_dir, "documents"), labels)
+
+
+def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses to two or more others, and a digest of the rest."""
+    cleaned = line_dedup.remove_repeated_lines(read(spark, data_dir, "documents"), 20, 3)
+    digest = "sha2(coalesce(text, ''), 256) AS kept_sha256"
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", digest)
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 400-byte strings that repeat, and a digest of the rest."""
     return repeats.remove_repeats(read(spark, data_dir, "documents"), length=400).selectExpr(
