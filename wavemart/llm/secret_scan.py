@@ -19,7 +19,7 @@ GENERIC_RULES = (
     Rule(
         "assign",
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?[A-Za-z0-9+/_.=-]+""",
-        matches(r"""^[^:=]++[:=]\x20*+["']?.{8}"""),
+        matches(r"""^[^:=]++[:=]\x20*+["']?+.{8}"""),
     ),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
