@@ -10,6 +10,7 @@ words has one shingle, and a null text or one without words has none and links w
 Shingles are compared by their length and a 54-bit hash.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import batched, groupby, pairwise
@@ -32,6 +33,9 @@ DOCUMENT_OVERHEAD = 256
 # The size of the table that tells common shingles from rare ones. It affects only the speed.
 FREQUENCY_CELLS = 1 << 21
 
+# A prefix has one extra token for every so many that it needs.
+SURPLUS = 4
+
 _OUTPUT_ROWS = 10_000
 
 
@@ -119,8 +123,8 @@ def _blocks(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each row's set, the distinct sets, and the texts of the sets in each block.
 
-    All sets with a given leading shingle fall into the block of the smallest id among them. Near
-    copies share many such shingles, yet meet in only one block or a few.
+    Sets of like size with a given leading shingle fall into the block of the smallest id among
+    them. Near copies share many such shingles, yet meet in only one block or a few.
     """
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and the similarity is 1 to 100 per cent")
@@ -134,15 +138,35 @@ def _blocks(
     classes = store(
         distinct.agg(F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix")), "classes"
     )
-    postings = classes.selectExpr("doc_id", "size", "explode(prefix) AS token")
-    holders = postings.groupBy("token").agg(F.expr("min(doc_id) AS block"), F.expr("count(*) AS n"))
-    shared = store(holders.where("n > 1").drop("n"), "shared")
-    placed = store(postings.join(shared, "token").drop("token").distinct(), "placed")
+    postings = _useful_postings(classes, percent)
+    holders = postings.groupBy("token", "band").agg(
+        F.expr("min(doc_id) AS block"), F.expr("count(*) AS n")
+    )
+    led = postings.join(store(holders.where("n > 1"), "leaders"), ["token", "band"])
+    placed = store(led.select("block", "doc_id", "size").distinct(), "placed")
     sizes = store(placed.groupBy("block").agg(_parts_needed(part_shingles, "parts")), "blocks")
     members = placed.join(sizes, "block").join(texts, "doc_id")
     return sets.drop("prefix"), classes.drop("prefix"), store(members, "members")
 
 
+def _useful_postings(classes: DataFrame, percent: int) -> DataFrame:
+    """The leading tokens that could lead to a link, each under two neighbouring bands of size.
+
+    Prefixes are longer than one common token requires. Two linked sets then share that many more,
+    which rules out most documents that only have some boilerplate in common with others.
+    """
+    postings = classes.selectExpr("doc_id", "size", "posexplode(prefix) AS (place, token)")
+    shared = store(postings.groupBy("token").count().where("count > 1").drop("count"), "shared")
+    counted = postings.join(shared, "token").selectExpr(
+        "*", "count(*) OVER (PARTITION BY doc_id) AS n", f"size * {percent} DIV 100 AS partner"
+    )
+    needed = f"least(partner * {percent} DIV 100, 1 + partner * {100 - percent} DIV {100 * SURPLUS})"
+    leading = counted.where(f"n >= {needed} AND place <= size * {100 - percent} DIV 100")
+    band = f"floor(ln(size) / {math.log(100 / percent) + 1e-6}D)"
+    banded = leading.selectExpr("doc_id", "size", "token", f"explode(array({band}, {band} + 1)) band")
+    return store(banded, "postings")
+
+
 def _parts_needed(part_shingles: int, name: str):
     return F.expr(f"CAST(ceil(sum(size + {DOCUMENT_OVERHEAD}) / {part_shingles}) AS INT) AS {name}")
 
@@ -172,7 +196,8 @@ def _describe(batches, words: int, percent: int, frequency) -> Iterator[pa.Recor
     for batch in small_batches(batches):
         sets = shingle_sets(batch["text"].to_pylist(), words, frequency.value)
         # A linked set lacks at most this many of a set's tokens, so it has one of one more.
-        prefixes = [tokens[: len(tokens) * (100 - percent) // 100 + 1] for tokens in sets]
+        lacking = [len(tokens) * (100 - percent) // 100 for tokens in sets]
+        prefixes = [tokens[: most + 1 + most // SURPLUS] for tokens, most in zip(sets, lacking)]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
