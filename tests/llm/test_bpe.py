@@ -17,7 +17,7 @@ TEXTS = [
     "It's Pakistani tea, isn't it?  I'LL see\n\n\tyou at 10:30 ",
     "naïve Größe 市场 русский 🙂🙂 a b  \u0085x \x1c\x1f \x00 ٣½",
     "<|endoftext|>",
-    "a" * 1024,
+    "a" * bpe.MAX_FOLDED_BYTES,
     "a" * 30_001 + " " * 3000 + "".join(random.Random(4).choices("theringé", k=20_000)),
     prose(random.Random(5), 90_000),
 ]

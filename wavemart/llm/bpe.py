@@ -10,7 +10,7 @@ import heapq
 import json
 from array import array
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import count, islice, pairwise
@@ -29,15 +29,19 @@ from wavemart.llm.tables import DOC_ID, TEXT
 # The pattern that the public 50k byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The longer a task, the fewer of its words are new, so small input splits are joined up to this.
+TASK_BYTES = 96 * 1024 * 1024
+
 # A task forgets the words it has seen once there are this many bytes of them.
-MAX_DICTIONARY_BYTES = 48 * 1024 * 1024
+MAX_DICTIONARY_BYTES = 128 * 1024 * 1024
 ENTRY_BYTES = 110
 
-# The fold copies a word at every merge. Longer words get the same merges from a heap instead.
-MAX_FOLDED_BYTES = 1024
+# The fold reads the whole word at every merge. Longer words get the same merges from a heap instead.
+MAX_FOLDED_BYTES = 256
 
 _NO_MERGE = 2**31 - 1
-_BUCKETS = 16_381
+_BITS = MAX_FOLDED_BYTES.bit_length()
+_BUCKETS = 1 << 16
 _OUTPUT_ROWS = 256
 
 
@@ -68,7 +72,7 @@ def encode(
     A null or empty text has no tokens. Of equal merges the leftmost goes first.
     """
     split = partial(_number_words, pattern=vocabulary.pattern, max_bytes=max_dictionary_bytes)
-    numbered = docs.selectExpr(DOC_ID, TEXT).mapInArrow(
+    numbered = _in_long_tasks(docs).selectExpr(DOC_ID, TEXT).mapInArrow(
         split, "doc_id bigint, restart boolean, numbers array<int>, new_words array<binary>"
     )
     overlong = F.filter("new_words", lambda word: F.length(word) > MAX_FOLDED_BYTES)
@@ -76,10 +80,7 @@ def encode(
         "doc_id",
         "restart",
         "numbers",
-        _with_value(
-            _rank_map(vocabulary),
-            lambda ranks: F.transform("new_words", lambda word: _encode_word(word, ranks)),
-        ).alias("new_tokens"),
+        _encode_words(F.col("new_words"), _rank_map(vocabulary)).alias("new_tokens"),
         overlong.alias("overlong"),
     )
     assemble = partial(_assemble, ranks=vocabulary.ranks)
@@ -100,6 +101,13 @@ def packed_ids(token_ids: Column, vocabulary: Vocabulary) -> Column:
     return _concatenate(token_ids, [token.to_bytes(4, "little").hex() for token in ids])
 
 
+def _in_long_tasks(docs: DataFrame) -> DataFrame:
+    """Join partitions by Spark's estimate of their size, but leave one for every core."""
+    estimate = int(str(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return docs.coalesce(min(2**31 - 1, cores * (estimate // (cores * TASK_BYTES) + 1)))
+
+
 def _concatenate(token_ids: Column, hex_pieces: list[str]) -> Column:
     # Spark joins only text in one pass; folding ``concat`` over bytes would copy them every time.
     table = _literal(hex_pieces, "array<string>")
@@ -111,73 +119,74 @@ def _literal(value, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
 
 
-def _with_value(value: Column, body) -> Column:
-    """Evaluate ``body`` of a value that is computed, and appears in the plan, only once."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _rank_map(vocabulary: Vocabulary) -> Column:
     """The ranks by hexadecimal bytes, as many small maps, since Spark searches a map key by key."""
-    buckets = [{} for _ in range(_BUCKETS)]
+    buckets = defaultdict(dict)
     for piece, rank in vocabulary.ranks.items():
-        key = piece.hex().upper()
-        buckets[crc32(key.encode()) % _BUCKETS][key] = rank
-    return _literal(buckets, "array<map<string, int>>")
+        buckets[crc32(piece) % _BUCKETS][piece.hex().upper()] = rank
+    return _literal(list(map(buckets.get, range(_BUCKETS))), "array<map<string, int>>")
 
 
-def _rank(piece: Column, ranks: Column) -> Column:
-    """The rank of a piece, or ``_NO_MERGE`` if it is unknown or null."""
-    bucket = (F.crc32(piece.cast("binary")) % _BUCKETS).cast("int")
-    return F.coalesce(F.get(ranks, bucket)[piece], F.lit(_NO_MERGE))
+def _encode_words(words: Column, rank_map: Column) -> Column:
+    """The token ids of each word. A fold over one element names the map, so it is listed once."""
+    return F.aggregate(
+        F.array(rank_map),
+        F.array().cast("array<array<int>>"),
+        lambda _, ranks: F.transform(words, lambda word: _encode_word(word, ranks)),
+    )
 
 
 def _encode_word(word: Column, ranks: Column) -> Column:
-    """The token ids of one word; none if it is too long to fold."""
-
-    def step(state: Column, _: Column) -> Column:
-        pieces, costs, place = state["pieces"], state["costs"], state["place"]
-        before, after = F.get(pieces, place - 2), F.get(pieces, place + 1)
-        left, right = F.get(pieces, place - 1), F.get(pieces, place)
-        around = F.array(
-            _rank(F.concat(before, left, right), ranks), _rank(F.concat(left, right, after), ranks)
-        )
-        merged = _splice(pieces, place, 2, F.array(F.concat(left, right)))
-        return F.when(place == 0, state).otherwise(start(merged, _splice(costs, place, 3, around)))
-
-    def start(pieces: Column, costs: Column) -> Column:
-        # ``costs[i]`` is the rank of pieces ``i - 1`` and ``i`` together. Both ends hold
-        # ``_NO_MERGE``, so the first lowest cost is at place 0 exactly when nothing can merge.
-        def state(known: Column) -> Column:
-            place = (F.array_position(known, F.array_min(known)) - 1).cast("int")
-            return F.struct(pieces.alias("pieces"), known.alias("costs"), place.alias("place"))
-
-        return _with_value(costs, state)
-
-    def fold(pieces: Column) -> Column:
-        places = F.sequence(F.lit(0), F.size(pieces))
-        costs = F.transform(
-            places, lambda at: _rank(F.concat(F.get(pieces, at - 1), F.get(pieces, at)), ranks)
-        )
-        merged = F.aggregate(pieces, start(pieces, costs), step)["pieces"]
-        return F.transform(merged, lambda piece: _rank(piece, ranks))
+    """The token ids of one word; none if it is too long to fold.
+
+    The state has a number for each two neighbouring pieces. It packs the rank of their union above
+    the byte offsets of its start, middle and end, so the smallest number is the next merge.
+    """
+    size = F.length(word)
 
-    def byte(at: Column) -> Column:
-        return F.hex(F.substring(word, at, 1))
+    def rank(first: Column, last: Column) -> Column:
+        piece = F.substring(word, first + 1, last - first)
+        bucket = F.crc32(piece).bitwiseAND(_BUCKETS - 1).cast("int")
+        return F.coalesce(F.get(ranks, bucket)[F.hex(piece)], F.lit(_NO_MERGE))
 
-    whole = _rank(F.hex(word), ranks)
+    def pair(first: Column, cut: Column, last: Column) -> Column:
+        offsets = F.shiftleft(first, 2 * _BITS) + F.shiftleft(cut, _BITS) + last
+        return F.shiftleft(rank(first, last).cast("bigint"), 32) + offsets
+
+    def offset(place: int) -> Callable[[Column], Column]:
+        return lambda pair: F.shiftright(pair, place * _BITS).bitwiseAND(2**_BITS - 1).cast("int")
+
+    start, middle, end = map(offset, (2, 1, 0))
+
+    def merge(pairs: Column, best: Column) -> Column:
+        def widened(each: Column) -> Column:
+            return (
+                F.when(end(each) == middle(best), pair(start(each), middle(each), end(best)))
+                .when(middle(each) == end(best), pair(start(best), middle(each), end(each)))
+                .otherwise(each)
+            )
+
+        merged = F.transform(F.array_remove(pairs, best), widened)
+        return F.when(best < _NO_MERGE << 32, merged).otherwise(pairs)
+
+    def step(pairs: Column, _: Column) -> Column:
+        return F.aggregate(F.array(F.array_min(pairs)), pairs, merge)
+
+    def tokens(pairs: Column) -> Column:
+        following = F.transform(pairs, lambda each: rank(middle(each), end(each)))
+        return F.concat(F.array(rank(F.lit(0), middle(pairs[0]))), following)
+
+    # A word that is no token keeps at least one of its inner boundaries.
+    boundaries = F.sequence(F.lit(1), size - 1)
+    of_bytes = F.transform(boundaries, lambda at: pair(at - 1, at, at + 1))
+    whole = rank(F.lit(0), size)
     return (
-        F.when(F.length(word) > MAX_FOLDED_BYTES, F.array().cast("array<int>"))
+        F.when(size > MAX_FOLDED_BYTES, F.array().cast("array<int>"))
         .when(whole != _NO_MERGE, F.array(whole))
-        .otherwise(_with_value(F.transform(F.sequence(F.lit(1), F.length(word)), byte), fold))
+        .otherwise(F.aggregate(boundaries, of_bytes, step, tokens))
     )
 
 
-def _splice(values: Column, place: Column, width: int, replacement: Column) -> Column:
-    """Replace ``width`` elements from the 1-based ``place`` on."""
-    tail = F.slice(values, place + width, F.size(values))
-    return F.concat(F.slice(values, 1, place - 1), replacement, tail)
-
-
 def _number_words(
     batches: Iterable[pa.RecordBatch], pattern: str, max_bytes: int
 ) -> Iterator[pa.RecordBatch]:
