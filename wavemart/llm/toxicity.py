@@ -1,7 +1,8 @@
 """Scoring toxicity from lexicon hits, misspelt ones included, weighed by the words around them.
 
 The lexicon starts from a few English insults and learns further words and stems, in any language,
-from labelled documents. Each hit is judged by a window of context: in quotation marks or after a
+from labelled documents. A stem that clean texts use too, but seldom more than once, is only a hint
+that counts by how many different words carry it. Each hit is judged by a window of context: in quotation marks or after a
 reporting word it is a mention, next to "you" it is aimed at someone. A logistic model over the
 counts of these kinds of hit gives the score. Only the text is ever an input of a score.
 """
@@ -28,6 +29,7 @@ MAX_TRAINING_ROWS = 20_000
 MAX_CANDIDATE_TERMS = 20_000
 MAX_HARMLESS_WORDS = 100_000
 MIN_PRECISION = 0.75
+MIN_GAIN = 2
 STEM_LENGTHS = range(4, 9)
 
 # Common English insults. Labels that contradict one of them remove it.
@@ -53,9 +55,14 @@ PRIOR_WEIGHTS = {
     "near_stem": 1.0,
     "mentioned": 1.0,
     "aimed": 2.0,
+    "hints": 2.0,
+    "hint_density": 1.0,
 }
 _MENTIONED, _AIMED = 3, 4
 
+# Marks a stem that several different words of one text begin with.
+_HINT = "+"
+
 _WORD = re.compile(r"\w+(?:[@$*!]\w+)*")
 _OPEN_QUOTE = re.compile(r"""(?:^|[\s(:])["“„«][^"“”«»\n]*$|(?:^|\n)>[^\n]*$""")
 _MAX_CACHED_WORDS = 300_000
@@ -63,9 +70,10 @@ _MAX_CACHED_WORDS = 300_000
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The lexicon, the words that merely resemble its terms, and the weights of the evidence."""
+    """The lexicon, weaker stems, the words that merely resemble terms, and the weights."""
 
     terms: tuple[str, ...] = tuple(SEED_TERMS)
+    hints: tuple[str, ...] = ()
     harmless: frozenset[str] = frozenset()
     weights: tuple[float, ...] = tuple(PRIOR_WEIGHTS.values())
 
@@ -91,7 +99,11 @@ def train_toxicity_model(
     """
     sample = labelled_sample(docs, labels, "toxic", max_rows)
     sample = store(sample.groupBy("text").agg(F.max("label").alias("label")), "labelled")
-    model = ToxicityModel(terms=_learn_terms(sample))
+    learnt = _learn_terms(sample)
+    model = ToxicityModel(
+        terms=tuple(term for term in learnt if not term.endswith(_HINT)),
+        hints=tuple(term.removesuffix(_HINT) for term in learnt if term.endswith(_HINT)),
+    )
 
     near = sample.where("label = 0").mapInArrow(partial(_near_misses, model=model), "word string")
     usual = near.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word")
@@ -114,31 +126,36 @@ class _Reader:
     """Finds the hits of one text after another, remembering which words are none."""
 
     def __init__(self, model: ToxicityModel):
-        self.lexicon, self.harmless, self.innocent = FuzzyLexicon(model.terms), model.harmless, set()
+        self.model, self.lexicon, self.innocent = model, FuzzyLexicon(model.terms), set()
 
-    def hits(self, text: str) -> dict[str, int]:
-        """How closely each suspect word of a lower-case text matches."""
+    def suspects(self, words: list[str]) -> tuple[dict[str, int], int]:
+        """How closely each word that is a hit matches, and how many different words are hints."""
         if len(self.innocent) > _MAX_CACHED_WORDS:
             self.innocent.clear()
-        found = {}
-        for word in set(_WORD.findall(text)) - self.innocent:
-            closeness = None if word in self.harmless else self.lexicon.match(word)
-            if closeness is None:
+        hits, hints = {}, 0
+        for word in set(words) - self.innocent:
+            closeness = None if word in self.model.harmless else self.lexicon.match(word)
+            is_hint = word.startswith(self.model.hints)
+            hints += is_hint
+            if closeness is not None:
+                hits[word] = closeness
+            elif not is_hint:
                 self.innocent.add(word)
-            else:
-                found[word] = closeness
-        return found
+        return hits, hints
 
     def evidence(self, text: str) -> list[float]:
         """A value for each of the ``PRIOR_WEIGHTS``. Further hits of a kind add less and less."""
-        text, counts = text.lower(), [0] * (len(PRIOR_WEIGHTS) - 1)
-        suspects = self.hits(text)
-        for word in _WORD.finditer(text) if suspects else ():
-            if word[0] in suspects:
+        text, counts = text.lower(), [0] * (_AIMED + 1)
+        words = _WORD.findall(text)
+        hits, hints = self.suspects(words)
+        for word in _WORD.finditer(text) if hits else ():
+            if word[0] in hits:
                 context = _context(text, *word.span())
-                counts[_MENTIONED if context == _MENTIONED else suspects[word[0]]] += 1
+                counts[_MENTIONED if context == _MENTIONED else hits[word[0]]] += 1
                 counts[_AIMED] += context == _AIMED
-        return [1.0, *(2 - 1 / count if count else 0.0 for count in counts)]
+        density = min(3.0, round(100 * hints / len(words), 1)) if hints else 0.0
+        repeated_hints = min(2, max(0, hints - 1))
+        return [1.0, *(2 - 1 / n if n else 0.0 for n in counts), repeated_hints, density]
 
 
 def _context(text: str, start: int, end: int) -> int | None:
@@ -184,30 +201,42 @@ def _cover(documents: list[list[str]], clean: dict[str, int], seeds: list[str])
     for number, terms in enumerate(documents):
         for term in terms:
             holders[term].append(number)
-    worth, chosen = np.ones(len(documents)), set(seeds)
-    for term in seeds:
-        worth[holders.pop(term, [])] /= 4
+    worth, chosen = np.ones(len(documents)), set()
+
+    def choose(term: str) -> None:
+        explained, letters = set(holders[term]), _letters(term)
+        chosen.add(term)
+        worth[holders[term]] /= 4
+        # A longer or shorter form of the term gets no credit for the same documents.
+        for other, numbers in holders.items():
+            if letters.startswith(_letters(other)) or _letters(other).startswith(letters):
+                holders[other] = [number for number in numbers if number not in explained]
 
     def entry(term: str) -> tuple:
         # Of equally good terms, the longest matches the fewest unseen words.
-        return clean[term] - worth[holders[term]].sum(), -len(term.removesuffix(STEM)), term
+        return clean.get(term, 0) - worth[holders[term]].sum(), -len(_letters(term)), term
 
+    for term in seeds:
+        choose(term)
     queue = sorted(map(entry, holders))
-    while queue and queue[0][0] < -2:
+    while queue and queue[0][0] < -MIN_GAIN:
         current = entry(queue[0][-1])
-        if current != queue[0]:
+        if current == queue[0]:
+            choose(heapq.heappop(queue)[-1])
+        else:
             heapq.heapreplace(queue, current)
-            continue
-        term = heapq.heappop(queue)[-1]
-        chosen.add(term)
-        worth[holders[term]] /= 4
     return chosen
 
 
+def _letters(term: str) -> str:
+    return term.rstrip(STEM + _HINT)
+
+
 def _terms_of(text: str) -> set[str]:
     words = {word for word in _WORD.findall(text.lower()) if STEM not in word}
-    stems = {word[:size] + STEM for size in STEM_LENGTHS for word in words if len(word) >= size}
-    return words | stems
+    stems = Counter(word[:size] for size in STEM_LENGTHS for word in words if len(word) >= size)
+    repeated = (stem + _HINT for stem, count in stems.items() if count > 1)
+    return words.union((stem + STEM for stem in stems), repeated)
 
 
 def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[str], list[int]]]:
@@ -242,8 +271,8 @@ def _terms_present(batches: Iterable[pa.RecordBatch], wanted: frozenset) -> Iter
 def _near_misses(batches: Iterable[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
     reader = _Reader(model)
     for texts, _ in _texts(batches):
-        hits = [hit for text in texts for hit in reader.hits(text.lower()).items()]
-        words = [word for word, closeness in hits if closeness != EXACT]
+        found = (reader.suspects(_WORD.findall(text.lower()))[0] for text in texts)
+        words = [word for hits in found for word, closeness in hits.items() if closeness != EXACT]
         yield pa.record_batch({"word": pa.array(words, pa.string())})
 
 
