@@ -3,6 +3,7 @@
 import csv
 import math
 import re
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -119,6 +120,27 @@ def assert_same_rows(actual, expected, in_order=False):
         assert all(map(_close, found, wanted)), f"{found} != {wanted}"
 
 
+def update(update_id, record_no, day, op="upsert", received=None, **fields):
+    """A change made on a day of December, and received then unless told otherwise."""
+    made, arrived = (datetime(2020, 12, each, tzinfo=UTC) for each in (day, received or day))
+    change = {"update_id": update_id, "op": op, "revised_at": made, "received_at": arrived}
+    return record(record_no, **fields) | change
+
+
+def deliveries_of(*files):
+    """The tables of landed files, each given as its month, its header and its lines."""
+    listed = [
+        {"file_id": number, "ano_mes": period, "file_name": f"{number}.csv", "header": header}
+        for number, (period, header, *_) in enumerate(files, start=1)
+    ]
+    lines = [
+        {"file_id": number, "line_id": 1000 * number + place, "line": line}
+        for number, (_, _, *own) in enumerate(files, start=1)
+        for place, line in enumerate(own)
+    ]
+    return {"wave_files": listed, "wave_lines": lines}
+
+
 def read_export(folder):
     """The rows, header first, of an export: one CSV file with a byte-order mark. Null is None."""
     (path,) = Path(folder).glob("*.csv")

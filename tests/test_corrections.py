@@ -1,21 +1,26 @@
+import os
 import random
-from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, data_files, duck, read_rows, record, tuples, write_rows
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    duck,
+    read_rows,
+    record,
+    tuples,
+    update,
+    write_folder,
+    write_rows,
+)
 from wavemart.definitions import definition
 from wavemart.operators.bounded import MAX_BROADCAST_BYTES
 from wavemart.plans import corrections
 from wavemart.plans.lake import Lake
 from wavemart.plans.survey import Survey
-
-
-def update(update_id, record_no, day, op="upsert", **fields):
-    made = datetime(2020, 12, day, tzinfo=UTC)
-    change = {"update_id": update_id, "op": op, "revised_at": made, "received_at": made}
-    return record(record_no, **fields) | change
+from wavemart.sources.layers import write_partition
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [MAX_BROADCAST_BYTES, 0])
@@ -53,35 +58,34 @@ def test_a_derived_raw_table_replaces_only_its_own_earlier_output(spark, folder_
 
 def test_updates_may_come_in_any_batches_and_again(spark, messy, out, tmp_path):
     store = corrections.RecordStore(Lake(spark, out))
-    store.initialise(Survey(spark, messy).raw)
+    feed = write_folder(tmp_path, survey_raw=read_rows(messy, "survey_raw"), survey_updates=None)
     updates = read_rows(messy, "survey_updates")
     random.Random(3).shuffle(updates)
     for part in range(3):
-        path = tmp_path / str(part) / "survey_updates.parquet"
+        path = tmp_path / "survey_updates.parquet" / f"{part}.parquet"
         write_rows(path, "survey_updates", updates[part::3])
-        store.apply(Survey(spark, tmp_path / str(part)).table("survey_updates"))
+        store.merge(Survey(spark, feed))
     expected = duck(messy, definition("merge_survey_updates"))
     assert_same_rows(store.read(), expected)
 
     before = data_files(store.path)
-    assert_same_rows(corrections.merge_survey_updates(spark, messy, out), expected)
+    assert_same_rows(corrections.merge_survey_updates(spark, feed, out), expected)
     assert data_files(store.path) == before
 
 
 def test_only_touched_months_are_rewritten_and_one_may_become_empty(spark, folder_of, out):
-    folder = folder_of(
-        survey_raw=[record(1, "202009"), record(2, "202010"), record(3, "202011")],
-        survey_updates=[
-            update(1, 2, day=1, ano_mes="202012"),
-            update(2, 3, day=2, op="delete"),
-            update(3, 3, day=1),
-            update(4, 99, day=1, op="delete", ano_mes="202009"),
-        ],
-    )
-    survey, store = Survey(spark, folder), corrections.RecordStore(Lake(spark, out))
-    store.initialise(survey.raw)
+    folder = folder_of(survey_raw=[record(1, "202009"), record(2, "202010"), record(3, "202011")])
+    store = corrections.RecordStore(Lake(spark, out))
+    store.merge(Survey(spark, folder))
     september = data_files(Path(store.path, "ano_mes=202009"))
-    assert store.apply(survey.table("survey_updates")) == ["202010", "202011", "202012"]
+    changes = [
+        update(1, 2, day=1, ano_mes="202012"),
+        update(2, 3, day=2, op="delete"),
+        update(3, 3, day=1),
+        update(4, 99, day=1, op="delete", ano_mes="202009"),
+    ]
+    write_rows(Path(folder, "survey_updates.parquet"), "survey_updates", changes)
+    assert store.merge(Survey(spark, folder)) == ["202010", "202011", "202012"]
     stored = store.read().select("record_no", "update_id", "ano_mes")
     assert sorted(tuples(stored)) == [(1, None, "202009"), (2, 1, "202012")]
     assert data_files(Path(store.path, "ano_mes=202009")) == september
@@ -101,3 +105,39 @@ def test_refreshed_counts_drop_emptied_cells_and_do_not_change_twice(spark, fold
         assert set(tuples(corrections.refresh_state_counts(spark, folder, out))) == expected
         stored = spark.read.parquet(f"{out}/state_counts")
         assert set(tuples(stored)) == {("202011", 35, 2, 1), ("202011", None, 1, 0)}
+
+
+def test_a_month_lost_in_the_middle_of_a_write_comes_back(spark, folder_of, out, monkeypatch):
+    folder = folder_of(survey_raw=[record(1), record(2)])
+    corrections.merge_survey_updates(spark, folder, out)
+    write_rows(Path(folder, "survey_updates.parquet"), "survey_updates", [update(7, 2, day=1)])
+
+    def empty_the_month_then_crash(rows, *place):
+        write_partition(rows.limit(0), *place)
+        raise RuntimeError("made-up crash between removing a month and moving the new one in")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up"):
+        patch.setattr(corrections, "write_partition", empty_the_month_then_crash)
+        corrections.merge_survey_updates(spark, folder, out)
+    merged = corrections.merge_survey_updates(spark, folder, out)
+    assert sorted(tuples(merged.select("record_no", "update_id"))) == [(1, None), (2, 7)]
+
+
+def test_later_refreshes_follow_the_updates_without_opening_the_raw_layer(spark, folder_of, out):
+    folder = folder_of(survey_raw=None)
+    raw = Path(folder, "survey_raw.parquet", "ano_mes=202011", "part-0.parquet")
+    write_rows(raw, "survey_raw", [record(1, b0011="1"), record(2), record(3)])
+    corrections.refresh_state_counts(spark, folder, out)
+    before = raw.stat()
+    # Made-up garbage of the same size and age, to show that the file is not read again.
+    raw.write_bytes(b"?" * before.st_size)
+    os.utime(raw, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    moved, withdrawn = update(1, 1, day=1, uf="12"), update(2, 1, day=2, op="delete")
+    for changes, expected in [
+        ([moved], {("202011", 35, 3, 2, 1, 0), ("202011", 12, 0, 1, 0, 0)}),
+        ([moved, withdrawn, update(3, 9, day=2, b0012="1")], {("202011", 35, 3, 3, 1, 1)}),
+        ([update(4, 2, day=3, a002="x")], {("202011", 35, 3, 2, 1, 1)}),
+    ]:
+        write_rows(Path(folder, "survey_updates.parquet"), "survey_updates", changes)
+        assert set(tuples(corrections.refresh_state_counts(spark, folder, out))) == expected

@@ -1,5 +1,6 @@
 """Runs from CSV files: complete, stopped at each stage, and with late or corrected files."""
 
+import logging
 from pathlib import Path
 
 import pytest
@@ -7,8 +8,9 @@ import pytest
 from tests.support import assert_same_rows, data_files, read_export, record, tuples
 from wavemart import cli
 from wavemart.health.marts import MARTS, MONTHLY
-from wavemart.health.questionnaire import QUESTIONS
+from wavemart.health.questionnaire import DOCUMENTED_PROFILE, PROFILE, QUESTIONS
 from wavemart.operators.codebook import InlineCodebook
+from wavemart.operators.conform import MissingColumnsError
 from wavemart.plans import households, layers, loading, reports
 from wavemart.plans.lake import Lake
 from wavemart.sources import catalog, files
@@ -167,6 +169,36 @@ def test_a_strict_run_stops_at_a_malformed_code_and_leaves_its_month_unfinished(
         loading.refresh_marts(Lake(spark, out))
 
 
+def test_a_strict_run_does_not_trust_a_lenient_one(spark, waves, out):
+    loading.run(spark, waves(2), out)
+    with pytest.raises(Exception, match="Malformed code in a002: x"):
+        loading.run(spark, waves(2), out, strict=True)
+
+
+def test_a_new_question_reaches_the_table_and_the_profile_can_be_switched_to_it(
+    spark, waves, out, tmp_path, caplog
+):
+    def run(listed, profile):
+        loading.run(spark, listed, out, database="switched", profile=profile)
+        return sorted(tuples(spark.sql("SELECT qtd_auxilio FROM switched.spec_evolucao_mensal")))
+
+    on_new_question = PROFILE.reading(solicitou_auxilio_emergencial=["g001"])
+    with pytest.raises(MissingColumnsError, match="g001"):
+        run(waves(3), on_new_question)
+    assert run(waves(3), PROFILE) == [(2,)]
+    raw = data_files(Lake(spark, out).raw_path)
+    assert run(waves(3), DOCUMENTED_PROFILE) == [(0,)]
+    assert data_files(Lake(spark, out).raw_path) == raw
+
+    (tmp_path / "new.csv").write_text("A002,G001\n30,1\n31,2\n")
+    with caplog.at_level(logging.INFO, "wavemart"):
+        assert run([CsvWave("202012", str(tmp_path / "new.csv"))], on_new_question) == [(0,), (1,)]
+    assert "brings new columns: g001" in caplog.text and "2 rows, 2 columns" in caplog.text
+    assert spark.table("switched.sor_survey").where("g001 IS NOT NULL").count() == 2
+    preview = Path(out, "previews", "sor_survey", "mes=202012")
+    assert read_export(preview)[0][-1] == "g001" and (preview / "sor_survey_202012.csv").is_file()
+
+
 def test_a_month_name_cannot_lead_out_of_the_layer(spark, waves, out):
     lake = Lake(spark, out)
     loading.load_raw(lake, [CsvWave("../../20*", waves(2)[0].path)])

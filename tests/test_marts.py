@@ -50,10 +50,10 @@ def test_each_export_is_the_whole_mart_in_order(built, job):
     assert not list(Path(built.mart_path(mart)).glob("*=*"))
 
 
-def test_a_large_table_is_exported_in_sorted_parts(spark, built, out, monkeypatch):
-    monkeypatch.setattr(exports, "MAX_SINGLE_FILE_BYTES", 0)
-    table = built.mart(marts.ECONOMY)
-    exports.export_stored(table, built.mart_path(marts.ECONOMY), out, marts.ECONOMY.order)
+def test_a_table_is_exported_under_its_own_name_or_in_sorted_parts_on_request(spark, built, out):
+    name, table = marts.ECONOMY.name, built.mart(marts.ECONOMY)
+    assert Path(built.path("exports", name, f"{name}.csv")).is_file()
+    exports.export_in_order(table.orderBy(*marts.ECONOMY.order), out, one_file=False)
     assert_same_rows(exports.read_export(spark, out, table.schema), table)
 
 

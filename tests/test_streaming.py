@@ -7,7 +7,17 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, duck, read_rows, write_folder, write_rows
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    deliveries_of,
+    duck,
+    read_rows,
+    tuples,
+    update,
+    write_folder,
+    write_rows,
+)
 from wavemart.definitions import definition
 from wavemart.health.questionnaire import PERIOD, PROFILE, QUESTIONS, REGION
 from wavemart.health.tables import SCHEMAS
@@ -15,13 +25,13 @@ from wavemart.operators.conform import conform
 from wavemart.operators.union import union_by_name
 from wavemart.plans.lake import Lake
 from wavemart.plans.survey import Survey
-from wavemart.sources.layers import write_partition
-from wavemart.sources.waves import raw_rows
+from wavemart.sources.layers import write_layer, write_partition
+from wavemart.sources.waves import CsvWave, raw_rows
 from wavemart.streaming import indicators, ingest, runner, updates
 
 # Each job with the table it streams and the last write of its batches.
 STREAMS = {
-    "wave_ingest": (ingest.stream_wave_ingest, "wave_lines", ingest, "write_partition"),
+    "wave_ingest": (ingest.stream_wave_ingest, "wave_lines", ingest, "_store"),
     "regional": (indicators.stream_regional_indicators, "survey_raw", indicators, "write_table"),
     "windows": (indicators.stream_update_windows, "survey_updates", indicators, "write_table"),
     "latest": (updates.stream_latest_updates, "survey_updates", updates, "write_layer"),
@@ -77,8 +87,10 @@ def test_versions_lost_in_the_middle_of_a_write_come_back(spark, messy, tmp_path
     deliver(0)
     updates.stream_latest_updates(spark, folder, out)
 
-    def empty_a_bucket_then_crash(rows, path, column):
-        write_partition(rows.limit(0), path, column, "0")
+    def empty_a_bucket_then_crash(rows, path, *columns):
+        if path.endswith(updates.HISTORY_TABLE):
+            return write_layer(rows, path, *columns)
+        write_partition(rows.limit(0), path, "bucket", "0")
         raise RuntimeError("made-up crash between removing a bucket and moving the new one in")
 
     deliver(1)
@@ -117,3 +129,41 @@ def test_a_stream_can_keep_running(spark, messy, tmp_path, out):
     assert "RocksDB" in first_batch.read_text()
     stored = spark.read.parquet(lake.path(indicators.REGIONAL_TABLE))
     assert_same_rows(stored, duck(messy, definition("stream_regional_indicators")))
+
+
+def test_loaded_records_fill_the_buckets_and_a_small_batch_rewrites_one(spark, tmp_path, out):
+    (tmp_path / "wave.csv").write_text("a002\n" + "30\n" * 500)
+    loaded = raw_rows(spark, CsvWave("202011", str(tmp_path / "wave.csv")), PERIOD, [])
+    first = [update(at, row.record_no, day=1) for at, row in enumerate(loaded.collect())]
+    feed = tmp_path / "survey_updates.parquet"
+    write_rows(feed / "0.parquet", "survey_updates", first)
+    updates.stream_latest_updates(spark, str(tmp_path), out)
+    before = data_files(Path(out, updates.CURRENT_TABLE))
+    assert len({path.parent for path in before}) == updates.BUCKETS
+
+    write_rows(feed / "1.parquet", "survey_updates", [update(999, first[0]["record_no"], day=2)])
+    current = updates.stream_latest_updates(spark, str(tmp_path), out, buckets=5)
+    assert len(before - data_files(Path(out, updates.CURRENT_TABLE))) == 1
+    assert sorted(tuples(current.groupBy("versions").count())) == [(1, 499), (2, 1)]
+
+
+@pytest.mark.parametrize("stops", [False, True])
+def test_lines_that_land_before_their_header_count_once_after_it(
+    spark, tmp_path, out, monkeypatch, stops
+):
+    def deliver(header):
+        return deliveries_of(("202010", "A002", "30"), ("202011", header, "1,40", "2,x", "2,50"))
+
+    folder = write_folder(tmp_path / "feed", **deliver(None))
+    if stops:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(ingest, "_store", None)
+            ingest.stream_wave_ingest(spark, folder, out)
+    else:
+        assert tuples(ingest.stream_wave_ingest(spark, folder, out)) == [(1, "202010", 1, 0, 1, 0)]
+    write_rows(Path(folder, "wave_files.parquet"), "wave_files", deliver("B0011,A002")["wave_files"])
+    for _ in range(2):
+        assert sorted(tuples(ingest.stream_wave_ingest(spark, folder, out))) == [
+            (1, "202010", 1, 0, 1, 0),
+            (2, "202011", 3, 1, 2, 1),
+        ]

@@ -55,6 +55,20 @@ def test_record_numbers_follow_the_file_across_splits(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_record_numbers_are_the_same_for_any_splits_and_follow_the_file_names(spark, tmp_path):
+    for part, lines in enumerate([range(2), range(2, 3000), range(3000, 3500)]):
+        write(tmp_path / "wave" / f"part-{part}.csv", "n", "", *map(str, lines))
+    numbers = []
+    for split_bytes in ("2000", "128m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        try:
+            wave = raw_rows(spark, CsvWave("202011", str(tmp_path / "wave")), "ano_mes", [])
+            numbers.append({int(row.n): row.record_no for row in wave.collect()})
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert numbers[0] == numbers[1] == {line: numbers[0][0] + line for line in range(3500)}
+
+
 def test_parts_with_different_headers_are_refused(spark, tmp_path):
     write(tmp_path / "wave" / "1.csv", "x,y", "1,2")
     write(tmp_path / "wave" / "2.csv", "y,x", "2,1")

@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wavemart.health.questionnaire import PROFILES
 from wavemart.jobs import all_jobs
 from wavemart.operators.codebook import Codebook
 from wavemart.plans import loading, marts, suite
@@ -42,6 +43,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         arguments.database,
         arguments.missing,
         arguments.strict,
+        PROFILES[arguments.profile],
     )
 
 
@@ -50,7 +52,7 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _conform(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    lake = Lake(spark, arguments.lake)
+    lake = Lake(spark, arguments.lake, PROFILES[arguments.profile])
     loading.conform_months(lake, _codebook(spark, arguments), strict=arguments.strict)
 
 
@@ -125,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--missing", choices=["skip", "fail"], default="skip")
     for command in (run, conform):
         command.add_argument("--strict", action="store_true", help="stop at a malformed code")
+        command.add_argument("--profile", choices=list(PROFILES), default="in_use")
     for command in (run, reports):
         command.add_argument("--database", help="default: a name derived from the lake's path")
 

@@ -47,6 +47,7 @@ FINAL_WEIGHT = "v1032"
 WEEKLY_HOURS = "c008"
 HOURS_LAST_WEEK = "c009"
 EARNINGS = "c01012"
+OTHER_INCOME = ("d0013", "d0023", "d0033", "d0043", "d0053", "d0063", "d0073")
 BIRTH_DATE = ("a001b1", "a001b2", "a001b3")
 UNKNOWN_BIRTH_YEAR = "9999"
 TESTED = "b008"
@@ -121,5 +122,16 @@ PROFILE = Profile(
     several_digits=("uf", "v1013", "a002"),
 )
 
+# The survey's documentation gives other questions for six of the variables.
+DOCUMENTED_PROFILE = PROFILE.reading(
+    foi_internado=["b005"],
+    possui_plano_saude=["b007"],
+    fez_restricao_contato=["f001"],
+    trabalho_remoto=["c013"],
+    recebeu_bolsa_familia=["e001"],
+    solicitou_auxilio_emergencial=["e0021", "e0022", "e0023", "e0024"],
+)
+PROFILES = {"in_use": PROFILE, "documented": DOCUMENTED_PROFILE}
+
 # Holds for rows whose state code is one of the listed states.
 LISTED_STATE = f"nome_uf <> '{NOT_STATED}'"

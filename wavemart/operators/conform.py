@@ -1,7 +1,7 @@
 """From raw text to typed, labelled and valid rows, as a profile describes them."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -36,7 +36,8 @@ class Profile:
 
     ``variables`` maps raw columns to the names of their integer codes. ``descriptions`` are the
     labels and bands derived from those, and ``valid`` is the condition a row must meet. Naming
-    the raw columns that hold ``several_digits`` only makes them quicker to read.
+    the raw columns that hold ``several_digits`` only makes them quicker to read. ``switched`` names
+    the raw columns of codes that come from elsewhere than ``variables`` says.
     """
 
     period: str
@@ -44,6 +45,26 @@ class Profile:
     descriptions: Sequence[Label | Bands]
     valid: str
     several_digits: Sequence[str] = ()
+    switched: Mapping[str, Sequence[str]] = field(default_factory=dict)
+
+    def reading(self, **sources: Sequence[str]) -> "Profile":
+        """The same profile with some codes taken from other raw columns.
+
+        A code with several columns is 1 if any of them is, and else the lowest that is given.
+        """
+        unknown = set(sources).difference(self.variables.values())
+        if unknown:
+            raise ValueError(f"The profile has no variable {', '.join(sorted(unknown))}")
+        return replace(self, switched={**self.switched, **sources})
+
+    @property
+    def sources(self) -> dict[str, Sequence[str]]:
+        """The raw columns behind each code."""
+        return {name: self.switched.get(name, [raw]) for raw, name in self.variables.items()}
+
+    @property
+    def raw_columns(self) -> list[str]:
+        return list(dict.fromkeys(raw for columns in self.sources.values() for raw in columns))
 
     @property
     def schema(self) -> StructType:
@@ -79,7 +100,11 @@ def type_variables(
             return strict_code(source)
         return long_code(source) if source in profile.several_digits else code(source)
 
-    codes = (f"{read(source)} AS {name}" for source, name in profile.variables.items())
+    def combine(sources: Sequence[str]) -> str:
+        listed = ", ".join(map(read, sources))
+        return listed if len(sources) == 1 else f"IF(1 IN ({listed}), 1, least({listed}))"
+
+    codes = (f"{combine(sources)} AS {name}" for name, sources in profile.sources.items())
     return raw.selectExpr(*codes, profile.period, *keep)
 
 
@@ -115,6 +140,6 @@ def conform(
     strict: bool = False,
 ) -> DataFrame:
     """The conformed table of a raw one, followed by the raw columns named in ``keep``."""
-    require_columns(raw, [*profile.variables, profile.period])
+    require_columns(raw, [*profile.raw_columns, profile.period])
     valid = keep_valid(type_variables(raw, profile, keep, strict), profile)
     return finish(valid, profile, codebook, keep)

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from wavemart.functions.sql import literal, over
 from wavemart.operators.bounded import collect_if_small
+from wavemart.session import default_settings
 
 MAX_PRUNED_GROUPS = 120
 
+# Lets Spark cut groups before the shuffle however many rows are asked for.
+_CUT_ANY_HEAD = {"spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1)}
+
 
 def rank_by(
     table: DataFrame, metric: str, ties: Sequence[str], lowest_first: bool = False
@@ -45,7 +49,8 @@ def first_rows(rows: DataFrame, by: str, order: str, n: int) -> DataFrame:
     the scan, so the wide rows beyond it are neither decoded nor sorted.
     """
     heads = head_per_group(rows.select(by, order), [by], [order], n)
-    bounds = collect_if_small(heads.groupBy(by).agg(F.max(order)), MAX_PRUNED_GROUPS)
+    with default_settings(rows.sparkSession, _CUT_ANY_HEAD):
+        bounds = collect_if_small(heads.groupBy(by).agg(F.max(order)), MAX_PRUNED_GROUPS)
     if bounds:
         rows = rows.where(
             " OR ".join(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wavemart.operators.bounded import MAX_BROADCAST_BYTES, fits_broadcast
 from wavemart.operators.ranking import head_per_group
+from wavemart.sources.scratch import materialise
 
 
 def latest(rows: DataFrame, key: str, order: Sequence[str], *also: str) -> DataFrame:
@@ -47,17 +48,17 @@ def keep_latest(
 ) -> DataFrame:
     """The whole rows that :func:`latest_records` has ``chosen``, however wide they are.
 
-    Most identities have a single row. If the others are few enough to broadcast, the wide rows
-    are filtered where they lie. Otherwise each task's best row per identity is shuffled.
+    Few rows lose. If they are few enough to broadcast, the wide rows are filtered where they lie,
+    by two numbers each. Otherwise each task's best row per identity is shuffled.
     """
-    contested = chosen.where("source_rows > 1").selectExpr(
-        *(f"{name} AS _{name}" for name in identity), "place AS _place"
-    )
-    if not fits_broadcast(contested, max_broadcast_bytes):
+    placed = stored.select(F.col(record).alias("_record"), _place(stored).alias("_place"))
+    winners = chosen.selectExpr(f"{record} AS _record", "place AS _place")
+    losers = materialise(placed.join(winners, ["_record", "_place"], "left_anti"), "losers")
+    if not fits_broadcast(losers, max_broadcast_bytes):
         best = head_per_group(stored, list(identity.values()), [f"{record} DESC"], 1, "_rank")
         return best.drop("_rank")
-    same = F.expr(" AND ".join(f"{value} <=> _{name}" for name, value in identity.items()))
-    return stored.join(F.broadcast(contested), same & (_place(stored) != F.col("_place")), "anti")
+    lost = (F.col(record) == F.col("_record")) & (_place(stored) == F.col("_place"))
+    return stored.join(F.broadcast(losers), lost, "anti")
 
 
 def _place(stored: DataFrame) -> Column:

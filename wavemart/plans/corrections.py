@@ -1,7 +1,8 @@
 """Repeated interviews, corrections, withdrawals and late interviews."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,18 +12,19 @@ from wavemart.functions.codes import all_present, holds
 from wavemart.health.indicators import SYMPTOMATIC
 from wavemart.health.questionnaire import MAX_MONTHS, PERIOD, PERSON, PROFILE, RECORD
 from wavemart.health.tables import IS_DELETE, RECORD_FIELDS, SCHEMAS, UPDATE_ORDER
-from wavemart.operators.bounded import MAX_BROADCAST_BYTES, collect_small, local_table
+from wavemart.operators.bounded import MAX_BROADCAST_BYTES, collect_small, fits_broadcast
 from wavemart.operators.compare import for_periods
 from wavemart.operators.conform import keep_valid, type_variables
 from wavemart.operators.union import union_by_name
 from wavemart.operators.versions import keep_latest, latest, latest_records
 from wavemart.plans.lake import Lake, derived_raw_path
 from wavemart.plans.survey import Survey
+from wavemart.session import concurrently
 from wavemart.sources import files
 from wavemart.sources.layers import (
     read_layer,
     read_table,
-    write_layer,
+    stored_partitions,
     write_partition,
     write_table,
 )
@@ -35,6 +37,7 @@ _UPDATES = SCHEMAS["survey_updates"]
 # The stored counts by month and state, and what one typed record adds to them.
 _COUNTS = {"total": "1L", "sintomaticos": f"IF({SYMPTOMATIC.condition}, 1L, 0L)"}
 _COUNTS_SCHEMA = f"{PERIOD} string, uf int, total bigint, sintomaticos bigint"
+_CONTRIBUTION_SCHEMA = f"{RECORD} bigint, {_COUNTS_SCHEMA}"
 _CONTRIBUTION = (RECORD, PERIOD, "uf", *(f"{sql} AS {name}" for name, sql in _COUNTS.items()))
 
 
@@ -61,122 +64,161 @@ def deduplicate_interviews(
 
 def merge_survey_updates(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The stored survey records after all corrections, withdrawals and late interviews."""
-    survey, store = Survey(spark, data_dir), RecordStore(Lake(spark, out))
-    store.initialise(survey.raw)
-    store.apply(survey.table("survey_updates"))
+    store = RecordStore(Lake(spark, out))
+    store.merge(Survey(spark, data_dir))
     return store.read()
 
 
 def refresh_state_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Bring the stored counts by month and state up to date, and show them before and after.
-
-    The counts of the uncorrected records are stored once. A refresh takes the corrected records
-    out of those and puts their latest versions in, so repeating it changes nothing.
-    """
-    survey, lake = Survey(spark, data_dir), Lake(spark, out)
-    paths = {"before": lake.path("state_counts_uncorrected"), "after": lake.path("state_counts")}
-    typed = type_variables(survey.raw, PROFILE, [RECORD])
-    records = keep_valid(typed, PROFILE).selectExpr(*_CONTRIBUTION).distinct()
-    if files.read_receipt(spark, paths["before"]) is None:
-        write_table(_add_up(records, list(_COUNTS)), paths["before"])
-        files.write_receipt(spark, paths["before"], {})
-
-    before = read_table(spark, paths["before"], _COUNTS_SCHEMA)
-    changes = _count_changes(records, survey.table("survey_updates"))
-    refreshed = _add_up(union_by_name([before, changes]), list(_COUNTS))
-    write_table(refreshed.where("total > 0"), paths["after"])
-
-    sides = union_by_name(
-        read_table(spark, path, _COUNTS_SCHEMA).withColumnsRenamed(
-            {name: f"{name}_{side}" for name in _COUNTS}
-        )
-        for side, path in paths.items()
+    """Bring the stored counts by month and state up to date, and show them before and after."""
+    counts = StateCounts(Lake(spark, out))
+    counts.refresh(Survey(spark, data_dir))
+    sides = {"before": counts.uncorrected(), "after": counts.corrected()}
+    both = union_by_name(
+        table.withColumnsRenamed({name: f"{name}_{side}" for name in _COUNTS})
+        for side, table in sides.items()
     )
-    return _add_up(sides, [f"{name}_{side}" for name in _COUNTS for side in paths])
+    return _add_up(both, [f"{name}_{side}" for name in _COUNTS for side in sides])
 
 
 class RecordStore:
-    """Survey records, partitioned by month, that take updates in any order and any batches.
+    """Survey records, partitioned by month, with each record's latest update applied.
 
-    Beside the records lies the list of updates applied. It keeps an old or resent update from
-    overriding a newer one or bringing a withdrawn record back.
+    A month's receipt names the version of its raw rows and the updates that take records out of it
+    or put them in. A month is rebuilt from those two whenever its receipt is absent or differs,
+    never from its own stored rows, so a run may stop anywhere.
     """
 
     SCHEMA = StructType([_UPDATES[name] for name in (RECORD, "update_id", *RECORD_FIELDS)])
-    _APPLIED = StructType([_UPDATES[name] for name in (RECORD, *UPDATE_ORDER)])
 
     def __init__(self, lake: Lake):
-        self.spark = lake.spark
+        self.lake = lake
         self.path = lake.path("records")
-        self.applied_path = lake.path("applied_updates")
 
     def read(self) -> DataFrame:
-        return read_layer(self.spark, self.path, self.SCHEMA, PERIOD)
-
-    def initialise(self, raw: DataFrame) -> None:
-        """Store each raw record once, unless the store has been filled before."""
-        if files.read_receipt(self.spark, self.path) is not None:
-            return
-        records = raw.selectExpr(RECORD, *RECORD_FIELDS).distinct()
-        untouched = records.selectExpr(RECORD, "CAST(NULL AS BIGINT) AS update_id", *RECORD_FIELDS)
-        write_table(untouched, self.path, PERIOD)
-        files.write_receipt(self.spark, self.path, {})
-
-    def apply(self, updates: DataFrame) -> list[str]:
-        """Merge the updates, rewriting only the months they touch. Returns those months."""
-        newest = latest(updates.drop("received_at"), RECORD, UPDATE_ORDER)
-        changes = materialise(self._not_yet_applied(newest), "changes")
-        changed = changes.select(RECORD)
-        arrivals = changes.where(f"NOT {IS_DELETE}").selectExpr(*self.SCHEMA.names)
-        months = self._touched_months(changed, arrivals)
-        if months:
-            staying = for_periods(self.read(), PERIOD, months).join(changed, RECORD, "left_anti")
-            write_layer(staying.unionByName(arrivals), self.path, PERIOD)
-        for month in (month for month, rows in months.items() if not rows):
-            nothing = local_table(self.spark, [], self.SCHEMA.toDDL())
-            write_partition(nothing, self.path, PERIOD, month)
-        # Listed last: if the job stops before this, the same updates are simply merged again.
-        changes.select(*self._APPLIED.names).write.parquet(self.applied_path, mode="append")
-        logger.info("Updates changed the months %s", sorted(months))
-        return sorted(months)
-
-    def _not_yet_applied(self, updates: DataFrame) -> DataFrame:
-        if not files.exists(self.spark, self.applied_path):
-            return updates
-        version = f"struct({', '.join(UPDATE_ORDER)})"
-        applied = (
-            read_table(self.spark, self.applied_path, self._APPLIED)
-            .groupBy(RECORD)
-            .agg(F.expr(f"max({version}) AS applied"))
-        )
-        compared = updates.join(applied, RECORD, "left")
-        return compared.where(f"applied IS NULL OR {version} > applied").drop("applied")
-
-    def _touched_months(self, changed: DataFrame, arrivals: DataFrame) -> dict[str, int]:
-        """The months that lose or gain a record, each with the rows it will hold afterwards."""
-        stored = self.read().join(changed.selectExpr("*", "TRUE AS leaves"), RECORD, "left")
-        moves = [
-            stored.selectExpr(PERIOD, "leaves AS touched", "leaves IS NULL AS remains"),
-            arrivals.selectExpr(PERIOD, "TRUE AS touched", "TRUE AS remains"),
-        ]
-        months = (
-            union_by_name(moves)
-            .groupBy(PERIOD)
-            .agg(F.expr("bool_or(touched) AS touched"), F.expr("count_if(remains) AS rows"))
-            .where("touched")
-        )
-        return {row[PERIOD]: row.rows for row in collect_small(months, MAX_MONTHS, "months")}
-
-
-def _count_changes(records: DataFrame, updates: DataFrame) -> DataFrame:
-    """Minus each updated record's original contribution, and plus that of its latest version."""
-    replaced = records.join(updates.select(RECORD).distinct(), RECORD, "left_semi")
-    versions = type_variables(updates, PROFILE, [RECORD, "op", *UPDATE_ORDER]).selectExpr(
-        *_CONTRIBUTION, *UPDATE_ORDER, f"{holds(PROFILE.valid)} AND NOT {IS_DELETE} AS counts"
-    )
-    taken_out = replaced.selectExpr(PERIOD, "uf", *(f"-{name} AS {name}" for name in _COUNTS))
-    put_in = latest(versions, RECORD, UPDATE_ORDER).where("counts").select(*taken_out.columns)
-    return taken_out.unionByName(put_in)
+        return read_layer(self.lake.spark, self.path, self.SCHEMA, PERIOD)
+
+    def merge(self, survey: Survey) -> list[str]:
+        """Bring the store in line with the raw layer and all updates; return the months rebuilt."""
+        versions, updates = survey.raw_versions(), survey.table("survey_updates")
+        newest = materialise(latest(updates.drop("received_at"), RECORD, UPDATE_ORDER), "updates")
+        updated = _small_side(newest.select(RECORD))
+        arrivals = newest.where(f"NOT {IS_DELETE}").select(*self.SCHEMA.names)
+        departures = survey.raw.select(RECORD, PERIOD).join(updated, RECORD, "left_semi")
+        moves = {"in": _digests(arrivals), "out": _digests(departures)}
+
+        def rebuild(period: str) -> DataFrame:
+            staying = for_periods(survey.raw, PERIOD, [period]).join(updated, RECORD, "left_anti")
+            untouched = staying.selectExpr(RECORD, "BIGINT(NULL) AS update_id", *RECORD_FIELDS)
+            return untouched.distinct().unionByName(for_periods(arrivals, PERIOD, [period]))
+
+        months = _refresh_months(self.lake, self.path, {"raw": versions} | moves, rebuild)
+        logger.info("Rebuilt the months %s", months)
+        return months
+
+
+class StateCounts:
+    """Counts by month and state that follow the updates without recounting the raw layer.
+
+    What each raw record adds is stored once for each version of its month. A refresh compares the
+    latest updates with those applied last time, and adds only the difference. Its state goes to
+    two folders in turn, so the one it starts from survives a stop.
+    """
+
+    def __init__(self, lake: Lake):
+        self.lake, self.spark = lake, lake.spark
+        self.contributions_path = lake.path("state_contributions")
+        self.uncorrected_path = lake.path("state_counts_uncorrected")
+        self.corrected_path = lake.path("state_counts")
+        self.state_path = lake.path("state_counts_applied")
+
+    def uncorrected(self) -> DataFrame:
+        return read_table(self.spark, self.uncorrected_path, _COUNTS_SCHEMA)
+
+    def corrected(self) -> DataFrame:
+        return read_table(self.spark, self.corrected_path, _COUNTS_SCHEMA)
+
+    def refresh(self, survey: Survey) -> None:
+        versions = survey.raw_versions()
+        originals = self._originals(survey, versions)
+        state = files.read_receipt(self.spark, self.state_path) or {"slot": 1, "raw": None}
+        previous, this = (files.join(self.state_path, str(n)) for n in (state["slot"], 1 - state["slot"]))
+        write_table(_latest_contributions(survey.table("survey_updates")), files.join(this, "updates"))
+        counts, moves = self.uncorrected(), self._applied(this, sign=1)
+        if state["raw"] == versions:
+            counts = read_table(self.spark, files.join(previous, "counts"), _COUNTS_SCHEMA)
+            moves = moves.union(self._applied(previous, sign=-1))
+
+        # A record's original goes out with its first update, and comes back if none is left.
+        flips = moves.groupBy(RECORD).agg(F.expr("-sum(sign) AS sign")).where("sign <> 0")
+        replaced = originals.join(_small_side(materialise(flips, "flips")), RECORD)
+        signed = (f"sign * {name} AS {name}" for name in _COUNTS)
+        changes = moves.unionByName(replaced).selectExpr(PERIOD, "uf", *signed)
+        refreshed = _add_up(counts.unionByName(changes), list(_COUNTS))
+        fault = "raise_error('Stored counts went negative; refresh into a new folder')"
+        checked = refreshed.where(f"IF(least(total, sintomaticos) < 0, {fault}, total > 0)")
+        write_table(checked, files.join(this, "counts"))
+        files.write_receipt(self.spark, self.state_path, {"slot": 1 - state["slot"], "raw": versions})
+        stored = read_table(self.spark, files.join(this, "counts"), _COUNTS_SCHEMA)
+        write_table(stored, self.corrected_path)
+
+    def _originals(self, survey: Survey, versions: dict[str, str]) -> DataFrame:
+        """What each valid raw record adds, with the uncorrected counts brought in line."""
+
+        def contributions(period: str) -> DataFrame:
+            typed = type_variables(for_periods(survey.raw, PERIOD, [period]), PROFILE, [RECORD])
+            return keep_valid(typed, PROFILE).selectExpr(*_CONTRIBUTION).distinct()
+
+        _refresh_months(self.lake, self.contributions_path, {"raw": versions}, contributions)
+        schema = StructType.fromDDL(_CONTRIBUTION_SCHEMA)
+        originals = read_layer(self.spark, self.contributions_path, schema, PERIOD)
+        if files.read_receipt(self.spark, self.uncorrected_path) != versions:
+            write_table(_add_up(originals, list(_COUNTS)), self.uncorrected_path)
+            files.write_receipt(self.spark, self.uncorrected_path, versions)
+        return originals
+
+    def _applied(self, folder: str, sign: int) -> DataFrame:
+        updates = read_table(self.spark, files.join(folder, "updates"), _CONTRIBUTION_SCHEMA)
+        return updates.withColumn("sign", F.lit(sign))
+
+
+def _refresh_months(
+    lake: Lake, path: str, sources: Mapping[str, dict], build: Callable[[str], DataFrame]
+) -> list[str]:
+    """Rebuild, and list, the months of a table for which any source has changed or gone."""
+    files.make_folder(lake.spark, path)
+    periods = set(stored_partitions(lake.spark, path, PERIOD)).union(*sources.values())
+    receipts = {
+        period: {name: by_month.get(period) for name, by_month in sources.items()}
+        for period in sorted(periods)
+    }
+    stale = [period for period in receipts if lake.receipt(path, period) != receipts[period]]
+
+    def refresh(period: str) -> None:
+        write_partition(build(period), path, PERIOD, period)
+        lake.mark_finished(path, period, receipts[period])
+
+    concurrently(lake.spark, (partial(refresh, period) for period in stale))
+    return stale
+
+
+def _digests(rows: DataFrame) -> dict[str, str]:
+    """For each month, a number that changes whenever its rows do."""
+    digest = F.expr("CAST(sum(CAST(xxhash64(to_json(struct(*))) AS DECIMAL(38, 0))) AS STRING)")
+    return dict(collect_small(rows.groupBy(PERIOD).agg(digest), MAX_MONTHS, "months"))
+
+
+def _small_side(stored: DataFrame) -> DataFrame:
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def _latest_contributions(updates: DataFrame) -> DataFrame:
+    """What the latest version of each updated record adds: nothing if it is deleted or invalid."""
+    counts = f"{holds(PROFILE.valid)} AND NOT {IS_DELETE}"
+    added = (f"IF({counts}, {sql}, 0L) AS {name}" for name, sql in _COUNTS.items())
+    typed = type_variables(updates, PROFILE, [RECORD, "op", *UPDATE_ORDER])
+    versions = typed.selectExpr(RECORD, PERIOD, "uf", *added, *UPDATE_ORDER)
+    return latest(versions, RECORD, UPDATE_ORDER).drop(*UPDATE_ORDER)
 
 
 def _add_up(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

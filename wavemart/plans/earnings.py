@@ -99,8 +99,8 @@ def aid_by_income_decile(spark: SparkSession, data_dir: str) -> DataFrame:
 def lost_work_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of usual working hours that was not worked, by month, schooling and illness.
 
-    Everyone with a job counts, at work last week or not, which the work rate cannot show.
-    Overtime offsets nobody's lost hours.
+    People count whether or not they were at work last week, which the work rate cannot show; those
+    whose hours are missing or impossible are left out. Overtime offsets nobody's lost hours.
     """
     hours = [f"{long_code(WEEKLY_HOURS)} AS usual", f"{long_code(HOURS_LAST_WEEK)} AS worked"]
     employed = (

@@ -4,39 +4,46 @@
     survey_conformed.parquet/ano_mes=.../   typed and labelled          table sot_survey
     cells/ano_mes=.../                      totals behind all marts
     marts/<mart>/                           the six marts               tables spec_*
-    exports/<mart>/                         each mart as CSV
+    exports/<mart>/<mart>.csv               each mart as CSV
     previews/<table>/mes=.../               each month's first rows as CSV
-    reports/<report>/                       saved reports as CSV
+    reports/<report>/<report>.csv           saved reports as CSV
+    questions/                              the columns that files have brought so far
 
 The raw layer has the name that jobs look for, so a lake is also a data folder for any analysis.
+Each finished month carries a receipt of everything that its rows depend on.
 """
 
 import hashlib
 import logging
-import uuid
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wavemart.health.marts import CELLS, MARTS
-from wavemart.health.questionnaire import MAX_MONTHS, PERIOD, PROFILE, RECORD
+from wavemart.health.questionnaire import MAX_MONTHS, PERIOD, PROFILE, QUESTIONS, RECORD
 from wavemart.health.tables import RAW_SCHEMA
+from wavemart.operators.audit import rows_per_period
 from wavemart.operators.bounded import collect_small
 from wavemart.operators.codebook import Codebook
-from wavemart.operators.conform import conform, finish, keep_valid, type_variables
+from wavemart.operators.conform import Profile, finish, keep_valid, require_columns, type_variables
 from wavemart.operators.measures import Mart
 from wavemart.operators.ranking import first_rows
 from wavemart.plans.survey import Survey
 from wavemart.session import concurrently
 from wavemart.sources import catalog, files
-from wavemart.sources.exports import export_previews, export_stored
+from wavemart.sources.exports import export_in_order, export_previews
 from wavemart.sources.layers import (
-    partition_folder,
+    mark_finished,
+    month_receipt,
     read_layer,
+    read_partition,
     read_table,
-    write_layer,
+    stored_partitions,
+    write_partition,
     write_table,
 )
 from wavemart.sources.scratch import fresh_folder
@@ -60,10 +67,21 @@ class Published:
 
 
 class Lake:
-    """The folder at ``root``, or a new one in the shared folder."""
-
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    """The folder at ``root``, or a new one in the shared folder, conformed by a ``profile``.
+
+    The raw layer always has the ``presumed`` questions, and gains any other that a file brings.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        profile: Profile = PROFILE,
+        presumed: Sequence[str] = QUESTIONS,
+    ):
         self.spark = spark
+        self.profile = profile
+        self.presumed = presumed
         self.root = str(root) if root else fresh_folder(spark, "lake")
         self.raw_path = self.path("survey_raw.parquet")
         self.conformed_path = self.path("survey_conformed.parquet")
@@ -80,35 +98,88 @@ class Lake:
         own, theirs = self.raw_path, survey.path("survey_raw")
         return files.qualified(self.spark, own) == files.qualified(self.spark, theirs)
 
+    def receipt(self, layer: str, period: str) -> dict | None:
+        return month_receipt(self.spark, layer, PERIOD, period)
+
+    def mark_finished(self, layer: str, period: str, receipt: dict) -> None:
+        mark_finished(self.spark, layer, PERIOD, period, receipt)
+
+    def questions(self) -> list[str]:
+        """The text columns of the raw layer, in the order in which they first came."""
+        return list(dict.fromkeys([*self.presumed, *self._admitted()]))
+
+    def admit_questions(self, names: Iterable[str]) -> list[str]:
+        """Make the names columns of the raw layer for good, and return those that are new."""
+        known = set(self.questions())
+        new = [name for name in dict.fromkeys(names) if name not in known]
+        if new:
+            listed = {"names": self._admitted() + new}
+            files.write_receipt(self.spark, self.path("questions"), listed)
+        return new
+
+    def raw_schema(self) -> StructType:
+        questions = [StructField(name, StringType()) for name in self.questions()]
+        return StructType([RAW_SCHEMA[RECORD], RAW_SCHEMA[PERIOD], *questions])
+
     def raw(self) -> DataFrame:
-        return read_layer(self.spark, self.raw_path, RAW_SCHEMA, PERIOD)
+        return read_layer(self.spark, self.raw_path, self.raw_schema(), PERIOD)
+
+    def raw_month(self, period: str) -> DataFrame:
+        return read_partition(self.spark, self.raw_path, self.raw_schema(), PERIOD, period)
 
     def conformed(self) -> DataFrame:
-        return read_layer(self.spark, self.conformed_path, PROFILE.schema, PERIOD)
+        return read_layer(self.spark, self.conformed_path, self.profile.schema, PERIOD)
+
+    def conformed_month(self, period: str) -> DataFrame:
+        return read_partition(self.spark, self.conformed_path, self.profile.schema, PERIOD, period)
 
     def cells(self) -> DataFrame:
-        return read_layer(self.spark, self.cells_path, CELLS.schema(PROFILE.schema), PERIOD)
+        return read_layer(self.spark, self.cells_path, CELLS.schema(self.profile.schema), PERIOD)
 
     def mart(self, mart: Mart) -> DataFrame:
-        return read_table(self.spark, self.mart_path(mart), mart.schema(PROFILE.schema))
-
-    def store_raw(self, raw: DataFrame) -> None:
-        """Replace the months of the raw layer that occur in the rows; later files may follow."""
-        months = collect_small(raw.select(PERIOD).distinct(), MAX_MONTHS, "months")
-        write_layer(raw, self.raw_path, PERIOD)
-        receipt = {"file_id": 0, "version": uuid.uuid4().hex}
-        for (month,) in months:
-            files.write_receipt(self.spark, partition_folder(self.raw_path, PERIOD, month), receipt)
-
-    def store_conformed(self, raw: DataFrame, codebook: Codebook, strict: bool = False) -> None:
-        """Conform raw rows and replace their months in the layer."""
-        write_layer(conform(raw, PROFILE, codebook, strict=strict), self.conformed_path, PERIOD)
+        return read_table(self.spark, self.mart_path(mart), mart.schema(self.profile.schema))
+
+    def store_raw(self, survey: Survey) -> None:
+        """Replace the raw layer with that of a data folder; later files may follow."""
+        write_table(survey.raw, self.raw_path, PERIOD)
+        for month in stored_partitions(self.spark, self.raw_path, PERIOD):
+            receipt = {"file_id": 0, "version": survey.raw_version(month)}
+            self.mark_finished(self.raw_path, month, receipt)
+
+    def store_conformed(
+        self, survey: Survey, raw: DataFrame, codebook: Codebook, strict: bool = False
+    ) -> tuple[dict[str, int], int]:
+        """Replace the whole conformed layer. Returns its rows by month, and the rows rejected."""
+        conformed, seen = self._conformed(raw, codebook, strict)
+        write_table(conformed, self.conformed_path, PERIOD)
+        # These counts come from Parquet footers.
+        counts = rows_per_period(self.conformed(), PERIOD)
+        accepted = dict(sorted(collect_small(counts, MAX_MONTHS, "months")))
+        for period, rows in accepted.items():
+            source = self._source(survey.raw_version(period), codebook)
+            self.mark_finished(self.conformed_path, period, source | _outcome(strict, rows))
+        return accepted, seen.get.get("rows", 0) - sum(accepted.values())
+
+    def conform_month(
+        self, raw: DataFrame, period: str, version: str, codebook: Codebook, strict: bool = False
+    ) -> None:
+        """Conform a month's raw rows, unless this version of them is stored in this very way."""
+        source, stored = self._source(version, codebook), self.receipt(self.conformed_path, period)
+        if stored and source.items() <= stored.items() and stored["strict"] >= strict:
+            return
+        conformed, seen = self._conformed(raw, codebook, strict)
+        write_partition(conformed, self.conformed_path, PERIOD, period)
+        accepted = self.conformed_month(period).count()
+        self.mark_finished(self.conformed_path, period, source | _outcome(strict, accepted))
+        rejected = seen.get.get("rows", 0) - accepted
+        logger.info("%s: %d rows accepted, %d rejected", period, accepted, rejected)
 
     def store_mart(self, mart: Mart, table: DataFrame) -> DataFrame:
         """Replace a mart and its CSV export, and return the mart as stored."""
         write_table(table, self.mart_path(mart))
         stored = self.mart(mart)
-        export_stored(stored, self.mart_path(mart), self.path("exports", mart.name), mart.order)
+        ordered = stored.coalesce(1).sortWithinPartitions(*mart.order)
+        export_in_order(ordered, self.path("exports", mart.name))
         return stored
 
     def store_marts(self, conformed: DataFrame) -> None:
@@ -118,55 +189,92 @@ class Lake:
         tables = [(mart, mart.build_from(cells, CELLS)) for mart in MARTS]
         concurrently(self.spark, (partial(self.store_mart, *each) for each in tables))
 
-    def preview_raw(self, raw: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
-        """Export the first raw rows of each month in load order, and return them numbered."""
+    def preview_raw(
+        self, raw: DataFrame, rows: int = PREVIEW_ROWS, only: Iterable[str] | None = None
+    ) -> DataFrame:
+        """Export the first raw rows of each month, or of ``only`` some; return them numbered."""
         heads = first_rows(raw, PERIOD, RECORD, rows)
-        export_previews(heads, self.path("previews", RAW_TABLE), PERIOD, RAW_SCHEMA.names[1:])
+        export_previews(heads, self.path("previews", RAW_TABLE), PERIOD, raw.columns[1:], only)
         return heads
 
     def preview_conformed(
-        self, raw: DataFrame, codebook: Codebook, rows: int = PREVIEW_ROWS
+        self,
+        raw: DataFrame,
+        codebook: Codebook,
+        rows: int = PREVIEW_ROWS,
+        only: Iterable[str] | None = None,
     ) -> DataFrame:
-        """Export the first conformed rows of each month in load order, and return them numbered.
+        """The same for the conformed rows."""
+        heads, path = self.conformed_heads(raw, codebook, rows), self.path("previews", CONFORMED_TABLE)
+        export_previews(heads, path, PERIOD, self.profile.schema.names, only)
+        return heads
 
-        They are taken from the raw rows, because the conformed layer keeps no load order.
-        """
-        valid = keep_valid(type_variables(raw, PROFILE, [RECORD]), PROFILE)
+    def conformed_heads(self, raw: DataFrame, codebook: Codebook, rows: int) -> DataFrame:
+        """Each month's first conformed rows, from the raw ones, which alone keep the load order."""
+        valid = keep_valid(type_variables(raw, self.profile, [RECORD]), self.profile)
         heads = first_rows(valid, PERIOD, RECORD, rows)
-        heads = finish(heads, PROFILE, codebook, keep=[RECORD, "posicao"])
-        export_previews(heads, self.path("previews", CONFORMED_TABLE), PERIOD, PROFILE.schema.names)
-        return heads
+        return finish(heads, self.profile, codebook, keep=[RECORD, "posicao"])
 
     def register(self, database: str | None = None) -> Published:
         """Declare both layers and the six marts as external tables; doing so again is harmless."""
-        layers = {
-            RAW_TABLE: (self.raw_path, RAW_SCHEMA, PERIOD),
-            CONFORMED_TABLE: (self.conformed_path, PROFILE.schema, PERIOD),
-        }
-        return self._register(database, layers)
+        conformed = {CONFORMED_TABLE: (self.conformed_path, self.profile.schema, PERIOD)}
+        return self._register(database, self._raw_table() | conformed | self._mart_tables())
+
+    def register_raw(self, database: str | None = None) -> Published:
+        """Declare only the raw layer, with all the columns and months that it has by now."""
+        files.make_folder(self.spark, self.raw_path)
+        return self._register(database, self._raw_table())
 
     def register_marts(self, database: str | None = None) -> Published:
         """Declare only the six marts, which is all that reports need."""
-        return self._register(database, {})
+        return self._register(database, self._mart_tables())
+
+    def _admitted(self) -> list[str]:
+        return (files.read_receipt(self.spark, self.path("questions")) or {}).get("names", [])
+
+    def _source(self, version: str, codebook: Codebook) -> dict:
+        return {"version": version, "labels": codebook.fingerprint, "profile": digest(self.profile)}
+
+    def _conformed(
+        self, raw: DataFrame, codebook: Codebook, strict: bool
+    ) -> tuple[DataFrame, Observation]:
+        """The conformed rows, and the number of raw ones as seen while those are written."""
+        require_columns(raw, [*self.profile.raw_columns, PERIOD])
+        seen = Observation()
+        counted = raw.select(*self.profile.raw_columns, PERIOD).observe(seen, F.expr("count(*) rows"))
+        valid = keep_valid(type_variables(counted, self.profile, strict=strict), self.profile)
+        return finish(valid, self.profile, codebook), seen
+
+    def _raw_table(self) -> dict[str, tuple]:
+        return {RAW_TABLE: (self.raw_path, self.raw_schema(), PERIOD)}
 
-    def _register(
-        self, database: str | None, layers: dict[str, tuple[str, StructType, str]]
-    ) -> Published:
+    def _mart_tables(self) -> dict[str, tuple]:
+        return {mart.name: (self.mart_path(mart), mart.schema(self.profile.schema)) for mart in MARTS}
+
+    def _register(self, database: str | None, tables: dict[str, tuple]) -> Published:
         # An unnamed database is named after the lake, so that two lakes never share tables.
         database = database or f"survey_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         catalog.create_database(self.spark, database, self.path("database"))
-        marts = {mart.name: (self.mart_path(mart), mart.schema(PROFILE.schema)) for mart in MARTS}
         concurrently(
             self.spark,
             (
                 partial(catalog.register_table, self.spark, database, name, *table)
-                for name, table in (layers | marts).items()
+                for name, table in tables.items()
             ),
         )
-        logger.info("Registered %d tables in the database %s", len(layers | marts), database)
+        logger.info("Registered %d tables in the database %s", len(tables), database)
         return Published(database)
 
 
+def digest(definition: Profile | Mart) -> str:
+    """Changes whenever anything in the definition does."""
+    return hashlib.sha256(repr(definition).encode()).hexdigest()
+
+
+def _outcome(strict: bool, accepted: int) -> dict:
+    return {"strict": strict, "accepted": accepted}
+
+
 def derived_raw_path(survey: Survey, out: str | None, job: str) -> str:
     """Where a job may store a raw table of its own: never over one that it did not write."""
     lake, claim = Lake(survey.spark, out), {"raw_layer_by": job}

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wavemart.functions.sql import literal
 from wavemart.health.indicators import WORKING_SYMPTOMATIC
 from wavemart.health.marts import MARTS
-from wavemart.health.questionnaire import MAX_MONTHS, NOVEMBER, PERIOD, PROFILE, RECORD
+from wavemart.health.questionnaire import NOVEMBER, PERIOD, PROFILE, RECORD
 from wavemart.operators.audit import rows_per_period, table_counts
-from wavemart.operators.bounded import collect_small
 from wavemart.operators.compare import for_periods
 from wavemart.operators.conform import require_columns
 from wavemart.operators.union import union_by_name
@@ -18,7 +17,6 @@ from wavemart.plans.lake import CONFORMED_TABLE, PREVIEW_ROWS, RAW_TABLE, Lake,
 from wavemart.plans.survey import Survey
 from wavemart.session import concurrently
 from wavemart.sources import catalog
-from wavemart.sources.layers import stored_partitions
 
 logger = logging.getLogger(__name__)
 
@@ -35,17 +33,14 @@ def conform_survey(
     raw = survey.raw_as_stored()
     require_columns(raw, [RECORD, PERIOD, *PROFILE.variables])
     codebook = survey.codebook()
-    _, _, raw_rows = concurrently(
+    (stored, rejected), _ = concurrently(
         spark,
         [
-            partial(lake.store_conformed, raw, codebook, strict),
+            partial(lake.store_conformed, survey, raw, codebook, strict),
             partial(lake.preview_conformed, raw, codebook),
-            partial(_rows_by_month, raw),
         ],
     )
     conformed = lake.conformed()
-    stored = _rows_by_month(conformed)
-    rejected = sum(rows - stored.get(period, 0) for period, rows in raw_rows.items())
     logger.info("Rejected %d rows for their age", rejected)
     for period, rows in stored.items():
         logger.info("%s: %d rows", period, rows)
@@ -79,12 +74,13 @@ def working_symptomatic_extract(
     """One month's people who worked with fever or cough, for follow-up.
 
     They are read from that month's partition of the conformed layer in ``out``, which is stored
-    first if it is not there yet.
+    first unless it is finished and up to date. Without a raw table, being finished is enough.
     """
-    lake = Lake(spark, out)
-    if period not in stored_partitions(spark, lake.conformed_path, PERIOD):
-        survey = Survey(spark, data_dir)
-        lake.store_conformed(for_periods(survey.raw, PERIOD, [period]), survey.codebook())
+    survey, lake = Survey(spark, data_dir), Lake(spark, out)
+    version = survey.raw_version(period)
+    if version is not None or lake.receipt(lake.conformed_path, period) is None:
+        raw = for_periods(survey.raw, PERIOD, [period])
+        lake.conform_month(raw, period, version, survey.codebook())
     return (
         for_periods(lake.conformed(), PERIOD, [period])
         .where(WORKING_SYMPTOMATIC.condition)
@@ -109,14 +105,13 @@ def publish_catalog(
     Returns the rows and months that each of the eight tables gives when it is read by name.
     """
     survey, lake = Survey(spark, data_dir), Lake(spark, out)
-    raw = survey.raw
 
     def store_raw() -> None:
         if not lake.is_folder_of(survey):
-            lake.store_raw(raw)
+            lake.store_raw(survey)
 
     def store_conformed_and_marts() -> None:
-        lake.store_conformed(raw, survey.codebook())
+        lake.store_conformed(survey, survey.raw, survey.codebook())
         lake.store_marts(lake.conformed())
 
     concurrently(spark, [store_raw, store_conformed_and_marts])
@@ -133,7 +128,3 @@ def publish_catalog(
     ]
     marts = table_counts({mart.name: spark.table(mart.name) for mart in MARTS})
     return union_by_name([*layers, marts.selectExpr("*", "0L AS particoes")])
-
-
-def _rows_by_month(layer: DataFrame) -> dict[str, int]:
-    return dict(sorted(collect_small(rows_per_period(layer, PERIOD), MAX_MONTHS, "months")))

@@ -1,8 +1,9 @@
 """From monthly files to marts, one month at a time and safe to stop at any point.
 
-Every stored month carries a receipt that names the delivery it came from. A stage works on the
-months whose receipt is absent or differs from that of the stage before it. So a restart, a late
-file and a corrected file are all the same case, and finished months are never touched.
+Every stored month carries a receipt that names what it was built from: the delivery's content,
+the profile, the labels and the mart definitions. A stage works on the months whose receipt is absent
+or out of date. So a restart, a late file, a corrected file and a switched profile are all the same
+case, and finished months are never touched.
 """
 
 import logging
@@ -12,33 +13,38 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavemart.functions.sql import literal
 from wavemart.health.indicators import HEADLINE, SYMPTOMATIC, WORKED
 from wavemart.health.labels import DEFAULT_CODEBOOK
 from wavemart.health.marts import CELLS, MARTS, MONTHLY
-from wavemart.health.questionnaire import PERIOD, PROFILE, QUESTIONS
-from wavemart.health.tables import RAW_SCHEMA
-from wavemart.operators.audit import rows_per_period, table_counts
+from wavemart.health.questionnaire import PERIOD, PROFILE, PROFILES
+from wavemart.operators.audit import rows_per_period
 from wavemart.operators.bounded import local_table
 from wavemart.operators.codebook import Codebook
 from wavemart.operators.compare import for_periods
-from wavemart.operators.conform import conform
+from wavemart.operators.conform import Profile
 from wavemart.operators.measures import Mart
 from wavemart.operators.union import union_by_name
-from wavemart.plans.lake import CONFORMED_TABLE, RAW_TABLE, Lake
+from wavemart.plans.lake import CONFORMED_TABLE, RAW_TABLE, Lake, digest
 from wavemart.plans.survey import Survey
 from wavemart.session import concurrently
 from wavemart.sources import files
-from wavemart.sources.exports import export_empty_preview
-from wavemart.sources.layers import (
-    partition_folder,
-    read_partition,
-    stored_partitions,
-    write_partition,
+from wavemart.sources.layers import stored_partitions, write_partition
+from wavemart.sources.scratch import materialise
+from wavemart.sources.waves import (
+    NoWavesError,
+    Wave,
+    delivered,
+    in_force,
+    question_names,
+    raw_rows,
 )
-from wavemart.sources.waves import NoWavesError, Wave, delivered, in_force, raw_rows
 
 logger = logging.getLogger(__name__)
 
+# The counts of the monthly mart that depend on a disputed variable.
+_DISPUTED = ("internados", "plano_saude", "ficou_em_casa", "remoto", "bolsa_familia", "auxilio")
+
 
 class UnfinishedMonthError(RuntimeError):
     """A stage was asked to build on a month that the stage before it has not finished."""
@@ -52,12 +58,14 @@ def run(
     database: str | None = None,
     on_missing: str = "skip",
     strict: bool = False,
+    profile: Profile = PROFILE,
 ) -> DataFrame:
     """Take the listed files through all layers, previews and the catalog; return the digest.
 
-    Run it again with the same ``out`` to finish a stopped run or to take in new files.
+    Run it again with the same ``out`` to finish a stopped run, to take in new files or to switch
+    the ``profile``.
     """
-    lake = Lake(spark, out)
+    lake = Lake(spark, out, profile)
     load_raw(lake, waves, on_missing)
     conform_months(lake, codebook, strict=strict)
     concurrently(spark, [partial(refresh_marts, lake), partial(refresh_previews, lake, codebook)])
@@ -81,7 +89,7 @@ def apply_deliveries(
     """
     arrived = delivered(lake.spark, waves)
     for wave in arrived:
-        _load_wave(lake, wave)
+        load_wave(lake, wave)
         conform_months(lake, codebook, [wave.period])
     refresh_marts(lake)
     return arrived
@@ -92,7 +100,7 @@ def reload_corrected_month(spark: SparkSession, data_dir: str, out: str | None =
     survey, lake = Survey(spark, data_dir), Lake(spark, out)
     periods = [wave.period for wave in apply_deliveries(lake, survey.waves(), survey.codebook())]
     rows = (
-        (period, _receipt(lake, lake.raw_path, period)["file_id"], periods.count(period))
+        (period, lake.receipt(lake.raw_path, period)["file_id"], periods.count(period))
         for period in set(periods)
     )
     in_place = local_table(spark, rows, f"{PERIOD} string, file_id bigint, deliveries bigint")
@@ -100,12 +108,43 @@ def reload_corrected_month(spark: SparkSession, data_dir: str, out: str | None =
     return in_place.join(counts, PERIOD, "left").fillna(0).orderBy(PERIOD)
 
 
+def switch_profile(
+    spark: SparkSession, data_dir: str, out: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Run all layers under the mapping in use and then the documented one; compare their counts.
+
+    The raw layer is loaded once. The lake and its tables are left under the documented mapping.
+    """
+    survey, lake = Survey(spark, data_dir), Lake(spark, out)
+    waves, codebook = survey.waves(), survey.codebook()
+    counts = ["total_pessoas", *(f"qtd_{name}" for name in _DISPUTED)]
+    if not any(wave.has_arrived(spark) for wave in waves):
+        columns = ", ".join(f"{name} bigint" for name in counts)
+        return local_table(spark, [], f"profile string, {PERIOD} string, {columns}")
+    results = []
+    for name, profile in PROFILES.items():
+        run(spark, waves, lake.root, codebook, database, profile=profile)
+        monthly = lake.mart(MONTHLY).selectExpr(f"{literal(name)} AS profile", PERIOD, *counts)
+        results.append(materialise(monthly, "monthly"))
+    return union_by_name(results)
+
+
 def load_raw(lake: Lake, waves: Iterable[Wave], on_missing: str = "skip") -> None:
     """Stage 1: store each month's latest delivered file as text, unless it is stored already."""
     current = in_force(delivered(lake.spark, waves, on_missing))
     if not current and not stored_partitions(lake.spark, lake.raw_path, PERIOD):
         raise NoWavesError("None of the listed files has been delivered")
-    concurrently(lake.spark, (partial(_load_wave, lake, wave) for wave in current))
+    headers = concurrently(lake.spark, (partial(wave.column_names, lake.spark) for wave in current))
+    for wave, names in zip(current, headers):
+        _admit_columns(lake, wave, names)
+    concurrently(lake.spark, (partial(_store_wave, lake, *each) for each in zip(current, headers)))
+
+
+def load_wave(lake: Lake, wave: Wave) -> dict:
+    """Store one delivered file in place of its month, and return the month's receipt."""
+    names = wave.column_names(lake.spark)
+    _admit_columns(lake, wave, names)
+    return _store_wave(lake, wave, names)
 
 
 def conform_months(
@@ -114,11 +153,15 @@ def conform_months(
     periods: Sequence[str] | None = None,
     strict: bool = False,
 ) -> None:
-    """Stage 2: conform the stored raw months, or the given ones, whose file or labels changed.
+    """Stage 2: conform the stored raw months, or the given ones, that are out of date.
 
     A malformed code becomes null, or stops its month if ``strict``.
     """
-    _each_month(lake, partial(_conform_month, lake, codebook, strict), periods)
+
+    def conform(period: str) -> None:
+        lake.conform_month(lake.raw_month(period), period, _raw_version(lake, period), codebook, strict)
+
+    _each_month(lake, conform, periods)
 
 
 def refresh_marts(lake: Lake) -> None:
@@ -133,33 +176,30 @@ def refresh_marts(lake: Lake) -> None:
     cells = lake.cells()
 
     def refresh(mart: Mart) -> None:
-        if files.read_receipt(lake.spark, lake.mart_path(mart)) != sources:
+        receipt = {"months": sources, "mart": digest(mart)}
+        if files.read_receipt(lake.spark, lake.mart_path(mart)) != receipt:
             lake.store_mart(mart, mart.build_from(cells, CELLS))
-            files.write_receipt(lake.spark, lake.mart_path(mart), sources)
+            files.write_receipt(lake.spark, lake.mart_path(mart), receipt)
 
     concurrently(lake.spark, (partial(refresh, mart) for mart in MARTS))
 
 
 def refresh_previews(lake: Lake, codebook: Codebook = DEFAULT_CODEBOOK) -> None:
     """Export the first rows of both layers for the months that changed."""
-    spark, folder = lake.spark, lake.path("previews")
-    months = _each_month(lake, partial(_conformed_receipt, lake))
-    shown = files.read_receipt(spark, folder) or {}
-    changed = {period: seen for period, seen in months.items() if shown.get(period) != seen}
-    if not changed:
-        return
-    raw = for_periods(lake.raw(), PERIOD, changed)
-    concurrently(
-        spark, [partial(lake.preview_raw, raw), partial(lake.preview_conformed, raw, codebook)]
-    )
-    for period, seen in changed.items():
-        if not seen["accepted"]:
-            path = lake.path("previews", CONFORMED_TABLE)
-            export_empty_preview(spark, path, period, PROFILE.schema.names)
-        if not seen["accepted"] + seen["rejected"]:
-            path = lake.path("previews", RAW_TABLE)
-            export_empty_preview(spark, path, period, RAW_SCHEMA.names[1:])
-    files.write_receipt(spark, folder, months)
+    conformed = _each_month(lake, partial(_conformed_receipt, lake))
+    raw = {period: [seen["version"], lake.questions()] for period, seen in conformed.items()}
+
+    def refresh(table: str, months: dict, export: Callable) -> None:
+        folder = lake.path("previews", table)
+        shown = files.read_receipt(lake.spark, folder) or {}
+        changed = [period for period, seen in months.items() if shown.get(period) != seen]
+        if changed:
+            export(for_periods(lake.raw(), PERIOD, changed), only=changed)
+            files.write_receipt(lake.spark, folder, months)
+
+    preview_conformed = partial(lake.preview_conformed, codebook=codebook)
+    layers = [(RAW_TABLE, raw, lake.preview_raw), (CONFORMED_TABLE, conformed, preview_conformed)]
+    concurrently(lake.spark, (partial(refresh, *layer) for layer in layers))
 
 
 def monthly_digest(lake: Lake) -> DataFrame:
@@ -195,64 +235,53 @@ def stored_counts(lake: Lake) -> DataFrame:
     return union_by_name(tables).groupBy(PERIOD).agg(*sums).orderBy(PERIOD)
 
 
-def _load_wave(lake: Lake, wave: Wave) -> None:
-    receipt = {"file_id": wave.file_id, "version": wave.version(lake.spark)}
-    stored = _receipt(lake, lake.raw_path, wave.period)
-    if stored and (stored == receipt or stored["file_id"] > wave.file_id):
-        logger.info("Skipped %s: the month holds it or a later delivery", wave)
-        return
-    rows = raw_rows(lake.spark, wave, PERIOD, QUESTIONS)
-    write_partition(rows, lake.raw_path, PERIOD, wave.period)
-    _mark_finished(lake, lake.raw_path, wave.period, receipt)
-    logger.info("Loaded %s", wave)
+def _admit_columns(lake: Lake, wave: Wave, names: Sequence[str]) -> None:
+    new = lake.admit_questions(question_names(names, PERIOD))
+    if new:
+        logger.warning("%s brings new columns: %s", wave, ", ".join(new))
+    absent = [column for column in lake.profile.raw_columns if column not in names]
+    if absent:
+        logger.warning("%s lacks columns of the profile: %s", wave, ", ".join(absent))
 
 
-def _conform_month(lake: Lake, codebook: Codebook, strict: bool, period: str) -> None:
-    source = {"version": _raw_version(lake, period), "labels": codebook.fingerprint}
-    if source.items() <= (_receipt(lake, lake.conformed_path, period) or {}).items():
-        return
-    raw = read_partition(lake.spark, lake.raw_path, RAW_SCHEMA, PERIOD, period)
-    conformed = conform(raw, PROFILE, codebook, strict=strict)
-    write_partition(conformed, lake.conformed_path, PERIOD, period)
-    # Both counts come from Parquet footers.
-    stored = read_partition(lake.spark, lake.conformed_path, PROFILE.schema, PERIOD, period)
-    sizes = dict(table_counts({"raw": raw, "accepted": stored}).collect())
-    counts = {"accepted": sizes["accepted"], "rejected": sizes["raw"] - sizes["accepted"]}
-    _mark_finished(lake, lake.conformed_path, period, source | counts)
-    logger.info("%s: %d rows accepted, %d rejected", period, counts["accepted"], counts["rejected"])
+def _store_wave(lake: Lake, wave: Wave, names: Sequence[str]) -> dict:
+    source = {"file_id": wave.file_id, "version": wave.version(lake.spark)}
+    stored = lake.receipt(lake.raw_path, wave.period)
+    if stored and (source.items() <= stored.items() or stored["file_id"] > wave.file_id):
+        logger.info("Skipped %s: the month holds it or a later delivery", wave)
+        return stored
+    rows = raw_rows(lake.spark, wave, PERIOD, lake.presumed)
+    write_partition(rows, lake.raw_path, PERIOD, wave.period)
+    receipt = source | {"rows": lake.raw_month(wave.period).count(), "columns": len(set(names))}
+    lake.mark_finished(lake.raw_path, wave.period, receipt)
+    logger.info("Loaded %s: %d rows, %d columns", wave, receipt["rows"], receipt["columns"])
+    if not receipt["rows"]:
+        logger.warning("%s has no records", wave)
+    return receipt
 
 
 def _count_month(lake: Lake, period: str) -> dict:
-    source = _conformed_receipt(lake, period)
-    if _receipt(lake, lake.cells_path, period) != source:
-        people = read_partition(lake.spark, lake.conformed_path, PROFILE.schema, PERIOD, period)
-        write_partition(CELLS.build(people), lake.cells_path, PERIOD, period)
-        _mark_finished(lake, lake.cells_path, period, source)
+    source = _conformed_receipt(lake, period) | {"cells": digest(CELLS)}
+    if lake.receipt(lake.cells_path, period) != source:
+        write_partition(CELLS.build(lake.conformed_month(period)), lake.cells_path, PERIOD, period)
+        lake.mark_finished(lake.cells_path, period, source)
     return source
 
 
 def _raw_version(lake: Lake, period: str) -> str:
-    receipt = _receipt(lake, lake.raw_path, period)
+    receipt = lake.receipt(lake.raw_path, period)
     if receipt is None:
         raise UnfinishedMonthError(f"{period} is not fully loaded; load its file again")
     return receipt["version"]
 
 
 def _conformed_receipt(lake: Lake, period: str) -> dict:
-    receipt = _receipt(lake, lake.conformed_path, period)
+    receipt = lake.receipt(lake.conformed_path, period)
     if receipt is None or receipt["version"] != _raw_version(lake, period):
         raise UnfinishedMonthError(f"{period} has not been conformed since it was loaded")
     return receipt
 
 
-def _receipt(lake: Lake, layer: str, period: str) -> dict | None:
-    return files.read_receipt(lake.spark, partition_folder(layer, PERIOD, period))
-
-
-def _mark_finished(lake: Lake, layer: str, period: str, receipt: dict) -> None:
-    files.write_receipt(lake.spark, partition_folder(layer, PERIOD, period), receipt)
-
-
 def _each_month(lake: Lake, step: Callable, periods: Sequence[str] | None = None) -> dict:
     if periods is None:
         periods = stored_partitions(lake.spark, lake.raw_path, PERIOD)

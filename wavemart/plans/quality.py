@@ -10,6 +10,7 @@ from wavemart.functions.rates import percentage
 from wavemart.functions.sql import literal, over, stack
 from wavemart.health import indicators as on
 from wavemart.health.questionnaire import (
+    DOCUMENTED_PROFILE,
     LISTED_STATE,
     PERIOD,
     PROFILE,
@@ -28,15 +29,15 @@ logger = logging.getLogger(__name__)
 
 MINIMUM_WORKING_AGE = 14
 
-# The questions that the survey's documentation gives for six indicators, where the conformed
-# layer reads others. An indicator holds if any of its questions is answered with 1.
+# The indicators whose questions are disputed, each with those that the documentation gives. An
+# indicator holds if any of its questions is answered with 1.
 DOCUMENTED_QUESTIONS = {
-    on.HOSPITALISED: ["b005"],
-    on.INSURED: ["b007"],
-    on.STAYED_HOME: ["f001"],
-    on.REMOTE: ["c013"],
-    on.FAMILY_BENEFIT: ["e001"],
-    on.EMERGENCY_AID: ["e0021", "e0022", "e0023", "e0024"],
+    on.HOSPITALISED: DOCUMENTED_PROFILE.sources["foi_internado"],
+    on.INSURED: DOCUMENTED_PROFILE.sources["possui_plano_saude"],
+    on.STAYED_HOME: DOCUMENTED_PROFILE.sources["fez_restricao_contato"],
+    on.REMOTE: DOCUMENTED_PROFILE.sources["trabalho_remoto"],
+    on.FAMILY_BENEFIT: DOCUMENTED_PROFILE.sources["recebeu_bolsa_familia"],
+    on.EMERGENCY_AID: DOCUMENTED_PROFILE.sources["solicitou_auxilio_emergencial"],
 }
 
 

@@ -48,12 +48,16 @@ def run_report_suite(
 
 
 def save_reports(
-    lake: Lake, published: Published, own_sql: Mapping[str, str] | None = None
+    lake: Lake,
+    published: Published,
+    own_sql: Mapping[str, str] | None = None,
+    one_file: bool = True,
 ) -> DataFrame:
     """Save the pack as CSV under ``reports/``, once all six marts are seen to be registered.
 
     ``own_sql`` adds reports by name, as SELECT statements over the database's tables. Returns
     each report's place in the pack, its name, its columns and the rows found in its saved file.
+    Each report is one file; for own SQL with a large result, ask for parts with ``one_file=False``.
     """
     spark = lake.spark
     for name in own_sql or ():
@@ -67,7 +71,7 @@ def save_reports(
 
     def save(place: int, name: str, report: Callable[[], DataFrame]) -> DataFrame:
         result, path = report(), lake.path("reports", name)
-        export_in_order(result, path)
+        export_in_order(result, path, one_file)
         return read_export(spark, path, result.schema).selectExpr(
             f"{place} AS posicao",
             f"{literal(name)} AS relatorio",

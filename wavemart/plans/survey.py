@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from wavemart.functions.sql import literal, stack
 from wavemart.health.labels import DEFAULT_CODEBOOK, QUESTION_LABELS
-from wavemart.health.questionnaire import PERIOD, PROFILE, REGION, STATE_NAME
+from wavemart.health.questionnaire import MAX_MONTHS, PERIOD, PROFILE, REGION, STATE_NAME
 from wavemart.health.tables import RAW_SCHEMA, SCHEMAS
 from wavemart.operators.bounded import collect_small, local_table
 from wavemart.operators.codebook import Codebook, Label, load_codebook
@@ -17,7 +17,7 @@ from wavemart.operators.conform import Bands, describe, keep_valid, type_variabl
 from wavemart.operators.measures import Measure, summarise
 from wavemart.operators.union import union_by_name
 from wavemart.sources import files
-from wavemart.sources.layers import read_layer, read_table
+from wavemart.sources.layers import partition_folder, read_layer, read_table, stored_partitions
 from wavemart.sources.waves import LandedWave
 
 MAX_LISTED_FILES = 50_000
@@ -51,6 +51,34 @@ class Survey:
         fields = [RAW_SCHEMA[PERIOD] if field.name == PERIOD else field for field in found]
         return read_layer(self.spark, path, StructType(fields), PERIOD)
 
+    def raw_version(self, period: str) -> str | None:
+        """Changes whenever the month's raw rows may have; ``None`` if there is no raw table.
+
+        A month that the loader stored has the version in its receipt. In a table that is not
+        partitioned by month, all months change together.
+        """
+        if period not in self._partitions:
+            return self._table_version
+        folder = partition_folder(self.path("survey_raw"), PERIOD, period)
+        receipt = files.read_receipt(self.spark, folder)
+        return receipt["version"] if receipt else files.fingerprint(self.spark, folder)
+
+    def raw_versions(self) -> dict[str, str]:
+        """The version of every month of the raw layer."""
+        periods = self._partitions or [
+            row[PERIOD]
+            for row in collect_small(self.raw.select(PERIOD).distinct(), MAX_MONTHS, "months")
+        ]
+        return {period: self.raw_version(period) for period in sorted(periods)}
+
+    @cached_property
+    def _partitions(self) -> list[str]:
+        return stored_partitions(self.spark, self.path("survey_raw"), PERIOD)
+
+    @cached_property
+    def _table_version(self) -> str | None:
+        return files.fingerprint(self.spark, self.path("survey_raw"))
+
     def waves(self) -> list[LandedWave]:
         """The listed monthly files, delivered or not, in order of delivery."""
         listed = collect_small(self.table("wave_files"), MAX_LISTED_FILES, "listed files")

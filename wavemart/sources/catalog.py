@@ -31,7 +31,8 @@ def register_table(
 ) -> None:
     """Declare an external table unless it exists, and make all its stored rows visible.
 
-    A table of that name over another folder is an error: it would answer from other data.
+    A table of that name over another folder is an error: it would answer from other data. One
+    with other columns is declared anew, which leaves its files alone.
     """
     name = table_name(database, table)
     location = files.qualified(spark, path)
@@ -40,18 +41,19 @@ def register_table(
         if registered != location:
             raise ValueError(f"{name} is registered over {registered}, not over {location}")
         spark.catalog.refreshTable(name)
-    else:
-        columns = ", ".join(
-            f"{identifier(field.name)} {field.dataType.simpleString()}" for field in schema
-        )
-        partitioning = f"PARTITIONED BY ({identifier(partition_by)})" if partition_by else ""
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-            f"{partitioning} LOCATION {literal(location)}"
-        )
+        if dict(spark.table(name).dtypes) != {f.name: f.dataType.simpleString() for f in schema}:
+            spark.sql(f"DROP TABLE {name}")
+    columns = ", ".join(
+        f"{identifier(field.name)} {field.dataType.simpleString()}" for field in schema
+    )
+    partitioning = f"PARTITIONED BY ({identifier(partition_by)})" if partition_by else ""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+        f"{partitioning} LOCATION {literal(location)}"
+    )
     if partition_by:
         # A partitioned table reads as empty until the catalog has been told of its folders.
-        spark.catalog.recoverPartitions(name)
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
 
 
 def table_location(spark: SparkSession, name: str) -> str:

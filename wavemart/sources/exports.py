@@ -1,31 +1,31 @@
 """CSV for people: UTF-8 with a header and a byte-order mark, so spreadsheets show the accents."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wavemart.functions.sql import identifier
+from wavemart.operators.union import union_by_name
 from wavemart.sources import files
-from wavemart.sources.layers import partition_folder
+from wavemart.sources.layers import escape_name, partition_folder, stored_partitions
 
 BYTE_ORDER_MARK = "\ufeff"
 PREVIEW_FOLDER = "mes"
 
-# A table stored in more bytes than this is exported as several files, sorted across them.
-MAX_SINGLE_FILE_BYTES = 32 * 1024 * 1024
+_FORMAT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def export_in_order(rows: DataFrame, path: str) -> None:
-    """Replace the folder with the rows. Its part files, taken by name, keep the rows' order."""
-    _csv_writer(rows).csv(path)
+def export_in_order(rows: DataFrame, path: str, one_file: bool = True) -> None:
+    """Replace the folder with the rows in their order, as one file named after the folder.
 
-
-def export_stored(table: DataFrame, stored_at: str, path: str, order: Sequence[str]) -> None:
-    """Export a stored table sorted, as one file if its size allows."""
-    if files.status(table.sparkSession, stored_at).size <= MAX_SINGLE_FILE_BYTES:
-        export_in_order(table.coalesce(1).sortWithinPartitions(*order), path)
-    else:
-        export_in_order(table.orderBy(*order), path)
+    Marts and reports do not grow with the number of people. For a table that does, pass
+    ``one_file=False`` and get part files, which keep the order when taken by name.
+    """
+    _csv_writer(rows.coalesce(1) if one_file else rows).csv(path)
+    if one_file:
+        _name_part(rows.sparkSession, path, files.join(path, f"{_last_name(path)}.csv"))
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -34,40 +34,77 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.csv(path, schema, header=True, escape='"', multiLine=True, nullValue="\0")
 
 
-def export_previews(heads: DataFrame, path: str, period: str, columns: Sequence[str]) -> None:
-    """Write the first rows of each period as one file per period, replacing only those periods.
+def export_previews(
+    heads: DataFrame,
+    path: str,
+    period: str,
+    columns: Sequence[str],
+    only: Iterable[str] | None = None,
+) -> None:
+    """Write the first rows of each period as one file, named after the folder and the period.
 
-    ``heads`` comes from :func:`wavemart.operators.ranking.first_rows`, which leaves each period
-    in one task.
+    The folder is replaced, unless ``only`` some periods are; one of those without rows then gets
+    just the header. ``heads`` comes from :func:`wavemart.operators.ranking.first_rows`, which
+    leaves each period in one task.
     """
+    spark = heads.sparkSession
     rows = (
         heads.selectExpr("*", f"{period} AS {PREVIEW_FOLDER}")
         .sortWithinPartitions(PREVIEW_FOLDER, "posicao")
-        .selectExpr(*columns, PREVIEW_FOLDER)
+        .select(*map(identifier, columns), PREVIEW_FOLDER)
     )
-    writer = _csv_writer(rows).option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(PREVIEW_FOLDER).csv(path)
+    mode = "static" if only is None else "dynamic"
+    _csv_writer(rows).option("partitionOverwriteMode", mode).partitionBy(PREVIEW_FOLDER).csv(path)
+    for value in stored_partitions(spark, path, PREVIEW_FOLDER) if only is None else only:
+        folder = partition_folder(path, PREVIEW_FOLDER, value)
+        if not _parts(spark, folder):
+            nothing = spark.range(0).select(*(F.lit("").alias(column) for column in columns))
+            _csv_writer(nothing.coalesce(1)).csv(folder)
+        _name_part(spark, folder, files.join(folder, f"{_last_name(path)}_{escape_name(value)}.csv"))
 
 
-def export_empty_preview(
-    spark: SparkSession, path: str, period: str, columns: Sequence[str]
-) -> None:
-    """Replace the preview of a period that no longer has rows with just the header."""
-    nothing = spark.range(0).selectExpr(*(f"'' AS {column}" for column in columns))
-    export_in_order(nothing, partition_folder(path, PREVIEW_FOLDER, period))
+def csv_lines(rows: DataFrame, name: str, place: str, columns: Sequence[str]) -> DataFrame:
+    """The ``line`` of each row, with expressions for the ``name`` of its file and its ``place``."""
+    line = F.to_csv(F.struct(*map(identifier, columns)), _FORMAT)
+    return rows.select(F.expr(f"{name} AS name"), F.expr(f"{place} AS place"), line.alias("line"))
+
+
+def csv_header(names: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The first line of each file in ``names``, to go with its :func:`csv_lines`."""
+    header = F.to_csv(F.struct(*map(F.lit, columns)), _FORMAT)
+    line = F.concat(F.lit(BYTE_ORDER_MARK), header).alias("line")
+    return names.select("name", F.lit(0).alias("place"), line)
+
+
+def publish_files(lines: Sequence[DataFrame], path: str) -> list[str]:
+    """Replace a folder with one file for each name among the lines, and list those files."""
+    spark = lines[0].sparkSession
+    ordered = union_by_name(lines).repartition("name").sortWithinPartitions("name", "place")
+    writer = ordered.select("name", "line").write.mode("overwrite").partitionBy("name")
+    writer.options(partitionOverwriteMode="static", compression="none").text(path)
+    for name in stored_partitions(spark, path, "name"):
+        folder = partition_folder(path, "name", name)
+        _name_part(spark, folder, files.join(path, escape_name(name)))
+        files.remove_empty_folder(spark, folder)
+    return [name for name in files.names_in(spark, path) if name.endswith(".csv")]
+
+
+def _parts(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in files.names_in(spark, folder) if name.startswith("part-")]
+
+
+def _name_part(spark: SparkSession, folder: str, path: str) -> None:
+    """Give the one file that Spark has just written to a folder a name that stays the same."""
+    (part,) = _parts(spark, folder)
+    files.rename(spark, files.join(folder, part), path)
+
+
+def _last_name(path: str) -> str:
+    return str(path).rstrip("/").rpartition("/")[2]
 
 
 def _csv_writer(rows: DataFrame) -> DataFrameWriter:
     # Spark has no encoding that writes the mark, so it leads the first column's name.
     first = rows.columns[0]
-    return (
-        rows.withColumnRenamed(first, BYTE_ORDER_MARK + first)
-        .write.mode("overwrite")
-        .options(
-            header=True,
-            encoding="UTF-8",
-            escape='"',
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
-    )
+    marked = rows.withColumnRenamed(first, BYTE_ORDER_MARK + first)
+    return marked.write.mode("overwrite").options(header=True, encoding="UTF-8", **_FORMAT)

@@ -1,19 +1,12 @@
 """The few file-system calls that jobs need, made through Spark's own Hadoop configuration."""
 
 import json
-from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 RECEIPT = "_receipt.json"
 
 
-@dataclass(frozen=True)
-class FileStatus:
-    size: int
-    modified: int
-
-
 def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
@@ -28,13 +21,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
-def status(spark: SparkSession, path: str) -> FileStatus | None:
-    """What lies at the path, if anything. A folder's size is that of all files in it."""
+def fingerprint(spark: SparkSession, path: str) -> str | None:
+    """Changes whenever a data file at or below the path does; ``None`` if nothing is there.
+
+    It is taken from names, sizes and times alone, so no file is opened.
+    """
     system, location = _resolve(spark, path)
     if not system.exists(location):
         return None
-    size = system.getContentSummary(location).getLength()
-    return FileStatus(size, system.getFileStatus(location).getModificationTime())
+    found = system.getFileStatus(location)
+    if not found.isDirectory():
+        return f"{found.getPath().toString()}:{found.getLen()}:{found.getModificationTime()}"
+    listed = spark.read.format("binaryFile").load(str(path), recursiveFileLookup=True)
+    digest = "bit_xor(xxhash64(path, length, modificationTime))"
+    return listed.selectExpr(f"concat_ws(':', count(*), {digest})").first()[0]
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -56,6 +56,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, location = _resolve(spark, path)
+    if not system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
+def remove_empty_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has just made and emptied. Any content is an error."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, False)
+
+
 def write_receipt(spark: SparkSession, folder: str, content: dict) -> None:
     """Mark a folder as finished, saying what it was built from.
 

@@ -53,7 +53,7 @@ def read_layer(spark: SparkSession, path: str, schema: StructType, period: str)
         return rows
     if files.exists(spark, partition_folder(path, period, "")):
         rows = rows.fillna("", [period])
-    return rows.to(schema)
+    return rows.to(schema.toNullable())
 
 
 def read_partition(
@@ -65,17 +65,31 @@ def read_partition(
 
 
 def partition_folder(path: str, column: str, value: str) -> str:
-    escaped = _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", value)
-    return files.join(path, f"{column}={escaped or _EMPTY}")
+    return files.join(path, f"{column}={escape_name(value) or _EMPTY}")
+
+
+def escape_name(text: str) -> str:
+    """The text as part of a file name: it can neither leave its folder nor act as a pattern."""
+    return _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", text)
 
 
 def stored_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values for which the layer has a folder, in ascending order."""
-    pairs = (name.partition("=") for name in files.names_in(spark, path))
+    names = files.names_in(spark, path) if files.is_folder(spark, path) else []
+    pairs = (name.partition("=") for name in names)
     values = (value for name, _, value in pairs if name == column)
     return sorted("" if value == _EMPTY else unquote(value) for value in values)
 
 
+def month_receipt(spark: SparkSession, path: str, column: str, value: str) -> dict | None:
+    """What a finished partition was built from; ``None`` if it is absent or half written."""
+    return files.read_receipt(spark, partition_folder(path, column, value))
+
+
+def mark_finished(spark: SparkSession, path: str, column: str, value: str, receipt: dict) -> None:
+    files.write_receipt(spark, partition_folder(path, column, value), receipt)
+
+
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str], overwrite: str) -> None:
     writer = rows.write.options(partitionOverwriteMode=overwrite, compression="snappy")
     with default_settings(rows.sparkSession, COMPILABLE_STAGES | _OPEN_FILES):

@@ -5,6 +5,7 @@ would bind their fields by position and silently shift every column after an ins
 """
 
 import csv
+import hashlib
 import logging
 import zlib
 from collections import defaultdict
@@ -20,9 +21,11 @@ from wavemart.functions.codes import is_blank
 from wavemart.functions.fields import split_fields
 from wavemart.functions.labels import lookup
 from wavemart.functions.sql import identifier, is_in, literal
+from wavemart.operators.bounded import fits_broadcast
 from wavemart.operators.union import union_by_name
 from wavemart.sources import files
 from wavemart.sources.exports import BYTE_ORDER_MARK
+from wavemart.sources.scratch import materialise
 
 logger = logging.getLogger(__name__)
 
@@ -44,15 +47,17 @@ class Wave(Protocol):
     period: str
     file_id: int
 
-    def version(self, spark: SparkSession) -> str | None:
-        """What tells this delivery's content from any other; ``None`` if it never came."""
+    def has_arrived(self, spark: SparkSession) -> bool:
+        """Whether the delivery is there at all. The other methods need it to be."""
 
-    def records(self, spark: SparkSession) -> DataFrame:
-        """The wave's own columns as text, named in lower case."""
+    def version(self, spark: SparkSession) -> str:
+        """What tells this delivery's content from any other."""
 
-    @property
-    def position(self) -> str:
-        """An expression over the records that rises in load order and differs between waves."""
+    def column_names(self, spark: SparkSession) -> list[str]:
+        """The names in the first line, in lower case."""
+
+    def records(self, spark: SparkSession) -> DataFrame:
+        """The wave's own columns as text, and a ``record_no`` that rises in load order."""
 
 
 @dataclass(frozen=True)
@@ -67,21 +72,19 @@ class CsvWave:
     def __str__(self) -> str:
         return f"{self.path} for {self.period}"
 
-    def version(self, spark: SparkSession) -> str | None:
-        found = files.status(spark, self.path)
-        return found and f"{self.file_id}:{self.path}:{found.size}:{found.modified}"
+    def has_arrived(self, spark: SparkSession) -> bool:
+        return files.exists(spark, self.path)
 
-    def records(self, spark: SparkSession) -> DataFrame:
-        return read_wave(spark, self.path, self.separator)
+    def version(self, spark: SparkSession) -> str:
+        return f"{self.file_id}:{self.separator}:{files.fingerprint(spark, self.path)}"
 
-    @property
-    def position(self) -> str:
-        # No shuffle is needed: the bits hold the period (13), the split (20) and its row (30).
+    def column_names(self, spark: SparkSession) -> list[str]:
+        return read_header(spark, self.path, self.separator)
+
+    def records(self, spark: SparkSession) -> DataFrame:
+        # The upper bits hold the period, so that the numbers of different months never meet.
         number = int(self.period) if self.period.isdecimal() else zlib.crc32(self.period.encode())
-        return (
-            f"{number % 2**13 << 50}L + shiftleft(CAST(spark_partition_id() AS BIGINT), 30) "
-            f"+ (monotonically_increasing_id() & {2**33 - 1}L)"
-        )
+        return in_load_order(read_wave(spark, self.path, self.separator), number % 2**13 << 50)
 
 
 @dataclass(frozen=True, eq=False)
@@ -100,8 +103,16 @@ class LandedWave:
     def columns(self) -> list[str]:
         return header_names(self.header)
 
-    def version(self, spark: SparkSession) -> str | None:
-        return None if self.header is None else str(self.file_id)
+    def has_arrived(self, spark: SparkSession) -> bool:
+        return self.header is not None
+
+    def version(self, spark: SparkSession) -> str:
+        own = self.lines.where(f"file_id = {self.file_id}")
+        content = own.selectExpr("count(*)", "bit_xor(xxhash64(line_id, line))").first()
+        return hashlib.sha256(repr((self.file_id, self.header, *content)).encode()).hexdigest()
+
+    def column_names(self, spark: SparkSession) -> list[str]:
+        return self.columns
 
     def records(self, spark: SparkSession) -> DataFrame:
         record = F.from_csv("line", _text_schema(self.columns).toDDL(), _CSV_OPTIONS)
@@ -111,10 +122,6 @@ class LandedWave:
             .select(POSITION, "record.*")
         )
 
-    @property
-    def position(self) -> str:
-        return POSITION
-
 
 def header_names(header: str, separator: str = ",") -> list[str]:
     """The column names in a header line: lower case, without a byte-order mark."""
@@ -122,10 +129,14 @@ def header_names(header: str, separator: str = ",") -> list[str]:
     return [name.lower() for name in names] or [""]
 
 
+def read_header(spark: SparkSession, path: str, separator: str = ",") -> list[str]:
+    first_line = spark.read.text(path).where(f"NOT {is_blank('value')}").first()
+    return header_names(first_line.value if first_line else "", separator)
+
+
 def read_wave(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
     """A CSV file with every column as text, leading zeros kept and empty fields null."""
-    first_line = spark.read.text(path).where(f"NOT {is_blank('value')}").first()
-    names = header_names(first_line.value if first_line else "", separator)
+    names = read_header(spark, path, separator)
     schema = _text_schema(names)
     # Where the names could be kept, Spark checks every part file's header against them.
     return spark.read.options(**_CSV_OPTIONS).csv(
@@ -133,6 +144,34 @@ def read_wave(spark: SparkSession, path: str, separator: str = ",") -> DataFrame
     )
 
 
+def in_load_order(records: DataFrame, base: int = 0) -> DataFrame:
+    """The records of a file scan, numbered without gaps from ``base + 1`` in ``record_no``.
+
+    Files count in the order of their names. A first pass counts the records of every split, so
+    the numbers depend neither on how Spark cuts the files nor on the order it reads them in.
+    """
+    origin = records.metadataColumn("_metadata")
+    file, start = origin["file_path"], origin["file_block_start"]
+    split, row = F.xxhash64(file, start).alias("_split"), F.monotonically_increasing_id()
+    sizes = (
+        records.select(split, file.alias("file"), start.alias("start"), row.alias("row"))
+        .groupBy("_split", "file", "start")
+        .agg(F.expr("count(*) AS size"), F.expr("min(row) AS first"))
+    )
+    before = "sum(size) OVER (ORDER BY file, start) - size"
+    shifts = materialise(sizes.selectExpr("_split", f"{before} - first AS _shift"), "splits")
+    numbered = records.select("*", split, row.alias("_row")).join(
+        F.broadcast(shifts) if fits_broadcast(shifts) else shifts, "_split"
+    )
+    number = f"{base + 1}L + (_shift + _row) AS {POSITION}"
+    return numbered.selectExpr(number, *map(identifier, records.columns))
+
+
+def question_names(names: Iterable[str], period: str) -> list[str]:
+    """The names in a header that become columns of the raw layer, each once."""
+    return [name for name in dict.fromkeys(names) if name not in ("", POSITION, period)]
+
+
 def align_columns(
     rows: DataFrame, leading: Mapping[str, str], required: Sequence[str]
 ) -> DataFrame:
@@ -147,7 +186,7 @@ def raw_rows(spark: SparkSession, wave: Wave, period: str, required: Sequence[st
 
     The period is the one the wave was listed under, whatever its records say.
     """
-    leading = {POSITION: wave.position, period: literal(wave.period)}
+    leading = {POSITION: POSITION, period: literal(wave.period)}
     return align_columns(wave.records(spark), leading, required)
 
 
@@ -160,7 +199,7 @@ def delivered(spark: SparkSession, waves: Iterable[Wave], on_missing: str = "ski
         raise ValueError(f"on_missing is 'skip' or 'fail', not {on_missing!r}")
     arrived = []
     for wave in sorted(waves, key=lambda wave: wave.file_id):
-        if wave.version(spark) is not None:
+        if wave.has_arrived(spark):
             arrived.append(wave)
         elif on_missing == "fail":
             raise FileNotFoundError(f"{wave} is missing")
@@ -195,7 +234,11 @@ def ingest_waves(
 
 
 def parse_lines(
-    lines: DataFrame, waves: Sequence[LandedWave], period: str, columns: Sequence[str]
+    lines: DataFrame,
+    waves: Sequence[LandedWave],
+    period: str,
+    columns: Sequence[str],
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """``file_id``, the period and some columns of landed lines, each under its own file's header.
 
@@ -213,9 +256,10 @@ def parse_lines(
     periods = {wave.file_id: wave.period for wave in waves}
     return (
         lines.where(f"{is_in('file_id', periods)} AND NOT {is_blank('line')}")
-        .selectExpr("file_id", f"{split_fields('line')} AS fields", f"{by_layout} AS places")
+        .selectExpr("*", f"{split_fields('line')} AS fields", f"{by_layout} AS places")
         .selectExpr(
             "file_id",
+            *keep,
             f"{lookup('file_id', periods)} AS {period}",
             *(f"get(fields, places[{at}]) AS {column}" for at, column in enumerate(columns)),
         )

@@ -1,6 +1,6 @@
 """Parsing and conforming CSV lines as they land."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from wavemart.functions.codes import holds
+from wavemart.functions.sql import is_in
 from wavemart.health.indicators import SYMPTOMATIC
 from wavemart.health.questionnaire import PERIOD, PROFILE, VARIABLES
 from wavemart.operators.codebook import Codebook
@@ -17,11 +18,17 @@ from wavemart.operators.union import union_by_name
 from wavemart.plans.lake import Lake
 from wavemart.plans.survey import Survey
 from wavemart.sources import files
-from wavemart.sources.layers import read_layer, read_table, write_layer, write_partition
+from wavemart.sources.layers import (
+    partition_folder,
+    read_layer,
+    read_table,
+    stored_partitions,
+    write_layer,
+)
 from wavemart.sources.waves import LandedWave, parse_lines
 from wavemart.streaming.runner import FILES_PER_BATCH, start, stream_table
 
-ACCEPTED, REJECTIONS = "accepted", "rejections"
+ACCEPTED, REJECTIONS, PARKED = "accepted", "rejections", "parked"
 ACCEPTED_SCHEMA = StructType([*PROFILE.schema, StructField("file_id", LongType())])
 REJECTIONS_SCHEMA = f"file_id bigint, {PERIOD} string, rejected bigint"
 
@@ -37,40 +44,62 @@ def stream_wave_ingest(
     """Conform the lines that have landed since the last run; return each file's stored counts."""
     survey, lake = Survey(spark, data_dir), Lake(spark, out)
     lines = stream_table(survey, "wave_lines", files_per_batch)
-    start_wave_ingest(lines, survey.waves(), survey.codebook(), lake).awaitTermination()
+    start_wave_ingest(lines, survey.waves, survey.codebook(), lake).awaitTermination()
     return ingest_counts(lake)
 
 
 def start_wave_ingest(
     lines: DataFrame,
-    waves: Sequence[LandedWave],
+    list_waves: Callable[[], Sequence[LandedWave]],
     codebook: Codebook,
     lake: Lake,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append the accepted records to a table by month, and record how many were rejected.
 
-    Each batch owns one folder per month, which a second attempt replaces.
+    The list of files is read anew for every batch. Lines whose file has no header yet are parked,
+    and taken in once it has. Whichever way they come, the lines of one file and batch own one
+    folder, which a second attempt replaces.
     """
-    for table in (ACCEPTED, REJECTIONS):
-        files.make_folder(lake.spark, lake.path(table))
-    arrived = [wave for wave in waves if wave.header is not None]
-    records = parse_lines(lines, arrived, PERIOD, list(VARIABLES))
-    typed = type_variables(records, PROFILE, ["file_id"])
+    spark, parked = lake.spark, lake.path(PARKED)
+    for table in (ACCEPTED, REJECTIONS, PARKED):
+        files.make_folder(spark, lake.path(table))
+
+    def take_in_parked() -> list[LandedWave]:
+        arrived = [wave for wave in list_waves() if wave.header is not None]
+        waiting = set(stored_partitions(spark, parked, "file_id"))
+        for wave in (wave for wave in arrived if str(wave.file_id) in waiting):
+            folder = partition_folder(parked, "file_id", str(wave.file_id))
+            receipt = {"batches": stored_partitions(spark, folder, "batch_id")}
+            if files.read_receipt(spark, folder) != receipt:
+                held = read_table(spark, folder, "line string, batch_id bigint")
+                _store(held.withColumn("file_id", F.lit(wave.file_id)), [wave], codebook, lake)
+                files.write_receipt(spark, folder, receipt)
+        return arrived
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            valid = keep_valid(batch, PROFILE)
-            accepted = finish(valid, PROFILE, codebook, ["file_id", f"{batch_id}L AS batch_id"])
-            write_layer(accepted, lake.path(ACCEPTED), PERIOD, "batch_id")
-            invalid = batch.where(f"NOT {holds(PROFILE.valid)}")
-            rejected = summarise(invalid, _FILE, [Total("rejected", "count(*)")])
-            write_partition(rejected, lake.path(REJECTIONS), "batch_id", str(batch_id))
-        finally:
-            batch.unpersist()
-
-    return start(typed, lake.path("checkpoints", "wave_ingest"), store, every)
+        arrived = take_in_parked()
+        numbered = batch.selectExpr("file_id", "line", f"{batch_id}L AS batch_id")
+        early = numbered.where(f"NOT {is_in('file_id', [wave.file_id for wave in arrived])}")
+        write_layer(early, parked, "file_id", "batch_id")
+        _store(numbered, arrived, codebook, lake)
+
+    take_in_parked()
+    return start(lines, lake.path("checkpoints", "wave_ingest"), store, every)
+
+
+def _store(lines: DataFrame, waves: Sequence[LandedWave], codebook: Codebook, lake: Lake) -> None:
+    owner = ["file_id", "batch_id"]
+    records = parse_lines(lines, waves, PERIOD, list(VARIABLES), keep=["batch_id"])
+    typed = type_variables(records, PROFILE, owner).persist()
+    try:
+        accepted = finish(keep_valid(typed, PROFILE), PROFILE, codebook, owner)
+        write_layer(accepted, lake.path(ACCEPTED), PERIOD, *owner)
+        invalid = typed.where(f"NOT {holds(PROFILE.valid)}")
+        rejected = summarise(invalid, [PERIOD, *owner], [Total("rejected", "count(*)")])
+        write_layer(rejected, lake.path(REJECTIONS), *owner)
+    finally:
+        typed.unpersist()
 
 
 def accepted_records(lake: Lake) -> DataFrame:

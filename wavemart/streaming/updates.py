@@ -6,22 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wavemart.functions.codes import holds
-from wavemart.functions.sql import is_in
+from wavemart.functions.labels import lookup
 from wavemart.health.indicators import SYMPTOMATIC
 from wavemart.health.questionnaire import PERIOD, PROFILE, RECORD
 from wavemart.health.tables import IS_DELETE, UPDATE_ORDER
+from wavemart.operators.bounded import collect_small
 from wavemart.operators.conform import type_variables
 from wavemart.operators.versions import latest
 from wavemart.plans.lake import Lake
 from wavemart.plans.survey import Survey
 from wavemart.sources import files
-from wavemart.sources.layers import (
-    partition_folder,
-    read_table,
-    stored_partitions,
-    write_layer,
-    write_table,
-)
+from wavemart.sources.layers import partition_folder, read_table, write_layer
 from wavemart.streaming.runner import FILES_PER_BATCH, start, stream_table
 
 HISTORY_TABLE, CURRENT_TABLE = "update_history", "current_versions"
@@ -29,13 +24,12 @@ VERSION_SCHEMA = (
     f"{RECORD} bigint, update_id bigint, revised_at timestamp, {PERIOD} string, deleted boolean, "
     "idade int, sintomatico boolean"
 )
-_HISTORY_SCHEMA = f"{VERSION_SCHEMA}, batch_id bigint, bucket int"
+_HISTORY_SCHEMA = f"{VERSION_SCHEMA}, bucket int"
 _CURRENT_SCHEMA = f"{VERSION_SCHEMA}, versions bigint, bucket int"
 
-# Records are stored in buckets of neighbouring numbers. Corrections mostly concern records that
-# were loaded together, so a batch touches few buckets, and there are never more than this many.
-BUCKETS = 1_024
-_BUCKET = f"CAST(pmod(shiftright({RECORD}, 20), {BUCKETS}) AS INT) AS bucket"
+# Records are spread over buckets by a hash of their number, and a batch reads and rewrites only
+# the buckets it touches. Choose the number so that a bucket stays near a gigabyte.
+BUCKETS = 32
 
 
 def stream_latest_updates(
@@ -43,22 +37,28 @@ def stream_latest_updates(
     data_dir: str,
     out: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Take in the updates that arrived since the last run; return each record's current version."""
     survey, lake = Survey(spark, data_dir), Lake(spark, out)
     updates = stream_table(survey, "survey_updates", files_per_batch)
-    start_latest_updates(updates, lake).awaitTermination()
+    start_latest_updates(updates, lake, buckets=buckets).awaitTermination()
     return current_versions(lake)
 
 
 def start_latest_updates(
-    updates: DataFrame, lake: Lake, every: str | None = None
+    updates: DataFrame, lake: Lake, every: str | None = None, buckets: int = BUCKETS
 ) -> StreamingQuery:
     """Upsert each batch into the table of current versions. A withdrawal stays as a version.
 
-    The batch is first added to the update history, and each record in it is worked out afresh
-    from its own history, so neither arrival order nor resent updates can change the outcome.
+    The batch is merged into the history of its buckets, which are then worked out afresh, so
+    neither arrival order nor resent updates can change the outcome. A table keeps the number of
+    ``buckets`` that it was started with.
     """
+    history = lake.path(HISTORY_TABLE)
+    layout = files.read_receipt(lake.spark, history)
+    if layout is None:
+        files.write_receipt(lake.spark, history, layout := {"buckets": buckets})
     versions = type_variables(updates, PROFILE, [RECORD, "op", *UPDATE_ORDER]).selectExpr(
         RECORD,
         "update_id",
@@ -67,7 +67,7 @@ def start_latest_updates(
         f"{IS_DELETE} AS deleted",
         f"IF({IS_DELETE}, NULL, idade) AS idade",
         f"IF({IS_DELETE}, NULL, {holds(SYMPTOMATIC.condition)}) AS sintomatico",
-        _BUCKET,
+        f"CAST(pmod(xxhash64({RECORD}), {layout['buckets']}) AS INT) AS bucket",
     )
 
     files.make_folder(lake.spark, lake.path(CURRENT_TABLE))
@@ -80,30 +80,35 @@ def current_versions(lake: Lake) -> DataFrame:
 
 
 def _upsert(lake: Lake, batch: DataFrame, batch_id: int) -> None:
-    spark, history_path = lake.spark, lake.path(HISTORY_TABLE)
-    attempt = {"last_started": batch_id}
-    is_retry = files.read_receipt(spark, history_path) == attempt
-    files.write_receipt(spark, history_path, attempt)
-
-    added = partition_folder(history_path, "batch_id", str(batch_id))
-    write_table(batch.distinct().hint("rebalance", "bucket"), added, "bucket")
-    buckets = [int(bucket) for bucket in stored_partitions(spark, added, "bucket")]
-    if not buckets:
-        return
-    touched = is_in("bucket", buckets)
-    history = read_table(spark, history_path, _HISTORY_SCHEMA).where(touched)
-    history = history.drop("batch_id").distinct()
-    if is_retry or batch_id == 0:
-        # A failed attempt may have left these buckets half replaced, so nothing in them is kept.
-        upserted = _newest(history)
-    else:
-        changed = read_table(spark, added, f"{RECORD} bigint").select(RECORD).distinct()
-        stored = read_table(spark, lake.path(CURRENT_TABLE), _CURRENT_SCHEMA).where(touched)
-        upserted = stored.join(changed, RECORD, "left_anti").unionByName(
-            _newest(history.join(changed, RECORD, "left_semi"))
-        )
-    write_layer(upserted.hint("rebalance", "bucket"), lake.path(CURRENT_TABLE), "bucket")
-
-
-def _newest(history: DataFrame) -> DataFrame:
-    return latest(history, RECORD, UPDATE_ORDER, "count(*) AS versions")
+    """Each bucket's history lies in one of two slots, and each batch records which.
+
+    A batch writes only to the slots that its predecessor left free, so it can be run again.
+    """
+    spark, path = lake.spark, lake.path(HISTORY_TABLE)
+    this, previous = (files.join(path, f"_slots_{n % 2}") for n in (batch_id, batch_id - 1))
+    slots = files.read_receipt(spark, previous) if batch_id else {}
+    batch.persist()
+    try:
+        found = collect_small(batch.select("bucket").distinct(), 2**20, "buckets")
+        touched = [str(row.bucket) for row in found]
+        moved = {bucket: 1 - slots.get(bucket, 1) for bucket in touched}
+        if touched:
+            known = {bucket: slots[bucket] for bucket in touched if bucket in slots}
+            history = batch.unionByName(_history(spark, path, known)) if known else batch
+            slot = lookup("bucket", {int(bucket): slot for bucket, slot in moved.items()})
+            merged = history.distinct().selectExpr("*", f"{slot} AS slot")
+            write_layer(merged.hint("rebalance", "bucket"), path, "bucket", "slot")
+            newest = latest(_history(spark, path, moved), RECORD, UPDATE_ORDER, "count(*) AS versions")
+            write_layer(newest.hint("rebalance", "bucket"), lake.path(CURRENT_TABLE), "bucket")
+        files.write_receipt(spark, this, slots | moved)
+    finally:
+        batch.unpersist()
+
+
+def _history(spark: SparkSession, path: str, slots: dict[str, int]) -> DataFrame:
+    """The updates in the given slots of some buckets, without listing any other folder."""
+    folders = (
+        partition_folder(partition_folder(path, "bucket", bucket), "slot", str(slot))
+        for bucket, slot in slots.items()
+    )
+    return spark.read.schema(_HISTORY_SCHEMA).option("basePath", path).parquet(*folders).drop("slot")
