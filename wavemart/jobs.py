@@ -12,28 +12,36 @@ from wavemart.plans import (
     earnings,
     estimates,
     households,
+    income,
     layers,
     linkage,
     loading,
     marts,
     models,
+    publishing,
     quality,
+    questions,
     reports,
     suite,
+    vintages,
 )
 from wavemart.streaming import indicators, ingest, updates
 
 _MODULES = (
     layers,
     loading,
+    questions,
     marts,
+    publishing,
     suite,
     reports,
     breakdowns,
     quality,
     deliveries,
     corrections,
+    vintages,
     households,
+    income,
     linkage,
     earnings,
     estimates,
