@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tests.support import (
@@ -107,10 +108,28 @@ def test_bootstrap_errors_agree_with_linearisation_and_with_a_rerun(spark, reque
         share = sum(map(sum, units)) / people
         assert (row.units, row.pct_sintomaticos) == (len(units), pytest.approx(100 * share))
         assert 0 <= row.ci_low <= row.ci_high <= 100
-        if len(units) >= 30 and max(map(len, units)) < people / 4:
+        if len(units) >= 30:
+            assert row.ci_low <= row.pct_sintomaticos <= row.ci_high
+            assert row.std_error == pytest.approx(resampled_error(units), rel=0.25)
+        if len(units) >= 30 and max(map(len, units)) < 0.45 * people:
             linearised = 100 * math.hypot(*(sum(u) - share * len(u) for u in units)) / people
             assert row.std_error == pytest.approx(linearised, rel=0.25)
-            assert row.ci_low <= row.pct_sintomaticos <= row.ci_high
+
+
+def resampled_error(units):
+    """The standard deviation of the percentage over very many resamples of the units."""
+    ill, sizes = np.array([(sum(unit), len(unit)) for unit in units]).T
+    drawn = np.random.default_rng(0).integers(len(sizes), size=(5000, len(sizes)))
+    return np.std(100 * ill[drawn].sum(axis=1) / sizes[drawn].sum(axis=1))
+
+
+def test_bootstrap_errors_follow_true_resampling_when_one_unit_holds_most_rows(spark, folder_of):
+    units = [[n % 10 == 0 for n in range(1000)], *([True] * (u % 4) + [False] * 3 for u in range(39))]
+    answers = [(str(upa), "1" if ill else "2") for upa, unit in enumerate(units) for ill in unit]
+    rows = [record(number, upa=upa, b0011=code) for number, (upa, code) in enumerate(answers)]
+    found = estimates.bootstrap_rate_errors(spark, folder_of(survey_raw=rows)).first()
+    assert found.std_error == pytest.approx(resampled_error(units), rel=0.25)
+    assert found.ci_low <= found.pct_sintomaticos <= found.ci_high
 
 
 def test_small_area_estimates_beat_direct_rates_and_cover_the_truth(spark, folder_of):

@@ -6,6 +6,7 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_rows, data_files, duck
 from wavemart.definitions import definition
@@ -24,6 +25,8 @@ LAZY = [
     if "out" not in inspect.signature(job).parameters and name not in WRITING
 ]
 
+STORING = sorted(set(JOBS).difference(LAZY))
+
 # These hand small aggregated groups to NumPy.
 WITH_PYTHON = {"raked_weights", "bootstrap_rate_errors", "symptom_clusters"}
 
@@ -46,6 +49,23 @@ def test_no_job_pairs_rows_or_sends_people_to_python(spark, sample, name):
     assert ("InPandas" in plan) == (name in WITH_PYTHON)
 
 
+@pytest.mark.parametrize("name", STORING)
+def test_nor_does_anything_that_a_job_writes(spark, tables, monkeypatch, name):
+    plans = []
+
+    def recording(write):
+        def record_and_write(writer, *arguments, **options):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            return write(writer, *arguments, **options)
+
+        return record_and_write
+
+    for kind in ("parquet", "csv", "text"):
+        monkeypatch.setattr(DataFrameWriter, kind, recording(getattr(DataFrameWriter, kind)))
+    plans.append(plan_of(JOBS[name](spark, str(tables / "sf0.001"))))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", "".join(plans))
+
+
 @pytest.mark.parametrize("name", LAZY)
 def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, sample, name):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
