@@ -15,10 +15,12 @@ def brute_force(doc_id, text):
     words, lines = WORD.findall(text), [line for line in text.split("\n") if WORD.search(line)]
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     seen = Counter(windows)
-    repeated = len({at + i for at, window in enumerate(windows) if seen[window] > 1 for i in range(8)})
+    starts = [at for at, window in enumerate(windows) if seen[window] > 1]
+    repeated = len({at + offset for at in starts for offset in range(8)})
     symbols = sum(character in "#*$%&|<>" for character in text)
     failed = len(words) < 20 or 100 * repeated > 30 * len(words)
-    return doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
+    duplicates = len(lines) - len(set(lines))
+    return doc_id, len(words), len("".join(words)), symbols, duplicates, repeated, failed
 
 
 def test_statistics_equal_brute_force_and_without_labels_only_the_rules_decide(spark):
@@ -28,7 +30,8 @@ def test_statistics_equal_brute_force_and_without_labels_only_the_rules_decide(s
     texts += [prose(generator, generator.randrange(80), 2) for _ in range(100)]
     rows = [*enumerate([None, "", " \n", prose(generator, 100_000, 5), *texts]), (5, texts[1])]
     docs = corpus(spark, [*rows, (None, "a b")])
-    result = quality.judge_quality(docs, quality.train_quality_model(docs, corpus(spark, [], LABELS)))
+    model = quality.train_quality_model(docs, corpus(spark, [], LABELS))
+    result = quality.judge_quality(docs, model)
     assert rows_of(result.drop("kept", "score")) == in_order(
         brute_force(*row) for row in [*rows, (None, "a b")]
     )

@@ -20,7 +20,8 @@ def brute_force(rows, length):
         for at in range(len(text) - length + 1):
             if seen[text[at : at + length]] > 1:
                 covered[at : at + length] = True
-        runs = [list(run) for is_cut, run in groupby(range(len(text)), covered.__getitem__) if is_cut]
+        stretches = groupby(range(len(text)), covered.__getitem__)
+        runs = [list(run) for is_cut, run in stretches if is_cut]
         kept = bytes(np.frombuffer(text, np.uint8)[~covered])
         yield doc_id, len(text), [(run[0], run[-1] + 1) for run in runs], kept
 

@@ -34,7 +34,8 @@ def test_the_automaton_accepts_exactly_the_words_within_reach(terms, word):
         for term in terms
         if term[0] == word[0] and distance(term[1:], word[1:]) <= allowed_edits(term)
     ]
-    assert FuzzyLexicon(terms).match(word) == (EXACT if word in terms else MISSPELT if near else None)
+    expected = EXACT if word in terms else MISSPELT if near else None
+    assert FuzzyLexicon(terms).match(word) == expected
 
 
 def test_stems_and_look_alikes():
@@ -45,7 +46,7 @@ def test_stems_and_look_alikes():
 
 
 def test_context_separates_quotation_from_abuse(spark):
-    abusive = ["You stupid MORON", "what an idiott", "so st00pid, what a l0ser", "ok " * 90_000 + "scum"]
+    abusive = ["You stupid MORON", "what an idiott", "st00pid l0ser", "ok " * 90_000 + "scum"]
     harmless = [None, "", "a fine day", 'The word "moron" is dated.', "She said idiot by mistake."]
     found = scores(spark, abusive + harmless)
     assert [score >= 0.5 for score in found] == [True] * len(abusive) + [False] * len(harmless)
@@ -66,7 +67,8 @@ def test_terms_are_learnt_and_seeds_and_neighbours_refuted(spark):
 def test_held_out_documents_are_scored_as_labelled(spark, tables):
     folder = str(tables / "sf0.1")
     scored = queries.toxicity_scores(spark, folder).where("held_out")
-    pairs = rows_of(scored.join(queries.read(spark, folder, "labels"), "doc_id"), "toxic", "predicted")
+    labelled = scored.join(queries.read(spark, folder, "labels"), "doc_id")
+    pairs = rows_of(labelled, "toxic", "predicted")
     assert pairs.count((1, 1)) >= 0.85 * sum(toxic for toxic, _ in pairs)
     assert pairs.count((0, 1)) <= 0.02 * len(pairs)
 

@@ -58,7 +58,8 @@ def fit_boosted_trees(
         place = len(nodes)
         step = _newton_step(slope[rows].sum(), curve[rows].sum(), low, high)
         nodes.append((0, 0.0, place, place, learning_rate * step))
-        split = levels and _best_split(bins[:, rows], slope[rows], curve[rows], directions, low, high)
+        gradients = slope[rows], curve[rows]
+        split = levels and _best_split(bins[:, rows], *gradients, directions, low, high)
         if not split:
             margin[rows] += learning_rate * step
             return place

@@ -85,7 +85,8 @@ def similar_pairs(
     found = _traversed(_cells(labelled, labelled), partial(_all_links, percent=percent), words, 4)
     pairs = found.toDF("left_id", "right_id", "n_shared", "n_union").distinct()
     names = classes.selectExpr("fingerprint", "doc_id AS set_id")
-    return pairs, sets.where("doc_id IS NOT NULL").join(names, "fingerprint").select("doc_id", "set_id")
+    membership = sets.where("doc_id IS NOT NULL").join(names, "fingerprint")
+    return pairs, membership.select("doc_id", "set_id")
 
 
 def shingle_sets(
@@ -160,11 +161,12 @@ def _useful_postings(classes: DataFrame, percent: int) -> DataFrame:
     counted = postings.join(shared, "token").selectExpr(
         "*", "count(*) OVER (PARTITION BY doc_id) AS n", f"size * {percent} DIV 100 AS partner"
     )
-    needed = f"least(partner * {percent} DIV 100, 1 + partner * {100 - percent} DIV {100 * SURPLUS})"
+    surplus = f"partner * {100 - percent} DIV {100 * SURPLUS}"
+    needed = f"least(partner * {percent} DIV 100, 1 + {surplus})"
     leading = counted.where(f"n >= {needed} AND place <= size * {100 - percent} DIV 100")
     band = f"floor(ln(size) / {math.log(100 / percent) + 1e-6}D)"
-    banded = leading.selectExpr("doc_id", "size", "token", f"explode(array({band}, {band} + 1)) band")
-    return store(banded, "postings")
+    bands = f"explode(array({band}, {band} + 1)) AS band"
+    return store(leading.selectExpr("doc_id", "size", "token", bands), "postings")
 
 
 def _parts_needed(part_shingles: int, name: str):
@@ -252,11 +254,9 @@ def _cells(probes: DataFrame, targets: DataFrame) -> DataFrame:
     column = "pmod(xxhash64(doc_id), parts)"
     across = f"sequence({row}, {row} + parts - 1)"
     down = f"sequence({column}, 1L * probe_parts * parts - 1, parts)"
-    sides = [
-        rows.selectExpr("block", f"explode({cells}) AS cell", "label", f"{flag} AS is_probe", "text")
-        for rows, cells, flag in ((probes, across, "TRUE"), (targets, down, "FALSE"))
-    ]
-    return sides[0].union(sides[1])
+    probing = probes.selectExpr("*", f"explode({across}) AS cell", "TRUE AS is_probe")
+    probed = targets.selectExpr("*", f"explode({down}) AS cell", "FALSE AS is_probe")
+    return probing.unionByName(probed).select("block", "cell", "label", "is_probe", "text")
 
 
 def _traversed(cells: DataFrame, visit: Callable, words: int, width: int) -> DataFrame:
@@ -266,7 +266,8 @@ def _traversed(cells: DataFrame, visit: Callable, words: int, width: int) -> Dat
     def members(batches):
         for batch in small_batches(batches):
             block, cell, label, is_probe, text = (column.to_pylist() for column in batch.columns)
-            yield from zip(zip(block, cell), map(Member, label, shingle_sets(text, words), is_probe))
+            sets = shingle_sets(text, words)
+            yield from zip(zip(block, cell), map(Member, label, sets, is_probe))
 
     def visit_cells(batches):
         groups = groupby(members(batches), key=lambda entry: entry[0])

@@ -10,6 +10,7 @@ stored, so deleting documents restores exactly the decisions that would hold wit
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -50,11 +51,11 @@ class LineIndex:
     shards: int = 1
 
     @classmethod
-    def empty(cls, spark: SparkSession, **settings) -> "LineIndex":
+    def empty(cls, spark: SparkSession, **settings) -> Self:
         return cls(*(local_table(spark, [], schema) for schema in _TABLES.values()), **settings)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "LineIndex":
+    def load(cls, spark: SparkSession, path: str) -> Self:
         settings = files.read_receipt(spark, path)
         if settings is None:
             raise FileNotFoundError(f"{path} holds no finished line index")
@@ -71,21 +72,22 @@ class LineIndex:
         settings = {name: value for name, value in vars(self).items() if name not in _TABLES}
         files.write_receipt(spark, path, settings)
 
-    def insert(self, docs: DataFrame) -> "LineIndex":
+    def insert(self, docs: DataFrame) -> Self:
         """The index with these documents as well. Inserting one again changes nothing."""
         held = self._lines(docs).where("doc_id IS NOT NULL").select(*_KEY, "doc_id").distinct()
         added = store(held.join(self.references, [*_KEY, "doc_id"], "left_anti"), "references")
         carried = self.counts.selectExpr("*", "documents AS before")
         return self._recounted(self.references.union(added), carried, added)
 
-    def delete(self, doc_ids: DataFrame) -> "LineIndex":
+    def delete(self, doc_ids: DataFrame) -> Self:
         """The index without the documents whose ``doc_id`` is listed. Unknown ids are ignored."""
         leaving = doc_ids.selectExpr(DOC_ID)
         released = self.references.join(leaving, "doc_id", "left_semi").select(*_KEY).distinct()
         touched = store(released, "touched")
         staying = self.references.join(leaving, "doc_id", "left_anti").select(*_KEY, "doc_id")
         staying = store(staying, "references")
-        carried = self.counts.join(touched.withColumn("stale", F.lit(True)), _KEY, "left").selectExpr(
+        stale = touched.withColumn("stale", F.lit(True))
+        carried = self.counts.join(stale, _KEY, "left").selectExpr(
             *_KEY,
             "IF(stale, 0, documents) AS documents",
             "IF(stale, NULL, owner) AS owner",
@@ -122,7 +124,7 @@ class LineIndex:
             f"doc_id bigint, row_key {ROW_KEY_TYPE}, line int, high bigint, low bigint",
         )
 
-    def _recounted(self, references: DataFrame, carried: DataFrame, fresh: DataFrame) -> "LineIndex":
+    def _recounted(self, references: DataFrame, carried: DataFrame, fresh: DataFrame) -> Self:
         """Add ``fresh`` references to the ``carried`` counts and bring the filters in line."""
         ones = fresh.selectExpr(*_KEY, "1L AS documents", "doc_id AS owner", "0L AS before")
         sums = ["sum(documents) AS documents", "max(owner) AS owner", "sum(before) AS before"]
@@ -155,7 +157,9 @@ class LineIndex:
         return together.applyInArrow(_passing_keys, "high bigint, low bigint")
 
 
-def remove_repeated_lines(docs: DataFrame, min_length: int = 20, min_documents: int = 3) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_length: int = 20, min_documents: int = 3
+) -> DataFrame:
     """Index the documents and deduplicate them against that index."""
     index = LineIndex.empty(docs.sparkSession, min_length=min_length, min_documents=min_documents)
     return index.insert(docs).deduplicate(docs)
@@ -174,10 +178,10 @@ def _line_keys(batches: Iterable[pa.RecordBatch], min_length: int) -> Iterator[p
                     rows.append(row)
                     numbers.append(number)
                     digests.append(xxh3_128_digest(key))
-        halves = np.frombuffer(b"".join(digests), "<i8")
+        halves = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T.copy()
         owners = batch.select(["doc_id", "row_key"]).take(pa.array(rows, pa.int32()))
         yield pa.record_batch(
-            [*owners.columns, pa.array(numbers, pa.int32()), halves[::2].copy(), halves[1::2].copy()],
+            [*owners.columns, pa.array(numbers, pa.int32()), *halves],
             ["doc_id", "row_key", "line", *_KEY],
         )
 
@@ -192,7 +196,7 @@ def _update_filter(shard: tuple, states: pa.Table, stored: pa.Table) -> pa.Table
         and all(map(cuckoo.insert, keys[now & ~was].tolist()))
     ):
         cuckoo = CuckooFilter.holding(keys[now].tolist())
-    return pa.table({"shard": pa.array([shard[0].as_py()], pa.int32()), "slots": [cuckoo.to_bytes()]})
+    return pa.table({"shard": pa.array(shard, pa.int32()), "slots": [cuckoo.to_bytes()]})
 
 
 def _passing_keys(keys: pa.Table, stored: pa.Table) -> pa.Table:

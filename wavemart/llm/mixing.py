@@ -23,7 +23,7 @@ _SOURCE = "coalesce(concat('0', source), '1') AS source_key"
 def plan_mix(
     docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3, seed: int = 0
 ) -> DataFrame:
-    """For each row ``doc_id``, ``size``, its source's ``source_size`` and ``target``, and ``copies``.
+    """Each row's ``doc_id``, ``size`` and ``copies``, with its ``source_size`` and ``target``.
 
     Sources take the ``weights`` in turn and share the size of the corpus by them. No target
     exceeds ``max_repeats`` times its source; the excess is shared among the others. A row gets the

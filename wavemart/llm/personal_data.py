@@ -86,7 +86,8 @@ PROPOSING_RULES = (
     Rule("address", rf"(?<![0-9.-])[0-9]{{1,5}}(?: {_CAPITALISED}){{2,4}}", "NULL"),
     Rule(
         "spelt_email",
-        r"(?<![\w.])[\w.]{1,64}+ ?[\[(]at[\])] ?[\w-]{1,64}+(?:(?:\.| ?[\[(]dot[\])] ?)\w{1,64}+)++",
+        r"(?<![\w.])[\w.]{1,64}+ ?[\[(]at[\])] ?[\w-]{1,64}+"
+        r"(?:(?:\.| ?[\[(]dot[\])] ?)\w{1,64}+)++",
     ),
     # The last two of a run of capitalised words, so that "Dear Ada Byron" gives the name.
     Rule("name", rf"(?<!\p{{L}}){_CAPITALISED} {_CAPITALISED}(?!\p{{L}}| {_CAPITALISED})", "NULL"),

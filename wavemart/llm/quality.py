@@ -69,7 +69,7 @@ def train_quality_model(
 
 
 def judge_quality(docs: DataFrame, model: BoostedTrees) -> DataFrame:
-    """For every row ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept`` and the model's ``score``.
+    """Each row's ``doc_id``, ``COUNTS``, ``base_failed``, ``kept`` and the model's ``score``.
 
     The fixed rules fail a text with too few words, or with too many in eight-word windows that it
     repeats; null and empty texts have no words. Others are kept at a score of one half or more.
@@ -96,7 +96,8 @@ def text_statistics(texts: Sequence[bytes]) -> dict[str, np.ndarray]:
         )
         for text, (start, end) in zip(texts, pairwise(words.bounds.tolist()))
     ]
-    return dict(zip([*_BYTE_CLASSES, *_LINE_STATISTICS, *_WORD_STATISTICS], np.array(rows).T.copy()))
+    names = [*_BYTE_CLASSES, *_LINE_STATISTICS, *_WORD_STATISTICS]
+    return dict(zip(names, np.array(rows).T.copy()))
 
 
 def _line_statistics(text: bytes) -> tuple[int, int, int]:

@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a folder of tables, with results reduced to counts and digests."""
+"""Each corpus operator applied to a folder of tables, and reduced to counts and digests."""
 
 import os
 
@@ -32,7 +32,8 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component among those that share 90% of their three-word shingles."""
-    return jaccard.near_duplicate_components(read(spark, data_dir, "documents"), words=3, percent=90)
+    docs = read(spark, data_dir, "documents")
+    return jaccard.near_duplicate_components(docs, words=3, percent=90)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix with weights 1, 2, 3 and at most three repeats takes of each document."""
+    """The words that a mix with weights 1, 2, 3 and up to three repeats takes of each text."""
     plan = mixing.plan_mix(read(spark, data_dir, "documents"), weights=(1, 2, 3), max_repeats=3)
     return plan.selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies"

@@ -57,12 +57,13 @@ def remove_repeats(
     distinct = _with_bytes(candidates, texts)
     runs = _repeated_runs(distinct, length, length - _anchor_length(length) + 1, max_group_bytes)
     covered = candidates.join(store(runs, "runs"), _PIECE).groupBy("row_key")
-    spans = covered.agg(F.expr("collect_set(struct(start + low AS low, start + high AS high)) AS s"))
-    marked = texts.join(store(spans, "spans"), "row_key", "left")
-    cuts = marked.selectExpr("doc_id", "text", "s.low AS lows", "s.high AS highs")
-    cleaned = cuts.mapInArrow(
-        _cut_out, "doc_id bigint, n_bytes bigint, lows array<bigint>, highs array<bigint>, kept binary"
+    span = "struct(start + low AS low, start + high AS high)"
+    spans = store(covered.agg(F.expr(f"collect_set({span}) AS spans")), "spans")
+    cuts = texts.join(spans, "row_key", "left").selectExpr(
+        "doc_id", "text", "spans.low AS lows", "spans.high AS highs"
     )
+    bounds = "lows array<bigint>, highs array<bigint>"
+    cleaned = cuts.mapInArrow(_cut_out, f"doc_id bigint, n_bytes bigint, {bounds}, kept binary")
     removed = "zip_with(lows, highs, (low, high) -> struct(low AS start, high AS end)) AS removed"
     return cleaned.selectExpr("doc_id", "n_bytes", removed, "kept")
 
@@ -73,7 +74,7 @@ def _anchor_length(length: int) -> int:
 
 
 def _cut_pieces(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Each piece's place in its text, the hashes of its anchor and bytes, and the anchor's place."""
+    """Each piece's place, the hashes of its anchor and bytes, and the ``lead`` to the anchor."""
     anchor_length = _anchor_length(length)
     for batch in small_batches(batches):
         texts = batch["text"].to_pylist()

@@ -18,7 +18,8 @@ from wavemart.llm.trigram_query import Clause, Query, trigram_query, trigrams_in
 GENERIC_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?[A-Za-z0-9+/_.=-]+""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*+[:=]\x20*+["']?[A-Za-z0-9+/_.=-]+""",
         matches(r"""^[^:=]++[:=]\x20*+["']?+.{8}"""),
     ),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
@@ -65,10 +66,10 @@ def build_index(docs: DataFrame, only: Collection[str] | None = None) -> DataFra
 
 
 def candidates(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
-    """The ``id`` of each document that satisfies some query, with a flag under each query's name."""
+    """The ``id`` of each document that satisfies some query, and a flag for each query."""
     trigrams = set().union(*map(trigrams_in, queries.values()))
     blocks = index.where(is_in("trigram", sorted(trigrams))).groupBy("block")
-    bitmaps = blocks.agg(*(F.expr(f"{_holders(query)} AS {name}") for name, query in queries.items()))
+    bitmaps = blocks.agg(*(F.expr(_holders(query)).alias(name) for name, query in queries.items()))
     each = bitmaps.where(f"({' | '.join(queries)}) <> 0").selectExpr(
         "*", "explode(sequence(0, 63)) AS bit"
     )

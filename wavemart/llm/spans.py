@@ -18,7 +18,7 @@ CONTEXT_LENGTH = 40
 
 @dataclass(frozen=True)
 class Rule:
-    """A Java ``pattern`` that matches no empty text, and a SQL ``check`` of the matched ``value``."""
+    """A Java ``pattern`` that matches no empty text, and a SQL ``check`` of its ``value``."""
 
     kind: str
     pattern: str
@@ -57,11 +57,12 @@ def find_matches(
         f"right(gaps[number], {CONTEXT_LENGTH}) AS before, "
         f"left(gaps[number + 1], {CONTEXT_LENGTH}) AS after)"
     )
-    each = both.selectExpr("row_key", "kind", f"inline(transform(hits, (value, number) -> {entry}))")
+    entries = f"inline(transform(hits, (value, number) -> {entry}))"
     end = "sum(advance) OVER (PARTITION BY row_key, kind ORDER BY number ROWS UNBOUNDED PRECEDING)"
     checks = by_kind({rule.kind: rule.check for rule in rules})
     return (
-        each.distinct()
+        both.selectExpr("row_key", "kind", entries)
+        .distinct()
         .selectExpr("*", f"{end} AS end")
         .selectExpr("*", "end - length(value) AS start", f"{checks} AS is_valid")
         .select("row_key", "kind", "start", "end", "value", "is_valid", "before", "after")

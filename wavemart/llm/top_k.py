@@ -80,8 +80,8 @@ def search(
 
     heads = grid.scan(queries, partial(_heads, depth=HEAD_PER_RESULT * k))
     leading = _ranked(grid.resolve(queries, store(heads, "heads")), k)
-    cutoffs = leading.where(f"rank = {k}").selectExpr("query_id", "score AS cutoff", "vec_id AS last")
-    informed = queries.join(cutoffs, "query_id", "left").fillna({"cutoff": _NO_CUTOFF, "last": 0})
+    kth = leading.where(f"rank = {k}").selectExpr("query_id", "score AS cutoff", "vec_id AS last")
+    informed = queries.join(kth, "query_id", "left").fillna({"cutoff": _NO_CUTOFF, "last": 0})
     informed = store(informed, "cutoffs")
 
     reported = grid.scan(informed, partial(_above_share, slices=slices))
@@ -108,10 +108,9 @@ class _Grid:
     def scan(self, queries: DataFrame, report: Callable) -> DataFrame:
         """The entries that ``report`` picks from the slice scores of every task."""
         asked = queries.selectExpr("*", self._block, _every("shard", self.shards))
+        own = F.expr(f"slice(vector, part * {self.slice_width} + 1, {self.slice_width})")
         sides = [
-            side.selectExpr("*", _every("part", self.slices)).withColumn(
-                "vector", F.expr(f"slice(vector, part * {self.slice_width} + 1, {self.slice_width})")
-            )
+            side.selectExpr("*", _every("part", self.slices)).withColumn("vector", own)
             for side in (asked, self._held)
         ]
         task = partial(_scan, width=self.slice_width, report=report)

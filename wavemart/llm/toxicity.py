@@ -2,9 +2,9 @@
 
 The lexicon starts from a few English insults and learns further words and stems, in any language,
 from labelled documents. A stem that clean texts use too, but seldom more than once, is only a hint
-that counts by how many different words carry it. Each hit is judged by a window of context: in quotation marks or after a
-reporting word it is a mention, next to "you" it is aimed at someone. A logistic model over the
-counts of these kinds of hit gives the score. Only the text is ever an input of a score.
+that counts by how many different words carry it. Each hit is judged by a window of context: in
+quotation marks or after a reporting word it is a mention, next to "you" it is aimed at someone. A
+logistic model over these counts gives the score. Only the text is ever an input of a score.
 """
 
 import heapq
@@ -250,8 +250,8 @@ def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def flush() -> Iterator[pa.RecordBatch]:
         for label, counter in enumerate(counters):
             counts = np.fromiter(counter.values(), np.int64, len(counter))
-            terms = pa.array(counter, pa.string())
-            yield pa.record_batch({"term": terms, "toxic": counts * label, "clean": counts * (1 - label)})
+            sides = {"toxic": counts * label, "clean": counts * (1 - label)}
+            yield pa.record_batch({"term": pa.array(counter, pa.string()), **sides})
             counter.clear()
 
     for texts, labels in _texts(batches):
@@ -262,13 +262,17 @@ def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flush()
 
 
-def _terms_present(batches: Iterable[pa.RecordBatch], wanted: frozenset) -> Iterator[pa.RecordBatch]:
+def _terms_present(
+    batches: Iterable[pa.RecordBatch], wanted: frozenset[str]
+) -> Iterator[pa.RecordBatch]:
     for texts, _ in _texts(batches):
         terms = [sorted(_terms_of(text) & wanted) for text in texts]
         yield pa.record_batch({"terms": pa.array(terms, pa.list_(pa.string()))})
 
 
-def _near_misses(batches: Iterable[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
+def _near_misses(
+    batches: Iterable[pa.RecordBatch], model: ToxicityModel
+) -> Iterator[pa.RecordBatch]:
     reader = _Reader(model)
     for texts, _ in _texts(batches):
         found = (reader.suspects(_WORD.findall(text.lower()))[0] for text in texts)
