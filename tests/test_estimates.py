@@ -124,7 +124,8 @@ def resampled_error(units):
 
 
 def test_bootstrap_errors_follow_true_resampling_when_one_unit_holds_most_rows(spark, folder_of):
-    units = [[n % 10 == 0 for n in range(1000)], *([True] * (u % 4) + [False] * 3 for u in range(39))]
+    small = ([True] * (unit % 4) + [False] * 3 for unit in range(39))
+    units = [[row % 10 == 0 for row in range(1000)], *small]
     answers = [(str(upa), "1" if ill else "2") for upa, unit in enumerate(units) for ill in unit]
     rows = [record(number, upa=upa, b0011=code) for number, (upa, code) in enumerate(answers)]
     found = estimates.bootstrap_rate_errors(spark, folder_of(survey_raw=rows)).first()

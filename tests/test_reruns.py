@@ -59,7 +59,8 @@ def stored(folder):
         if path.suffix == ".csv":
             content[place] = [path.read_bytes()]
         elif path.suffix == ".parquet" and path.is_file() and place.parts[0] != BOOKKEEPING:
-            content.setdefault(place.parent, []).extend(map(repr, pq.ParquetFile(path).read().to_pylist()))
+            rows = pq.ParquetFile(path).read().to_pylist()
+            content.setdefault(place.parent, []).extend(map(repr, rows))
     return {place: sorted(rows) for place, rows in content.items() if rows}
 
 

@@ -161,7 +161,8 @@ def test_lines_that_land_before_their_header_count_once_after_it(
             ingest.stream_wave_ingest(spark, folder, out)
     else:
         assert tuples(ingest.stream_wave_ingest(spark, folder, out)) == [(1, "202010", 1, 0, 1, 0)]
-    write_rows(Path(folder, "wave_files.parquet"), "wave_files", deliver("B0011,A002")["wave_files"])
+    listed = deliver("B0011,A002")["wave_files"]
+    write_rows(Path(folder, "wave_files.parquet"), "wave_files", listed)
     for _ in range(2):
         assert sorted(tuples(ingest.stream_wave_ingest(spark, folder, out))) == [
             (1, "202010", 1, 0, 1, 0),

@@ -73,7 +73,10 @@ def test_weighted_estimates_and_their_distance_from_plain_ones(result):
 
 def test_age_standardised_rates(result):
     sizes = {"0-17": 100, "40-49": 300, "70+": 999}
-    population = [{"uf": 11, "sexo": 1, "faixa_etaria": b, "habitantes": n} for b, n in sizes.items()]
+    population = [
+        {"uf": 11, "sexo": 1, "faixa_etaria": band, "habitantes": size}
+        for band, size in sizes.items()
+    ]
     raw = records((3, {"a002": "10", **ILL}), (1, ILL), (1, {}), (1, {"uf": "99"}))
     # (100 * 100 + 300 * 50) / 400
     assert result(estimates.age_standardised_rates, raw, population=population) == [
@@ -105,7 +108,8 @@ def test_panel_retention(result):
 
 
 def test_panel_transitions_take_the_later_interview_and_cross_gaps(result):
-    raw = each(home(1, ano_mes=SEP), home(1), home(1, **ILL), home(2, ano_mes=SEP), home(2), home(3))
+    september = [home(1, ano_mes=SEP), home(2, ano_mes=SEP)]
+    raw = each(*september, home(1), home(1, **ILL), home(2), home(3))
     assert result(households.panel_transitions, raw, "indicador = 'sintomaticos'") == [
         ("sintomaticos", SEP, NOV, False, False, 1, 50.0),
         ("sintomaticos", SEP, NOV, False, True, 1, 50.0),
@@ -221,11 +225,11 @@ def test_symptom_combinations_need_one_per_cent_of_the_ill(result):
 
 
 def test_positivity_counts_a_person_with_any_positive_result(result):
-    tested = {"b008": "1"}
-    raw = each(
-        tested | {"b009b": "2", "b009d": "1", **ILL}, tested | {"b009f": "2"}, tested | {"b009b": "4"}, ILL
-    )
-    assert result(breakdowns.positivity_by_region, raw) == [("Sudeste", 4, 3, 2, 1, 75.0, 50.0, 50.0)]
+    outcomes = [{"b009b": "2", "b009d": "1", **ILL}, {"b009f": "2"}, {"b009b": "4"}]
+    raw = each(*({"b008": "1"} | outcome for outcome in outcomes), ILL)
+    assert result(breakdowns.positivity_by_region, raw) == [
+        ("Sudeste", 4, 3, 2, 1, 75.0, 50.0, 50.0)
+    ]
 
 
 def test_care_places(result):
@@ -358,5 +362,6 @@ def test_published_files_keep_commas_quotes_and_accents(spark, folder_of, out):
     folder = Path(out, publishing.PUBLISHED)
     assert sorted(path.name for path in folder.glob("[!._]*")) == [row[0] for row in listed]
     content = (folder / "sor_preview_202011.csv").read_bytes()
-    assert content.startswith(BYTE_ORDER_MARK + b"ano_mes,ano,uf") and content.count(BYTE_ORDER_MARK) == 1
+    assert content.startswith(BYTE_ORDER_MARK + b"ano_mes,ano,uf")
+    assert content.count(BYTE_ORDER_MARK) == 1
     assert ',"é ""a, b""",' in content.decode().splitlines()[2]

@@ -142,8 +142,10 @@ class StateCounts:
         versions = survey.raw_versions()
         originals = self._originals(survey, versions)
         state = files.read_receipt(self.spark, self.state_path) or {"slot": 1, "raw": None}
-        previous, this = (files.join(self.state_path, str(n)) for n in (state["slot"], 1 - state["slot"]))
-        write_table(_latest_contributions(survey.table("survey_updates")), files.join(this, "updates"))
+        slot = 1 - state["slot"]
+        this, previous = (files.join(self.state_path, str(each)) for each in (slot, 1 - slot))
+        newest = _latest_contributions(survey.table("survey_updates"))
+        write_table(newest, files.join(this, "updates"))
         counts, moves = self.uncorrected(), self._applied(this, sign=1)
         if state["raw"] == versions:
             counts = read_table(self.spark, files.join(previous, "counts"), _COUNTS_SCHEMA)
@@ -158,7 +160,7 @@ class StateCounts:
         fault = "raise_error('Stored counts went negative; refresh into a new folder')"
         checked = refreshed.where(f"IF(least(total, sintomaticos) < 0, {fault}, total > 0)")
         write_table(checked, files.join(this, "counts"))
-        files.write_receipt(self.spark, self.state_path, {"slot": 1 - state["slot"], "raw": versions})
+        files.write_receipt(self.spark, self.state_path, {"slot": slot, "raw": versions})
         stored = read_table(self.spark, files.join(this, "counts"), _COUNTS_SCHEMA)
         write_table(stored, self.corrected_path)
 

@@ -48,11 +48,11 @@ def _household_incomes(survey: Survey) -> DataFrame:
     repeat the household's other income, so of that the greatest counts once.
     """
     amounts = [f"greatest(0L, {long_code(source)}) AS {source}" for source in SOURCES]
-    people = survey.people(keep=[RECORD, *HOUSEHOLD, "a001", *amounts]).where(all_present(HOUSEHOLD))
+    people = survey.people(keep=[RECORD, *HOUSEHOLD, "a001", *amounts])
     unnumbered = F.expr(f"IF(a001 IS NULL, {RECORD}, NULL) AS unnumbered")
-    members = people.groupBy(PERIOD, *HOUSEHOLD, "a001", unnumbered).agg(
-        F.max(RECORD).alias(RECORD), *(F.max_by(name, RECORD).alias(name) for name in ("uf", *SOURCES))
-    )
+    persons = people.where(all_present(HOUSEHOLD)).groupBy(PERIOD, *HOUSEHOLD, "a001", unnumbered)
+    later = (F.max_by(name, RECORD).alias(name) for name in (RECORD, "uf", *SOURCES))
+    members = persons.agg(*later)
     households = members.groupBy(PERIOD, *HOUSEHOLD).agg(
         F.min_by("uf", RECORD).alias("uf"),
         F.count("*").alias("members"),

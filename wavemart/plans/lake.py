@@ -205,7 +205,8 @@ class Lake:
         only: Iterable[str] | None = None,
     ) -> DataFrame:
         """The same for the conformed rows."""
-        heads, path = self.conformed_heads(raw, codebook, rows), self.path("previews", CONFORMED_TABLE)
+        heads = self.conformed_heads(raw, codebook, rows)
+        path = self.path("previews", CONFORMED_TABLE)
         export_previews(heads, path, PERIOD, self.profile.schema.names, only)
         return heads
 
@@ -240,8 +241,8 @@ class Lake:
     ) -> tuple[DataFrame, Observation]:
         """The conformed rows, and the number of raw ones as seen while those are written."""
         require_columns(raw, [*self.profile.raw_columns, PERIOD])
-        seen = Observation()
-        counted = raw.select(*self.profile.raw_columns, PERIOD).observe(seen, F.expr("count(*) rows"))
+        needed, seen = raw.select(*self.profile.raw_columns, PERIOD), Observation()
+        counted = needed.observe(seen, F.expr("count(*) AS rows"))
         valid = keep_valid(type_variables(counted, self.profile, strict=strict), self.profile)
         return finish(valid, self.profile, codebook), seen
 
@@ -249,7 +250,8 @@ class Lake:
         return {RAW_TABLE: (self.raw_path, self.raw_schema(), PERIOD)}
 
     def _mart_tables(self) -> dict[str, tuple]:
-        return {mart.name: (self.mart_path(mart), mart.schema(self.profile.schema)) for mart in MARTS}
+        conformed = self.profile.schema
+        return {mart.name: (self.mart_path(mart), mart.schema(conformed)) for mart in MARTS}
 
     def _register(self, database: str | None, tables: dict[str, tuple]) -> Published:
         # An unnamed database is named after the lake, so that two lakes never share tables.

@@ -1,8 +1,8 @@
 """From monthly files to marts, one month at a time and safe to stop at any point.
 
-Every stored month carries a receipt that names what it was built from: the delivery's content,
-the profile, the labels and the mart definitions. A stage works on the months whose receipt is absent
-or out of date. So a restart, a late file, a corrected file and a switched profile are all the same
+Every stored month carries a receipt that names what it was built from: the delivery's content, the
+profile, the labels and the mart definitions. A stage works on the months whose receipt is absent or
+out of date. So a restart, a late file, a corrected file and a switched profile are all the same
 case, and finished months are never touched.
 """
 
@@ -159,7 +159,8 @@ def conform_months(
     """
 
     def conform(period: str) -> None:
-        lake.conform_month(lake.raw_month(period), period, _raw_version(lake, period), codebook, strict)
+        version = _raw_version(lake, period)
+        lake.conform_month(lake.raw_month(period), period, version, codebook, strict)
 
     _each_month(lake, conform, periods)
 

@@ -42,9 +42,10 @@ def publish_exports(
         lines = []
         for mart in MARTS:
             table, name = lake.mart(mart), f"{mart.name}_preview.csv"
+            place = f"row_number() {over([], mart.order)}"
             lines += [
                 csv_header(local_table(spark, [[name]], "name string"), table.columns),
-                csv_lines(table, literal(name), f"row_number() {over([], mart.order)}", table.columns),
+                csv_lines(table, literal(name), place, table.columns),
             ]
         return lines
 

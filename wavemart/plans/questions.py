@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavemart.functions.sql import identifier
+from wavemart.functions.sql import identifier, literal
 from wavemart.health.questionnaire import PERIOD
 from wavemart.operators.bounded import local_table
 from wavemart.plans import loading
@@ -55,15 +55,15 @@ def load_in_turn(lake: Lake, waves: Sequence[Wave], database: str | None = None)
             lake.register_raw(database)
             held = [True, receipt["rows"], receipt["columns"], ",".join(new)]
             log["names"] += new
-            log["values"][wave.period] = _count_values(spark.table(table), wave.period, lake.questions())
+            log["values"][wave.period] = _count_values(lake, table, wave.period)
         shape = [spark.table(table).count(), len(log["names"]), sum(log["values"].values())]
         log["reports"].append([wave.file_id, wave.period, *held, *shape])
     files.write_receipt(spark, log_path, log)
     return local_table(spark, log["reports"], _REPORT)
 
 
-def _count_values(table: DataFrame, period: str, questions: Sequence[str]) -> int:
+def _count_values(lake: Lake, table: str, period: str) -> int:
     """The answers in one month of the table. No other month has changed, so none is read again."""
-    counts = [f"count({identifier(name)})" for name in questions]
-    month = table.where(table[PERIOD].eqNullSafe(period or None))
+    counts = [f"count({identifier(name)})" for name in lake.questions()]
+    month = lake.spark.table(table).where(f"{PERIOD} <=> {literal(period or None)}")
     return sum(month.selectExpr("count(NULL)", *counts).first())

@@ -37,8 +37,9 @@ def indicator_vintages(spark: SparkSession, data_dir: str, out: str | None = Non
     steps = typed.where(f"{PROFILE.valid} AND NOT deleted").selectExpr(
         PERIOD, f"{holds(SYMPTOMATIC.condition)} AS ill", ends
     )
-    months = {row[PERIOD] for row in collect_small(updates.select(PERIOD).distinct(), MAX_MONTHS, "months")}
-    listed = ", ".join(map(literal, sorted(months.union(stored_partitions(spark, path, PERIOD)))))
+    named = collect_small(updates.select(PERIOD).distinct(), MAX_MONTHS, "months")
+    months = {*stored_partitions(spark, path, PERIOD), *(row[PERIOD] for row in named)}
+    listed = ", ".join(map(literal, sorted(months)))
     every_day = updates.select("vintage").distinct().selectExpr(
         "vintage", f"explode(CAST(array({listed}) AS ARRAY<STRING>)) AS {PERIOD}", "0 AS sign"
     )
@@ -63,18 +64,17 @@ def record_versions(raw: DataFrame, updates: DataFrame) -> DataFrame:
     is sorted, however many updates it has.
     """
     fields = [PERIOD, *VARIABLES]
-    candidates = union_by_name(
-        [
-            raw.selectExpr(RECORD, *fields, "FALSE AS deleted"),
-            updates.selectExpr(RECORD, *fields, f"{IS_DELETE} AS deleted", "vintage", *UPDATE_ORDER),
-        ]
+    originals = raw.selectExpr(RECORD, *fields, "FALSE AS deleted")
+    changes = updates.selectExpr(
+        RECORD, *fields, f"{IS_DELETE} AS deleted", "vintage", *UPDATE_ORDER
     )
+    candidates = union_by_name([originals, changes])
     # Nulls sort first, so the raw version loses to every update.
     best = f"max(struct({', '.join([*UPDATE_ORDER, 'deleted', *fields])})) AS version"
     daily = candidates.groupBy(RECORD, "vintage").agg(F.expr(best))
     revision = f"struct({', '.join(f'version.{name}' for name in UPDATE_ORDER)})"
     in_turn = over([RECORD], ["vintage NULLS FIRST"])
-    in_force = daily.selectExpr("*", f"{revision} = max({revision}) {in_turn} AS leads").where("leads")
-    return in_force.selectExpr(
+    judged = daily.selectExpr("*", f"{revision} = max({revision}) {in_turn} AS leads")
+    return judged.where("leads").selectExpr(
         RECORD, "version.*", "vintage AS valid_from", f"lead(vintage) {in_turn} AS valid_until"
     )

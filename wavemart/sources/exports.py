@@ -60,7 +60,8 @@ def export_previews(
         if not _parts(spark, folder):
             nothing = spark.range(0).select(*(F.lit("").alias(column) for column in columns))
             _csv_writer(nothing.coalesce(1)).csv(folder)
-        _name_part(spark, folder, files.join(folder, f"{_last_name(path)}_{escape_name(value)}.csv"))
+        name = f"{_last_name(path)}_{escape_name(value)}.csv"
+        _name_part(spark, folder, files.join(folder, name))
 
 
 def csv_lines(rows: DataFrame, name: str, place: str, columns: Sequence[str]) -> DataFrame:

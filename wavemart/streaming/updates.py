@@ -98,7 +98,8 @@ def _upsert(lake: Lake, batch: DataFrame, batch_id: int) -> None:
             slot = lookup("bucket", {int(bucket): slot for bucket, slot in moved.items()})
             merged = history.distinct().selectExpr("*", f"{slot} AS slot")
             write_layer(merged.hint("rebalance", "bucket"), path, "bucket", "slot")
-            newest = latest(_history(spark, path, moved), RECORD, UPDATE_ORDER, "count(*) AS versions")
+            stored = _history(spark, path, moved)
+            newest = latest(stored, RECORD, UPDATE_ORDER, "count(*) AS versions")
             write_layer(newest.hint("rebalance", "bucket"), lake.path(CURRENT_TABLE), "bucket")
         files.write_receipt(spark, this, slots | moved)
     finally:
@@ -111,4 +112,5 @@ def _history(spark: SparkSession, path: str, slots: dict[str, int]) -> DataFrame
         partition_folder(partition_folder(path, "bucket", bucket), "slot", str(slot))
         for bucket, slot in slots.items()
     )
-    return spark.read.schema(_HISTORY_SCHEMA).option("basePath", path).parquet(*folders).drop("slot")
+    reader = spark.read.schema(_HISTORY_SCHEMA).option("basePath", path)
+    return reader.parquet(*folders).drop("slot")
