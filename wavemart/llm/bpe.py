@@ -191,7 +191,8 @@ def _number_words(
     batches: Iterable[pa.RecordBatch], pattern: str, max_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Number the words of a partition as they appear, and list each with its first document."""
-    find_words = regex.compile(pattern).findall
+    # Not concurrent: releasing the interpreter lock around every word would nearly double the time.
+    find_words = partial(regex.compile(pattern).findall, concurrent=False)
     known, used = None, 0
     for batch in small_batches(batches):
         restart = known is None or used > max_bytes
