@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.support import corpus, rows_of
-from wavemart.llm import mixing
+from wavemart.llm import mixing, queries
 
 SCHEMA = "doc_id bigint, text string, source string"
 
@@ -37,6 +37,21 @@ def test_the_mix_repeats_whole_rows_as_planned_however_they_are_partitioned(docs
     assert Counter(rows_of(mixed, "doc_id")) == +planned
 
 
+def test_a_single_seed_draws_each_extra_copy_with_the_probability_of_the_fraction(docs):
+    first, second = (
+        set(rows_of(mixing.plan_mix(docs, seeds=[seed]).where("copies = 0 AND size > 0"), "doc_id"))
+        for seed in (0, 1)
+    )
+    # The largest source has 6,000 rows and a rate of 0.35, and the two draws are independent.
+    assert len(first) == pytest.approx(6000 * 0.65, rel=0.04)
+    assert len(first & second) == pytest.approx(6000 * 0.65**2, rel=0.06)
+
+
+def test_small_sources_of_uneven_documents_come_near_their_targets(spark, sample):
+    taken = queries.source_mix(spark, sample).groupBy("source_size", "target").sum("taken")
+    assert all(words == pytest.approx(target, rel=0.1) for _, target, words in rows_of(taken))
+
+
 def test_many_sources_take_the_weights_in_turn(spark):
     rows = [(number, "a b c d", f"host{number:03}") for number in range(300)]
     plan = mixing.plan_mix(corpus(spark, rows, SCHEMA))

@@ -14,42 +14,67 @@ from wavemart.llm.tables import DOC_ID, broadcast_if_small, store
 
 _WORD = literal(r"[^\x20\x09-\x0D]+")
 _SIZE = f"CAST(coalesce(regexp_count(text, {_WORD}), 0) AS BIGINT) AS size"
-_COPIES = "CAST(floor(rate) + IF(draw < rate - floor(rate), 1, 0) AS INT)"
+_IDENTITY = "coalesce(CAST(doc_id AS BIGINT), xxhash64(text)) AS identity"
 
 # Never null, and sorts by code point with the null source last.
 _SOURCE = "coalesce(concat('0', source), '1') AS source_key"
 
 
 def plan_mix(
-    docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3, seed: int = 0
+    docs: DataFrame,
+    weights: Sequence[float] = (1, 2, 3),
+    max_repeats: int = 3,
+    seeds: Sequence[int] = range(32),
 ) -> DataFrame:
     """Each row's ``doc_id``, ``size`` and ``copies``, with its ``source_size`` and ``target``.
 
     Sources take the ``weights`` in turn and share the size of the corpus by them. No target
     exceeds ``max_repeats`` times its source; the excess is shared among the others. A row gets the
-    whole part of its source's rate, and one more copy with the probability of the fraction. The
-    draw is a hash of the seed and the id (the text, if the id is null), so reruns agree and
-    repeated rows get the same number. A source without words gets no copies.
+    whole part of its source's rate, and one more copy with the probability of the fraction. A
+    source without words gets no copies.
+
+    The draw is a hash of a seed and the id (the text, if the id is null), so reruns agree and
+    repeated rows get the same number. One draw can miss the target of a small source by half, so
+    each source takes the one of the ``seeds`` that comes nearest; of equally near ones, the lowest.
     """
-    sized = store(docs.selectExpr(DOC_ID, _SOURCE, _SIZE, _draw(seed)), "sizes")
-    rates = _source_rates(sized, weights, max_repeats)
+    sized = _sizes(docs)
+    rates = _with_seeds(sized, _source_rates(sized, weights, max_repeats), seeds)
     return sized.join(rates, "source_key").selectExpr(
-        "doc_id", "size", "source_size", "target", f"{_COPIES} AS copies"
+        "doc_id", "size", "source_size", "target", f"{_copies('seed')} AS copies"
     )
 
 
 def mix(
-    docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3, seed: int = 0
+    docs: DataFrame,
+    weights: Sequence[float] = (1, 2, 3),
+    max_repeats: int = 3,
+    seeds: Sequence[int] = range(32),
 ) -> DataFrame:
     """Each row, with all its columns, as many times as ``plan_mix`` says."""
-    rates = _source_rates(docs.selectExpr(_SOURCE, _SIZE), weights, max_repeats)
-    rated = docs.selectExpr("struct(*) AS row", _SOURCE, _draw(seed)).join(rates, "source_key")
-    return rated.selectExpr("row", f"explode(array_repeat(0, {_COPIES}))").select("row.*")
+    sized = _sizes(docs)
+    rates = _with_seeds(sized, _source_rates(sized, weights, max_repeats), seeds)
+    rated = docs.selectExpr("struct(*) AS row", _SOURCE, _IDENTITY).join(rates, "source_key")
+    return rated.selectExpr("row", f"explode(array_repeat(0, {_copies('seed')}))").select("row.*")
+
+
+def _copies(seed: str) -> str:
+    draw = f"shiftrightunsigned(xxhash64({seed}, identity), 11) / {2**53}D"
+    return f"CAST(floor(rate) + IF({draw} < rate - floor(rate), 1, 0) AS INT)"
 
 
-def _draw(seed: int) -> str:
-    identity = "coalesce(CAST(doc_id AS BIGINT), xxhash64(text))"
-    return f"shiftrightunsigned(xxhash64({seed}L, {identity}), 11) / {2**53}D AS draw"
+def _sizes(docs: DataFrame) -> DataFrame:
+    return store(docs.selectExpr(DOC_ID, _SOURCE, _SIZE, _IDENTITY), "sizes")
+
+
+def _with_seeds(sized: DataFrame, rates: DataFrame, seeds: Sequence[int]) -> DataFrame:
+    """The rates with each source's best ``seed``, marked for broadcast if they fit."""
+    misses = ", ".join(
+        f"struct(abs(sum(size * {_copies(f'{seed}L')}) - target) AS miss, {seed}L AS seed)"
+        for seed in seeds
+    )
+    sources = sized.join(rates, "source_key").groupBy(*rates.columns)
+    best = sources.agg(F.expr(f"array_min(array({misses})).seed AS seed"))
+    return broadcast_if_small(store(best, "rates"))
 
 
 def _source_rates(sized: DataFrame, weights: Sequence[float], max_repeats: int) -> DataFrame:
