@@ -10,7 +10,7 @@ import heapq
 import json
 from array import array
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import count, islice, pairwise
@@ -36,11 +36,12 @@ TASK_BYTES = 96 * 1024 * 1024
 MAX_DICTIONARY_BYTES = 128 * 1024 * 1024
 ENTRY_BYTES = 110
 
-# The fold reads the whole word at every merge. Longer words get the same merges from a heap instead.
+# The fold reads the whole word at every merge. Longer words get the same merges from a heap.
 MAX_FOLDED_BYTES = 256
 
 _NO_MERGE = 2**31 - 1
-_BITS = MAX_FOLDED_BYTES.bit_length()
+_BITS = (MAX_FOLDED_BYTES + 1).bit_length()
+_END, _MIDDLE, _START = ((2**_BITS - 1) << _BITS * place for place in range(3))
 _BUCKETS = 1 << 16
 _OUTPUT_ROWS = 256
 
@@ -66,8 +67,9 @@ class Vocabulary:
 def encode(
     docs: DataFrame, vocabulary: Vocabulary, max_dictionary_bytes: int = MAX_DICTIONARY_BYTES
 ) -> DataFrame:
-    """``doc_id`` and ``token_ids`` for every row, whether or not its id is null or repeated.
+    """``doc_id``, ``token_ids`` and ``packed_ids`` for every row, whatever its id.
 
+    The packed ids are little-endian unsigned 32-bit integers, the layout of a training shard.
     Each match of the vocabulary's pattern is encoded on its own and there are no special tokens.
     A null or empty text has no tokens. Of equal merges the leftmost goes first.
     """
@@ -84,7 +86,7 @@ def encode(
         overlong.alias("overlong"),
     )
     assemble = partial(_assemble, ranks=vocabulary.ranks)
-    return encoded.mapInArrow(assemble, "doc_id bigint, token_ids array<int>")
+    return encoded.mapInArrow(assemble, "doc_id bigint, token_ids array<int>, packed_ids binary")
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -92,13 +94,9 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     pieces = [""] * (max(vocabulary.ranks.values()) + 1)
     for piece, rank in vocabulary.ranks.items():
         pieces[rank] = piece.hex()
-    return _concatenate(token_ids, pieces)
-
-
-def packed_ids(token_ids: Column, vocabulary: Vocabulary) -> Column:
-    """The ids as little-endian unsigned 32-bit integers, the layout of a training shard."""
-    ids = range(max(vocabulary.ranks.values()) + 1)
-    return _concatenate(token_ids, [token.to_bytes(4, "little").hex() for token in ids])
+    # Spark joins only text in one pass; folding ``concat`` over bytes would copy them every time.
+    table = _literal(pieces, "array<string>")
+    return F.unhex(F.array_join(F.transform(token_ids, lambda token: F.get(table, token)), ""))
 
 
 def _in_long_tasks(docs: DataFrame) -> DataFrame:
@@ -108,12 +106,6 @@ def _in_long_tasks(docs: DataFrame) -> DataFrame:
     return docs.coalesce(min(2**31 - 1, cores * (estimate // (cores * TASK_BYTES) + 1)))
 
 
-def _concatenate(token_ids: Column, hex_pieces: list[str]) -> Column:
-    # Spark joins only text in one pass; folding ``concat`` over bytes would copy them every time.
-    table = _literal(hex_pieces, "array<string>")
-    return F.unhex(F.array_join(F.transform(token_ids, lambda token: F.get(table, token)), ""))
-
-
 def _literal(value, kind: str) -> Column:
     """A large constant. Spark parses it once while planning, not into one node per element."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
@@ -140,50 +132,61 @@ def _encode_word(word: Column, ranks: Column) -> Column:
     """The token ids of one word; none if it is too long to fold.
 
     The state has a number for each two neighbouring pieces. It packs the rank of their union above
-    the byte offsets of its start, middle and end, so the smallest number is the next merge.
+    the byte positions of its start, middle and end, so the smallest number is the next merge.
     """
     size = F.length(word)
 
     def rank(first: Column, last: Column) -> Column:
-        piece = F.substring(word, first + 1, last - first)
+        piece = F.substring(word, first, last - first)
         bucket = F.crc32(piece).bitwiseAND(_BUCKETS - 1).cast("int")
         return F.coalesce(F.get(ranks, bucket)[F.hex(piece)], F.lit(_NO_MERGE))
 
-    def pair(first: Column, cut: Column, last: Column) -> Column:
-        offsets = F.shiftleft(first, 2 * _BITS) + F.shiftleft(cut, _BITS) + last
-        return F.shiftleft(rank(first, last).cast("bigint"), 32) + offsets
+    def entry(first: Column, last: Column, offsets: Column) -> Column:
+        return F.shiftleft(rank(first, last).cast("bigint"), 32).bitwiseOR(offsets)
+
+    def start(pair: Column) -> Column:
+        return F.shiftright(pair.bitwiseAND(_START), 2 * _BITS).cast("int")
 
-    def offset(place: int) -> Callable[[Column], Column]:
-        return lambda pair: F.shiftright(pair, place * _BITS).bitwiseAND(2**_BITS - 1).cast("int")
+    def middle(pair: Column) -> Column:
+        return F.shiftright(pair.bitwiseAND(_MIDDLE), _BITS).cast("int")
 
-    start, middle, end = map(offset, (2, 1, 0))
+    def end(pair: Column) -> Column:
+        return pair.bitwiseAND(_END).cast("int")
 
     def merge(pairs: Column, best: Column) -> Column:
         def widened(each: Column) -> Column:
+            leftwards = each.bitwiseAND(_START | _MIDDLE).bitwiseOR(best.bitwiseAND(_END))
+            rightwards = each.bitwiseAND(_MIDDLE | _END).bitwiseOR(best.bitwiseAND(_START))
             return (
-                F.when(end(each) == middle(best), pair(start(each), middle(each), end(best)))
-                .when(middle(each) == end(best), pair(start(best), middle(each), end(each)))
+                F.when(meets(each, best), entry(start(each), end(best), leftwards))
+                .when(meets(best, each), entry(start(best), end(each), rightwards))
                 .otherwise(each)
             )
 
         merged = F.transform(F.array_remove(pairs, best), widened)
         return F.when(best < _NO_MERGE << 32, merged).otherwise(pairs)
 
+    def meets(left: Column, right: Column) -> Column:
+        """Whether the first entry ends at the middle of the second, so that they share a piece."""
+        return F.shiftleft(left, _BITS).bitwiseXOR(right).bitwiseAND(_MIDDLE) == 0
+
     def step(pairs: Column, _: Column) -> Column:
         return F.aggregate(F.array(F.array_min(pairs)), pairs, merge)
 
     def tokens(pairs: Column) -> Column:
         following = F.transform(pairs, lambda each: rank(middle(each), end(each)))
-        return F.concat(F.array(rank(F.lit(0), middle(pairs[0]))), following)
+        return F.concat(F.array(rank(F.lit(1), middle(pairs[0]))), following)
+
+    def two_bytes(at: Column) -> Column:
+        return entry(at, at + 2, at * (1 + 2**_BITS + 4**_BITS) + (2**_BITS + 2))
 
     # A word that is no token keeps at least one of its inner boundaries.
-    boundaries = F.sequence(F.lit(1), size - 1)
-    of_bytes = F.transform(boundaries, lambda at: pair(at - 1, at, at + 1))
-    whole = rank(F.lit(0), size)
+    starts = F.sequence(F.lit(1), size - 1)
+    whole = rank(F.lit(1), size + 1)
     return (
         F.when(size > MAX_FOLDED_BYTES, F.array().cast("array<int>"))
         .when(whole != _NO_MERGE, F.array(whole))
-        .otherwise(F.aggregate(boundaries, of_bytes, step, tokens))
+        .otherwise(F.aggregate(starts, F.transform(starts, two_bytes), step, tokens))
     )
 
 
@@ -229,7 +232,11 @@ def _assemble(batches: Iterable[pa.RecordBatch], ranks: dict) -> Iterator[pa.Rec
                 tokens.frombytes(ids.astype(np.int32).tobytes())
                 documents.append(_gather(tokens, ends, numbers.values.to_numpy()))
             yield pa.record_batch(
-                {"doc_id": rows["doc_id"], "token_ids": list_array(documents, np.int32)}
+                {
+                    "doc_id": rows["doc_id"],
+                    "token_ids": list_array(documents, np.int32),
+                    "packed_ids": [ids.astype("<u4").tobytes() for ids in documents],
+                }
             )
 
 
@@ -237,7 +244,8 @@ def _new_entries(folded: pa.ListArray, overlong: list[bytes], ranks: dict) -> tu
     """The ids of a document's new words in a row, and how many belong to each word."""
     if overlong:
         pending = iter(overlong)
-        folded = pa.array([ids or _merge_by_heap(next(pending), ranks) for ids in folded.to_pylist()])
+        lists = folded.to_pylist()
+        folded = pa.array([ids or _merge_by_heap(next(pending), ranks) for ids in lists])
     return folded.flatten().to_numpy(), np.diff(folded.offsets.to_numpy())
 
 

@@ -114,7 +114,7 @@ def tokenised(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     return bpe.encode(docs, vocabulary).select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.packed_ids(ids, vocabulary), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
         ids,
     )
