@@ -69,6 +69,17 @@ def test_record_numbers_are_the_same_for_any_splits_and_follow_the_file_names(sp
     assert numbers[0] == numbers[1] == {line: numbers[0][0] + line for line in range(3500)}
 
 
+def test_numbering_fails_rather_than_lose_rows_if_the_splits_change(spark, tmp_path):
+    path = write(tmp_path / "a.csv", "n", *map(str, range(5_000)))
+    numbered = raw_rows(spark, CsvWave("202011", path), "ano_mes", [])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        with pytest.raises(Exception, match="splits changed"):
+            numbered.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_parts_with_different_headers_are_refused(spark, tmp_path):
     write(tmp_path / "wave" / "1.csv", "x,y", "1,2")
     write(tmp_path / "wave" / "2.csv", "y,x", "2,1")

@@ -27,11 +27,12 @@ from wavemart.operators.measures import Mart
 from wavemart.operators.union import union_by_name
 from wavemart.plans.lake import CONFORMED_TABLE, RAW_TABLE, Lake, digest
 from wavemart.plans.survey import Survey
-from wavemart.session import concurrently
+from wavemart.session import concurrently, default_settings
 from wavemart.sources import files
 from wavemart.sources.layers import stored_partitions, write_partition
 from wavemart.sources.scratch import materialise
 from wavemart.sources.waves import (
+    STEADY_SPLITS,
     NoWavesError,
     Wave,
     delivered,
@@ -251,8 +252,9 @@ def _store_wave(lake: Lake, wave: Wave, names: Sequence[str]) -> dict:
     if stored and (source.items() <= stored.items() or stored["file_id"] > wave.file_id):
         logger.info("Skipped %s: the month holds it or a later delivery", wave)
         return stored
-    rows = raw_rows(lake.spark, wave, PERIOD, lake.presumed)
-    write_partition(rows, lake.raw_path, PERIOD, wave.period)
+    with default_settings(lake.spark, STEADY_SPLITS):
+        rows = raw_rows(lake.spark, wave, PERIOD, lake.presumed)
+        write_partition(rows, lake.raw_path, PERIOD, wave.period)
     receipt = source | {"rows": lake.raw_month(wave.period).count(), "columns": len(set(names))}
     lake.mark_finished(lake.raw_path, wave.period, receipt)
     logger.info("Loaded %s: %d rows, %d columns", wave, receipt["rows"], receipt["columns"])

@@ -3,7 +3,6 @@
 import tempfile
 import uuid
 from functools import cache
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,4 +38,4 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
 
 @cache
 def _local_folder() -> str:
-    return Path(tempfile.mkdtemp(prefix="wavemart-")).as_uri()
+    return tempfile.mkdtemp(prefix="wavemart-")

@@ -36,6 +36,9 @@ _UNNAMED = "_unnamed_"
 # doubling it.
 _CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"'}
 
+# By default Spark sizes splits by the number of cores, which changes when an executor is lost.
+STEADY_SPLITS = {"spark.sql.files.minPartitionNum": "32"}
+
 
 class NoWavesError(FileNotFoundError):
     """None of the listed waves has been delivered."""
@@ -148,7 +151,8 @@ def in_load_order(records: DataFrame, base: int = 0) -> DataFrame:
     """The records of a file scan, numbered without gaps from ``base + 1`` in ``record_no``.
 
     Files count in the order of their names. A first pass counts the records of every split, so
-    the numbers depend neither on how Spark cuts the files nor on the order it reads them in.
+    the numbers depend neither on how Spark cuts the files nor on the order it reads them in. Both
+    passes must cut them alike, which ``STEADY_SPLITS`` ensures; if they do not, reading fails.
     """
     origin = records.metadataColumn("_metadata")
     file, start = origin["file_path"], origin["file_block_start"]
@@ -158,12 +162,16 @@ def in_load_order(records: DataFrame, base: int = 0) -> DataFrame:
         .groupBy("_split", "file", "start")
         .agg(F.expr("count(*) AS size"), F.expr("min(row) AS first"))
     )
-    before = "sum(size) OVER (ORDER BY file, start) - size"
-    shifts = materialise(sizes.selectExpr("_split", f"{before} - first AS _shift"), "splits")
+    before = "sum(size) OVER (ORDER BY file, start) - size AS _before"
+    counted = sizes.selectExpr("_split", "first AS _first", "size AS _size", before)
+    splits = materialise(counted, "splits")
     numbered = records.select("*", split, row.alias("_row")).join(
-        F.broadcast(shifts) if fits_broadcast(shifts) else shifts, "_split"
+        F.broadcast(splits) if fits_broadcast(splits) else splits, "_split", "left"
+    )
+    number = (
+        f"IF(_row - _first BETWEEN 0 AND _size - 1, {base + 1}L + _before + (_row - _first), "
+        f"raise_error('The files or their splits changed while they were numbered')) AS {POSITION}"
     )
-    number = f"{base + 1}L + (_shift + _row) AS {POSITION}"
     return numbered.selectExpr(number, *map(identifier, records.columns))
 
 
