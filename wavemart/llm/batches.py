@@ -1,5 +1,7 @@
 """Helpers for code that runs inside tasks: small batches of text, and words as hashes."""
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -33,6 +35,15 @@ def small_batches(batches: Iterable[pa.RecordBatch], column="text") -> Iterator[
         filled = np.cumsum(sizes + ROW_BYTES, dtype=np.int64) // BATCH_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(batch)]
         yield from (batch.slice(start, end - start) for start, end in pairwise(cuts) if end > start)
+        del batch
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back. A worker outlives its task, and would keep it while idle."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def list_array(lists: Sequence[np.ndarray], dtype) -> pa.ListArray:

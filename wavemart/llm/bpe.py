@@ -2,7 +2,7 @@
 
 Texts are split into words, and each distinct word of a partition is encoded once by an
 ``aggregate`` that folds the ranked merges over its bytes. Nothing is shuffled: a document travels
-as the numbers of its words, together with those words that its partition has not yet seen.
+as the numbers of its words, after those words that its partition had not yet seen.
 """
 
 import base64
@@ -13,7 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, islice, pairwise
+from itertools import pairwise
 from pathlib import Path
 from zlib import crc32
 
@@ -22,9 +22,10 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
-from wavemart.llm.batches import list_array, ranges, small_batches
-from wavemart.llm.tables import DOC_ID, TEXT
+from wavemart.llm.batches import list_array, ranges, release_memory, small_batches
+from wavemart.llm.tables import DOC_ID, TEXT, keep_batches_small
 
 # The pattern that the public 50k byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,8 +34,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 TASK_BYTES = 96 * 1024 * 1024
 
 # A task forgets the words it has seen once there are this many bytes of them.
-MAX_DICTIONARY_BYTES = 128 * 1024 * 1024
-ENTRY_BYTES = 110
+MAX_DICTIONARY_BYTES = 48 * 1024 * 1024
+ENTRY_BYTES = 20
 
 # The fold reads the whole word at every merge. Longer words get the same merges from a heap.
 MAX_FOLDED_BYTES = 256
@@ -73,6 +74,7 @@ def encode(
     Each match of the vocabulary's pattern is encoded on its own and there are no special tokens.
     A null or empty text has no tokens. Of equal merges the leftmost goes first.
     """
+    keep_batches_small(docs.sparkSession)
     split = partial(_number_words, pattern=vocabulary.pattern, max_bytes=max_dictionary_bytes)
     numbered = _in_long_tasks(docs).selectExpr(DOC_ID, TEXT).mapInArrow(
         split, "doc_id bigint, restart boolean, numbers array<int>, new_words array<binary>"
@@ -193,29 +195,50 @@ def _encode_word(word: Column, ranks: Column) -> Column:
 def _number_words(
     batches: Iterable[pa.RecordBatch], pattern: str, max_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """Number the words of a partition as they appear, and list each with its first document."""
+    """Number the words of a partition as they appear. A batch's first row lists its new ones."""
     # Not concurrent: releasing the interpreter lock around every word would nearly double the time.
     find_words = partial(regex.compile(pattern).findall, concurrent=False)
-    known, used = None, 0
+    seen = None
     for batch in small_batches(batches):
-        restart = known is None or used > max_bytes
+        restart = seen is None or seen.size > max_bytes
         if restart:
-            known, used = defaultdict(count().__next__), 0
-        numbers, new_words = [], []
-        for text in batch["text"].to_pylist():
-            words, before = find_words(text), len(known)
-            numbers.append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)))
-            fresh = [word.encode() for word in islice(reversed(known), len(known) - before)]
-            new_words.append(fresh[::-1])
-            used += ENTRY_BYTES * len(fresh) + sum(map(len, fresh))
+            seen = _SeenWords()
+        words = pa.array(list(map(find_words, batch["text"].to_pylist())), pa.list_(pa.string()))
+        coded = words.values.dictionary_encode()
+        numbers, new = seen.number(coded.dictionary.cast(pa.binary()))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "restart": [restart] + [False] * (len(batch) - 1),
-                "numbers": list_array(numbers, np.int32),
-                "new_words": pa.array(new_words, pa.list_(pa.binary())),
+                "numbers": pa.ListArray.from_arrays(words.offsets, numbers.take(coded.indices)),
+                "new_words": pa.ListArray.from_arrays([0] + [len(new)] * len(batch), new),
             }
         )
+    del seen
+    release_memory()
+
+
+class _SeenWords:
+    """Words by their 128-bit hashes in a sorted array, which is a sixth the size of a dict."""
+
+    def __init__(self):
+        # No hash sorts after the first entry, so every search ends on some entry.
+        self.hashes, self.numbers = np.array([b"\xff" * 16], "S16"), np.array([-1], np.int32)
+        self.size = 0
+
+    def number(self, distinct: pa.BinaryArray) -> tuple[pa.Int32Array, pa.BinaryArray]:
+        """The number of each word, and the words that are new in the order of their numbers."""
+        hashes = np.array(list(map(xxh3_128_digest, distinct.to_pylist())), "S16")
+        places = np.searchsorted(self.hashes, hashes)
+        numbers = self.numbers[places]
+        new = np.flatnonzero(self.hashes[places] != hashes)
+        new = new[np.argsort(hashes[new])]
+        numbers[new] = len(self.hashes) - 1 + np.arange(len(new))
+        self.hashes = np.insert(self.hashes, places[new], hashes[new])
+        self.numbers = np.insert(self.numbers, places[new], numbers[new])
+        words = distinct.take(new)
+        self.size += ENTRY_BYTES * len(new) + words.nbytes
+        return pa.array(numbers), words
 
 
 def _assemble(batches: Iterable[pa.RecordBatch], ranks: dict) -> Iterator[pa.RecordBatch]:
@@ -227,9 +250,10 @@ def _assemble(batches: Iterable[pa.RecordBatch], ranks: dict) -> Iterator[pa.Rec
             for restart, numbers, new_tokens, overlong in zip(*rows.columns[1:]):
                 if restart.as_py():
                     tokens, ends = array("i"), array("i", [0])
-                ids, sizes = _new_entries(new_tokens.values, overlong.as_py(), ranks)
-                ends.frombytes((len(tokens) + np.cumsum(sizes)).astype(np.int32).tobytes())
-                tokens.frombytes(ids.astype(np.int32).tobytes())
+                if len(new_tokens):
+                    ids, sizes = _new_entries(new_tokens.values, overlong.as_py(), ranks)
+                    ends.frombytes((len(tokens) + np.cumsum(sizes)).astype(np.int32).tobytes())
+                    tokens.frombytes(ids.astype(np.int32).tobytes())
                 documents.append(_gather(tokens, ends, numbers.values.to_numpy()))
             yield pa.record_batch(
                 {
@@ -238,10 +262,12 @@ def _assemble(batches: Iterable[pa.RecordBatch], ranks: dict) -> Iterator[pa.Rec
                     "packed_ids": [ids.astype("<u4").tobytes() for ids in documents],
                 }
             )
+    del tokens, ends
+    release_memory()
 
 
 def _new_entries(folded: pa.ListArray, overlong: list[bytes], ranks: dict) -> tuple:
-    """The ids of a document's new words in a row, and how many belong to each word."""
+    """The ids of the new words in a row, and how many belong to each word."""
     if overlong:
         pending = iter(overlong)
         lists = folded.to_pylist()

@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 
 from wavemart.llm.batches import list_array, small_batches, split_words, window_hashes
 from wavemart.llm.signature_tree import Forest, Member, links_across, links_among
-from wavemart.llm.tables import DOC_ID, TEXT_BYTES, store
+from wavemart.llm.tables import DOC_ID, TEXT_BYTES, keep_batches_small, store
 from wavemart.operators.components import connected_components
 
 # A block is cut into parts of about this many shingles, where each document counts a few more.
@@ -129,6 +129,7 @@ def _blocks(
     """
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and the similarity is 1 to 100 per cent")
+    keep_batches_small(docs.sparkSession)
     texts = docs.selectExpr(DOC_ID, TEXT_BYTES)
     frequency = docs.sparkSession.sparkContext.broadcast(_frequency_classes(texts, words))
     describe = partial(_describe, words=words, percent=percent, frequency=frequency)

@@ -1,6 +1,6 @@
 """The DataFrame steps that several corpus operators share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavemart.operators.bounded import fits_broadcast
@@ -18,6 +18,17 @@ ROW_KEY_TYPE = "struct<id: bigint, text: bigint>"
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024 * 1024
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Bound the batches sent to Python, unless the session has a bound of its own.
+
+    Spark's usual ten thousand texts take tens of megabytes several times over. The setting stays,
+    because a result is computed only after its operator has returned.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
@@ -27,6 +38,7 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     can also split the hot keys of a join between stored tables, which it cannot do when one side
     comes straight from an aggregation.
     """
+    keep_batches_small(rows.sparkSession)
     with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
         return materialise(rows, purpose)
 

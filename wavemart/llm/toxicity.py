@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavemart.functions.sql import is_in
-from wavemart.llm.batches import small_batches
+from wavemart.llm.batches import release_memory, small_batches
 from wavemart.llm.lexicon import EXACT, STEM, FuzzyLexicon
 from wavemart.llm.logistic import fit_logistic, sigmoid
 from wavemart.llm.tables import labelled_sample, store
@@ -65,7 +65,7 @@ _HINT = "+"
 
 _WORD = re.compile(r"\w+(?:[@$*!]\w+)*")
 _OPEN_QUOTE = re.compile(r"""(?:^|[\s(:])["“„«][^"“”«»\n]*$|(?:^|\n)>[^\n]*$""")
-_MAX_CACHED_WORDS = 300_000
+_MAX_CACHED_WORDS = 100_000
 
 
 @dataclass(frozen=True)
@@ -86,6 +86,8 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
         for texts in batches:
             evidence = [reader.evidence(text.as_py() or "") for text in texts]
             yield pa.array(sigmoid(np.reshape(evidence, (-1, len(model.weights))) @ model.weights))
+        del reader
+        release_memory()
 
     return F.arrow_udf(score, "double")(text.cast("string"))
 
