@@ -25,14 +25,16 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column="text") -> Iterator[pa.RecordBatch]:
+def small_batches(
+    batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose working arrays fit the processor's cache.
 
-    No text is ever cut: one longer than ``BATCH_BYTES`` starts a batch of its own size.
+    No text is ever cut: one longer than ``max_bytes`` starts a batch of its own size.
     """
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        filled = np.cumsum(sizes + ROW_BYTES, dtype=np.int64) // BATCH_BYTES
+        filled = np.cumsum(sizes + ROW_BYTES, dtype=np.int64) // max_bytes
         cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(batch)]
         yield from (batch.slice(start, end - start) for start, end in pairwise(cuts) if end > start)
         del batch

@@ -37,6 +37,9 @@ TASK_BYTES = 96 * 1024 * 1024
 MAX_DICTIONARY_BYTES = 48 * 1024 * 1024
 ENTRY_BYTES = 20
 
+# Adding words copies the list of those seen, so it is done for this much text at a time.
+NUMBERING_BYTES = 2 * 1024 * 1024
+
 # The fold reads the whole word at every merge. Longer words get the same merges from a heap.
 MAX_FOLDED_BYTES = 256
 
@@ -199,7 +202,7 @@ def _number_words(
     # Not concurrent: releasing the interpreter lock around every word would nearly double the time.
     find_words = partial(regex.compile(pattern).findall, concurrent=False)
     seen = None
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, max_bytes=NUMBERING_BYTES):
         restart = seen is None or seen.size > max_bytes
         if restart:
             seen = _SeenWords()
