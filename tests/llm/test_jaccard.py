@@ -86,6 +86,14 @@ def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     assert rows_of(kept, "doc_id") == [(2,), (4,), (5,), (None,)]
 
 
+def test_a_text_stays_although_another_text_of_its_id_is_a_copy(spark):
+    rows = [(2, "a b"), (5, "a b"), (5, "c d"), (9, "C D"), (11, "e f"), (11, "g h"), (11, "g h")]
+    kept = jaccard.keep_one_per_component(corpus(spark, rows))
+    assert rows_of(kept, "doc_id", "text") == in_order(
+        [(2, "a b"), (5, "c d"), (11, "e f"), (11, "g h")]
+    )
+
+
 def test_an_empty_table_has_no_components(spark):
     assert jaccard.near_duplicate_components(corpus(spark, [])).count() == 0
 

@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 
 from wavemart.llm.batches import list_array, small_batches, split_words, window_hashes
 from wavemart.llm.signature_tree import Forest, Member, links_across, links_among
-from wavemart.llm.tables import DOC_ID, TEXT_BYTES, keep_batches_small, store
+from wavemart.llm.tables import DOC_ID, ROW_KEY, ROW_KEY_TYPE, TEXT_BYTES, keep_batches_small, store
 from wavemart.operators.components import connected_components
 
 # A block is cut into parts of about this many shingles, where each document counts a few more.
@@ -49,26 +49,21 @@ def near_duplicate_components(
     occurs. Rows that share an id are each linked by their own text. A row with a null id links
     with nothing and has a null component.
     """
-    sets, classes, members = _blocks(docs, words, percent, part_shingles)
-    components = store(connected_components(_links_in_parts(members, words, percent)), "components")
-    split = members.where("parts > 1")
-    if not split.isEmpty():
-        components = _join_parts(split, components, words, percent, part_shingles)
-    named = classes.join(components, classes.doc_id == components.node, "left")
-    by_set = named.selectExpr("fingerprint", "coalesce(component, doc_id) AS component")
-    return sets.join(store(by_set, "classes"), "fingerprint", "left").selectExpr(
-        "doc_id",
-        "size AS n_shingles",
-        "IF(doc_id IS NULL, NULL, coalesce(component, doc_id)) AS component_id",
-    )
+    return _components(docs, words, percent, part_shingles).drop("row_key")
 
 
 def keep_one_per_component(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows whose id is the smallest of its component, once each, and all with a null id."""
-    components = near_duplicate_components(docs, words, percent)
-    copies = store(components.where("doc_id <> component_id").select("doc_id"), "copies")
-    kept = docs.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
-    return kept.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL")).to(docs.schema)
+    """The rows whose id is the smallest of their component, and all with a null id.
+
+    Of rows with the same id and text, one stays. Different texts under one id are judged each on
+    its own, so a text never goes merely because another text of its id is a copy.
+    """
+    components = _components(docs, words, percent, PART_SHINGLES)
+    copies = store(components.where("doc_id <> component_id").select("row_key"), "copies")
+    known = docs.where("doc_id IS NOT NULL").selectExpr("struct(*) AS row", ROW_KEY)
+    # Repeats merge before the shuffle, whose partitions then serve the join as well.
+    kept = known.dropDuplicates(["row_key"]).join(copies, "row_key", "left_anti")
+    return kept.select("row.*").union(docs.where("doc_id IS NULL"))
 
 
 def similar_pairs(
@@ -119,6 +114,23 @@ def shingle_sets(
     return sets
 
 
+def _components(docs: DataFrame, words: int, percent: int, part_shingles: int) -> DataFrame:
+    """The result of ``near_duplicate_components``, with each row's ``row_key``."""
+    sets, classes, members = _blocks(docs, words, percent, part_shingles)
+    components = store(connected_components(_links_in_parts(members, words, percent)), "components")
+    split = members.where("parts > 1")
+    if not split.isEmpty():
+        components = _join_parts(split, components, words, percent, part_shingles)
+    named = classes.join(components, classes.doc_id == components.node, "left")
+    by_set = named.selectExpr("fingerprint", "coalesce(component, doc_id) AS component")
+    return sets.join(store(by_set, "classes"), "fingerprint", "left").selectExpr(
+        "doc_id",
+        "size AS n_shingles",
+        "IF(doc_id IS NULL, NULL, coalesce(component, doc_id)) AS component_id",
+        "row_key",
+    )
+
+
 def _blocks(
     docs: DataFrame, words: int, percent: int, part_shingles: int
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -130,11 +142,14 @@ def _blocks(
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and the similarity is 1 to 100 per cent")
     keep_batches_small(docs.sparkSession)
-    texts = docs.selectExpr(DOC_ID, TEXT_BYTES)
-    frequency = docs.sparkSession.sparkContext.broadcast(_frequency_classes(texts, words))
+    classified = _frequency_classes(docs.selectExpr(TEXT_BYTES), words)
+    frequency = docs.sparkSession.sparkContext.broadcast(classified)
     describe = partial(_describe, words=words, percent=percent, frequency=frequency)
-    schema = "doc_id bigint, size bigint, fingerprint binary, prefix array<bigint>"
-    sets = store(texts.mapInArrow(describe, schema), "sets")
+    schema = (
+        f"doc_id bigint, row_key {ROW_KEY_TYPE}, size bigint, fingerprint binary, "
+        "prefix array<bigint>"
+    )
+    sets = store(docs.selectExpr(DOC_ID, ROW_KEY, TEXT_BYTES).mapInArrow(describe, schema), "sets")
 
     distinct = sets.where("size > 0 AND doc_id IS NOT NULL").groupBy("fingerprint", "size")
     classes = store(
@@ -147,7 +162,7 @@ def _blocks(
     led = postings.join(store(holders.where("n > 1"), "leaders"), ["token", "band"])
     placed = store(led.select("block", "doc_id", "size").distinct(), "placed")
     sizes = store(placed.groupBy("block").agg(_parts_needed(part_shingles, "parts")), "blocks")
-    members = placed.join(sizes, "block").join(texts, "doc_id")
+    members = placed.join(sizes, "block").join(docs.selectExpr(DOC_ID, TEXT_BYTES), "doc_id")
     return sets.drop("prefix"), classes.drop("prefix"), store(members, "members")
 
 
@@ -204,6 +219,7 @@ def _describe(batches, words: int, percent: int, frequency) -> Iterator[pa.Recor
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
+                "row_key": batch["row_key"],
                 "size": pa.array(map(len, sets), pa.int64()),
                 "fingerprint": pa.array([xxh3_128_digest(tokens) for tokens in sets], pa.binary()),
                 "prefix": list_array(prefixes, np.int64),
