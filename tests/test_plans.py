@@ -13,9 +13,11 @@ from wavemart.definitions import definition
 from wavemart.health.labels import DEFAULT_CODEBOOK
 from wavemart.health.questionnaire import PROFILE, VARIABLES
 from wavemart.jobs import all_jobs
+from wavemart.operators.codebook import JoinedCodebook
 from wavemart.operators.conform import conform
 from wavemart.plans import corrections, earnings, households, layers, quality, reports
 from wavemart.plans.survey import Survey
+from wavemart.session import default_settings
 
 JOBS = all_jobs()
 WRITING = {"strict_code_check", "link_panel_persons", "care_seeking_model", "aid_by_income_decile"}
@@ -49,6 +51,16 @@ def test_no_job_pairs_rows_or_sends_people_to_python(spark, sample, name):
     assert ("InPandas" in plan) == (name in WITH_PYTHON)
 
 
+@pytest.mark.parametrize("max_bytes, is_broadcast", [(2**20, True), (100, False)])
+def test_joined_labels_are_broadcast_by_their_measured_size(spark, sample, max_bytes, is_broadcast):
+    survey = Survey(spark, sample)
+    codebook = JoinedCodebook(survey.table("codebook"), max_bytes)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(conform(survey.raw, PROFILE, codebook))
+    assert ("BroadcastHashJoin" in plan) == is_broadcast
+    assert ("hashpartitioning" in plan) != is_broadcast
+
+
 @pytest.mark.parametrize("name", STORING)
 def test_nor_does_anything_that_a_job_writes(spark, tables, monkeypatch, name):
     plans = []

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wavemart.functions.labels import lookup, or_default
 from wavemart.functions.sql import literal
-from wavemart.operators.bounded import collect_if_small
+from wavemart.operators.bounded import MAX_BROADCAST_BYTES, collect_if_small, fits_broadcast
 
 MAX_INLINE_LABELS = 2_000
 
@@ -65,9 +65,15 @@ class InlineCodebook:
 
 @dataclass(frozen=True)
 class JoinedCodebook:
-    """A codebook of any size, joined once for each label."""
+    """A codebook of any size, joined once for each label.
+
+    Most answers have a handful of codes, so a shuffle would put the rows in a handful of tasks.
+    The labels are broadcast if their measured size allows; beyond that the rows are shuffled, and
+    Spark splits the partitions of frequent codes.
+    """
 
     table: DataFrame
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 
     @cached_property
     def fingerprint(self) -> str:
@@ -75,16 +81,23 @@ class JoinedCodebook:
 
     def decode(self, rows: DataFrame, labels: Sequence[Label]) -> DataFrame:
         for label in labels:
-            entries = self.table.where(f"variable = {literal(label.variable)}").selectExpr(
-                "code AS _code", "label AS _label"
-            )
             rows = (
-                rows.join(entries, F.expr(f"_code = {label.key}"), "left")
+                rows.join(self._entries(label.variable), F.expr(f"_code = {label.key}"), "left")
                 .withColumn(label.name, F.expr(or_default("_label", label.default)))
                 .drop("_code", "_label")
             )
         return rows
 
+    def _entries(self, variable: str) -> DataFrame:
+        entries = self.table.where(f"variable = {literal(variable)}").selectExpr(
+            "code AS _code", "label AS _label"
+        )
+        return F.broadcast(entries) if self._is_small else entries
+
+    @cached_property
+    def _is_small(self) -> bool:
+        return fits_broadcast(self.table, self.max_broadcast_bytes)
+
 
 def load_codebook(table: DataFrame, max_inline: int = MAX_INLINE_LABELS) -> Codebook:
     """The codebook in a table of (variable, code, label), with one row per variable and code."""
