@@ -72,6 +72,15 @@ def test_pairs_hold_every_link_between_different_sets(spark, rows):
     )
 
 
+def test_a_much_repeated_row_is_compared_once(spark):
+    # Pair by pair, these rows would take over a billion comparisons.
+    text = prose(random.Random(2), 100)
+    docs = corpus(spark, [(1, text)] * 40_000 + [(2, f"{text} more")])
+    pairs, membership = jaccard.similar_pairs(docs, 3, 90)
+    assert rows_of(pairs) == [(1, 2, 98, 99)]
+    assert membership.count() == 40_001
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(10)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:9])), (3, " ".join(words[2:]))]

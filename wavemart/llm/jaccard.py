@@ -142,14 +142,14 @@ def _blocks(
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and the similarity is 1 to 100 per cent")
     keep_batches_small(docs.sparkSession)
-    classified = _frequency_classes(docs.selectExpr(TEXT_BYTES), words)
-    frequency = docs.sparkSession.sparkContext.broadcast(classified)
+    texts = docs.selectExpr(DOC_ID, ROW_KEY, TEXT_BYTES)
+    frequency = docs.sparkSession.sparkContext.broadcast(_frequency_classes(texts, words))
     describe = partial(_describe, words=words, percent=percent, frequency=frequency)
     schema = (
         f"doc_id bigint, row_key {ROW_KEY_TYPE}, size bigint, fingerprint binary, "
         "prefix array<bigint>"
     )
-    sets = store(docs.selectExpr(DOC_ID, ROW_KEY, TEXT_BYTES).mapInArrow(describe, schema), "sets")
+    sets = store(texts.mapInArrow(describe, schema), "sets")
 
     distinct = sets.where("size > 0 AND doc_id IS NOT NULL").groupBy("fingerprint", "size")
     classes = store(
@@ -162,7 +162,9 @@ def _blocks(
     led = postings.join(store(holders.where("n > 1"), "leaders"), ["token", "band"])
     placed = store(led.select("block", "doc_id", "size").distinct(), "placed")
     sizes = store(placed.groupBy("block").agg(_parts_needed(part_shingles, "parts")), "blocks")
-    members = placed.join(sizes, "block").join(docs.selectExpr(DOC_ID, TEXT_BYTES), "doc_id")
+    # A part is sized for one text of each set, however often that row is repeated.
+    fetched = placed.join(sizes, "block").join(texts, "doc_id")
+    members = fetched.dropDuplicates(["block", "row_key"]).drop("row_key")
     return sets.drop("prefix"), classes.drop("prefix"), store(members, "members")
 
 
