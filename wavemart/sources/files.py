@@ -1,6 +1,7 @@
 """The few file-system calls that jobs need, made through Spark's own Hadoop configuration."""
 
 import json
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,15 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def parent(path: str) -> str:
+    folder, slash, _ = join(path).rpartition("/")
+    return folder + slash or "."
+
+
+def last_name(path: str) -> str:
+    return join(path).rpartition("/")[2]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location)
@@ -51,14 +61,27 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each file that Spark would read in a folder, by name."""
+    system, location = _resolve(spark, folder)
+    found = {each.getPath().getName(): each for each in system.listStatus(location)}
+    visible = sorted(name for name in found if not name.startswith(("_", ".")))
+    return {name: found[name].getLen() for name in visible if found[name].isFile()}
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, location = _resolve(spark, folder)
     system.mkdirs(location)
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to a path where nothing lies yet."""
     system, location = _resolve(spark, path)
-    if not system.rename(location, _resolve(spark, new_path)[1]):
+    target = _resolve(spark, new_path)[1]
+    if system.exists(target):
+        raise FileExistsError(new_path)
+    system.mkdirs(target.getParent())
+    if not system.rename(location, target):
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
@@ -68,34 +91,60 @@ def remove_empty_folder(spark: SparkSession, folder: str) -> None:
     system.delete(location, False)
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a working folder that the caller has named uniquely and filled in this run."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 def write_receipt(spark: SparkSession, folder: str, content: dict) -> None:
     """Mark a folder as finished, saying what it was built from.
 
     Spark skips the receipt when it reads the folder and drops it when it overwrites the folder,
     so output that was only half written never has one.
     """
-    system, location = _resolve(spark, join(folder, RECEIPT))
+    write_json(spark, join(folder, RECEIPT), content)
+
+
+def read_receipt(spark: SparkSession, folder: str) -> dict | None:
+    """The receipt of a finished folder, or ``None`` if the folder is absent or unfinished."""
+    try:
+        return read_json(spark, join(folder, RECEIPT))
+    except json.JSONDecodeError:
+        return None
+
+
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    system, location = _resolve(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(content, sort_keys=True).encode())
+        stream.write(json.dumps(content, indent=1).encode())
     finally:
         stream.close()
 
 
-def read_receipt(spark: SparkSession, folder: str) -> dict | None:
-    """The receipt of a finished folder, or ``None`` if the folder is absent or unfinished."""
-    system, location = _resolve(spark, join(folder, RECEIPT))
-    if not system.exists(location):
-        return None
+def read_json(spark: SparkSession, path: str) -> dict | None:
+    """The content of a small JSON file, or ``None`` if there is no such file."""
+    return json.loads(read_bytes(spark, path)) if exists(spark, path) else None
+
+
+def read_bytes(spark: SparkSession, path: str, offset: int = 0, length: int | None = None) -> bytes:
+    """A small file, or up to ``length`` bytes from an ``offset`` in a large one."""
+    system, location = _resolve(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
-    except json.JSONDecodeError:
-        return None
+        stream.seek(offset)
+        return bytes(stream.readAllBytes() if length is None else stream.readNBytes(length))
     finally:
         stream.close()
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, configuration = _hadoop(spark)
+    location = path_class(str(path))
+    return location.getFileSystem(configuration), location
+
+
+@lru_cache(maxsize=1)
+def _hadoop(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path"), spark._jsc.hadoopConfiguration()
