@@ -11,12 +11,13 @@ from wavemart.llm import definitions, queries
         (queries.repeated_line_removal, definitions.LINE_REMOVAL),
         (queries.exact_top_k, definitions.NEAREST_VECTORS),
         (queries.ngram_jaccard_join, definitions.SHINGLE_COMPONENTS),
+        (queries.warc_round_trip, definitions.ARCHIVED_PAGES),
     ],
-    ids=["lines", "vectors", "shingles"],
+    ids=["lines", "vectors", "shingles", "archives"],
 )
 def test_query_equals_its_sql(spark, sample, query, statement):
     database = duckdb.connect()
-    for table in ("documents", "embeddings"):
+    for table in ("documents", "embeddings", "pages"):
         database.read_parquet(f"{sample}/{table}.parquet").create_view(table)
     expected, result = database.sql(statement), query(spark, sample)
     assert result.columns == expected.columns

@@ -4,6 +4,7 @@ from pathlib import Path
 
 _FOLDER = Path(__file__).parent / "sql"
 
+ARCHIVED_PAGES = (_FOLDER / "archived_pages.sql").read_text(encoding="utf-8")
 LINE_REMOVAL = (_FOLDER / "line_removal.sql").read_text(encoding="utf-8")
 NEAREST_VECTORS = (_FOLDER / "nearest_vectors.sql").read_text(encoding="utf-8")
 SHINGLE_COMPONENTS = (_FOLDER / "shingle_components.sql").read_text(encoding="utf-8")

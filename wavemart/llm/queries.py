@@ -16,9 +16,11 @@ from wavemart.llm import (
     secret_scan,
     top_k,
     toxicity,
+    warc,
 )
 from wavemart.llm.spans import span_report
 from wavemart.sources import files
+from wavemart.sources.scratch import fresh_folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -118,3 +120,11 @@ def tokenised(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
         F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
         ids,
     )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Archive all pages in ``out`` or the shared folder, and list their records as read back."""
+    folder = out or fresh_folder(spark, "archives")
+    warc.write_archives(read(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
+    records = warc.read_archives(spark, folder, payloads=False).where("record_type <> 'warcinfo'")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
