@@ -25,6 +25,8 @@ _OTHER_ANSWERS = (
     *("b007", "f001", "c013", "e0021", "e0022", "e0023", "e0024"),
     *(TESTED, *TEST_RESULTS, *CARE_PLACES),
 )
+# With and without labels, one that is conformed already, and three that are no question.
+DICTIONARY = ("b0015", "b009b", "c008", "upa", "b0011", "z999", "ano_mes", "B0017")
 
 
 def messy_tables(seed=1):
@@ -39,6 +41,12 @@ def messy_tables(seed=1):
         "wave_lines": lines,
         "codebook": DEFAULT_ROWS["codebook"]
         + [{"variable": "a005", "code": 7_000, "label": "d'Água \\ ${env:HOME}"}],
+        "questions": [{"variable": name, "topic": "any", "label": "?"} for name in DICTIONARY],
+        "question_codes": [
+            {"variable": variable, "code": code, "label": f"{variable} é {code}"}
+            for variable in ("b0015", "b009b", "b0011", "b0016", "z999")
+            for code in (1, 2, 700)
+        ],
         "population": [
             uninhabited if row | {"habitantes": 0} == uninhabited else row
             for row in DEFAULT_ROWS["population"]

@@ -3,12 +3,15 @@
 import csv
 import math
 import re
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wavemart.health.labels import QUESTION_LABELS, STATES
@@ -46,7 +49,7 @@ def record(record_no, ano_mes="202011", **answers):
 
 def records(*groups):
     """Raw rows numbered from 1, from pairs of how many and what they answered."""
-    answers = [each for count, each in groups for _ in range(count)]
+    answers = [each for times, each in groups for _ in range(times)]
     return [record(number, **each) for number, each in enumerate(answers, start=1)]
 
 
@@ -154,6 +157,36 @@ def data_files(folder):
     return {path for path in Path(folder).rglob("part-*") if path.is_file()}
 
 
+def content_of(folder):
+    """The bytes of each file that readers can reach under a folder, by its path there."""
+    places = (path.relative_to(folder) for path in Path(folder).rglob("[!.]*") if path.is_file())
+    return {
+        str(place): Path(folder, place).read_bytes()
+        for place in places
+        if not any(part.startswith("_") for part in place.parent.parts)
+    }
+
+
+class Stop(Exception):
+    """A made-up failure."""
+
+
+@contextmanager
+def stopping(owner, name, after, for_good=False):
+    """Let a function succeed so many times and then fail: once, or ever after as in a dead run."""
+    original, calls = getattr(owner, name), count()
+
+    def fail_in_turn(*arguments, **options):
+        number = next(calls)
+        if number == after or (for_good and number > after):
+            raise Stop
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, fail_in_turn)
+        yield
+
+
 def _key(row):
     return [(0,) if v is None else (1, round(v, 6) if isinstance(v, float) else v) for v in row]
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, data_files, read_export, record, tuples
+from tests.support import Stop, assert_same_rows, data_files, read_export, record, tuples
 from wavemart import cli
 from wavemart.health.marts import MARTS, MONTHLY
 from wavemart.health.questionnaire import DOCUMENTED_PROFILE, PROFILE, QUESTIONS
@@ -27,10 +27,6 @@ CONTENT = {
 FINISHED = [("202009", 3, 2, 2, 1), ("202010", 2, 1, 1, 0), ("202011", 4, 3, 3, 2)]
 
 
-class Stop(Exception):
-    pass
-
-
 @pytest.fixture
 def waves(tmp_path):
     def deliver(*file_ids):
@@ -59,7 +55,8 @@ def test_one_run_fills_every_layer_and_a_second_touches_nothing(spark, waves, ou
     assert tuples(loading.run(spark, listed, out, database="first_run")) == digest
     assert spark.table("first_run.sor_survey").count() == 9
     assert spark.table("first_run.sot_survey").count() == 6
-    assert all(len(read_export(Path(out, "exports", mart.name))) > 3 for mart in MARTS)
+    exports = (Path(Lake(spark, out).export_path(mart)) for mart in MARTS)
+    assert all(len(read_export(export.parent)) > 3 for export in exports)
     header, *rows = read_export(Path(out, "previews", "sor_survey", "mes=202011"))
     assert header == ["ano_mes", *QUESTIONS]
     assert [row[header.index("a002")] for row in rows] == ["030", "070", "5", None]
@@ -123,9 +120,10 @@ def test_a_correction_stopped_anywhere_is_finished_by_the_next_run(
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(files, "write_receipt", stop_before_receipt)
         loading.apply_deliveries(lake, waves(4))
+    assert lake.raw().count() == 2 and lake.conformed().count() >= 1
+    assert lake.mart(MONTHLY).first().total_pessoas == 1
     if "raw" in stop_at:
-        with pytest.raises(loading.UnfinishedMonthError, match="load its file again"):
-            loading.resume(lake)
+        assert tuples(loading.resume(lake)) == [FINISHED[1]]
         loading.load_raw(lake, waves(4))
     assert tuples(loading.resume(lake)) == [("202010", 2, 2, 2, 2)]
 
@@ -162,11 +160,16 @@ def test_new_labels_reach_the_stored_layers_and_marts(spark, waves, out):
     assert lake.conformed().first().mes_desc == lake.mart(MONTHLY).first().mes_desc == "October"
 
 
-def test_a_strict_run_stops_at_a_malformed_code_and_leaves_its_month_unfinished(spark, waves, out):
+def test_a_malformed_code_stops_a_strict_run_or_stage_before_it_stores_anything(spark, waves, out):
+    lake = Lake(spark, out)
     with pytest.raises(Exception, match="Malformed code in a002: x"):
         loading.run(spark, waves(2), out, strict=True)
+    assert not data_files(out)
+    loading.load_raw(lake, waves(2))
+    with pytest.raises(Exception, match="Malformed code in a002: x"):
+        loading.conform_months(lake, strict=True)
     with pytest.raises(loading.UnfinishedMonthError):
-        loading.refresh_marts(Lake(spark, out))
+        loading.refresh_marts(lake)
 
 
 def test_a_strict_run_does_not_trust_a_lenient_one(spark, waves, out):

@@ -38,7 +38,7 @@ def test_marts_rolled_up_from_cells_equal_their_definitions(built, messy, job):
 @pytest.mark.parametrize("job", JOB_OF)
 def test_each_export_is_the_whole_mart_in_order(built, job):
     mart = JOB_OF[job]
-    header, *rows = read_export(built.path("exports", mart.name))
+    header, *rows = read_export(Path(built.export_path(mart)).parent)
     stored = built.mart(mart).orderBy(*mart.order)
     assert header == stored.columns
     read_as = [{"string": str, "double": float}.get(kind, int) for _, kind in stored.dtypes]
@@ -52,7 +52,8 @@ def test_each_export_is_the_whole_mart_in_order(built, job):
 
 def test_a_table_is_exported_under_its_own_name_or_in_sorted_parts_on_request(spark, built, out):
     name, table = marts.ECONOMY.name, built.mart(marts.ECONOMY)
-    assert Path(built.path("exports", name, f"{name}.csv")).is_file()
+    export = Path(built.export_path(marts.ECONOMY))
+    assert export.is_file() and export.name == f"{name}.csv"
     exports.export_in_order(table.orderBy(*marts.ECONOMY.order), out, one_file=False)
     assert_same_rows(exports.read_export(spark, out, table.schema), table)
 

@@ -7,7 +7,8 @@ from tests.support import assert_same_rows, duck, read_export, record, records,
 from wavemart.definitions import definition
 from wavemart.jobs import all_jobs
 from wavemart.plans import layers, reports, suite
-from wavemart.plans.lake import Lake, Published, require_marts
+from wavemart.plans.lake import Lake, require_marts
+from wavemart.plans.published import Published
 from wavemart.sources import catalog
 
 REPORTS = [

@@ -1,12 +1,13 @@
 """A job that is run into a folder it filled from other data must leave what a fresh run leaves."""
 
 import inspect
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, deliveries_of, record, update, write_folder
+from tests.support import assert_same_rows, content_of, deliveries_of, record, update, write_folder
 from wavemart.jobs import all_jobs
 
 # Streams only ever add to what they have seen, and a single mart is replaced as in build_marts.
@@ -51,11 +52,22 @@ AFTER = {
 }
 
 
+def in_force(folder):
+    """The files that readers can reach, by path. Of the releases only the last counts."""
+    for place in map(Path, content_of(folder)):
+        if "releases" not in place.parts:
+            yield place, Path(folder, place)
+    for log in Path(folder).rglob("releases/log"):
+        for table in json.loads(max(log.glob("[0-9]*.json")).read_text())["tables"].values():
+            for part, names in table["sizes"].items():
+                place = log.parent.relative_to(folder) / part.partition("/")[2]
+                yield from ((place / name, log.parent / part / name) for name in names)
+
+
 def stored(folder):
     """The rows of every Parquet folder and the bytes of every CSV file, by path."""
     content = {}
-    for path in Path(folder).rglob("[!._]*.*"):
-        place = path.relative_to(folder)
+    for place, path in in_force(folder):
         if path.suffix == ".csv":
             content[place] = [path.read_bytes()]
         elif path.suffix == ".parquet" and path.is_file() and place.parts[0] != BOOKKEEPING:

@@ -4,6 +4,7 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -25,8 +26,8 @@ from wavemart.operators.conform import conform
 from wavemart.operators.union import union_by_name
 from wavemart.plans.lake import Lake
 from wavemart.plans.survey import Survey
-from wavemart.sources.layers import write_layer, write_partition
-from wavemart.sources.waves import CsvWave, raw_rows
+from wavemart.sources.layers import write_folder
+from wavemart.sources.waves import raw_rows
 from wavemart.streaming import indicators, ingest, runner, updates
 
 # Each job with the table it streams and the last write of its batches.
@@ -34,7 +35,7 @@ STREAMS = {
     "wave_ingest": (ingest.stream_wave_ingest, "wave_lines", ingest, "_store"),
     "regional": (indicators.stream_regional_indicators, "survey_raw", indicators, "write_table"),
     "windows": (indicators.stream_update_windows, "survey_updates", indicators, "write_table"),
-    "latest": (updates.stream_latest_updates, "survey_updates", updates, "write_layer"),
+    "latest": (updates.stream_latest_updates, "survey_updates", updates, "_upsert"),
 }
 
 
@@ -85,18 +86,17 @@ def test_batches_restarts_and_a_crash_do_not_change_the_result(
 def test_versions_lost_in_the_middle_of_a_write_come_back(spark, messy, tmp_path, out, monkeypatch):
     folder, deliver = feed(messy, "survey_updates", tmp_path / "feed")
     deliver(0)
-    updates.stream_latest_updates(spark, folder, out)
+    before = updates.stream_latest_updates(spark, folder, out, runs_per_level=2).toArrow()
 
-    def empty_a_bucket_then_crash(rows, path, *columns):
-        if path.endswith(updates.HISTORY_TABLE):
-            return write_layer(rows, path, *columns)
-        write_partition(rows.limit(0), path, "bucket", "0")
-        raise RuntimeError("made-up crash between removing a bucket and moving the new one in")
+    def half_merge_then_crash(rows, path):
+        write_folder(rows.limit(1), path)
+        raise RuntimeError("made-up crash in the middle of merging two runs")
 
     deliver(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
-        patch.setattr(updates, "write_layer", empty_a_bucket_then_crash)
+        patch.setattr(updates, "write_folder", half_merge_then_crash)
         updates.stream_latest_updates(spark, folder, out)
+    assert_same_rows(updates.current_versions(Lake(spark, out)), before)
     found = updates.stream_latest_updates(spark, folder, out)
     assert_same_rows(found, duck(folder, definition("stream_latest_updates")))
 
@@ -131,20 +131,19 @@ def test_a_stream_can_keep_running(spark, messy, tmp_path, out):
     assert_same_rows(stored, duck(messy, definition("stream_regional_indicators")))
 
 
-def test_loaded_records_fill_the_buckets_and_a_small_batch_rewrites_one(spark, tmp_path, out):
-    (tmp_path / "wave.csv").write_text("a002\n" + "30\n" * 500)
-    loaded = raw_rows(spark, CsvWave("202011", str(tmp_path / "wave.csv")), PERIOD, [])
-    first = [update(at, row.record_no, day=1) for at, row in enumerate(loaded.collect())]
-    feed = tmp_path / "survey_updates.parquet"
-    write_rows(feed / "0.parquet", "survey_updates", first)
-    updates.stream_latest_updates(spark, str(tmp_path), out)
-    before = data_files(Path(out, updates.CURRENT_TABLE))
-    assert len({path.parent for path in before}) == updates.BUCKETS
-
-    write_rows(feed / "1.parquet", "survey_updates", [update(999, first[0]["record_no"], day=2)])
-    current = updates.stream_latest_updates(spark, str(tmp_path), out, buckets=5)
-    assert len(before - data_files(Path(out, updates.CURRENT_TABLE))) == 1
-    assert sorted(tuples(current.groupBy("versions").count())) == [(1, 499), (2, 1)]
+def test_a_batch_writes_what_it_holds_and_full_levels_are_merged(spark, tmp_path, out):
+    def take_in(batch, size):
+        before = data_files(out)
+        rows = [update(10_000 * batch + at, at, day=1 + batch) for at in range(size)]
+        write_rows(tmp_path / "survey_updates.parquet" / f"{batch}.parquet", "survey_updates", rows)
+        updates.stream_latest_updates(spark, str(tmp_path), out, runs_per_level=3 + batch)
+        return sum(pq.read_metadata(path).num_rows for path in data_files(out) - before)
+
+    written = [take_in(batch, size) for batch, size in enumerate([5_000, *[200] * 6])]
+    assert written == [5_000, 200, 5_400, 200, 200, 600, 200]
+    current = updates.current_versions(Lake(spark, out))
+    newest = current.selectExpr("versions", "update_id DIV 10000 AS batch")
+    assert sorted(tuples(newest)) == [(1, 0)] * 4_800 + [(7, 6)] * 200
 
 
 @pytest.mark.parametrize("stops", [False, True])

@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wavemart.health.questionnaire import PROFILES
 from wavemart.jobs import all_jobs
+from wavemart.operators.bounded import local_table
 from wavemart.operators.codebook import Codebook
-from wavemart.plans import loading, marts, suite
+from wavemart.operators.conform import Profile
+from wavemart.plans import dictionary, loading, marts, publishing, reloads, suite
+from wavemart.plans.intake import Checks, RefusedFileError
 from wavemart.plans.lake import Lake
+from wavemart.plans.releasing import RecordMarts, compare_releases
 from wavemart.plans.survey import Survey
 from wavemart.session import build_session
+from wavemart.sources import files
 from wavemart.sources.waves import CsvWave, csv_waves
 
 SHOWN_ROWS = 40
@@ -29,7 +34,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wavemart").setLevel(logging.INFO)
-    result = arguments.handler(build_session(), arguments)
+    try:
+        result = arguments.handler(build_session(), arguments)
+    except RefusedFileError as refusal:
+        raise SystemExit(str(refusal)) from None
     if result is not None:
         result.show(SHOWN_ROWS, truncate=60)
 
@@ -43,19 +51,67 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         arguments.database,
         arguments.missing,
         arguments.strict,
-        PROFILES[arguments.profile],
+        _profile(spark, arguments),
+        arguments.quarantine,
     )
 
 
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    loading.load_raw(Lake(spark, arguments.lake), _waves(arguments), arguments.missing)
+    lake, checks = Lake(spark, arguments.lake), Checks.of(arguments.strict, arguments.quarantine)
+    refused = loading.load_raw(lake, _waves(arguments), arguments.missing, checks)
+    if refused:
+        raise RefusedFileError("\n".join(refused.values()))
 
 
 def _conform(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    lake = Lake(spark, arguments.lake, PROFILES[arguments.profile])
+    lake = Lake(spark, arguments.lake, _profile(spark, arguments))
     loading.conform_months(lake, _codebook(spark, arguments), strict=arguments.strict)
 
 
+def _widen(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    lake, tables = Lake(spark, arguments.lake), Survey(spark, arguments.dictionary)
+    added = dictionary.add_questions(lake, *map(tables.table, ["questions", "question_codes"]))
+    loading.bring_up_to_date(lake)
+    lake.register(arguments.database)
+    return dictionary.answers_by_month(lake.conformed(), added)
+
+
+def _roll_back(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    lake = Lake(spark, arguments.lake)
+    reloads.roll_back(lake, sorted(set(arguments.months)))
+    lake.register(arguments.database)
+    return loading.monthly_digest(lake)
+
+
+def _correct(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None:
+    lake = Lake(spark, arguments.lake)
+    before = lake.releases.in_force()
+    after = RecordMarts(Survey(spark, lake.root), lake).draft().publish()
+    lake.register_marts(arguments.database)
+    return before and compare_releases(spark, before, after).orderBy("tabela", "ano_mes")
+
+
+def _releases(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    lake = Lake(spark, arguments.lake)
+    if arguments.restore is not None:
+        lake.releases.restore(arguments.restore)
+        lake.register_marts(arguments.database)
+    rows = (
+        (release.number, release.published_at, name, table.rows, release.export_path(name))
+        for release in map(lake.releases.get, reversed(lake.releases.numbers()))
+        for name, table in release.tables.items()
+    )
+    columns = "release_no int, published_at string, tabela string, linhas bigint, export string"
+    local_table(spark, rows, columns).show(SHOWN_ROWS, truncate=False)
+
+
+def _verify(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    faults = publishing.published_faults(spark, arguments.lake)
+    if faults:
+        raise SystemExit("\n".join(faults))
+    print("Every published file is as its manifest says")
+
+
 def _marts(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     lake = Lake(spark, arguments.lake)
     loading.refresh_marts(lake)
@@ -86,8 +142,23 @@ def _waves(arguments: argparse.Namespace) -> list[CsvWave]:
     return csv_waves(dict(arguments.files), arguments.separator)
 
 
-def _codebook(spark: SparkSession, arguments: argparse.Namespace) -> Codebook:
-    return Survey(spark, arguments.lake).codebook()
+def _codebook(spark: SparkSession, arguments: argparse.Namespace) -> Codebook | None:
+    """The label tables that someone has put into the lake, which replace its stored labels."""
+    survey = Survey(spark, Lake(spark, arguments.lake).root, stored_rules=False)
+    is_supplied = any(files.exists(spark, survey.path(name)) for name in ("codebook", "states"))
+    return survey.codebook() if is_supplied else None
+
+
+def _profile(spark: SparkSession, arguments: argparse.Namespace) -> Profile | None:
+    """The profile in a file, or a built-in one with the questions that the lake has gained."""
+    if arguments.profile is None:
+        return None
+    if arguments.profile in PROFILES:
+        return PROFILES[arguments.profile].extended(Lake(spark, arguments.lake).profile.extras)
+    stored = files.read_json(spark, arguments.profile)
+    if stored is None:
+        raise SystemExit(f"{arguments.profile} is neither a file nor one of {', '.join(PROFILES)}")
+    return Profile.from_json(stored)
 
 
 def _option(job: Callable, name: str, text: str):
@@ -121,14 +192,27 @@ def _parser() -> argparse.ArgumentParser:
     lake_command("marts", _marts, "bring the six marts up to date")
     reports = lake_command("reports", _reports, "register the tables and save the report pack")
     reports.add_argument("--sql", nargs="*", type=Path, default=[], help="files with more reports")
+    widen = lake_command("widen", _widen, "add a dictionary's questions to the conformed layer")
+    widen.add_argument("dictionary", help="a folder with the tables questions and question_codes")
+    rollback = lake_command("rollback", _roll_back, "take months back to their earlier deliveries")
+    rollback.add_argument("months", nargs="+", metavar="MONTH")
+    correct = lake_command("correct", _correct, "release the marts with the lake's survey_updates")
+    releases = lake_command("releases", _releases, "list the releases of the marts, latest first")
+    releases.add_argument("--restore", type=int, metavar="N", help="put release N back in force")
+    lake_command("verify", _verify, "compare marts and exports with their manifests")
+
+    conform.add_argument("--strict", action="store_true", help="stop at a malformed code")
     for command in (run, ingest):
         command.add_argument("files", nargs="*", type=_pair, metavar="MONTH=CSV")
         command.add_argument("--separator", default=",")
         command.add_argument("--missing", choices=["skip", "fail"], default="skip")
+        checks = command.add_mutually_exclusive_group()
+        checks.add_argument("--strict", action="store_true", help=Checks.STRICT.value)
+        checks.add_argument("--quarantine", action="store_true", help=Checks.QUARANTINE.value)
     for command in (run, conform):
-        command.add_argument("--strict", action="store_true", help="stop at a malformed code")
-        command.add_argument("--profile", choices=list(PROFILES), default="in_use")
-    for command in (run, reports):
+        choices = f"{', '.join(PROFILES)} or a JSON file; default: the one stored in the lake"
+        command.add_argument("--profile", help=choices)
+    for command in (run, reports, widen, rollback, correct, releases):
         command.add_argument("--database", help="default: a name derived from the lake's path")
 
     job = commands.add_parser("job", help="run one job on a data folder or lake")

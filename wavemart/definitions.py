@@ -23,9 +23,11 @@ _RELATIONS = (
     "earners",
     "latest_updates",
     "merged_records",
+    "release_cells",
     "wave_headers",
     "wave_records",
     "wave_counts",
+    "wave_faults",
 )
 
 

@@ -93,6 +93,7 @@ ANSWERS = {
 VARIABLES = TRAITS | ANSWERS
 
 NOT_STATED = "Não informado"
+NOT_APPLICABLE = "Não aplicável"
 
 STATE_NAME = Label("nome_uf", "uf", "nome_uf", NOT_STATED)
 REGION = Label("regiao", "uf", "regiao", NOT_STATED)
@@ -116,7 +117,7 @@ PROFILE = Profile(
         Label("tipo_area_desc", "tipo_area", "v1022", NOT_STATED),
         AGE_BANDS,
         Label("mes_desc", PERIOD, PERIOD, "Desconhecido", code=long_code(PERIOD)),
-        *(Label(f"{name}_desc", name, raw, "Não aplicável") for raw, name in ANSWERS.items()),
+        *(Label(f"{name}_desc", name, raw, NOT_APPLICABLE) for raw, name in ANSWERS.items()),
     ),
     valid="idade >= 0",
     several_digits=("uf", "v1013", "a002"),

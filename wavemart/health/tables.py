@@ -1,9 +1,12 @@
 """Schemas of the tables in a data folder, where each lies at ``<name>.parquet``."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     DataType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -27,9 +30,14 @@ def _schema(columns: dict[str, DataType]) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+def raw_schema(questions: Iterable[str]) -> StructType:
+    """The record's number, its month and each question as text."""
+    return _schema({RECORD: _LONG, PERIOD: _TEXT} | dict.fromkeys(questions, _TEXT))
+
+
 SCHEMAS = {
     # One row per person and month. Rows with the same record number are copies.
-    "survey_raw": _schema({RECORD: _LONG, PERIOD: _TEXT} | dict.fromkeys(QUESTIONS, _TEXT)),
+    "survey_raw": raw_schema(QUESTIONS),
     # Corrections, withdrawals and late interviews. Rows with the same update id are copies.
     "survey_updates": _schema(
         {"update_id": _LONG, RECORD: _LONG, "op": _TEXT, "revised_at": _TIME, "received_at": _TIME}
@@ -41,7 +49,16 @@ SCHEMAS = {
     "wave_lines": _schema({"line_id": _LONG, "file_id": _LONG, "line": _TEXT}),
     "states": _schema({"uf": _LONG, "nome_uf": _TEXT, "regiao": _TEXT}),
     "codebook": _schema({"variable": _TEXT, "code": _INT, "label": _TEXT}),
+    # The dictionary of further questions, and the labels of those that have any.
+    "questions": _schema({"variable": _TEXT, "topic": _TEXT, "label": _TEXT, "sector": _TEXT}),
+    "question_codes": _schema({"variable": _TEXT, "code": _INT, "label": _TEXT}),
     "population": _schema({"uf": _LONG, "sexo": _INT, "faixa_etaria": _TEXT, "habitantes": _LONG}),
 }
 
 RAW_SCHEMA = SCHEMAS["survey_raw"]
+
+# A record that was set aside: its ``malformed`` variables and the whole ``record``, as delivered.
+QUARANTINE_SCHEMA = _schema(
+    {RECORD: _LONG, PERIOD: _TEXT, "file_id": _LONG, "file": _TEXT, "reason": _TEXT}
+    | dict.fromkeys(["malformed", "record"], MapType(_TEXT, _TEXT))
+)

@@ -9,6 +9,7 @@ from wavemart.plans import (
     breakdowns,
     corrections,
     deliveries,
+    dictionary,
     earnings,
     estimates,
     households,
@@ -18,9 +19,12 @@ from wavemart.plans import (
     loading,
     marts,
     models,
+    profiles,
     publishing,
     quality,
     questions,
+    releasing,
+    reloads,
     reports,
     suite,
     vintages,
@@ -31,7 +35,11 @@ _MODULES = (
     layers,
     loading,
     questions,
+    reloads,
+    profiles,
+    dictionary,
     marts,
+    releasing,
     publishing,
     suite,
     reports,

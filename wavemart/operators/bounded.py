@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
@@ -33,6 +34,11 @@ def fits_broadcast(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bo
     return table.selectExpr(f"coalesce(sum({row}), 0)").first()[0] <= max_bytes
 
 
+def small_side(stored: DataFrame) -> DataFrame:
+    """A stored table for a join, marked for broadcast if its measured size allows."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few local rows that is part of the plan and needs no Python worker."""
     schema = StructType.fromDDL(ddl)

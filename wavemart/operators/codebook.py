@@ -8,14 +8,20 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavemart.functions.labels import lookup, or_default
-from wavemart.functions.sql import literal
-from wavemart.operators.bounded import MAX_BROADCAST_BYTES, collect_if_small, fits_broadcast
+from wavemart.functions.sql import identifier, is_in, literal
+from wavemart.operators.bounded import (
+    MAX_BROADCAST_BYTES,
+    collect_if_small,
+    fits_broadcast,
+    local_table,
+)
 
 MAX_INLINE_LABELS = 2_000
+LABEL_SCHEMA = "variable string, code bigint, label string"
 
 
 @dataclass(frozen=True)
@@ -34,7 +40,7 @@ class Label:
 
     @property
     def key(self) -> str:
-        return self.code or self.column
+        return self.code or identifier(self.column)
 
 
 class Codebook(Protocol):
@@ -45,6 +51,9 @@ class Codebook(Protocol):
     def decode(self, rows: DataFrame, labels: Sequence[Label]) -> DataFrame:
         """The rows with one more column for each label."""
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """Every label as a row of ``LABEL_SCHEMA``."""
+
 
 @dataclass(frozen=True)
 class InlineCodebook:
@@ -57,7 +66,12 @@ class InlineCodebook:
         return hashlib.sha256(json.dumps(self.entries, sort_keys=True).encode()).hexdigest()
 
     def decode(self, rows: DataFrame, labels: Sequence[Label]) -> DataFrame:
-        return rows.selectExpr("*", *(f"{self._sql(label)} AS {label.name}" for label in labels))
+        columns = (f"{self._sql(label)} AS {identifier(label.name)}" for label in labels)
+        return rows.selectExpr("*", *columns)
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        rows = ((name, *entry) for name, labels in self.entries.items() for entry in labels.items())
+        return local_table(spark, rows, LABEL_SCHEMA).coalesce(1)
 
     def _sql(self, label: Label) -> str:
         return or_default(lookup(label.key, self.entries.get(label.variable, {})), label.default)
@@ -77,7 +91,8 @@ class JoinedCodebook:
 
     @cached_property
     def fingerprint(self) -> str:
-        return self.table.selectExpr("hex(bit_xor(xxhash64(variable, code, label)))").first()[0]
+        labels = self.as_table(self.table.sparkSession)
+        return labels.selectExpr("hex(bit_xor(xxhash64(variable, code, label)))").first()[0]
 
     def decode(self, rows: DataFrame, labels: Sequence[Label]) -> DataFrame:
         for label in labels:
@@ -88,6 +103,9 @@ class JoinedCodebook:
             )
         return rows
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        return self.table.selectExpr("variable", "BIGINT(code) AS code", "label")
+
     def _entries(self, variable: str) -> DataFrame:
         entries = self.table.where(f"variable = {literal(variable)}").selectExpr(
             "code AS _code", "label AS _label"
@@ -108,3 +126,10 @@ def load_codebook(table: DataFrame, max_inline: int = MAX_INLINE_LABELS) -> Code
     for row in rows:
         entries[row.variable][row.code] = row.label
     return InlineCodebook(dict(entries))
+
+
+def with_labels(codebook: Codebook, table: DataFrame, variables: Sequence[str]) -> Codebook:
+    """The codebook with the labels of some variables taken from a table, which may repeat rows."""
+    spark, listed = table.sparkSession, is_in("variable", variables)
+    kept = codebook.as_table(spark).where(f"NOT ({listed})")
+    return load_codebook(kept.union(JoinedCodebook(table).as_table(spark).where(listed).distinct()))

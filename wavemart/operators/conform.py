@@ -1,13 +1,14 @@
 """From raw text to typed, labelled and valid rows, as a profile describes them."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from wavemart.functions.codes import code, long_code, strict_code
 from wavemart.functions.labels import band
+from wavemart.functions.sql import identifier
 from wavemart.operators.codebook import Codebook, Label
 
 
@@ -30,6 +31,28 @@ class Bands:
         return band(self.column, self.edges, self.labels, self.default)
 
 
+@dataclass(frozen=True)
+class Extra:
+    """A further question, kept as a code under its raw name.
+
+    With a ``default`` for null and unlisted codes, it also gets a label in ``<name>_desc``.
+    """
+
+    name: str
+    default: str | None = None
+
+    @property
+    def labels(self) -> list[Label]:
+        if self.default is None:
+            return []
+        return [Label(f"{self.name}_desc", self.name, self.name, self.default)]
+
+    @property
+    def fields(self) -> list[StructField]:
+        labels = [StructField(label.name, StringType()) for label in self.labels]
+        return [StructField(self.name, IntegerType()), *labels]
+
+
 @dataclass(frozen=True)
 class Profile:
     """What to take from a questionnaire and how to present it.
@@ -37,7 +60,8 @@ class Profile:
     ``variables`` maps raw columns to the names of their integer codes. ``descriptions`` are the
     labels and bands derived from those, and ``valid`` is the condition a row must meet. Naming
     the raw columns that hold ``several_digits`` only makes them quicker to read. ``switched`` names
-    the raw columns of codes that come from elsewhere than ``variables`` says.
+    the raw columns of codes that come from elsewhere than ``variables`` says. The ``extras`` follow
+    all other columns, and are never checked: a malformed one is null.
     """
 
     period: str
@@ -46,6 +70,33 @@ class Profile:
     valid: str
     several_digits: Sequence[str] = ()
     switched: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    extras: Sequence[Extra] = ()
+
+    def to_json(self) -> dict:
+        """The profile as plain values, to store beside its rows or to edit in a file."""
+        return asdict(self) | {"switched": dict(sorted(self.switched.items()))}
+
+    @classmethod
+    def from_json(cls, stored: Mapping) -> "Profile":
+        def description(entry: dict) -> Label | Bands:
+            if "edges" not in entry:
+                return Label(**entry)
+            return Bands(**entry | {name: tuple(entry[name]) for name in ("edges", "labels")})
+
+        plain = cls(
+            stored["period"],
+            stored["variables"],
+            tuple(map(description, stored["descriptions"])),
+            stored["valid"],
+            tuple(stored.get("several_digits", ())),
+            extras=tuple(Extra(**entry) for entry in stored.get("extras", ())),
+        )
+        return plain.reading(**stored.get("switched", {}))
+
+    def extended(self, extras: Iterable[Extra]) -> "Profile":
+        """The same profile with further questions. One that it has already keeps its place."""
+        by_name = {extra.name: extra for extra in (*self.extras, *extras)}
+        return replace(self, extras=tuple(by_name.values()))
 
     def reading(self, **sources: Sequence[str]) -> "Profile":
         """The same profile with some codes taken from other raw columns.
@@ -66,12 +117,19 @@ class Profile:
     def raw_columns(self) -> list[str]:
         return list(dict.fromkeys(raw for columns in self.sources.values() for raw in columns))
 
+    @property
+    def input_columns(self) -> list[str]:
+        """Every raw column that the conformed table is made from."""
+        extras = (extra.name for extra in self.extras)
+        return list(dict.fromkeys([*self.raw_columns, self.period, *extras]))
+
     @property
     def schema(self) -> StructType:
-        """The conformed table: codes, then the period, then the descriptions."""
+        """The conformed table: codes, then the period, the descriptions and any extras."""
         codes = [StructField(name, IntegerType()) for name in self.variables.values()]
         texts = [self.period, *(description.name for description in self.descriptions)]
-        return StructType(codes + [StructField(name, StringType()) for name in texts])
+        extras = [each for extra in self.extras for each in extra.fields]
+        return StructType(codes + [StructField(name, StringType()) for name in texts] + extras)
 
     def describing(self, columns: Iterable[str]) -> list[Label | Bands]:
         """The descriptions among the given column names."""
@@ -81,7 +139,12 @@ class Profile:
 
 def require_columns(rows: DataFrame, columns: Iterable[str]) -> None:
     """Fail before any work is done if columns are absent, naming all of them."""
-    present = {column.lower() for column in rows.columns}
+    require_names(rows.columns, columns)
+
+
+def require_names(available: Iterable[str], columns: Iterable[str]) -> None:
+    """:func:`require_columns` for a table that is known by its column names."""
+    present = {column.lower() for column in available}
     missing = [column for column in columns if column.lower() not in present]
     if missing:
         raise MissingColumnsError(f"Missing columns: {', '.join(missing)}")
@@ -113,6 +176,21 @@ def keep_valid(typed: DataFrame, profile: Profile) -> DataFrame:
     return typed.where(profile.valid)
 
 
+def valid_rows(
+    raw: DataFrame, profile: Profile, keep: Sequence[str] = (), strict: bool = False
+) -> DataFrame:
+    """The valid rows with the codes of all variables and extras, as :func:`finish` takes them."""
+    names = (identifier(extra.name) for extra in profile.extras)
+    extras = [f"{code(name)} AS {name}" for name in names]
+    return keep_valid(type_variables(raw, profile, [*extras, *keep], strict), profile)
+
+
+def with_unanswered(rows: DataFrame, profile: Profile) -> DataFrame:
+    """Rows that restate only some questions, with null for the others that the profile reads."""
+    absent = (name for name in profile.raw_columns if name not in rows.columns)
+    return rows.selectExpr("*", *(f"STRING(NULL) AS {identifier(name)}" for name in absent))
+
+
 def describe(
     rows: DataFrame, descriptions: Sequence[Label | Bands], codebook: Codebook | None
 ) -> DataFrame:
@@ -128,8 +206,9 @@ def finish(
     valid: DataFrame, profile: Profile, codebook: Codebook, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Typed rows with every description, in the column order of the conformed table."""
-    described = describe(valid, profile.descriptions, codebook)
-    return described.selectExpr(*profile.schema.names, *keep)
+    labels = [label for extra in profile.extras for label in extra.labels]
+    described = describe(valid, [*profile.descriptions, *labels], codebook)
+    return described.selectExpr(*map(identifier, profile.schema.names), *keep)
 
 
 def conform(
@@ -140,6 +219,5 @@ def conform(
     strict: bool = False,
 ) -> DataFrame:
     """The conformed table of a raw one, followed by the raw columns named in ``keep``."""
-    require_columns(raw, [*profile.raw_columns, profile.period])
-    valid = keep_valid(type_variables(raw, profile, keep, strict), profile)
-    return finish(valid, profile, codebook, keep)
+    require_columns(raw, profile.input_columns)
+    return finish(valid_rows(raw, profile, keep, strict), profile, codebook, keep)

@@ -1,6 +1,6 @@
 """Rankings and first rows, with ties always broken so that reruns agree."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ from wavemart.session import default_settings
 
 MAX_PRUNED_GROUPS = 120
 
+Spans = Mapping[str, tuple[int, int]]
+
+# How much further to look each time that a range has held too few rows.
+_WIDENING = 16
+
 # Lets Spark cut groups before the shuffle however many rows are asked for.
 _CUT_ANY_HEAD = {"spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1)}
 
@@ -42,20 +47,51 @@ def head_per_group(
     return numbered.where(f"{position} <= {n}")
 
 
-def first_rows(rows: DataFrame, by: str, order: str, n: int) -> DataFrame:
+def first_rows(
+    rows: DataFrame, by: str, order: str, n: int, spans: Spans | None = None
+) -> DataFrame:
     """:func:`head_per_group` for wide rows in a few groups; ``by`` and ``order`` are never null.
 
-    A pass over those two columns finds where each group's head ends. That bound is pushed into
-    the scan, so the wide rows beyond it are neither decoded nor sorted.
+    Each group's head lies in a short range of ``order``. Those ranges are pushed into the scan, so
+    Parquet skips the row groups and pages outside them. With the ``spans`` from each group's lowest
+    to its highest integer, only the start of a group is ever read. Without them, a pass over the
+    two columns finds the ranges.
     """
-    heads = head_per_group(rows.select(by, order), [by], [order], n)
-    with default_settings(rows.sparkSession, _CUT_ANY_HEAD):
-        bounds = collect_if_small(heads.groupBy(by).agg(F.max(order)), MAX_PRUNED_GROUPS)
-    if bounds:
-        rows = rows.where(
-            " OR ".join(
-                f"({by} = {literal(group)} AND {order} <= {literal(last)})"
-                for group, last in bounds
-            )
-        )
+    if spans is None:
+        ranges = _ranges_by_scanning(rows, by, order, n)
+    else:
+        ranges = _ranges_by_widening(rows, by, order, n, spans)
+    if ranges is not None:
+        rows = rows.where(_within(by, order, ranges))
     return head_per_group(rows, [by], [order], n)
+
+
+def _ranges_by_scanning(rows: DataFrame, by: str, order: str, n: int) -> Spans | None:
+    heads = head_per_group(rows.select(by, order), [by], [order], n).groupBy(by)
+    with default_settings(rows.sparkSession, _CUT_ANY_HEAD):
+        found = collect_if_small(heads.agg(F.min(order), F.max(order)), MAX_PRUNED_GROUPS)
+    return None if found is None else {group: (first, last) for group, first, last in found}
+
+
+def _ranges_by_widening(rows: DataFrame, by: str, order: str, n: int, spans: Spans) -> Spans:
+    """Ranges from each group's start, widened while gaps leave them with under ``n`` rows."""
+    ranges, short, width = {}, spans, 2 * max(n, 1)
+    while short:
+        tried = {group: (first, min(last, first + width)) for group, (first, last) in short.items()}
+        held = dict(rows.where(_within(by, order, tried)).groupBy(by).count().collect())
+        short = {
+            group: span
+            for group, span in short.items()
+            if held.get(group, 0) < n and tried[group][1] < span[1]
+        }
+        ranges, width = ranges | tried, width * _WIDENING
+    return ranges
+
+
+def _within(by: str, order: str, ranges: Spans) -> str:
+    # Files are filtered by ``order`` alone, so without its start one range would cover the others.
+    conditions = (
+        f"({by} = {literal(group)} AND {order} >= {literal(first)} AND {order} <= {literal(last)})"
+        for group, (first, last) in ranges.items()
+    )
+    return " OR ".join(conditions) or "FALSE"

@@ -10,14 +10,15 @@ from pyspark.sql.types import StructType
 
 from wavemart.functions.codes import all_present, holds
 from wavemart.health.indicators import SYMPTOMATIC
-from wavemart.health.questionnaire import MAX_MONTHS, PERIOD, PERSON, PROFILE, RECORD
+from wavemart.health.questionnaire import MAX_MONTHS, PERIOD, PERSON, RECORD
 from wavemart.health.tables import IS_DELETE, RECORD_FIELDS, SCHEMAS, UPDATE_ORDER
-from wavemart.operators.bounded import MAX_BROADCAST_BYTES, collect_small, fits_broadcast
+from wavemart.operators.bounded import MAX_BROADCAST_BYTES, collect_small, small_side
 from wavemart.operators.compare import for_periods
-from wavemart.operators.conform import keep_valid, type_variables
+from wavemart.operators.conform import Profile, type_variables
 from wavemart.operators.union import union_by_name
 from wavemart.operators.versions import keep_latest, latest, latest_records
 from wavemart.plans.lake import Lake, derived_raw_path
+from wavemart.plans.rules import digest
 from wavemart.plans.survey import Survey
 from wavemart.session import concurrently
 from wavemart.sources import files
@@ -25,6 +26,7 @@ from wavemart.sources.layers import (
     read_layer,
     read_table,
     stored_partitions,
+    write_folder,
     write_partition,
     write_table,
 )
@@ -102,7 +104,7 @@ class RecordStore:
         """Bring the store in line with the raw layer and all updates; return the months rebuilt."""
         versions, updates = survey.raw_versions(), survey.table("survey_updates")
         newest = materialise(latest(updates.drop("received_at"), RECORD, UPDATE_ORDER), "updates")
-        updated = _small_side(newest.select(RECORD))
+        updated = small_side(newest.select(RECORD))
         arrivals = newest.where(f"NOT {IS_DELETE}").select(*self.SCHEMA.names)
         departures = survey.raw.select(RECORD, PERIOD).join(updated, RECORD, "left_semi")
         moves = {"in": _digests(arrivals), "out": _digests(departures)}
@@ -112,7 +114,7 @@ class RecordStore:
             untouched = staying.selectExpr(RECORD, "BIGINT(NULL) AS update_id", *RECORD_FIELDS)
             return untouched.distinct().unionByName(for_periods(arrivals, PERIOD, [period]))
 
-        months = _refresh_months(self.lake, self.path, {"raw": versions} | moves, rebuild)
+        months = refresh_months(self.lake, self.path, {"raw": versions} | moves, rebuild)
         logger.info("Rebuilt the months %s", months)
         return months
 
@@ -139,13 +141,14 @@ class StateCounts:
         return read_table(self.spark, self.corrected_path, _COUNTS_SCHEMA)
 
     def refresh(self, survey: Survey) -> None:
-        versions = survey.raw_versions()
+        reading = survey.profile.to_json()
+        versions = {period: digest(raw, reading) for period, raw in survey.raw_versions().items()}
         originals = self._originals(survey, versions)
         state = files.read_receipt(self.spark, self.state_path) or {"slot": 1, "raw": None}
         slot = 1 - state["slot"]
         this, previous = (files.join(self.state_path, str(each)) for each in (slot, 1 - slot))
-        newest = _latest_contributions(survey.table("survey_updates"))
-        write_table(newest, files.join(this, "updates"))
+        newest = _latest_contributions(survey.updates(), survey.profile)
+        write_folder(newest, files.join(this, "updates"))
         counts, moves = self.uncorrected(), self._applied(this, sign=1)
         if state["raw"] == versions:
             counts = read_table(self.spark, files.join(previous, "counts"), _COUNTS_SCHEMA)
@@ -153,13 +156,13 @@ class StateCounts:
 
         # A record's original goes out with its first update, and comes back if none is left.
         flips = moves.groupBy(RECORD).agg(F.expr("-sum(sign) AS sign")).where("sign <> 0")
-        replaced = originals.join(_small_side(materialise(flips, "flips")), RECORD)
+        replaced = originals.join(small_side(materialise(flips, "flips")), RECORD)
         signed = (f"sign * {name} AS {name}" for name in _COUNTS)
         changes = moves.unionByName(replaced).selectExpr(PERIOD, "uf", *signed)
         refreshed = _add_up(counts.unionByName(changes), list(_COUNTS))
         fault = "raise_error('Stored counts went negative; refresh into a new folder')"
         checked = refreshed.where(f"IF(least(total, sintomaticos) < 0, {fault}, total > 0)")
-        write_table(checked, files.join(this, "counts"))
+        write_folder(checked, files.join(this, "counts"))
         files.write_receipt(self.spark, self.state_path, {"slot": slot, "raw": versions})
         stored = read_table(self.spark, files.join(this, "counts"), _COUNTS_SCHEMA)
         write_table(stored, self.corrected_path)
@@ -168,10 +171,10 @@ class StateCounts:
         """What each valid raw record adds, with the uncorrected counts brought in line."""
 
         def contributions(period: str) -> DataFrame:
-            typed = type_variables(for_periods(survey.raw, PERIOD, [period]), PROFILE, [RECORD])
-            return keep_valid(typed, PROFILE).selectExpr(*_CONTRIBUTION).distinct()
+            people = survey.people(keep=[RECORD], periods=[period])
+            return people.selectExpr(*_CONTRIBUTION).distinct()
 
-        _refresh_months(self.lake, self.contributions_path, {"raw": versions}, contributions)
+        refresh_months(self.lake, self.contributions_path, {"raw": versions}, contributions)
         schema = StructType.fromDDL(_CONTRIBUTION_SCHEMA)
         originals = read_layer(self.spark, self.contributions_path, schema, PERIOD)
         if files.read_receipt(self.spark, self.uncorrected_path) != versions:
@@ -184,7 +187,7 @@ class StateCounts:
         return updates.withColumn("sign", F.lit(sign))
 
 
-def _refresh_months(
+def refresh_months(
     lake: Lake, path: str, sources: Mapping[str, dict], build: Callable[[str], DataFrame]
 ) -> list[str]:
     """Rebuild, and list, the months of a table for which any source has changed or gone."""
@@ -206,19 +209,15 @@ def _refresh_months(
 
 def _digests(rows: DataFrame) -> dict[str, str]:
     """For each month, a number that changes whenever its rows do."""
-    digest = F.expr("CAST(sum(CAST(xxhash64(to_json(struct(*))) AS DECIMAL(38, 0))) AS STRING)")
-    return dict(collect_small(rows.groupBy(PERIOD).agg(digest), MAX_MONTHS, "months"))
+    summed = F.expr("CAST(sum(CAST(xxhash64(to_json(struct(*))) AS DECIMAL(38, 0))) AS STRING)")
+    return dict(collect_small(rows.groupBy(PERIOD).agg(summed), MAX_MONTHS, "months"))
 
 
-def _small_side(stored: DataFrame) -> DataFrame:
-    return F.broadcast(stored) if fits_broadcast(stored) else stored
-
-
-def _latest_contributions(updates: DataFrame) -> DataFrame:
+def _latest_contributions(updates: DataFrame, profile: Profile) -> DataFrame:
     """What the latest version of each updated record adds: nothing if it is deleted or invalid."""
-    counts = f"{holds(PROFILE.valid)} AND NOT {IS_DELETE}"
+    counts = f"{holds(profile.valid)} AND NOT {IS_DELETE}"
     added = (f"IF({counts}, {sql}, 0L) AS {name}" for name, sql in _COUNTS.items())
-    typed = type_variables(updates, PROFILE, [RECORD, "op", *UPDATE_ORDER])
+    typed = type_variables(updates, profile, [RECORD, "op", *UPDATE_ORDER])
     versions = typed.selectExpr(RECORD, PERIOD, "uf", *added, *UPDATE_ORDER)
     return latest(versions, RECORD, UPDATE_ORDER).drop(*UPDATE_ORDER)
 

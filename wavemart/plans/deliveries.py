@@ -12,7 +12,7 @@ from wavemart.health.questionnaire import PERIOD, PERSON, QUESTIONS
 from wavemart.operators.bounded import local_table
 from wavemart.operators.union import union_by_name
 from wavemart.plans.survey import Survey
-from wavemart.sources.exports import BYTE_ORDER_MARK
+from wavemart.sources.headers import BYTE_ORDER_MARK
 from wavemart.sources.waves import LandedWave, ingest_waves
 
 _HEADER = f"trim(LEADING {literal(BYTE_ORDER_MARK)} FROM header)"

@@ -1,5 +1,6 @@
 """From the sample to the population: weights, standard errors and stabilised rates."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,6 @@ from wavemart.health.questionnaire import (
     FINAL_WEIGHT,
     LISTED_STATE,
     PERIOD,
-    PROFILE,
     STRATUM,
 )
 from wavemart.operators.conform import describe
@@ -132,7 +132,7 @@ def small_area_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     survey = Survey(spark, data_dir)
     indicators = (on.SYMPTOMATIC, on.HOSPITALISED)
     grid = _population_grid(survey, [PEOPLE, *(indicator.count for indicator in indicators)])
-    places = PROFILE.describing(["nome_uf", "regiao"])
+    places = survey.profile.describing(["nome_uf", "regiao"])
     cells = describe(grid, places, survey.codebook(places)).selectExpr(
         PERIOD,
         "uf",
@@ -163,6 +163,14 @@ def small_area_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weighted_rates(
+    survey: Survey, keys: Sequence[str], indicators: Sequence[Indicator]
+) -> DataFrame:
+    """Each indicator's share of the usable weight, unrounded, as ``pct_<name>_weighted``."""
+    rates = [_weighted_rate(each, f"{each.rate.name}_weighted") for each in indicators]
+    return survey.summary(keys, rates, keep=[_WEIGHT], where="peso IS NOT NULL")
+
+
 def _weighted_count(indicator: Indicator) -> Total:
     return Total(f"est_{indicator.name}", f"sum(IF({indicator.condition}, peso, 0))")
 

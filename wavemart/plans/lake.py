@@ -2,102 +2,123 @@
 
     survey_raw.parquet/ano_mes=.../         every column as text        table sor_survey
     survey_conformed.parquet/ano_mes=.../   typed and labelled          table sot_survey
+    quarantine/ano_mes=.../                 records set aside           table quarantine_survey
+    rules/                                  the profile and labels of the conformed layer
+    questions/                              the columns that files have brought so far
     cells/ano_mes=.../                      totals behind all marts
-    marts/<mart>/                           the six marts               tables spec_*
-    exports/<mart>/<mart>.csv               each mart as CSV
+    releases/                               the marts and their CSVs    tables spec_*
     previews/<table>/mes=.../               each month's first rows as CSV
     reports/<report>/<report>.csv           saved reports as CSV
-    questions/                              the columns that files have brought so far
 
 The raw layer has the name that jobs look for, so a lake is also a data folder for any analysis.
-Each finished month carries a receipt of everything that its rows depend on.
+Each finished month carries a receipt of everything that its rows depend on. Nothing stored is
+touched until what replaces it is finished; see :mod:`wavemart.sources.staging` for the layers and
+:mod:`wavemart.sources.releases` for the marts.
 """
 
 import hashlib
 import logging
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from wavemart.functions.sql import identifier
 from wavemart.health.marts import CELLS, MARTS
-from wavemart.health.questionnaire import MAX_MONTHS, PERIOD, PROFILE, QUESTIONS, RECORD
-from wavemart.health.tables import RAW_SCHEMA
+from wavemart.health.questionnaire import MAX_MONTHS, PERIOD, QUESTIONS, RECORD
+from wavemart.health.tables import QUARANTINE_SCHEMA, raw_schema
 from wavemart.operators.audit import rows_per_period
 from wavemart.operators.bounded import collect_small
-from wavemart.operators.codebook import Codebook
-from wavemart.operators.conform import Profile, finish, keep_valid, require_columns, type_variables
+from wavemart.operators.codebook import Codebook, with_labels
+from wavemart.operators.conform import Profile, finish, require_columns, valid_rows
 from wavemart.operators.measures import Mart
 from wavemart.operators.ranking import first_rows
-from wavemart.plans.survey import Survey
+from wavemart.plans.published import (
+    CONFORMED_TABLE,
+    MART_PREFIX,
+    QUARANTINE_TABLE,
+    RAW_TABLE,
+    Published,
+)
+from wavemart.plans.rules import Rules, StoredRules, mart_source
+from wavemart.plans.survey import ADDED_QUESTIONS, RELEASES, Survey, added_questions, record_spans
 from wavemart.session import concurrently
 from wavemart.sources import catalog, files
-from wavemart.sources.exports import export_in_order, export_previews
+from wavemart.sources.exports import export_previews
 from wavemart.sources.layers import (
     mark_finished,
     month_receipt,
+    partition_folder,
     read_layer,
     read_partition,
     read_table,
     stored_partitions,
-    write_partition,
-    write_table,
+    write_folder,
 )
-from wavemart.sources.scratch import fresh_folder
+from wavemart.sources.releases import Draft, NoReleaseError, Release, Releases
+from wavemart.sources.scratch import fresh_folder, materialise
+from wavemart.sources.staging import Change, undo_unfinished
 
 logger = logging.getLogger(__name__)
 
-RAW_TABLE = "sor_survey"
-CONFORMED_TABLE = "sot_survey"
-MART_PREFIX = "spec_"
 PREVIEW_ROWS = 100
 
 
-@dataclass(frozen=True)
-class Published:
-    """The registered marts of a database, as a source for reports."""
-
-    database: str
-
-    def mart(self, spark: SparkSession, mart: Mart) -> DataFrame:
-        return spark.table(catalog.table_name(self.database, mart.name))
-
-
 class Lake:
-    """The folder at ``root``, or a new one in the shared folder, conformed by a ``profile``.
+    """The folder at ``root``, or a new one in the shared folder, opened for writing.
 
-    The raw layer always has the ``presumed`` questions, and gains any other that a file brings.
+    It is conformed by the given ``profile``, or else by the one stored in it. The raw layer always
+    has the ``presumed`` questions, and gains any other that a file brings.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str | None = None,
-        profile: Profile = PROFILE,
+        profile: Profile | None = None,
         presumed: Sequence[str] = QUESTIONS,
     ):
         self.spark = spark
-        self.profile = profile
         self.presumed = presumed
         self.root = str(root) if root else fresh_folder(spark, "lake")
         self.raw_path = self.path("survey_raw.parquet")
         self.conformed_path = self.path("survey_conformed.parquet")
+        self.quarantine_path = self.path("quarantine")
         self.cells_path = self.path("cells")
+        self.stored_rules = StoredRules(spark, self.root)
+        self.releases = Releases(spark, self.path(RELEASES))
+        self._profile = profile
+        undo_unfinished(spark, self.root)
+
+    @property
+    def profile(self) -> Profile:
+        return self._profile or self.stored_rules.profile()
+
+    def rules(self, codebook: Codebook | None = None) -> Rules:
+        """The profile with the given labels, or the stored ones. Extra questions keep theirs."""
+        profile, stored = self.profile, self.stored_rules
+        if codebook is None:
+            return Rules(profile, stored.codebook())
+        kept = [extra.name for extra in stored.profile().extras if extra in profile.extras]
+        return Rules(profile, with_labels(codebook, stored.labels(), kept) if kept else codebook)
 
     def path(self, *names: str) -> str:
         return files.join(self.root, *names)
 
-    def mart_path(self, mart: Mart) -> str:
-        return self.path("marts", mart.name)
+    def change(self) -> Change:
+        """A set of this lake's folders to replace together."""
+        return Change(self.spark, self.root)
 
     def is_folder_of(self, survey: Survey) -> bool:
         """Whether the survey is read from this lake's own raw layer."""
         own, theirs = self.raw_path, survey.path("survey_raw")
         return files.qualified(self.spark, own) == files.qualified(self.spark, theirs)
 
+    def months(self, layer: str) -> list[str]:
+        return stored_partitions(self.spark, layer, PERIOD)
+
     def receipt(self, layer: str, period: str) -> dict | None:
         return month_receipt(self.spark, layer, PERIOD, period)
 
@@ -106,20 +127,20 @@ class Lake:
 
     def questions(self) -> list[str]:
         """The text columns of the raw layer, in the order in which they first came."""
-        return list(dict.fromkeys([*self.presumed, *self._admitted()]))
+        return list(dict.fromkeys([*self.presumed, *added_questions(self.spark, self.root)]))
 
     def admit_questions(self, names: Iterable[str]) -> list[str]:
         """Make the names columns of the raw layer for good, and return those that are new."""
         known = set(self.questions())
         new = [name for name in dict.fromkeys(names) if name not in known]
         if new:
-            listed = {"names": self._admitted() + new}
-            files.write_receipt(self.spark, self.path("questions"), listed)
+            listed = {"names": added_questions(self.spark, self.root) + new}
+            with self.change() as change:
+                files.write_receipt(self.spark, change.replace(self.path(ADDED_QUESTIONS)), listed)
         return new
 
     def raw_schema(self) -> StructType:
-        questions = [StructField(name, StringType()) for name in self.questions()]
-        return StructType([RAW_SCHEMA[RECORD], RAW_SCHEMA[PERIOD], *questions])
+        return raw_schema(self.questions())
 
     def raw(self) -> DataFrame:
         return read_layer(self.spark, self.raw_path, self.raw_schema(), PERIOD)
@@ -127,6 +148,11 @@ class Lake:
     def raw_month(self, period: str) -> DataFrame:
         return read_partition(self.spark, self.raw_path, self.raw_schema(), PERIOD, period)
 
+    def quarantine(self) -> DataFrame:
+        """The records that were set aside, each as delivered and with its file and reason."""
+        files.make_folder(self.spark, self.quarantine_path)
+        return read_layer(self.spark, self.quarantine_path, QUARANTINE_SCHEMA, PERIOD)
+
     def conformed(self) -> DataFrame:
         return read_layer(self.spark, self.conformed_path, self.profile.schema, PERIOD)
 
@@ -136,145 +162,186 @@ class Lake:
     def cells(self) -> DataFrame:
         return read_layer(self.spark, self.cells_path, CELLS.schema(self.profile.schema), PERIOD)
 
+    def release(self) -> Release:
+        """The marts and exports in force. Read several through it, and they are of one release."""
+        release = self.releases.in_force()
+        if release is None:
+            raise NoReleaseError(f"No marts have been released in {self.root}")
+        return release
+
     def mart(self, mart: Mart) -> DataFrame:
-        return read_table(self.spark, self.mart_path(mart), mart.schema(self.profile.schema))
+        return self.release().read(self.spark, mart.name)
+
+    def mart_path(self, mart: Mart) -> str:
+        return self.release().table_path(mart.name)
+
+    def export_path(self, mart: Mart) -> str:
+        """The CSV file of a mart in the release in force."""
+        return self.release().export_path(mart.name)
 
     def store_raw(self, survey: Survey) -> None:
-        """Replace the raw layer with that of a data folder; later files may follow."""
-        write_table(survey.raw, self.raw_path, PERIOD)
-        for month in stored_partitions(self.spark, self.raw_path, PERIOD):
-            receipt = {"file_id": 0, "version": survey.raw_version(month)}
-            self.mark_finished(self.raw_path, month, receipt)
+        """Make the raw layer that of a data folder, unless it is already; files may follow."""
+        versions = survey.raw_versions()
+        stored = {month: self.receipt(self.raw_path, month) for month in self.months(self.raw_path)}
+        wanted = {month: {"file_id": 0, "version": version} for month, version in versions.items()}
+        if self.is_folder_of(survey) or (stored and stored == wanted):
+            return
+        self.admit_questions(added_questions(self.spark, survey.data_dir))
+        with self.change() as change:
+            layer = change.replace(self.raw_path)
+            write_folder(survey.raw, layer, PERIOD)
+            for month, receipt in wanted.items():
+                self.mark_finished(layer, month, receipt)
+            change.withdraw(self.quarantine_path)
 
     def store_conformed(
-        self, survey: Survey, raw: DataFrame, codebook: Codebook, strict: bool = False
+        self, survey: Survey, raw: DataFrame, rules: Rules, strict: bool = False
     ) -> tuple[dict[str, int], int]:
-        """Replace the whole conformed layer. Returns its rows by month, and the rows rejected."""
-        conformed, seen = self._conformed(raw, codebook, strict)
-        write_table(conformed, self.conformed_path, PERIOD)
-        # These counts come from Parquet footers.
-        counts = rows_per_period(self.conformed(), PERIOD)
-        accepted = dict(sorted(collect_small(counts, MAX_MONTHS, "months")))
-        for period, rows in accepted.items():
-            source = self._source(survey.raw_version(period), codebook)
-            self.mark_finished(self.conformed_path, period, source | _outcome(strict, rows))
+        """Replace the conformed layer and its rules. Returns rows by month, and rows rejected."""
+        conformed, seen = _conformed(raw, rules, strict)
+        with self.change() as change:
+            layer = change.replace(self.conformed_path)
+            writes = [
+                partial(write_folder, conformed, layer, PERIOD),
+                partial(self.stored_rules.replace, change, rules),
+            ]
+            concurrently(self.spark, writes)
+            # These counts come from Parquet footers.
+            staged = read_layer(self.spark, layer, conformed.schema, PERIOD)
+            counts = collect_small(rows_per_period(staged, PERIOD), MAX_MONTHS, "months")
+            accepted = dict(sorted(counts))
+            for period, rows in accepted.items():
+                source = _source(survey.raw_version(period), rules)
+                self.mark_finished(layer, period, source | _outcome(strict, rows))
         return accepted, seen.get.get("rows", 0) - sum(accepted.values())
 
     def conform_month(
-        self, raw: DataFrame, period: str, version: str, codebook: Codebook, strict: bool = False
+        self,
+        change: Change,
+        raw: DataFrame,
+        period: str,
+        version: str,
+        rules: Rules,
+        strict: bool = False,
     ) -> None:
-        """Conform a month's raw rows, unless this version of them is stored in this very way."""
-        source, stored = self._source(version, codebook), self.receipt(self.conformed_path, period)
+        """Have a change conform a month's raw rows, unless they are stored in this very way."""
+        source, stored = _source(version, rules), self.receipt(self.conformed_path, period)
         if stored and source.items() <= stored.items() and stored["strict"] >= strict:
             return
-        conformed, seen = self._conformed(raw, codebook, strict)
-        write_partition(conformed, self.conformed_path, PERIOD, period)
-        accepted = self.conformed_month(period).count()
-        self.mark_finished(self.conformed_path, period, source | _outcome(strict, accepted))
+        conformed, seen = _conformed(raw, rules, strict)
+        folder = change.replace(month_folder(self.conformed_path, period))
+        write_folder(conformed.drop(PERIOD), folder)
+        accepted = read_table(self.spark, folder, conformed.schema).count()
+        files.write_receipt(self.spark, folder, source | _outcome(strict, accepted))
         rejected = seen.get.get("rows", 0) - accepted
         logger.info("%s: %d rows accepted, %d rejected", period, accepted, rejected)
 
+    def draft(self, content: str | None = None, marts: Sequence[Mart] = MARTS) -> Draft:
+        """Start a release of the marts. With a version of their ``content``, it can be resumed."""
+        return self.releases.draft({mart.name: mart_source(mart, content) for mart in marts})
+
     def store_mart(self, mart: Mart, table: DataFrame) -> DataFrame:
-        """Replace a mart and its CSV export, and return the mart as stored."""
-        write_table(table, self.mart_path(mart))
-        stored = self.mart(mart)
-        ordered = stored.coalesce(1).sortWithinPartitions(*mart.order)
-        export_in_order(ordered, self.path("exports", mart.name))
-        return stored
-
-    def store_marts(self, conformed: DataFrame) -> None:
-        """Replace all six marts, in one pass over the conformed rows."""
-        write_table(CELLS.build(conformed), self.cells_path, PERIOD)
-        cells = self.cells()
-        tables = [(mart, mart.build_from(cells, CELLS)) for mart in MARTS]
-        concurrently(self.spark, (partial(self.store_mart, *each) for each in tables))
-
-    def preview_raw(
-        self, raw: DataFrame, rows: int = PREVIEW_ROWS, only: Iterable[str] | None = None
-    ) -> DataFrame:
-        """Export the first raw rows of each month, or of ``only`` some; return them numbered."""
-        heads = first_rows(raw, PERIOD, RECORD, rows)
-        export_previews(heads, self.path("previews", RAW_TABLE), PERIOD, raw.columns[1:], only)
-        return heads
-
-    def preview_conformed(
-        self,
-        raw: DataFrame,
-        codebook: Codebook,
-        rows: int = PREVIEW_ROWS,
-        only: Iterable[str] | None = None,
-    ) -> DataFrame:
-        """The same for the conformed rows."""
-        heads = self.conformed_heads(raw, codebook, rows)
-        path = self.path("previews", CONFORMED_TABLE)
-        export_previews(heads, path, PERIOD, self.profile.schema.names, only)
-        return heads
-
-    def conformed_heads(self, raw: DataFrame, codebook: Codebook, rows: int) -> DataFrame:
-        """Each month's first conformed rows, from the raw ones, which alone keep the load order."""
-        valid = keep_valid(type_variables(raw, self.profile, [RECORD]), self.profile)
-        heads = first_rows(valid, PERIOD, RECORD, rows)
-        return finish(heads, self.profile, codebook, keep=[RECORD, "posicao"])
-
-    def register(self, database: str | None = None) -> Published:
-        """Declare both layers and the six marts as external tables; doing so again is harmless."""
-        conformed = {CONFORMED_TABLE: (self.conformed_path, self.profile.schema, PERIOD)}
-        return self._register(database, self._raw_table() | conformed | self._mart_tables())
-
-    def register_raw(self, database: str | None = None) -> Published:
-        """Declare only the raw layer, with all the columns and months that it has by now."""
+        """Release one mart and its CSV export in place of the last, and return it as stored."""
+        draft = self.draft(marts=[mart])
+        draft.write(mart.name, table, mart.order)
+        return draft.publish().read(self.spark, mart.name)
+
+    def store_marts(self, conformed: DataFrame, content: str | None = None) -> Release:
+        """Release all six marts, in one pass over the conformed rows."""
+        draft = self.draft(content)
+        write_marts(draft, lambda: materialise(CELLS.build(conformed), "cells"))
+        return draft.publish()
+
+    def store_previews(
+        self, table: str, heads: DataFrame, only: Sequence[str] | None = None
+    ) -> None:
+        """Export a layer's first rows in place of all its previews, or ``only`` some months'."""
+        columns = [name for name in heads.columns if name not in (RECORD, "posicao")]
+        export_previews(heads, self.path("previews", table), PERIOD, columns, only)
+
+    def register(self, database: str | None = None, plain_tables: bool = False) -> Published:
+        """Declare both layers and the marts in a database; doing so again is harmless."""
+        self.register_layers(database)
+        return self.register_marts(database, plain_tables)
+
+    def register_layers(self, database: str | None = None) -> Published:
+        """Declare both layers as external tables, and the quarantine if there has been one."""
+        published = self._database(database)
+        tables = [
+            (RAW_TABLE, self.raw_path, self.raw_schema()),
+            (CONFORMED_TABLE, self.conformed_path, self.stored_rules.profile().schema),
+        ]
+        if files.exists(self.spark, self.quarantine_path):
+            tables.append((QUARANTINE_TABLE, self.quarantine_path, QUARANTINE_SCHEMA))
+        register = partial(catalog.register_table, self.spark, published.database)
+        concurrently(self.spark, (partial(register, *table, PERIOD) for table in tables))
+        logger.info("Registered %d layers in the database %s", len(tables), published.database)
+        return published
+
+    def register_raw(
+        self, database: str | None = None, loaded: Sequence[str] | None = None
+    ) -> Published:
+        """Declare only the raw layer, with its columns and all its months or those ``loaded``."""
+        published = self._database(database)
         files.make_folder(self.spark, self.raw_path)
-        return self._register(database, self._raw_table())
+        table = (RAW_TABLE, self.raw_path, self.raw_schema(), PERIOD)
+        catalog.register_table(self.spark, published.database, *table, loaded)
+        return published
+
+    def register_marts(self, database: str | None = None, plain_tables: bool = False) -> Published:
+        """Show the release in force under the marts' names, which is all that reports need.
+
+        The names are views that switch from one release to the next all at once. Ask for
+        ``plain_tables`` where other engines share the catalog. A database keeps the kind it has.
+        """
+        release, published = self.release(), self._database(database)
+        present = catalog.list_tables(self.spark, published.database)
+        has_tables = plain_tables or any(name in present for name in release.tables)
+        if has_tables and catalog.RELEASE_VIEW not in present:
+            catalog.pin_release(self.spark, published.database, release)
+        else:
+            catalog.switch_release(self.spark, published.database, release)
+        logger.info("The database %s shows release %d", published.database, release.number)
+        return published
+
+    def _database(self, database: str | None) -> Published:
+        # An unnamed database is named after the lake, so that two lakes never share tables.
+        database = database or f"survey_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        catalog.create_database(self.spark, database, self.path("database"))
+        return Published(database)
 
-    def register_marts(self, database: str | None = None) -> Published:
-        """Declare only the six marts, which is all that reports need."""
-        return self._register(database, self._mart_tables())
 
-    def _admitted(self) -> list[str]:
-        return (files.read_receipt(self.spark, self.path("questions")) or {}).get("names", [])
+def month_folder(layer: str, period: str) -> str:
+    return partition_folder(layer, PERIOD, period)
 
-    def _source(self, version: str, codebook: Codebook) -> dict:
-        return {"version": version, "labels": codebook.fingerprint, "profile": digest(self.profile)}
 
-    def _conformed(
-        self, raw: DataFrame, codebook: Codebook, strict: bool
-    ) -> tuple[DataFrame, Observation]:
-        """The conformed rows, and the number of raw ones as seen while those are written."""
-        require_columns(raw, [*self.profile.raw_columns, PERIOD])
-        needed, seen = raw.select(*self.profile.raw_columns, PERIOD), Observation()
-        counted = needed.observe(seen, F.expr("count(*) AS rows"))
-        valid = keep_valid(type_variables(counted, self.profile, strict=strict), self.profile)
-        return finish(valid, self.profile, codebook), seen
+def write_marts(
+    draft: Draft, cells: Callable[[], DataFrame], marts: Sequence[Mart] = MARTS
+) -> None:
+    """Roll up the marts that a draft still lacks. The stored ``cells`` are asked for only then."""
+    lacking = [mart for mart in marts if not draft.has(mart.name)]
+    if lacking:
+        stored = cells()
+        tables = [(mart.name, mart.build_from(stored, CELLS), mart.order) for mart in lacking]
+        concurrently(stored.sparkSession, (partial(draft.write, *table) for table in tables))
 
-    def _raw_table(self) -> dict[str, tuple]:
-        return {RAW_TABLE: (self.raw_path, self.raw_schema(), PERIOD)}
 
-    def _mart_tables(self) -> dict[str, tuple]:
-        conformed = self.profile.schema
-        return {mart.name: (self.mart_path(mart), mart.schema(conformed)) for mart in MARTS}
+def raw_heads(
+    raw: DataFrame, layer: str, rows: int, only: Sequence[str] | None = None
+) -> DataFrame:
+    """Each month's first rows in load order, or those of ``only`` some months, numbered.
 
-    def _register(self, database: str | None, tables: dict[str, tuple]) -> Published:
-        # An unnamed database is named after the lake, so that two lakes never share tables.
-        database = database or f"survey_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
-        catalog.create_database(self.spark, database, self.path("database"))
-        concurrently(
-            self.spark,
-            (
-                partial(catalog.register_table, self.spark, database, name, *table)
-                for name, table in tables.items()
-            ),
-        )
-        logger.info("Registered %d tables in the database %s", len(tables), database)
-        return Published(database)
+    ``raw`` is read from the folder ``layer``, whose receipts may say where its months start.
+    """
+    return first_rows(raw, PERIOD, RECORD, rows, record_spans(raw.sparkSession, layer, only))
 
 
-def digest(definition: Profile | Mart) -> str:
-    """Changes whenever anything in the definition does."""
-    return hashlib.sha256(repr(definition).encode()).hexdigest()
-
-
-def _outcome(strict: bool, accepted: int) -> dict:
-    return {"strict": strict, "accepted": accepted}
+def conformed_heads(
+    raw: DataFrame, layer: str, rules: Rules, rows: int, only: Sequence[str] | None = None
+) -> DataFrame:
+    """The same for the conformed rows, from the raw ones, which alone keep the load order."""
+    heads = raw_heads(valid_rows(raw, rules.profile, [RECORD]), layer, rows, only)
+    return finish(heads, rules.profile, rules.codebook, keep=[RECORD, "posicao"])
 
 
 def derived_raw_path(survey: Survey, out: str | None, job: str) -> str:
@@ -295,3 +362,20 @@ def require_marts(spark: SparkSession, published: Published) -> list[str]:
         raise LookupError(f"{published.database} lacks {', '.join(absent)}")
     logger.info("%s holds %s", published.database, ", ".join(listed))
     return listed
+
+
+def _conformed(raw: DataFrame, rules: Rules, strict: bool) -> tuple[DataFrame, Observation]:
+    """The conformed rows, and the number of raw ones as seen while those are written."""
+    profile, seen = rules.profile, Observation()
+    require_columns(raw, profile.input_columns)
+    needed = raw.select(*map(identifier, profile.input_columns))
+    valid = valid_rows(needed.observe(seen, F.expr("count(*) AS rows")), profile, strict=strict)
+    return finish(valid, profile, rules.codebook), seen
+
+
+def _source(version: str, rules: Rules) -> dict:
+    return {"version": version, "rules": rules.version}
+
+
+def _outcome(strict: bool, accepted: int) -> dict:
+    return {"strict": strict, "accepted": accepted}

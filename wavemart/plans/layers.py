@@ -5,15 +5,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavemart.functions.sql import literal
+from wavemart.functions.sql import identifier, literal
 from wavemart.health.indicators import WORKING_SYMPTOMATIC
 from wavemart.health.marts import MARTS
-from wavemart.health.questionnaire import NOVEMBER, PERIOD, PROFILE, RECORD
+from wavemart.health.questionnaire import NOVEMBER, PERIOD, RECORD
 from wavemart.operators.audit import rows_per_period, table_counts
 from wavemart.operators.compare import for_periods
 from wavemart.operators.conform import require_columns
 from wavemart.operators.union import union_by_name
-from wavemart.plans.lake import CONFORMED_TABLE, PREVIEW_ROWS, RAW_TABLE, Lake, require_marts
+from wavemart.plans.lake import PREVIEW_ROWS, Lake, conformed_heads, raw_heads, require_marts
+from wavemart.plans.published import CONFORMED_TABLE, RAW_TABLE
+from wavemart.plans.rules import Rules, content_version
 from wavemart.plans.survey import Survey
 from wavemart.session import concurrently
 from wavemart.sources import catalog
@@ -27,19 +29,20 @@ def conform_survey(
     """Store the typed, labelled layer of 42 columns with its previews, and return it as stored.
 
     Rows without a valid age are rejected and counted. A malformed code becomes null, or stops
-    the job if ``strict``.
+    the job if ``strict``, which leaves the earlier layer and previews as they were.
     """
     survey, lake = Survey(spark, data_dir), Lake(spark, out)
     raw = survey.raw_as_stored()
-    require_columns(raw, [RECORD, PERIOD, *PROFILE.variables])
-    codebook = survey.codebook()
-    (stored, rejected), _ = concurrently(
+    require_columns(raw, [RECORD, *survey.profile.input_columns])
+    rules = survey.rules
+    (stored, rejected), heads = concurrently(
         spark,
         [
-            partial(lake.store_conformed, survey, raw, codebook, strict),
-            partial(lake.preview_conformed, raw, codebook),
+            partial(lake.store_conformed, survey, raw, rules, strict),
+            partial(conformed_heads, raw, survey.path("survey_raw"), rules, PREVIEW_ROWS),
         ],
     )
+    lake.store_previews(CONFORMED_TABLE, heads)
     conformed = lake.conformed()
     logger.info("Rejected %d rows for their age", rejected)
     for period, rows in stored.items():
@@ -54,7 +57,8 @@ def month_previews(
 ) -> DataFrame:
     """Export each month's first conformed rows as CSV, and return their main columns."""
     survey = Survey(spark, data_dir)
-    heads = Lake(spark, out).preview_conformed(survey.raw, survey.codebook(), rows)
+    heads = conformed_heads(survey.raw, survey.path("survey_raw"), survey.rules, rows)
+    Lake(spark, out).store_previews(CONFORMED_TABLE, heads)
     shown = ["nome_uf", "idade", "faixa_etaria", "sexo_desc", "sintoma_febre_desc"]
     return heads.selectExpr(PERIOD, "posicao", RECORD, *shown)
 
@@ -63,9 +67,11 @@ def raw_previews(
     spark: SparkSession, data_dir: str, out: str | None = None, rows: int = PREVIEW_ROWS
 ) -> DataFrame:
     """Export each month's first raw rows as CSV, and return them with their positions."""
-    raw = Survey(spark, data_dir).raw
-    heads = Lake(spark, out).preview_raw(raw, rows)
-    return heads.selectExpr(PERIOD, "posicao", *(name for name in raw.columns if name != PERIOD))
+    survey = Survey(spark, data_dir)
+    heads = raw_heads(survey.raw, survey.path("survey_raw"), rows)
+    Lake(spark, out).store_previews(RAW_TABLE, heads)
+    others = (identifier(name) for name in survey.raw.columns if name != PERIOD)
+    return heads.selectExpr(PERIOD, "posicao", *others)
 
 
 def working_symptomatic_extract(
@@ -79,8 +85,7 @@ def working_symptomatic_extract(
     survey, lake = Survey(spark, data_dir), Lake(spark, out)
     version = survey.raw_version(period)
     if version is not None or lake.receipt(lake.conformed_path, period) is None:
-        raw = for_periods(survey.raw, PERIOD, [period])
-        lake.conform_month(raw, period, version, survey.codebook())
+        _conform_month(survey, lake, period, version)
     return (
         for_periods(lake.conformed(), PERIOD, [period])
         .where(WORKING_SYMPTOMATIC.condition)
@@ -102,20 +107,12 @@ def publish_catalog(
 ) -> DataFrame:
     """Store both layers and the marts, register them in a database and make it the current one.
 
-    Returns the rows and months that each of the eight tables gives when it is read by name.
+    All eight are plain external tables, which any engine that shares the catalog can read. Returns
+    the rows and months that each of them gives when it is read by name.
     """
     survey, lake = Survey(spark, data_dir), Lake(spark, out)
-
-    def store_raw() -> None:
-        if not lake.is_folder_of(survey):
-            lake.store_raw(survey)
-
-    def store_conformed_and_marts() -> None:
-        lake.store_conformed(survey, survey.raw, survey.codebook())
-        lake.store_marts(lake.conformed())
-
-    concurrently(spark, [store_raw, store_conformed_and_marts])
-    published = lake.register(database)
+    store_layers(survey, lake, survey.rules)
+    published = lake.register(database, plain_tables=True)
     catalog.use_database(spark, published.database)
     require_marts(spark, published)
     layers = [
@@ -128,3 +125,24 @@ def publish_catalog(
     ]
     marts = table_counts({mart.name: spark.table(mart.name) for mart in MARTS})
     return union_by_name([*layers, marts.selectExpr("*", "0L AS particoes")])
+
+
+def store_layers(survey: Survey, lake: Lake, rules: Rules) -> None:
+    """Store a data folder's raw rows in a lake, with their conformed layer, rules and marts."""
+
+    def store_conformed_and_marts() -> None:
+        lake.store_conformed(survey, survey.raw, rules)
+        lake.store_marts(lake.conformed(), content_version(survey.raw_versions(), rules.version))
+
+    concurrently(lake.spark, [partial(lake.store_raw, survey), store_conformed_and_marts])
+
+
+def _conform_month(survey: Survey, lake: Lake, period: str, version: str) -> None:
+    """Conform one month, or all of them if the lake holds others under other rules."""
+    others = set(lake.months(lake.conformed_path)).difference([period])
+    if others and lake.stored_rules.version() != survey.rules.version:
+        lake.store_conformed(survey, survey.raw, survey.rules)
+    with lake.change() as change:
+        lake.stored_rules.replace(change, survey.rules)
+        raw = for_periods(survey.raw, PERIOD, [period])
+        lake.conform_month(change, raw, period, version, survey.rules)

@@ -3,7 +3,7 @@
 Every stored month carries a receipt that names what it was built from: the delivery's content, the
 profile, the labels and the mart definitions. A stage works on the months whose receipt is absent or
 out of date. So a restart, a late file, a corrected file and a switched profile are all the same
-case, and finished months are never touched.
+case, and finished months are never touched. A stage that fails leaves what it was to replace.
 """
 
 import logging
@@ -15,31 +15,33 @@ from pyspark.sql import functions as F
 
 from wavemart.functions.sql import literal
 from wavemart.health.indicators import HEADLINE, SYMPTOMATIC, WORKED
-from wavemart.health.labels import DEFAULT_CODEBOOK
-from wavemart.health.marts import CELLS, MARTS, MONTHLY
-from wavemart.health.questionnaire import PERIOD, PROFILE, PROFILES
+from wavemart.health.marts import CELLS, MONTHLY
+from wavemart.health.questionnaire import PERIOD, PROFILES
 from wavemart.operators.audit import rows_per_period
 from wavemart.operators.bounded import local_table
 from wavemart.operators.codebook import Codebook
 from wavemart.operators.compare import for_periods
-from wavemart.operators.conform import Profile
-from wavemart.operators.measures import Mart
+from wavemart.operators.conform import Profile, require_names
 from wavemart.operators.union import union_by_name
-from wavemart.plans.lake import CONFORMED_TABLE, RAW_TABLE, Lake, digest
+from wavemart.plans.intake import Checks, RefusedFileError, store_wave
+from wavemart.plans.lake import (
+    PREVIEW_ROWS,
+    Lake,
+    conformed_heads,
+    month_folder,
+    raw_heads,
+    write_marts,
+)
+from wavemart.plans.published import CONFORMED_TABLE, RAW_TABLE
+from wavemart.plans.rules import Rules, content_version, digest
 from wavemart.plans.survey import Survey
-from wavemart.session import concurrently, default_settings
+from wavemart.session import concurrently
 from wavemart.sources import files
-from wavemart.sources.layers import stored_partitions, write_partition
-from wavemart.sources.scratch import materialise
-from wavemart.sources.waves import (
-    STEADY_SPLITS,
-    NoWavesError,
-    Wave,
-    delivered,
-    in_force,
-    question_names,
-    raw_rows,
-)
+from wavemart.sources.headers import stored_names
+from wavemart.sources.layers import write_folder
+from wavemart.sources.releases import Release
+from wavemart.sources.staging import Change
+from wavemart.sources.waves import NoWavesError, Wave, delivered, in_force
 
 logger = logging.getLogger(__name__)
 
@@ -55,26 +57,39 @@ def run(
     spark: SparkSession,
     waves: Iterable[Wave],
     out: str | None = None,
-    codebook: Codebook = DEFAULT_CODEBOOK,
+    codebook: Codebook | None = None,
     database: str | None = None,
     on_missing: str = "skip",
     strict: bool = False,
-    profile: Profile = PROFILE,
+    profile: Profile | None = None,
+    quarantine: bool = False,
 ) -> DataFrame:
     """Take the listed files through all layers, previews and the catalog; return the digest.
 
     Run it again with the same ``out`` to finish a stopped run, to take in new files or to switch
-    the ``profile``.
+    the ``profile`` or ``codebook``. Without those two, the lake keeps the ones stored in it.
+
+    With ``strict``, a listed file that lacks a variable or holds a malformed code is refused. With
+    ``quarantine``, only the former is, and the bad records are set aside. A refused file leaves its
+    month as it was; the other files are taken through, and the refusals are then raised together.
     """
     lake = Lake(spark, out, profile)
-    load_raw(lake, waves, on_missing)
-    conform_months(lake, codebook, strict=strict)
-    concurrently(spark, [partial(refresh_marts, lake), partial(refresh_previews, lake, codebook)])
-    lake.register(database)
+    refused = load_raw(lake, waves, on_missing, Checks.of(strict, quarantine))
+    if lake.months(lake.raw_path):
+        bring_up_to_date(lake, codebook)
+        lake.register(database)
+    if refused:
+        raise RefusedFileError("\n".join(refused.values()))
     return monthly_digest(lake)
 
 
-def resume(lake: Lake, codebook: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
+def bring_up_to_date(lake: Lake, codebook: Codebook | None = None) -> None:
+    """Carry what has changed in the raw layer or the rules to all other layers and exports."""
+    conform_months(lake, codebook)
+    concurrently(lake.spark, [partial(refresh_marts, lake), partial(refresh_previews, lake)])
+
+
+def resume(lake: Lake, codebook: Codebook | None = None) -> DataFrame:
     """Finish the conformed layer and the marts from the stored raw layer, without any CSV file."""
     conform_months(lake, codebook)
     refresh_marts(lake)
@@ -82,7 +97,7 @@ def resume(lake: Lake, codebook: Codebook = DEFAULT_CODEBOOK) -> DataFrame:
 
 
 def apply_deliveries(
-    lake: Lake, waves: Iterable[Wave], codebook: Codebook = DEFAULT_CODEBOOK
+    lake: Lake, waves: Iterable[Wave], codebook: Codebook | None = None
 ) -> list[Wave]:
     """Load files one after another, each replacing its own month; then update the marts.
 
@@ -125,32 +140,50 @@ def switch_profile(
     results = []
     for name, profile in PROFILES.items():
         run(spark, waves, lake.root, codebook, database, profile=profile)
-        monthly = lake.mart(MONTHLY).selectExpr(f"{literal(name)} AS profile", PERIOD, *counts)
-        results.append(materialise(monthly, "monthly"))
+        monthly = lake.mart(MONTHLY)
+        results.append(monthly.selectExpr(f"{literal(name)} AS profile", PERIOD, *counts))
     return union_by_name(results)
 
 
-def load_raw(lake: Lake, waves: Iterable[Wave], on_missing: str = "skip") -> None:
-    """Stage 1: store each month's latest delivered file as text, unless it is stored already."""
+def load_raw(
+    lake: Lake,
+    waves: Iterable[Wave],
+    on_missing: str = "skip",
+    checks: Checks = Checks.LENIENT,
+    force: bool = False,
+) -> dict[str, str]:
+    """Stage 1: store each month's latest delivered file as text, unless it is stored already.
+
+    Returns, by month, why the ``checks`` refused a file. That changes nothing and stops no other
+    file. With ``force`` a file replaces even a later delivery of its month.
+    """
     current = in_force(delivered(lake.spark, waves, on_missing))
-    if not current and not stored_partitions(lake.spark, lake.raw_path, PERIOD):
+    if not current and not lake.months(lake.raw_path):
         raise NoWavesError("None of the listed files has been delivered")
-    headers = concurrently(lake.spark, (partial(wave.column_names, lake.spark) for wave in current))
-    for wave, names in zip(current, headers):
-        _admit_columns(lake, wave, names)
-    concurrently(lake.spark, (partial(_store_wave, lake, *each) for each in zip(current, headers)))
+
+    def refusal(wave: Wave) -> str | None:
+        try:
+            store_wave(lake, wave, checks, force)
+        except RefusedFileError as error:
+            logger.error("%s", error)
+            return str(error)
+        return None
+
+    reasons = concurrently(lake.spark, (partial(refusal, wave) for wave in current))
+    _admit_columns(lake, [wave.period for wave in current])
+    return {wave.period: reason for wave, reason in zip(current, reasons) if reason}
 
 
 def load_wave(lake: Lake, wave: Wave) -> dict:
     """Store one delivered file in place of its month, and return the month's receipt."""
-    names = wave.column_names(lake.spark)
-    _admit_columns(lake, wave, names)
-    return _store_wave(lake, wave, names)
+    receipt = store_wave(lake, wave)
+    _admit_columns(lake, [wave.period])
+    return receipt
 
 
 def conform_months(
     lake: Lake,
-    codebook: Codebook = DEFAULT_CODEBOOK,
+    codebook: Codebook | None = None,
     periods: Sequence[str] | None = None,
     strict: bool = False,
 ) -> None:
@@ -158,50 +191,80 @@ def conform_months(
 
     A malformed code becomes null, or stops its month if ``strict``.
     """
+    conform_by(lake, lake.rules(codebook), periods, strict)
+
+
+def conform_by(
+    lake: Lake, rules: Rules, periods: Sequence[str] | None = None, strict: bool = False
+) -> None:
+    """:func:`conform_months` under the given rules, which are stored with the layer.
+
+    Under the stored rules each month is published as soon as it is done. Other rules concern every
+    month, so all months are then published together with them: the layer never mixes two mappings.
+    """
+    is_switch = lake.stored_rules.version() != rules.version
+    together = is_switch and bool(lake.months(lake.conformed_path))
+    months = lake.months(lake.raw_path) if periods is None or together else periods
+    _admit_columns(lake, months)
+    require_names(lake.raw_schema().names, rules.profile.input_columns)
 
-    def conform(period: str) -> None:
+    def stage(change: Change, period: str) -> None:
         version = _raw_version(lake, period)
-        lake.conform_month(lake.raw_month(period), period, version, codebook, strict)
+        lake.conform_month(change, lake.raw_month(period), period, version, rules, strict)
 
-    _each_month(lake, conform, periods)
+    def publish(period: str) -> None:
+        with lake.change() as change:
+            stage(change, period)
 
+    with lake.change() as change:
+        lake.stored_rules.replace(change, rules)
+        _withdraw_months_without_raw(lake, change, lake.conformed_path)
+        if together:
+            _each_month(lake, partial(stage, change), months)
+    if not together:
+        _each_month(lake, publish, months)
+    files.make_folder(lake.spark, lake.conformed_path)
 
-def refresh_marts(lake: Lake) -> None:
-    """Stage 3: count the months that changed, and rebuild the marts from the stored cells.
 
-    A month's people are scanned once per delivery, however often the marts are rebuilt.
+def refresh_marts(lake: Lake) -> Release:
+    """Stage 3: count the months that changed, and release all six marts from the stored cells.
+
+    A month's people are scanned once per delivery, however often the marts are rebuilt. If nothing
+    has changed, the release in force stays.
     """
     # Layers without a single month must still be readable.
     for layer in (lake.raw_path, lake.conformed_path, lake.cells_path):
         files.make_folder(lake.spark, layer)
-    sources = _each_month(lake, partial(_count_month, lake))
-    cells = lake.cells()
-
-    def refresh(mart: Mart) -> None:
-        receipt = {"months": sources, "mart": digest(mart)}
-        if files.read_receipt(lake.spark, lake.mart_path(mart)) != receipt:
-            lake.store_mart(mart, mart.build_from(cells, CELLS))
-            files.write_receipt(lake.spark, lake.mart_path(mart), receipt)
-
-    concurrently(lake.spark, (partial(refresh, mart) for mart in MARTS))
+    versions = _each_month(lake, partial(_count_month, lake))
+    with lake.change() as change:
+        _withdraw_months_without_raw(lake, change, lake.cells_path)
+    draft = lake.draft(content_version(versions, lake.stored_rules.version()))
+    write_marts(draft, lake.cells)
+    return draft.publish()
 
 
-def refresh_previews(lake: Lake, codebook: Codebook = DEFAULT_CODEBOOK) -> None:
+def refresh_previews(lake: Lake) -> None:
     """Export the first rows of both layers for the months that changed."""
-    conformed = _each_month(lake, partial(_conformed_receipt, lake))
-    raw = {period: [seen["version"], lake.questions()] for period, seen in conformed.items()}
+    conformed, questions = _each_month(lake, partial(_conformed_receipt, lake)), lake.questions()
+    raw = {period: [seen["version"], questions] for period, seen in conformed.items()}
 
-    def refresh(table: str, months: dict, export: Callable) -> None:
+    def refresh(table: str, months: dict) -> None:
         folder = lake.path("previews", table)
         shown = files.read_receipt(lake.spark, folder) or {}
         changed = [period for period, seen in months.items() if shown.get(period) != seen]
-        if changed:
-            export(for_periods(lake.raw(), PERIOD, changed), only=changed)
-            files.write_receipt(lake.spark, folder, months)
+        if not changed:
+            return
+        rows = for_periods(lake.raw(), PERIOD, changed)
+        if table == RAW_TABLE:
+            heads = raw_heads(rows, lake.raw_path, PREVIEW_ROWS, changed)
+        else:
+            rules = Rules(lake.stored_rules.profile(), lake.stored_rules.codebook())
+            heads = conformed_heads(rows, lake.raw_path, rules, PREVIEW_ROWS, changed)
+        lake.store_previews(table, heads, changed)
+        files.write_receipt(lake.spark, folder, months)
 
-    preview_conformed = partial(lake.preview_conformed, codebook=codebook)
-    layers = [(RAW_TABLE, raw, lake.preview_raw), (CONFORMED_TABLE, conformed, preview_conformed)]
-    concurrently(lake.spark, (partial(refresh, *layer) for layer in layers))
+    layers = {RAW_TABLE: raw, CONFORMED_TABLE: conformed}
+    concurrently(lake.spark, (partial(refresh, *layer) for layer in layers.items()))
 
 
 def monthly_digest(lake: Lake) -> DataFrame:
@@ -237,38 +300,29 @@ def stored_counts(lake: Lake) -> DataFrame:
     return union_by_name(tables).groupBy(PERIOD).agg(*sums).orderBy(PERIOD)
 
 
-def _admit_columns(lake: Lake, wave: Wave, names: Sequence[str]) -> None:
-    new = lake.admit_questions(question_names(names, PERIOD))
-    if new:
-        logger.warning("%s brings new columns: %s", wave, ", ".join(new))
-    absent = [column for column in lake.profile.raw_columns if column not in names]
-    if absent:
-        logger.warning("%s lacks columns of the profile: %s", wave, ", ".join(absent))
-
-
-def _store_wave(lake: Lake, wave: Wave, names: Sequence[str]) -> dict:
-    source = {"file_id": wave.file_id, "version": wave.version(lake.spark)}
-    stored = lake.receipt(lake.raw_path, wave.period)
-    if stored and (source.items() <= stored.items() or stored["file_id"] > wave.file_id):
-        logger.info("Skipped %s: the month holds it or a later delivery", wave)
-        return stored
-    with default_settings(lake.spark, STEADY_SPLITS):
-        rows = raw_rows(lake.spark, wave, PERIOD, lake.presumed)
-        write_partition(rows, lake.raw_path, PERIOD, wave.period)
-    receipt = source | {"rows": lake.raw_month(wave.period).count(), "columns": len(set(names))}
-    lake.mark_finished(lake.raw_path, wave.period, receipt)
-    logger.info("Loaded %s: %d rows, %d columns", wave, receipt["rows"], receipt["columns"])
-    if not receipt["rows"]:
-        logger.warning("%s has no records", wave)
-    return receipt
+def _admit_columns(lake: Lake, periods: Sequence[str]) -> None:
+    """Make the columns of some stored months columns of the whole layer."""
+    for period in periods:
+        receipt = lake.receipt(lake.raw_path, period) or {}
+        new = lake.admit_questions(stored_names(receipt.get("header", []), [PERIOD]))
+        if new:
+            logger.warning("%s brings new columns: %s", receipt["file"], ", ".join(new))
+
+
+def _withdraw_months_without_raw(lake: Lake, change: Change, layer: str) -> None:
+    for period in set(lake.months(layer)).difference(lake.months(lake.raw_path)):
+        change.withdraw(month_folder(layer, period))
 
 
-def _count_month(lake: Lake, period: str) -> dict:
+def _count_month(lake: Lake, period: str) -> str:
+    """Bring a month's cells up to date, and return the version of its raw rows."""
     source = _conformed_receipt(lake, period) | {"cells": digest(CELLS)}
     if lake.receipt(lake.cells_path, period) != source:
-        write_partition(CELLS.build(lake.conformed_month(period)), lake.cells_path, PERIOD, period)
-        lake.mark_finished(lake.cells_path, period, source)
-    return source
+        with lake.change() as change:
+            folder = change.replace(month_folder(lake.cells_path, period))
+            write_folder(CELLS.build(lake.conformed_month(period)).drop(PERIOD), folder)
+            files.write_receipt(lake.spark, folder, source)
+    return source["version"]
 
 
 def _raw_version(lake: Lake, period: str) -> str:
@@ -287,5 +341,5 @@ def _conformed_receipt(lake: Lake, period: str) -> dict:
 
 def _each_month(lake: Lake, step: Callable, periods: Sequence[str] | None = None) -> dict:
     if periods is None:
-        periods = stored_partitions(lake.spark, lake.raw_path, PERIOD)
+        periods = lake.months(lake.raw_path)
     return dict(zip(periods, concurrently(lake.spark, (partial(step, each) for each in periods))))

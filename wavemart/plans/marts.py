@@ -71,13 +71,13 @@ def build_marts(spark: SparkSession, data_dir: str, out: str | None = None) -> D
 
 def reconcile(lake: Lake) -> DataFrame:
     """Rows, people and symptomatic people of each stored mart by month; null if it has no count."""
-    symptomatic = SYMPTOMATIC.count
+    symptomatic, release = SYMPTOMATIC.count, lake.release()
     tables = []
     for mart in marts.MARTS:
         held = [each for each in mart.measures if isinstance(each, Total)]
         own = [each.name for each in held if each.aggregate == symptomatic.aggregate]
         tables.append(
-            lake.mart(mart).selectExpr(
+            release.read(lake.spark, mart.name).selectExpr(
                 f"{literal(mart.name)} AS tabela",
                 PERIOD,
                 PEOPLE.name,

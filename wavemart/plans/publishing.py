@@ -8,15 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from wavemart.functions.codes import long_code
 from wavemart.functions.sql import literal, over
 from wavemart.health.marts import CELLS, MARTS
-from wavemart.health.questionnaire import PERIOD, RECORD
+from wavemart.health.questionnaire import PERIOD
 from wavemart.operators.bounded import local_table
-from wavemart.operators.ranking import first_rows
-from wavemart.plans.lake import PREVIEW_ROWS, Lake
-from wavemart.plans.survey import Survey
+from wavemart.plans.lake import PREVIEW_ROWS, Lake, conformed_heads, raw_heads
+from wavemart.plans.survey import RELEASES, Survey
 from wavemart.session import concurrently
 from wavemart.sources import files
-from wavemart.sources.exports import csv_header, csv_lines, publish_files
-from wavemart.sources.scratch import materialise
+from wavemart.sources.exports import (
+    csv_headers,
+    csv_lines,
+    export_faults,
+    publish_files,
+    with_headers,
+)
+from wavemart.sources.releases import Releases
 
 logger = logging.getLogger(__name__)
 
@@ -31,30 +36,30 @@ def publish_exports(
 ) -> DataFrame:
     """Publish each mart and monthly preview as one CSV file; list the files as they read back.
 
-    The folder ``published`` is written as a whole, like a table, so it never keeps the preview of a
-    month that has gone. Names and layout are the same at any size and on every run.
+    The folder ``published`` is finished out of sight and swapped in whole with its manifest, so it
+    never shows half a run or keeps the preview of a month that has gone. Names and layout are the
+    same at any size and on every run.
     """
     survey, lake = Survey(spark, data_dir), Lake(spark, out)
-    raw, codebook = survey.raw, survey.codebook()
+    raw, layer, rules = survey.raw, survey.path("survey_raw"), survey.rules
 
     def marts() -> list[DataFrame]:
-        lake.store_marts(survey.people(*CELLS.keys))
-        lines = []
+        release, lines = lake.store_marts(survey.people(*CELLS.keys)), []
         for mart in MARTS:
-            table, name = lake.mart(mart), f"{mart.name}_preview.csv"
+            table, name = release.read(spark, mart.name), f"{mart.name}_preview.csv"
             place = f"row_number() {over([], mart.order)}"
             lines += [
-                csv_header(local_table(spark, [[name]], "name string"), table.columns),
+                csv_headers(spark, [name], table.columns),
                 csv_lines(table, literal(name), place, table.columns),
             ]
         return lines
 
     def raw_previews() -> list[DataFrame]:
-        return _preview_lines(first_rows(raw, PERIOD, RECORD, rows), "sor", raw.columns[1:])
+        return _preview_lines(raw_heads(raw, layer, rows), "sor", raw.columns[1:])
 
     def conformed_previews() -> list[DataFrame]:
-        heads = lake.conformed_heads(raw, codebook, rows)
-        return _preview_lines(heads, "sot", lake.profile.schema.names)
+        heads = conformed_heads(raw, layer, rules, rows)
+        return _preview_lines(heads, "sot", rules.profile.schema.names)
 
     parts = concurrently(spark, [marts, raw_previews, conformed_previews])
     folder = lake.path(PUBLISHED)
@@ -63,10 +68,25 @@ def publish_exports(
     return local_table(spark, listed, "file_name string, linhas bigint, colunas int, soma bigint")
 
 
+def published_faults(spark: SparkSession, root: str) -> list[str]:
+    """How a lake's release in force and its exports differ from their manifests, if at all."""
+
+    def folders_in(folder: str) -> list[str]:
+        names = files.names_in(spark, folder)
+        return [files.join(folder, name) for name in names if not name.startswith(("_", "."))]
+
+    exports = folders_in(files.join(root, "reports"))
+    for table in folders_in(files.join(root, "previews")):
+        exports += folders_in(table)
+    exports += [folder for folder in folders_in(root) if files.last_name(folder) == PUBLISHED]
+    release = Releases(spark, files.join(root, RELEASES)).in_force()
+    faults = [fault for folder in exports for fault in export_faults(spark, folder)]
+    return release.faults(spark) + faults if release else faults
+
+
 def _preview_lines(heads: DataFrame, layer: str, columns: list[str]) -> list[DataFrame]:
     name = f"concat('{layer}_preview_', {PERIOD}, '.csv')"
-    lines = materialise(csv_lines(heads, name, "posicao", columns), "previews")
-    return [csv_header(lines.where("place = 1"), columns), lines]
+    return [with_headers(csv_lines(heads, name, "posicao", columns), columns)]
 
 
 def _read_back(spark: SparkSession, folder: str, name: str) -> tuple:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavemart.functions.codes import holds, is_blank, long_code, says_yes
+from wavemart.functions.codes import all_of, holds, is_blank, long_code, says_yes
 from wavemart.functions.rates import percentage
 from wavemart.functions.sql import literal, over, stack
 from wavemart.health import indicators as on
@@ -13,10 +13,8 @@ from wavemart.health.questionnaire import (
     DOCUMENTED_PROFILE,
     LISTED_STATE,
     PERIOD,
-    PROFILE,
     QUESTIONS,
     RECORD,
-    VARIABLES,
 )
 from wavemart.operators.audit import layer_counts, malformed_values, profile_columns, value_counts
 from wavemart.operators.codebook import Label
@@ -43,7 +41,9 @@ DOCUMENTED_QUESTIONS = {
 
 def rejection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's rows before and after the age rule, and why the others were rejected."""
-    ages = type_variables(Survey(spark, data_dir).raw, PROFILE, [f"{is_blank('a002')} AS blank"])
+    survey = Survey(spark, data_dir)
+    blank = all_of(*map(is_blank, survey.profile.sources["idade"]))
+    ages = type_variables(survey.raw, survey.profile, [f"{blank} AS blank"])
     return summarise(
         ages,
         [PERIOD],
@@ -52,23 +52,25 @@ def rejection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             Total("age_blank", "count_if(blank)"),
             Total("age_malformed", "count_if(idade IS NULL AND NOT blank)"),
             Total("age_negative", "count_if(idade < 0)"),
-            Total("rejected", f"count_if(NOT {holds(PROFILE.valid)})"),
-            Total("rows_after", f"count_if({PROFILE.valid})"),
+            Total("rejected", f"count_if(NOT {holds(survey.profile.valid)})"),
+            Total("rows_after", f"count_if({survey.profile.valid})"),
         ],
     )
 
 
 def layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per month of the raw and the conformed layer, and a total row for each."""
-    typed = type_variables(Survey(spark, data_dir).raw, PROFILE)
-    return layer_counts(typed, PERIOD, {"raw": "TRUE", "conformed": PROFILE.valid})
+    survey = Survey(spark, data_dir)
+    typed = type_variables(survey.raw, survey.profile)
+    return layer_counts(typed, PERIOD, {"raw": "TRUE", "conformed": survey.profile.valid})
 
 
 def strict_code_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of the 20 variables that would stop a strict load; logs whether there is any."""
-    raw = Survey(spark, data_dir).raw_as_stored()
-    require_columns(raw, [RECORD, PERIOD, *VARIABLES])
-    findings = materialise(malformed_values(raw, list(VARIABLES), PERIOD, RECORD), "malformed")
+    survey = Survey(spark, data_dir)
+    raw, variables = survey.raw_as_stored(), survey.profile.raw_columns
+    require_columns(raw, [RECORD, PERIOD, *variables])
+    findings = materialise(malformed_values(raw, variables, PERIOD, RECORD), "malformed")
     if findings.isEmpty():
         logger.info("A strict load would pass")
     else:
@@ -82,13 +84,18 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each code of each labelled question occurs per month, listed or not."""
+    """How often each code of each labelled question occurs per month, listed or not.
+
+    A code that the profile takes from several questions goes by all their names, joined by "+".
+    """
     survey = Survey(spark, data_dir)
+    profile = survey.profile
     labelled = {
         each.variable: each.column
-        for each in PROFILE.descriptions
-        if isinstance(each, Label) and each.variable in VARIABLES
+        for each in profile.descriptions
+        if isinstance(each, Label) and each.variable in profile.variables
     }
+    asked = {variable: "+".join(profile.sources[column]) for variable, column in labelled.items()}
     counts = value_counts(survey.people(), PERIOD, labelled).selectExpr(
         PERIOD, "name AS variable", "value AS code", "occurrences AS qtd"
     )
@@ -98,6 +105,7 @@ def answer_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr(
             PERIOD, "variable", "code", "label", "qtd", f"{percentage('qtd', 'base')} AS pct"
         )
+        .replace(asked, subset=["variable"])
     )
 
 
@@ -137,6 +145,7 @@ def mapping_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
         compared = [in_use.rate, documented.rate, differs.count]
         measures += compared
         rows.append([literal(in_use.name), *(measure.name for measure in compared)])
-    monthly = Survey(spark, data_dir).summary([PERIOD], measures, keep)
+    # The two readings are fixed, whichever of them a lake has been built by.
+    monthly = Survey(spark, data_dir, stored_rules=False).summary([PERIOD], measures, keep)
     columns = ["indicador", "pct_in_use", "pct_documented", "disagreements"]
     return monthly.selectExpr(PERIOD, stack(columns, rows))

@@ -1,6 +1,7 @@
 """Loading files into a raw table that presumes no questions and gains each one as it comes."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,16 +9,21 @@ from wavemart.functions.sql import identifier, literal
 from wavemart.health.questionnaire import PERIOD
 from wavemart.operators.bounded import local_table
 from wavemart.plans import loading
-from wavemart.plans.lake import RAW_TABLE, Lake, derived_raw_path
-from wavemart.plans.survey import Survey
+from wavemart.plans.lake import Lake, derived_raw_path
+from wavemart.plans.published import RAW_TABLE
+from wavemart.plans.survey import ADDED_QUESTIONS, Survey
+from wavemart.session import concurrently
 from wavemart.sources import catalog, files
-from wavemart.sources.layers import write_table
+from wavemart.sources.headers import stored_names
 from wavemart.sources.waves import Wave, delivered
 
 _REPORT = (
     f"file_id bigint, {PERIOD} string, loaded boolean, file_rows bigint, file_columns int, "
     "new_columns string, table_rows bigint, table_columns int, table_values bigint"
 )
+_MAPPING = (
+    f"{PERIOD} string, file_id bigint, posicao int, name string, stored_as string, filled bigint"
+)
 
 
 def ingest_new_questions(
@@ -41,8 +47,10 @@ def load_in_turn(lake: Lake, waves: Sequence[Wave], database: str | None = None)
     log = files.read_receipt(spark, log_path)
     if log is None or log["started"] != sources[: len(log["started"])]:
         log = {"started": [], "reports": [], "names": [], "values": {}}
-        files.write_receipt(spark, lake.path("questions"), {"names": []})
-        write_table(local_table(spark, [], lake.raw_schema().toDDL()), lake.raw_path, PERIOD)
+        with lake.change() as change:
+            change.withdraw(lake.path(ADDED_QUESTIONS))
+            change.withdraw(lake.raw_path)
+            files.write_receipt(spark, change.replace(log_path), log)
 
     table = catalog.table_name(lake.register_raw(database).database, RAW_TABLE)
     for place in range(len(log["reports"]), len(waves)):
@@ -50,20 +58,41 @@ def load_in_turn(lake: Lake, waves: Sequence[Wave], database: str | None = None)
         log["started"] = sources[: place + 1]
         files.write_receipt(spark, log_path, log)
         if wave in arrived:
-            new = sorted(set(wave.column_names(spark)).difference(log["names"]))
             receipt = loading.load_wave(lake, wave)
-            lake.register_raw(database)
-            held = [True, receipt["rows"], receipt["columns"], ",".join(new)]
+            lake.register_raw(database, loaded=[wave.period])
+            names = sorted(set(receipt["header"]))
+            new = [name for name in names if name not in log["names"]]
+            held = [True, receipt["rows"], len(names), ",".join(new)]
             log["names"] += new
-            log["values"][wave.period] = _count_values(lake, table, wave.period)
+            # No other month has changed, so none is read again.
+            month = spark.table(table).where(f"{PERIOD} <=> {literal(wave.period or None)}")
+            log["values"][wave.period] = sum(_count_values(month, stored_names(names, [PERIOD])))
         shape = [spark.table(table).count(), len(log["names"]), sum(log["values"].values())]
         log["reports"].append([wave.file_id, wave.period, *held, *shape])
     files.write_receipt(spark, log_path, log)
     return local_table(spark, log["reports"], _REPORT)
 
 
-def _count_values(lake: Lake, table: str, period: str) -> int:
-    """The answers in one month of the table. No other month has changed, so none is read again."""
-    counts = [f"count({identifier(name)})" for name in lake.questions()]
-    month = lake.spark.table(table).where(f"{PERIOD} <=> {literal(period or None)}")
-    return sum(month.selectExpr("count(NULL)", *counts).first())
+def column_mapping(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Load each month's file, and trace every field of its header to the raw column that holds it.
+
+    A name that is empty, repeated or taken by the loader has a suffix in ``stored_as``; any other
+    is stored as it is. ``filled`` counts that column's values in the stored month.
+    """
+    lake, arrived = Lake(spark, out), delivered(spark, Survey(spark, data_dir).waves())
+    if arrived:
+        loading.load_raw(lake, arrived)
+    periods = sorted({wave.period for wave in arrived})
+    months = concurrently(spark, (partial(_trace_header, lake, period) for period in periods))
+    return local_table(spark, (field for month in months for field in month), _MAPPING)
+
+
+def _trace_header(lake: Lake, period: str) -> list[tuple]:
+    receipt = lake.receipt(lake.raw_path, period)
+    header, columns = receipt["header"], stored_names(receipt["header"], [PERIOD])
+    fields = zip(header, columns, _count_values(lake.raw_month(period), columns))
+    return [(period, receipt["file_id"], place, *each) for place, each in enumerate(fields, 1)]
+
+
+def _count_values(rows: DataFrame, columns: Sequence[str]) -> Sequence[int]:
+    return rows.selectExpr(*(f"count({identifier(column)})" for column in columns)).first()

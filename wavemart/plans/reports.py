@@ -1,8 +1,9 @@
 """The standing reports: trends, comparisons and rankings over the six marts.
 
-A report's ``source`` is either a data folder or a :class:`~wavemart.plans.lake.Published`
-database. From a database it rolls up the mart it names; from a folder it aggregates just the raw
-columns it needs. Both give the same rows.
+A report's ``source`` is either a data folder or a :class:`~wavemart.plans.published.Published`
+database. From a database, or a lake whose marts are up to date, it rolls up the mart it names. From
+any other folder it aggregates just the raw columns it needs, by the profile stored there. All give
+the same rows.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -20,7 +21,7 @@ from wavemart.operators.audit import table_counts
 from wavemart.operators.compare import for_periods, period_change, pivot_indicators, pivot_periods
 from wavemart.operators.measures import PEOPLE, Indicator, Mart, Measure, Rate, roll_up
 from wavemart.operators.ranking import rank_by, top_k
-from wavemart.plans.lake import Published
+from wavemart.plans.published import Published
 from wavemart.plans.survey import Survey
 
 Source = str | Published
@@ -33,8 +34,9 @@ _PCT_SYMPTOMATIC = on.SYMPTOMATIC.rate.name
 
 def mart_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The number of rows in each of the six marts."""
-    if isinstance(source, Published):
-        return table_counts({mart.name: source.mart(spark, mart) for mart in marts.MARTS})
+    stored = _stored_marts(spark, source, marts.MARTS)
+    if stored:
+        return table_counts({mart.name: table for mart, table in zip(marts.MARTS, stored)})
     cells = Survey(spark, source).summary(marts.CELLS.keys, [PEOPLE])
     sizes = cells.selectExpr(
         *(f"count(DISTINCT struct({', '.join(mart.keys)})) AS {mart.name}" for mart in marts.MARTS)
@@ -297,12 +299,20 @@ def summary(
     periods: Iterable[str] | None = None,
 ) -> DataFrame:
     """Measures that ``mart`` holds, by some of its keys, for all months or the given ones."""
-    if isinstance(source, Published):
-        cells = for_periods(source.mart(spark, mart), PERIOD, periods)
-        return roll_up(cells, mart.measures, keys, measures)
+    stored = _stored_marts(spark, source, [mart])
+    if stored:
+        return roll_up(for_periods(stored[0], PERIOD, periods), mart.measures, keys, measures)
     return Survey(spark, source).summary(keys, measures, periods=periods)
 
 
+def _stored_marts(
+    spark: SparkSession, source: Source, wanted: Sequence[Mart]
+) -> list[DataFrame] | None:
+    if isinstance(source, Published):
+        return [source.mart(spark, mart) for mart in wanted]
+    return Survey(spark, source).released(wanted)
+
+
 def _rates(*indicators: Indicator) -> list[Rate]:
     return [indicator.rate for indicator in indicators]
 

@@ -1,6 +1,7 @@
 WITH held AS (
     SELECT file_id, h.ano_mes, len(list_distinct(h.names)) AS width, count(line) AS records,
-           coalesce(sum(list_count(fields[1:len(h.names)])), 0) AS answers
+           coalesce(sum(list_count(
+               [fields[list_position(h.names, name)] FOR name IN list_distinct(h.names)])), 0) AS answers
     FROM wave_headers h LEFT JOIN wave_records USING (file_id) GROUP BY ALL
 ), first_seen AS (
     SELECT name, min(file_id) AS file_id

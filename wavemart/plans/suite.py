@@ -10,11 +10,12 @@ from wavemart.functions.sql import literal
 from wavemart.health.marts import CELLS
 from wavemart.operators.union import union_by_name
 from wavemart.plans import reports
-from wavemart.plans.lake import Lake, Published, require_marts
+from wavemart.plans.lake import Lake, require_marts
+from wavemart.plans.published import Published
 from wavemart.plans.survey import Survey
 from wavemart.session import concurrently
 from wavemart.sources import catalog
-from wavemart.sources.exports import export_in_order, read_export
+from wavemart.sources.exports import read_export, write_export
 
 # In reading order: sanity, trend, demographics, regions, care, economy, behaviour, dashboard.
 REPORT_PACK = (
@@ -58,6 +59,7 @@ def save_reports(
     ``own_sql`` adds reports by name, as SELECT statements over the database's tables. Returns
     each report's place in the pack, its name, its columns and the rows found in its saved file.
     Each report is one file; for own SQL with a large result, ask for parts with ``one_file=False``.
+    The reports replace the earlier ones together, so if one fails, none does.
     """
     spark = lake.spark
     for name in own_sql or ():
@@ -69,15 +71,20 @@ def save_reports(
         catalog.use_database(spark, published.database)
         pack |= {name: partial(spark.sql, statement) for name, statement in own_sql.items()}
 
-    def save(place: int, name: str, report: Callable[[], DataFrame]) -> DataFrame:
-        result, path = report(), lake.path("reports", name)
-        export_in_order(result, path, one_file)
-        return read_export(spark, path, result.schema).selectExpr(
+    def save(name: str, report: Callable[[], DataFrame]) -> DataFrame:
+        result = report()
+        write_export(result, change.replace(lake.path("reports", name)), one_file)
+        return result
+
+    with lake.change() as change:
+        results = concurrently(spark, (partial(save, *each) for each in pack.items()))
+    index = (
+        read_export(spark, lake.path("reports", name), result.schema).selectExpr(
             f"{place} AS posicao",
             f"{literal(name)} AS relatorio",
             f"{literal(', '.join(result.columns))} AS colunas",
             "count(*) AS linhas",
         )
-
-    jobs = (partial(save, place, *each) for place, each in enumerate(pack.items(), start=1))
-    return union_by_name(concurrently(spark, jobs)).orderBy("posicao")
+        for place, (name, result) in enumerate(zip(pack, results), start=1)
+    )
+    return union_by_name(index).orderBy("posicao")

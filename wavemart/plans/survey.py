@@ -1,4 +1,4 @@
-"""A data folder, opened for analysis."""
+"""A data folder or a registered database, opened for analysis."""
 
 from collections.abc import Iterable, Sequence
 from functools import cached_property
@@ -6,31 +6,69 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wavemart.functions.sql import literal, stack
-from wavemart.health.labels import DEFAULT_CODEBOOK, QUESTION_LABELS
-from wavemart.health.questionnaire import MAX_MONTHS, PERIOD, PROFILE, REGION, STATE_NAME
-from wavemart.health.tables import RAW_SCHEMA, SCHEMAS
-from wavemart.operators.bounded import collect_small, local_table
+from wavemart.functions.sql import is_in, literal, stack
+from wavemart.health.labels import DEFAULT_CODEBOOK
+from wavemart.health.questionnaire import MAX_MONTHS, PERIOD, PROFILE, QUESTIONS, REGION, STATE_NAME
+from wavemart.health.tables import RAW_SCHEMA, SCHEMAS, raw_schema
+from wavemart.operators.bounded import collect_small
 from wavemart.operators.codebook import Codebook, Label, load_codebook
 from wavemart.operators.compare import for_periods
-from wavemart.operators.conform import Bands, describe, keep_valid, type_variables
-from wavemart.operators.measures import Measure, summarise
+from wavemart.operators.conform import (
+    Bands,
+    Profile,
+    conform,
+    describe,
+    keep_valid,
+    type_variables,
+    with_unanswered,
+)
+from wavemart.operators.measures import Mart, Measure, summarise
+from wavemart.operators.ranking import Spans
 from wavemart.operators.union import union_by_name
+from wavemart.plans.published import CONFORMED_TABLE, RAW_TABLE, Published
+from wavemart.plans.rules import Rules, StoredRules, content_version, mart_source
 from wavemart.sources import files
-from wavemart.sources.layers import partition_folder, read_layer, read_table, stored_partitions
+from wavemart.sources.layers import (
+    as_layer,
+    month_receipt,
+    partition_folder,
+    read_layer,
+    read_table,
+    stored_partitions,
+)
+from wavemart.sources.releases import Releases
+from wavemart.sources.staging import require_settled
 from wavemart.sources.waves import LandedWave
 
 MAX_LISTED_FILES = 50_000
+ADDED_QUESTIONS, RELEASES = "questions", "releases"
 
 _STATE_LABELS = (STATE_NAME.variable, REGION.variable)
+_IS_STATE_LABEL = is_in("variable", _STATE_LABELS)
 
 
 class Survey:
-    """The tables of one data folder. Each is opened only when a job asks for it."""
+    """The tables of a data folder, or of the lake behind a database. Each is opened when needed.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    Answers are read by the profile and labels stored in the folder. If it has none, or with
+    ``stored_rules=False``, they are read by the built-in profile and the folder's label tables.
+    """
+
+    def __init__(self, spark: SparkSession, source: str | Published, stored_rules: bool = True):
         self.spark = spark
-        self.data_dir = str(data_dir)
+        self._published = source if isinstance(source, Published) else None
+        self.data_dir = source.folder(spark) if self._published else str(source)
+        require_settled(spark, self.data_dir)
+        rules = StoredRules(spark, self.data_dir)
+        self._stored = rules if stored_rules and rules.version() else None
+
+    @cached_property
+    def profile(self) -> Profile:
+        return self._stored.profile() if self._stored else PROFILE
+
+    @cached_property
+    def rules(self) -> Rules:
+        return Rules(self.profile, self.codebook())
 
     def path(self, table: str) -> str:
         return files.join(self.data_dir, f"{table}.parquet")
@@ -39,17 +77,43 @@ class Survey:
         """A table with its declared schema."""
         return read_table(self.spark, self.path(name), SCHEMAS[name])
 
+    def updates(self) -> DataFrame:
+        """The corrections. A question of the profile that they do not restate is unanswered."""
+        return with_unanswered(self.table("survey_updates"), self.profile)
+
     @cached_property
     def raw(self) -> DataFrame:
         """The raw layer. A question that its files lack reads as unanswered."""
-        return read_layer(self.spark, self.path("survey_raw"), RAW_SCHEMA, PERIOD)
+        schema = raw_schema([*QUESTIONS, *added_questions(self.spark, self.data_dir)])
+        return self._layer("survey_raw", RAW_TABLE, schema)
 
     def raw_as_stored(self) -> DataFrame:
         """The raw layer with the columns its files really have, for jobs that check or copy it."""
         path = self.path("survey_raw")
         found = self.spark.read.parquet(path).schema
-        fields = [RAW_SCHEMA[PERIOD] if field.name == PERIOD else field for field in found]
-        return read_layer(self.spark, path, StructType(fields), PERIOD)
+        schema = StructType([RAW_SCHEMA[PERIOD] if each.name == PERIOD else each for each in found])
+        # Spark has looked at one file, which may be from before a question came.
+        for name in added_questions(self.spark, self.data_dir):
+            if name not in schema.names:
+                schema.add(name, "string")
+        return read_layer(self.spark, path, schema, PERIOD)
+
+    def conformed(self) -> DataFrame:
+        """The conformed layer of a lake, or else the raw rows conformed as they are read."""
+        if self._stored and files.exists(self.spark, self.path("survey_conformed")):
+            return self._layer("survey_conformed", CONFORMED_TABLE, self.profile.schema)
+        return conform(self.raw, self.profile, self.codebook())
+
+    def released(self, marts: Sequence[Mart]) -> list[DataFrame] | None:
+        """The marts of a lake's release in force, if they are what its raw rows would give now."""
+        if not self._stored or not self._partitions:
+            return None
+        release = Releases(self.spark, files.join(self.data_dir, RELEASES)).in_force()
+        content = content_version(self.raw_versions(), self._stored.version())
+        held = {name: table.source for name, table in release.tables.items()} if release else {}
+        if any(held.get(mart.name) != mart_source(mart, content) for mart in marts):
+            return None
+        return [release.read(self.spark, mart.name) for mart in marts]
 
     def raw_version(self, period: str) -> str | None:
         """Changes whenever the month's raw rows may have; ``None`` if there is no raw table.
@@ -65,11 +129,12 @@ class Survey:
 
     def raw_versions(self) -> dict[str, str]:
         """The version of every month of the raw layer."""
-        periods = self._partitions or [
-            row[PERIOD]
-            for row in collect_small(self.raw.select(PERIOD).distinct(), MAX_MONTHS, "months")
-        ]
-        return {period: self.raw_version(period) for period in sorted(periods)}
+        return {period: self.raw_version(period) for period in self._partitions or self._periods}
+
+    @cached_property
+    def _periods(self) -> list[str]:
+        found = collect_small(self.raw.select(PERIOD).distinct(), MAX_MONTHS, "months")
+        return sorted(row[PERIOD] for row in found)
 
     @cached_property
     def _partitions(self) -> list[str]:
@@ -86,10 +151,10 @@ class Survey:
         waves = [LandedWave(row[PERIOD], row.file_id, row.header, lines) for row in listed]
         return sorted(waves, key=lambda wave: wave.file_id)
 
-    def codebook(
-        self, descriptions: Iterable[Label | Bands] = PROFILE.descriptions
-    ) -> Codebook | None:
-        """The codebook for some descriptions, reading only the tables they need, if any."""
+    def codebook(self, descriptions: Iterable[Label | Bands] | None = None) -> Codebook | None:
+        """The whole codebook, or only the tables that some descriptions need, if any."""
+        if descriptions is None:
+            return load_codebook(self._state_labels().unionByName(self.question_labels()))
         variables = {each.variable for each in descriptions if isinstance(each, Label)}
         parts = []
         if variables.intersection(_STATE_LABELS):
@@ -99,9 +164,9 @@ class Survey:
         return load_codebook(union_by_name(parts)) if parts else None
 
     def question_labels(self) -> DataFrame:
-        """The codebook table, or the survey's own labels if the folder has none."""
-        if not files.exists(self.spark, self.path("codebook")):
-            return self._default_labels(QUESTION_LABELS)
+        """The stored labels, or the codebook table, or the survey's own if the folder has none."""
+        if self._stored or not files.exists(self.spark, self.path("codebook")):
+            return self._known_labels.where(f"NOT ({_IS_STATE_LABEL})")
         return self.table("codebook")
 
     def people(
@@ -112,7 +177,7 @@ class Survey:
         ``keep`` holds expressions over the raw columns. Columns that a job does not go on to use
         are neither read nor parsed.
         """
-        wanted = PROFILE.describing(descriptions)
+        wanted = self.profile.describing(descriptions)
         return describe(self._valid(keep, periods), wanted, self.codebook(wanted))
 
     def summary(
@@ -124,7 +189,7 @@ class Survey:
         where: str | None = None,
     ) -> DataFrame:
         """The measures over the valid rows, by codes, descriptions or ``keep`` columns."""
-        wanted = PROFILE.describing(keys)
+        wanted = self.profile.describing(keys)
         codebook = self.codebook(wanted)
         # A description of another key splits no group, so it waits until the rows are aggregated.
         late = [each for each in wanted if each.column in keys]
@@ -141,18 +206,34 @@ class Survey:
 
     def _valid(self, keep: Sequence[str], periods: Iterable[str] | None) -> DataFrame:
         raw = for_periods(self.raw, PERIOD, periods)
-        return keep_valid(type_variables(raw, PROFILE, keep), PROFILE)
+        return keep_valid(type_variables(raw, self.profile, keep), self.profile)
+
+    def _layer(self, folder: str, table: str, schema: StructType) -> DataFrame:
+        if self._published is None:
+            return read_layer(self.spark, self.path(folder), schema, PERIOD)
+        return as_layer(self._published.table(self.spark, table), self.path(folder), schema, PERIOD)
 
     def _state_labels(self) -> DataFrame:
-        if not files.exists(self.spark, self.path("states")):
-            return self._default_labels(_STATE_LABELS)
+        if self._stored or not files.exists(self.spark, self.path("states")):
+            return self._known_labels.where(_IS_STATE_LABEL)
         rows = ([literal(variable), "uf", variable] for variable in _STATE_LABELS)
         return self.table("states").selectExpr(stack(["variable", "code", "label"], rows))
 
-    def _default_labels(self, variables: Iterable[str]) -> DataFrame:
-        rows = (
-            (variable, code, label)
-            for variable in variables
-            for code, label in DEFAULT_CODEBOOK.entries[variable].items()
-        )
-        return local_table(self.spark, rows, "variable string, code int, label string")
+    @cached_property
+    def _known_labels(self) -> DataFrame:
+        return self._stored.labels() if self._stored else DEFAULT_CODEBOOK.as_table(self.spark)
+
+
+def added_questions(spark: SparkSession, data_dir: str) -> list[str]:
+    """The raw columns that loaded files have brought, in the order in which they came."""
+    return (files.read_receipt(spark, files.join(data_dir, ADDED_QUESTIONS)) or {}).get("names", [])
+
+
+def record_spans(spark: SparkSession, layer: str, periods: Sequence[str] | None) -> Spans | None:
+    """The first and last record number of all raw months or some, if the loader has noted them."""
+    if periods is None:
+        periods = stored_partitions(spark, layer, PERIOD)
+    noted = {period: month_receipt(spark, layer, PERIOD, period) or {} for period in periods}
+    if not noted or any("first" not in receipt for receipt in noted.values()):
+        return None
+    return {period: (each["first"], each["last"]) for period, each in noted.items() if each["rows"]}

@@ -1,5 +1,7 @@
 """The history of corrected records, and the monthly figures as they stood on any day."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from wavemart.functions.codes import holds
 from wavemart.functions.rates import percentage
 from wavemart.functions.sql import literal, over, stack
 from wavemart.health.indicators import SYMPTOMATIC
-from wavemart.health.questionnaire import MAX_MONTHS, PERIOD, PROFILE, RECORD, VARIABLES
+from wavemart.health.questionnaire import MAX_MONTHS, PERIOD, RECORD, VARIABLES
 from wavemart.health.tables import IS_DELETE, UPDATE_ORDER
 from wavemart.operators.bounded import collect_small
 from wavemart.operators.conform import type_variables
@@ -27,14 +29,14 @@ def indicator_vintages(spark: SparkSession, data_dir: str, out: str | None = Non
     replaced, so the figures are running sums over days and no record is repeated for each day.
     """
     survey, path = Survey(spark, data_dir), Lake(spark, out).path("record_versions")
-    updates = survey.table("survey_updates").selectExpr("*", f"{_VINTAGE} AS vintage")
-    history = record_versions(survey.raw, updates)
+    updates = survey.updates().selectExpr("*", f"{_VINTAGE} AS vintage")
+    history = record_versions(survey.raw, updates, survey.profile.raw_columns)
     write_table(history, path, PERIOD)
 
     stored = read_layer(spark, path, history.schema, PERIOD)
-    typed = type_variables(stored, PROFILE, ["deleted", "valid_from", "valid_until"])
+    typed = type_variables(stored, survey.profile, ["deleted", "valid_from", "valid_until"])
     ends = stack(["vintage", "sign"], [("valid_from", "1"), ("valid_until", "-1")])
-    steps = typed.where(f"{PROFILE.valid} AND NOT deleted").selectExpr(
+    steps = typed.where(f"{survey.profile.valid} AND NOT deleted").selectExpr(
         PERIOD, f"{holds(SYMPTOMATIC.condition)} AS ill", ends
     )
     named = collect_small(updates.select(PERIOD).distinct(), MAX_MONTHS, "months")
@@ -56,14 +58,16 @@ def indicator_vintages(spark: SparkSession, data_dir: str, out: str | None = Non
     return figures.where("vintage IS NOT NULL").selectExpr("*", rate)
 
 
-def record_versions(raw: DataFrame, updates: DataFrame) -> DataFrame:
+def record_versions(
+    raw: DataFrame, updates: DataFrame, questions: Iterable[str] = VARIABLES
+) -> DataFrame:
     """Each version that was in force at the end of some day, from ``valid_from`` to the next.
 
     The raw version has no start and the current one no ``valid_until``. An update that arrives
     after a later revision is never in force. A record keeps one candidate a day before its history
     is sorted, however many updates it has.
     """
-    fields = [PERIOD, *VARIABLES]
+    fields = [PERIOD, *questions]
     originals = raw.selectExpr(RECORD, *fields, "FALSE AS deleted")
     changes = updates.selectExpr(
         RECORD, *fields, f"{IS_DELETE} AS deleted", "vintage", *UPDATE_ORDER

@@ -1,10 +1,25 @@
-"""External tables over stored layers and marts, so that they can be queried in SQL."""
+"""External tables over stored layers and releases, so that they can be queried in SQL.
+
+A table is declared once. After that it gains columns and partitions by ``ALTER TABLE``, so its
+name keeps answering, and its grants, comments and properties stay.
+"""
+
+import logging
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from wavemart.functions.sql import identifier, literal
+from wavemart.session import concurrently
 from wavemart.sources import files
+from wavemart.sources.layers import EMPTY_PARTITION, partition_values, stored_partitions
+from wavemart.sources.releases import Release, Releases
+
+logger = logging.getLogger(__name__)
+
+RELEASE_VIEW, RELEASE_NUMBER, HISTORY_PREFIX = "release_in_force", "release_no", "releases_of_"
 
 
 def table_name(database: str, table: str) -> str:
@@ -28,32 +43,109 @@ def register_table(
     path: str,
     schema: StructType,
     partition_by: str | None = None,
+    loaded: Iterable[str] | None = None,
 ) -> None:
-    """Declare an external table unless it exists, and make all its stored rows visible.
+    """Declare an external table unless it exists, and make all its columns and rows visible.
 
-    A table of that name over another folder is an error: it would answer from other data. One
-    with other columns is declared anew, which leaves its files alone.
+    If only the ``loaded`` partitions can be new, the folder is not even listed. A table of that
+    name over another folder is an error: it would answer from other data. Spark cannot drop or
+    retype a column of such a table, so only then is it declared anew, which leaves its files alone.
     """
     name = table_name(database, table)
-    location = files.qualified(spark, path)
-    if spark.catalog.tableExists(name):
-        registered = table_location(spark, name)
-        if registered != location:
-            raise ValueError(f"{name} is registered over {registered}, not over {location}")
-        spark.catalog.refreshTable(name)
-        if dict(spark.table(name).dtypes) != {f.name: f.dataType.simpleString() for f in schema}:
-            spark.sql(f"DROP TABLE {name}")
-    columns = ", ".join(
-        f"{identifier(field.name)} {field.dataType.simpleString()}" for field in schema
-    )
-    partitioning = f"PARTITIONED BY ({identifier(partition_by)})" if partition_by else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-        f"{partitioning} LOCATION {literal(location)}"
-    )
-    if partition_by:
-        # A partitioned table reads as empty until the catalog has been told of its folders.
-        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    if not _is_registered(spark, name, path):
+        _declare(spark, name, path, schema, partition_by)
+        loaded = None
+    elif _declared_types(spark, name).items() <= _types(schema).items():
+        add_columns(spark, name, schema)
+    else:
+        logger.warning("%s has lost or retyped columns and is declared anew", name)
+        spark.sql(f"DROP TABLE {name}")
+        _declare(spark, name, path, schema, partition_by)
+        loaded = None
+    if partition_by and loaded is None:
+        recover_partitions(spark, name, path, partition_by)
+    elif partition_by:
+        add_partitions(spark, name, partition_by, loaded)
+    spark.catalog.refreshTable(name)
+
+
+def add_columns(spark: SparkSession, name: str, schema: StructType) -> list[str]:
+    """Give a table the columns of the schema that it lacks, and list them. Old rows hold null."""
+    declared = _declared_types(spark, name)
+    new = StructType([field for field in schema if field.name not in declared])
+    if new.names:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_columns(new)})")
+        logger.info("%s gained the columns %s", name, ", ".join(new.names))
+    return new.names
+
+
+def add_partitions(spark: SparkSession, name: str, column: str, values: Iterable[str]) -> None:
+    """Tell the catalog of some partition folders, without which a table does not read them."""
+    listed = " ".join(_partition(column, value) for value in values)
+    if listed:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {listed}")
+
+
+def recover_partitions(spark: SparkSession, name: str, path: str, column: str) -> None:
+    """Add the stored partitions that the catalog lacks, and forget those whose folder has gone.
+
+    This takes one listing of the table's own folder, and none of any partition.
+    """
+    shown = spark.sql(f"SHOW PARTITIONS {name}").collect()
+    known = set(partition_values((row.partition for row in shown), column))
+    stored = set(stored_partitions(spark, path, column))
+    add_partitions(spark, name, column, sorted(stored - known))
+    gone = ", ".join(_partition(column, value) for value in sorted(known - stored))
+    if gone:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {gone}")
+
+
+def switch_release(spark: SparkSession, database: str, release: Release) -> None:
+    """Show all tables of a release under their names, switching them in one catalog operation.
+
+    Each name is a view of the external table ``releases_of_<name>``, which has a partition for each
+    release. All views take their partition's number from the one-row view ``release_in_force``, and
+    that is altered last.
+    """
+    pointer = table_name(database, RELEASE_VIEW)
+    folder = literal(files.qualified(spark, release.root))
+    in_force = f"SELECT {release.number} AS {RELEASE_NUMBER}, {folder} AS folder"
+
+    def for_each_table(step: Callable) -> None:
+        concurrently(spark, (partial(step, spark, database, release, t) for t in release.tables))
+
+    for_each_table(_add_to_history)
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {pointer} AS {in_force}")
+    for_each_table(_declare_view)
+    spark.sql(f"ALTER VIEW {pointer} AS {in_force}")
+
+
+def pin_release(spark: SparkSession, database: str, release: Release) -> None:
+    """Show the tables of a release as plain external tables, for engines that read no Spark view.
+
+    They move from an earlier release one after another, and move back if one of them fails.
+    """
+    owner, moved = files.qualified(spark, files.parent(release.root)), {}
+    try:
+        for table, released in release.tables.items():
+            name, path = table_name(database, table), release.table_path(table)
+            if spark.catalog.tableExists(name):
+                earlier = table_location(spark, name)
+                if not earlier.startswith(f"{owner}/"):
+                    raise ValueError(f"{name} is registered over {earlier}, not under {owner}")
+                moved[name] = earlier
+                _set_location(spark, name, path)
+            register_table(spark, database, table, path, StructType.fromDDL(released.schema))
+    except BaseException:
+        for name, earlier in moved.items():
+            _set_location(spark, name, earlier)
+        raise
+
+
+def release_in_force(spark: SparkSession, database: str) -> Release:
+    """The release that :func:`switch_release` last showed in a database, with its files."""
+    number, folder = spark.table(table_name(database, RELEASE_VIEW)).first()
+    return Releases(spark, folder).get(number)
 
 
 def table_location(spark: SparkSession, name: str) -> str:
@@ -63,6 +155,77 @@ def table_location(spark: SparkSession, name: str) -> str:
 
 
 def list_tables(spark: SparkSession, database: str, prefix: str = "") -> list[str]:
-    """The database's tables whose names start with the prefix, sorted."""
+    """The database's tables and views whose names start with the prefix, sorted."""
     listed = spark.sql(f"SHOW TABLES IN {identifier(database)} LIKE {literal(prefix + '*')}")
     return sorted(row.tableName for row in listed.collect() if not row.isTemporary)
+
+
+def _add_to_history(spark: SparkSession, database: str, release: Release, table: str) -> None:
+    name = table_name(database, HISTORY_PREFIX + table)
+    home = files.join(release.root, "catalog", table)
+    schema = StructType.fromDDL(release.table(table).schema).add(RELEASE_NUMBER, "integer")
+    partition = f"PARTITION ({RELEASE_NUMBER} = {release.number})"
+    location = f"LOCATION {literal(files.qualified(spark, release.table_path(table)))}"
+    is_known = _is_registered(spark, name, home)
+    if is_known:
+        add_columns(spark, name, schema)
+    else:
+        files.make_folder(spark, home)
+        _declare(spark, name, home, schema, RELEASE_NUMBER)
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} {location}")
+    if is_known:
+        # A folder that was started afresh counts its releases from 1 again.
+        spark.sql(f"ALTER TABLE {name} {partition} SET {location}")
+
+
+def _declare_view(spark: SparkSession, database: str, release: Release, table: str) -> None:
+    name = table_name(database, table)
+    columns = StructType.fromDDL(release.table(table).schema).names
+    select = (
+        f"SELECT {', '.join(map(identifier, columns))} "
+        f"FROM {table_name(database, HISTORY_PREFIX + table)} WHERE {RELEASE_NUMBER} = "
+        f"(SELECT {RELEASE_NUMBER} FROM {table_name(database, RELEASE_VIEW)})"
+    )
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE VIEW {name} AS {select}")
+    elif spark.table(name).columns != columns:
+        spark.sql(f"ALTER VIEW {name} AS {select}")
+
+
+def _is_registered(spark: SparkSession, name: str, path: str) -> bool:
+    if not spark.catalog.tableExists(name):
+        return False
+    registered, location = table_location(spark, name), files.qualified(spark, path)
+    if registered != location:
+        raise ValueError(f"{name} is registered over {registered}, not over {location}")
+    return True
+
+
+def _declare(
+    spark: SparkSession, name: str, path: str, schema: StructType, partition_by: str | None
+) -> None:
+    partitioning = f"PARTITIONED BY ({identifier(partition_by)})" if partition_by else ""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({_columns(schema)}) USING parquet "
+        f"{partitioning} LOCATION {literal(files.qualified(spark, path))}"
+    )
+
+
+def _set_location(spark: SparkSession, name: str, path: str) -> None:
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(files.qualified(spark, path))}")
+
+
+def _declared_types(spark: SparkSession, name: str) -> dict[str, str]:
+    return _types(spark.table(name).schema)
+
+
+def _types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
+def _columns(schema: StructType) -> str:
+    return ", ".join(f"{identifier(name)} {kind}" for name, kind in _types(schema).items())
+
+
+def _partition(column: str, value: str) -> str:
+    return f"PARTITION ({identifier(column)} = {literal(value or EMPTY_PARTITION)})"

@@ -1,34 +1,54 @@
-"""CSV for people: UTF-8 with a header and a byte-order mark, so spreadsheets show the accents."""
+"""CSV for people: UTF-8 with a header and a byte-order mark, so spreadsheets show the accents.
 
-from collections.abc import Iterable, Sequence
+An export is a folder of finished files and a manifest of their records and bytes. It is prepared
+out of sight and swapped in whole, so a run that stops leaves the earlier files as they were.
+"""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from collections.abc import Callable, Iterable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wavemart.functions.sql import identifier
+from wavemart.functions.sql import identifier, over
+from wavemart.operators.bounded import local_table
 from wavemart.operators.union import union_by_name
 from wavemart.sources import files
-from wavemart.sources.layers import escape_name, partition_folder, stored_partitions
+from wavemart.sources.headers import BYTE_ORDER_MARK
+from wavemart.sources.layers import escape_name, partition_folder
+from wavemart.sources.staging import Change
 
-BYTE_ORDER_MARK = "\ufeff"
+MANIFEST = "_manifest.json"
 PREVIEW_FOLDER = "mes"
 
 _FORMAT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def export_in_order(rows: DataFrame, path: str, one_file: bool = True) -> None:
+def export_in_order(rows: DataFrame, path: str, one_file: bool = True) -> int:
     """Replace the folder with the rows in their order, as one file named after the folder.
 
-    Marts and reports do not grow with the number of people. For a table that does, pass
-    ``one_file=False`` and get part files, which keep the order when taken by name.
+    Returns their number. Marts and reports do not grow with the number of people. For a table that
+    does, pass ``one_file=False`` and get part files, which keep the order when taken by name.
     """
-    _csv_writer(rows.coalesce(1) if one_file else rows).csv(path)
+    with Change.beside(rows.sparkSession, path) as change:
+        return write_export(rows, change.replace(path), one_file)
+
+
+def write_export(rows: DataFrame, folder: str, one_file: bool = True) -> int:
+    """:func:`export_in_order` straight into a folder that no reader knows of yet."""
+    spark, seen, first = rows.sparkSession, Observation(), rows.columns[0]
+    counted = (rows.coalesce(1) if one_file else rows).observe(seen, F.expr("count(*) AS records"))
+    # Spark has no encoding that writes the mark, so it leads the first column's name.
+    writer = counted.withColumnRenamed(first, BYTE_ORDER_MARK + first).write.mode("overwrite")
+    writer.options(header=True, encoding="UTF-8", compression="none", **_FORMAT).csv(folder)
     if one_file:
-        _name_part(rows.sparkSession, path, files.join(path, f"{_last_name(path)}.csv"))
+        _name_part(spark, folder, files.join(folder, f"{files.last_name(folder)}.csv"))
+    records = seen.get.get("records", 0)
+    _write_manifest(spark, folder, records)
+    return records
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """An export read back with the schema it was written from."""
     # With a null marker that no export holds, a quoted empty text stays apart from a null.
     return spark.read.csv(path, schema, header=True, escape='"', multiLine=True, nullValue="\0")
@@ -39,73 +59,115 @@ def export_previews(
     path: str,
     period: str,
     columns: Sequence[str],
-    only: Iterable[str] | None = None,
+    only: Sequence[str] | None = None,
 ) -> None:
     """Write the first rows of each period as one file, named after the folder and the period.
 
     The folder is replaced, unless ``only`` some periods are; one of those without rows then gets
-    just the header. ``heads`` comes from :func:`wavemart.operators.ranking.first_rows`, which
-    leaves each period in one task.
+    just the header. ``heads`` comes from :func:`wavemart.operators.ranking.first_rows`.
     """
-    spark = heads.sparkSession
-    rows = (
-        heads.selectExpr("*", f"{period} AS {PREVIEW_FOLDER}")
-        .sortWithinPartitions(PREVIEW_FOLDER, "posicao")
-        .select(*map(identifier, columns), PREVIEW_FOLDER)
-    )
-    mode = "static" if only is None else "dynamic"
-    _csv_writer(rows).option("partitionOverwriteMode", mode).partitionBy(PREVIEW_FOLDER).csv(path)
-    for value in stored_partitions(spark, path, PREVIEW_FOLDER) if only is None else only:
-        folder = partition_folder(path, PREVIEW_FOLDER, value)
-        if not _parts(spark, folder):
-            nothing = spark.range(0).select(*(F.lit("").alias(column) for column in columns))
-            _csv_writer(nothing.coalesce(1)).csv(folder)
-        name = f"{_last_name(path)}_{escape_name(value)}.csv"
-        _name_part(spark, folder, files.join(folder, name))
+    spark, lines = heads.sparkSession, csv_lines(heads, period, "posicao", columns)
+    with Change.beside(spark, path) as change:
+        if only is None:
+            files.make_folder(spark, change.replace(path))
+            lines = with_headers(lines, columns)
+        else:
+            for value in only:
+                change.replace(partition_folder(path, PREVIEW_FOLDER, value))
+            lines = lines.unionByName(csv_headers(spark, only, columns))
+
+        def file_of(value: str) -> str:
+            folder = change.staged(partition_folder(path, PREVIEW_FOLDER, value))
+            return files.join(folder, f"{files.last_name(path)}_{escape_name(value)}.csv")
+
+        for value, records in _write_files(lines, change.workspace(), file_of).items():
+            _write_manifest(spark, files.parent(file_of(value)), records)
 
 
 def csv_lines(rows: DataFrame, name: str, place: str, columns: Sequence[str]) -> DataFrame:
-    """The ``line`` of each row, with expressions for the ``name`` of its file and its ``place``."""
+    """Each row's ``line``, with expressions for its file's ``name`` and its ``place`` from 1."""
     line = F.to_csv(F.struct(*map(identifier, columns)), _FORMAT)
     return rows.select(F.expr(f"{name} AS name"), F.expr(f"{place} AS place"), line.alias("line"))
 
 
-def csv_header(names: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The first line of each file in ``names``, to go with its :func:`csv_lines`."""
-    header = F.to_csv(F.struct(*map(F.lit, columns)), _FORMAT)
-    line = F.concat(F.lit(BYTE_ORDER_MARK), header).alias("line")
-    return names.select("name", F.lit(0).alias("place"), line)
+def csv_headers(spark: SparkSession, names: Iterable[str], columns: Sequence[str]) -> DataFrame:
+    """The first line of each named file, which then exists even without :func:`csv_lines`."""
+    named = local_table(spark, ([name, 0] for name in names), "name string, place int")
+    return named.withColumn("line", _header(columns))
+
+
+def with_headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The :func:`csv_lines` with a header before each file's first."""
+    headed = F.concat(_header(columns), F.lit("\n"), "line")
+    return lines.withColumn("line", F.when(F.expr("place = 1"), headed).otherwise(F.col("line")))
 
 
 def publish_files(lines: Sequence[DataFrame], path: str) -> list[str]:
     """Replace a folder with one file for each name among the lines, and list those files."""
     spark = lines[0].sparkSession
-    ordered = union_by_name(lines).repartition("name").sortWithinPartitions("name", "place")
-    writer = ordered.select("name", "line").write.mode("overwrite").partitionBy("name")
-    writer.options(partitionOverwriteMode="static", compression="none").text(path)
-    for name in stored_partitions(spark, path, "name"):
-        folder = partition_folder(path, "name", name)
-        _name_part(spark, folder, files.join(path, escape_name(name)))
-        files.remove_empty_folder(spark, folder)
-    return [name for name in files.names_in(spark, path) if name.endswith(".csv")]
+    with Change.beside(spark, path) as change:
+        folder = change.replace(path)
 
+        def file_of(name: str) -> str:
+            return files.join(folder, escape_name(name))
 
-def _parts(spark: SparkSession, folder: str) -> list[str]:
-    return [name for name in files.names_in(spark, folder) if name.startswith("part-")]
+        files.make_folder(spark, folder)
+        written = _write_files(union_by_name(lines), change.workspace(), file_of)
+        by_file = {escape_name(name): records for name, records in written.items()}
+        _write_manifest(spark, folder, sum(by_file.values()), by_file)
+    return [name for name in files.names_in(spark, path) if name.endswith(".csv")]
 
 
-def _name_part(spark: SparkSession, folder: str, path: str) -> None:
-    """Give the one file that Spark has just written to a folder a name that stays the same."""
-    (part,) = _parts(spark, folder)
-    files.rename(spark, files.join(folder, part), path)
+def export_faults(spark: SparkSession, folder: str) -> list[str]:
+    """How a folder differs from its manifest, as after a broken copy; nothing if it is whole."""
+    manifest = files.read_json(spark, files.join(folder, MANIFEST))
+    if manifest is None:
+        return [f"{folder} has no manifest"]
+    return size_faults(spark, folder, manifest["bytes"])
+
+
+def size_faults(spark: SparkSession, folder: str, expected: Mapping[str, int]) -> list[str]:
+    """A sentence for each file of a folder that is missing, unlisted or of another size."""
+    found = files.file_sizes(spark, folder) if files.exists(spark, folder) else {}
+    faults = []
+    for name in sorted({*found, *expected}):
+        path = files.join(folder, name)
+        if name not in found:
+            faults.append(f"{path} is missing")
+        elif name not in expected:
+            faults.append(f"{path} is not listed")
+        elif found[name] != expected[name]:
+            faults.append(f"{path} has {found[name]} bytes, not {expected[name]}")
+    return faults
+
+
+def _write_files(lines: DataFrame, workspace: str, file_of: Callable[[str], str]) -> dict[str, int]:
+    """Write the lines of each name as the file that ``file_of`` gives it, and count its records."""
+    spark, seen = lines.sparkSession, Observation()
+    marked = lines.selectExpr("*", f"lead(place) {over(['name'], ['place'])} IS NULL AS is_last")
+    ends = F.expr("collect_list(IF(is_last, struct(name, place), NULL)) AS ends")
+    ordered = marked.observe(seen, ends).sortWithinPartitions("name", "place")
+    ordered.select("name", "line").write.partitionBy("name").text(workspace, compression="none")
+    records = dict(sorted(map(tuple, seen.get.get("ends", []))))
+    for name in records:
+        _name_part(spark, partition_folder(workspace, "name", name), file_of(name))
+    return records
+
+
+def _write_manifest(
+    spark: SparkSession, folder: str, records: int, by_file: Mapping[str, int] | None = None
+) -> None:
+    manifest = {"records": records, "bytes": files.file_sizes(spark, folder)}
+    if by_file is not None:
+        manifest["records_by_file"] = by_file
+    files.write_json(spark, files.join(folder, MANIFEST), manifest)
 
 
-def _last_name(path: str) -> str:
-    return str(path).rstrip("/").rpartition("/")[2]
+def _header(columns: Sequence[str]) -> Column:
+    return F.concat(F.lit(BYTE_ORDER_MARK), F.to_csv(F.struct(*map(F.lit, columns)), _FORMAT))
 
 
-def _csv_writer(rows: DataFrame) -> DataFrameWriter:
-    # Spark has no encoding that writes the mark, so it leads the first column's name.
-    first = rows.columns[0]
-    marked = rows.withColumnRenamed(first, BYTE_ORDER_MARK + first)
-    return marked.write.mode("overwrite").options(header=True, encoding="UTF-8", **_FORMAT)
+def _name_part(spark: SparkSession, folder: str, path: str) -> None:
+    """Give the one file that Spark has just written to a folder a name that stays the same."""
+    (part,) = (name for name in files.names_in(spark, folder) if name.startswith("part-"))
+    files.rename(spark, files.join(folder, part), path)

@@ -85,12 +85,6 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
-def remove_empty_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that the caller has just made and emptied. Any content is an error."""
-    system, location = _resolve(spark, folder)
-    system.delete(location, False)
-
-
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Remove a working folder that the caller has named uniquely and filled in this run."""
     system, location = _resolve(spark, folder)

@@ -1,7 +1,10 @@
-"""Snappy Parquet tables, whole or partitioned by period. Writing again never doubles rows."""
+"""Snappy Parquet tables, whole or partitioned by period.
+
+Writing again never doubles rows, and a write that fails leaves the earlier rows readable.
+"""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,7 @@ from pyspark.sql.types import StructType
 from wavemart.functions.sql import literal
 from wavemart.session import COMPILABLE_STAGES, default_settings
 from wavemart.sources import files
+from wavemart.sources.staging import Change
 
 # A task keeps a file open for each of a few months. Otherwise it would first sort, and spill,
 # all its rows by month.
@@ -18,23 +22,43 @@ _OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 # How Spark names partition folders: what it escapes, and what it calls empty text and null alike.
 _ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
-_EMPTY = "__HIVE_DEFAULT_PARTITION__"
+EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace a whole table."""
-    _write(rows, path, partition_by, "static")
+    with Change.beside(rows.sparkSession, path) as change:
+        write_folder(rows, change.replace(path), *partition_by)
 
 
 def write_layer(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Replace the partitions that occur in the rows, and leave all others as they are."""
-    _write(rows, path, partition_by, "dynamic")
-    files.make_folder(rows.sparkSession, path)
+    """Replace all the partitions that occur in the rows or none, and leave the others alone."""
+    spark = rows.sparkSession
+    with Change.beside(spark, path) as change:
+        write_folder(rows, change.staged(path), *partition_by)
+        written = [path]
+        for column in partition_by:
+            written = [
+                partition_folder(folder, column, value)
+                for folder in written
+                for value in stored_partitions(spark, change.staged(folder), column)
+            ]
+        for folder in written:
+            change.replace(folder)
+    files.make_folder(spark, path)
 
 
 def write_partition(rows: DataFrame, path: str, column: str, value: str) -> None:
     """Replace one partition with the rows, even if there are none."""
-    write_table(rows.drop(column), partition_folder(path, column, value))
+    with Change.beside(rows.sparkSession, path) as change:
+        write_folder(rows.drop(column), change.replace(partition_folder(path, column, value)))
+
+
+def write_folder(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write a table straight into a folder that nobody reads: a new, staged or spare one."""
+    writer = rows.write.options(partitionOverwriteMode="static", compression="snappy")
+    with default_settings(rows.sparkSession, COMPILABLE_STAGES | _OPEN_FILES):
+        writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -48,7 +72,12 @@ def read_layer(spark: SparkSession, path: str, schema: StructType, period: str)
     Left to itself Spark would read a period such as 202011 as a number, read an empty one as
     null, and move the column last.
     """
-    rows = read_table(spark, path, schema)
+    return as_layer(read_table(spark, path, schema), path, schema, period)
+
+
+def as_layer(rows: DataFrame, path: str, schema: StructType, period: str) -> DataFrame:
+    """:func:`read_layer` for rows that are already read from the path, as through the catalog."""
+    spark = rows.sparkSession
     if not files.is_folder(spark, path):
         return rows
     if files.exists(spark, partition_folder(path, period, "")):
@@ -65,7 +94,7 @@ def read_partition(
 
 
 def partition_folder(path: str, column: str, value: str) -> str:
-    return files.join(path, f"{column}={escape_name(value) or _EMPTY}")
+    return files.join(path, f"{column}={escape_name(value) or EMPTY_PARTITION}")
 
 
 def escape_name(text: str) -> str:
@@ -76,9 +105,14 @@ def escape_name(text: str) -> str:
 def stored_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values for which the layer has a folder, in ascending order."""
     names = files.names_in(spark, path) if files.is_folder(spark, path) else []
+    return partition_values(names, column)
+
+
+def partition_values(names: Iterable[str], column: str) -> list[str]:
+    """The values of the column that some folder names stand for, in ascending order."""
     pairs = (name.partition("=") for name in names)
     values = (value for name, _, value in pairs if name == column)
-    return sorted("" if value == _EMPTY else unquote(value) for value in values)
+    return sorted("" if value == EMPTY_PARTITION else unquote(value) for value in values)
 
 
 def month_receipt(spark: SparkSession, path: str, column: str, value: str) -> dict | None:
@@ -88,9 +122,3 @@ def month_receipt(spark: SparkSession, path: str, column: str, value: str) -> di
 
 def mark_finished(spark: SparkSession, path: str, column: str, value: str, receipt: dict) -> None:
     files.write_receipt(spark, partition_folder(path, column, value), receipt)
-
-
-def _write(rows: DataFrame, path: str, partition_by: Sequence[str], overwrite: str) -> None:
-    writer = rows.write.options(partitionOverwriteMode=overwrite, compression="snappy")
-    with default_settings(rows.sparkSession, COMPILABLE_STAGES | _OPEN_FILES):
-        writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)

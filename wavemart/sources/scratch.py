@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from wavemart.sources import files
-from wavemart.sources.layers import read_table, write_table
+from wavemart.sources.layers import read_table, write_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -32,7 +32,7 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into the shared folder, cutting their lineage."""
     spark = rows.sparkSession
     path = fresh_folder(spark, purpose)
-    write_table(rows, path)
+    write_folder(rows, path)
     return read_table(spark, path, rows.schema)
 
 

@@ -14,6 +14,7 @@ rollback reads, and an expiry rule on ``_replaced`` decides how long that stays
 import logging
 import threading
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -74,6 +75,10 @@ class Change:
         self._names.append(_relative(self.root, path))
         return self.staged(path)
 
+    def withdraw(self, path: str) -> None:
+        """Have the change take a folder away, if it is there."""
+        self.replace(path)
+
     def workspace(self) -> str:
         """A new folder for working files, which goes when the change ends."""
         return files.join(self._folder, f"work-{uuid.uuid4().hex}")
@@ -91,7 +96,7 @@ class Change:
                         files.rename(spark, files.join(root, name), files.join(old, name))
                     if files.exists(spark, files.join(self._folder, name)):
                         files.rename(spark, files.join(self._folder, name), files.join(root, name))
-                files.rename(spark, listed, files.join(old, _LIST))
+                files.rename(spark, listed, files.join(self._folder, _LIST))
             except BaseException:
                 undo_unfinished(spark, root)
                 raise
@@ -124,11 +129,12 @@ def require_settled(spark: SparkSession, root: str) -> None:
             )
 
 
-def earlier_versions(spark: SparkSession, root: str, path: str) -> list[str]:
-    """The folders that once lay at a path under ``root`` and are still kept, latest first."""
-    changes = reversed(files.names_in(spark, files.join(root, REPLACED)))
-    folders = (files.join(root, REPLACED, change, _relative(root, path)) for change in changes)
-    return [folder for folder in folders if files.exists(spark, folder)]
+def displaced_by_change(spark: SparkSession, root: str, paths: Sequence[str]) -> list[list[str]]:
+    """For each change that is still kept, latest first, where it put what lay at these paths."""
+    return [
+        [files.join(root, REPLACED, change, _relative(root, path)) for path in paths]
+        for change in reversed(files.names_in(spark, files.join(root, REPLACED)))
+    ]
 
 
 def _relative(root: str, path: str) -> str:

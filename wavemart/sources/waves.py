@@ -4,7 +4,6 @@ Each wave is read under its own header and aligned by name. Reading several file
 would bind their fields by position and silently shift every column after an inserted one.
 """
 
-import csv
 import hashlib
 import logging
 import zlib
@@ -24,14 +23,11 @@ from wavemart.functions.sql import identifier, is_in, literal
 from wavemart.operators.bounded import fits_broadcast
 from wavemart.operators.union import union_by_name
 from wavemart.sources import files
-from wavemart.sources.exports import BYTE_ORDER_MARK
+from wavemart.sources.headers import POSITION, delivered_name, header_names, stored_names
 from wavemart.sources.scratch import materialise
 
 logger = logging.getLogger(__name__)
 
-POSITION = "record_no"
-_UNNAMED = "_unnamed_"
-
 # Short records are padded with nulls, surplus fields are dropped and a quote is escaped by
 # doubling it.
 _CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"'}
@@ -60,7 +56,7 @@ class Wave(Protocol):
         """The names in the first line, in lower case."""
 
     def records(self, spark: SparkSession) -> DataFrame:
-        """The wave's own columns as text, and a ``record_no`` that rises in load order."""
+        """A ``record_no`` that rises in load order, then each field as text by its stored name."""
 
 
 @dataclass(frozen=True)
@@ -118,7 +114,7 @@ class LandedWave:
         return self.columns
 
     def records(self, spark: SparkSession) -> DataFrame:
-        record = F.from_csv("line", _text_schema(self.columns).toDDL(), _CSV_OPTIONS)
+        record = F.from_csv("line", _text_schema(stored_names(self.columns)).toDDL(), _CSV_OPTIONS)
         return (
             self.lines.where(f"file_id = {self.file_id} AND NOT {is_blank('line')}")
             .select(F.expr(f"line_id AS {POSITION}"), record.alias("record"))
@@ -126,25 +122,23 @@ class LandedWave:
         )
 
 
-def header_names(header: str, separator: str = ",") -> list[str]:
-    """The column names in a header line: lower case, without a byte-order mark."""
-    names = next(csv.reader([header.removeprefix(BYTE_ORDER_MARK)], delimiter=separator))
-    return [name.lower() for name in names] or [""]
-
-
 def read_header(spark: SparkSession, path: str, separator: str = ",") -> list[str]:
     first_line = spark.read.text(path).where(f"NOT {is_blank('value')}").first()
     return header_names(first_line.value if first_line else "", separator)
 
 
 def read_wave(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
-    """A CSV file with every column as text, leading zeros kept and empty fields null."""
+    """A CSV file with every column as text, leading zeros kept and empty fields null.
+
+    No column is left out, whatever its name; see :mod:`wavemart.sources.headers`.
+    """
     names = read_header(spark, path, separator)
-    schema = _text_schema(names)
-    # Where the names could be kept, Spark checks every part file's header against them.
-    return spark.read.options(**_CSV_OPTIONS).csv(
-        path, schema, sep=separator, header=True, enforceSchema=schema.names != names
-    )
+    columns = stored_names(names)
+    # Where Spark can take the names as they are, it checks every part file's header against them.
+    is_checked = "" not in names and len(set(names)) == len(names)
+    schema = _text_schema(names if is_checked else columns)
+    reader = spark.read.options(**_CSV_OPTIONS, sep=separator, enforceSchema=not is_checked)
+    return reader.csv(path, schema, header=True).toDF(*columns)
 
 
 def in_load_order(records: DataFrame, base: int = 0) -> DataFrame:
@@ -175,16 +169,11 @@ def in_load_order(records: DataFrame, base: int = 0) -> DataFrame:
     return numbered.selectExpr(number, *map(identifier, records.columns))
 
 
-def question_names(names: Iterable[str], period: str) -> list[str]:
-    """The names in a header that become columns of the raw layer, each once."""
-    return [name for name in dict.fromkeys(names) if name not in ("", POSITION, period)]
-
-
 def align_columns(
     rows: DataFrame, leading: Mapping[str, str], required: Sequence[str]
 ) -> DataFrame:
     """The ``leading`` expressions, the required columns (null where absent), then any others."""
-    own = {name: identifier(name) for name in rows.columns if not name.startswith(_UNNAMED)}
+    own = {name: identifier(name) for name in rows.columns}
     values = dict.fromkeys([*leading, *required], "CAST(NULL AS STRING)") | own | dict(leading)
     return rows.selectExpr(*(f"{value} AS {identifier(name)}" for name, value in values.items()))
 
@@ -192,10 +181,12 @@ def align_columns(
 def raw_rows(spark: SparkSession, wave: Wave, period: str, required: Sequence[str]) -> DataFrame:
     """A wave in the layout of the raw layer: position, period, then the questions.
 
-    The period is the one the wave was listed under, whatever its records say.
+    The period is the one the wave was listed under, whatever its records say. A column of that
+    name in the file is kept beside it.
     """
-    leading = {POSITION: POSITION, period: literal(wave.period)}
-    return align_columns(wave.records(spark), leading, required)
+    records, leading = wave.records(spark), {POSITION: POSITION, period: literal(wave.period)}
+    columns = stored_names(map(delivered_name, records.columns[1:]), reserved=[period])
+    return align_columns(records.toDF(POSITION, *columns), leading, required)
 
 
 def delivered(spark: SparkSession, waves: Iterable[Wave], on_missing: str = "skip") -> list[Wave]:
@@ -275,10 +266,4 @@ def parse_lines(
 
 
 def _text_schema(names: Sequence[str]) -> StructType:
-    """Text fields under the header's names; empty, repeated and reserved ones get placeholders."""
-    taken = {"", POSITION}
-    fields = []
-    for place, name in enumerate(names):
-        fields.append(StructField(f"{_UNNAMED}{place}" if name in taken else name, StringType()))
-        taken.add(name)
-    return StructType(fields)
+    return StructType([StructField(name, StringType()) for name in names])

@@ -5,10 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wavemart.functions.codes import holds
 from wavemart.health.indicators import HOSPITALISED, SOUGHT_CARE, SYMPTOMATIC
-from wavemart.health.questionnaire import PERIOD, PROFILE, RECORD, REGION
+from wavemart.health.questionnaire import PERIOD, RECORD, REGION
 from wavemart.health.tables import IS_DELETE
 from wavemart.operators.codebook import Codebook
-from wavemart.operators.conform import describe, keep_valid, type_variables
+from wavemart.operators.conform import describe, keep_valid, type_variables, with_unanswered
 from wavemart.operators.measures import PEOPLE, Indicator, Total, roll_up, summarise
 from wavemart.plans.lake import Lake
 from wavemart.plans.survey import Survey
@@ -45,7 +45,8 @@ def stream_regional_indicators(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Count the raw records that arrived since the last run; return the regional table."""
-    survey, lake = Survey(spark, data_dir), Lake(spark, out)
+    survey = Survey(spark, data_dir)
+    lake = Lake(spark, out, survey.profile)
     raw = stream_table(survey, "survey_raw", files_per_batch)
     start_regional_indicators(raw, survey.codebook([REGION]), lake).awaitTermination()
     return read_table(spark, lake.path(REGIONAL_TABLE), REGIONAL_SCHEMA)
@@ -55,8 +56,8 @@ def start_regional_indicators(
     raw: DataFrame, codebook: Codebook, lake: Lake, every: str | None = None
 ) -> StreamingQuery:
     """Keep symptom and care counts by month and region current, counting each record once."""
-    indicators = (SYMPTOMATIC, SOUGHT_CARE, HOSPITALISED)
-    records = keep_valid(type_variables(raw, PROFILE, [RECORD]), PROFILE).selectExpr(
+    indicators, profile = (SYMPTOMATIC, SOUGHT_CARE, HOSPITALISED), lake.profile
+    records = keep_valid(type_variables(raw, profile, [RECORD]), profile).selectExpr(
         RECORD, PERIOD, "uf", *(f"{holds(each.condition)} AS {each.name}" for each in indicators)
     )
     flags = [Indicator(each.name, each.name) for each in indicators]
@@ -81,7 +82,8 @@ def stream_update_windows(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Count the updates that arrived since the last run; return the seven-day windows by region."""
-    survey, lake = Survey(spark, data_dir), Lake(spark, out)
+    survey = Survey(spark, data_dir)
+    lake = Lake(spark, out, survey.profile)
     updates = stream_table(survey, "survey_updates", files_per_batch)
     start_update_windows(updates, survey.codebook([REGION]), lake).awaitTermination()
     return read_table(spark, lake.path(WINDOWS_TABLE), WINDOWS_SCHEMA)
@@ -101,7 +103,8 @@ def start_update_windows(
         f"CAST(({made} - pmod({made}, {day})) DIV {day} AS INT) AS day",
         f"{received} - {made} > {LATE_AFTER_HOURS * _MICROS_PER_HOUR} AS late",
     ]
-    events = type_variables(updates.where(f"NOT {IS_DELETE}"), PROFILE, ["update_id", *times])
+    restated = with_unanswered(updates.where(f"NOT {IS_DELETE}"), lake.profile)
+    events = type_variables(restated, lake.profile, ["update_id", *times])
     ill = f"{holds(SYMPTOMATIC.condition)} AS ill"
     events = events.selectExpr("update_id", "day", "uf", "late", ill)
     counts = [

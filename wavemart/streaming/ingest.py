@@ -1,18 +1,18 @@
 """Parsing and conforming CSV lines as they land."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
 from wavemart.functions.codes import holds
 from wavemart.functions.sql import is_in
 from wavemart.health.indicators import SYMPTOMATIC
-from wavemart.health.questionnaire import PERIOD, PROFILE, VARIABLES
+from wavemart.health.questionnaire import PERIOD
 from wavemart.operators.codebook import Codebook
-from wavemart.operators.conform import finish, keep_valid, type_variables
+from wavemart.operators.conform import Profile, finish, keep_valid, type_variables
 from wavemart.operators.measures import Total, summarise
 from wavemart.operators.union import union_by_name
 from wavemart.plans.lake import Lake
@@ -29,7 +29,6 @@ from wavemart.sources.waves import LandedWave, parse_lines
 from wavemart.streaming.runner import FILES_PER_BATCH, start, stream_table
 
 ACCEPTED, REJECTIONS, PARKED = "accepted", "rejections", "parked"
-ACCEPTED_SCHEMA = StructType([*PROFILE.schema, StructField("file_id", LongType())])
 REJECTIONS_SCHEMA = f"file_id bigint, {PERIOD} string, rejected bigint"
 
 _FILE = ["file_id", PERIOD]
@@ -42,7 +41,8 @@ def stream_wave_ingest(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Conform the lines that have landed since the last run; return each file's stored counts."""
-    survey, lake = Survey(spark, data_dir), Lake(spark, out)
+    survey = Survey(spark, data_dir)
+    lake = Lake(spark, out, survey.profile)
     lines = stream_table(survey, "wave_lines", files_per_batch)
     start_wave_ingest(lines, survey.waves, survey.codebook(), lake).awaitTermination()
     return ingest_counts(lake)
@@ -89,22 +89,28 @@ def start_wave_ingest(
 
 
 def _store(lines: DataFrame, waves: Sequence[LandedWave], codebook: Codebook, lake: Lake) -> None:
-    owner = ["file_id", "batch_id"]
-    records = parse_lines(lines, waves, PERIOD, list(VARIABLES), keep=["batch_id"])
-    typed = type_variables(records, PROFILE, owner).persist()
+    owner, profile = ["file_id", "batch_id"], _profile(lake)
+    records = parse_lines(lines, waves, PERIOD, profile.raw_columns, keep=["batch_id"])
+    typed = type_variables(records, profile, owner).persist()
     try:
-        accepted = finish(keep_valid(typed, PROFILE), PROFILE, codebook, owner)
+        accepted = finish(keep_valid(typed, profile), profile, codebook, owner)
         write_layer(accepted, lake.path(ACCEPTED), PERIOD, *owner)
-        invalid = typed.where(f"NOT {holds(PROFILE.valid)}")
+        invalid = typed.where(f"NOT {holds(profile.valid)}")
         rejected = summarise(invalid, [PERIOD, *owner], [Total("rejected", "count(*)")])
         write_layer(rejected, lake.path(REJECTIONS), *owner)
     finally:
         typed.unpersist()
 
 
+def _profile(lake: Lake) -> Profile:
+    """Extra questions are filled in from the raw layer, which a stream does not keep."""
+    return replace(lake.profile, extras=())
+
+
 def accepted_records(lake: Lake) -> DataFrame:
     """The conformed records stored so far, each with the file it came in."""
-    return read_layer(lake.spark, lake.path(ACCEPTED), ACCEPTED_SCHEMA, PERIOD)
+    schema = _profile(lake).schema.add("file_id", "long")
+    return read_layer(lake.spark, lake.path(ACCEPTED), schema, PERIOD)
 
 
 def ingest_counts(lake: Lake) -> DataFrame:

@@ -10,7 +10,7 @@ from wavemart.health.tables import SCHEMAS
 from wavemart.plans.survey import Survey
 from wavemart.session import default_settings
 from wavemart.sources import files
-from wavemart.sources.layers import read_table, write_table
+from wavemart.sources.layers import read_table, write_folder
 
 FILES_PER_BATCH = 10_000
 
@@ -76,5 +76,5 @@ def add_to_totals(counts: DataFrame, keys: Sequence[str], folder: str, batch_id:
     if batch_id > 0:
         sums = (F.expr(f"sum({name}) AS {name}") for name in counts.columns if name not in keys)
         counts = counts.unionByName(read_table(spark, previous, schema)).groupBy(*keys).agg(*sums)
-    write_table(counts, this)
+    write_folder(counts, this)
     return read_table(spark, this, schema)

@@ -1,35 +1,39 @@
-"""The current version of every corrected record, from updates that arrive out of order."""
+"""The current version of every corrected record, from updates that arrive out of order.
 
+The table of versions is merged on reading. A batch is stored as a run of its own, so it costs what
+it holds, however large the table is. Runs are counted like the digits of a number: when a level is
+full, its runs are merged into one of the next. An update is thus rewritten once for each level, and
+a reader opens fewer than ``RUNS_PER_LEVEL`` folders for each.
+"""
+
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wavemart.functions.codes import holds
-from wavemart.functions.labels import lookup
 from wavemart.health.indicators import SYMPTOMATIC
-from wavemart.health.questionnaire import PERIOD, PROFILE, RECORD
+from wavemart.health.questionnaire import PERIOD, RECORD
 from wavemart.health.tables import IS_DELETE, UPDATE_ORDER
-from wavemart.operators.bounded import collect_small
-from wavemart.operators.conform import type_variables
+from wavemart.operators.bounded import local_table
+from wavemart.operators.conform import type_variables, with_unanswered
 from wavemart.operators.versions import latest
 from wavemart.plans.lake import Lake
 from wavemart.plans.survey import Survey
 from wavemart.sources import files
-from wavemart.sources.layers import partition_folder, read_table, write_layer
+from wavemart.sources.layers import write_folder
+from wavemart.sources.staging import Change, require_settled, undo_unfinished
 from wavemart.streaming.runner import FILES_PER_BATCH, start, stream_table
 
-HISTORY_TABLE, CURRENT_TABLE = "update_history", "current_versions"
+CURRENT_TABLE = "current_versions"
 VERSION_SCHEMA = (
     f"{RECORD} bigint, update_id bigint, revised_at timestamp, {PERIOD} string, deleted boolean, "
     "idade int, sintomatico boolean"
 )
-_HISTORY_SCHEMA = f"{VERSION_SCHEMA}, bucket int"
-_CURRENT_SCHEMA = f"{VERSION_SCHEMA}, versions bigint, bucket int"
+RUNS_PER_LEVEL = 8
 
-# Records are spread over buckets by a hash of their number, and a batch reads and rewrites only
-# the buckets it touches. Choose the number so that a bucket stays near a gigabyte.
-BUCKETS = 32
+_PROGRESS = "progress"
 
 
 def stream_latest_updates(
@@ -37,29 +41,28 @@ def stream_latest_updates(
     data_dir: str,
     out: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
-    buckets: int = BUCKETS,
+    runs_per_level: int = RUNS_PER_LEVEL,
 ) -> DataFrame:
     """Take in the updates that arrived since the last run; return each record's current version."""
-    survey, lake = Survey(spark, data_dir), Lake(spark, out)
+    survey = Survey(spark, data_dir)
+    lake = Lake(spark, out, survey.profile)
     updates = stream_table(survey, "survey_updates", files_per_batch)
-    start_latest_updates(updates, lake, buckets=buckets).awaitTermination()
+    start_latest_updates(updates, lake, runs_per_level=runs_per_level).awaitTermination()
     return current_versions(lake)
 
 
 def start_latest_updates(
-    updates: DataFrame, lake: Lake, every: str | None = None, buckets: int = BUCKETS
+    updates: DataFrame, lake: Lake, every: str | None = None, runs_per_level: int = RUNS_PER_LEVEL
 ) -> StreamingQuery:
     """Upsert each batch into the table of current versions. A withdrawal stays as a version.
 
-    The batch is merged into the history of its buckets, which are then worked out afresh, so
-    neither arrival order nor resent updates can change the outcome. A table keeps the number of
-    ``buckets`` that it was started with.
+    Neither arrival order nor resent updates can change the outcome. A table keeps the
+    ``runs_per_level`` that it was started with.
     """
-    history = lake.path(HISTORY_TABLE)
-    layout = files.read_receipt(lake.spark, history)
-    if layout is None:
-        files.write_receipt(lake.spark, history, layout := {"buckets": buckets})
-    versions = type_variables(updates, PROFILE, [RECORD, "op", *UPDATE_ORDER]).selectExpr(
+    if runs_per_level < 2:
+        raise ValueError("A level must hold at least two runs")
+    restated = with_unanswered(updates, lake.profile)
+    versions = type_variables(restated, lake.profile, [RECORD, "op", *UPDATE_ORDER]).selectExpr(
         RECORD,
         "update_id",
         "revised_at",
@@ -67,50 +70,49 @@ def start_latest_updates(
         f"{IS_DELETE} AS deleted",
         f"IF({IS_DELETE}, NULL, idade) AS idade",
         f"IF({IS_DELETE}, NULL, {holds(SYMPTOMATIC.condition)}) AS sintomatico",
-        f"CAST(pmod(xxhash64({RECORD}), {layout['buckets']}) AS INT) AS bucket",
     )
-
-    files.make_folder(lake.spark, lake.path(CURRENT_TABLE))
-    return start(versions, lake.path("checkpoints", CURRENT_TABLE), partial(_upsert, lake), every)
+    upsert = partial(_upsert, lake.path(CURRENT_TABLE), runs_per_level)
+    return start(versions, lake.path("checkpoints", CURRENT_TABLE), upsert, every)
 
 
 def current_versions(lake: Lake) -> DataFrame:
     """Each record's latest update, and how many distinct updates it has had."""
-    return read_table(lake.spark, lake.path(CURRENT_TABLE), _CURRENT_SCHEMA).drop("bucket")
-
-
-def _upsert(lake: Lake, batch: DataFrame, batch_id: int) -> None:
-    """Each bucket's history lies in one of two slots, and each batch records which.
-
-    A batch writes only to the slots that its predecessor left free, so it can be run again.
-    """
-    spark, path = lake.spark, lake.path(HISTORY_TABLE)
-    this, previous = (files.join(path, f"_slots_{n % 2}") for n in (batch_id, batch_id - 1))
-    slots = files.read_receipt(spark, previous) if batch_id else {}
-    batch.persist()
-    try:
-        found = collect_small(batch.select("bucket").distinct(), 2**20, "buckets")
-        touched = [str(row.bucket) for row in found]
-        moved = {bucket: 1 - slots.get(bucket, 1) for bucket in touched}
-        if touched:
-            known = {bucket: slots[bucket] for bucket in touched if bucket in slots}
-            history = batch.unionByName(_history(spark, path, known)) if known else batch
-            slot = lookup("bucket", {int(bucket): slot for bucket, slot in moved.items()})
-            merged = history.distinct().selectExpr("*", f"{slot} AS slot")
-            write_layer(merged.hint("rebalance", "bucket"), path, "bucket", "slot")
-            stored = _history(spark, path, moved)
-            newest = latest(stored, RECORD, UPDATE_ORDER, "count(*) AS versions")
-            write_layer(newest.hint("rebalance", "bucket"), lake.path(CURRENT_TABLE), "bucket")
-        files.write_receipt(spark, this, slots | moved)
-    finally:
-        batch.unpersist()
-
-
-def _history(spark: SparkSession, path: str, slots: dict[str, int]) -> DataFrame:
-    """The updates in the given slots of some buckets, without listing any other folder."""
-    folders = (
-        partition_folder(partition_folder(path, "bucket", bucket), "slot", str(slot))
-        for bucket, slot in slots.items()
-    )
-    reader = spark.read.schema(_HISTORY_SCHEMA).option("basePath", path)
-    return reader.parquet(*folders).drop("slot")
+    spark, table = lake.spark, lake.path(CURRENT_TABLE)
+    require_settled(spark, table)
+    progress = files.read_receipt(spark, files.join(table, _PROGRESS))
+    history = _read_runs(spark, table, _live_runs(**progress) if progress else [])
+    return latest(history.distinct(), RECORD, UPDATE_ORDER, "count(*) AS versions")
+
+
+def _upsert(table: str, runs_per_level: int, batch: DataFrame, batch_id: int) -> None:
+    """A batch writes only to a run that is not live, so it can stop anywhere and be run again."""
+    spark, record = batch.sparkSession, files.join(table, _PROGRESS)
+    undo_unfinished(spark, table)
+    before = files.read_receipt(spark, record) or {"batches": 0, "per_level": runs_per_level}
+    if before["batches"] == batch_id + 1:
+        return
+    if before["batches"] != batch_id:
+        raise RuntimeError(f"{table} and the stream's checkpoint are from different runs")
+    after = before | {"batches": batch_id + 1}
+    (new,) = _live_runs(**after) - _live_runs(**before)
+    merged = _read_runs(spark, table, _live_runs(**before) - _live_runs(**after))
+    write_folder(batch.unionByName(merged).distinct(), files.join(table, new))
+    with Change(spark, table) as change:
+        files.write_receipt(spark, change.replace(record), after)
+
+
+def _live_runs(batches: int, per_level: int) -> set[str]:
+    """The runs that hold so many batches: at each level, as many as that digit of the number."""
+    runs, level = set(), 0
+    while batches:
+        batches, filled = divmod(batches, per_level)
+        runs.update(f"level-{level}-run-{run}" for run in range(filled))
+        level += 1
+    return runs
+
+
+def _read_runs(spark: SparkSession, table: str, runs: Iterable[str]) -> DataFrame:
+    folders = [files.join(table, run) for run in sorted(runs)]
+    if not folders:
+        return local_table(spark, [], VERSION_SCHEMA)
+    return spark.read.schema(VERSION_SCHEMA).parquet(*folders)
