@@ -35,8 +35,8 @@ def brute_force(counts):
 
 
 def sorted_list(width):
-    strings = st.sets(st.text("ab\0é😀", min_size=width, max_size=width + 1), min_size=1, max_size=40)
-    return st.tuples(st.just(width), strings.map(sorted))
+    strings = st.text("ab\0é😀", min_size=width, max_size=width + 1)
+    return st.tuples(st.just(width), st.sets(strings, min_size=1, max_size=40).map(sorted))
 
 
 @settings(deadline=None, max_examples=300)

@@ -5,6 +5,7 @@ import pytest
 
 from tests.llm.support import corpus, in_order, rows_of
 from wavemart.llm import top_k
+from wavemart.llm.vectors import quantise
 
 SCHEMA = "vec_id bigint, embedding array<double>"
 
@@ -26,11 +27,11 @@ def brute_force(rows, k):
 
 
 def searched(spark, rows, **settings):
-    vectors = top_k.quantise(corpus(spark, rows, SCHEMA))
+    vectors = quantise(corpus(spark, rows, SCHEMA))
     return rows_of(top_k.search(vectors.where("vec_id % 5 = 0"), vectors, 5, **settings))
 
 
-@pytest.mark.parametrize("settings", [{}, {"slices": 3, "block_rows": 30, "shard_rows": 70}])
+@pytest.mark.parametrize("settings", [{}, {"slices": 3, "block_bytes": 5000, "shard_rows": 70}])
 def test_search_equals_brute_force_with_ties_and_odd_vectors(spark, settings):
     generator = random.Random(7)
     vectors = [[generator.gauss(0, 0.3) for _ in range(7)] for _ in range(150)]
@@ -47,5 +48,20 @@ def test_few_rows_are_all_returned_even_with_negative_scores(spark):
     assert searched(spark, rows) == [(0, 1, 2, -65536), (0, 2, 1, -131072)]
 
 
+@pytest.mark.parametrize("slices", [1, 2])
+def test_large_vectors_take_part_and_the_largest_of_an_id_counts(spark, slices):
+    rows = [(0, [1.0, 1.0]), (1, [1e7, 0.0]), (2, [1e30, -1e30]), (3, [-1e30, 0.0])]
+    rows += [(4, [1e13, 0.5]), (6, [-0.5, 0.0]), (6, [-0.25, 0.0]), (7, [-1.0]), (8, [-2.0])]
+    found = searched(spark, rows, slices=slices)
+    assert found == in_order(brute_force(rows, 5))
+    assert [vec_id for _, _, vec_id, _ in found] == [4, 1, 2, 6, 7]
+
+
+@pytest.mark.parametrize("component", [1e9, -1e9])
+def test_a_result_beyond_64_bits_is_an_error(spark, component):
+    with pytest.raises(Exception, match="does not fit a 64-bit integer"):
+        searched(spark, [(0, [1e9, 1e9]), (1, [component, component])])
+
+
 def test_an_empty_table_has_no_results(spark):
     assert searched(spark, []) == []

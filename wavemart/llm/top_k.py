@@ -1,152 +1,78 @@
 """Exact top-k inner-product search by the three-phase uniform threshold algorithm.
 
 The method is that of Cao and Wang, "Efficient top-k query calculation in distributed networks"
-(PODC 2004). The dimensions are cut into slices, and a score is the sum of its slices' scores. One
-task holds one slice of one shard of the rows, and scores a block of queries against it.
+(PODC 2004). The dimensions are cut into slices, each of which gives a query a list of scores, and a
+row's score is its sum over the lists. The rows are stored once, and blocks of queries come to them.
 
-1. Every task reports the head of each query's list. Slice scores can be negative, so these rows
+1. The head of every list is gathered from every task. Slice scores can be negative, so these rows
    are scored in full; a query's k-th best of them is a safe cutoff.
-2. Every task gets the cutoffs and reports the rows that reach an equal share of them. A row that
-   no task reports cannot reach the cutoff, nor can one whose upper bound falls short of it.
-3. The remaining rows are scored exactly.
+2. The cutoffs are broadcast, and every list gives the entries that reach an equal share of them. A
+   row that no list gives cannot reach the cutoff, nor can one whose upper bound falls short of it.
+3. The remaining rows are scored exactly where they lie, and only those at the cutoff or above leave
+   their task.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wavemart.llm.tables import store
+from wavemart.llm.tables import MAX_BROADCAST_BYTES, store
+from wavemart.llm.vectors import (
+    OVERFLOW,
+    as_matrix,
+    checked_score,
+    inner_products,
+    paired_products,
+    search_in_blocks,
+)
 
-BLOCK_ROWS = 2048
 SHARD_ROWS = 8192
 
 # Longer heads cost little and raise the cutoff, which shortens the second phase.
 HEAD_PER_RESULT = 4
 
 _QUERIES_AT_ONCE = 128
-_NO_CUTOFF = -(2**62)
 _ENTRIES = "query_id bigint, vec_id bigint, score bigint"
 
 
-def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """``vec_id`` and the integer ``vector`` floor(scale * x) of each usable ``embedding``.
-
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if it
-    is so long (2**31) that a score could overflow. Of rows that share an id, the largest counts.
-    """
-    scaled = embeddings.selectExpr(
-        "CAST(vec_id AS BIGINT) AS vec_id",
-        f"transform(embedding, x -> {scale} * CAST(x AS DOUBLE)) AS scaled",
-    )
-    # A null component makes the sum null, and Spark sorts NaN above every number.
-    usable = scaled.where(
-        f"vec_id IS NOT NULL AND aggregate(scaled, 0D, (s, x) -> s + x * x) < {2**62}D"
-    )
-    vectors = usable.selectExpr("vec_id", "transform(scaled, x -> floor(x)) AS vector")
-    return store(vectors.groupBy("vec_id").agg(F.max("vector").alias("vector")), "vectors")
-
-
 def search(
     queries: DataFrame,
     vectors: DataFrame,
     k: int = 5,
     slices: int = 2,
-    block_rows: int = BLOCK_ROWS,
+    block_bytes: int = MAX_BROADCAST_BYTES,
     shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best rows, or all.
 
-    Both inputs are as ``quantise`` gives them. A query never finds the row with its own id. Ties go
-    to the smaller id, and a shorter vector counts as padded with zeros.
+    Both inputs are as :func:`wavemart.llm.vectors.quantise` gives them. A query never finds the row
+    with its own id. Ties go to the smaller id, and a shorter vector counts as padded with zeros. If
+    either input is empty, so is the result. Vectors may be of any size, but a score in the result
+    that does not fit 64 bits is an error.
     """
     if k < 1 or slices < 1:
         raise ValueError("A search needs at least one result and one slice")
     # Of equal vectors only the smallest ids can win, however many copies there are.
     rows = store(_best(vectors, "vector", "vec_id", k + 1).drop("rank"), "rows")
     queries = queries.selectExpr("vec_id AS query_id", "vector")
-    count, width = rows.selectExpr("count(*)", "coalesce(max(size(vector)), 0)").first()
-    grid = _Grid(
-        rows,
-        blocks=queries.count() // block_rows + 1,
-        shards=count // shard_rows + 1,
-        slices=slices,
-        slice_width=max(1, -(-width // slices)),
-    )
-
-    heads = grid.scan(queries, partial(_heads, depth=HEAD_PER_RESULT * k))
-    leading = _ranked(grid.resolve(queries, store(heads, "heads")), k)
-    kth = leading.where(f"rank = {k}").selectExpr("query_id", "score AS cutoff", "vec_id AS last")
-    informed = queries.join(kth, "query_id", "left").fillna({"cutoff": _NO_CUTOFF, "last": 0})
-    informed = store(informed, "cutoffs")
-
-    reported = grid.scan(informed, partial(_above_share, slices=slices))
-    seen = reported.groupBy("query_id", "vec_id").agg(
-        F.expr("sum(score) AS known"), F.expr(f"{slices} - count(*) AS unseen")
+    width = rows.selectExpr("greatest(max(size(vector)), 1)").first()[0]
+
+    def best_of(asked: DataFrame, pick: Callable) -> DataFrame:
+        scan = partial(_scan, width=width, slices=slices, pick=pick, k=k)
+        ranked = partial(_best, group="query_id", order="score DESC, vec_id", count=k)
+        return search_in_blocks(asked, rows, scan, _ENTRIES, ranked, shard_rows, block_bytes)
+
+    uninformed = queries.selectExpr("*", f"{-OVERFLOW}L AS cutoff")
+    leading = best_of(uninformed, partial(_heads, depth=HEAD_PER_RESULT * k))
+    kth = leading.where(f"rank = {k}").selectExpr("query_id", "score AS cutoff")
+    informed = queries.join(kth, "query_id", "left").selectExpr(
+        "query_id", "vector", f"coalesce(cutoff, {-OVERFLOW}L) AS cutoff"
     )
-    # An unseen slice scored less than its share, which is at most cutoff / slices + 1.
-    bounded = seen.join(informed.drop("vector"), "query_id")
-    remaining = bounded.where(f"known + unseen * (cutoff DIV {slices} + 1) >= cutoff")
-    resolved = grid.resolve(queries, store(remaining.select("query_id", "vec_id"), "remaining"))
-    return _ranked(resolved, k).select("query_id", "rank", "vec_id", "score")
-
-
-@dataclass(frozen=True)
-class _Grid:
-    """Blocks of queries against shards of rows; each pair of them meets in one task."""
-
-    rows: DataFrame
-    blocks: int
-    shards: int
-    slices: int
-    slice_width: int
-
-    def scan(self, queries: DataFrame, report: Callable) -> DataFrame:
-        """The entries that ``report`` picks from the slice scores of every task."""
-        asked = queries.selectExpr("*", self._block, _every("shard", self.shards))
-        own = F.expr(f"slice(vector, part * {self.slice_width} + 1, {self.slice_width})")
-        sides = [
-            side.selectExpr("*", _every("part", self.slices)).withColumn("vector", own)
-            for side in (asked, self._held)
-        ]
-        task = partial(_scan, width=self.slice_width, report=report)
-        return _meet(*sides, ["block", "shard", "part"], task)
-
-    def resolve(self, queries: DataFrame, pairs: DataFrame) -> DataFrame:
-        """The exact score of each distinct pair. A query travels to a shard once, with a list."""
-        lists = pairs.groupBy("query_id", F.expr(self._shard))
-        asked = lists.agg(F.collect_set("vec_id").alias("wanted")).join(queries, "query_id")
-        task = partial(_resolve, width=self.slices * self.slice_width)
-        return _meet(asked.selectExpr("*", self._block), self._held, ["block", "shard"], task)
-
-    @property
-    def _held(self) -> DataFrame:
-        return self.rows.selectExpr("*", _every("block", self.blocks), self._shard)
-
-    @property
-    def _block(self) -> str:
-        return f"CAST(pmod(xxhash64(query_id), {self.blocks}) AS INT) AS block"
-
-    @property
-    def _shard(self) -> str:
-        return f"CAST(pmod(xxhash64(vec_id), {self.shards}) AS INT) AS shard"
-
-
-def _every(name: str, count: int) -> str:
-    return f"explode(sequence(0, {count - 1})) AS {name}"
-
-
-def _meet(asked: DataFrame, held: DataFrame, cell: list[str], task: Callable) -> DataFrame:
-    def run(queries: pa.Table, rows: pa.Table) -> pa.Table:
-        found = list(task(queries, rows.sort_by("vec_id"))) if len(queries) and len(rows) else []
-        columns = np.concatenate([np.empty((3, 0), np.int64), *found], axis=1)
-        return pa.table(list(columns), ["query_id", "vec_id", "score"])
-
-    return asked.groupBy(*cell).cogroup(held.groupBy(*cell)).applyInArrow(run, _ENTRIES)
+    resolved = best_of(store(informed, "cutoffs"), _sufficient_entries)
+    return resolved.selectExpr("query_id", "rank", "vec_id", f"{checked_score('score')} AS score")
 
 
 def _best(table: DataFrame, group: str, order: str, count: int) -> DataFrame:
@@ -155,48 +81,44 @@ def _best(table: DataFrame, group: str, order: str, count: int) -> DataFrame:
     return table.selectExpr("*", rank).where(f"rank <= {count}")
 
 
-def _ranked(entries: DataFrame, k: int) -> DataFrame:
-    return _best(entries, "query_id", "score DESC, vec_id", k)
-
-
-def _matrix(table: pa.Table, width: int) -> np.ndarray:
-    vectors = table["vector"].combine_chunks()
-    lengths = np.diff(vectors.offsets.to_numpy())
-    matrix = np.zeros((len(vectors), max(width, lengths.max())), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix[:, :width]
-
-
-def _scan(queries: pa.Table, rows: pa.Table, width: int, report: Callable) -> Iterator[np.ndarray]:
-    asked, held, ids = _matrix(queries, width), _matrix(rows, width).T, rows["vec_id"].to_numpy()
-    # Floating-point products are far faster, and exact while every sum stays below 2**53.
-    if width * int(np.abs(asked).max()) * int(np.abs(held).max()) < 2**53:
-        asked, held = asked.astype(np.float64), held.astype(np.float64)
-    for first in range(0, len(queries), _QUERIES_AT_ONCE):
-        some = queries.slice(first, _QUERIES_AT_ONCE)
-        scores = (asked[first : first + len(some)] @ held).astype(np.int64)
-        query_ids = some["query_id"].to_numpy()
-        row, column = np.nonzero(report(scores, some, ids) & (query_ids[:, None] != ids))
-        yield np.stack([query_ids[row], ids[column], scores[row, column]])
-
-
-def _heads(scores: np.ndarray, queries: pa.Table, ids: np.ndarray, depth: int) -> np.ndarray:
-    depth = min(depth, len(ids))
-    lowest = np.partition(scores, -depth, axis=1)[:, [-depth]]
-    above, tied = scores > lowest, scores == lowest
-    return above | (tied & (tied.cumsum(axis=1) <= depth - above.sum(axis=1, keepdims=True)))
-
-
-def _above_share(scores: np.ndarray, queries: pa.Table, ids: np.ndarray, slices: int) -> np.ndarray:
-    # A row with a larger id than the cutoff's loses a tie, so it needs one point more.
-    cutoff, last = (queries[name].to_numpy()[:, None] for name in ("cutoff", "last"))
-    return scores >= np.where(ids > last, cutoff // slices + 1, -(-cutoff // slices))
-
-
-def _resolve(queries: pa.Table, rows: pa.Table, width: int) -> Iterator[np.ndarray]:
-    held, ids = _matrix(rows, width), rows["vec_id"].to_numpy()
-    asked = zip(queries["query_id"].to_pylist(), _matrix(queries, width), queries["wanted"])
-    for query_id, vector, wanted in asked:
-        wanted = wanted.values.to_numpy()
-        scores = held[np.searchsorted(ids, wanted)] @ vector
-        yield np.stack([np.full(len(wanted), query_id), wanted, scores])
+def _scan(
+    queries: pa.Table, shards: Iterator[pa.Table], width: int, slices: int, pick: Callable, k: int
+) -> Iterator[pa.RecordBatch]:
+    """Each query's ``k`` best of the rows that ``pick`` takes from this task's lists."""
+    asked, query_ids = as_matrix(queries["vector"], width), queries["query_id"].to_numpy()
+    cutoffs, firsts = queries["cutoff"].to_numpy(), range(0, len(queries), _QUERIES_AT_ONCE)
+    best = dict.fromkeys(firsts, np.empty((3, 0), np.int64))
+    for shard in shards:
+        held, ids = as_matrix(shard["vector"], width), shard["vec_id"].to_numpy()
+        for first in firsts:
+            some = slice(first, first + _QUERIES_AT_ONCE)
+            parts = (np.array_split(matrix, slices, axis=1) for matrix in (asked[some], held))
+            picked = pick(list(map(inner_products, *parts)), cutoffs[some, None])
+            query, row = np.nonzero(picked & (query_ids[some, None] != ids))
+            scores, query = paired_products(asked[some], held, query, row), query + first
+            entries = np.stack([query_ids[query], ids[row], scores])[:, scores >= cutoffs[query]]
+            best[first] = _leading(np.hstack([best[first], entries]), k)
+    yield pa.record_batch(list(np.hstack(list(best.values()))), ["query_id", "vec_id", "score"])
+
+
+def _heads(lists: list[np.ndarray], cutoffs: np.ndarray, depth: int) -> np.ndarray:
+    picked, depth = np.zeros(lists[0].shape, bool), min(depth, lists[0].shape[1])
+    for scores in lists:
+        np.put_along_axis(picked, np.argpartition(scores, -depth)[:, -depth:], True, axis=1)
+    return picked
+
+
+def _sufficient_entries(lists: list[np.ndarray], cutoffs: np.ndarray) -> np.ndarray:
+    share = cutoffs // len(lists)
+    given = np.logical_or.reduce([scores >= share for scores in lists])
+    # A list that withholds a row scored it below its share. Sums that could overflow bound nothing.
+    upper = sum(np.maximum(scores, share - 1) for scores in lists)
+    is_huge = np.logical_or.reduce([np.abs(scores) >= OVERFLOW // len(lists) for scores in lists])
+    return (given & (upper >= cutoffs)) | is_huge
+
+
+def _leading(entries: np.ndarray, k: int) -> np.ndarray:
+    """Of entries given as rows of query ids, row ids and scores, each query's ``k`` best."""
+    query_ids, ids, scores = entries
+    ordered = entries[:, np.lexsort((ids, -scores, query_ids))]
+    return ordered[:, np.arange(len(ids)) - np.searchsorted(ordered[0], ordered[0]) < k]

@@ -18,6 +18,8 @@ OVERFLOW = 2**63 - 1
 # Doubles hold every whole number below this, and all larger doubles are whole.
 _EXACT = 2**53
 
+_PAIRS_AT_ONCE = 4096
+
 
 def quantise(embeddings: DataFrame, scale: int = 256, keep: Iterable[str] = ()) -> DataFrame:
     """``vec_id``, the ``vector`` floor(scale * x) of each usable ``embedding``, and ``keep``.
@@ -64,8 +66,20 @@ def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     large = np.outer(reach, largest) >= _EXACT
     scores = np.where(large, 0, left @ right.T).astype(np.int64)
     for row, column in zip(*np.nonzero(large)):
-        score = sum(int(a) * int(b) for a, b in zip(left[row], right[column]))
-        scores[row, column] = max(-OVERFLOW, min(score, OVERFLOW))
+        scores[row, column] = _large_product(left[row], right[column])
+    return scores
+
+
+def paired_products(
+    left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
+    """The same for only the pairs of left ``rows`` and right ones that are listed."""
+    large = np.abs(left).sum(axis=1)[rows] * np.abs(right).max(axis=1)[columns] >= _EXACT
+    scores = np.zeros(len(rows), np.int64)
+    for some in np.array_split(np.flatnonzero(~large), len(rows) // _PAIRS_AT_ONCE + 1):
+        scores[some] = np.einsum("ij,ij->i", left[rows[some]], right[columns[some]])
+    for pair in np.flatnonzero(large):
+        scores[pair] = _large_product(left[rows[pair]], right[columns[pair]])
     return scores
 
 
@@ -101,6 +115,10 @@ def search_in_blocks(
     return union_by_name(found)
 
 
+def _large_product(left: np.ndarray, right: np.ndarray) -> int:
+    return max(-OVERFLOW, min(sum(int(a) * int(b) for a, b in zip(left, right)), OVERFLOW))
+
+
 def _search_task(batches, block, search: Callable, shard_rows: int) -> Iterator[pa.RecordBatch]:
     if len(block.value):
         yield from search(block.value, _shards(batches, shard_rows))
