@@ -19,6 +19,7 @@ from wavemart.llm import (
     warc,
 )
 from wavemart.llm.spans import span_report
+from wavemart.llm.vectors import quantise
 from wavemart.sources import files
 from wavemart.sources.scratch import fresh_folder
 
@@ -53,7 +54,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest integer inner product."""
-    vectors = top_k.quantise(read(spark, data_dir, "embeddings"), scale=256)
+    vectors = quantise(read(spark, data_dir, "embeddings"), scale=256)
     return top_k.search(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
