@@ -1,8 +1,11 @@
-from collections import Counter
+import math
+from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
+from xxhash import xxh64_intdigest
 
-from tests.llm.support import corpus, rows_of
+from tests.llm.support import WORD, corpus, rows_of
 from wavemart.llm import mixing, queries
 
 SCHEMA = "doc_id bigint, text string, source string"
@@ -47,9 +50,54 @@ def test_a_single_seed_draws_each_extra_copy_with_the_probability_of_the_fractio
     assert len(first & second) == pytest.approx(6000 * 0.65**2, rel=0.06)
 
 
-def test_small_sources_of_uneven_documents_come_near_their_targets(spark, sample):
-    taken = queries.source_mix(spark, sample).groupBy("source_size", "target").sum("taken")
-    assert all(words == pytest.approx(target, rel=0.1) for _, target, words in rows_of(taken))
+def brute_force_targets(sizes):
+    names = sorted(sizes, key=lambda name: (name is None, name))
+    weights, targets = {name: at % 3 + 1 for at, name in enumerate(names)}, {}
+    while weights:
+        share = (sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        full = [name for name in weights if share * weights[name] > 3 * sizes[name]]
+        for name in full or list(weights):
+            targets[name] = min(3 * sizes[name], share * weights.pop(name))
+    return targets
+
+
+def test_the_sample_corpus_is_mixed_as_brute_force_would(spark, sample):
+    by_source = defaultdict(dict)
+    for doc in pq.read_table(f"{sample}/documents.parquet").to_pylist():
+        by_source[doc["source"]][doc["doc_id"]] = len(WORD.findall(doc["text"] or ""))
+    totals = {name: sum(sizes.values()) for name, sizes in by_source.items()}
+    found = {row.doc_id: row[1:] for row in queries.source_mix(spark, sample).collect()}
+    # Spark hashes each argument with the hash before it as the seed, starting from 42.
+    seed = xxh64_intdigest(bytes(8), 42)
+    for name, target in brute_force_targets(totals).items():
+        fraction, whole = math.modf(target / totals[name])
+        for doc_id, size in by_source[name].items():
+            draw = xxh64_intdigest(doc_id.to_bytes(8, "little"), seed) / 2**64
+            copies = whole + (draw < fraction)
+            expected = (size, totals[name], target, size * copies, copies)
+            assert found[doc_id] == pytest.approx(expected)
+        spread = math.sqrt(fraction * (1 - fraction)) * math.hypot(*by_source[name].values())
+        assert abs(sum(found[doc_id][3] for doc_id in by_source[name]) - target) <= 4 * spread + 1
+
+
+def test_large_documents_are_drawn_at_the_rate_of_their_source(spark):
+    rows = [(at, "w " * (20 if at % 6 else 100), f"s{at // 6:03}") for at in range(6 * 900)]
+    plan = mixing.plan_mix(corpus(spark, rows, SCHEMA), weights=(1, 9))
+    drawn = plan.where("size = 100 AND target < source_size AND copies = 1").count()
+    assert drawn == pytest.approx(450 * 0.2, rel=0.3)
+
+
+def test_a_choice_of_seeds_brings_small_sources_near_their_targets(spark, sample):
+    plan = mixing.plan_mix(queries.read(spark, sample, "documents"), seeds=range(32))
+    taken = plan.selectExpr("*", "size * copies AS taken").groupBy("source_size", "target")
+    totals = rows_of(taken.sum("taken"))
+    assert all(words == pytest.approx(target, rel=0.1) for _, target, words in totals)
+
+
+def test_a_very_long_text_counts_in_full(spark):
+    rows = [(1, "word " * 1_000_000, "a"), (2, "word", "b")]
+    plan = mixing.plan_mix(corpus(spark, rows, SCHEMA))
+    assert rows_of(plan, "size", "target", "copies") == [(1, 3.0, 3), (1_000_000, 999_998.0, 1)]
 
 
 def test_many_sources_take_the_weights_in_turn(spark):

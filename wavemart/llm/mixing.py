@@ -24,7 +24,7 @@ def plan_mix(
     docs: DataFrame,
     weights: Sequence[float] = (1, 2, 3),
     max_repeats: int = 3,
-    seeds: Sequence[int] = range(32),
+    seeds: Sequence[int] = (0,),
 ) -> DataFrame:
     """Each row's ``doc_id``, ``size`` and ``copies``, with its ``source_size`` and ``target``.
 
@@ -34,8 +34,10 @@ def plan_mix(
     source without words gets no copies.
 
     The draw is a hash of a seed and the id (the text, if the id is null), so reruns agree and
-    repeated rows get the same number. One draw can miss the target of a small source by half, so
-    each source takes the one of the ``seeds`` that comes nearest; of equally near ones, the lowest.
+    repeated rows get the same number. An empty table stays empty.
+
+    One draw can miss the target of a small source by half. Given several ``seeds``, each source
+    takes the one that comes nearest, but that all but shuts out documents larger than its target.
     """
     sized = _sizes(docs)
     rates = _with_seeds(sized, _source_rates(sized, weights, max_repeats), seeds)
@@ -48,7 +50,7 @@ def mix(
     docs: DataFrame,
     weights: Sequence[float] = (1, 2, 3),
     max_repeats: int = 3,
-    seeds: Sequence[int] = range(32),
+    seeds: Sequence[int] = (0,),
 ) -> DataFrame:
     """Each row, with all its columns, as many times as ``plan_mix`` says."""
     sized = _sizes(docs)
@@ -68,6 +70,8 @@ def _sizes(docs: DataFrame) -> DataFrame:
 
 def _with_seeds(sized: DataFrame, rates: DataFrame, seeds: Sequence[int]) -> DataFrame:
     """The rates with each source's best ``seed``, marked for broadcast if they fit."""
+    if len(seeds) == 1:
+        return rates.withColumn("seed", F.lit(seeds[0]).cast("bigint"))
     misses = ", ".join(
         f"struct(abs(sum(size * {_copies(f'{seed}L')}) - target) AS miss, {seed}L AS seed)"
         for seed in seeds
