@@ -1,7 +1,9 @@
 """The insults in this file are made up for the tests and aimed at nobody."""
 
+import math
 import random
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -53,6 +55,39 @@ def test_context_separates_quotation_from_abuse(spark):
     assert all(0 <= score <= 1 for score in found)
 
 
+def test_scores_equal_a_brute_force_count_of_hits_and_their_context(spark):
+    generator, terms = random.Random(12), ("abbaab", "babbababba")
+    model = toxicity.ToxicityModel(terms)
+
+    def word():
+        letters = [each for each in generator.choice(terms) if generator.random() > 0.15]
+        return generator.choice(["".join(letters) or "x", "you", "said", *["fine"] * 5])
+
+    def expected(words):
+        counts = dict.fromkeys(["exact", "misspelt", "mentioned", "aimed"], 0)
+        for at, each in enumerate(words):
+            alike = (term for term in terms if term[0] == each[0])
+            if any(distance(term[1:], each[1:]) <= allowed_edits(term) for term in alike):
+                before = words[max(0, at - 5) : at]
+                is_aimed = "you" in before + words[at + 1 : at + 6]
+                kind = "exact" if each in terms else "misspelt"
+                counts["mentioned" if "said" in before and not is_aimed else kind] += 1
+                counts["aimed"] += is_aimed
+        weights = toxicity.PRIOR_WEIGHTS
+        odds = weights["offset"] + sum(weights[k] * (2 - 1 / n) for k, n in counts.items() if n)
+        return 1 / (1 + math.exp(-odds))
+
+    texts = [[word() for _ in range(generator.randrange(25))] for _ in range(300)] * 2
+    assert scores(spark, map(" ".join, texts), model) == pytest.approx(list(map(expected, texts)))
+
+
+def test_a_rare_insult_is_learnt_behind_any_number_of_commoner_terms(spark):
+    rant = " ".join(f"r{number}" for number in range(25_000))
+    rows = [(n, f"{rant} {n}") for n in range(6)] + [(n, f"snarfblat {n}") for n in range(6, 10)]
+    labels = corpus(spark, [(n, 1) for n in range(10)], LABELS)
+    assert "snarfblat" in toxicity.train_toxicity_model(corpus(spark, rows), labels).terms
+
+
 def test_terms_are_learnt_and_seeds_and_neighbours_refuted(spark):
     generator = random.Random(10)
     rows = [(n, f"{prose(generator, 30)} blorgat{generator.choice('aeiou')}n") for n in range(40)]

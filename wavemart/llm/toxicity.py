@@ -8,6 +8,7 @@ logistic model over these counts gives the score. Only the text is ever an input
 """
 
 import heapq
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
@@ -16,18 +17,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wavemart.functions.sql import is_in
 from wavemart.llm.batches import release_memory, small_batches
 from wavemart.llm.lexicon import EXACT, STEM, FuzzyLexicon
 from wavemart.llm.logistic import fit_logistic, sigmoid
-from wavemart.llm.tables import labelled_sample, store
+from wavemart.llm.tables import broadcast_if_small, labelled_sample, store
 
 MAX_TRAINING_ROWS = 20_000
-MAX_CANDIDATE_TERMS = 20_000
-MAX_HARMLESS_WORDS = 100_000
 MIN_PRECISION = 0.75
 MIN_GAIN = 2
 STEM_LENGTHS = range(4, 9)
@@ -79,7 +78,10 @@ class ToxicityModel:
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
-    """A score from 0 to 1 for a whole text. Null and empty texts score as one without any hit."""
+    """A score from 0 to 1 for a whole text. Null and empty texts score as one without any hit.
+
+    Each row is scored on its own, so repeated rows score alike and an empty table stays empty.
+    """
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         reader = _Reader(model)
@@ -97,7 +99,8 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from ``labels.toxic`` on a sample of at most ``max_rows`` labelled documents.
 
-    Copies of a text count once. Without any label the result is the seed model.
+    That is the only bound: every word of those documents is considered. Copies of a text count
+    once. Without any label the result is the seed model.
     """
     sample = labelled_sample(docs, labels, "toxic", max_rows)
     sample = store(sample.groupBy("text").agg(F.max("label").alias("label")), "labelled")
@@ -108,9 +111,8 @@ def train_toxicity_model(
     )
 
     near = sample.where("label = 0").mapInArrow(partial(_near_misses, model=model), "word string")
-    usual = near.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word")
-    words = usual.limit(MAX_HARMLESS_WORDS).collect()
-    model = replace(model, harmless=frozenset(row.word for row in words))
+    usual = near.groupBy("word").count().where("count > 1")
+    model = replace(model, harmless=frozenset(row.word for row in usual.collect()))
 
     described = sample.mapInArrow(partial(_evidence, model=model), "label int, x array<double>")
     cells = sorted(described.groupBy("label", "x").count().collect())
@@ -179,55 +181,70 @@ def _learn_terms(sample: DataFrame) -> tuple[str, ...]:
     counted = sample.mapInArrow(_term_counts, "term string, toxic bigint, clean bigint")
     totals = counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean")))
     is_seed, is_precise = is_in("term", SEED_TERMS), f"toxic >= {MIN_PRECISION} * (toxic + clean)"
-    ranked = totals.where(f"{is_seed} OR toxic > 1 AND {is_precise}").orderBy(
-        F.expr(is_seed).desc(), F.desc("toxic"), "term"
-    )
-    rows = ranked.limit(MAX_CANDIDATE_TERMS).collect()
-    refuted = {row.term for row in rows if row.clean > max(1, row.toxic)}
-    clean = {row.term: row.clean for row in rows if row.term not in refuted}
+    can_gain = f"toxic - clean > {MIN_GAIN}"
+    candidates = store(totals.where(f"{is_seed} OR {can_gain} AND {is_precise}"), "terms")
 
-    present = sample.where("label = 1").mapInArrow(
-        partial(_terms_present, wanted=frozenset(clean)), "terms array<string>"
-    )
-    seeds = [term for term in SEED_TERMS if term not in refuted]
-    return tuple(sorted(_cover(sorted(row.terms for row in present.collect()), clean, seeds)))
+    toxic = sample.where("label = 1").selectExpr("text", "xxhash64(text) AS document")
+    present = toxic.mapInArrow(_terms_present, "document bigint, term string")
+    held = present.join(broadcast_if_small(candidates), "term").groupBy("term")
+    listed = held.agg(F.collect_list("document").alias("documents"))
+    holders = store(candidates.join(listed, "term", "left"), "holders")
 
+    seen = {row.term: row for row in holders.where(is_seed).collect()}
+    refuted = {term for term, row in seen.items() if row.clean > max(1, row.toxic)}
+    seeds = {term: [] for term in SEED_TERMS if term not in refuted}
+    seeds |= {term: seen[term].documents or [] for term in seeds if term in seen}
+    others = holders.where(f"NOT {is_seed}").orderBy(F.expr("clean - toxic"), "term")
+    return tuple(sorted(_cover(seeds, others.toLocalIterator())))
 
-def _cover(documents: list[list[str]], clean: dict[str, int], seeds: list[str]) -> set[str]:
+
+def _cover(seeds: dict[str, list[int]], candidates: Iterable[Row]) -> set[str]:
     """Greedily pick terms for the toxic documents that they newly explain.
 
     A document is worth a quarter as much with each chosen term in it, and each clean document
     costs one. The rare words of a toxic text and its near copies thus stay out of the lexicon.
+
+    Gains only fall. So the ``candidates`` are streamed by their first gain, highest first, and one
+    is held only while it may still be chosen.
     """
-    holders = defaultdict(list)
-    for number, terms in enumerate(documents):
-        for term in terms:
-            holders[term].append(number)
-    worth, chosen = np.ones(len(documents)), set()
-
-    def choose(term: str) -> None:
-        explained, letters = set(holders[term]), _letters(term)
-        chosen.add(term)
-        worth[holders[term]] /= 4
-        # A longer or shorter form of the term gets no credit for the same documents.
-        for other, numbers in holders.items():
+    worth, chosen, queue = defaultdict(lambda: 1.0), {}, []
+
+    def unexplained(term: str, documents: list[int]) -> list[int]:
+        # A longer or shorter form of a chosen term gets no credit for the same documents.
+        letters = _letters(term)
+        for other, explained in chosen.items():
             if letters.startswith(_letters(other)) or _letters(other).startswith(letters):
-                holders[other] = [number for number in numbers if number not in explained]
+                documents = [document for document in documents if document not in explained]
+        return documents
 
-    def entry(term: str) -> tuple:
-        # Of equally good terms, the longest matches the fewest unseen words.
-        return clean.get(term, 0) - worth[holders[term]].sum(), -len(_letters(term)), term
+    def choose(term: str, documents: list[int]) -> None:
+        chosen[term] = set(unexplained(term, documents))
+        for document in chosen[term]:
+            worth[document] /= 4
+
+    def gain(row: Row) -> float:
+        return math.fsum(worth[each] for each in unexplained(row.term, row.documents)) - row.clean
 
-    for term in seeds:
-        choose(term)
-    queue = sorted(map(entry, holders))
-    while queue and queue[0][0] < -MIN_GAIN:
-        current = entry(queue[0][-1])
-        if current == queue[0]:
-            choose(heapq.heappop(queue)[-1])
-        else:
-            heapq.heapreplace(queue, current)
-    return chosen
+    def offer(row: Row) -> None:
+        # Of equally good terms, the longest matches the fewest unseen words.
+        if (current := gain(row)) > MIN_GAIN:
+            heapq.heappush(queue, (-current, -len(_letters(row.term)), row))
+
+    def choose_all_above(bound: float) -> None:
+        while queue and -queue[0][0] > bound:
+            negated, _, row = heapq.heappop(queue)
+            if gain(row) == -negated:
+                choose(row.term, row.documents)
+            else:
+                offer(row)
+
+    for seed in seeds.items():
+        choose(*seed)
+    for candidate in candidates:
+        choose_all_above(candidate.toxic - candidate.clean)
+        offer(candidate)
+    choose_all_above(MIN_GAIN)
+    return set(chosen)
 
 
 def _letters(term: str) -> str:
@@ -264,12 +281,12 @@ def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flush()
 
 
-def _terms_present(
-    batches: Iterable[pa.RecordBatch], wanted: frozenset[str]
-) -> Iterator[pa.RecordBatch]:
-    for texts, _ in _texts(batches):
-        terms = [sorted(_terms_of(text) & wanted) for text in texts]
-        yield pa.record_batch({"terms": pa.array(terms, pa.list_(pa.string()))})
+def _terms_present(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        found = [list(_terms_of(text)) for text in batch["text"].to_pylist()]
+        terms = pa.array(found, pa.list_(pa.string()))
+        documents = batch["document"].take(terms.value_parent_indices())
+        yield pa.record_batch({"document": documents, "term": terms.values})
 
 
 def _near_misses(
