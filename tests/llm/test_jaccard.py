@@ -72,6 +72,22 @@ def test_pairs_hold_every_link_between_different_sets(spark, rows):
     )
 
 
+@pytest.mark.parametrize("bare_pages", [0, 1])
+def test_pages_of_one_template_just_under_the_threshold_are_not_paired(
+    spark, monkeypatch, bare_pages
+):
+    traversed, shipped = jaccard._traversed, []
+    monkeypatch.setattr(
+        jaccard, "_traversed", lambda *given: shipped.append(given[0].count()) or traversed(*given)
+    )
+    template = " ".join(f"t{at}" for at in range(200))
+    pages = [" ".join([template, *(f"own{page}x{at}" for at in range(14))]) for page in range(400)]
+    rows = list(enumerate(pages + [template] * bare_pages))
+    result = jaccard.near_duplicate_components(corpus(spark, rows), 3, 90, part_shingles=5000)
+    assert rows_of(result) == brute_force(rows, 3, 90)
+    assert sum(shipped) <= 4 * len(rows) * bare_pages
+
+
 def test_a_much_repeated_row_is_compared_once(spark):
     # Pair by pair, these rows would take over a billion comparisons.
     text = prose(random.Random(2), 100)

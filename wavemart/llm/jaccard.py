@@ -5,6 +5,9 @@ corpus would be traversed almost in full. The corpus is therefore first cut into
 no link: with all shingles in one order, rare ones first, two similar sets share one of their first
 few shingles. Each block gets signature trees, and their dual traversal finds and verifies links.
 
+The shingles before two sets' first common one count against their similarity, so in at least one of
+them it must come early. Pages of one template that are just too different therefore never meet.
+
 A text's set holds its distinct runs of ``words`` words, with A-Z lower-cased. A text with fewer
 words has one shingle, and a null text or one without words has none and links with nothing.
 Shingles are compared by their length and a 54-bit hash.
@@ -47,7 +50,7 @@ def near_duplicate_components(
     Two documents link when their Jaccard similarity is at least ``percent`` per cent, and the
     component is the smallest id reachable by links. A repeated row is returned as often as it
     occurs. Rows that share an id are each linked by their own text. A row with a null id links
-    with nothing and has a null component.
+    with nothing and has a null component. An empty table stays empty.
     """
     return _components(docs, words, percent, part_shingles).drop("row_key")
 
@@ -157,10 +160,11 @@ def _blocks(
     )
     postings = _useful_postings(classes, percent)
     holders = postings.groupBy("token", "band").agg(
-        F.expr("min(doc_id) AS block"), F.expr("count(*) AS n")
+        F.expr("min(doc_id) AS block"), F.expr("count(*) > 1 AND bool_or(is_early) AS can_link")
     )
-    led = postings.join(store(holders.where("n > 1"), "leaders"), ["token", "band"])
-    placed = store(led.select("block", "doc_id", "size").distinct(), "placed")
+    led = postings.join(store(holders.where("can_link"), "leaders"), ["token", "band"])
+    is_early = F.expr("bool_or(is_early) AS is_early")
+    placed = store(led.groupBy("block", "doc_id", "size").agg(is_early), "placed")
     sizes = store(placed.groupBy("block").agg(_parts_needed(part_shingles, "parts")), "blocks")
     # A part is sized for one text of each set, however often that row is repeated.
     fetched = placed.join(sizes, "block").join(texts, "doc_id")
@@ -184,7 +188,8 @@ def _useful_postings(classes: DataFrame, percent: int) -> DataFrame:
     leading = counted.where(f"n >= {needed} AND place <= size * {100 - percent} DIV 100")
     band = f"floor(ln(size) / {math.log(100 / percent) + 1e-6}D)"
     bands = f"explode(array({band}, {band} + 1)) AS band"
-    return store(leading.selectExpr("doc_id", "size", "token", bands), "postings")
+    is_early = f"(size - place) * {100 - percent} >= {2 * percent}L * place AS is_early"
+    return store(leading.selectExpr("doc_id", "size", "token", is_early, bands), "postings")
 
 
 def _parts_needed(part_shingles: int, name: str):
@@ -248,7 +253,8 @@ def _join_parts(
 ) -> DataFrame:
     """The components after adding the links that run between the parts of large blocks.
 
-    Two sets of a block's main component need no comparison. Every other set probes all parts.
+    Two sets of a block's main component need no comparison. Every other set probes all parts, or
+    only the early sets if it is not early itself.
     """
     known = members.join(components, members.doc_id == components.node, "left")
     labelled = store(
@@ -258,8 +264,16 @@ def _join_parts(
     sizes = labelled.groupBy("block", "label").count().groupBy("block")
     main = store(sizes.agg(F.expr("max(struct(count, label)).label AS label")), "main")
     strays = store(labelled.join(main, ["block", "label"], "left_anti"), "strays")
-    probing = store(strays.groupBy("block").agg(_parts_needed(part_shingles, "probe_parts")), "n")
-    cells = _cells(strays.join(probing, "block"), labelled.join(probing, "block"))
+
+    def meeting(probes: DataFrame, targets: DataFrame) -> DataFrame:
+        across = probes.groupBy("block").agg(_parts_needed(part_shingles, "probe_parts"))
+        down = targets.groupBy("block").agg(_parts_needed(part_shingles, "parts"))
+        grids = store(across.join(down, "block"), "grids")
+        return _cells(*(side.drop("parts").join(grids, "block") for side in (probes, targets)))
+
+    late = meeting(strays.where("NOT is_early"), labelled.where("is_early"))
+    early = meeting(strays.where("is_early"), labelled)
+    cells = early.union(late.withColumn("cell", F.expr("~cell")))
     connect = partial(_spanning_edges, links=links_across, percent=percent)
     bridges = store(_traversed(cells, connect, words, 2), "bridges")
     if bridges.isEmpty():
