@@ -1,45 +1,65 @@
 """From raw documents to token ids for training: filter, deduplicate, mix and tokenise.
 
 Every stage takes the session, the rows that its predecessor kept and the folder of tables. All but
-the last return the columns that they were given.
+the last return the columns that they were given. All read whole texts of any length, and give no
+rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavemart.llm import jaccard, line_dedup, mixing, queries, toxicity
+from wavemart.llm import line_dedup, mixing, queries, stumps, toxicity
 from wavemart.llm.tables import store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows that score below one half. Null and empty texts hold no abuse and stay."""
+    """The rows that score below one half.
+
+    Null and empty texts hold no abuse and stay. Repeated rows all stay or all go.
+    """
     model = queries.toxicity_model(spark, sf_dir)
     return docs.where(toxicity.toxicity_score(F.col("text"), model) < 0.5)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row, without the lines that three documents share. ``n_chars`` follows the text."""
+    """The rows without the lines that three documents share; one that this leaves blank goes.
+
+    ``n_chars`` follows the text. Null and blank texts stay as they are, and repeated rows count as
+    one document and are all treated alike.
+    """
     others = F.struct("*").withField("text", F.lit("")).alias("original")
     cleaned = line_dedup.remove_repeated_lines(docs.select("doc_id", "text", others))
     row = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.expr("IF(n_dropped > 0, length(text), original.n_chars)")
         row = row.withField("n_chars", length)
-    return cleaned.select(row.alias("row")).select("row.*")
+    left = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return left.select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each group that shares 80% of its five-word shingles, and all without words."""
-    return jaccard.keep_one_per_component(docs, words=5, percent=80)
+    """One row of each group that shares 80% of its five-word shingles, now or as first read.
+
+    The row that has lost least to line removal stays, and of equals the smallest id. Rows without
+    words or with a null id all stay, and other repeated rows stay once.
+    """
+    earlier = queries.read(spark, sf_dir, "documents")
+    return stumps.keep_fullest_copies(docs, earlier, words=5, percent=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row up to three times, so that the sources weigh 1, 2 and 3 in turn."""
+    """Each row up to three times, so that the sources weigh 1, 2 and 3 in turn.
+
+    The null source comes last, a null text has no words, and repeated rows are repeated alike.
+    """
     return mixing.mix(docs, weights=(1, 2, 3), max_repeats=3)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, repeats included, with digests of them and of their decoding."""
+    """The token ids of every row, repeats included, with digests of them and of their decoding.
+
+    A null or empty text has no tokens.
+    """
     return queries.tokenised(docs)
 
 

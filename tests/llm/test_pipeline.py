@@ -56,6 +56,28 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path, texts):
     ]
 
 
+def test_copies_leave_one_whole_document_and_no_stump(spark, tmp_path):
+    generator = random.Random(12)
+    exact, near = ([prose(generator, 30) for _ in range(6)] for _ in range(2))
+    edited = [[*near[:at], f"{near[at]} edit", *near[at + 1 :]] for at in range(3)]
+    texts = [*map("\n".join, [exact] * 3 + edited), NOTICE, f"short but mine\n{NOTICE}"]
+    texts += [f"{prose(generator, 300_000)}\n{NOTICE}"]
+    rows = [(doc_id, text, "a", len(text), "x") for doc_id, text in enumerate(texts)]
+    result = corpus_pipeline.run(spark, folder_with(spark, tmp_path, rows))
+    kept = {2: texts[2], 5: texts[5], 7: "short but mine", 8: texts[8]}
+    assert rows_of(result, "doc_id", "decoded_sha256") == [
+        (doc_id, hashlib.sha256(text.encode()).hexdigest()) for doc_id, text in kept.items()
+    ]
+
+
+def test_a_text_that_is_not_what_is_left_of_the_stored_one_is_judged_alone(spark, tmp_path):
+    copied = prose(random.Random(13), 100)
+    folder = folder_with(spark, tmp_path, [(doc_id, copied, "a", 0, "x") for doc_id in (1, 2)])
+    docs = corpus(spark, [(1, "one thing"), (2, "another thing"), (3, "one thing")])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+    assert rows_of(kept, "doc_id") == [(1,), (2,)]
+
+
 def test_the_sample_corpus_is_filtered_mixed_and_tokenised(spark, sample):
     result = corpus_pipeline.run(spark, sample)
     copies = Counter(rows_of(result, "doc_id"))
