@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import corpus, in_order, prose
+from wavemart.llm import repeats
 from wavemart.llm.repeats import remove_repeats
 from wavemart.llm.suffix_array import suffix_array
 
@@ -57,6 +58,23 @@ def test_removal_equals_brute_force_whether_or_not_anchors_are_split(spark, max_
     assert cleaned(spark, rows, 400, max_group_bytes) == in_order(brute_force(rows, 400))
 
 
+def test_a_hot_group_has_one_run_for_each_piece(spark, monkeypatch):
+    store, runs = repeats.store, []
+
+    def watch(rows, purpose):
+        stored = store(rows, purpose)
+        if purpose == "runs":
+            runs.append(stored.groupBy("anchor", "digest").count().selectExpr("max(count)").first())
+        return stored
+
+    monkeypatch.setattr(repeats, "store", watch)
+    text = prose(random.Random(4), 200)
+    texts = [text] * 100 + [f"{text[:at]}!{text[at:]}" for at in range(0, 1000, 10)]
+    rows = list(enumerate(texts))
+    assert cleaned(spark, rows, 400, 4000) == in_order(brute_force(rows, 400))
+    assert len(runs) > 1 and set(runs) == {(1,)}
+
+
 def test_short_strings_over_a_tiny_alphabet(spark):
     generator = random.Random(3)
     rows = [(at, "".join(generator.choices("ab\0", k=generator.randrange(90)))) for at in range(60)]

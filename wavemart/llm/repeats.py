@@ -134,10 +134,10 @@ def _with_bytes(candidates: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _repeated_runs(pieces: DataFrame, length: int, stride: int, max_bytes: int) -> DataFrame:
-    """For distinct pieces, the runs of bytes (``low``, ``high``) that repeated windows cover.
+    """For each distinct piece, the run of bytes (``low``, ``high``) that repeated windows cover.
 
-    The windows of a piece span at most ``stride`` positions. At 1 the key is the whole window,
-    so no group can be crowded.
+    The windows of a piece span at most ``stride`` positions and so all overlap, which leaves at
+    most one run. At 1 the key is the whole window, so no group can be crowded.
     """
     weights = pieces.groupBy("anchor").agg(F.expr("sum(length(bytes)) AS weight"))
     crowded = store(weights.where(f"weight > {max_bytes}").drop("weight"), "crowded")
@@ -148,9 +148,10 @@ def _repeated_runs(pieces: DataFrame, length: int, stride: int, max_bytes: int)
     merged = parts.groupBy(*_PIECE, "lead", "bytes").agg(F.sum("copies").alias("copies"))
     inner = _repeated_runs(store(merged, "distinct"), length, finer, max_bytes)
     lifted = parts.drop("bytes").join(store(inner, "runs"), _PIECE)
-    return _sort_and_compare(pieces.join(crowded, "anchor", "left_anti"), length).unionByName(
-        lifted.selectExpr("whole.*", "shift + low AS low", "shift + high AS high")
+    whole_runs = lifted.groupBy("whole.anchor", "whole.digest").agg(
+        F.expr("min(shift + low) AS low"), F.expr("max(shift + high) AS high")
     )
+    return _sort_and_compare(pieces.join(crowded, "anchor", "left_anti"), length).union(whole_runs)
 
 
 def _split(pieces: DataFrame, length: int, stride: int) -> DataFrame:
