@@ -7,8 +7,8 @@ partitions:
 1. Each window picks an anchor inside itself from its own bytes alone (a minimiser), so equal
    windows pick equal anchors. Consecutive windows with the same anchor form a piece.
 2. Pieces whose anchor occurs nowhere else cannot repeat, and stay where they are.
-3. The others are shuffled by anchor. Two copies of a piece stand for any number, and an anchor
-   with too many different pieces is split by longer keys until every group fits a task.
+3. The others are shuffled by anchor. A piece with copies travels once and repeats as a whole. An
+   anchor with too many different pieces is split by longer keys until every group fits a task.
 4. Each partition sorts its suffixes by the difference-cover algorithm and compares the first
    ``length`` bytes of neighbours.
 """
@@ -197,9 +197,9 @@ def _find_runs(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Re
     )
     gathered, size = [], 0
     for _, group in groupby(rows, key=lambda row: row[0]):
-        for anchor, digest, copies, piece in group:
-            gathered.append((anchor, digest, min(copies, 2), piece))
-            size += min(copies, 2) * len(piece)
+        for row in group:
+            gathered.append(row)
+            size += len(row[-1])
         if size >= SORT_BYTES:
             yield _runs_in(gathered, length)
             gathered, size = [], 0
@@ -208,23 +208,22 @@ def _find_runs(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Re
 
 
 def _runs_in(rows: list[tuple], length: int) -> pa.RecordBatch:
-    anchors, digests, copies, pieces = zip(*rows)
-    strings = [*pieces, *(piece for piece, count in zip(pieces, copies) if count > 1)]
-    sizes = np.array([len(string) for string in strings])
-    offsets = np.cumsum(sizes) - sizes
-    found = repeated_starts(b"".join(strings), ranges(offsets, sizes - length + 1), length)
-    owners = np.searchsorted(offsets, found, "right") - 1
-    found, owners = found[owners < len(pieces)], owners[owners < len(pieces)]
-    opens = (np.diff(found, prepend=-length - 1) > length) | (np.diff(owners, prepend=-1) > 0)
-    closes, owners = np.roll(opens, -1), owners[opens]
-    return pa.record_batch(
-        {
-            "anchor": np.array(anchors, np.int64)[owners],
-            "digest": np.array(digests, np.int64)[owners],
-            "low": (found[opens] - offsets[owners]).astype(np.int32),
-            "high": (found[closes] + length - offsets[owners]).astype(np.int32),
-        }
-    )
+    *numbers, pieces = zip(*rows)
+    anchors, digests, copies = np.array(numbers, np.int64)
+    sizes = np.array([len(piece) for piece in pieces], np.int32)
+    lows, highs = np.where(copies > 1, 0, sizes), np.where(copies > 1, sizes, 0)
+    # An anchor all of whose pieces have copies leaves nothing to find.
+    open_ones = np.flatnonzero(np.isin(anchors, anchors[copies == 1]))
+    if len(open_ones):
+        data, sizes = b"".join(pieces[each] for each in open_ones), sizes[open_ones]
+        offsets = np.cumsum(sizes) - sizes
+        found = repeated_starts(data, ranges(offsets, sizes - length + 1), length)
+        owners = np.searchsorted(offsets, found, "right") - 1
+        starts = (found - offsets[owners]).astype(np.int32)
+        np.minimum.at(lows, open_ones[owners], starts)
+        np.maximum.at(highs, open_ones[owners], starts + length)
+    runs = pa.record_batch({"anchor": anchors, "digest": digests, "low": lows, "high": highs})
+    return runs.filter(lows < highs)
 
 
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
