@@ -1,14 +1,16 @@
+import hashlib
 import random
 from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.support import corpus, in_order, prose
-from wavemart.llm import repeats
+from tests.llm.support import WORD, corpus, in_order, prose, rows_of
+from wavemart.llm import queries, repeats
 from wavemart.llm.repeats import remove_repeats
 from wavemart.llm.suffix_array import suffix_array
 
@@ -27,6 +29,14 @@ def brute_force(rows, length):
         yield doc_id, len(text), [(run[0], run[-1] + 1) for run in runs], kept
 
 
+def passage_words(rows, width):
+    texts = [(row, tuple(WORD.findall(row[1] or ""))) for row in rows]
+    runs = [(row, at, text[at : at + width]) for row, text in texts for at in range(len(text))]
+    seen = Counter(run for _, _, run in runs if len(run) == width)
+    covered = {(row, at + step) for row, at, run in runs if seen[run] > 1 for step in range(width)}
+    return Counter(doc_id for (doc_id, _), _ in covered)
+
+
 def cleaned(spark, rows, *arguments):
     result = remove_repeats(corpus(spark, rows), *arguments).collect()
     return in_order(
@@ -81,10 +91,32 @@ def test_short_strings_over_a_tiny_alphabet(spark):
     assert cleaned(spark, rows, 9, 300) == in_order(brute_force(rows, 9))
 
 
+@pytest.mark.parametrize("width, max_group_bytes", [(50, 1500), (1, 256 * 1024)])
+def test_passages_of_words_equal_brute_force(spark, width, max_group_bytes):
+    generator = random.Random(5)
+    passage, other, twice = (prose(generator, 60, 9) for _ in range(3))
+    texts = [None, "", "a " * 50, "b " * 51, passage.replace(" ", " \n"), f"{twice} ü {twice}"]
+    texts += [f"{other[: 3 * 49]} {end}" for end in ("one", "two")]
+    texts += [f"{prose(generator, n, 3)} {passage} {prose(generator, 9, 3)}" for n in range(40)]
+    rows = [*enumerate(texts), (None, passage), (5, passage), *[(-1, prose(generator, 70))] * 2]
+    found = repeats.count_passage_words(corpus(spark, rows), width, max_group_bytes)
+    assert dict(rows_of(found)) == passage_words(rows, width)
+
+
+def test_the_sample_corpus_is_reported_as_brute_force_would(spark, sample):
+    docs = pq.read_table(f"{sample}/documents.parquet").to_pylist()
+    rows = [(doc["doc_id"], doc["text"]) for doc in docs]
+    words = passage_words(rows, 50)
+    assert rows_of(queries.suffix_array_dedup(spark, sample)) == in_order(
+        (doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest(), words[doc_id])
+        for doc_id, size, runs, kept in brute_force(rows, 400)
+    )
+
+
 def test_matches_never_cross_documents(spark):
     rows = [(1, "abcd"), (2, "efgh"), (3, "cdef")]
     assert [row[2] for row in cleaned(spark, rows, 4)] == [[], [], []]
 
 
 def test_an_empty_table_stays_empty(spark):
-    assert cleaned(spark, []) == []
+    assert cleaned(spark, []) == [] == repeats.count_passage_words(corpus(spark, [])).collect()

@@ -94,14 +94,20 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that repeat, and a digest of the rest."""
-    return repeats.remove_repeats(read(spark, data_dir, "documents"), length=400).selectExpr(
+    """How much of each document lies in 400-byte strings that repeat, and a digest of the rest.
+
+    Fifty words can be under 400 bytes and then stay, so ``n_passage_words`` reports them besides.
+    """
+    docs = read(spark, data_dir, "documents")
+    passages = repeats.count_passage_words(docs, words=50)
+    removal = repeats.remove_repeats(docs, length=400).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "CAST(size(removed) AS BIGINT) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+    return removal.join(passages, "doc_id", "left").fillna(0, ["n_passage_words"])
 
 
 def byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

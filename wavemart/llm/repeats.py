@@ -11,11 +11,14 @@ partitions:
    anchor with too many different pieces is split by longer keys until every group fits a task.
 4. Each partition sorts its suffixes by the difference-cover algorithm and compares the first
    ``length`` bytes of neighbours.
+
+The same steps find repeated runs of words, in texts spelt with one symbol for each word.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from wavemart.llm.batches import eight_bytes, list_array, ranges, small_batches
+from wavemart.llm.batches import eight_bytes, list_array, ranges, small_batches, split_words
 from wavemart.llm.suffix_array import repeated_starts
 from wavemart.llm.tables import DOC_ID, ROW_KEY, ROW_KEY_TYPE, TEXT_BYTES, store
 
@@ -33,6 +36,28 @@ SPLIT_FACTOR = 8
 
 _PIECE = ["anchor", "digest"]
 _SHUFFLING = np.uint64(0x9E3779B97F4A7C15)
+_WORD_BYTES = 4
+
+
+class _Window(NamedTuple):
+    """Strings of ``length`` bytes in a text whose symbols take ``step`` bytes each."""
+
+    length: int
+    step: int = 1
+
+    @property
+    def anchor_length(self) -> int:
+        """Long enough to be rare by chance, short enough that many windows share one anchor."""
+        return max(1, self.length // self.step // 4) * self.step
+
+    @property
+    def anchor_places(self) -> int:
+        return (self.length - self.anchor_length) // self.step + 1
+
+    def starts(self, offsets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Where the windows of some strings start, when those lie at the ``offsets``."""
+        counts = np.maximum((sizes - self.length) // self.step + 1, 0)
+        return ranges(offsets // self.step, counts) * self.step
 
 
 def remove_repeats(
@@ -43,22 +68,13 @@ def remove_repeats(
     Every row gives ``doc_id``, ``n_bytes``, the maximal ``removed`` runs (``start`` and exclusive
     ``end``) and the ``kept`` bytes, which may cut a character in two. Texts are UTF-8 and a null
     text is empty. Matches may overlap and may lie in one document, but never cross documents.
-    Each row counts as a document whatever its id, so a repeated row repeats its own text.
+    Each row counts as a document whatever its id, so a repeated row repeats its own text. An
+    empty table stays empty.
     """
     if length < 1:
         raise ValueError("A repeated string needs at least one byte")
     texts = docs.selectExpr(DOC_ID, ROW_KEY, TEXT_BYTES)
-    schema = f"row_key {ROW_KEY_TYPE}, anchor bigint, digest bigint, start int, size int, lead int"
-    cut = texts.drop("doc_id").mapInArrow(partial(_cut_pieces, length=length), schema)
-    pieces = store(cut, "pieces")
-    shared = store(pieces.groupBy("anchor").count().where("count > 1").drop("count"), "anchors")
-    candidates = store(pieces.join(shared, "anchor"), "candidates")
-
-    distinct = _with_bytes(candidates, texts)
-    runs = _repeated_runs(distinct, length, length - _anchor_length(length) + 1, max_group_bytes)
-    covered = candidates.join(store(runs, "runs"), _PIECE).groupBy("row_key")
-    span = "struct(start + low AS low, start + high AS high)"
-    spans = store(covered.agg(F.expr(f"collect_set({span}) AS spans")), "spans")
+    spans = _repeated_spans(texts.drop("doc_id"), _Window(length), max_group_bytes)
     cuts = texts.join(spans, "row_key", "left").selectExpr(
         "doc_id", "text", "spans.low AS lows", "spans.high AS highs"
     )
@@ -68,31 +84,73 @@ def remove_repeats(
     return cleaned.selectExpr("doc_id", "n_bytes", removed, "kept")
 
 
-def _anchor_length(length: int) -> int:
-    """Long enough to be rare by chance, short enough that many windows share one anchor."""
-    return max(1, length // 4)
+def count_passage_words(
+    docs: DataFrame, words: int = 50, max_group_bytes: int = MAX_GROUP_BYTES
+) -> DataFrame:
+    """How many words of a document lie in a run of so many ``words`` that also starts elsewhere.
 
+    This finds passages of short words that a length in bytes misses, however they are spaced.
+    Each ``doc_id`` with any such word has one row with its ``n_passage_words``, summed over its
+    different texts. Words are known by 32-bit hashes. All else is as in :func:`remove_repeats`.
+    """
+    if words < 1:
+        raise ValueError("A passage needs at least one word")
+    texts = docs.selectExpr(ROW_KEY, TEXT_BYTES)
+    spelt = texts.mapInArrow(_spell_words, f"row_key {ROW_KEY_TYPE}, text binary")
+    spans = _repeated_spans(spelt, _Window(_WORD_BYTES * words, _WORD_BYTES), max_group_bytes)
+    further = "greatest(0, span.high - greatest(span.low, seen.reach))"
+    covered = (
+        "aggregate(sort_array(spans), struct(0 AS reach, 0 AS size), (seen, span) -> "
+        f"struct(greatest(seen.reach, span.high) AS reach, seen.size + {further} AS size)).size"
+    )
+    # Row keys give a null id as 0, so the ids are looked up.
+    named = spans.join(docs.selectExpr(DOC_ID, ROW_KEY).distinct(), "row_key")
+    total = F.expr(f"sum({covered}) DIV {_WORD_BYTES} AS n_passage_words")
+    return named.groupBy("doc_id").agg(total)
+
+
+def _repeated_spans(texts: DataFrame, window: _Window, max_group_bytes: int) -> DataFrame:
+    """For each ``row_key`` with a repeated window, overlapping ``spans`` that cover them all."""
+    schema = f"row_key {ROW_KEY_TYPE}, anchor bigint, digest bigint, start int, size int, lead int"
+    pieces = store(texts.mapInArrow(partial(_cut_pieces, window=window), schema), "pieces")
+    shared = store(pieces.groupBy("anchor").count().where("count > 1").drop("count"), "anchors")
+    candidates = store(pieces.join(shared, "anchor"), "candidates")
 
-def _cut_pieces(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    distinct = _with_bytes(candidates, texts)
+    runs = _repeated_runs(distinct, window, window.anchor_places, max_group_bytes)
+    covered = candidates.join(store(runs, "runs"), _PIECE).groupBy("row_key")
+    span = "struct(start + low AS low, start + high AS high)"
+    return store(covered.agg(F.expr(f"collect_set({span}) AS spans")), "spans")
+
+
+def _spell_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        words = split_words(batch["text"].to_pylist())
+        symbols = words.hashes.astype(f"u{_WORD_BYTES}")
+        spelt = [symbols[start:end].tobytes() for start, end in pairwise(words.bounds.tolist())]
+        yield pa.record_batch({"row_key": batch["row_key"], "text": pa.array(spelt, pa.binary())})
+
+
+def _cut_pieces(batches: Iterable[pa.RecordBatch], window: _Window) -> Iterator[pa.RecordBatch]:
     """Each piece's place, the hashes of its anchor and bytes, and the ``lead`` to the anchor."""
-    anchor_length = _anchor_length(length)
+    length, step = window
     for batch in small_batches(batches):
         texts = batch["text"].to_pylist()
         sizes = np.array([len(text) for text in texts])
-        offsets, windows = np.cumsum(sizes) - sizes, np.maximum(sizes - length + 1, 0)
-        if not windows.any():
+        offsets = np.cumsum(sizes) - sizes
+        starts = window.starts(offsets, sizes)
+        if not len(starts):
             continue
         data = b"".join([*texts, bytes(7)])
-        starts = ranges(offsets, windows)
-        anchors = _minimisers(data, anchor_length, length - anchor_length + 1)[starts]
+        anchors = _minimisers(data, window)[starts // step] * step
         firsts = np.flatnonzero(np.diff(anchors, prepend=-1))
-        lengths = np.diff(firsts, append=len(starts)) + length - 1
+        lengths = (np.diff(firsts, append=len(starts)) - 1) * step + length
         starts, anchors = starts[firsts], anchors[firsts]
         rows = np.searchsorted(offsets, starts, "right") - 1
         yield pa.record_batch(
             {
                 "row_key": batch["row_key"].take(rows),
-                "anchor": _digests(data, anchors, anchors + anchor_length),
+                "anchor": _digests(data, anchors, anchors + window.anchor_length),
                 "digest": _digests(data, starts, starts + lengths),
                 "start": (starts - offsets[rows]).astype(np.int32),
                 "size": lengths.astype(np.int32),
@@ -101,9 +159,10 @@ def _cut_pieces(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.R
         )
 
 
-def _minimisers(data: bytes, anchor_length: int, choices: int) -> np.ndarray:
-    """For each position, the first of the next ``choices`` whose leading bytes hash lowest."""
-    leading = eight_bytes(data) << np.uint64(8 * max(0, 8 - anchor_length))
+def _minimisers(data: bytes, window: _Window) -> np.ndarray:
+    """For the window at each symbol, the first possible anchor whose leading bytes hash lowest."""
+    unused, choices = 8 * max(0, 8 - window.anchor_length), window.anchor_places
+    leading = eight_bytes(data)[:: window.step] << np.uint64(unused)
     best = ((leading ^ (leading >> 29)) * _SHUFFLING) >> 32 << 32
     best |= np.arange(len(best), dtype=np.uint64)
     covered = 1
@@ -133,46 +192,47 @@ def _with_bytes(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     return store(sources.selectExpr(f"inline(transform(wanted, p -> struct({piece})))"), "distinct")
 
 
-def _repeated_runs(pieces: DataFrame, length: int, stride: int, max_bytes: int) -> DataFrame:
+def _repeated_runs(pieces: DataFrame, window: _Window, stride: int, max_bytes: int) -> DataFrame:
     """For each distinct piece, the run of bytes (``low``, ``high``) that repeated windows cover.
 
-    The windows of a piece span at most ``stride`` positions and so all overlap, which leaves at
+    The windows of a piece span at most ``stride`` symbols and so all overlap, which leaves at
     most one run. At 1 the key is the whole window, so no group can be crowded.
     """
     weights = pieces.groupBy("anchor").agg(F.expr("sum(length(bytes)) AS weight"))
     crowded = store(weights.where(f"weight > {max_bytes}").drop("weight"), "crowded")
     if stride == 1 or crowded.isEmpty():
-        return _sort_and_compare(pieces, length)
+        return _sort_and_compare(pieces, window)
     finer = SPLIT_FACTOR ** max(p for p in range(32) if SPLIT_FACTOR**p < stride)
-    parts = store(_split(pieces.join(crowded, "anchor"), length, finer), "parts")
+    parts = store(_split(pieces.join(crowded, "anchor"), window, finer), "parts")
     merged = parts.groupBy(*_PIECE, "lead", "bytes").agg(F.sum("copies").alias("copies"))
-    inner = _repeated_runs(store(merged, "distinct"), length, finer, max_bytes)
+    inner = _repeated_runs(store(merged, "distinct"), window, finer, max_bytes)
     lifted = parts.drop("bytes").join(store(inner, "runs"), _PIECE)
     whole_runs = lifted.groupBy("whole.anchor", "whole.digest").agg(
         F.expr("min(shift + low) AS low"), F.expr("max(shift + high) AS high")
     )
-    return _sort_and_compare(pieces.join(crowded, "anchor", "left_anti"), length).union(whole_runs)
+    return _sort_and_compare(pieces.join(crowded, "anchor", "left_anti"), window).union(whole_runs)
 
 
-def _split(pieces: DataFrame, length: int, stride: int) -> DataFrame:
+def _split(pieces: DataFrame, window: _Window, stride: int) -> DataFrame:
     """Cut pieces into bands of ``stride`` windows, by how far into a window the anchor lies.
 
     Equal windows fall in the same band. A band's new key is all that its windows have in common,
     which takes in more of the text around a shared passage and so tells its holders apart.
     """
+    length, width, reach = window.length, stride * window.step, (stride - 1) * window.step
     nearest = f"lead - length(bytes) + {length}"
     bands = pieces.selectExpr(
-        "*", f"explode(sequence(({nearest}) DIV {stride}, lead DIV {stride})) AS band"
+        "*", f"explode(sequence(({nearest}) DIV {width}, lead DIV {width})) AS band"
     )
     bounded = bands.selectExpr(
         "*",
-        f"CAST(lead - band * {stride} AS INT) AS core",
-        f"CAST(greatest(0, lead - band * {stride} - {stride - 1}) AS INT) AS shift",
+        f"CAST(lead - band * {width} AS INT) AS core",
+        f"CAST(greatest(0, lead - band * {width} - {reach}) AS INT) AS shift",
     )
     part = f"substring(bytes, shift + 1, core - shift + {length})"
     return bounded.selectExpr(
         "struct(anchor, digest) AS whole",
-        f"xxhash64(band, substring(bytes, core + 1, {length - stride + 1})) AS anchor",
+        f"xxhash64(band, substring(bytes, core + 1, {length - reach})) AS anchor",
         f"xxhash64({part}) AS digest",
         "copies",
         "lead - shift AS lead",
@@ -181,14 +241,14 @@ def _split(pieces: DataFrame, length: int, stride: int) -> DataFrame:
     )
 
 
-def _sort_and_compare(pieces: DataFrame, length: int) -> DataFrame:
+def _sort_and_compare(pieces: DataFrame, window: _Window) -> DataFrame:
     together = pieces.select(*_PIECE, "copies", "bytes").repartition("anchor")
     return together.sortWithinPartitions("anchor").mapInArrow(
-        partial(_find_runs, length=length), "anchor bigint, digest bigint, low int, high int"
+        partial(_find_runs, window=window), "anchor bigint, digest bigint, low int, high int"
     )
 
 
-def _find_runs(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _find_runs(batches: Iterable[pa.RecordBatch], window: _Window) -> Iterator[pa.RecordBatch]:
     """Gather whole anchors until they are worth one suffix array, and report its repeats."""
     rows = (
         row
@@ -201,13 +261,13 @@ def _find_runs(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Re
             gathered.append(row)
             size += len(row[-1])
         if size >= SORT_BYTES:
-            yield _runs_in(gathered, length)
+            yield _runs_in(gathered, window)
             gathered, size = [], 0
     if gathered:
-        yield _runs_in(gathered, length)
+        yield _runs_in(gathered, window)
 
 
-def _runs_in(rows: list[tuple], length: int) -> pa.RecordBatch:
+def _runs_in(rows: list[tuple], window: _Window) -> pa.RecordBatch:
     *numbers, pieces = zip(*rows)
     anchors, digests, copies = np.array(numbers, np.int64)
     sizes = np.array([len(piece) for piece in pieces], np.int32)
@@ -217,11 +277,11 @@ def _runs_in(rows: list[tuple], length: int) -> pa.RecordBatch:
     if len(open_ones):
         data, sizes = b"".join(pieces[each] for each in open_ones), sizes[open_ones]
         offsets = np.cumsum(sizes) - sizes
-        found = repeated_starts(data, ranges(offsets, sizes - length + 1), length)
+        found = repeated_starts(data, window.starts(offsets, sizes), *window)
         owners = np.searchsorted(offsets, found, "right") - 1
         starts = (found - offsets[owners]).astype(np.int32)
         np.minimum.at(lows, open_ones[owners], starts)
-        np.maximum.at(highs, open_ones[owners], starts + length)
+        np.maximum.at(highs, open_ones[owners], starts + window.length)
     runs = pa.record_batch({"anchor": anchors, "digest": digests, "low": lows, "high": highs})
     return runs.filter(lows < highs)
 

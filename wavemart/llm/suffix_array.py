@@ -50,11 +50,15 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return merged
 
 
-def repeated_starts(data: bytes, starts: np.ndarray, length: int) -> np.ndarray:
-    """Those of the ``starts`` whose next ``length`` bytes also follow another of them, sorted."""
+def repeated_starts(data: bytes, starts: np.ndarray, length: int, step: int = 1) -> np.ndarray:
+    """Those of the ``starts`` whose next ``length`` bytes also follow another of them, sorted.
+
+    A symbol takes ``step`` bytes, and suffixes start only at whole symbols.
+    """
     eligible = np.zeros(len(data), bool)
     eligible[starts] = True
-    order = suffix_array(np.frombuffer(data, np.uint8).astype(np.int64) + 1)
+    symbols = np.frombuffer(data, f"u{step}")
+    order = step * suffix_array(symbols.astype(np.int64) + 1 if step == 1 else _name(symbols)[1])
     order = order[eligible[order]]
     prefixes = np.ndarray(len(data) - length + 1, f"S{length}", data, strides=(1,))
     repeated = np.zeros(len(data), bool)
