@@ -111,7 +111,7 @@ def search_in_blocks(
         sent = spark.sparkContext.broadcast(block.toArrow())
         task = partial(_search_task, block=sent, search=search, shard_rows=shard_rows)
         found.append(store(merge(rows.mapInArrow(task, schema)), "found"))
-        sent.unpersist()
+        sent.destroy()
     return union_by_name(found)
 
 
