@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import Stop, content_of, data_files, read_export, record, stopping, tuples
 from wavemart.operators.ranking import first_rows
-from wavemart.plans import layers, loading, publishing, suite
+from wavemart.plans import layers, loading, publishing, suite, upkeep
 from wavemart.plans.lake import Lake
 from wavemart.plans.marts import build_marts
 from wavemart.session import default_settings
@@ -26,11 +26,11 @@ def test_a_stopped_publication_leaves_the_earlier_files(spark, folder_of, out):
     with pytest.raises(Stop), stopping(exports, "_name_part", 6 + 4):
         publishing.publish_exports(spark, folder_of(survey_raw=[record(3, "202012")]), out)
     assert content_of(folder) == before and not any(path.is_dir() for path in folder.iterdir())
-    assert publishing.published_faults(spark, out) == []
+    assert upkeep.published_faults(spark, out) == []
 
     (folder / "sor_preview_202011.csv").rename(folder / "other.csv")
     (folder / "sot_preview_202011.csv").write_text("cut short on purpose")
-    assert [fault.rpartition("/")[2][:35] for fault in publishing.published_faults(spark, out)] == [
+    assert [fault.rpartition("/")[2][:35] for fault in upkeep.published_faults(spark, out)] == [
         "other.csv is not listed",
         "sor_preview_202011.csv is missing",
         "sot_preview_202011.csv has 20 bytes",

@@ -21,7 +21,7 @@ from wavemart.definitions import definition
 from wavemart.health.questionnaire import DOCUMENTED_PROFILE, PROFILE
 from wavemart.jobs import all_jobs
 from wavemart.operators.conform import Extra, Profile
-from wavemart.plans import layers, loading, quality, reports
+from wavemart.plans import breakdowns, households, layers, loading, quality, reports
 from wavemart.plans.lake import Lake
 from wavemart.plans.published import Published
 from wavemart.plans.survey import Survey
@@ -87,16 +87,25 @@ def test_audits_name_the_questions_that_the_lake_reads(spark, messy, documented)
     assert_same_rows(quality.mapping_sensitivity(spark.newSession(), documented), both_readings)
 
 
-def test_a_folder_answers_from_its_marts_only_while_they_are_current(
+def test_a_sample_of_a_lake_is_read_like_the_lake(spark, documented, moved, tmp_path):
+    for name, source in (("drawn", documented), ("expected", moved)):
+        households.household_sample(spark, source, str(tmp_path / name))
+    rates = [breakdowns.conditional_rates(spark, tmp_path / name) for name in ("drawn", "expected")]
+    assert_same_rows(*rates)
+    assert rates[0].where("indicador = 'remoto_entre_ocupados' AND qtd > 0").count()
+
+
+def test_later_stages_and_runs_keep_the_profile_without_being_told(
     spark, insured_as_documented, out
 ):
     october, november = insured_as_documented
-    loading.run(spark, [october], out, profile=DOCUMENTED_PROFILE)
+    first = Lake(spark, out, DOCUMENTED_PROFILE)
+    loading.load_raw(first, [october])
+    loading.conform_months(first)
+    assert insurance(spark, out) == [100.0]
+    loading.run(spark, [november], out, database="keeping")
+    assert insurance(spark, out) == insurance(spark, Published("keeping")) == [100.0, 100.0]
     assert all("/releases/" in path for path in reports.insurance_trend(spark, out).inputFiles())
-    loading.load_raw(Lake(spark, out), [november])
-    assert insurance(spark, out) == [100.0, 100.0]
-    loading.run(spark, [], out, database="keeping")
-    assert insurance(spark, Published("keeping")) == [100.0, 100.0]
 
 
 def test_a_switch_takes_all_months_and_the_profile_or_nothing(
@@ -112,4 +121,5 @@ def test_a_switch_takes_all_months_and_the_profile_or_nothing(
 
     cli.main(["conform", out, "--profile", str(own)])
     assert tuples(Survey(spark, out).conformed().select("possui_plano_saude")) == [(1,), (1,)]
+    cli.main(["marts", out])
     assert insurance(spark, out) == [100.0, 100.0]

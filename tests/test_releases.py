@@ -17,17 +17,21 @@ from tests.support import (
     tuples,
     update,
     write_folder,
+    write_rows,
 )
 from wavemart import cli
 from wavemart.definitions import definition
 from wavemart.health.indicators import FEVER
 from wavemart.health.marts import MARTS, MONTHLY
 from wavemart.operators.measures import PEOPLE, Mart
+from wavemart.plans import loading, reports, upkeep
 from wavemart.plans.lake import Lake
 from wavemart.plans.marts import build_mart
+from wavemart.plans.published import Published
 from wavemart.plans.releasing import RecordMarts, as_readers_see, compare_releases
 from wavemart.plans.survey import Survey
 from wavemart.sources import catalog, files, releases
+from wavemart.sources.waves import CsvWave
 
 JOBS = ("symptoms", "care", "economy", "behaviour", "regional", "monthly")
 
@@ -100,6 +104,10 @@ def test_earlier_releases_stay_in_sql_and_can_be_restored_unless_damaged(spark,
     assert sorted(tuples(history)) == [(1, 1), (2, 2), (3, 1)]
     plan = published.mart(spark, MONTHLY)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: .*release_no#\d+ = 3", plan) and "Subquery" not in plan
+    assert tuples(reports.fever_by_period(spark, lake.root)) == [("202011", 1, 0)]
+    (unused,) = upkeep.unused_folders(spark, lake.root, keep=0)
+    assert second.table_path(MONTHLY.name).startswith(unused)
+    assert upkeep.unused_folders(spark, lake.root, keep=1) == []
 
     Path(second.export_path(MONTHLY.name)).write_text("cut short on purpose")
     with pytest.raises(releases.IncompleteReleaseError, match="has 20 bytes, not"):
@@ -129,6 +137,29 @@ def test_a_mart_of_ones_own_joins_the_release_and_may_gain_columns(spark, marts)
     assert len(lake.release().tables) == 7 and lake.mart(MONTHLY).count() == 1
 
 
+def test_a_lake_and_its_database_agree_after_a_failed_run_and_after_corrections(
+    spark, tmp_path, out, monkeypatch
+):
+    def load(file_id, *ages):
+        (tmp_path / "wave.csv").write_text("\n".join(["A002", *ages]))
+        loading.run(spark, [CsvWave("202011", f"{tmp_path}/wave.csv", file_id)], out, None, "both")
+
+    def people():
+        sources = (out, Published("both"))
+        return [reports.loaded_periods(spark, each).first().total_pessoas for each in sources]
+
+    load(1, "30")
+    assert spark.table("both.sot_survey").first().idade == 30
+    with pytest.raises(Stop), stopping(releases, "write_export", 3):
+        load(2, "40", "50")
+    assert people() == [1, 1] and len(spark.table("both.sot_survey").collect()) == 2
+
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    write_rows(Path(out, "survey_updates.parquet"), "survey_updates", [update(1, 1, day=1)])
+    cli.main(["correct", out, "--database", "both"])
+    assert people() == [3, 3]
+
+
 def test_corrected_marts_equal_those_of_the_merged_records(spark, messy, tmp_path, out):
     merged = duck(messy, definition("merge_survey_updates")).to_pylist()
     labels = read_rows(messy, "codebook")

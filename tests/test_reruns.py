@@ -60,7 +60,7 @@ def in_force(folder):
     for log in Path(folder).rglob("releases/log"):
         for table in json.loads(max(log.glob("[0-9]*.json")).read_text())["tables"].values():
             for part, names in table["sizes"].items():
-                place = log.parent.relative_to(folder) / part.partition("/")[2]
+                place = log.parent.relative_to(folder) / part.split("/", 2)[2]
                 yield from ((place / name, log.parent / part / name) for name in names)
 
 

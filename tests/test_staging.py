@@ -67,9 +67,9 @@ def test_a_change_stopped_at_any_rename_is_undone(spark, root, for_good):
             if content_of(root) != OLD:
                 assert for_good
                 with pytest.raises(staging.UnfinishedChangeError):
-                    staging.require_settled(spark, str(root))
+                    staging.require_settled(spark, str(root), patience_seconds=0)
         staging.undo_unfinished(spark, str(root))
-        staging.require_settled(spark, str(root))
+        staging.require_settled(spark, str(root), patience_seconds=0)
         assert content_of(root) == OLD
     assert calls == 8 and content_of(root) == NEW
 
@@ -88,6 +88,17 @@ def test_what_a_change_displaces_is_kept(spark, root):
     change_folders(spark, root)
     ((a, gone),) = staging.displaced_by_change(spark, str(root), [f"{root}/a", f"{root}/gone"])
     assert content_of(a) == content_of(gone) == {"file": b"old"}
+    change_folders(spark, root)
+    unneeded = staging.leftovers(spark, str(root), keep=1)
+    assert len(unneeded) == 2 and a in unneeded and gone not in unneeded
+
+
+def test_a_writer_leaves_the_swap_of_a_neighbouring_folder_alone(spark, root):
+    with pytest.raises(Stop), stopping(files, "rename", 2, for_good=True):
+        change_folders(spark, root)
+    for folder, is_undone in (("other", False), ("a", True)):
+        with staging.Change.beside(spark, f"{root}/{folder}"):
+            assert (content_of(root) == OLD) == is_undone
 
 
 def test_a_change_stays_under_its_root(spark, root):

@@ -26,7 +26,7 @@ from wavemart.operators.conform import conform
 from wavemart.operators.union import union_by_name
 from wavemart.plans.lake import Lake
 from wavemart.plans.survey import Survey
-from wavemart.sources.layers import write_folder
+from wavemart.sources import layers
 from wavemart.sources.waves import raw_rows
 from wavemart.streaming import indicators, ingest, runner, updates
 
@@ -89,7 +89,7 @@ def test_versions_lost_in_the_middle_of_a_write_come_back(spark, messy, tmp_path
     before = updates.stream_latest_updates(spark, folder, out, runs_per_level=2).toArrow()
 
     def half_merge_then_crash(rows, path):
-        write_folder(rows.limit(1), path)
+        layers.write_folder(rows.limit(1), path)
         raise RuntimeError("made-up crash in the middle of merging two runs")
 
     deliver(1)

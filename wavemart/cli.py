@@ -14,13 +14,14 @@ from wavemart.jobs import all_jobs
 from wavemart.operators.bounded import local_table
 from wavemart.operators.codebook import Codebook
 from wavemart.operators.conform import Profile
-from wavemart.plans import dictionary, loading, marts, publishing, reloads, suite
+from wavemart.plans import dictionary, loading, marts, reloads, suite, upkeep
 from wavemart.plans.intake import Checks, RefusedFileError
 from wavemart.plans.lake import Lake
 from wavemart.plans.releasing import RecordMarts, compare_releases
-from wavemart.plans.survey import Survey
+from wavemart.plans.survey import RELEASES, Survey
 from wavemart.session import build_session
 from wavemart.sources import files
+from wavemart.sources.releases import Releases
 from wavemart.sources.waves import CsvWave, csv_waves
 
 SHOWN_ROWS = 40
@@ -92,13 +93,13 @@ def _correct(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame |
 
 
 def _releases(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    lake = Lake(spark, arguments.lake)
+    releases = Releases(spark, files.join(arguments.lake, RELEASES))
     if arguments.restore is not None:
-        lake.releases.restore(arguments.restore)
-        lake.register_marts(arguments.database)
+        releases.restore(arguments.restore)
+        Lake(spark, arguments.lake).register_marts(arguments.database)
     rows = (
         (release.number, release.published_at, name, table.rows, release.export_path(name))
-        for release in map(lake.releases.get, reversed(lake.releases.numbers()))
+        for release in map(releases.get, reversed(releases.numbers()))
         for name, table in release.tables.items()
     )
     columns = "release_no int, published_at string, tabela string, linhas bigint, export string"
@@ -106,12 +107,17 @@ def _releases(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _verify(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    faults = publishing.published_faults(spark, arguments.lake)
+    faults = upkeep.published_faults(spark, arguments.lake)
     if faults:
         raise SystemExit("\n".join(faults))
     print("Every published file is as its manifest says")
 
 
+def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for folder in upkeep.unused_folders(spark, arguments.lake, arguments.keep):
+        print(folder)
+
+
 def _marts(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     lake = Lake(spark, arguments.lake)
     loading.refresh_marts(lake)
@@ -200,6 +206,8 @@ def _parser() -> argparse.ArgumentParser:
     releases = lake_command("releases", _releases, "list the releases of the marts, latest first")
     releases.add_argument("--restore", type=int, metavar="N", help="put release N back in force")
     lake_command("verify", _verify, "compare marts and exports with their manifests")
+    unused = lake_command("unused", _unused, "list the folders that may be deleted")
+    unused.add_argument("--keep", type=int, default=1, help="earlier versions to spare")
 
     conform.add_argument("--strict", action="store_true", help="stop at a malformed code")
     for command in (run, ingest):

@@ -33,7 +33,7 @@ from wavemart.operators.audit import rows_per_period
 from wavemart.operators.bounded import collect_small
 from wavemart.operators.codebook import Codebook, with_labels
 from wavemart.operators.conform import Profile, finish, require_columns, valid_rows
-from wavemart.operators.measures import Mart
+from wavemart.operators.measures import Mart, Total, summarise
 from wavemart.operators.ranking import first_rows
 from wavemart.plans.published import (
     CONFORMED_TABLE,
@@ -42,7 +42,7 @@ from wavemart.plans.published import (
     RAW_TABLE,
     Published,
 )
-from wavemart.plans.rules import Rules, StoredRules, mart_source
+from wavemart.plans.rules import Rules, StoredRules, digest
 from wavemart.plans.survey import ADDED_QUESTIONS, RELEASES, Survey, added_questions, record_spans
 from wavemart.session import concurrently
 from wavemart.sources import catalog, files
@@ -65,6 +65,13 @@ logger = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 100
 
+# What previews need to know of a raw month.
+_SPAN = (
+    Total("rows", "count(*)"),
+    Total("first", f"min({RECORD})"),
+    Total("last", f"max({RECORD})"),
+)
+
 
 class Lake:
     """The folder at ``root``, or a new one in the shared folder, opened for writing.
@@ -182,16 +189,21 @@ class Lake:
     def store_raw(self, survey: Survey) -> None:
         """Make the raw layer that of a data folder, unless it is already; files may follow."""
         versions = survey.raw_versions()
-        stored = {month: self.receipt(self.raw_path, month) for month in self.months(self.raw_path)}
-        wanted = {month: {"file_id": 0, "version": version} for month, version in versions.items()}
-        if self.is_folder_of(survey) or (stored and stored == wanted):
+        stored = {
+            month: (self.receipt(self.raw_path, month) or {}).get("version")
+            for month in self.months(self.raw_path)
+        }
+        if self.is_folder_of(survey) or (stored and stored == versions):
             return
         self.admit_questions(added_questions(self.spark, survey.data_dir))
         with self.change() as change:
             layer = change.replace(self.raw_path)
             write_folder(survey.raw, layer, PERIOD)
-            for month, receipt in wanted.items():
-                self.mark_finished(layer, month, receipt)
+            staged = read_layer(self.spark, layer, survey.raw.schema, PERIOD)
+            for month in collect_small(summarise(staged, [PERIOD], _SPAN), MAX_MONTHS, "months"):
+                receipt = {"file_id": 0, "version": versions[month[PERIOD]]}
+                span = {each.name: month[each.name] for each in _SPAN}
+                self.mark_finished(layer, month[PERIOD], receipt | span)
             change.withdraw(self.quarantine_path)
 
     def store_conformed(
@@ -238,7 +250,7 @@ class Lake:
 
     def draft(self, content: str | None = None, marts: Sequence[Mart] = MARTS) -> Draft:
         """Start a release of the marts. With a version of their ``content``, it can be resumed."""
-        return self.releases.draft({mart.name: mart_source(mart, content) for mart in marts})
+        return self.releases.draft({mart.name: content and digest(content, mart) for mart in marts})
 
     def store_mart(self, mart: Mart, table: DataFrame) -> DataFrame:
         """Release one mart and its CSV export in place of the last, and return it as stored."""
@@ -304,11 +316,21 @@ class Lake:
         logger.info("The database %s shows release %d", published.database, release.number)
         return published
 
+    def refresh_tables(self, database: str | None = None) -> None:
+        """Have this session forget the files that it has listed for the registered layers."""
+        for table in (RAW_TABLE, CONFORMED_TABLE, QUARANTINE_TABLE):
+            name = catalog.table_name(self._database_name(database), table)
+            if self.spark.catalog.tableExists(name):
+                self.spark.catalog.refreshTable(name)
+
     def _database(self, database: str | None) -> Published:
+        published = Published(self._database_name(database))
+        catalog.create_database(self.spark, published.database, self.path("database"))
+        return published
+
+    def _database_name(self, database: str | None) -> str:
         # An unnamed database is named after the lake, so that two lakes never share tables.
-        database = database or f"survey_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
-        catalog.create_database(self.spark, database, self.path("database"))
-        return Published(database)
+        return database or f"survey_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
 
 
 def month_folder(layer: str, period: str) -> str:
@@ -345,12 +367,19 @@ def conformed_heads(
 
 
 def derived_raw_path(survey: Survey, out: str | None, job: str) -> str:
-    """Where a job may store a raw table of its own: never over one that it did not write."""
+    """Where a job may store a raw table of its own: never over one that it did not write.
+
+    A table drawn from a lake is given that lake's rules and questions, so it is read the same way.
+    """
     lake, claim = Lake(survey.spark, out), {"raw_layer_by": job}
     is_own = files.read_receipt(lake.spark, lake.root) == claim and not lake.is_folder_of(survey)
     if files.exists(lake.spark, lake.raw_path) and not is_own:
         raise FileExistsError(f"{job} would replace the raw layer at {lake.raw_path}")
     files.write_receipt(lake.spark, lake.root, claim)
+    lake.admit_questions(added_questions(lake.spark, survey.data_dir))
+    with lake.change() as change:
+        if StoredRules(lake.spark, survey.data_dir).version():
+            lake.stored_rules.replace(change, survey.rules)
     return lake.raw_path
 
 

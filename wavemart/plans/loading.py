@@ -74,10 +74,15 @@ def run(
     month as it was; the other files are taken through, and the refusals are then raised together.
     """
     lake = Lake(spark, out, profile)
-    refused = load_raw(lake, waves, on_missing, Checks.of(strict, quarantine))
-    if lake.months(lake.raw_path):
-        bring_up_to_date(lake, codebook)
-        lake.register(database)
+    try:
+        refused = load_raw(lake, waves, on_missing, Checks.of(strict, quarantine))
+        if lake.months(lake.raw_path):
+            bring_up_to_date(lake, codebook)
+            lake.register(database)
+    except Exception:
+        # Months that were finished before the failure have new files.
+        lake.refresh_tables(database)
+        raise
     if refused:
         raise RefusedFileError("\n".join(refused.values()))
     return monthly_digest(lake)
@@ -202,8 +207,8 @@ def conform_by(
     Under the stored rules each month is published as soon as it is done. Other rules concern every
     month, so all months are then published together with them: the layer never mixes two mappings.
     """
-    is_switch = lake.stored_rules.version() != rules.version
-    together = is_switch and bool(lake.months(lake.conformed_path))
+    stored = lake.stored_rules.version()
+    together = stored != rules.version and bool(stored or lake.months(lake.conformed_path))
     months = lake.months(lake.raw_path) if periods is None or together else periods
     _admit_columns(lake, months)
     require_names(lake.raw_schema().names, rules.profile.input_columns)

@@ -11,17 +11,10 @@ from wavemart.health.marts import CELLS, MARTS
 from wavemart.health.questionnaire import PERIOD
 from wavemart.operators.bounded import local_table
 from wavemart.plans.lake import PREVIEW_ROWS, Lake, conformed_heads, raw_heads
-from wavemart.plans.survey import RELEASES, Survey
+from wavemart.plans.survey import Survey
 from wavemart.session import concurrently
 from wavemart.sources import files
-from wavemart.sources.exports import (
-    csv_headers,
-    csv_lines,
-    export_faults,
-    publish_files,
-    with_headers,
-)
-from wavemart.sources.releases import Releases
+from wavemart.sources.exports import csv_headers, csv_lines, publish_files, with_headers
 
 logger = logging.getLogger(__name__)
 
@@ -68,22 +61,6 @@ def publish_exports(
     return local_table(spark, listed, "file_name string, linhas bigint, colunas int, soma bigint")
 
 
-def published_faults(spark: SparkSession, root: str) -> list[str]:
-    """How a lake's release in force and its exports differ from their manifests, if at all."""
-
-    def folders_in(folder: str) -> list[str]:
-        names = files.names_in(spark, folder)
-        return [files.join(folder, name) for name in names if not name.startswith(("_", "."))]
-
-    exports = folders_in(files.join(root, "reports"))
-    for table in folders_in(files.join(root, "previews")):
-        exports += folders_in(table)
-    exports += [folder for folder in folders_in(root) if files.last_name(folder) == PUBLISHED]
-    release = Releases(spark, files.join(root, RELEASES)).in_force()
-    faults = [fault for folder in exports for fault in export_faults(spark, folder)]
-    return release.faults(spark) + faults if release else faults
-
-
 def _preview_lines(heads: DataFrame, layer: str, columns: list[str]) -> list[DataFrame]:
     name = f"concat('{layer}_preview_', {PERIOD}, '.csv')"
     return [with_headers(csv_lines(heads, name, "posicao", columns), columns)]

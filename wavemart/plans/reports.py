@@ -1,9 +1,9 @@
 """The standing reports: trends, comparisons and rankings over the six marts.
 
 A report's ``source`` is either a data folder or a :class:`~wavemart.plans.published.Published`
-database. From a database, or a lake whose marts are up to date, it rolls up the mart it names. From
-any other folder it aggregates just the raw columns it needs, by the profile stored there. All give
-the same rows.
+database. From a database, or a lake that has released it, it rolls up the mart it names, so a lake
+and its database give the same rows. From any other folder it aggregates just the raw columns it
+needs.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -310,7 +310,10 @@ def _stored_marts(
 ) -> list[DataFrame] | None:
     if isinstance(source, Published):
         return [source.mart(spark, mart) for mart in wanted]
-    return Survey(spark, source).released(wanted)
+    release = Survey(spark, source).release()
+    if release and all(mart.name in release.tables for mart in wanted):
+        return [release.read(spark, mart.name) for mart in wanted]
+    return None
 
 
 def _rates(*indicators: Indicator) -> list[Rate]:

@@ -18,7 +18,6 @@ from wavemart.health.labels import DEFAULT_CODEBOOK
 from wavemart.health.questionnaire import PROFILE
 from wavemart.operators.codebook import LABEL_SCHEMA, Codebook, load_codebook
 from wavemart.operators.conform import Profile
-from wavemart.operators.measures import Mart
 from wavemart.sources import files
 from wavemart.sources.layers import read_table, write_folder
 from wavemart.sources.staging import Change
@@ -78,8 +77,3 @@ def digest(*parts) -> str:
 def content_version(raw_versions: Mapping[str, str], rules_version: str | None) -> str:
     """Stands for the conformed rows that these versions of the raw months give under the rules."""
     return digest(sorted(raw_versions.items()), rules_version)
-
-
-def mart_source(mart: Mart, content: str | None) -> str | None:
-    """Stands for a mart over some content, if the content has a version."""
-    return content and digest(content, mart)

@@ -22,11 +22,11 @@ from wavemart.operators.conform import (
     type_variables,
     with_unanswered,
 )
-from wavemart.operators.measures import Mart, Measure, summarise
+from wavemart.operators.measures import Measure, summarise
 from wavemart.operators.ranking import Spans
 from wavemart.operators.union import union_by_name
 from wavemart.plans.published import CONFORMED_TABLE, RAW_TABLE, Published
-from wavemart.plans.rules import Rules, StoredRules, content_version, mart_source
+from wavemart.plans.rules import Rules, StoredRules
 from wavemart.sources import files
 from wavemart.sources.layers import (
     as_layer,
@@ -36,7 +36,7 @@ from wavemart.sources.layers import (
     read_table,
     stored_partitions,
 )
-from wavemart.sources.releases import Releases
+from wavemart.sources.releases import Release, Releases
 from wavemart.sources.staging import require_settled
 from wavemart.sources.waves import LandedWave
 
@@ -104,16 +104,14 @@ class Survey:
             return self._layer("survey_conformed", CONFORMED_TABLE, self.profile.schema)
         return conform(self.raw, self.profile, self.codebook())
 
-    def released(self, marts: Sequence[Mart]) -> list[DataFrame] | None:
-        """The marts of a lake's release in force, if they are what its raw rows would give now."""
-        if not self._stored or not self._partitions:
-            return None
-        release = Releases(self.spark, files.join(self.data_dir, RELEASES)).in_force()
-        content = content_version(self.raw_versions(), self._stored.version())
-        held = {name: table.source for name, table in release.tables.items()} if release else {}
-        if any(held.get(mart.name) != mart_source(mart, content) for mart in marts):
+    def release(self) -> Release | None:
+        """The marts and exports in force, if the folder is a lake or holds nothing but marts.
+
+        Marts that merely lie beside a raw table without stored rules may be from other data.
+        """
+        if not self._stored and files.exists(self.spark, self.path("survey_raw")):
             return None
-        return [release.read(self.spark, mart.name) for mart in marts]
+        return Releases(self.spark, files.join(self.data_dir, RELEASES)).in_force()
 
     def raw_version(self, period: str) -> str | None:
         """Changes whenever the month's raw rows may have; ``None`` if there is no raw table.

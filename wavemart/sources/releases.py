@@ -1,8 +1,8 @@
 """Small tables and their CSV exports, published together as numbered releases.
 
-    <draft>/tables/<name>/                a table as Parquet
-    <draft>/exports/<name>/<name>.csv     the same rows in order
-    log/<number>.json                     a release: its tables, their files and row counts
+    builds/<id>/tables/<name>/              a table as Parquet
+    builds/<id>/exports/<name>/<name>.csv   the same rows in order
+    log/<number>.json                       a release: its tables, their files and row counts
 
 Nothing that a release names is ever changed. The release in force is the last one in the log, so
 publishing is the arrival of one small file. Wherever a run stops, readers find one whole release,
@@ -24,6 +24,8 @@ from wavemart.sources.layers import escape_name, read_table, write_folder
 
 logger = logging.getLogger(__name__)
 
+_BUILDS = "builds"
+
 
 class NoReleaseError(LookupError):
     """A release, or a table of it, has not been published."""
@@ -112,7 +114,7 @@ class Releases:
         """
         known = hashlib.sha256(repr(sorted(sources.items())).encode()).hexdigest()
         name = uuid.uuid4().hex if None in sources.values() else known
-        return Draft(self, name[:24], sources)
+        return Draft(self, files.join(_BUILDS, name[:24]), sources)
 
     def publish(self, tables: Mapping[str, ReleasedTable]) -> Release:
         """Put exactly these tables in force under the next number, unless they are already."""
@@ -135,6 +137,14 @@ class Releases:
             raise IncompleteReleaseError("; ".join(faults))
         return self.publish(earlier.tables)
 
+    def unused_folders(self, keep: int) -> list[str]:
+        """The builds that neither the release in force nor the ``keep`` before it draw on."""
+        kept = map(self.get, self.numbers()[-keep - 1 :])
+        used = {table.folder.split("/")[1] for release in kept for table in release.tables.values()}
+        builds = files.join(self.root, _BUILDS)
+        unused = set(files.names_in(self.spark, builds)) - used
+        return [files.join(builds, name) for name in sorted(unused)]
+
     def _entry(self, number: int) -> str:
         return files.join(self._log, f"{number:08d}.json")
 
@@ -144,7 +154,7 @@ class Draft:
     """A release in the making. Its tables may be written side by side, and by several runs."""
 
     releases: Releases
-    name: str
+    folder: str
     sources: Mapping[str, str | None]
 
     def has(self, name: str) -> bool:
@@ -156,7 +166,7 @@ class Draft:
         if self.has(name):
             return
         spark, root, stem = self.releases.spark, self.releases.root, escape_name(name)
-        folders = [files.join(self.name, kind, stem) for kind in ("tables", "exports")]
+        folders = [files.join(self.folder, kind, stem) for kind in ("tables", "exports")]
         table_path, export_path = (files.join(root, folder) for folder in folders)
         write_folder(table, table_path)
         stored = read_table(spark, table_path, table.schema)
@@ -181,6 +191,6 @@ class Draft:
 
     def _finished(self, name: str) -> ReleasedTable | None:
         spark, root, stem = self.releases.spark, self.releases.root, escape_name(name)
-        receipt = files.read_receipt(spark, files.join(root, self.name, "tables", stem))
+        receipt = files.read_receipt(spark, files.join(root, self.folder, "tables", stem))
         table = receipt and ReleasedTable(**receipt)
         return table if table and not table.faults(spark, root) else None

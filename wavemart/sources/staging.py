@@ -7,13 +7,15 @@ New content is written beside the old and renamed into place only when all of it
     _replaced/<change>/    the folders that a finished change displaced
 
 A change that fails is undone at once. If its process dies between two renames, the list is still
-there, and the next writer undoes it first. Displaced folders are never deleted: they are what a
-rollback reads, and an expiry rule on ``_replaced`` decides how long that stays possible.
+there, and the next writer undoes it first. Displaced folders are never deleted here, since they are
+what a rollback reads; :func:`leftovers` lists those that may go.
 """
 
 import logging
 import threading
+import time
 import uuid
+from collections import Counter
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -26,6 +28,7 @@ logger = logging.getLogger(__name__)
 STAGED, SWAPPING, REPLACED = "_staged", "_swapping", "_replaced"
 
 _LIST = "_change.json"
+_POLL_SECONDS = 0.1
 
 # Threads stage side by side but rename in turn, so none takes another's swap for an abandoned one.
 _renaming = threading.RLock()
@@ -38,11 +41,12 @@ class UnfinishedChangeError(RuntimeError):
 class Change:
     """Folders under ``root`` that are replaced together when a ``with`` block ends without error.
 
-    Only one process may write under a root at a time.
+    Only one process may write under a root at a time, or under the one folder in it that the change
+    is to stay ``within``.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, files.join(root)
+    def __init__(self, spark: SparkSession, root: str, within: str | None = None):
+        self.spark, self.root, self.within = spark, files.join(root), within
         self.name = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
         self._folder = files.join(self.root, STAGED, self.name)
         self._names = []
@@ -50,10 +54,10 @@ class Change:
     @classmethod
     def beside(cls, spark: SparkSession, path: str) -> "Change":
         """A change of one folder, or of folders in it, that is staged in its parent."""
-        return cls(spark, files.parent(path))
+        return cls(spark, files.parent(path), files.last_name(path))
 
     def __enter__(self) -> "Change":
-        undo_unfinished(self.spark, self.root)
+        undo_unfinished(self.spark, self.root, self.within)
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
@@ -96,18 +100,22 @@ class Change:
                         files.rename(spark, files.join(root, name), files.join(old, name))
                     if files.exists(spark, files.join(self._folder, name)):
                         files.rename(spark, files.join(self._folder, name), files.join(root, name))
-                files.rename(spark, listed, files.join(self._folder, _LIST))
+                kept_in = old if any(existing.values()) else self._folder
+                files.rename(spark, listed, files.join(kept_in, _LIST))
             except BaseException:
-                undo_unfinished(spark, root)
+                undo_unfinished(spark, root, self.within)
                 raise
 
 
-def undo_unfinished(spark: SparkSession, root: str) -> None:
+def undo_unfinished(spark: SparkSession, root: str, within: str | None = None) -> None:
     """Put back whatever a stopped change has displaced. This may itself stop and be repeated."""
     with _renaming:
         for change in files.names_in(spark, files.join(root, SWAPPING)):
             listed = files.join(root, SWAPPING, change)
-            for name, existed in files.read_json(spark, listed).items():
+            existing = files.read_json(spark, listed) or {}
+            if within and within not in {name.partition("/")[0] for name in existing}:
+                continue
+            for name, existed in existing.items():
                 path, old = files.join(root, name), files.join(root, REPLACED, change, name)
                 if existed and not files.exists(spark, old):
                     continue
@@ -119,14 +127,31 @@ def undo_unfinished(spark: SparkSession, root: str) -> None:
             logger.warning("Undid the unfinished change %s in %s", change, root)
 
 
-def require_settled(spark: SparkSession, root: str) -> None:
-    """For readers: fail rather than miss a folder that is between two renames."""
-    with _renaming:
-        if files.names_in(spark, files.join(root, SWAPPING)):
+def require_settled(spark: SparkSession, root: str, patience_seconds: float = 10) -> None:
+    """For readers: wait for a swap to end, and fail rather than miss a folder between renames."""
+    deadline = time.monotonic() + patience_seconds
+    while files.names_in(spark, files.join(root, SWAPPING)):
+        if time.monotonic() >= deadline:
             raise UnfinishedChangeError(
                 f"{root} is being changed. If its writer has died, any job that writes there "
                 "puts it right"
             )
+        time.sleep(_POLL_SECONDS)
+
+
+def leftovers(spark: SparkSession, root: str, keep: int) -> list[str]:
+    """What dead runs have staged, and all but the last ``keep`` displaced versions of each path."""
+    require_settled(spark, root)
+    staged, versions = files.join(root, STAGED), Counter()
+    folders = [files.join(staged, change) for change in files.names_in(spark, staged)]
+    for change in reversed(files.names_in(spark, files.join(root, REPLACED))):
+        old = files.join(root, REPLACED, change)
+        for name in files.read_json(spark, files.join(old, _LIST)) or ():
+            if files.exists(spark, files.join(old, name)):
+                versions[name] += 1
+                if versions[name] > keep:
+                    folders.append(files.join(old, name))
+    return folders
 
 
 def displaced_by_change(spark: SparkSession, root: str, paths: Sequence[str]) -> list[list[str]]:

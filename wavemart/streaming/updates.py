@@ -23,7 +23,6 @@ from wavemart.plans.lake import Lake
 from wavemart.plans.survey import Survey
 from wavemart.sources import files
 from wavemart.sources.layers import write_folder
-from wavemart.sources.staging import Change, require_settled, undo_unfinished
 from wavemart.streaming.runner import FILES_PER_BATCH, start, stream_table
 
 CURRENT_TABLE = "current_versions"
@@ -33,8 +32,6 @@ VERSION_SCHEMA = (
 )
 RUNS_PER_LEVEL = 8
 
-_PROGRESS = "progress"
-
 
 def stream_latest_updates(
     spark: SparkSession,
@@ -78,17 +75,14 @@ def start_latest_updates(
 def current_versions(lake: Lake) -> DataFrame:
     """Each record's latest update, and how many distinct updates it has had."""
     spark, table = lake.spark, lake.path(CURRENT_TABLE)
-    require_settled(spark, table)
-    progress = files.read_receipt(spark, files.join(table, _PROGRESS))
-    history = _read_runs(spark, table, _live_runs(**progress) if progress else [])
+    history = _read_runs(spark, table, _live_runs(**_progress(spark, table, RUNS_PER_LEVEL)))
     return latest(history.distinct(), RECORD, UPDATE_ORDER, "count(*) AS versions")
 
 
 def _upsert(table: str, runs_per_level: int, batch: DataFrame, batch_id: int) -> None:
     """A batch writes only to a run that is not live, so it can stop anywhere and be run again."""
-    spark, record = batch.sparkSession, files.join(table, _PROGRESS)
-    undo_unfinished(spark, table)
-    before = files.read_receipt(spark, record) or {"batches": 0, "per_level": runs_per_level}
+    spark = batch.sparkSession
+    before = _progress(spark, table, runs_per_level)
     if before["batches"] == batch_id + 1:
         return
     if before["batches"] != batch_id:
@@ -97,8 +91,14 @@ def _upsert(table: str, runs_per_level: int, batch: DataFrame, batch_id: int) ->
     (new,) = _live_runs(**after) - _live_runs(**before)
     merged = _read_runs(spark, table, _live_runs(**before) - _live_runs(**after))
     write_folder(batch.unionByName(merged).distinct(), files.join(table, new))
-    with Change(spark, table) as change:
-        files.write_receipt(spark, change.replace(record), after)
+    files.write_receipt(spark, files.join(table, f"progress-{batch_id % 2}"), after)
+
+
+def _progress(spark: SparkSession, table: str, runs_per_level: int) -> dict:
+    """The table's batches and layout. Two receipts take turns, so one is always whole."""
+    receipts = [files.read_receipt(spark, files.join(table, f"progress-{n}")) for n in (0, 1)]
+    unused = {"batches": 0, "per_level": runs_per_level}
+    return max(filter(None, receipts), key=lambda receipt: receipt["batches"], default=unused)
 
 
 def _live_runs(batches: int, per_level: int) -> set[str]:
