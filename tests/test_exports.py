@@ -42,6 +42,8 @@ def test_a_failed_strict_conforming_keeps_the_layer_and_its_previews(spark, fold
     before = content_of(out)
     with pytest.raises(Exception, match="Malformed code in b0011"):
         layers.conform_survey(spark, folder_of(survey_raw=[record(2, b0011="x")]), out, strict=True)
+    with pytest.raises(loading.UnfinishedMonthError, match="202011 has no source"):
+        loading.conform_months(Lake(spark, out))
     assert content_of(out) == before
 
 

@@ -37,10 +37,11 @@ def test_waves_are_aligned_by_name_and_tagged_with_their_listed_month(spark, tmp
         "202011": write(tmp_path / "b.csv", "X;z;Y;y;", "3;4;5;6;7"),
     }
     raw = ingest_waves(spark, csv_waves(paths, ";"), "ano_mes", required=["y", "absent"])
-    assert raw.columns == ["record_no", "ano_mes", "y", "absent", "x", "z"]
+    further = ["x", "ano_mes__1", "z", "y__2", "__1"]
+    assert raw.columns == ["record_no", "ano_mes", "y", "absent", *further]
     assert tuples(raw.orderBy("record_no").drop("record_no")) == [
-        ("202009", "2", None, "1", None),
-        ("202011", "5", None, "3", "4"),
+        ("202009", "2", None, "1", "199901", None, None, None),
+        ("202011", "5", None, "3", None, "4", "6", "7"),
     ]
 
 

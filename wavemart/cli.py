@@ -148,11 +148,9 @@ def _waves(arguments: argparse.Namespace) -> list[CsvWave]:
     return csv_waves(dict(arguments.files), arguments.separator)
 
 
-def _codebook(spark: SparkSession, arguments: argparse.Namespace) -> Codebook | None:
-    """The label tables that someone has put into the lake, which replace its stored labels."""
-    survey = Survey(spark, Lake(spark, arguments.lake).root, stored_rules=False)
-    is_supplied = any(files.exists(spark, survey.path(name)) for name in ("codebook", "states"))
-    return survey.codebook() if is_supplied else None
+def _codebook(spark: SparkSession, arguments: argparse.Namespace) -> Codebook:
+    """The lake's stored labels, unless someone has put label tables into it."""
+    return Survey(spark, Lake(spark, arguments.lake).root).codebook()
 
 
 def _profile(spark: SparkSession, arguments: argparse.Namespace) -> Profile | None:

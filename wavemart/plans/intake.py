@@ -148,20 +148,22 @@ def _write_records(
 ) -> tuple[dict, DataFrame | None]:
     """Write the good records as the month. Returns what was counted, and the bad ones if any."""
     spark, seen, split = lake.spark, Observation(), change.workspace()
-    good_number = f"IF({_BAD}, NULL, {RECORD})"
+    good, bad = (partition_folder(split, _BAD, value) for value in ("false", "true"))
+    good_number = f"IF({_BAD}, NULL, {RECORD})" if checked else RECORD
+    figures = [
+        F.expr(f"count({good_number}) AS rows"),
+        F.expr(f"count(*) - count({good_number}) AS quarantined"),
+        F.expr(f"min({good_number}) AS first"),
+        F.expr(f"max({good_number}) AS last"),
+    ]
     with default_settings(spark, STEADY_SPLITS):
         records = raw_rows(spark, wave, PERIOD, lake.presumed).drop(PERIOD)
-        is_bad = F.expr(" OR ".join(map(is_malformed, checked)) or "FALSE")
-        counted = records.withColumn(_BAD, is_bad).observe(
-            seen,
-            F.expr(f"count({good_number}) AS rows"),
-            F.expr(f"count(*) - count({good_number}) AS quarantined"),
-            F.expr(f"min({good_number}) AS first"),
-            F.expr(f"max({good_number}) AS last"),
-        )
-        write_folder(counted, split, _BAD)
+        if checked:
+            is_bad = F.expr(" OR ".join(map(is_malformed, checked)))
+            write_folder(records.withColumn(_BAD, is_bad).observe(seen, *figures), split, _BAD)
+        else:
+            write_folder(records.observe(seen, *figures), good)
     counts = {"rows": 0, "quarantined": 0, "first": None, "last": None} | seen.get
-    good, bad = (partition_folder(split, _BAD, value) for value in ("false", "true"))
     if files.exists(spark, good):
         files.rename(spark, good, month)
     else:

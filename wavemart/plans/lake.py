@@ -206,25 +206,26 @@ class Lake:
                 self.mark_finished(layer, month[PERIOD], receipt | span)
             change.withdraw(self.quarantine_path)
 
-    def store_conformed(
-        self, survey: Survey, raw: DataFrame, rules: Rules, strict: bool = False
+    def conform_layer(
+        self, change: Change, survey: Survey, raw: DataFrame, rules: Rules, strict: bool = False
     ) -> tuple[dict[str, int], int]:
-        """Replace the conformed layer and its rules. Returns rows by month, and rows rejected."""
+        """Have a change replace the whole conformed layer and its rules.
+
+        Returns its rows by month, and the number of rows rejected.
+        """
         conformed, seen = _conformed(raw, rules, strict)
-        with self.change() as change:
-            layer = change.replace(self.conformed_path)
-            writes = [
-                partial(write_folder, conformed, layer, PERIOD),
-                partial(self.stored_rules.replace, change, rules),
-            ]
-            concurrently(self.spark, writes)
-            # These counts come from Parquet footers.
-            staged = read_layer(self.spark, layer, conformed.schema, PERIOD)
-            counts = collect_small(rows_per_period(staged, PERIOD), MAX_MONTHS, "months")
-            accepted = dict(sorted(counts))
-            for period, rows in accepted.items():
-                source = _source(survey.raw_version(period), rules)
-                self.mark_finished(layer, period, source | _outcome(strict, rows))
+        layer = change.replace(self.conformed_path)
+        writes = [
+            partial(write_folder, conformed, layer, PERIOD),
+            partial(self.stored_rules.replace, change, rules),
+        ]
+        concurrently(self.spark, writes)
+        # These counts come from Parquet footers.
+        counts = rows_per_period(read_layer(self.spark, layer, conformed.schema, PERIOD), PERIOD)
+        accepted = dict(sorted(collect_small(counts, MAX_MONTHS, "months")))
+        for period, rows in accepted.items():
+            source = _source(survey.raw_version(period), rules)
+            self.mark_finished(layer, period, source | _outcome(strict, rows))
         return accepted, seen.get.get("rows", 0) - sum(accepted.values())
 
     def conform_month(
@@ -264,12 +265,12 @@ class Lake:
         write_marts(draft, lambda: materialise(CELLS.build(conformed), "cells"))
         return draft.publish()
 
-    def store_previews(
-        self, table: str, heads: DataFrame, only: Sequence[str] | None = None
+    def preview(
+        self, change: Change, table: str, heads: DataFrame, only: Sequence[str] | None = None
     ) -> None:
-        """Export a layer's first rows in place of all its previews, or ``only`` some months'."""
+        """Have a change export a layer's first rows, for all months or ``only`` some."""
         columns = [name for name in heads.columns if name not in (RECORD, "posicao")]
-        export_previews(heads, self.path("previews", table), PERIOD, columns, only)
+        export_previews(change, heads, self.path("previews", table), PERIOD, columns, only)
 
     def register(self, database: str | None = None, plain_tables: bool = False) -> Published:
         """Declare both layers and the marts in a database; doing so again is harmless."""
@@ -377,8 +378,8 @@ def derived_raw_path(survey: Survey, out: str | None, job: str) -> str:
         raise FileExistsError(f"{job} would replace the raw layer at {lake.raw_path}")
     files.write_receipt(lake.spark, lake.root, claim)
     lake.admit_questions(added_questions(lake.spark, survey.data_dir))
-    with lake.change() as change:
-        if StoredRules(lake.spark, survey.data_dir).version():
+    if survey.is_lake:
+        with lake.change() as change:
             lake.stored_rules.replace(change, survey.rules)
     return lake.raw_path
 

@@ -35,14 +35,14 @@ def conform_survey(
     raw = survey.raw_as_stored()
     require_columns(raw, [RECORD, *survey.profile.input_columns])
     rules = survey.rules
-    (stored, rejected), heads = concurrently(
-        spark,
-        [
-            partial(lake.store_conformed, survey, raw, rules, strict),
-            partial(conformed_heads, raw, survey.path("survey_raw"), rules, PREVIEW_ROWS),
-        ],
-    )
-    lake.store_previews(CONFORMED_TABLE, heads)
+
+    def preview() -> None:
+        heads = conformed_heads(raw, survey.path("survey_raw"), rules, PREVIEW_ROWS)
+        lake.preview(change, CONFORMED_TABLE, heads)
+
+    with lake.change() as change:
+        layer = partial(lake.conform_layer, change, survey, raw, rules, strict)
+        (stored, rejected), _ = concurrently(spark, [layer, preview])
     conformed = lake.conformed()
     logger.info("Rejected %d rows for their age", rejected)
     for period, rows in stored.items():
@@ -58,7 +58,7 @@ def month_previews(
     """Export each month's first conformed rows as CSV, and return their main columns."""
     survey = Survey(spark, data_dir)
     heads = conformed_heads(survey.raw, survey.path("survey_raw"), survey.rules, rows)
-    Lake(spark, out).store_previews(CONFORMED_TABLE, heads)
+    _store_previews(Lake(spark, out), CONFORMED_TABLE, heads)
     shown = ["nome_uf", "idade", "faixa_etaria", "sexo_desc", "sintoma_febre_desc"]
     return heads.selectExpr(PERIOD, "posicao", RECORD, *shown)
 
@@ -69,7 +69,7 @@ def raw_previews(
     """Export each month's first raw rows as CSV, and return them with their positions."""
     survey = Survey(spark, data_dir)
     heads = raw_heads(survey.raw, survey.path("survey_raw"), rows)
-    Lake(spark, out).store_previews(RAW_TABLE, heads)
+    _store_previews(Lake(spark, out), RAW_TABLE, heads)
     others = (identifier(name) for name in survey.raw.columns if name != PERIOD)
     return heads.selectExpr(PERIOD, "posicao", *others)
 
@@ -131,7 +131,8 @@ def store_layers(survey: Survey, lake: Lake, rules: Rules) -> None:
     """Store a data folder's raw rows in a lake, with their conformed layer, rules and marts."""
 
     def store_conformed_and_marts() -> None:
-        lake.store_conformed(survey, survey.raw, rules)
+        with lake.change() as change:
+            lake.conform_layer(change, survey, survey.raw, rules)
         lake.store_marts(lake.conformed(), content_version(survey.raw_versions(), rules.version))
 
     concurrently(lake.spark, [partial(lake.store_raw, survey), store_conformed_and_marts])
@@ -140,9 +141,15 @@ def store_layers(survey: Survey, lake: Lake, rules: Rules) -> None:
 def _conform_month(survey: Survey, lake: Lake, period: str, version: str) -> None:
     """Conform one month, or all of them if the lake holds others under other rules."""
     others = set(lake.months(lake.conformed_path)).difference([period])
-    if others and lake.stored_rules.version() != survey.rules.version:
-        lake.store_conformed(survey, survey.raw, survey.rules)
     with lake.change() as change:
-        lake.stored_rules.replace(change, survey.rules)
-        raw = for_periods(survey.raw, PERIOD, [period])
-        lake.conform_month(change, raw, period, version, survey.rules)
+        if others and lake.stored_rules.version() != survey.rules.version:
+            lake.conform_layer(change, survey, survey.raw, survey.rules)
+        else:
+            lake.stored_rules.replace(change, survey.rules)
+            raw = for_periods(survey.raw, PERIOD, [period])
+            lake.conform_month(change, raw, period, version, survey.rules)
+
+
+def _store_previews(lake: Lake, table: str, heads: DataFrame) -> None:
+    with lake.change() as change:
+        lake.preview(change, table, heads)

@@ -265,7 +265,8 @@ def refresh_previews(lake: Lake) -> None:
         else:
             rules = Rules(lake.stored_rules.profile(), lake.stored_rules.codebook())
             heads = conformed_heads(rows, lake.raw_path, rules, PREVIEW_ROWS, changed)
-        lake.store_previews(table, heads, changed)
+        with lake.change() as change:
+            lake.preview(change, table, heads, changed)
         files.write_receipt(lake.spark, folder, months)
 
     layers = {RAW_TABLE: raw, CONFORMED_TABLE: conformed}
@@ -315,7 +316,10 @@ def _admit_columns(lake: Lake, periods: Sequence[str]) -> None:
 
 
 def _withdraw_months_without_raw(lake: Lake, change: Change, layer: str) -> None:
-    for period in set(lake.months(layer)).difference(lake.months(lake.raw_path)):
+    raw = lake.raw_path
+    for period in set(lake.months(layer)).difference(lake.months(raw)):
+        if not files.exists(lake.spark, raw) or files.file_sizes(lake.spark, raw):
+            raise UnfinishedMonthError(f"{raw} is not a layer by month, so {period} has no source")
         change.withdraw(month_folder(layer, period))
 
 

@@ -14,9 +14,8 @@ from wavemart.plans import reports
 from wavemart.plans.estimates import weighted_rates
 from wavemart.plans.lake import Lake
 from wavemart.plans.layers import store_layers
-from wavemart.plans.reports import Source
 from wavemart.plans.rules import Rules
-from wavemart.plans.survey import Survey
+from wavemart.plans.survey import Source, Survey
 from wavemart.session import concurrently
 
 _FROM_MART = (on.HOSPITALISED, on.INSURED, on.STAYED_HOME, on.FAMILY_BENEFIT, on.EMERGENCY_AID)

@@ -13,6 +13,7 @@ from wavemart.health.questionnaire import (
     DOCUMENTED_PROFILE,
     LISTED_STATE,
     PERIOD,
+    PROFILE,
     QUESTIONS,
     RECORD,
 )
@@ -146,6 +147,6 @@ def mapping_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
         measures += compared
         rows.append([literal(in_use.name), *(measure.name for measure in compared)])
     # The two readings are fixed, whichever of them a lake has been built by.
-    monthly = Survey(spark, data_dir, stored_rules=False).summary([PERIOD], measures, keep)
+    monthly = Survey(spark, data_dir, PROFILE).summary([PERIOD], measures, keep)
     columns = ["indicador", "pct_in_use", "pct_documented", "disagreements"]
     return monthly.selectExpr(PERIOD, stack(columns, rows))

@@ -22,9 +22,7 @@ from wavemart.operators.compare import for_periods, period_change, pivot_indicat
 from wavemart.operators.measures import PEOPLE, Indicator, Mart, Measure, Rate, roll_up
 from wavemart.operators.ranking import rank_by, top_k
 from wavemart.plans.published import Published
-from wavemart.plans.survey import Survey
-
-Source = str | Published
+from wavemart.plans.survey import Source, Survey
 
 QUARTER = (SEPTEMBER, OCTOBER, NOVEMBER)
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from wavemart.functions.sql import is_in, literal, stack
 from wavemart.health.labels import DEFAULT_CODEBOOK
-from wavemart.health.questionnaire import MAX_MONTHS, PERIOD, PROFILE, QUESTIONS, REGION, STATE_NAME
+from wavemart.health.questionnaire import MAX_MONTHS, PERIOD, QUESTIONS, REGION, STATE_NAME
 from wavemart.health.tables import RAW_SCHEMA, SCHEMAS, raw_schema
 from wavemart.operators.bounded import collect_small
 from wavemart.operators.codebook import Codebook, Label, load_codebook
@@ -43,6 +43,8 @@ from wavemart.sources.waves import LandedWave
 MAX_LISTED_FILES = 50_000
 ADDED_QUESTIONS, RELEASES = "questions", "releases"
 
+Source = str | Published
+
 _STATE_LABELS = (STATE_NAME.variable, REGION.variable)
 _IS_STATE_LABEL = is_in("variable", _STATE_LABELS)
 
@@ -50,21 +52,18 @@ _IS_STATE_LABEL = is_in("variable", _STATE_LABELS)
 class Survey:
     """The tables of a data folder, or of the lake behind a database. Each is opened when needed.
 
-    Answers are read by the profile and labels stored in the folder. If it has none, or with
-    ``stored_rules=False``, they are read by the built-in profile and the folder's label tables.
+    Answers are read by the given ``profile``, or else the one stored in the folder, or else the
+    built-in one. Labels come from the folder's label tables, or else likewise.
     """
 
-    def __init__(self, spark: SparkSession, source: str | Published, stored_rules: bool = True):
+    def __init__(self, spark: SparkSession, source: Source, profile: Profile | None = None):
         self.spark = spark
         self._published = source if isinstance(source, Published) else None
         self.data_dir = source.folder(spark) if self._published else str(source)
         require_settled(spark, self.data_dir)
-        rules = StoredRules(spark, self.data_dir)
-        self._stored = rules if stored_rules and rules.version() else None
-
-    @cached_property
-    def profile(self) -> Profile:
-        return self._stored.profile() if self._stored else PROFILE
+        self._stored = StoredRules(spark, self.data_dir)
+        self.is_lake = self._stored.version() is not None
+        self.profile = profile or self._stored.profile()
 
     @cached_property
     def rules(self) -> Rules:
@@ -100,7 +99,7 @@ class Survey:
 
     def conformed(self) -> DataFrame:
         """The conformed layer of a lake, or else the raw rows conformed as they are read."""
-        if self._stored and files.exists(self.spark, self.path("survey_conformed")):
+        if self.is_lake and files.exists(self.spark, self.path("survey_conformed")):
             return self._layer("survey_conformed", CONFORMED_TABLE, self.profile.schema)
         return conform(self.raw, self.profile, self.codebook())
 
@@ -109,7 +108,7 @@ class Survey:
 
         Marts that merely lie beside a raw table without stored rules may be from other data.
         """
-        if not self._stored and files.exists(self.spark, self.path("survey_raw")):
+        if not self.is_lake and files.exists(self.spark, self.path("survey_raw")):
             return None
         return Releases(self.spark, files.join(self.data_dir, RELEASES)).in_force()
 
@@ -162,10 +161,14 @@ class Survey:
         return load_codebook(union_by_name(parts)) if parts else None
 
     def question_labels(self) -> DataFrame:
-        """The stored labels, or the codebook table, or the survey's own if the folder has none."""
-        if self._stored or not files.exists(self.spark, self.path("codebook")):
+        """The labels of all questions. Those that a dictionary has added keep its labels."""
+        if not files.exists(self.spark, self.path("codebook")):
             return self._known_labels.where(f"NOT ({_IS_STATE_LABEL})")
-        return self.table("codebook")
+        if not self.profile.extras:
+            return self.table("codebook")
+        is_extra = is_in("variable", [extra.name for extra in self.profile.extras])
+        others = self.table("codebook").where(f"NOT ({is_extra})")
+        return others.unionByName(self._known_labels.where(is_extra))
 
     def people(
         self, *descriptions: str, keep: Sequence[str] = (), periods: Iterable[str] | None = None
@@ -212,14 +215,14 @@ class Survey:
         return as_layer(self._published.table(self.spark, table), self.path(folder), schema, PERIOD)
 
     def _state_labels(self) -> DataFrame:
-        if self._stored or not files.exists(self.spark, self.path("states")):
+        if not files.exists(self.spark, self.path("states")):
             return self._known_labels.where(_IS_STATE_LABEL)
         rows = ([literal(variable), "uf", variable] for variable in _STATE_LABELS)
         return self.table("states").selectExpr(stack(["variable", "code", "label"], rows))
 
     @cached_property
     def _known_labels(self) -> DataFrame:
-        return self._stored.labels() if self._stored else DEFAULT_CODEBOOK.as_table(self.spark)
+        return self._stored.labels() if self.is_lake else DEFAULT_CODEBOOK.as_table(self.spark)
 
 
 def added_questions(spark: SparkSession, data_dir: str) -> list[str]:

@@ -34,10 +34,8 @@ def unused_folders(spark: SparkSession, root: str, keep: int = 1) -> list[str]:
     """
     if keep < 0:
         raise ValueError("The number of earlier versions to keep cannot be negative")
-    unused = Releases(spark, files.join(root, RELEASES)).unused_folders(keep)
-    for folder in (root, files.join(root, "previews")):
-        unused += leftovers(spark, folder, keep)
-    return sorted(unused)
+    builds = Releases(spark, files.join(root, RELEASES)).unused_folders(keep)
+    return sorted(builds + leftovers(spark, root, keep))
 
 
 def _folders_in(spark: SparkSession, folder: str) -> list[str]:

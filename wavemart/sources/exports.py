@@ -55,33 +55,33 @@ def read_export(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 
 
 def export_previews(
+    change: Change,
     heads: DataFrame,
     path: str,
     period: str,
     columns: Sequence[str],
     only: Sequence[str] | None = None,
 ) -> None:
-    """Write the first rows of each period as one file, named after the folder and the period.
+    """Have a change write each period's first rows as one file, named after the folder and period.
 
     The folder is replaced, unless ``only`` some periods are; one of those without rows then gets
     just the header. ``heads`` comes from :func:`wavemart.operators.ranking.first_rows`.
     """
     spark, lines = heads.sparkSession, csv_lines(heads, period, "posicao", columns)
-    with Change.beside(spark, path) as change:
-        if only is None:
-            files.make_folder(spark, change.replace(path))
-            lines = with_headers(lines, columns)
-        else:
-            for value in only:
-                change.replace(partition_folder(path, PREVIEW_FOLDER, value))
-            lines = lines.unionByName(csv_headers(spark, only, columns))
-
-        def file_of(value: str) -> str:
-            folder = change.staged(partition_folder(path, PREVIEW_FOLDER, value))
-            return files.join(folder, f"{files.last_name(path)}_{escape_name(value)}.csv")
-
-        for value, records in _write_files(lines, change.workspace(), file_of).items():
-            _write_manifest(spark, files.parent(file_of(value)), records)
+    if only is None:
+        files.make_folder(spark, change.replace(path))
+        lines = with_headers(lines, columns)
+    else:
+        for value in only:
+            change.replace(partition_folder(path, PREVIEW_FOLDER, value))
+        lines = lines.unionByName(csv_headers(spark, only, columns))
+
+    def file_of(value: str) -> str:
+        folder = change.staged(partition_folder(path, PREVIEW_FOLDER, value))
+        return files.join(folder, f"{files.last_name(path)}_{escape_name(value)}.csv")
+
+    for value, records in _write_files(lines, change.workspace(), file_of).items():
+        _write_manifest(spark, files.parent(file_of(value)), records)
 
 
 def csv_lines(rows: DataFrame, name: str, place: str, columns: Sequence[str]) -> DataFrame:

@@ -90,18 +90,23 @@ class Change:
     def _swap(self) -> None:
         spark, root = self.spark, self.root
         listed, old = files.join(root, SWAPPING, self.name), files.join(root, REPLACED, self.name)
+        existing = {name: files.exists(spark, files.join(root, name)) for name in self._names}
+        moves, displaces = [], any(existing.values())
+        for name, existed in existing.items():
+            if existed:
+                moves.append((files.join(root, name), files.join(old, name)))
+            if files.exists(spark, files.join(self._folder, name)):
+                moves.append((files.join(self._folder, name), files.join(root, name)))
+        # A single new folder arrives in one rename, and needs no list.
+        if displaces or len(moves) > 1:
+            unseen = files.join(self._folder, _LIST)
+            files.write_json(spark, unseen, existing)
+            finished = files.join(old, _LIST) if displaces else unseen
+            moves = [(unseen, listed), *moves, (listed, finished)]
         with _renaming:
-            existing = {name: files.exists(spark, files.join(root, name)) for name in self._names}
-            files.write_json(spark, files.join(self._folder, _LIST), existing)
             try:
-                files.rename(spark, files.join(self._folder, _LIST), listed)
-                for name, existed in existing.items():
-                    if existed:
-                        files.rename(spark, files.join(root, name), files.join(old, name))
-                    if files.exists(spark, files.join(self._folder, name)):
-                        files.rename(spark, files.join(self._folder, name), files.join(root, name))
-                kept_in = old if any(existing.values()) else self._folder
-                files.rename(spark, listed, files.join(kept_in, _LIST))
+                for move in moves:
+                    files.rename(spark, *move)
             except BaseException:
                 undo_unfinished(spark, root, self.within)
                 raise
