@@ -46,6 +46,12 @@ def test_removal_equals_brute_force_and_keeps_other_columns(spark, rows):
     assert rows_of(result, *SHOWN) == in_order(brute_force(rows, rows))
 
 
+def test_columns_named_like_the_counts_are_replaced(spark):
+    docs = corpus(spark, [(1, "a\nb")]).selectExpr("*", "'x' AS n_lines", "'x' AS n_dropped")
+    result = remove_repeated_lines(docs)
+    assert result.columns == docs.columns and rows_of(result, *SHOWN) == [(1, "a\nb", 2, 0)]
+
+
 def test_insertions_and_deletions_equal_a_fresh_index(spark, rows, out):
     index = LineIndex.empty(spark, keys_per_shard=40).insert(corpus(spark, rows[60:70]))
     index.insert(corpus(spark, rows)).save(out)

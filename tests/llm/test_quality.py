@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tests.llm.support import WORD, corpus, in_order, prose, rows_of
 from wavemart.llm import quality, queries
@@ -47,6 +48,27 @@ def test_held_out_documents_are_judged_as_labelled(spark, sample):
     assert np.mean([kept == label for kept, label in verdicts]) >= 0.97
 
 
+def test_the_sample_corpus_is_reported_as_brute_force_would(spark, sample):
+    rows = rows_of(queries.read(spark, sample, "documents"), "doc_id", "text")
+    result = queries.quality_rules(spark, sample)
+    assert rows_of(result.drop("kept", "score")) == in_order(brute_force(*row) for row in rows)
+    assert result.where("kept <> (NOT base_failed AND score >= 0.5)").isEmpty()
+
+
+def test_flat_arrays_score_like_a_walk_down_each_tree():
+    features = np.random.default_rng(3).integers(0, 9, (300, 3)).astype(float)
+    model = fit_boosted_trees(features, 1 * (features[:, 0] * features[:, 2] > 14), [1, 0, 0])
+
+    def leaf(row, node):
+        if model.left[node] == node:
+            return model.value[node]
+        goes_left = row[model.feature[node]] <= model.threshold[node]
+        return leaf(row, model.left[node] if goes_left else model.right[node])
+
+    odds = [model.offset + sum(leaf(row, root) for root in model.roots) for row in features]
+    assert model.probability(features) == pytest.approx(1 / (1 + np.exp(-np.array(odds))))
+
+
 def test_constrained_features_act_in_one_direction_only():
     generator = np.random.default_rng(2)
     features = generator.random((3000, 3))

@@ -75,7 +75,8 @@ def encode(
 
     The packed ids are little-endian unsigned 32-bit integers, the layout of a training shard.
     Each match of the vocabulary's pattern is encoded on its own and there are no special tokens.
-    A null or empty text has no tokens. Of equal merges the leftmost goes first.
+    A null or empty text has no tokens. Of equal merges the leftmost goes first. Repeated rows get
+    the same tokens, and an empty table stays empty.
     """
     keep_batches_small(docs.sparkSession)
     split = partial(_number_words, pattern=vocabulary.pattern, max_bytes=max_dictionary_bytes)

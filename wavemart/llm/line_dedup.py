@@ -98,8 +98,9 @@ class LineIndex:
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The rows without their repeated lines, which stay only in the largest id holding them.
 
-        All columns are kept, and ``n_lines`` (before) and ``n_dropped`` are set. A null or empty
-        text is one empty line and stays as it is; a text that loses every line becomes empty.
+        All columns are kept, and ``n_lines`` (before) and ``n_dropped`` are set, in place of any
+        columns of those names. A null or empty text is one empty line and stays as it is; a text
+        that loses every line becomes empty. Repeated rows fare alike; an empty table stays empty.
         """
         lines = store(self._lines(docs), "lines")
         confirmed = self.counts.where(f"documents >= {self.min_documents}")

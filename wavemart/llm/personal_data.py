@@ -172,6 +172,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
 
     Without a ``model``, one is trained on these documents. Every row is returned, whatever its
     id; a null text has no spans. A proposed span inside a certain one is not reported again.
+    Repeated rows get the same spans, and an empty table stays empty.
     """
     candidates = vote_on_candidates(docs)
     model = model or train_span_model(candidates)

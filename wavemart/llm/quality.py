@@ -73,6 +73,7 @@ def judge_quality(docs: DataFrame, model: BoostedTrees) -> DataFrame:
 
     The fixed rules fail a text with too few words, or with too many in eight-word windows that it
     repeats; null and empty texts have no words. Others are kept at a score of one half or more.
+    Each row is judged on its own, so repeated rows are judged alike and an empty table stays empty.
     """
     counts = ", ".join(f"{name} bigint" for name in COUNTS)
     return docs.selectExpr(DOC_ID, TEXT_BYTES).mapInArrow(

@@ -84,7 +84,8 @@ def find_secrets(
 
     Matches are leftmost and non-overlapping within a rule; one that fails its check is dropped.
     Every row is returned, whatever its id; a null text has no spans. Without an ``index`` of these
-    documents, one is built for the rules.
+    documents, one is built for the rules. Repeated rows get the same spans, and an empty table
+    stays empty.
     """
     queries = {rule.kind: query for rule in rules if (query := trigram_query(rule.pattern))}
     guards = {kind: f"may_match_{number}" for number, kind in enumerate(queries)}
