@@ -26,7 +26,15 @@ from xxhash import xxh3_128_digest
 
 from wavemart.llm.batches import list_array, small_batches, split_words, window_hashes
 from wavemart.llm.signature_tree import Forest, Member, links_across, links_among
-from wavemart.llm.tables import DOC_ID, ROW_KEY, ROW_KEY_TYPE, TEXT_BYTES, keep_batches_small, store
+from wavemart.llm.tables import (
+    DOC_ID,
+    ROW_KEY,
+    ROW_KEY_TYPE,
+    TEXT_BYTES,
+    broadcast_if_small,
+    keep_batches_small,
+    store,
+)
 from wavemart.operators.components import connected_components
 
 # A block is cut into parts of about this many shingles, where each document counts a few more.
@@ -120,7 +128,8 @@ def shingle_sets(
 def _components(docs: DataFrame, words: int, percent: int, part_shingles: int) -> DataFrame:
     """The result of ``near_duplicate_components``, with each row's ``row_key``."""
     sets, classes, members = _blocks(docs, words, percent, part_shingles)
-    components = store(connected_components(_links_in_parts(members, words, percent)), "components")
+    links = store(_links_in_parts(members, words, percent), "links")
+    components = store(connected_components(links), "components")
     split = members.where("parts > 1")
     if not split.isEmpty():
         components = _join_parts(split, components, words, percent, part_shingles)
@@ -166,10 +175,11 @@ def _blocks(
     is_early = F.expr("bool_or(is_early) AS is_early")
     placed = store(led.groupBy("block", "doc_id", "size").agg(is_early), "placed")
     sizes = store(placed.groupBy("block").agg(_parts_needed(part_shingles, "parts")), "blocks")
-    # A part is sized for one text of each set, however often that row is repeated.
-    fetched = placed.join(sizes, "block").join(texts, "doc_id")
-    members = fetched.dropDuplicates(["block", "row_key"]).drop("row_key")
-    return sets.drop("prefix"), classes.drop("prefix"), store(members, "members")
+    # A text is stored once, however often its row is repeated and however many blocks it is in.
+    wanted = broadcast_if_small(store(placed.select("doc_id").distinct(), "wanted"))
+    fetched = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
+    members = store(placed.join(sizes, "block"), "members").join(store(fetched, "texts"), "doc_id")
+    return sets.drop("prefix"), classes.drop("prefix"), members
 
 
 def _useful_postings(classes: DataFrame, percent: int) -> DataFrame:
