@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wavemart.operators.bounded import MAX_BROADCAST_BYTES, fits_broadcast
 from wavemart.operators.ranking import head_per_group
-from wavemart.sources.scratch import materialise
 
 
 def latest(rows: DataFrame, key: str, order: Sequence[str], *also: str) -> DataFrame:
@@ -48,17 +47,18 @@ def keep_latest(
 ) -> DataFrame:
     """The whole rows that :func:`latest_records` has ``chosen``, however wide they are.
 
-    Few rows lose. If they are few enough to broadcast, the wide rows are filtered where they lie,
-    by two numbers each. Otherwise each task's best row per identity is shuffled.
+    Few identities have several rows. If those are few enough to broadcast, the wide rows are
+    filtered where they lie. Otherwise each task's best row per identity is shuffled.
     """
-    placed = stored.select(F.col(record).alias("_record"), _place(stored).alias("_place"))
-    winners = chosen.selectExpr(f"{record} AS _record", "place AS _place")
-    losers = materialise(placed.join(winners, ["_record", "_place"], "left_anti"), "losers")
-    if not fits_broadcast(losers, max_broadcast_bytes):
+    winners = chosen.where("source_rows > 1").selectExpr(
+        *(f"{name} AS _key_{name}" for name in identity), f"{record} AS _record", "place AS _place"
+    )
+    if not fits_broadcast(winners, max_broadcast_bytes):
         best = head_per_group(stored, list(identity.values()), [f"{record} DESC"], 1, "_rank")
         return best.drop("_rank")
-    lost = (F.col(record) == F.col("_record")) & (_place(stored) == F.col("_place"))
-    return stored.join(F.broadcast(losers), lost, "anti")
+    alike = F.expr(" AND ".join(f"({value}) <=> _key_{name}" for name, value in identity.items()))
+    is_another = (F.col(record) != F.col("_record")) | (_place(stored) != F.col("_place"))
+    return stored.join(F.broadcast(winners), alike & is_another, "anti")
 
 
 def _place(stored: DataFrame) -> Column:
