@@ -133,3 +133,36 @@ def test_a_file_without_a_dictionary_is_read_too():
     content = zstandard.compress(warc_format.info_record("2024-05-06T07:08:09Z", "plain"))
     ((offset, length, record),) = warc_format.read_records(memoryview(content), "plain.warc.zst")
     assert (offset, length, record.record_type) == (0, len(content), "warcinfo")
+
+
+def test_salvage_loses_only_the_records_that_the_damage_touches(archived):
+    # The file is corrupted on purpose.
+    whole = max(map(Path.read_bytes, archived.glob("pages-*")), key=len)
+    generator = random.Random(2)
+    sound = list(warc_format.read_records(memoryview(whole), "whole"))
+    assert list(warc_format.salvage_records(memoryview(whole))) == sound
+    for _ in range(200):
+        start = generator.randrange(sound[0][0], len(whole))
+        end = min(len(whole), start + generator.choice([4, 40, 900]))
+        content = whole[:start] + bytes(byte ^ 0x55 for byte in whole[start:end]) + whole[end:]
+        found = list(warc_format.salvage_records(memoryview(content)))
+        ((offset, length, _),) = (each for each in found if each[2].record_type == "damaged")
+        assert offset <= start and end <= offset + length
+        untouched = [each for each in sound if each[0] + each[1] <= start or end <= each[0]]
+        assert [each for each in found if each[2].record_type != "damaged"] == untouched
+    for content in (whole[:3], whole[:8], whole[:40], whole[:40] + bytes(40) + whole[80:]):
+        ((offset, length, record),) = warc_format.salvage_records(memoryview(content))
+        assert (offset, length, record.record_type) == (0, len(content), "damaged")
+
+
+def test_the_other_pages_of_damaged_archives_come_back(spark, site, archived, tmp_path):
+    lost = warc.read_archives(spark, str(archived), payloads=False).where("page_id = 7").first()
+    for path in archived.glob("pages-*"):
+        content = bytearray(path.read_bytes())
+        if lost.file.endswith(path.name):
+            # The record's checksum is corrupted on purpose.
+            content[lost.offset + lost.length - 1] ^= 1
+        (tmp_path / path.name).write_bytes(content)
+    records = warc.read_archives(spark, str(tmp_path), salvage=True)
+    assert records.where("record_type = 'damaged'").count() == 1
+    assert rows_of(warc.restore_pages(records)) == in_order(site[:7] + site[8:])

@@ -102,17 +102,21 @@ def write_archives(
         _write_files(chunks, change.workspace(), change.replace(folder))
 
 
-def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, payloads: bool = True, salvage: bool = False
+) -> DataFrame:
     """Every record of the ``.warc.zst`` files at a path, with the columns of ``RECORD_SCHEMA``.
 
     Each file is read with its own dictionary, if it has one, by one task. Every record is
-    decompressed and verified, and a damaged one fails the read, naming its file and offset.
-    Without ``payloads`` that column is null, which leaves an index for :func:`fetch_record`.
+    decompressed and verified, and a damaged one fails the read, naming its file and offset. To
+    ``salvage`` the rest instead, each unreadable stretch becomes a row of the type ``damaged`` with
+    only its file, offset and length. Without ``payloads`` that column is null, which leaves an
+    index for :func:`fetch_record`.
     """
     keep_batches_small(spark)
     listed = spark.read.format("binaryFile").load(path, pathGlobFilter=f"*{SUFFIX}")
     schema = StructType.fromDDL(RECORD_SCHEMA)
-    unpack = partial(_unpack, schema=to_arrow_schema(schema), payloads=payloads)
+    unpack = partial(_unpack, schema=to_arrow_schema(schema), payloads=payloads, salvage=salvage)
     return listed.select("path", "content").mapInArrow(unpack, schema)
 
 
@@ -212,13 +216,18 @@ def _write_files(chunks: DataFrame, workspace: str, folder: str) -> None:
 
 
 def _unpack(
-    batches: Iterable[pa.RecordBatch], schema: pa.Schema, payloads: bool
+    batches: Iterable[pa.RecordBatch], schema: pa.Schema, payloads: bool, salvage: bool
 ) -> Iterator[pa.RecordBatch]:
+    def records(content: memoryview, path: str) -> Iterator[tuple[int, int, Record]]:
+        if salvage:
+            return warc_format.salvage_records(content)
+        return warc_format.read_records(content, path)
+
     rows = (
         (path, offset, length, *record[:-1], record.payload if payloads else None)
         for batch in batches
         for path, file in zip(batch["path"].to_pylist(), batch["content"])
-        for offset, length, record in warc_format.read_records(memoryview(file.as_buffer()), path)
+        for offset, length, record in records(memoryview(file.as_buffer()), path)
     )
     for some in _gathered(rows, lambda row: _HEADER_BYTES + len(row[-1] or b""), _BATCH_BYTES):
         yield pa.record_batch(list(map(list, zip(*some))), schema=schema)

@@ -6,6 +6,7 @@ its own, so any record can be read from its offset with nothing but that diction
 
 import base64
 import hashlib
+import re
 import string
 import struct
 import uuid
@@ -28,6 +29,8 @@ _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-
 _HTTP = "application/http; msgtype=response"
 _GAP = b"\r\n\r\n"
 _READ_BYTES = 16 * 1024
+_FRAME_START = re.compile(re.escape(zstandard.FRAME_HEADER))
+_SIGNS_OF_DAMAGE = (ValueError, KeyError, struct.error, zstandard.ZstdError)
 
 
 class DamagedArchiveError(ValueError):
@@ -60,6 +63,9 @@ class Record(NamedTuple):
     payload: bytes | None
 
 
+_DAMAGED = Record(**dict.fromkeys(Record._fields) | {"record_type": "damaged"})
+
+
 def info_record(date: str, file_key: str) -> bytes:
     block = b"software: wavemart\r\nformat: WARC File Format 1.1\r\n"
     fields = {"WARC-Type": "warcinfo", "WARC-Record-ID": _record_id(file_key, date)}
@@ -133,6 +139,8 @@ def dictionary_end(start: bytes) -> int:
 
 def decompressor_for(start: bytes) -> zstandard.ZstdDecompressor:
     """What decompresses the records of a file, from its bytes up to ``dictionary_end`` or more."""
+    if len(start) < dictionary_end(start):
+        raise DamagedArchiveError("the file ends within its dictionary")
     dictionary = bytes(start[FRAME_HEADER_BYTES : dictionary_end(start)])
     if dictionary.startswith(zstandard.FRAME_HEADER):
         dictionary = zstandard.ZstdDecompressor().decompress(dictionary)
@@ -152,10 +160,39 @@ def read_records(content: memoryview, path: str) -> Iterator[tuple[int, int, Rec
             data, length = _first_frame(content[offset:], decompressor)
             yield offset, length, parse_record(data)
             offset += length
-    except (ValueError, KeyError, struct.error, zstandard.ZstdError) as error:
+    except _SIGNS_OF_DAMAGE as error:
         raise DamagedArchiveError(f"{path} is damaged at byte {offset}: {error}") from error
 
 
+def salvage_records(content: memoryview) -> Iterator[tuple[int, int, Record]]:
+    """Every record of a file that still verifies, and a ``damaged`` one for each stretch between.
+
+    After damage, reading resumes at the next magic number that starts a sound record. A file that
+    has lost its dictionary is one damaged stretch.
+    """
+    try:
+        decompressor, read_to = decompressor_for(content), dictionary_end(content)
+    except _SIGNS_OF_DAMAGE:
+        decompressor, read_to = zstandard.ZstdDecompressor(), 0
+    search_from = read_to
+    while found := _FRAME_START.search(content, search_from):
+        start, search_from = found.span()
+        try:
+            data, length = _first_frame(content[start:], decompressor)
+            record = parse_record(data)
+        except _SIGNS_OF_DAMAGE:
+            continue
+        yield from _unread(content, read_to, start)
+        yield start, length, record
+        read_to = search_from = start + length
+    yield from _unread(content, read_to, len(content))
+
+
+def _unread(content: memoryview, start: int, end: int) -> Iterator[tuple[int, int, Record]]:
+    if bytes(content[start:end]) not in (b"", EMPTY_FRAME.encode()):
+        yield start, end - start, _DAMAGED
+
+
 def _first_frame(data: memoryview, decompressor: zstandard.ZstdDecompressor) -> tuple[bytes, int]:
     frame, parts, used = decompressor.decompressobj(), [], 0
     while not frame.eof:
