@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import corpus, in_order, rows_of
 from wavemart.llm import multi_index
-from wavemart.llm.hard_negatives import build_index, mine_hard_negatives
+from wavemart.llm.hard_negatives import MultiIndex, build_index, mine_hard_negatives
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
 
@@ -120,3 +120,22 @@ def test_a_positive_beyond_64_bits_is_an_error(spark):
 
 def test_an_empty_table_gives_no_triplets(spark):
     assert mined(spark, [], every=1) == []
+
+
+def test_a_saved_index_stays_exact_when_rows_far_from_its_centroids_join_it(spark, out):
+    generator = random.Random(3)
+
+    def rows(ids, centre):
+        return [(at, [generator.gauss(centre, 0.3) for _ in range(6)], at % 3) for at in ids]
+
+    first, later = rows(range(120), 0), [*rows(range(100, 200), 2), (5, None, 1), (6, [1.0], None)]
+    build_index(corpus(spark, first, SCHEMA), centroids=4).save(out)
+    index = MultiIndex.load(spark, out).update(corpus(spark, later, SCHEMA))
+    current = [row for row in first[:100] if row[0] not in (5, 6)] + later
+    found = rows_of(mine_hard_negatives(index, index.rows.where("vec_id % 5 = 0")))
+    assert found and found == in_order(brute_force(current, every=5))
+
+    with pytest.raises(FileExistsError):
+        index.save(out)
+    with pytest.raises(ValueError, match="up to 6 components"):
+        index.update(corpus(spark, [(1, [1.0] * 7, 0)], SCHEMA))

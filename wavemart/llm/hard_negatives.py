@@ -7,13 +7,14 @@ is always that of comparing each anchor with every row.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavemart.llm.multi_index import (
@@ -26,12 +27,15 @@ from wavemart.llm.multi_index import (
 )
 from wavemart.llm.tables import MAX_BROADCAST_BYTES, store
 from wavemart.llm.vectors import OVERFLOW, as_matrix, checked_score, quantise, search_in_blocks
+from wavemart.sources import files
+from wavemart.sources.layers import read_table, write_table
 
 CENTROIDS = 16
 SAMPLE_ROWS = 4096
 SHARD_ROWS = 65_536
 
 _CODES = ("first_code", "second_code")
+_ROWS = "vec_id bigint, vector array<double>, label string, first_code int, second_code int"
 _ENTRIES = "anchor_id bigint, window bigint, vec_id bigint, score bigint"
 
 
@@ -41,6 +45,38 @@ class MultiIndex:
 
     rows: DataFrame
     codebooks: Sequence[np.ndarray]
+    scale: int
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        saved = files.read_receipt(spark, path)
+        if saved is None:
+            raise FileNotFoundError(f"{path} holds no finished multi-index")
+        codebooks = [np.array(centroids, np.float64) for centroids in saved["codebooks"]]
+        return cls(read_table(spark, path, _ROWS), codebooks, saved["scale"])
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, which counts as finished only once all is there."""
+        spark = self.rows.sparkSession
+        if files.exists(spark, path):
+            raise FileExistsError(f"{path} exists; each state of the index needs its own folder")
+        write_table(self.rows, path)
+        codebooks = [centroids.tolist() for centroids in self.codebooks]
+        files.write_receipt(spark, path, {"scale": self.scale, "codebooks": codebooks})
+
+    def update(self, embeddings: DataFrame) -> Self:
+        """The index with new or restated rows. An id restated without a usable row leaves it.
+
+        The codebooks stay. Searches measure their radii on the rows they meet, so they remain exact
+        however far the new rows lie from the centroids. A vector longer than those is an error.
+        """
+        rows, width = _usable(embeddings, self.scale), _width(self.codebooks)
+        if not rows.where(f"size(vector) > {width}").isEmpty():
+            raise ValueError(f"The index holds vectors of up to {width} components; build it anew")
+        restated = embeddings.selectExpr("BIGINT(vec_id) AS vec_id").distinct()
+        staying = self.rows.join(restated, "vec_id", "left_anti")
+        updated = staying.unionByName(_coded(rows, self.codebooks))
+        return replace(self, rows=store(updated, "multi-index"))
 
 
 def build_index(
@@ -56,16 +92,12 @@ def build_index(
     shorter vector counts as padded with zeros. Each half has up to ``centroids`` centroids, fitted
     on at most ``sample_rows`` rows that a hash of the id picks.
     """
-    labelled = embeddings.where("label IS NOT NULL")
-    named = labelled.selectExpr("vec_id", "embedding", "STRING(label) AS label")
-    rows = quantise(named, scale, keep=["label"])
+    rows = _usable(embeddings, scale)
     count, width = rows.selectExpr("count(*)", "greatest(max(size(vector)), 2)").first()
     drawn = rows.where(f"pmod(xxhash64(vec_id), {max(count, 1)}) < {sample_rows}")
     sample = as_matrix(drawn.orderBy("vec_id").limit(sample_rows).toArrow()["vector"], width)
     codebooks = fit_codebooks(sample if len(sample) else np.zeros((1, width)), centroids)
-    schema = ", ".join([rows.schema.toDDL(), *(f"{name} int" for name in _CODES)])
-    coded = rows.mapInArrow(partial(_assign_cells, codebooks=codebooks), schema)
-    return MultiIndex(store(coded, "multi-index"), codebooks)
+    return MultiIndex(store(_coded(rows, codebooks), "multi-index"), codebooks, scale)
 
 
 def mine_hard_negatives(
@@ -119,6 +151,16 @@ def mine_hard_negatives(
     )
 
 
+def _usable(embeddings: DataFrame, scale: int) -> DataFrame:
+    labelled = embeddings.where("label IS NOT NULL")
+    named = labelled.selectExpr("vec_id", "embedding", "STRING(label) AS label")
+    return quantise(named, scale, keep=["label"])
+
+
+def _coded(rows: DataFrame, codebooks: Sequence[np.ndarray]) -> DataFrame:
+    return rows.mapInArrow(partial(_assign_cells, codebooks=codebooks), _ROWS)
+
+
 def _ranked(entries: DataFrame, k: int) -> DataFrame:
     rank = "row_number() OVER (PARTITION BY anchor_id, window ORDER BY score DESC, vec_id) AS rank"
     return entries.selectExpr("*", rank).where(f"rank <= {k}")
