@@ -171,3 +171,21 @@ def test_corrected_marts_equal_those_of_the_merged_records(spark, messy, tmp_pat
         header, *rows = read_export(Path(release.export_path(mart.name)).parent)
         assert header == expected.column_names
         assert len(rows) == release.table(mart.name).rows == expected.num_rows
+
+
+def test_a_job_that_finds_its_number_taken_builds_on_that_release(spark, out, monkeypatch):
+    log = releases.Releases(spark, out)
+    mine, theirs = (log.draft({name: None}) for name in ("mine", "theirs"))
+    mine.write("mine", spark.range(1), ["id"])
+    theirs.write("theirs", spark.range(2), ["id"])
+    write_json = files.write_json
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        theirs.publish()
+        write_json(*arguments)
+
+    monkeypatch.setattr(files, "write_json", overtaken)
+    release = mine.publish()
+    assert release == log.in_force() and list(log.get(1).tables) == ["theirs"]
+    assert {name: table.rows for name, table in release.tables.items()} == {"mine": 1, "theirs": 2}

@@ -14,7 +14,7 @@ from wavemart.jobs import all_jobs
 from wavemart.operators.bounded import local_table
 from wavemart.operators.codebook import Codebook
 from wavemart.operators.conform import Profile
-from wavemart.plans import dictionary, loading, marts, reloads, suite, upkeep
+from wavemart.plans import compaction, dictionary, integrity, loading, marts, reloads, suite, upkeep
 from wavemart.plans.intake import Checks, RefusedFileError
 from wavemart.plans.lake import Lake
 from wavemart.plans.releasing import RecordMarts, compare_releases
@@ -37,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("wavemart").setLevel(logging.INFO)
     try:
         result = arguments.handler(build_session(), arguments)
-    except RefusedFileError as refusal:
+    except (RefusedFileError, integrity.LostMonthError) as refusal:
         raise SystemExit(str(refusal)) from None
     if result is not None:
         result.show(SHOWN_ROWS, truncate=60)
@@ -113,6 +113,29 @@ def _verify(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print("Every published file is as its manifest says")
 
 
+def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    damaged = integrity.audit(Lake(spark, arguments.lake)).where(integrity.IS_DAMAGED)
+    if not damaged.isEmpty():
+        damaged.show(SHOWN_ROWS, truncate=60)
+        raise SystemExit(f"{arguments.lake} is damaged")
+    print("Every stored row follows from the raw layer")
+
+
+def _repair(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    lake = Lake(spark, arguments.lake)
+    damaged = integrity.repair(lake, _waves(arguments)).where(integrity.IS_DAMAGED)
+    if damaged.isEmpty():
+        print("Nothing needed repair")
+        return
+    damaged.show(SHOWN_ROWS, truncate=60)
+    lake.register(arguments.database)
+    _audit(spark, arguments)
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return compaction.compact(Lake(spark, arguments.lake), arguments.file_bytes)
+
+
 def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
     for folder in upkeep.unused_folders(spark, arguments.lake, arguments.keep):
         print(folder)
@@ -204,13 +227,18 @@ def _parser() -> argparse.ArgumentParser:
     releases = lake_command("releases", _releases, "list the releases of the marts, latest first")
     releases.add_argument("--restore", type=int, metavar="N", help="put release N back in force")
     lake_command("verify", _verify, "compare marts and exports with their manifests")
+    lake_command("audit", _audit, "compare every stored row with what the raw layer gives")
+    repair = lake_command("repair", _repair, "rewrite the months and marts that are damaged")
+    compact = lake_command("compact", _compact, "merge the small files of each month")
+    compact.add_argument("--file-bytes", type=int, default=compaction.FILE_BYTES)
     unused = lake_command("unused", _unused, "list the folders that may be deleted")
     unused.add_argument("--keep", type=int, default=1, help="earlier versions to spare")
 
     conform.add_argument("--strict", action="store_true", help="stop at a malformed code")
-    for command in (run, ingest):
+    for command in (run, ingest, repair):
         command.add_argument("files", nargs="*", type=_pair, metavar="MONTH=CSV")
         command.add_argument("--separator", default=",")
+    for command in (run, ingest):
         command.add_argument("--missing", choices=["skip", "fail"], default="skip")
         checks = command.add_mutually_exclusive_group()
         checks.add_argument("--strict", action="store_true", help=Checks.STRICT.value)
@@ -218,7 +246,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in (run, conform):
         choices = f"{', '.join(PROFILES)} or a JSON file; default: the one stored in the lake"
         command.add_argument("--profile", help=choices)
-    for command in (run, reports, widen, rollback, correct, releases):
+    for command in (run, reports, widen, rollback, correct, releases, repair):
         command.add_argument("--database", help="default: a name derived from the lake's path")
 
     job = commands.add_parser("job", help="run one job on a data folder or lake")

@@ -20,6 +20,7 @@ _RELATIONS = (
     "state_rates",
     "behaviour_cells",
     "mart_cells",
+    "due_rows",
     "earners",
     "latest_updates",
     "merged_records",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from wavemart.plans import (
     breakdowns,
+    compaction,
     corrections,
     deliveries,
     dictionary,
@@ -14,6 +15,7 @@ from wavemart.plans import (
     estimates,
     households,
     income,
+    integrity,
     layers,
     linkage,
     loading,
@@ -38,6 +40,8 @@ _MODULES = (
     reloads,
     profiles,
     dictionary,
+    integrity,
+    compaction,
     marts,
     releasing,
     publishing,

@@ -56,17 +56,28 @@ def store_wave(
     Nothing is done if the month is already what this would make it, or if it holds a later
     delivery and there is no ``force``. A refusal names all absent and all malformed variables.
     """
-    variables = lake.profile.raw_columns
-    checked = [] if checks is Checks.LENIENT else variables
-    source = {"file_id": wave.file_id, "delivery": wave.version(lake.spark)}
-    stored = lake.receipt(lake.raw_path, wave.period)
+    source, stored = _source(lake, wave), lake.receipt(lake.raw_path, wave.period)
     if stored and stored["file_id"] > wave.file_id and not force:
         logger.info("Skipped %s: the month holds a later delivery", wave)
         return stored
-    if stored and source.items() <= stored.items() and _has_passed(stored, checks, checked):
+    if stored and source.items() <= stored.items() and _has_passed(lake, stored, checks):
         logger.info("Skipped %s: the month holds it", wave)
         return stored
+    return _store(lake, wave, checks, source)
+
+
+def replace_month(lake: Lake, wave: Wave, checks: Checks = Checks.LENIENT) -> dict:
+    """:func:`store_wave` whatever the month's receipt says, for when its files are damaged."""
+    return _store(lake, wave, checks, _source(lake, wave))
+
 
+def _source(lake: Lake, wave: Wave) -> dict:
+    return {"file_id": wave.file_id, "delivery": wave.version(lake.spark)}
+
+
+def _store(lake: Lake, wave: Wave, checks: Checks, source: dict) -> dict:
+    variables = lake.profile.raw_columns
+    checked = [] if checks is Checks.LENIENT else variables
     header = wave.column_names(lake.spark)
     columns = stored_names(header, [PERIOD])
     absent = [column for column in variables if column not in columns]
@@ -132,11 +143,11 @@ def delivered_records(lake: Lake, period: str) -> DataFrame:
     return records.orderBy(RECORD).drop(RECORD).toDF(*header)
 
 
-def _has_passed(stored: dict, checks: Checks, checked: Sequence[str]) -> bool:
+def _has_passed(lake: Lake, stored: dict, checks: Checks) -> bool:
     """Whether loading the stored file under these checks would give the month as it is."""
     if stored["quarantined"] and checks is not Checks.QUARANTINE:
         return False
-    return checks is Checks.LENIENT or stored["checked"] == checked
+    return checks is Checks.LENIENT or stored["checked"] == lake.profile.raw_columns
 
 
 def _came_before(receipt: dict, present: dict) -> bool:

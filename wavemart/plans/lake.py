@@ -236,9 +236,11 @@ class Lake:
         version: str,
         rules: Rules,
         strict: bool = False,
+        anew: bool = False,
     ) -> None:
-        """Have a change conform a month's raw rows, unless they are stored in this very way."""
-        source, stored = _source(version, rules), self.receipt(self.conformed_path, period)
+        """Have a change conform a month's raw rows: ``anew``, or unless they are stored so."""
+        source = _source(version, rules)
+        stored = None if anew else self.receipt(self.conformed_path, period)
         if stored and source.items() <= stored.items() and stored["strict"] >= strict:
             return
         conformed, seen = _conformed(raw, rules, strict)
@@ -249,9 +251,12 @@ class Lake:
         rejected = seen.get.get("rows", 0) - accepted
         logger.info("%s: %d rows accepted, %d rejected", period, accepted, rejected)
 
-    def draft(self, content: str | None = None, marts: Sequence[Mart] = MARTS) -> Draft:
+    def draft(
+        self, content: str | None = None, marts: Sequence[Mart] = MARTS, anew: bool = False
+    ) -> Draft:
         """Start a release of the marts. With a version of their ``content``, it can be resumed."""
-        return self.releases.draft({mart.name: content and digest(content, mart) for mart in marts})
+        sources = {mart.name: content and digest(content, mart) for mart in marts}
+        return self.releases.draft(sources, anew)
 
     def store_mart(self, mart: Mart, table: DataFrame) -> DataFrame:
         """Release one mart and its CSV export in place of the last, and return it as stored."""

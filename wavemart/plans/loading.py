@@ -94,6 +94,15 @@ def bring_up_to_date(lake: Lake, codebook: Codebook | None = None) -> None:
     concurrently(lake.spark, [partial(refresh_marts, lake), partial(refresh_previews, lake)])
 
 
+def store_survey(survey: Survey, out: str | None = None) -> Lake:
+    """Take a data folder's raw table through both layers to the marts, under its own rules."""
+    lake = Lake(survey.spark, out, survey.profile)
+    lake.store_raw(survey)
+    conform_by(lake, survey.rules)
+    refresh_marts(lake)
+    return lake
+
+
 def resume(lake: Lake, codebook: Codebook | None = None) -> DataFrame:
     """Finish the conformed layer and the marts from the stored raw layer, without any CSV file."""
     conform_months(lake, codebook)
@@ -240,7 +249,7 @@ def refresh_marts(lake: Lake) -> Release:
     # Layers without a single month must still be readable.
     for layer in (lake.raw_path, lake.conformed_path, lake.cells_path):
         files.make_folder(lake.spark, layer)
-    versions = _each_month(lake, partial(_count_month, lake))
+    versions = _each_month(lake, partial(count_month, lake))
     with lake.change() as change:
         _withdraw_months_without_raw(lake, change, lake.cells_path)
     draft = lake.draft(content_version(versions, lake.stored_rules.version()))
@@ -248,6 +257,17 @@ def refresh_marts(lake: Lake) -> Release:
     return draft.publish()
 
 
+def count_month(lake: Lake, period: str, anew: bool = False) -> str:
+    """Bring a month's cells up to date or count them ``anew``; return the version of its raw rows."""
+    source = _conformed_receipt(lake, period) | {"cells": digest(CELLS)}
+    if anew or lake.receipt(lake.cells_path, period) != source:
+        with lake.change() as change:
+            folder = change.replace(month_folder(lake.cells_path, period))
+            write_folder(CELLS.build(lake.conformed_month(period)).drop(PERIOD), folder)
+            files.write_receipt(lake.spark, folder, source)
+    return source["version"]
+
+
 def refresh_previews(lake: Lake) -> None:
     """Export the first rows of both layers for the months that changed."""
     conformed, questions = _each_month(lake, partial(_conformed_receipt, lake)), lake.questions()
@@ -323,17 +343,6 @@ def _withdraw_months_without_raw(lake: Lake, change: Change, layer: str) -> None
         change.withdraw(month_folder(layer, period))
 
 
-def _count_month(lake: Lake, period: str) -> str:
-    """Bring a month's cells up to date, and return the version of its raw rows."""
-    source = _conformed_receipt(lake, period) | {"cells": digest(CELLS)}
-    if lake.receipt(lake.cells_path, period) != source:
-        with lake.change() as change:
-            folder = change.replace(month_folder(lake.cells_path, period))
-            write_folder(CELLS.build(lake.conformed_month(period)).drop(PERIOD), folder)
-            files.write_receipt(lake.spark, folder, source)
-    return source["version"]
-
-
 def _raw_version(lake: Lake, period: str) -> str:
     receipt = lake.receipt(lake.raw_path, period)
     if receipt is None:

@@ -48,10 +48,11 @@ def write_export(rows: DataFrame, folder: str, one_file: bool = True) -> int:
     return records
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """An export read back with the schema it was written from."""
+def read_export(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
+    """An export read back with the schema it was written from, and any options of the reader."""
+    reader = spark.read.options(**options)
     # With a null marker that no export holds, a quoted empty text stays apart from a null.
-    return spark.read.csv(path, schema, header=True, escape='"', multiLine=True, nullValue="\0")
+    return reader.csv(path, schema, header=True, escape='"', multiLine=True, nullValue="\0")
 
 
 def export_previews(

@@ -69,6 +69,12 @@ def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     return {name: found[name].getLen() for name in visible if found[name].isFile()}
 
 
+def count_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """How many files Spark would read in a folder, which may be very many, and their size."""
+    listed = spark.read.format("binaryFile").load(folder)
+    return tuple(listed.selectExpr("count(*)", "coalesce(sum(length), 0)").first())
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, location = _resolve(spark, folder)
     system.mkdirs(location)

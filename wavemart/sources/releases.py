@@ -6,11 +6,13 @@
 
 Nothing that a release names is ever changed. The release in force is the last one in the log, so
 publishing is the arrival of one small file. Wherever a run stops, readers find one whole release,
-and those in the middle of reading an earlier one can finish.
+and those in the middle of reading an earlier one can finish. Jobs that release different tables may
+run side by side: one that finds its number taken builds on that release and takes the next.
 """
 
 import hashlib
 import logging
+import threading
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -26,6 +28,9 @@ logger = logging.getLogger(__name__)
 
 _BUILDS = "builds"
 
+# A local disk lets a rename overwrite, so the threads of one process take their numbers in turn.
+_numbering = threading.Lock()
+
 
 class NoReleaseError(LookupError):
     """A release, or a table of it, has not been published."""
@@ -85,7 +90,10 @@ class Release:
 
 
 class Releases:
-    """The releases in a folder. Only one process may publish there at a time."""
+    """The releases in a folder.
+
+    Several processes may publish at once only where a rename never overwrites, as on HDFS.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
@@ -106,28 +114,36 @@ class Releases:
         tables = {name: ReleasedTable(**table) for name, table in entry["tables"].items()}
         return Release(self.root, number, entry["published_at"], tables)
 
-    def draft(self, sources: Mapping[str, str | None]) -> "Draft":
+    def draft(self, sources: Mapping[str, str | None], anew: bool = False) -> "Draft":
         """Start a release of the named tables, each with a text that changes when its rows may.
 
-        A draft with the same sources, left by a stopped run, is taken up where it ended. With any
-        source of ``None`` everything is built anew.
+        A table in force with the same source keeps its files. A draft with the same sources, left
+        by a stopped run, is taken up where it ended. With any source of ``None``, or if asked,
+        everything is built ``anew``.
         """
+        if anew or None in sources.values():
+            return Draft(self, files.join(_BUILDS, uuid.uuid4().hex[:24]), sources, {})
+        current = self.in_force()
+        tables = current.tables.items() if current else ()
+        kept = {name: table for name, table in tables if table.source == sources.get(name)}
         known = hashlib.sha256(repr(sorted(sources.items())).encode()).hexdigest()
-        name = uuid.uuid4().hex if None in sources.values() else known
-        return Draft(self, files.join(_BUILDS, name[:24]), sources)
+        return Draft(self, files.join(_BUILDS, known[:24]), sources, kept)
 
-    def publish(self, tables: Mapping[str, ReleasedTable]) -> Release:
-        """Put exactly these tables in force under the next number, unless they are already."""
-        current = self.in_force()
-        if current and current.tables == tables:
-            return current
-        number, now = current.number + 1 if current else 1, datetime.now(UTC).isoformat()
-        listed = {name: asdict(table) for name, table in tables.items()}
-        unseen = files.join(self._log, f"_{uuid.uuid4().hex}")
-        files.write_json(self.spark, unseen, {"published_at": now, "tables": listed})
-        files.rename(self.spark, unseen, self._entry(number))
-        logger.info("Release %d is in force in %s", number, self.root)
-        return Release(self.root, number, now, tables)
+    def publish(self, tables: Mapping[str, ReleasedTable], keep_others: bool = False) -> Release:
+        """Put these tables in force under the next number, unless they are already.
+
+        The other tables of the release before go, unless asked to ``keep_others``.
+        """
+        while True:
+            current = self.in_force()
+            wanted = {**current.tables, **tables} if current and keep_others else tables
+            if current and current.tables == wanted:
+                return current
+            number, now = current.number + 1 if current else 1, datetime.now(UTC).isoformat()
+            release = Release(self.root, number, now, wanted)
+            if self._append(release):
+                logger.info("Release %d is in force in %s", number, self.root)
+                return release
 
     def restore(self, number: int) -> Release:
         """Publish an earlier release again, under a new number and without copying a row."""
@@ -145,6 +161,21 @@ class Releases:
         unused = set(files.names_in(self.spark, builds)) - used
         return [files.join(builds, name) for name in sorted(unused)]
 
+    def _append(self, release: Release) -> bool:
+        """Add a release to the log, unless another job has taken its number meanwhile."""
+        listed = {name: asdict(table) for name, table in release.tables.items()}
+        unseen, entry = files.join(self._log, f"_{uuid.uuid4().hex}"), self._entry(release.number)
+        content = {"published_at": release.published_at, "tables": listed}
+        files.write_json(self.spark, unseen, content)
+        try:
+            with _numbering:
+                files.rename(self.spark, unseen, entry)
+        except OSError:
+            if not files.exists(self.spark, entry):
+                raise
+            return False
+        return True
+
     def _entry(self, number: int) -> str:
         return files.join(self._log, f"{number:08d}.json")
 
@@ -156,6 +187,7 @@ class Draft:
     releases: Releases
     folder: str
     sources: Mapping[str, str | None]
+    kept: Mapping[str, ReleasedTable]
 
     def has(self, name: str) -> bool:
         """Whether this run or an earlier one has finished the table and its export."""
@@ -186,11 +218,12 @@ class Draft:
         unfinished = [name for name, table in tables.items() if table is None]
         if unfinished:
             raise IncompleteReleaseError(f"The draft lacks {', '.join(unfinished)}")
-        current = self.releases.in_force()
-        return self.releases.publish({**current.tables, **tables} if current else tables)
+        return self.releases.publish(tables, keep_others=True)
 
     def _finished(self, name: str) -> ReleasedTable | None:
         spark, root, stem = self.releases.spark, self.releases.root, escape_name(name)
+        if name in self.kept and not self.kept[name].faults(spark, root):
+            return self.kept[name]
         receipt = files.read_receipt(spark, files.join(root, self.folder, "tables", stem))
         table = receipt and ReleasedTable(**receipt)
         return table if table and not table.faults(spark, root) else None
