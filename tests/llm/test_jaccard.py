@@ -97,6 +97,21 @@ def test_a_much_repeated_row_is_compared_once(spark):
     assert membership.count() == 40_001
 
 
+def test_many_texts_under_one_id_are_spread_over_parts(spark, monkeypatch):
+    traversed, cell_sizes = jaccard._traversed, []
+
+    def measured(cells, *rest):
+        cell_sizes.extend(row["count"] for row in cells.groupBy("block", "cell").count().collect())
+        return traversed(cells, *rest)
+
+    monkeypatch.setattr(jaccard, "_traversed", measured)
+    text = prose(random.Random(3), 150)
+    rows = [(7, f"{text} own{number}") for number in range(300)] + [(3, text), (None, text)]
+    result = jaccard.near_duplicate_components(corpus(spark, rows), 3, 90, part_shingles=5000)
+    assert rows_of(result.distinct()) == in_order([(3, 148, 3), (7, 149, 3), (None, 148, None)])
+    assert max(cell_sizes) < 60 and sum(cell_sizes) <= 4 * len(rows)
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(10)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:9])), (3, " ".join(words[2:]))]

@@ -148,8 +148,10 @@ def _blocks(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each row's set, the distinct sets, and the texts of the sets in each block.
 
-    Sets of like size with a given leading shingle fall into the block of the smallest id among
-    them. Near copies share many such shingles, yet meet in only one block or a few.
+    A set goes by its ``member`` number, a hash of the id and text of its first row, so the texts
+    under one id spread like any others. Sets of like size with a given leading shingle fall into
+    the block of the smallest number among them. Near copies share many such shingles, yet meet in
+    only one block or a few.
     """
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and the similarity is 1 to 100 per cent")
@@ -164,21 +166,22 @@ def _blocks(
     sets = store(texts.mapInArrow(describe, schema), "sets")
 
     distinct = sets.where("size > 0 AND doc_id IS NOT NULL").groupBy("fingerprint", "size")
-    classes = store(
-        distinct.agg(F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix")), "classes"
-    )
+    first = ("min(doc_id) AS doc_id", "xxhash64(min(row_key)) AS member", "first(prefix) AS prefix")
+    classes = store(distinct.agg(*map(F.expr, first)), "classes")
     postings = _useful_postings(classes, percent)
     holders = postings.groupBy("token", "band").agg(
-        F.expr("min(doc_id) AS block"), F.expr("count(*) > 1 AND bool_or(is_early) AS can_link")
+        F.expr("min(member) AS block"), F.expr("count(*) > 1 AND bool_or(is_early) AS can_link")
     )
     led = postings.join(store(holders.where("can_link"), "leaders"), ["token", "band"])
     is_early = F.expr("bool_or(is_early) AS is_early")
-    placed = store(led.groupBy("block", "doc_id", "size").agg(is_early), "placed")
+    placed = store(led.groupBy("block", "member", "size").agg(is_early), "placed")
     sizes = store(placed.groupBy("block").agg(_parts_needed(part_shingles, "parts")), "blocks")
     # A text is stored once, however often its row is repeated and however many blocks it is in.
-    wanted = broadcast_if_small(store(placed.select("doc_id").distinct(), "wanted"))
-    fetched = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
-    members = store(placed.join(sizes, "block"), "members").join(store(fetched, "texts"), "doc_id")
+    wanted = broadcast_if_small(store(placed.select("member").distinct(), "wanted"))
+    numbered = texts.where("doc_id IS NOT NULL").withColumn("member", F.xxhash64("row_key"))
+    fetched = numbered.join(wanted, "member", "left_semi").dropDuplicates(["row_key"])
+    stored = store(fetched.drop("row_key"), "texts")
+    members = store(placed.join(sizes, "block"), "members").join(stored, "member")
     return sets.drop("prefix"), classes.drop("prefix"), members
 
 
@@ -188,10 +191,10 @@ def _useful_postings(classes: DataFrame, percent: int) -> DataFrame:
     Prefixes are longer than one common token requires. Two linked sets then share that many more,
     which rules out most documents that only have some boilerplate in common with others.
     """
-    postings = classes.selectExpr("doc_id", "size", "posexplode(prefix) AS (place, token)")
+    postings = classes.selectExpr("member", "size", "posexplode(prefix) AS (place, token)")
     shared = store(postings.groupBy("token").count().where("count > 1").drop("count"), "shared")
     counted = postings.join(shared, "token").selectExpr(
-        "*", "count(*) OVER (PARTITION BY doc_id) AS n", f"size * {percent} DIV 100 AS partner"
+        "*", "count(*) OVER (PARTITION BY member) AS n", f"size * {percent} DIV 100 AS partner"
     )
     surplus = f"partner * {100 - percent} DIV {100 * SURPLUS}"
     needed = f"least(partner * {percent} DIV 100, 1 + {surplus})"
@@ -199,7 +202,7 @@ def _useful_postings(classes: DataFrame, percent: int) -> DataFrame:
     band = f"floor(ln(size) / {math.log(100 / percent) + 1e-6}D)"
     bands = f"explode(array({band}, {band} + 1)) AS band"
     is_early = f"(size - place) * {100 - percent} >= {2 * percent}L * place AS is_early"
-    return store(leading.selectExpr("doc_id", "size", "token", is_early, bands), "postings")
+    return store(leading.selectExpr("member", "size", "token", is_early, bands), "postings")
 
 
 def _parts_needed(part_shingles: int, name: str):
@@ -250,7 +253,7 @@ def _links_in_parts(members: DataFrame, words: int, percent: int) -> DataFrame:
     A set in a large block goes to two parts. The parts then overlap, and a large group of near
     copies is connected without comparing one part with another.
     """
-    parts = "array_distinct(array(pmod(xxhash64(doc_id), parts), pmod(xxhash64(doc_id, 1), parts)))"
+    parts = "array_distinct(array(pmod(xxhash64(member), parts), pmod(xxhash64(member, 1), parts)))"
     cells = members.selectExpr(
         "block", f"explode({parts}) AS cell", "doc_id AS label", "FALSE AS is_probe", "text"
     )
@@ -293,8 +296,8 @@ def _join_parts(
 
 def _cells(probes: DataFrame, targets: DataFrame) -> DataFrame:
     """Rows placed so that each part of a block's probes meets each part of its targets."""
-    row = "pmod(xxhash64(doc_id), probe_parts) * parts"
-    column = "pmod(xxhash64(doc_id), parts)"
+    row = "pmod(xxhash64(member), probe_parts) * parts"
+    column = "pmod(xxhash64(member), parts)"
     across = f"sequence({row}, {row} + parts - 1)"
     down = f"sequence({column}, 1L * probe_parts * parts - 1, parts)"
     probing = probes.selectExpr("*", f"explode({across}) AS cell", "TRUE AS is_probe")
