@@ -20,7 +20,13 @@ from wavemart.plans.survey import Survey
 from wavemart.session import default_settings
 
 JOBS = all_jobs()
-WRITING = {"strict_code_check", "link_panel_persons", "care_seeking_model", "aid_by_income_decile"}
+WRITING = {
+    "strict_code_check",
+    "link_panel_persons",
+    "care_seeking_model",
+    "aid_by_income_decile",
+    "screen_deliveries",
+}
 LAZY = [
     name
     for name, job in JOBS.items()

@@ -17,6 +17,7 @@ from wavemart.operators.conform import Profile
 from wavemart.plans import compaction, dictionary, integrity, loading, marts, reloads, suite, upkeep
 from wavemart.plans.intake import Checks, RefusedFileError
 from wavemart.plans.lake import Lake
+from wavemart.plans.plausibility import Tolerance
 from wavemart.plans.releasing import RecordMarts, compare_releases
 from wavemart.plans.survey import RELEASES, Survey
 from wavemart.session import build_session
@@ -54,12 +55,14 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         arguments.strict,
         _profile(spark, arguments),
         arguments.quarantine,
+        _tolerance(arguments),
     )
 
 
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     lake, checks = Lake(spark, arguments.lake), Checks.of(arguments.strict, arguments.quarantine)
-    refused = loading.load_raw(lake, _waves(arguments), arguments.missing, checks)
+    waves, tolerance = _waves(arguments), _tolerance(arguments)
+    refused = loading.load_raw(lake, waves, arguments.missing, checks, tolerance=tolerance)
     if refused:
         raise RefusedFileError("\n".join(refused.values()))
 
@@ -171,6 +174,12 @@ def _waves(arguments: argparse.Namespace) -> list[CsvWave]:
     return csv_waves(dict(arguments.files), arguments.separator)
 
 
+def _tolerance(arguments: argparse.Namespace) -> Tolerance | None:
+    limits = {"rows": arguments.max_row_change, "answers": arguments.max_answer_change}
+    given = {name: limit for name, limit in limits.items() if limit is not None}
+    return Tolerance(**given) if given or arguments.screen else None
+
+
 def _codebook(spark: SparkSession, arguments: argparse.Namespace) -> Codebook:
     """The lake's stored labels, unless someone has put label tables into it."""
     return Survey(spark, Lake(spark, arguments.lake).root).codebook()
@@ -243,6 +252,10 @@ def _parser() -> argparse.ArgumentParser:
         checks = command.add_mutually_exclusive_group()
         checks.add_argument("--strict", action="store_true", help=Checks.STRICT.value)
         checks.add_argument("--quarantine", action="store_true", help=Checks.QUARANTINE.value)
+        command.add_argument("--screen", action="store_true", help="refuse an implausible file")
+        for name, usual in (("row", Tolerance.rows), ("answer", Tolerance.answers)):
+            purpose = f"screen by this limit in place of {usual}"
+            command.add_argument(f"--max-{name}-change", type=float, metavar="PCT", help=purpose)
     for command in (run, conform):
         choices = f"{', '.join(PROFILES)} or a JSON file; default: the one stored in the lake"
         command.add_argument("--profile", help=choices)

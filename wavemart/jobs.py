@@ -28,6 +28,7 @@ from wavemart.plans import (
     releasing,
     reloads,
     reports,
+    screening,
     suite,
     vintages,
 )
@@ -50,6 +51,7 @@ _MODULES = (
     breakdowns,
     quality,
     deliveries,
+    screening,
     corrections,
     vintages,
     households,

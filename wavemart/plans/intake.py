@@ -2,7 +2,8 @@
 
 Under checks, the pass that stores the file also sends its bad records to a folder of their own:
 those with a value in one of the profile's variables that is neither blank nor an integer. The
-month, its receipt and its quarantine are then swapped in together, or not at all.
+month, its receipt and its quarantine are then swapped in together, or not at all. With a tolerance,
+the staged month must also be plausible; see :mod:`wavemart.plans.plausibility`.
 """
 
 import logging
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from wavemart.functions.codes import is_malformed
 from wavemart.functions.sql import identifier, literal
 from wavemart.health.questionnaire import PERIOD, RECORD
-from wavemart.health.tables import QUARANTINE_SCHEMA
+from wavemart.health.tables import QUARANTINE_SCHEMA, raw_schema
 from wavemart.plans.lake import Lake, month_folder
+from wavemart.plans.plausibility import Tolerance, objections
 from wavemart.plans.rules import digest
 from wavemart.session import default_settings
 from wavemart.sources import files
@@ -49,7 +51,11 @@ class RefusedFileError(ValueError):
 
 
 def store_wave(
-    lake: Lake, wave: Wave, checks: Checks = Checks.LENIENT, force: bool = False
+    lake: Lake,
+    wave: Wave,
+    checks: Checks = Checks.LENIENT,
+    force: bool = False,
+    tolerance: Tolerance | None = None,
 ) -> dict:
     """Store a file as its month, and return the month's receipt.
 
@@ -63,7 +69,7 @@ def store_wave(
     if stored and source.items() <= stored.items() and _has_passed(lake, stored, checks):
         logger.info("Skipped %s: the month holds it", wave)
         return stored
-    return _store(lake, wave, checks, source)
+    return _store(lake, wave, checks, source, tolerance)
 
 
 def replace_month(lake: Lake, wave: Wave, checks: Checks = Checks.LENIENT) -> dict:
@@ -75,7 +81,9 @@ def _source(lake: Lake, wave: Wave) -> dict:
     return {"file_id": wave.file_id, "delivery": wave.version(lake.spark)}
 
 
-def _store(lake: Lake, wave: Wave, checks: Checks, source: dict) -> dict:
+def _store(
+    lake: Lake, wave: Wave, checks: Checks, source: dict, tolerance: Tolerance | None = None
+) -> dict:
     variables = lake.profile.raw_columns
     checked = [] if checks is Checks.LENIENT else variables
     header = wave.column_names(lake.spark)
@@ -89,6 +97,10 @@ def _store(lake: Lake, wave: Wave, checks: Checks, source: dict) -> dict:
         faulty = None if bad is None else _explained(bad, wave, columns, present)
         if (checked and absent) or (checks is Checks.STRICT and faulty is not None):
             raise RefusedFileError(_refusal(wave, absent, faulty))
+        if tolerance:
+            staged = read_table(lake.spark, month, raw_schema(variables))
+            if found := objections(lake, wave.period, staged, tolerance):
+                raise RefusedFileError(f"Refused {wave}. {'; '.join(found)}")
         if faulty is not None:
             write_folder(faulty, aside)
         described = {"file": str(wave), "header": header, "checked": checked}

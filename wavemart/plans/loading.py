@@ -32,6 +32,7 @@ from wavemart.plans.lake import (
     raw_heads,
     write_marts,
 )
+from wavemart.plans.plausibility import Tolerance
 from wavemart.plans.published import CONFORMED_TABLE, RAW_TABLE
 from wavemart.plans.rules import Rules, content_version, digest
 from wavemart.plans.survey import Survey
@@ -63,6 +64,7 @@ def run(
     strict: bool = False,
     profile: Profile | None = None,
     quarantine: bool = False,
+    tolerance: Tolerance | None = None,
 ) -> DataFrame:
     """Take the listed files through all layers, previews and the catalog; return the digest.
 
@@ -70,12 +72,13 @@ def run(
     the ``profile`` or ``codebook``. Without those two, the lake keeps the ones stored in it.
 
     With ``strict``, a listed file that lacks a variable or holds a malformed code is refused. With
-    ``quarantine``, only the former is, and the bad records are set aside. A refused file leaves its
-    month as it was; the other files are taken through, and the refusals are then raised together.
+    ``quarantine``, only the former is, and the bad records are set aside. A ``tolerance`` refuses a
+    file whose size or answers lie further from the stored ones. A refused file leaves its month as
+    it was; the other files are taken through, and the refusals are then raised together.
     """
-    lake = Lake(spark, out, profile)
+    lake, checks = Lake(spark, out, profile), Checks.of(strict, quarantine)
     try:
-        refused = load_raw(lake, waves, on_missing, Checks.of(strict, quarantine))
+        refused = load_raw(lake, waves, on_missing, checks, tolerance=tolerance)
         if lake.months(lake.raw_path):
             bring_up_to_date(lake, codebook)
             lake.register(database)
@@ -165,11 +168,12 @@ def load_raw(
     on_missing: str = "skip",
     checks: Checks = Checks.LENIENT,
     force: bool = False,
+    tolerance: Tolerance | None = None,
 ) -> dict[str, str]:
     """Stage 1: store each month's latest delivered file as text, unless it is stored already.
 
-    Returns, by month, why the ``checks`` refused a file. That changes nothing and stops no other
-    file. With ``force`` a file replaces even a later delivery of its month.
+    Returns, by month, why the ``checks`` or the ``tolerance`` refused a file. That changes nothing
+    and stops no other file. With ``force`` a file replaces even a later delivery of its month.
     """
     current = in_force(delivered(lake.spark, waves, on_missing))
     if not current and not lake.months(lake.raw_path):
@@ -177,13 +181,17 @@ def load_raw(
 
     def refusal(wave: Wave) -> str | None:
         try:
-            store_wave(lake, wave, checks, force)
+            store_wave(lake, wave, checks, force, tolerance)
         except RefusedFileError as error:
             logger.error("%s", error)
             return str(error)
         return None
 
-    reasons = concurrently(lake.spark, (partial(refusal, wave) for wave in current))
+    if tolerance:
+        # A new month is held against the one before, which must be settled by then.
+        reasons = [refusal(wave) for wave in current]
+    else:
+        reasons = concurrently(lake.spark, (partial(refusal, wave) for wave in current))
     _admit_columns(lake, [wave.period for wave in current])
     return {wave.period: reason for wave, reason in zip(current, reasons) if reason}
 
