@@ -5,6 +5,8 @@ import shutil
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import content_of, data_files, tuples
@@ -14,7 +16,8 @@ from wavemart.health.questionnaire import VARIABLES
 from wavemart.operators.bounded import local_table
 from wavemart.operators.digests import compare_hashes, content_digests, row_hashes
 from wavemart.plans import integrity, loading
-from wavemart.plans.lake import Lake
+from wavemart.plans.intake import RefusedFileError, restore_earlier_delivery
+from wavemart.plans.lake import Lake, is_altered, raw_figures
 from wavemart.sources.waves import csv_waves
 
 NAMES = ["a002", "b0011", *(name for name in VARIABLES if name not in ("a002", "b0011"))]
@@ -47,6 +50,13 @@ def rot(folder):
         path.write_bytes(bytes(path.stat().st_size))
 
 
+def edit_first_record(folder, **answers):
+    (path,) = data_files(folder)
+    table = pq.ParquetFile(path).read()
+    first, *others = table.to_pylist()
+    pq.write_table(pa.Table.from_pylist([first | answers, *others], table.schema), path)
+
+
 @pytest.mark.parametrize("buckets", [1, 64])
 def test_differences_equal_those_of_two_multisets(spark, buckets):
     chance, schema = random.Random(buckets), "g string, a int, row_hash int"
@@ -118,6 +128,39 @@ def test_a_damaged_raw_month_needs_its_file_and_never_spreads(spark, loaded, lak
     assert lake.release() == release
 
 
+def test_an_edited_raw_value_is_never_carried_into_the_other_layers(loaded, lake):
+    edit_first_record(Path(lake.raw_path, "ano_mes=202011"), b0011="2")
+    before, release = content_of(lake.root), lake.release()
+    with pytest.raises(integrity.LostMonthError, match="202011"):
+        integrity.repair(lake)
+    assert content_of(lake.root) == before
+
+    findings = integrity.repair(lake, csv_waves({"202011": str(loaded / "202011.csv")}))
+    assert damage(findings)["sor_survey", "202011"] == (2, 2, 1, 1)
+    assert sorted(tuples(lake.raw_month("202011").select("b0011"))) == [("1",), ("2",)]
+    assert lake.release() == release
+
+
+def test_a_checksum_outlasts_new_questions_but_not_an_answer_moved_to_another(lake):
+    def altered():
+        found = raw_figures(lake.raw()).items()
+        return [each for each, seen in found if is_altered(lake.receipt(lake.raw_path, each), seen)]
+
+    lake.admit_questions(["a0000", "g001"])
+    assert altered() == []
+    edit_first_record(Path(lake.raw_path, "ano_mes=202010"), b0011=None, b0012="1")
+    assert altered() == ["202010"]
+
+
+def test_a_damaged_earlier_delivery_is_not_rolled_back_to(loaded, lake):
+    edit_first_record(Path(lake.raw_path, "ano_mes=202010"), a002="31")
+    loading.load_raw(lake, csv_waves({"202010": str(loaded / "202011.csv")}))
+    before = content_of(lake.root)
+    with pytest.raises(RefusedFileError, match="earlier delivery of 202010 .* is damaged"):
+        restore_earlier_delivery(lake, "202010")
+    assert content_of(lake.root) == before
+
+
 def test_a_mart_released_from_other_rows_is_no_damage(lake):
     lake.store_mart(MONTHLY, lake.mart(MONTHLY).where("ano_mes = '202010'"))
     findings = integrity.audit(lake)

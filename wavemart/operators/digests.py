@@ -4,7 +4,8 @@ A row is known by a 64-bit hash of all its values. Hashes add up, so each task r
 few sums, and copies of a row count as often as they occur.
 """
 
-from collections.abc import Sequence
+import zlib
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import MapType, StructField
@@ -33,6 +34,20 @@ def content_digests(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return summarise(row_hashes(rows, by), by, totals)
 
 
+def filled_hash(columns: Iterable[str]) -> str:
+    """A hash of a row's values with their names, for tables that gain columns after it is taken.
+
+    It depends neither on the order of the columns nor on those that are null.
+    """
+    named = ((identifier(name), zlib.crc32(name.encode())) for name in sorted(columns))
+    return f"xxhash64({', '.join(f'IF({c} IS NULL, NULL, {tag}L), {c}' for c, tag in named)})"
+
+
+def checksum(row_hash: str) -> Total:
+    """The sum of the rows' hashes as text, fit to keep in a receipt. Null hashes do not count."""
+    return Total("checksum", f"STRING(coalesce(sum(CAST({row_hash} AS DECIMAL(20, 0))), 0))")
+
+
 def compare_hashes(expected: DataFrame, stored: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """The ``COUNTS`` of each group in two tables of :func:`row_hashes`.
 

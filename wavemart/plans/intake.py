@@ -17,7 +17,8 @@ from wavemart.functions.codes import is_malformed
 from wavemart.functions.sql import identifier, literal
 from wavemart.health.questionnaire import PERIOD, RECORD
 from wavemart.health.tables import QUARANTINE_SCHEMA, raw_schema
-from wavemart.plans.lake import Lake, month_folder
+from wavemart.operators.digests import checksum
+from wavemart.plans.lake import Lake, is_altered, month_folder, raw_figures, record_hash
 from wavemart.plans.plausibility import Tolerance, objections
 from wavemart.plans.rules import digest
 from wavemart.session import default_settings
@@ -29,7 +30,7 @@ from wavemart.sources.waves import STEADY_SPLITS, Wave, raw_rows
 
 logger = logging.getLogger(__name__)
 
-_BAD = "_bad"
+_BAD, _HASH = "_bad", "_hash"
 
 
 class Checks(Enum):
@@ -122,7 +123,8 @@ def _store(
 def restore_earlier_delivery(lake: Lake, period: str) -> dict:
     """Put back the delivery that a month held before its present one, and return its receipt.
 
-    It is copied with its quarantine from what was displaced, so no CSV file is needed.
+    It is copied with its quarantine from what was displaced, so no CSV file is needed. If the copy
+    does not hold the records that were loaded then, the present delivery stays.
     """
     spark, present = lake.spark, lake.receipt(lake.raw_path, period)
     month, aside = (month_folder(layer, period) for layer in (lake.raw_path, lake.quarantine_path))
@@ -135,6 +137,9 @@ def restore_earlier_delivery(lake: Lake, period: str) -> dict:
     with lake.change() as change:
         new_month, new_aside = change.replace(month), change.replace(aside)
         write_folder(read_table(spark, old_month, lake.raw_schema()).drop(PERIOD), new_month)
+        copied = read_table(spark, new_month, lake.raw_schema()).withColumn(PERIOD, F.lit(period))
+        if is_altered(receipt, raw_figures(copied).get(period)):
+            raise RefusedFileError(f"The earlier delivery of {period} in {old_month} is damaged")
         files.write_receipt(spark, new_month, receipt)
         if receipt.get("quarantined"):
             write_folder(read_table(spark, old_aside, QUARANTINE_SCHEMA).drop(PERIOD), new_aside)
@@ -172,20 +177,24 @@ def _write_records(
     """Write the good records as the month. Returns what was counted, and the bad ones if any."""
     spark, seen, split = lake.spark, Observation(), change.workspace()
     good, bad = (partition_folder(split, _BAD, value) for value in ("false", "true"))
-    good_number = f"IF({_BAD}, NULL, {RECORD})" if checked else RECORD
+    good_number, good_hash = (
+        f"IF({_BAD}, NULL, {column})" if checked else column for column in (RECORD, _HASH)
+    )
     figures = [
         F.expr(f"count({good_number}) AS rows"),
         F.expr(f"count(*) - count({good_number}) AS quarantined"),
         F.expr(f"min({good_number}) AS first"),
         F.expr(f"max({good_number}) AS last"),
+        F.expr(f"{checksum(good_hash).aggregate} AS checksum"),
     ]
     with default_settings(spark, STEADY_SPLITS):
         records = raw_rows(spark, wave, PERIOD, lake.presumed).drop(PERIOD)
+        hashed = records.selectExpr("*", f"{record_hash(records)} AS {_HASH}")
         if checked:
-            is_bad = F.expr(" OR ".join(map(is_malformed, checked)))
-            write_folder(records.withColumn(_BAD, is_bad).observe(seen, *figures), split, _BAD)
+            judged = hashed.withColumn(_BAD, F.expr(" OR ".join(map(is_malformed, checked))))
+            write_folder(judged.observe(seen, *figures).drop(_HASH), split, _BAD)
         else:
-            write_folder(records.observe(seen, *figures), good)
+            write_folder(hashed.observe(seen, *figures).drop(_HASH), good)
     counts = {"rows": 0, "quarantined": 0, "first": None, "last": None} | seen.get
     if files.exists(spark, good):
         files.rename(spark, good, month)

@@ -24,7 +24,7 @@ from wavemart.operators.measures import Mart
 from wavemart.operators.union import union_by_name
 from wavemart.plans import loading
 from wavemart.plans.intake import Checks, replace_month
-from wavemart.plans.lake import Lake, write_marts
+from wavemart.plans.lake import Lake, is_altered, raw_figures, write_marts
 from wavemart.plans.published import CONFORMED_TABLE, QUARANTINE_TABLE, RAW_TABLE
 from wavemart.plans.rules import Rules, content_version, digest
 from wavemart.plans.survey import Survey
@@ -56,8 +56,11 @@ def audit(lake: Lake) -> DataFrame:
     """By ``tabela`` and month: the rows expected, stored, missing and unexpected.
 
     Rows that cannot be read are missing. The raw layer and the quarantine are read in full and
-    held to the counts in their receipts; all else is held to the rows that the raw layer gives. A
-    mart's export goes by the mart's name and ``.csv``. A mart that was released from something
+    held to the counts in their receipts, and the raw layer also to the checksum taken when it was
+    loaded. That cannot tell how many rows were edited, so any edits count as one row missing and
+    one unexpected. All else is held to the rows that the raw layer gives.
+
+    A mart's export goes by the mart's name and ``.csv``. A mart that was released from something
     else, such as corrections, is not listed, and its export is held to the mart itself.
     """
     expected, stored = [], []
@@ -133,23 +136,26 @@ def _derived_tables(lake: Lake) -> Iterator[tuple[str, DataFrame, DataFrame]]:
 def _loaded_counts(lake: Lake) -> DataFrame:
     """The audit of the raw layer and the quarantine, which follow from nothing in the lake."""
     spark, rows = lake.spark, []
-    for table, path, schema, figure in (
-        (RAW_TABLE, lake.raw_path, lake.raw_schema(), "rows"),
-        (QUARANTINE_TABLE, lake.quarantine_path, QUARANTINE_SCHEMA, "quarantined"),
-    ):
-        # The digest has every value read. A bare count would trust the files' footers.
-        digests = content_digests(_readable(spark, path, schema), [PERIOD])
-        found = {row[PERIOD]: row.rows for row in collect_small(digests, MAX_MONTHS, "months")}
-        for period in {*found, *lake.months(lake.raw_path)}:
-            due = (lake.receipt(lake.raw_path, period) or {}).get(figure, 0)
-            if due or period in found:
-                rows.append((table, period, due, found.get(period, 0)))
+    raw = raw_figures(_readable(spark, lake.raw_path, lake.raw_schema()))
+    # The digest has every value read. A bare count would trust the files' footers.
+    digests = content_digests(_readable(spark, lake.quarantine_path, QUARANTINE_SCHEMA), [PERIOD])
+    aside = {row[PERIOD]: row.rows for row in collect_small(digests, MAX_MONTHS, "months")}
+    for period in {*raw, *aside, *lake.months(lake.raw_path)}:
+        receipt, figures = lake.receipt(lake.raw_path, period) or {}, raw.get(period)
+        for table, due, held in (
+            (RAW_TABLE, receipt.get("rows", 0), figures["rows"] if figures else 0),
+            (QUARANTINE_TABLE, receipt.get("quarantined", 0), aside.get(period, 0)),
+        ):
+            if due or held:
+                is_edited = table == RAW_TABLE and due == held and is_altered(receipt, figures)
+                rows.append((table, period, due, held, int(is_edited)))
     columns = f"tabela string, {PERIOD} string, expected_rows bigint, stored_rows bigint"
-    return local_table(spark, rows, columns).selectExpr(
+    counted = local_table(spark, rows, f"{columns}, edited int").selectExpr(
         "*",
-        "greatest(expected_rows - stored_rows, 0) AS missing_rows",
-        "greatest(stored_rows - expected_rows, 0) AS unexpected_rows",
+        "greatest(expected_rows - stored_rows, edited) AS missing_rows",
+        "greatest(stored_rows - expected_rows, edited) AS unexpected_rows",
     )
+    return counted.drop("edited")
 
 
 def _readable(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

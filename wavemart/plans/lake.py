@@ -33,6 +33,7 @@ from wavemart.operators.audit import rows_per_period
 from wavemart.operators.bounded import collect_small
 from wavemart.operators.codebook import Codebook, with_labels
 from wavemart.operators.conform import Profile, finish, require_columns, valid_rows
+from wavemart.operators.digests import checksum, filled_hash
 from wavemart.operators.measures import Mart, Total, summarise
 from wavemart.operators.ranking import first_rows
 from wavemart.plans.published import (
@@ -65,11 +66,12 @@ logger = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 100
 
-# What previews need to know of a raw month.
-_SPAN = (
+# What a raw month's receipt notes: the span of its records for previews, and a checksum for audits.
+_FIGURES = (
     Total("rows", "count(*)"),
     Total("first", f"min({RECORD})"),
     Total("last", f"max({RECORD})"),
+    checksum("content"),
 )
 
 
@@ -200,10 +202,9 @@ class Lake:
             layer = change.replace(self.raw_path)
             write_folder(survey.raw, layer, PERIOD)
             staged = read_layer(self.spark, layer, survey.raw.schema, PERIOD)
-            for month in collect_small(summarise(staged, [PERIOD], _SPAN), MAX_MONTHS, "months"):
-                receipt = {"file_id": 0, "version": versions[month[PERIOD]]}
-                span = {each.name: month[each.name] for each in _SPAN}
-                self.mark_finished(layer, month[PERIOD], receipt | span)
+            for period, figures in raw_figures(staged).items():
+                receipt = {"file_id": 0, "version": versions[period]}
+                self.mark_finished(layer, period, receipt | figures)
             change.withdraw(self.quarantine_path)
 
     def conform_layer(
@@ -343,6 +344,24 @@ def month_folder(layer: str, period: str) -> str:
     return partition_folder(layer, PERIOD, period)
 
 
+def record_hash(raw: DataFrame) -> str:
+    """The hash of a raw record, which is the same in its month's folder as in the whole layer."""
+    return filled_hash(name for name in raw.columns if name != PERIOD)
+
+
+def raw_figures(raw: DataFrame) -> dict[str, dict]:
+    """For each month of a raw table, the figures that its receipt should hold."""
+    hashed = raw.selectExpr(PERIOD, RECORD, f"{record_hash(raw)} AS content")
+    months = collect_small(summarise(hashed, [PERIOD], _FIGURES), MAX_MONTHS, "months")
+    return {row[PERIOD]: {each.name: row[each.name] for each in _FIGURES} for row in months}
+
+
+def is_altered(receipt: dict, figures: dict | None) -> bool:
+    """Whether a month's :func:`raw_figures`, absent if it has no rows, contradict its receipt."""
+    found = figures or {"rows": 0}
+    return any(receipt.get(name, value) != value for name, value in found.items())
+
+
 def write_marts(
     draft: Draft, cells: Callable[[], DataFrame], marts: Sequence[Mart] = MARTS
 ) -> None:
