@@ -166,3 +166,45 @@ def test_the_other_pages_of_damaged_archives_come_back(spark, site, archived, tm
     records = warc.read_archives(spark, str(tmp_path), salvage=True)
     assert records.where("record_type = 'damaged'").count() == 1
     assert rows_of(warc.restore_pages(records)) == in_order(site[:7] + site[8:])
+
+
+def test_a_recrawl_stores_only_the_payloads_that_are_new(spark, site, archived, tmp_path):
+    first, folder = warc.read_archives(spark, str(archived)), tmp_path / "recrawl"
+    changed = [(number, url, "<p>New</p>") for number, url, _ in site[:2]]
+    recrawl = [*changed, *site[2:], (-1, "https://example.org/moved", site[1][2])]
+    index = warc.payload_index(first)
+    warc.write_archives(pages(spark, recrawl), str(folder), archived=index.union(index))
+
+    second = warc.read_archives(spark, str(folder))
+    assert rows_of(second.where("record_type = 'response'"), "page_id") == [(0,)]
+    assert rows_of(second.where("record_type = 'revisit'"), "page_id", "refers_to") == in_order(
+        [(1, 0), (-1, 1), *((number, number if number % 3 else 0) for number in range(2, 600))]
+    )
+    assert rows_of(warc.restore_pages(first.union(second))) == in_order(site + recrawl)
+
+    text = b"".join(
+        warc_format.decompressor_for(content).stream_reader(content, read_across_frames=True).read()
+        for content in map(Path.read_bytes, folder.glob("*.warc.zst"))
+    )
+    named = re.findall(r"Refers-To: (\S+)\r\n.*\r\nWARC-Refers-To-Date: (\S+)", text.decode())
+    responses = first.union(second).where("record_type = 'response'")
+    assert len(named) == 600 and set(named) <= set(rows_of(responses, "record_id", "date"))
+
+
+def test_a_recrawl_keeps_odd_pages_and_never_replaces_what_it_revisits(spark, tmp_path):
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    before = [(None, None, "no id"), (1, "a", "tiny")]
+    after = [(5, "b", "no id"), (5, "b", "no id"), (None, "c", "no id"), (1, "a", "tiny")]
+    warc.write_archives(pages(spark, before), old, CAPTURED)
+    index = warc.payload_index(warc.read_archives(spark, old))
+    with pytest.raises(ValueError, match="write to another"):
+        warc.write_archives(pages(spark, after), old, archived=index)
+    with pytest.raises(Exception, match="read without payloads"):
+        warc.payload_index(warc.read_archives(spark, old, payloads=False)).collect()
+
+    warc.write_archives(pages(spark, after), new, min_revisit_bytes=5, archived=index)
+    records = warc.read_archives(spark, old).union(warc.read_archives(spark, new))
+    assert rows_of(records.where("record_type = 'revisit'"), "page_id") == [(5,), (5,), (None,)]
+    assert rows_of(warc.restore_pages(records), "page_id", "html") == in_order(
+        (page_id, html) for page_id, _, html in before + after
+    )

@@ -49,6 +49,7 @@ _HEADER_BYTES = 512
 _FEWEST_SAMPLES = 16
 
 _ROW_KEY = "concat_ws(':', sha256, page_id) AS row_key"
+_INDEXED = ("date", "page_id", "record_id", "url", "file")
 
 
 def write_archives(
@@ -59,6 +60,7 @@ def write_archives(
     level: int = 3,
     file_bytes: int = FILE_BYTES,
     sample_bytes: int = SAMPLE_BYTES,
+    archived: DataFrame | None = None,
 ) -> None:
     """Replace a folder with archives that hold one record for each ``page_id``, ``url``, ``html``.
 
@@ -68,6 +70,9 @@ def write_archives(
     responses. A null or empty address is written as ``about:blank``. All records are dated
     ``captured``, or now. An empty table leaves an empty folder.
 
+    ``archived`` is the :func:`payload_index` of earlier crawls, or a union of several. Every page
+    whose payload is in it revisits the oldest response there, so a recrawl stores only what is new.
+
     Files hold about ``file_bytes``, and no record is ever cut. The dictionary is trained on whole
     records of at most ``sample_bytes`` in all. A failure leaves the folder as it was.
     """
@@ -85,7 +90,12 @@ def write_archives(
         "sha2(payload, 256) AS sha256",
     )
     digests = store(described.drop("payload"), "digests")
-    revisits = _revisits(digests, min_revisit_bytes)
+    large = digests.where(f"size >= {min_revisit_bytes}")
+    originals = _first_of_repeated(large)
+    if archived is not None:
+        earlier = _archived_before(large, archived, folder)
+        originals = originals.join(earlier, "sha256", "left_anti").unionByName(earlier)
+    revisits = _revisits(large, originals)
     revisited = broadcast_if_small(store(revisits.selectExpr(_ROW_KEY).distinct(), "revisited"))
     responses = described.selectExpr("*", _ROW_KEY).join(revisited, "row_key", "left_anti")
     captures = responses.unionByName(revisits, allowMissingColumns=True).select(*Capture._fields)
@@ -120,12 +130,24 @@ def read_archives(
     return listed.select("path", "content").mapInArrow(unpack, schema)
 
 
+def payload_index(records: DataFrame) -> DataFrame:
+    """The oldest response for each payload among records that were read with their payloads.
+
+    It holds the payload's ``sha256`` and no content, so it is small enough to keep for later
+    crawls. Of responses of one date, the smallest id counts as oldest, and null ids as largest.
+    """
+    responses = records.where("record_type = 'response'")
+    digest = "coalesce(sha2(payload, 256), raise_error('The records were read without payloads'))"
+    return _oldest(responses.selectExpr(f"{digest} AS sha256", *_INDEXED))
+
+
 def restore_pages(records: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``html`` of each response and revisit among the records.
 
     A revisit takes the payload of its response, or null if that is not among the records.
     """
-    key = "concat_ws(':', payload_digest, coalesce(refers_to, page_id)) AS original"
+    holder = "IF(record_type = 'revisit', refers_to, page_id)"
+    key = f"concat_ws(':', payload_digest, {holder}) AS original"
     pages = store(
         records.selectExpr("record_type", key, "page_id", "url", "STRING(payload) AS html"), "pages"
     )
@@ -146,17 +168,45 @@ def fetch_record(spark: SparkSession, file: str, offset: int, length: int) -> Re
     return warc_format.parse_record(decompressor.decompress(frame))
 
 
-def _revisits(digests: DataFrame, min_bytes: int) -> DataFrame:
-    """The pages whose payload a smaller id has too, with that page's id and address."""
-    groups = digests.where(f"size >= {min_bytes}").groupBy("sha256")
+def _first_of_repeated(digests: DataFrame) -> DataFrame:
+    """The smallest id of each payload that several pages have, with that page's address."""
+    groups = digests.groupBy("sha256")
     firsts = groups.agg(F.expr("min(page_id) AS page_id"), F.expr("count(*) AS copies"))
     repeated = broadcast_if_small(store(firsts.where("copies > 1"), "repeated"))
     originals = digests.join(repeated, ["sha256", "page_id"]).groupBy("sha256").agg(
         F.expr("min(page_id) AS original_id"), F.expr("min(url) AS original_url")
     )
+    unwritten = ("STRING(NULL) AS original_record", "STRING(NULL) AS original_date")
+    return originals.selectExpr("*", *unwritten)
+
+
+def _archived_before(digests: DataFrame, archived: DataFrame, folder: str) -> DataFrame:
+    """The earlier response for each payload that has one. None may lie in the folder to replace."""
+    wanted = archived.join(digests.select("sha256").distinct(), "sha256", "left_semi")
+    earlier = store(_oldest(wanted), "archived")
+    replaced = f"{files.qualified(digests.sparkSession, folder)}/"
+    if not earlier.where(earlier.file.startswith(replaced)).isEmpty():
+        raise ValueError(f"{folder} holds payloads that this crawl revisits; write to another")
+    return earlier.selectExpr(
+        "sha256",
+        "page_id AS original_id",
+        "url AS original_url",
+        "record_id AS original_record",
+        "date AS original_date",
+    )
+
+
+def _oldest(responses: DataFrame) -> DataFrame:
+    by_age = F.struct("date", F.expr("page_id IS NULL AS is_last"), *_INDEXED[1:])
+    oldest = responses.groupBy("sha256").agg(F.min(by_age).alias("response"))
+    return oldest.select("sha256", *(f"response.{name}" for name in _INDEXED))
+
+
+def _revisits(digests: DataFrame, originals: DataFrame) -> DataFrame:
+    """The pages whose payload an earlier crawl or a smaller id has too, with that original."""
     matched = look_up(digests, originals, "sha256", MAX_BROADCAST_BYTES)
     later = "original_id IS NOT NULL AND page_id IS DISTINCT FROM original_id"
-    return store(matched.where(later), "revisits")
+    return store(matched.where(f"original_record IS NOT NULL OR ({later})"), "revisits")
 
 
 def _sample(described: DataFrame, digests: DataFrame, max_bytes: int) -> list[Capture]:

@@ -38,7 +38,10 @@ class DamagedArchiveError(ValueError):
 
 
 class Capture(NamedTuple):
-    """A page to archive. A revisit has no ``payload``, and names the page that has it."""
+    """A page to archive. A revisit has no ``payload``, and names the page that has it.
+
+    If that page is of an earlier crawl, the revisit also has the id and the date of its record.
+    """
 
     page_id: int | None
     url: str | None
@@ -47,6 +50,8 @@ class Capture(NamedTuple):
     payload: bytes | None
     original_id: int | None
     original_url: str | None
+    original_record: str | None = None
+    original_date: str | None = None
 
 
 class Record(NamedTuple):
@@ -84,12 +89,13 @@ def page_record(page: Capture, date: str) -> bytes:
         "Content-Type": _HTTP,
     }
     if page.payload is None:
+        in_this_crawl = _record_id(page.original_id, page.original_url, page.sha1, date)
         fields |= {
             "WARC-Profile": _IDENTICAL_PAYLOAD,
             "WARC-Truncated": "length",
-            "WARC-Refers-To": _record_id(page.original_id, page.original_url, page.sha1, date),
+            "WARC-Refers-To": page.original_record or in_this_crawl,
             "WARC-Refers-To-Target-URI": _uri(page.original_url),
-            "WARC-Refers-To-Date": date,
+            "WARC-Refers-To-Date": page.original_date or date,
             "Refers-To-Page-ID": page.original_id,
         }
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": page.size}
