@@ -8,6 +8,8 @@ from wavemart.health.questionnaire import QUESTIONS
 from wavemart.plans import deliveries
 from wavemart.plans.survey import Survey
 from wavemart.sources.waves import (
+    LATIN_1,
+    UTF_8,
     CsvWave,
     NoWavesError,
     csv_waves,
@@ -31,6 +33,30 @@ def test_fields_stay_text_and_odd_lines_are_tolerated(spark, tmp_path):
     assert tuples(wave) == [("011", " 36"), ("1,0", None), ("7", None), ("1", "2"), ("a\\", "b")]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("encoding, written_as", [(UTF_8, "utf-8-sig"), (LATIN_1, "latin-1")])
+def test_quoted_line_breaks_and_accents_come_back_as_written(
+    spark, tmp_path, encoding, written_as, line_end
+):
+    records = [("35", 'São Paulo,\n\n"capital"'), ("29", None), ("43", "não\nsabe")]
+    for part, own in enumerate([records[:2], records[2:]]):
+        with (tmp_path / f"{part}.csv").open("w", encoding=written_as, newline="") as file:
+            csv.writer(file, lineterminator=line_end).writerows([("UF", "Observação"), *own])
+    wave = CsvWave("202011", str(tmp_path), encoding=encoding, multiline=True)
+    loaded = wave.records(spark).orderBy("record_no").drop("record_no")
+    assert loaded.columns == ["uf", "observação"] and tuples(loaded) == records
+
+
+def test_a_file_read_in_another_encoding_is_another_delivery(spark, tmp_path):
+    path = tmp_path / "a.csv"
+    path.write_text("região\nPará\n", encoding="latin-1")
+    usual, latin = (CsvWave("202011", str(path), encoding=each) for each in (UTF_8, LATIN_1))
+    assert usual.version(spark) != latin.version(spark)
+    assert latin.records(spark).first()["região"] == "Pará"
+    with pytest.raises(ValueError, match="UTF-16"):
+        read_wave(spark, str(path), encoding="UTF-16")
+
+
 def test_waves_are_aligned_by_name_and_tagged_with_their_listed_month(spark, tmp_path):
     paths = {
         "202009": write(tmp_path / "a.csv", "x;y;ano_mes", "1;2;199901"),

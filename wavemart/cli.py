@@ -23,7 +23,7 @@ from wavemart.plans.survey import RELEASES, Survey
 from wavemart.session import build_session
 from wavemart.sources import files
 from wavemart.sources.releases import Releases
-from wavemart.sources.waves import CsvWave, csv_waves
+from wavemart.sources.waves import ENCODINGS, UTF_8, CsvWave, csv_waves
 
 SHOWN_ROWS = 40
 
@@ -171,7 +171,8 @@ def _waves(arguments: argparse.Namespace) -> list[CsvWave]:
     for month in months:
         if months.count(month) > 1:
             raise SystemExit(f"{month} is listed more than once; put a month's parts in one folder")
-    return csv_waves(dict(arguments.files), arguments.separator)
+    form = (arguments.separator, arguments.encoding, arguments.multiline)
+    return csv_waves(dict(arguments.files), *form)
 
 
 def _tolerance(arguments: argparse.Namespace) -> Tolerance | None:
@@ -247,6 +248,8 @@ def _parser() -> argparse.ArgumentParser:
     for command in (run, ingest, repair):
         command.add_argument("files", nargs="*", type=_pair, metavar="MONTH=CSV")
         command.add_argument("--separator", default=",")
+        command.add_argument("--encoding", type=str.upper, choices=ENCODINGS, default=UTF_8)
+        command.add_argument("--multiline", action="store_true", help="quotes may hold line breaks")
     for command in (run, ingest):
         command.add_argument("--missing", choices=["skip", "fail"], default="skip")
         checks = command.add_mutually_exclusive_group()

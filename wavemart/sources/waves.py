@@ -32,6 +32,9 @@ logger = logging.getLogger(__name__)
 # doubling it.
 _CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"'}
 
+# The encodings that Spark can read in splits, because a line feed is one byte in them.
+UTF_8, LATIN_1 = ENCODINGS = ("UTF-8", "ISO-8859-1")
+
 # By default Spark sizes splits by the number of cores, which changes when an executor is lost.
 STEADY_SPLITS = {"spark.sql.files.minPartitionNum": "32"}
 
@@ -61,12 +64,17 @@ class Wave(Protocol):
 
 @dataclass(frozen=True)
 class CsvWave:
-    """A CSV file with a header, or a folder of part files that all repeat that header."""
+    """A CSV file with a header, or a folder of part files that all repeat that header.
+
+    The last three fields are as for :func:`read_wave`.
+    """
 
     period: str
     path: str
     file_id: int = 0
     separator: str = ","
+    encoding: str = UTF_8
+    multiline: bool = False
 
     def __str__(self) -> str:
         return f"{self.path} for {self.period}"
@@ -75,15 +83,18 @@ class CsvWave:
         return files.exists(spark, self.path)
 
     def version(self, spark: SparkSession) -> str:
-        return f"{self.file_id}:{self.separator}:{files.fingerprint(spark, self.path)}"
+        version = f"{self.file_id}:{self.separator}:{files.fingerprint(spark, self.path)}"
+        is_usual = self.encoding == UTF_8 and not self.multiline
+        return version if is_usual else f"{version}:{self.encoding}:{self.multiline}"
 
     def column_names(self, spark: SparkSession) -> list[str]:
-        return read_header(spark, self.path, self.separator)
+        return read_header(spark, self.path, self.separator, self.encoding)
 
     def records(self, spark: SparkSession) -> DataFrame:
         # The upper bits hold the period, so that the numbers of different months never meet.
         number = int(self.period) if self.period.isdecimal() else zlib.crc32(self.period.encode())
-        return in_load_order(read_wave(spark, self.path, self.separator), number % 2**13 << 50)
+        records = read_wave(spark, self.path, self.separator, self.encoding, self.multiline)
+        return in_load_order(records, number % 2**13 << 50)
 
 
 @dataclass(frozen=True, eq=False)
@@ -122,23 +133,38 @@ class LandedWave:
         )
 
 
-def read_header(spark: SparkSession, path: str, separator: str = ",") -> list[str]:
-    first_line = spark.read.text(path).where(f"NOT {is_blank('value')}").first()
-    return header_names(first_line.value if first_line else "", separator)
+def read_header(
+    spark: SparkSession, path: str, separator: str = ",", encoding: str = UTF_8
+) -> list[str]:
+    if encoding not in ENCODINGS:
+        raise ValueError(f"The encoding is {' or '.join(ENCODINGS)}, not {encoding!r}")
+    lines = spark.read.text(path).where(f"NOT {is_blank('value')}")
+    (first_line,) = lines.selectExpr("BINARY(value)").first() or [b""]
+    return header_names(first_line.decode(encoding, errors="replace"), separator)
 
 
-def read_wave(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+def read_wave(
+    spark: SparkSession,
+    path: str,
+    separator: str = ",",
+    encoding: str = UTF_8,
+    multiline: bool = False,
+) -> DataFrame:
     """A CSV file with every column as text, leading zeros kept and empty fields null.
 
     No column is left out, whatever its name; see :mod:`wavemart.sources.headers`.
+
+    Every line is a record, so a stray quote spoils only its own. With ``multiline``, quoted fields
+    may hold line breaks. One task then reads each file, so a large month must come in parts.
     """
-    names = read_header(spark, path, separator)
+    names = read_header(spark, path, separator, encoding)
     columns = stored_names(names)
     # Where Spark can take the names as they are, it checks every part file's header against them.
     is_checked = "" not in names and len(set(names)) == len(names)
     schema = _text_schema(names if is_checked else columns)
     reader = spark.read.options(**_CSV_OPTIONS, sep=separator, enforceSchema=not is_checked)
-    return reader.csv(path, schema, header=True).toDF(*columns)
+    records = reader.csv(path, schema, header=True, encoding=encoding, multiLine=multiline)
+    return records.toDF(*columns)
 
 
 def in_load_order(records: DataFrame, base: int = 0) -> DataFrame:
@@ -213,9 +239,12 @@ def in_force(arrived: Iterable[Wave]) -> list[Wave]:
     return [latest[period] for period in sorted(latest)]
 
 
-def csv_waves(paths: Mapping[str, str], separator: str = ",") -> list[CsvWave]:
+def csv_waves(
+    paths: Mapping[str, str], separator: str = ",", encoding: str = UTF_8, multiline: bool = False
+) -> list[CsvWave]:
     """The waves of a plain list of files, given as period to path."""
-    return [CsvWave(period, path, separator=separator) for period, path in paths.items()]
+    form = {"separator": separator, "encoding": encoding, "multiline": multiline}
+    return [CsvWave(period, path, **form) for period, path in paths.items()]
 
 
 def ingest_waves(
