@@ -86,7 +86,7 @@ def test_an_intact_lake_is_left_as_it_is(lake):
     before = content_of(lake.root)
     findings = integrity.repair(lake)
     assert ("quarantine_survey", "202010", 1, 1, 0, 0) in tuples(findings)
-    assert findings.count() == 1 + 2 * 15 and not damage(findings)
+    assert findings.count() == 1 + 2 * 17 and not damage(findings)
     assert content_of(lake.root) == before
 
 
@@ -161,6 +161,16 @@ def test_a_damaged_earlier_delivery_is_not_rolled_back_to(loaded, lake):
     assert content_of(lake.root) == before
 
 
+def test_an_edited_preview_is_found_and_written_again(lake):
+    folder, stored = Path(lake.path("previews", "sot_survey")), data_files(lake.root)
+    intact = {path: path.read_bytes() for path in folder.rglob("*.csv")}
+    path = min(intact)
+    path.write_bytes(intact[path].replace(b",30,", b",31,"))
+    assert damage(integrity.repair(lake)) == {("sot_survey.csv", "202010"): (2, 2, 1, 1)}
+    assert {path: path.read_bytes() for path in intact} == intact
+    assert data_files(lake.root) == stored
+
+
 def test_a_mart_released_from_other_rows_is_no_damage(lake):
     lake.store_mart(MONTHLY, lake.mart(MONTHLY).where("ano_mes = '202010'"))
     findings = integrity.audit(lake)

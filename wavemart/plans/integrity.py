@@ -3,7 +3,7 @@
 Receipts and manifests say what was written. They cannot tell that a file has since rotted, that a
 copy of the lake lost one, or that another job appended to a month. The audit reads every row, works
 out again what the raw layer gives under the stored rules, and compares. A repair then rewrites only
-the months and marts that differ.
+the months, marts and previews that differ.
 """
 
 import logging
@@ -24,7 +24,16 @@ from wavemart.operators.measures import Mart
 from wavemart.operators.union import union_by_name
 from wavemart.plans import loading
 from wavemart.plans.intake import Checks, replace_month
-from wavemart.plans.lake import Lake, is_altered, raw_figures, write_marts
+from wavemart.plans.lake import (
+    PREVIEW_ROWS,
+    Lake,
+    as_previewed,
+    conformed_heads,
+    is_altered,
+    raw_figures,
+    raw_heads,
+    write_marts,
+)
 from wavemart.plans.published import CONFORMED_TABLE, QUARANTINE_TABLE, RAW_TABLE
 from wavemart.plans.rules import Rules, content_version, digest
 from wavemart.plans.survey import Survey
@@ -60,8 +69,9 @@ def audit(lake: Lake) -> DataFrame:
     loaded. That cannot tell how many rows were edited, so any edits count as one row missing and
     one unexpected. All else is held to the rows that the raw layer gives.
 
-    A mart's export goes by the mart's name and ``.csv``. A mart that was released from something
-    else, such as corrections, is not listed, and its export is held to the mart itself.
+    A mart's export and a layer's previews go by its name and ``.csv``. A mart that was released
+    from something else, such as corrections, is not listed, and its export is held to the mart.
+    Previews are held to the usual number of rows.
     """
     expected, stored = [], []
     for table, should, does in _derived_tables(lake):
@@ -104,11 +114,16 @@ def repair(lake: Lake, waves: Iterable[Wave] = ()) -> DataFrame:
         concurrently(lake.spark, (partial(step, each) for table, each in months if table == layer))
 
     tables = {row.tabela for row in remaining.where(IS_DAMAGED)[["tabela"]].distinct().collect()}
-    marts = [mart for mart in _marts_of_layers(lake) if tables & {mart.name, _export_name(mart)}]
+    released = _marts_of_layers(lake)
+    marts = [mart for mart in released if tables & {mart.name, _export_name(mart.name)}]
     if marts:
         draft = lake.draft(_content(lake), marts, anew=True)
         write_marts(draft, lake.cells, marts)
         draft.publish()
+    previews = [table for table in _previewed(lake) if _export_name(table) in tables]
+    with lake.change() as change:
+        for table in previews:
+            lake.preview(change, table, _heads(lake, table, lake.raw(), rules))
     logger.info("Rewrote %d months of layers and %d marts", len(lost) + len(months), len(marts))
     return findings
 
@@ -130,7 +145,22 @@ def _derived_tables(lake: Lake) -> Iterator[tuple[str, DataFrame, DataFrame]]:
         export = _readable(spark, release.export_path(mart.name), due.schema)
         if mart in of_layers:
             yield mart.name, due, table
-        yield _export_name(mart), due if mart in of_layers else table, export
+        yield _export_name(mart.name), due if mart in of_layers else table, export
+    for layer in _previewed(lake):
+        due, folder = as_previewed(_heads(lake, layer, raw, rules)), lake.path("previews", layer)
+        options = {"recursiveFileLookup": True, "ignoreCorruptFiles": True}
+        yield _export_name(layer), due, read_export(spark, folder, due.schema, **options)
+
+
+def _previewed(lake: Lake) -> list[str]:
+    folders = files.names_in(lake.spark, lake.path("previews"))
+    return [table for table in (RAW_TABLE, CONFORMED_TABLE) if table in folders]
+
+
+def _heads(lake: Lake, table: str, raw: DataFrame, rules: Rules) -> DataFrame:
+    if table == RAW_TABLE:
+        return raw_heads(raw, lake.raw_path, PREVIEW_ROWS)
+    return conformed_heads(raw, lake.raw_path, rules, PREVIEW_ROWS)
 
 
 def _loaded_counts(lake: Lake) -> DataFrame:
@@ -213,5 +243,5 @@ def _stored_rules(lake: Lake) -> Rules:
     return Rules(lake.stored_rules.profile(), lake.stored_rules.codebook())
 
 
-def _export_name(mart: Mart) -> str:
-    return f"{mart.name}.csv"
+def _export_name(table: str) -> str:
+    return f"{table}.csv"

@@ -275,7 +275,7 @@ class Lake:
         self, change: Change, table: str, heads: DataFrame, only: Sequence[str] | None = None
     ) -> None:
         """Have a change export a layer's first rows, for all months or ``only`` some."""
-        columns = [name for name in heads.columns if name not in (RECORD, "posicao")]
+        columns = as_previewed(heads).columns
         export_previews(change, heads, self.path("previews", table), PERIOD, columns, only)
 
     def register(self, database: str | None = None, plain_tables: bool = False) -> Published:
@@ -391,6 +391,11 @@ def conformed_heads(
     return finish(heads, rules.profile, rules.codebook, keep=[RECORD, "posicao"])
 
 
+def as_previewed(heads: DataFrame) -> DataFrame:
+    """A layer's first rows without the numbers that only order them."""
+    return heads.drop(RECORD, "posicao")
+
+
 def derived_raw_path(survey: Survey, out: str | None, job: str) -> str:
     """Where a job may store a raw table of its own: never over one that it did not write.
 
