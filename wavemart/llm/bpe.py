@@ -202,12 +202,17 @@ def _number_words(
     """Number the words of a partition as they appear. A batch's first row lists its new ones."""
     # Not concurrent: releasing the interpreter lock around every word would nearly double the time.
     find_words = partial(regex.compile(pattern).findall, concurrent=False)
+
+    def split(few: pa.RecordBatch) -> pa.ListArray:
+        return pa.array(list(map(find_words, few["text"].to_pylist())), pa.list_(pa.string()))
+
     seen = None
     for batch in small_batches(batches, max_bytes=NUMBERING_BYTES):
         restart = seen is None or seen.size > max_bytes
         if restart:
             seen = _SeenWords()
-        words = pa.array(list(map(find_words, batch["text"].to_pylist())), pa.list_(pa.string()))
+        # As Python strings, words take ten times their text, so few are held at once.
+        words = pa.concat_arrays(list(map(split, small_batches([batch]))))
         coded = words.values.dictionary_encode()
         numbers, new = seen.number(coded.dictionary.cast(pa.binary()))
         yield pa.record_batch(
@@ -266,6 +271,7 @@ def _assemble(batches: Iterable[pa.RecordBatch], ranks: dict) -> Iterator[pa.Rec
                     "packed_ids": [ids.astype("<u4").tobytes() for ids in documents],
                 }
             )
+        release_memory()
     del tokens, ends
     release_memory()
 
