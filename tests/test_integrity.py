@@ -8,13 +8,15 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import content_of, data_files, tuples
 from wavemart import cli
 from wavemart.health.marts import MONTHLY, REGIONAL
 from wavemart.health.questionnaire import VARIABLES
 from wavemart.operators.bounded import local_table
-from wavemart.operators.digests import compare_hashes, content_digests, row_hashes
+from wavemart.operators.conform import conform
+from wavemart.operators.digests import compare_hashes, content_digests, match_hashes, row_hashes
 from wavemart.plans import integrity, loading
 from wavemart.plans.intake import RefusedFileError, restore_earlier_delivery
 from wavemart.plans.lake import Lake, is_altered, raw_figures
@@ -74,6 +76,18 @@ def test_differences_equal_those_of_two_multisets(spark, buckets):
     }
 
 
+def test_hashes_matched_in_one_pass_count_every_copy(spark):
+    expected = [("x", 1), ("x", 1), ("x", 2), (None, 1), ("gone", None)]
+    stored = [("x", 1), ("x", 2), ("x", 2), ("x", 3), (None, 1), ("new", None)]
+    tables = (local_table(spark, rows, "g string, a int") for rows in (expected, stored))
+    assert set(tuples(match_hashes(*(row_hashes(rows, ["g"]) for rows in tables)))) == {
+        ("x", 3, 4, 1, 2),
+        (None, 1, 1, 0, 0),
+        ("gone", 1, 0, 1, 0),
+        ("new", 0, 1, 0, 1),
+    }
+
+
 def test_a_digest_ignores_order_but_neither_copies_nor_the_place_of_a_null(spark):
     def digest(*rows):
         return content_digests(local_table(spark, rows, "a int, b int")).first().digest
@@ -90,6 +104,30 @@ def test_an_intact_lake_is_left_as_it_is(lake):
     assert content_of(lake.root) == before
 
 
+def test_an_audit_conforms_a_sound_month_once_and_a_grown_one_twice(spark, lake, monkeypatch):
+    ages = spark.sparkContext.accumulator(0)
+    noted = F.udf(lambda age: ages.add(age) or True, "boolean")
+    monkeypatch.setattr(integrity, "conform", lambda *given: conform(*given).where(noted("idade")))
+    (path,) = data_files(Path(lake.conformed_path, "ano_mes=202011"))
+    shutil.copy(path, path.with_name("part-stray.parquet"))
+    assert damage(integrity.audit(lake)) == {("sot_survey", "202011"): (1, 2, 0, 1)}
+    assert ages.value == 30 + 40 + 2 * 60
+
+
+def test_an_edited_conformed_value_is_not_held_against_the_marts(lake):
+    edit_first_record(Path(lake.conformed_path, "ano_mes=202010"), idade=31)
+    assert damage(integrity.audit(lake)) == {("sot_survey", "202010"): (2, 2, 1, 1)}
+
+
+def test_a_stray_file_with_one_rotten_column_is_not_held_against_the_marts(lake):
+    (path,) = data_files(Path(lake.conformed_path, "ano_mes=202010"))
+    footer, content = pq.read_metadata(path), bytearray(path.read_bytes())
+    column = footer.row_group(0).column(footer.schema.names.index("sintoma_febre_desc"))
+    content[column.data_page_offset : column.data_page_offset + 8] = bytes(8)
+    path.with_name("part-stray.parquet").write_bytes(content)
+    assert not damage(integrity.audit(lake))
+
+
 def test_only_what_is_damaged_is_rewritten_and_it_stays_mended(spark, lake, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     export, first = Path(lake.export_path(MONTHLY)), lake.release()

@@ -21,6 +21,9 @@ COUNTS = ("expected_rows", "stored_rows", "missing_rows", "unexpected_rows")
 
 _HASH = "row_hash"
 _ADDABLE = f"CAST({_HASH} AS DECIMAL(20, 0))"
+# A hash in three pieces, whose sums fit plain integers. Those add much faster than wide decimals.
+_PIECES = {f"balance_{shift}": f"({_HASH} >> {shift}) & {2**22 - 1}" for shift in (0, 22, 44)}
+_SIDES = (Total("expected_rows", "count_if(sign > 0)"), Total("stored_rows", "count_if(sign < 0)"))
 
 
 def row_hashes(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -56,24 +59,35 @@ def compare_hashes(expected: DataFrame, stored: DataFrame, buckets: int = BUCKET
     """
     keys = [name for name in expected.columns if name != _HASH]
     bucket = f"xxhash64({', '.join([*keys, f'pmod({_HASH}, {buckets})'])}) AS bucket"
-    both = union_by_name(
-        side.selectExpr("*", bucket, f"{sign} AS sign")
-        for side, sign in ((expected, 1), (stored, -1))
-    )
-    totals = [
-        Total("expected_rows", "count_if(sign > 0)"),
-        Total("stored_rows", "count_if(sign < 0)"),
-        Total("balance", f"sum(sign * {_ADDABLE})"),
-    ]
-    sums = materialise(summarise(both, [*keys, "bucket"], totals), "buckets")
-    unequal = sums.where("balance <> 0 OR expected_rows <> stored_rows").select("bucket")
+    both = _signed(expected, stored).selectExpr("*", bucket)
+    balances = [Total(name, f"sum(sign * ({piece}))") for name, piece in _PIECES.items()]
+    sums = materialise(summarise(both, [*keys, "bucket"], [*_SIDES, *balances]), "buckets")
+    differs = " OR ".join(["expected_rows <> stored_rows", *(f"{name} <> 0" for name in _PIECES)])
+    unequal = sums.where(differs).select("bucket")
     parts = [sums.selectExpr("*", "0L AS lacking")]
     if not unequal.isEmpty():
         suspects = both.join(small_side(unequal), "bucket", "left_semi")
         parts.append(summarise(suspects, [*keys, _HASH], [Total("lacking", "sum(sign)")]))
+    return _counts(union_by_name(parts), keys)
+
+
+def match_hashes(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """:func:`compare_hashes` for groups known to differ: one pass, which shuffles all hashes."""
+    keys = [name for name in expected.columns if name != _HASH]
+    copies = summarise(_signed(expected, stored), [*keys, _HASH], _SIDES)
+    return _counts(copies.selectExpr("*", "expected_rows - stored_rows AS lacking"), keys)
+
+
+def _signed(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    return union_by_name(
+        side.selectExpr("*", f"{sign} AS sign") for side, sign in ((expected, 1), (stored, -1))
+    )
+
+
+def _counts(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     added = ("expected_rows", "stored_rows", "greatest(lacking, 0)", "greatest(-lacking, 0)")
     counts = [Total(name, f"sum({value})") for name, value in zip(COUNTS, added)]
-    return materialise(summarise(union_by_name(parts), keys, counts), "comparison")
+    return materialise(summarise(parts, keys, counts), "comparison")
 
 
 def _hashable(field: StructField) -> str:

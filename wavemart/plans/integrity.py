@@ -13,13 +13,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wavemart.functions.sql import literal
+from wavemart.functions.codes import holds
+from wavemart.functions.sql import is_in, literal
 from wavemart.health.marts import CELLS, MARTS
 from wavemart.health.questionnaire import MAX_MONTHS, PERIOD
 from wavemart.health.tables import QUARANTINE_SCHEMA
+from wavemart.operators.audit import rows_per_period
 from wavemart.operators.bounded import collect_small, local_table
 from wavemart.operators.conform import conform
-from wavemart.operators.digests import compare_hashes, content_digests, row_hashes
+from wavemart.operators.digests import compare_hashes, content_digests, match_hashes, row_hashes
 from wavemart.operators.measures import Mart
 from wavemart.operators.union import union_by_name
 from wavemart.plans import loading
@@ -41,6 +43,7 @@ from wavemart.session import concurrently
 from wavemart.sources import files
 from wavemart.sources.exports import read_export
 from wavemart.sources.layers import as_layer
+from wavemart.sources.releases import Release
 from wavemart.sources.scratch import materialise
 from wavemart.sources.waves import Wave, delivered, in_force
 
@@ -73,18 +76,8 @@ def audit(lake: Lake) -> DataFrame:
     from something else, such as corrections, is not listed, and its export is held to the mart.
     Previews are held to the usual number of rows.
     """
-    expected, stored = [], []
-    for table, should, does in _derived_tables(lake):
-        by = [f"{literal(table)} AS tabela", PERIOD]
-        expected.append(row_hashes(should, by))
-        stored.append(row_hashes(does, by))
-    compared, counted = concurrently(
-        lake.spark,
-        [
-            partial(compare_hashes, union_by_name(expected), union_by_name(stored)),
-            partial(_loaded_counts, lake),
-        ],
-    )
+    parts = (partial(part, lake) for part in (_derived_counts, _loaded_counts))
+    compared, counted = concurrently(lake.spark, parts)
     return counted.unionByName(compared).orderBy("tabela", PERIOD)
 
 
@@ -128,13 +121,59 @@ def repair(lake: Lake, waves: Iterable[Wave] = ()) -> DataFrame:
     return findings
 
 
-def _derived_tables(lake: Lake) -> Iterator[tuple[str, DataFrame, DataFrame]]:
-    """The name of each table that follows from the raw layer, its due rows and its stored ones."""
-    spark, rules, release = lake.spark, _stored_rules(lake), lake.release()
-    raw = _readable(spark, lake.raw_path, lake.raw_schema())
-    conformed = conform(raw, rules.profile, rules.codebook)
+def _derived_counts(lake: Lake) -> DataFrame:
+    """The audit of all that follows from the raw layer."""
+    rules, release = _stored_rules(lake), lake.release()
+    raw = _readable(lake.spark, lake.raw_path, lake.raw_schema())
+    layer, conformed = _conformed_counts(lake, conform(raw, rules.profile, rules.codebook))
     cells = materialise(CELLS.build(conformed), "cells")
-    yield CONFORMED_TABLE, conformed, _readable(spark, lake.conformed_path, conformed.schema)
+    expected, stored = [], []
+    for table, should, does in _later_tables(lake, release, rules, raw, cells):
+        by = [f"{literal(table)} AS tabela", PERIOD]
+        expected.append(row_hashes(should, by))
+        stored.append(row_hashes(does, by))
+    later = compare_hashes(union_by_name(expected), union_by_name(stored))
+    return layer.selectExpr(f"{literal(CONFORMED_TABLE)} AS tabela", "*").unionByName(later)
+
+
+def _conformed_counts(lake: Lake, due: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The audit of the conformed layer, and the ``due`` rows from where they are cheapest to read.
+
+    A month whose size contradicts its receipt is matched at once, since sums would only say that it
+    differs. A month that proves to hold exactly the due rows is not conformed a second time.
+    """
+    stored = _readable(lake.spark, lake.conformed_path, due.schema)
+    # These counts come from Parquet footers.
+    sizes = dict(collect_small(rows_per_period(stored, PERIOD), MAX_MONTHS, "months"))
+    resized = [
+        period
+        for period in lake.months(lake.conformed_path)
+        if (lake.receipt(lake.conformed_path, period) or {}).get("accepted") != sizes.get(period, 0)
+    ]
+
+    def hashes(months: str) -> list[DataFrame]:
+        return [row_hashes(rows.where(months), [PERIOD]) for rows in (due, stored)]
+
+    comparisons = [partial(compare_hashes, *hashes(f"NOT {_among(resized)}"))]
+    if resized:
+        comparisons.append(partial(match_hashes, *hashes(_among(resized))))
+    counts = union_by_name(concurrently(lake.spark, comparisons))
+    equal = counts.where(f"NOT ({IS_DAMAGED})").select(PERIOD, "stored_rows")
+    # A file that was passed over as corrupt could still give rows when fewer columns are read.
+    read = collect_small(equal, MAX_MONTHS, "months")
+    is_sound = _among(period for period, rows in read if rows == sizes.get(period))
+    return counts, stored.where(is_sound).unionByName(due.where(f"NOT {is_sound}"))
+
+
+def _among(periods: Iterable[str]) -> str:
+    return holds(is_in(PERIOD, list(periods)))
+
+
+def _later_tables(
+    lake: Lake, release: Release, rules: Rules, raw: DataFrame, cells: DataFrame
+) -> Iterator[tuple[str, DataFrame, DataFrame]]:
+    """The name of the cells and of each mart, export and preview, its due rows and stored ones."""
+    spark = lake.spark
     # Marts that were built in one pass have no stored cells behind them.
     if files.exists(spark, lake.cells_path):
         yield CELLS.name, cells, _readable(spark, lake.cells_path, cells.schema)
